@@ -62,7 +62,7 @@ def report_airport_revenue(
     trip_format: str = "text",
     split_dates: bool = False,
 ) -> None:
-    """Run the three stages in turn. Trips are written once, and both reports read them back."""
+    """Write the trips in segment files once, and from them the total and the dated airport revenue."""
     require_apart(spark, segments_path, trips_path, total_path, dated_path)
     reconstruct_trips(spark, segments_path, trips_path, rules, trip_format)
     report_total(spark, trips_path, total_path, rules, trip_format)

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelane.operators.revenue import DAILY_SCHEMA
 from farelane.storage.scratch import materialize
 from farelane.storage.versioned import VersionedTable, partition_values
 
-DAILY_SCHEMA = "trip_date date, trips bigint, revenue double"
-
 # Revenue that moves by no more than half a cent is not worth a restatement.
 MATERIAL_CHANGE = 0.005
 

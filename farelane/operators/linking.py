@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.geometry import straight_km
-from farelane.functions.times import HOUR
+from farelane.functions.times import HOUR, MICROS_PER_SECOND
 from farelane.operators.components import follow_to_roots
-from farelane.operators.ordered import Ordering, fold_earlier, sum_of, time_order
+from farelane.operators.ordered import Ordering, fold_earlier, sum_of
 from farelane.operators.segments import COORDINATES
 from farelane.operators.skew import lookup_table, split_crowded
 from farelane.operators.touching import distributed_components, number_points, segment_ends
@@ -33,11 +33,12 @@ from farelane.rules import STANDARD, Rules
 from farelane.session import max_group_rows
 from farelane.storage.scratch import materialize, materialize_all
 
-QUEUE_ORDER = ("start_ts", "end_ts", *COORDINATES)
+# Times pass through Python as plain microseconds, which no time zone can touch.
+QUEUE_ORDER = ("start_micros", "end_micros", *COORDINATES)
 
 # How a trip gets its columns from its pieces. All others stay those of the absorbing piece.
-_FROM_FIRST = ("start_ts", "start_lat", "start_lon")
-_FROM_LAST = ("end_ts", "end_lat", "end_lon")
+_FROM_FIRST = ("start_micros", "start_lat", "start_lon")
+_FROM_LAST = ("end_micros", "end_lat", "end_lon")
 _SUMMED = ("seconds", "path_km", "segments", "fast_segments", "near_segments")
 _PIECE_COLUMNS = (*TRIP_KEYS, *_FROM_FIRST, *_FROM_LAST, *_SUMMED)
 
@@ -46,6 +47,8 @@ def link_trips(segments: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """One row per trip that the queue rule makes of measured segments, full and empty alike."""
     pieces = segments.withColumns(
         {
+            "start_micros": F.unix_micros("start_ts"),
+            "end_micros": F.unix_micros("end_ts"),
             "path_km": F.col("km"),
             "segments": F.lit(1).cast("bigint"),
             "fast_segments": F.col("too_fast").cast("bigint"),
@@ -60,12 +63,14 @@ def link_trips(segments: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     needed = F.col("segments") if rules.fast_rule == "all" else F.lit(1)
     return trips.withColumns(
         {
+            "start_ts": F.timestamp_micros("start_micros"),
+            "end_ts": F.timestamp_micros("end_micros"),
             "hours": F.col("seconds") / HOUR,
             "straight_km": straight_km(),
             "too_fast": F.col("fast_segments") >= needed,
             "near_airport": F.col("near_segments") > 0,
         }
-    ).drop("fast_segments", "near_segments")
+    ).drop("start_micros", "end_micros", "fast_segments", "near_segments")
 
 
 def _link_queues(pieces: DataFrame, *keys: str) -> DataFrame:
@@ -88,12 +93,13 @@ def _link_crowded(pieces: DataFrame) -> Iterator[DataFrame]:
 
     largest = pieces.agg(F.max(size)).first()[0]
     if largest > limit:
-        yield from _link_in_blocks(pieces.where(size > limit), largest, limit)
+        yield from _link_in_blocks(pieces.where(size > limit).drop("group_rows"), largest, limit)
 
 
 def _link_in_blocks(pieces: DataFrame, largest: int, limit: int) -> Iterator[DataFrame]:
     """Yield the trips that are finished in each block of ``limit`` places, of all components at once."""
-    ordering = time_order(["component_id"], *QUEUE_ORDER, "segment_id")
+    hours = F.col("start_micros") / (HOUR * MICROS_PER_SECOND)
+    ordering = Ordering(["component_id"], [*QUEUE_ORDER, "segment_id"], hours)
     placed = fold_earlier(pieces, ordering, place=sum_of(F.lit(1)))
     identity = ["component_id", "place"]
     queue = materialize(placed.select(*identity, *_PIECE_COLUMNS))

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 FAST_RULES = ("all", "any")
 NEAR_RULES = ("line", "stretch")
 MEASURES = ("straight", "path")
+CHOICES = {"fast_rule": FAST_RULES, "near_rule": NEAR_RULES, "measure": MEASURES}
 
 
 @dataclass(frozen=True)
@@ -30,8 +31,7 @@ class Rules:
     measure: str = "straight"
 
     def __post_init__(self) -> None:
-        choices = {"fast_rule": FAST_RULES, "near_rule": NEAR_RULES, "measure": MEASURES}
-        for name, allowed in choices.items():
+        for name, allowed in CHOICES.items():
             if getattr(self, name) not in allowed:
                 raise ValueError(f"{name} must be one of {allowed}, not {getattr(self, name)!r}")
 

@@ -7,26 +7,25 @@ folders of every partition. A job that stops earlier leaves the table as it was.
 
 import json
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from farelane.storage import files
 from farelane.storage.outputs import partitioned_writer
 
 
-def partition_values(rows: DataFrame, partition: Column | str) -> set[str]:
-    """The dates or bucket numbers that rows fall in, as they are written in folder names."""
-    value = F.col(partition) if isinstance(partition, str) else partition
-    distinct = rows.select(value.alias("value")).distinct()
-    return {row.value for row in distinct.select(F.col("value").cast("string")).collect()}
+def partition_values(rows: DataFrame, column: str) -> set[str]:
+    """The distinct dates in a column, as they are written in folder names."""
+    return {value for (value,) in rows.select(column).distinct().select(F.col(column).cast("string")).collect()}
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table with one writer at a time, partitioned by a date, month or number that is never null.
+    """A table with one writer at a time, optionally partitioned by a date or plain word that is never null.
 
     An update may carry a ``batch`` name. The name is published together with the rows, and a later
     update under the same name does nothing, which makes reruns safe.
@@ -35,7 +34,7 @@ class VersionedTable:
     spark: SparkSession
     path: str
     schema: str
-    partition_by: str
+    partition_by: str | None = None
 
     def has_batch(self, batch: str) -> bool:
         """Whether an update of this name has been published."""
@@ -55,12 +54,12 @@ class VersionedTable:
         """Add rows and keep all stored ones."""
         self.replace((), rows, batch)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add rows in place of the stored ones with the same keys. A key never changes partition."""
-        touched = partition_values(rows, self.partition_by)
-        if touched:
-            kept = self.read(touched).join(rows, list(keys), "left_anti")
-            self.replace(touched, kept.unionByName(rows))
+    def upsert(self, rows: DataFrame, key: str) -> None:
+        """Add rows in place of the stored ones with the same key. Reads them once and rewrites the table."""
+        stored = self.read()
+        both = stored.withColumn("_is_new", F.lit(False)).unionByName(rows.withColumn("_is_new", F.lit(True)))
+        latest = both.groupBy(key).agg(F.max_by(F.struct(*stored.columns), "_is_new").alias("row"))
+        self.replace(self._manifest()["partitions"], latest.select("row.*"))
 
     def replace(self, partitions: Collection[str], rows: DataFrame, batch: str | None = None) -> None:
         """Drop the given partitions and add the rows, in one step."""
@@ -91,9 +90,12 @@ class VersionedTable:
         ]
 
     def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
-        columns = self.read(()).columns
-        stored = rows.select(*columns, F.col(self.partition_by).alias("partition"))
-        partitioned_writer(stored, "partition").parquet(f"{self.path}/{folder}")
+        rows = rows.select(*StructType.fromDDL(self.schema).names)
+        if self.partition_by is None:
+            rows.write.parquet(f"{self.path}/{folder}/partition=all")
+        else:
+            labelled = rows.withColumn("partition", F.col(self.partition_by))
+            partitioned_writer(labelled, "partition").parquet(f"{self.path}/{folder}")
         return self._partition_folders(folder)
 
     def _partition_folders(self, folder: str) -> dict[str, str]:

@@ -77,9 +77,4 @@ def upsert_into(table: VersionedTable, key: str, aggregates: DataFrame) -> DataS
 
     Each batch brings the new totals of the keys that changed, so repeating one does no harm.
     """
-
-    def upsert(changed: DataFrame, _batch_id: int) -> None:
-        with cached(changed):
-            table.upsert(changed, [key])
-
-    return aggregates.writeStream.outputMode("update").foreachBatch(upsert)
+    return aggregates.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed, key))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from farelane.functions.times import utc_date
-from farelane.operators.revenue import daily_revenue
+from farelane.operators.revenue import DAILY_SCHEMA, daily_revenue
 from farelane.sources.ride_files import parse_rides, reject_rides
 from farelane.sources.segment_files import SEGMENT_LAYOUT, SEGMENT_SCHEMA, parse_segments, reject_segments
 from farelane.sources.text import stream_lines
@@ -55,14 +55,13 @@ class DailyRevenue(StreamJob):
 
     def writers(self) -> Mapping[str, DataStreamWriter]:
         days = daily_revenue(parse_trips(stream_lines(self.spark, self.landing)), self.rules)
-        return {"days": upsert_into(self._table(), "trip_date", days.withColumn("year", F.year("trip_date")))}
+        return {"days": upsert_into(self._table(), "trip_date", days)}
 
     def read(self) -> DataFrame:
-        return self._table().read().drop("year")
+        return self._table().read()
 
     def _table(self) -> VersionedTable:
-        schema = "trip_date date, trips bigint, revenue double, year int"
-        return VersionedTable(self.spark, f"{self.output}/days", schema, "year")
+        return VersionedTable(self.spark, f"{self.output}/days", DAILY_SCHEMA)
 
 
 class DistanceHistogram(StreamJob):
@@ -71,19 +70,17 @@ class DistanceHistogram(StreamJob):
     def writers(self) -> Mapping[str, DataStreamWriter]:
         lines = stream_lines(self.spark, self.landing)
         by_bin = parse_rides(lines).groupBy(F.floor(F.col("km") * BINS_PER_KM).alias("bin_no"))
-        # Bins are stored by their number of digits, so the rare far-off ones are seldom rewritten.
-        bins = by_bin.agg(F.count("*").alias("n")).withColumn("digits", F.length(F.col("bin_no").cast("string")))
         return {
-            "bins": upsert_into(self._table(), "bin_no", bins),
+            "bins": upsert_into(self._table(), "bin_no", by_bin.agg(F.count("*").alias("n"))),
             "quarantine": self.append_to("quarantine", reject_rides(lines)),
         }
 
     def read(self) -> DataFrame:
-        return self._table().read().drop("digits")
+        return self._table().read()
 
     def quarantine(self) -> DataFrame:
         """The invalid lines so far."""
         return self.stored("quarantine", "file_name string, raw_line string")
 
     def _table(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.output}/bins", "bin_no bigint, n bigint, digits int", "digits")
+        return VersionedTable(self.spark, f"{self.output}/bins", "bin_no bigint, n bigint")

@@ -14,7 +14,6 @@ from farelane.storage.versioned import VersionedTable
 from farelane.streaming.base import StreamJob, upsert_into
 from farelane.streaming.feed import stream_feed, with_arrival_watermark
 
-TAXI_BUCKETS = 8
 BURST_GAP = "10 minutes"
 MIN_BURST_SEGMENTS = 2
 
@@ -34,25 +33,19 @@ class LatestState(StreamJob):
             feed_segments(stream_feed(self.spark, self.landing), self.rules)
             .groupBy("taxi_id")
             .agg(F.max(sighting).alias("latest"), F.count("*").alias("segments"))
-            .select(
-                "taxi_id",
-                "latest.*",
-                at_airport(point("latest."), self.rules).alias("at_airport"),
-                "segments",
-                F.pmod(F.hash("taxi_id"), F.lit(TAXI_BUCKETS)).alias("bucket"),
-            )
+            .select("taxi_id", "latest.*", at_airport(point("latest."), self.rules).alias("at_airport"), "segments")
         )
         return {"taxis": upsert_into(self._table(), "taxi_id", taxis)}
 
     def read(self) -> DataFrame:
-        return self._table().read().drop("bucket")
+        return self._table().read()
 
     def _table(self) -> VersionedTable:
         schema = (
             "taxi_id bigint, segment_id bigint, seen_at timestamp, lat double, lon double, "
-            "is_full boolean, at_airport boolean, segments bigint, bucket int"
+            "is_full boolean, at_airport boolean, segments bigint"
         )
-        return VersionedTable(self.spark, f"{self.output}/taxis", schema, "bucket")
+        return VersionedTable(self.spark, f"{self.output}/taxis", schema)
 
 
 class AirportTraffic(StreamJob):
