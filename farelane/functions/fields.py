@@ -1,55 +1,65 @@
-"""Strict readers for the fields of a text line. A field that is not well formed gives null.
+"""The kinds of field that the text formats are made of.
 
-Spark's casts accept more than the file formats do (blanks around ids, ``NaN``, ``1.5d``, dates
-without leading zeros), so each cast is guarded by the shape that the field must have.
+Spark's casts accept more than the formats do (blanks around ids, ``NaN``, ``1.5d``, dates without
+leading zeros), so each kind pairs its cast with the shape that the text must have.
 """
 
+from collections.abc import Callable
 from functools import reduce
 from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from farelane.functions.geometry import is_finite
+from farelane.functions.times import read_time
 
-ID_SHAPE = r"\A[+-]?[0-9]+\z"
-NUMBER_SHAPE = r"\A[ \t]*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?[ \t]*+\z"
-TIME_SHAPE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
+class Field(NamedTuple):
+    """How one kind of field is read.
 
-def parse_id(text: Column) -> Column:
-    """An optional sign and digits, without blanks and within 32 bits."""
-    return F.when(text.rlike(ID_SHAPE), text.try_cast("int")).cast("bigint")
+    Attributes:
+        shape: the pattern that its text must match.
+        convert: turns such text into a value.
+        accepts: tells whether the conversion gave a proper value. Never null.
+        is_cheap: any text converts quickly, so lines can be filtered on it before they are checked.
+    """
 
+    shape: str
+    convert: Callable[[Column], Column]
+    accepts: Callable[[Column], Column] = F.isnotnull
+    is_cheap: bool = False
 
-def parse_number(text: Column) -> Column:
-    """A finite decimal with optional sign, fraction and exponent; blanks around it are ignored."""
-    number = F.when(text.rlike(NUMBER_SHAPE), text).try_cast("double")
-    return F.when(is_finite(number), number)
+    def parse(self, text: Column) -> Column:
+        """The value of a single field; null if it is not well formed."""
+        value = self.convert(text)
+        return F.when(text.rlike(rf"\A{self.shape}\z") & self.accepts(value), value)
 
 
-def parse_time(text: Column) -> Column:
-    """A UTC time written exactly as ``yyyy-MM-dd HH:mm:ss`` that exists in the calendar."""
-    clock = F.when(text.rlike(TIME_SHAPE), text).try_cast("timestamp_ntz")
-    since_epoch = clock - F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_seconds(since_epoch.cast("bigint"))
+_CLOCK = r"(?!0000)\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d"
+_CLOCK_AMONG_QUOTES = _CLOCK.replace("0", "'*0").replace(r"\d", r"'*+\d'*+")
 
+# An optional sign and digits, without blanks and within 32 bits.
+ID = Field(r"[+-]?\d+", lambda text: text.try_cast("int").cast("bigint"))
 
-def parse_flag(text: Column) -> Column:
-    """True for ``true`` in any letter case and false for anything else; never null."""
-    return F.lower(text).eqNullSafe("true")
+# A finite decimal with optional sign, fraction and exponent. Blanks around it are ignored.
+NUMBER = Field(
+    r"[-+.0123456789eE \t]+", lambda text: text.try_cast("double"), lambda value: is_finite(value).eqNullSafe(True)
+)
+NUMBER_BETWEEN_SPACES = NUMBER._replace(shape=r"[-+.0123456789eE\t]+")
 
+# Exactly yyyy-MM-dd HH:mm:ss, in UTC and in the calendar. A quoted one may have single quotes anywhere.
+TIME = Field(_CLOCK, read_time)
+QUOTED_TIME = Field(f"(?:'{_CLOCK}'|{_CLOCK_AMONG_QUOTES})", lambda text: read_time(F.replace(text, F.lit("'"))))
 
-def parse_quoted_status(text: Column) -> Column:
-    """Whether a quoted status such as ``'M'`` means full: its second character is not ``E``."""
-    return F.when(F.length(text) >= 2, F.substring(text, 2, 1) != "E")
+# True for "true" in any letter case, and false for anything else.
+FLAG = Field("[^,]*", lambda text: text.rlike(r"(?i)\Atrue\z"), is_cheap=True)
 
+# Whether a status such as 'M' means full: its second character is not E.
+QUOTED_STATUS = Field("[^,]{2,}+", lambda text: F.substring(text, 2, 1) != "E", is_cheap=True)
 
-def unquote(text: Column) -> Column:
-    """The text without its single quotes, wherever they stand."""
-    return F.replace(text, F.lit("'"), F.lit(""))
 
-
-def all_present(*names: str) -> Column:
-    """None of the named columns is null."""
-    return reduce(and_, map(F.isnotnull, names))
+def all_present(*values: Column | str) -> Column:
+    """None of the values is null."""
+    return reduce(and_, map(F.isnotnull, values))

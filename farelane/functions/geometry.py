@@ -47,6 +47,11 @@ def straight_km() -> Column:
     return flat_km(point("start_"), point("end_"))
 
 
+def round_km(km: Column, decimals: int) -> Column:
+    """A distance rounded half up. ``F.round`` goes through decimal text and is many times slower."""
+    return F.when(km < 1e9, F.floor(km * 10**decimals + 0.5) / 10**decimals).otherwise(km)
+
+
 def great_circle_km(a: Point, b: Point) -> Column:
     """Kilometres along the sphere, by the haversine formula."""
     north = F.sin(F.radians(b.lat - a.lat) / 2)

@@ -56,5 +56,13 @@ def utc_month(ts: Column | str) -> Column:
 
 def format_time(ts: Column | str) -> Column:
     """The text ``yyyy-MM-dd HH:mm:ss``."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_add("SECOND", F.unix_seconds(ts), epoch).cast("string")
+    return F.timestamp_add("SECOND", F.unix_seconds(ts), _epoch()).cast("string")
+
+
+def read_time(text: Column) -> Column:
+    """The reverse of ``format_time``; null for a time that the calendar lacks."""
+    return F.timestamp_seconds((text.try_cast("timestamp_ntz") - _epoch()).cast("bigint"))
+
+
+def _epoch() -> Column:
+    return F.expr("timestamp_ntz '1970-01-01 00:00:00'")

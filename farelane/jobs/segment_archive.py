@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.functions.times import utc_date
+from farelane.operators.skew import broadcast_if_small
 from farelane.sources.segment_files import SEGMENT_SCHEMA, parse_segments
 from farelane.storage.scratch import materialize
 from farelane.storage.versioned import VersionedTable, partition_values
@@ -40,12 +41,18 @@ class SegmentArchive:
     def _merge(self, rows: DataFrame) -> None:
         """Rewrite only the dates that the new rows fall on."""
         start_date = utc_date("start_ts").alias("start_date")
-        rows = materialize(rows.select(start_date, *RECORD_KEY, *_PRECEDENCE, *_CONTENT))
-        dates = partition_values(rows, "start_date")
-        winners = (
-            self.table.read(dates)
-            .unionByName(rows)
-            .groupBy("start_date", *RECORD_KEY)
-            .agg(F.max(F.struct(*_PRECEDENCE, *_CONTENT)).alias("winner"))
-        )
-        self.table.replace(dates, winners.select("*", "winner.*"))
+        arrived = materialize(_winners(rows.select(start_date, *RECORD_KEY, *_PRECEDENCE, *_CONTENT)))
+        dates = partition_values(arrived, "start_date") & self.table.partitions()
+
+        # Usually few of the new rows are for stored dates, and then the stored rows are not sorted.
+        is_late = F.col("start_date").cast("string").isin(dates)
+        late, stored, key = arrived.where(is_late), self.table.read(dates), list(RECORD_KEY)
+        contested = broadcast_if_small(late.select(*key))
+        decided = _winners(stored.join(contested, key, "left_semi").unionByName(late))
+        uncontested = stored.join(contested, key, "left_anti").unionByName(arrived.where(~is_late))
+        self.table.replace(dates, uncontested.unionByName(decided))
+
+
+def _winners(versions: DataFrame) -> DataFrame:
+    best = F.max(F.struct(*_PRECEDENCE, *_CONTENT)).alias("best")
+    return versions.groupBy("start_date", *RECORD_KEY).agg(best).select("start_date", *RECORD_KEY, "best.*")

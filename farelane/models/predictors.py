@@ -4,11 +4,11 @@ All three are linear MLlib models over hashed features such as the hour and the
 no dictionary of cells, train in a few passes of tree aggregation, and have a fixed, small size.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import Classifier, LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
@@ -19,6 +19,7 @@ from farelane.functions.flags import at_airport
 from farelane.functions.geometry import point
 from farelane.functions.grid import cell
 from farelane.functions.times import utc_hour, utc_week_day
+from farelane.storage.scratch import materialize
 
 MAX_TRIP_HOURS = 3.0
 _MAX_MODELLED_KM = 200.0
@@ -36,19 +37,28 @@ class Predictor:
     prediction: Callable[[], Column]
 
     def train(self, rows: DataFrame, path: str) -> None:
-        """Fit a model to one or more rows and save it at a new path."""
-        examples = self._encode(rows).select("features", self.label().cast("double").alias("label"))
-        self.estimator().fit(examples).save(path)
+        """Fit a model to one or more rows and save it at a new path.
+
+        Rows with equal features become one weighted example: for a classifier one per class, and for
+        a regression one with their mean label.
+        """
+        estimator, features, label = self.estimator(), self._feature_columns(), self.label().cast("double")
+        classes = [label] if isinstance(estimator, Classifier) else []
+        examples = rows.withColumns(features).groupBy(*features, *classes)
+        weighted = materialize(examples.agg(F.avg(label).alias("label"), F.count("*").alias("weight")))
+        estimator.setWeightCol("weight").fit(self._hasher(features).transform(weighted)).save(path)
 
     def predict(self, rows: DataFrame, path: str, name: str) -> DataFrame:
         """Add the prediction of a saved model under the given name."""
-        scored = self.load(path).transform(self._encode(rows))
+        features = self._feature_columns()
+        scored = self.load(path).transform(self._hasher(features).transform(rows.withColumns(features)))
         return scored.select(*rows.columns, self.prediction().alias(name))
 
-    def _encode(self, rows: DataFrame) -> DataFrame:
-        features = {f"feature_{name}": value for name, value in self.features().items()}
-        hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=self.width)
-        return hasher.transform(rows.withColumns(features))
+    def _feature_columns(self) -> dict[str, Column]:
+        return {f"feature_{name}": value for name, value in self.features().items()}
+
+    def _hasher(self, features: Iterable[str]) -> FeatureHasher:
+        return FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=self.width)
 
 
 def _category(*parts: Column) -> Column:
@@ -69,7 +79,7 @@ def _duration_features() -> Mapping[str, Column]:
     # On a street grid, a diagonal trip is longer than a straight one between equally distant ends.
     bearing = F.nanvl(F.atan2(F.abs(end.lat - start.lat), F.abs(end.lon - start.lon)), F.lit(0.0))
     return {
-        "log_km": log_km,
+        "log_km": F.rint(log_km * 16) / 16,
         "length": _category(F.floor(log_km * 3)),
         "bearing": _category(F.floor(bearing * 5)),
         "hour": _category(utc_hour("start_ts")),

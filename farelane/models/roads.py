@@ -62,7 +62,8 @@ def with_road_km(segments: DataFrame, roads: DataFrame) -> DataFrame:
     row, column = _tile(F.col("a"))
     asked = hops.where(is_steady()).select("a", "b").distinct().withColumns(dict(zip(_TILE, (row, column))))
     around = roads.withColumn(_TILE[0], and_adjacent(row)).withColumn(_TILE[1], and_adjacent(column))
-    routes = asked.groupBy(*_TILE).cogroup(around.groupBy(*_TILE)).applyInArrow(_route_tile, "a long, b long, route_km double")
+    tiles = asked.groupBy(*_TILE).cogroup(around.groupBy(*_TILE))
+    routes = tiles.applyInArrow(_route_tile, "a bigint, b bigint, route_km double")
 
     plausible = F.col("route_km") <= MAX_DETOUR_FACTOR * F.col("km") + MAX_DETOUR_KM
     return (

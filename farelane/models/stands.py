@@ -5,8 +5,6 @@ DataFrame k-means accepts no starting centres; each of Lloyd's steps is one aggr
 returns a row per stand.
 """
 
-import json
-
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -27,40 +25,40 @@ def place_stands(points: DataFrame, count: int, tolerance: float = 0.005) -> Dat
     if len(stands) > count:
         busiest = points.groupBy("cell").agg(*_centre_of_mass()).orderBy(F.desc("trips"), "cell").take(count)
         stands = _settle(points, [(row.y, row.x) for row in busiest], count, tolerance)
-    served = _assign(points, stands).groupBy("stand.stand_no", "stand.x", "stand.y")
-    return served.agg(F.sum("trips").alias("trips"))
+    numbered = F.inline(F.slice(_as_array(stands), "stand_no", 1))
+    served = _assign(points, stands).groupBy("stand_no").agg(F.sum("trips").alias("trips"))
+    return served.select("stand_no", numbered, "trips")
 
 
 def _settle(points: DataFrame, stands: list[Stand], count: int, tolerance: float) -> list[Stand]:
     while True:
-        stands = sorted(stands)
         groups = _catchments(points, stands)
-        gain = sum(g.trips * ((g.y - y) ** 2 + (g.x - x) ** 2) for g, (y, x) in zip(groups, stands))
+        gain = sum(g.trips * ((g.y - y) ** 2 + (g.x - x) ** 2) for g, (y, x) in zip(groups, sorted(stands)))
         if len(groups) == count and gain <= tolerance * sum(g.cost for g in groups):
             return stands
         # Stands that serve nobody, or are still missing, move to the worst served points.
-        worst = sorted((g.farthest for g in groups if g.farthest.distance > 0), reverse=True)
-        stands = [(g.y, g.x) for g in [*groups, *worst[: count - len(groups)]]]
+        worst = sorted(((g.worst, g.worst_y, g.worst_x) for g in groups if g.worst > 0), reverse=True)
+        stands = [(g.y, g.x) for g in groups] + [(y, x) for _, y, x in worst[: count - len(groups)]]
 
 
 def _catchments(points: DataFrame, stands: list[Stand]) -> list[Row]:
-    cost = F.sum(F.col("trips") * F.col("stand.distance")).alias("cost")
-    farthest = F.max(F.struct("stand.distance", "y", "x")).alias("farthest")
-    return sorted(_assign(points, stands).groupBy("stand.stand_no").agg(*_centre_of_mass(), cost, farthest).collect())
+    groups = _assign(points, stands).groupBy("stand_no")
+    cost, worst = F.sum(F.col("trips") * F.col("distance")).alias("cost"), F.max("distance").alias("worst")
+    worst_point = [F.max_by(axis, "distance").alias(f"worst_{axis}") for axis in "yx"]
+    return sorted(groups.agg(*_centre_of_mass(), cost, worst, *worst_point).collect())
 
 
 def _assign(points: DataFrame, stands: list[Stand]) -> DataFrame:
-    """Add each point's nearest ``stand`` with its squared ``distance``; ties go to the lower number."""
-    options = F.transform(
-        F.from_json(F.lit(json.dumps(sorted(stands))), "array<array<double>>"),
-        lambda stand, index: record(
-            distance=(F.col("y") - stand[0]) ** 2 + (F.col("x") - stand[1]) ** 2,
-            stand_no=index + 1,
-            y=stand[0],
-            x=stand[1],
-        ),
+    """Add each point's nearest ``stand_no`` and its squared ``distance``; ties go to the lower number."""
+    squares = ", ".join(f"pow(y - {y!r}D, 2) + pow(x - {x!r}D, 2)" for y, x in sorted(stands))
+    nearest = F.array_min("distances")
+    return points.withColumn("distances", F.expr(f"array({squares})").cast("array<double>")).withColumns(
+        {"distance": nearest, "stand_no": F.array_position("distances", nearest).cast("int")}
     )
-    return points.withColumn("stand", F.array_min(options))
+
+
+def _as_array(stands: list[Stand]) -> Column:
+    return F.array(*(record(x=x, y=y) for y, x in sorted(stands))).cast("array<struct<x: double, y: double>>")
 
 
 def _centre_of_mass() -> list[Column]:

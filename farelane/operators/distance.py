@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.aggregates import record
+from farelane.functions.geometry import round_km
 from farelane.operators.ordered import Ordering, fold_earlier, sum_of, with_previous
 from farelane.operators.quantiles import log_scale
 from farelane.operators.skew import lookup_table
@@ -17,12 +18,13 @@ def distance_distribution(rides: DataFrame) -> DataFrame:
 
 def coarsen(histogram: DataFrame, decimals: int) -> DataFrame:
     """A distribution with its distances rounded half up, and the counts of equal ones added."""
-    return histogram.groupBy(F.round("distance_km", decimals).alias("distance_km")).agg(F.sum("n").alias("n"))
+    rounded = round_km(F.col("distance_km"), decimals).alias("distance_km")
+    return histogram.groupBy(rounded).agg(F.sum("n").alias("n"))
 
 
 def drift_between_files(rides: DataFrame, decimals: int = 3) -> DataFrame:
     """The Kolmogorov-Smirnov distance between each file's rides and those of the file before it."""
-    counts = materialize(rides.groupBy("file_name", F.round("km", decimals).alias("km")).count())
+    counts = materialize(rides.groupBy("file_name", round_km(F.col("km"), decimals).alias("km")).count())
     sizes = counts.groupBy("file_name").agg(F.sum("count").alias("n"))
     by_name = Ordering([], ["file_name"], F.ascii("file_name"))
     pairs = with_previous(sizes, by_name, ["file_name", "n"], F.isnotnull("previous")).select(

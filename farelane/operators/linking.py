@@ -13,6 +13,7 @@ more than a bounded number of pieces, and the result is exact at any size:
 3. A component that is still too large is worked off block by block.
 """
 
+import math
 from collections.abc import Iterator
 from heapq import heappop, heappush
 
@@ -27,7 +28,7 @@ from farelane.operators.components import follow_to_roots
 from farelane.operators.ordered import Ordering, fold_earlier, sum_of
 from farelane.operators.segments import COORDINATES
 from farelane.operators.skew import lookup_table, split_crowded
-from farelane.operators.touching import distributed_components, number_points, segment_ends
+from farelane.operators.touching import crowded_components, number_points, segment_ends
 from farelane.operators.trips import TRIP_KEYS
 from farelane.rules import STANDARD, Rules
 from farelane.session import max_group_rows
@@ -82,18 +83,17 @@ def _link_queues(pieces: DataFrame, *keys: str) -> DataFrame:
 
 def _link_crowded(pieces: DataFrame) -> Iterator[DataFrame]:
     limit = max_group_rows(pieces.sparkSession)
-    pieces = materialize(pieces.withColumn("segment_id", F.monotonically_increasing_id()))
-    pieces = materialize(pieces.join(distributed_components(pieces).drop("taxi_id"), "segment_id"))
-
-    # Small components share a task, since a call into Python costs more than linking a few pieces.
+    pieces = crowded_components(materialize(pieces.withColumn("segment_id", F.monotonically_increasing_id())))
     size, component = F.col("component_size"), F.col("component_id")
-    shared = -1 - F.pmod(F.xxhash64(component), F.ceil(16 * F.col("group_rows") / limit))
-    bundled = pieces.withColumn("bundle", F.when(size * 16 > limit, component).otherwise(shared))
-    yield _link_queues(bundled.where(size <= limit), *TRIP_KEYS, "bundle")
+    total, largest = pieces.agg(F.count("*"), F.max(size)).first()
 
-    largest = pieces.agg(F.max(size)).first()[0]
+    # Small components share a group, since a call into Python costs more than linking a few pieces.
+    bundle_rows = limit / 16
+    shared = -1 - F.pmod(F.xxhash64(component), F.lit(math.ceil(total / bundle_rows)))
+    bundled = pieces.withColumn("bundle", F.when(size > bundle_rows, component).otherwise(shared))
+    yield _link_queues(bundled.where(size <= limit).select(*_PIECE_COLUMNS, "bundle"), *TRIP_KEYS, "bundle")
     if largest > limit:
-        yield from _link_in_blocks(pieces.where(size > limit).drop("group_rows"), largest, limit)
+        yield from _link_in_blocks(pieces.where(size > limit), largest, limit)
 
 
 def _link_in_blocks(pieces: DataFrame, largest: int, limit: int) -> Iterator[DataFrame]:

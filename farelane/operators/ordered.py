@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from farelane.functions.aggregates import record
 from farelane.functions.times import epoch_hours
-from farelane.operators.skew import crowded_groups, is_tiny
+from farelane.operators.skew import crowded_groups, input_bytes
 from farelane.session import max_group_rows
 from farelane.storage.scratch import materialize
 
 SLICE = "_slice"
 
+# With the default group limit this comes to 128 MB, the size of one input split.
+_UNMEASURED_BYTES_PER_ROW = 256
+
 
 class Ordering(NamedTuple):
     """How rows are grouped and sorted.
@@ -49,34 +52,39 @@ def track_order() -> Ordering:
 
 
 def sliced(rows: DataFrame, ordering: Ordering) -> DataFrame:
-    """Add a ``SLICE`` value that never falls along the order and that few enough rows share.
+    """``bounded_slices``, without the cost of measuring where one task could sort the whole input."""
+    if input_bytes(rows) <= max_group_rows(rows.sparkSession) * _UNMEASURED_BYTES_PER_ROW:
+        return rows.withColumn(SLICE, F.floor(ordering.position))
+    return bounded_slices(rows, ordering)
+
+
+def bounded_slices(rows: DataFrame, ordering: Ordering) -> DataFrame:
+    """Add a ``SLICE`` value that never falls along the order and that few enough rows of a key share.
 
     A crowded slice is first cut into equal steps of position, which moves no data. Only rows that
     stay crowded, such as countless copies of one segment, are range partitioned.
     """
+    limit = max_group_rows(rows.sparkSession)
     rows = rows.withColumn(SLICE, F.floor(ordering.position))
-    if is_tiny(rows):
-        return rows
-    for refine in (_cut_evenly, _cut_by_range):
-        crowded = crowded_groups(rows, [*ordering.keys, SLICE])
+    for cut in (_cut_evenly, _cut_by_range):
+        crowded = crowded_groups(rows, [*ordering.keys, SLICE], limit)
         if crowded is None:
             break
-        rows = refine(rows, ordering, crowded)
+        rows = cut(rows, ordering, crowded, limit)
     return rows
 
 
-def _cut_evenly(rows: DataFrame, ordering: Ordering, crowded: DataFrame) -> DataFrame:
+def _cut_evenly(rows: DataFrame, ordering: Ordering, crowded: DataFrame, limit: int) -> DataFrame:
     # Steps aim at a quarter of the limit, which leaves room for busy moments.
-    steps = F.ceil(4 * F.col("group_rows") / max_group_rows(rows.sparkSession))
-    step = F.coalesce(F.floor((ordering.position - F.col(SLICE)) * steps), F.lit(0))
+    steps = F.ceil(4 * F.col("group_rows") / limit)
+    step = F.zeroifnull(F.floor((ordering.position - F.col(SLICE)) * steps))
     sized = rows.join(crowded, [*ordering.keys, SLICE], "left")
     return sized.withColumn(SLICE, record(whole=F.col(SLICE), part=step)).drop("group_rows")
 
 
-def _cut_by_range(rows: DataFrame, ordering: Ordering, crowded: DataFrame) -> DataFrame:
+def _cut_by_range(rows: DataFrame, ordering: Ordering, crowded: DataFrame, limit: int) -> DataFrame:
     group = [*ordering.keys, SLICE]
-    total = crowded.agg(F.sum("group_rows")).first()[0]
-    ranges = math.ceil(2 * total / max_group_rows(rows.sparkSession))
+    ranges = math.ceil(2 * crowded.agg(F.sum("group_rows")).first()[0] / limit)
     spread = rows.join(crowded, group, "left_semi").repartitionByRange(ranges, *ordering.keys, *ordering.by)
     # Range bounds come from a sample, so the parts are stored for all readers to see the same ones.
     parts = materialize(spread.withColumn("_part", F.spark_partition_id()))

@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.aggregates import record
-from farelane.functions.geometry import EARTH_RADIUS_KM, flat_km, point
+from farelane.functions.geometry import EARTH_RADIUS_KM, flat_km, point, round_km
 from farelane.functions.grid import and_adjacent
 from farelane.operators.ranking import two_taxis
-from farelane.operators.skew import crowded_groups, is_tiny
+from farelane.operators.skew import crowded_groups, input_bytes
 from farelane.session import max_group_rows
 from farelane.storage.scratch import materialize, materialize_all
 
@@ -25,6 +25,7 @@ _BLOCK = ("_period", "_row", "_column")
 # Up to this many candidates in a block, comparing with all of them beats a further pass.
 _FEW_CANDIDATES = 256
 _KM_DECIMALS = 6
+_UNMEASURED_BYTES_PER_ROW = 16
 
 
 class Reach(NamedTuple):
@@ -44,14 +45,10 @@ def join_nearby(events: DataFrame, others: DataFrame, reach: Reach, same: Sequen
     targets = _in_own_block(others, reach).select(*keys, F.struct(*others.columns).alias("other"))
     probes = _in_blocks_around(events, reach)
 
-    # Work grows with the square of a block's size, so a crowded one is dealt out over several tasks.
-    chunk = math.isqrt(max_group_rows(events.sparkSession)) * 4
-    crowded = None if is_tiny(others) else crowded_groups(targets, keys, chunk)
-    if crowded is not None:
-        chunks = F.coalesce(F.ceil(F.col("group_rows") / chunk), F.lit(1))
-        targets = targets.join(crowded, keys, "left").withColumn("_chunk", F.pmod(F.xxhash64("other"), chunks))
-        probes = probes.join(crowded, keys, "left").withColumn("_chunk", F.explode(F.sequence(F.lit(0), chunks - 1)))
-        keys.append("_chunk")
+    limit = max_group_rows(events.sparkSession)
+    if input_bytes(others) > limit * _UNMEASURED_BYTES_PER_ROW:
+        # Work grows with the square of a block's size.
+        probes, targets, keys = _deal_out_crowded(probes, targets, keys, chunk_rows=4 * math.isqrt(limit))
 
     delay = F.unix_micros("other.ts") - F.unix_micros("ts")
     return (
@@ -62,6 +59,19 @@ def join_nearby(events: DataFrame, others: DataFrame, reach: Reach, same: Sequen
     )
 
 
+def _deal_out_crowded(
+    probes: DataFrame, targets: DataFrame, keys: list[str], chunk_rows: int
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Salt the join: split a crowded block's targets into chunks, and send its probes to each chunk."""
+    crowded = crowded_groups(targets, keys, chunk_rows)
+    if crowded is None:
+        return probes, targets, keys
+    chunks = F.coalesce(F.ceil(F.col("group_rows") / chunk_rows), F.lit(1))
+    probes = probes.join(crowded, keys, "left").withColumn("_chunk", F.explode(F.sequence(F.lit(0), chunks - 1)))
+    targets = targets.join(crowded, keys, "left").withColumn("_chunk", F.pmod(F.xxhash64("other"), chunks))
+    return probes, targets, [*keys, "_chunk"]
+
+
 def nearest_other_taxi(events: DataFrame, others: DataFrame, reach: Reach) -> DataFrame:
     """Add to each event the ``nearest`` of the others within reach that belongs to another taxi.
 
@@ -93,7 +103,7 @@ def _widening_search(events: DataFrame, others: DataFrame, reach: Reach, narrowi
 
 def _with_nearest(events: DataFrame, others: DataFrame, reach: Reach) -> DataFrame:
     candidate = record(
-        rank=F.floor(F.col("km") * 10**_KM_DECIMALS + 0.5),
+        rank=round_km(F.col("km"), _KM_DECIMALS),
         segment_id=F.col("other.segment_id"),
         taxi_id=F.col("other.taxi_id"),
         km=F.col("km"),

@@ -9,6 +9,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from farelane.functions.aggregates import record
 from farelane.operators.ordered import SLICE, Ordering, is_slice_edge, lane, sliced
 
 # Tells whether a row goes on from the one before, given a function that reads that one's columns.
@@ -48,22 +49,23 @@ def run_members(
 
     Members travel in one array per fragment, so no array is longer than a slice however long the run.
     """
-    rows = rows.withColumn("_members", F.array(member))
-    fragments = _joined_fragments(rows, ordering, continues, {**merges, "_members": concatenated})
+
+    def gathered(name: str) -> Column:
+        return F.collect_list(record(place=F.col("_place"), member=F.col(name)))
+
+    rows = rows.withColumn("_members", member)
+    fragments = _joined_fragments(rows, ordering, continues, {**merges, "_members": gathered})
     run = Window.partitionBy(*ordering.keys, "_lane", "_run").orderBy("_place")
     whole = run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    earlier = run.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.zeroifnull(F.sum(F.size("_members")).over(run.rowsBetween(Window.unboundedPreceding, -1)))
     described = fragments.select(
         *ordering.keys,
         *(merge(name).over(whole).alias(name) for name, merge in merges.items()),
-        F.zeroifnull(F.sum(F.size("_members")).over(earlier)).alias("_offset"),
+        (earlier - F.array_min("_members.place")).alias("_shift"),
         "_members",
     )
-    return (
-        described.select("*", F.posexplode("_members").alias("_index", "member"))
-        .withColumn("member_no", F.col("_offset") + F.col("_index"))
-        .drop("_members", "_offset", "_index")
-    )
+    numbered = (F.col("place") + F.col("_shift")).alias("member_no")
+    return described.select("*", F.inline("_members")).select(*ordering.keys, *merges, "member", numbered)
 
 
 def _joined_fragments(

@@ -1,6 +1,6 @@
 """Repeatable samples of an exact size."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,15 +11,20 @@ from farelane.storage.scratch import materialize
 
 
 def stratified_sample(
-    rows: DataFrame, strata: Sequence[str], row_id: str, share: float, seed: int = 0
+    rows: DataFrame,
+    strata: Sequence[str],
+    row_id: str,
+    share: float,
+    eligible: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    seed: int = 0,
 ) -> DataFrame:
-    """Exactly ceil(share * n) of each stratum's n rows, with n as ``stratum_rows``.
+    """Exactly ceil(share * n) of each stratum's n rows that ``eligible`` keeps, with n as ``stratum_rows``.
 
     Each row draws a hash of its unique bigint id, and the lowest draws win. Different ids never draw
     the same number, so the cut-off is simply a quantile and no stratum is ever sorted.
     """
     drawn = rows.withColumn("_draw", F.xxhash64(F.lit(seed), row_id))
-    draws = materialize(drawn.select(*strata, "_draw"))
+    draws = materialize(eligible(drawn).select(*strata, "_draw"))
     cutoffs = exact_quantiles(draws, strata, "_draw", {"_cutoff": share}, scale=lambda draw: draw / 2.0**52)
     joined = drawn.join(lookup_table(cutoffs.withColumnRenamed("n", "stratum_rows")), list(strata))
-    return joined.where(F.col("_draw") <= F.col("_cutoff")).drop("_draw", "_cutoff")
+    return eligible(joined.where(F.col("_draw") <= F.col("_cutoff")).drop("_draw", "_cutoff"))

@@ -30,7 +30,7 @@ def simplify_routes(points: DataFrame, tolerance_deg: float) -> DataFrame:
     while spans is not None:
         fitting, crowded = split_crowded(materialize(spans), _SPAN)
         finished.append(_finish(fitting, tolerance_deg))
-        spans = None if crowded is None else _split(crowded.drop("group_rows"), tolerance_deg)
+        spans = None if crowded is None else _split(crowded, tolerance_deg)
     return reduce(DataFrame.union, finished)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from farelane.session import max_broadcast_rows, max_group_rows
 from farelane.storage.scratch import materialize
 
-_STORED_BYTES_PER_ROW = 32
+_ROWS_COUNTED_AT_LIMIT = 2000
 
 
 def broadcast_if_small(table: DataFrame, size: int | None = None) -> DataFrame:
@@ -31,26 +31,27 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(materialize(rows))
 
 
-def is_tiny(rows: DataFrame) -> bool:
-    """Whether all the rows together are no more than one task may sort, judged by file sizes."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= max_group_rows(rows.sparkSession) * _STORED_BYTES_PER_ROW
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files and other sources that a DataFrame reads, known without running it."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(sources.apply(number).computeStats().sizeInBytes() for number in range(sources.size()))
 
 
-def crowded_groups(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> DataFrame | None:
-    """The keys and ``group_rows`` of the groups above the limit, or None if there are none."""
-    limit = limit or max_group_rows(rows.sparkSession)
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("group_rows"))
+def crowded_groups(rows: DataFrame, keys: Sequence[str], limit: int, exact: bool = False) -> DataFrame | None:
+    """The keys and ``group_rows`` of the groups above the limit, or None if there are none.
+
+    Unless ``exact``, sizes are estimated to a few percent, which needs next to no shuffle.
+    """
+    share = 1.0 if exact else min(1.0, _ROWS_COUNTED_AT_LIMIT / limit)
+    counted = rows if share == 1 else rows.sample(share, seed=0)
+    sizes = counted.groupBy(*keys).agg(F.ceil(F.count("*") / share).alias("group_rows"))
     crowded = materialize(sizes.where(F.col("group_rows") > limit))
     return None if crowded.isEmpty() else broadcast_if_small(crowded)
 
 
 def split_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups that fit one task, and the others (None if there are no others).
-
-    The others come with their group's size as ``group_rows``. Keys must not be null.
-    """
-    crowded = crowded_groups(rows, keys)
+    """The rows of groups that fit one task, and the others (None if there are no others). No key may be null."""
+    crowded = crowded_groups(rows, keys, max_group_rows(rows.sparkSession), exact=True)
     if crowded is None:
         return rows, None
-    return rows.join(crowded, list(keys), "left_anti"), rows.join(crowded, list(keys))
+    return rows.join(crowded, list(keys), "left_anti"), rows.join(crowded, list(keys), "left_semi")

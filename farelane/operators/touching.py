@@ -5,52 +5,70 @@ which some segment ends and some segment starts is a *junction*, and everything
 connected. Working with junctions avoids pairing the segments at a much visited point.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.aggregates import record
+from farelane.functions.times import HOUR, MICROS_PER_SECOND
 from farelane.operators.components import connected_components, lowest_connected
+from farelane.operators.ordered import SLICE, Ordering, bounded_slices
 from farelane.operators.segments import COORDINATES
 from farelane.operators.skew import lookup_table, split_crowded
 from farelane.operators.trips import TRIP_KEYS
 from farelane.storage.scratch import materialize
 
-_SCHEMA = "segment_id bigint, taxi_id bigint, component_id bigint, component_size bigint"
-
 
 def touching_components(segments: DataFrame) -> DataFrame:
     """Each segment's ``component_id``, the lowest id in its component, and ``component_size``."""
-    fitting, crowded = split_crowded(segments.select("segment_id", *TRIP_KEYS, *COORDINATES), TRIP_KEYS)
-    labelled = fitting.groupBy(*TRIP_KEYS).applyInArrow(_label_track, _SCHEMA)
-    return labelled if crowded is None else labelled.unionByName(distributed_components(materialize(crowded)))
-
-
-def distributed_components(segments: DataFrame) -> DataFrame:
-    """``touching_components`` by joins, for stored segments of taxis that are too large for a task."""
-    place = [*TRIP_KEYS, "lat", "lon"]
-    ends = segment_ends(segments)
-    junctions = (
-        ends.groupBy(*place)
-        .agg(F.min("segment_id").alias("b"), (F.min("is_start") != F.max("is_start")).alias("joins"))
-        .where("joins")
+    start = F.unix_micros("start_ts").alias("start_micros")
+    fitting, crowded = split_crowded(segments.select("segment_id", *TRIP_KEYS, start, *COORDINATES), TRIP_KEYS)
+    labelled = _label_groups(fitting.drop("start_micros"), TRIP_KEYS)
+    if crowded is not None:
+        labelled = labelled.unionByName(crowded_components(crowded).drop("start_micros"))
+    return labelled.select("segment_id", "taxi_id", "component_id", "component_size")
+
+
+def crowded_components(segments: DataFrame) -> DataFrame:
+    """Add ``component_id`` and ``component_size`` to segments of taxis that are too large for a task.
+
+    Most segments touch their neighbours in time, so slices by ``start_micros`` are labelled on their
+    own first. Only the junctions that these *parts* share are left for the distributed search.
+    """
+    hours = F.col("start_micros") / (HOUR * MICROS_PER_SECOND)
+    slices = bounded_slices(segments, Ordering(TRIP_KEYS, ["start_micros", "segment_id"], hours))
+    labelled = _label_groups(slices, [*TRIP_KEYS, SLICE])
+    parts = materialize(labelled.select(*segments.columns, F.col("component_id").alias("part")))
+
+    labels = connected_components(materialize(_shared_junctions(parts))).withColumnRenamed("node", "part")
+    members = parts.groupBy("part").count().join(labels, "part", "left")
+    members = materialize(members.withColumn("component", F.coalesce("component", "part")))
+    components = members.groupBy("component").agg(
+        F.min("part").alias("component_id"), F.sum("count").alias("component_size")
     )
-    edges = (
+    by_part = members.join(lookup_table(components), "component").drop("component", "count")
+    return parts.join(lookup_table(by_part), "part").drop("part")
+
+
+def _shared_junctions(parts: DataFrame) -> DataFrame:
+    """Edges from every part at a junction to the lowest part there."""
+    place, ends = [*TRIP_KEYS, "lat", "lon"], segment_ends(parts)
+    is_shared = (F.min("is_start") != F.max("is_start")) & (F.min("part") != F.max("part"))
+    junctions = ends.groupBy(*place).agg(F.min("part").alias("b"), is_shared.alias("is_shared")).where("is_shared")
+    return (
         ends.join(lookup_table(junctions), place)
-        .select(F.struct(*TRIP_KEYS).alias("graph"), F.col("segment_id").alias("a"), "b")
-        .where(F.col("a") != F.col("b"))
-    )
-    labels = connected_components(materialize(edges)).withColumnRenamed("node", "segment_id")
-    labelled = materialize(
-        segments.join(labels, "segment_id", "left").select(
-            "segment_id", "taxi_id", F.coalesce("component", "segment_id").alias("component")
-        )
+        .where(F.col("part") != F.col("b"))
+        .select(F.struct(*TRIP_KEYS).alias("graph"), F.col("part").alias("a"), "b")
+        .distinct()
     )
-    components = labelled.groupBy("component").agg(
-        F.min("segment_id").alias("component_id"), F.count("*").alias("component_size")
-    )
-    return labelled.join(lookup_table(components), "component").drop("component")
+
+
+def _label_groups(segments: DataFrame, keys: Sequence[str]) -> DataFrame:
+    schema = f"{segments.schema.toDDL()}, component_id bigint, component_size bigint"
+    return segments.groupBy(*keys).applyInArrow(_label_track, schema)
 
 
 def segment_ends(segments: DataFrame) -> DataFrame:
@@ -69,15 +87,12 @@ def number_points(segments: pa.Table) -> tuple[np.ndarray, np.ndarray, int]:
 
 
 def _label_track(segments: pa.Table) -> pa.Table:
-    """Label one taxi and status. The nodes are its segments by id, followed by its points."""
+    """Inside a task: label segments of one taxi and status. Nodes are the segments by id, then the points."""
     segments = segments.sort_by("segment_id")
     count = segments.num_rows
     starts, ends, points = number_points(segments)
     owners, visited = np.tile(np.arange(count), 2), np.concatenate([starts, ends])
     at_junction = np.isin(visited, starts) & np.isin(visited, ends)
     lowest = lowest_connected(count + points, owners[at_junction], count + visited[at_junction])[:count]
-    return (
-        segments.select(["segment_id", "taxi_id"])
-        .append_column("component_id", segments["segment_id"].take(lowest))
-        .append_column("component_size", pa.array(np.bincount(lowest)[lowest]))
-    )
+    labelled = segments.append_column("component_id", segments["segment_id"].take(lowest))
+    return labelled.append_column("component_size", pa.array(np.bincount(lowest)[lowest]))

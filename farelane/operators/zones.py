@@ -51,7 +51,7 @@ class ZoneIndex:
         )
 
     def _list_edges(self, edges: DataFrame) -> DataFrame:
-        """Per cell, the zones that reach into it, each with its edges in that row from there eastwards."""
+        """Per cell, the zones that reach into it, each with the edges that decide for a point there."""
         rows = [self._step(F.col(f"edge.{end}.lat"), self._lats) for end in "ab"]
         lons = [F.col(f"edge.{end}.lon") for end in "ab"]
         strips = (
@@ -63,13 +63,9 @@ class ZoneIndex:
                 self._step(F.max(F.greatest(*lons)), self._lons).alias("east"),
             )
         )
-
-        def reaches(edge: Column) -> Column:
-            return self._step(F.greatest(edge["a"]["lon"], edge["b"]["lon"]), self._lons) >= F.col("_column")
-
         return (
             strips.withColumn("_column", F.explode(F.sequence("west", "east")))
-            .withColumn("edges", F.filter("edges", reaches))
+            .withColumn("edges", self._edges_to_test(F.col("edges"), F.col("_column")))
             .groupBy(*_CELL)
             .agg(
                 F.collect_list(F.struct("zone_id", "edges")).alias("_zones"),
@@ -77,6 +73,20 @@ class ZoneIndex:
             )
         )
 
+    def _edges_to_test(self, edges: Column, column: Column) -> Column:
+        """Of a zone's edges in a row: those in the column, and one shortcut for each chain east of it.
+
+        A ray crosses such a chain an odd number of times exactly if it crosses the shortcut.
+        """
+
+        def columns(edge: Column) -> list[Column]:
+            return [self._step(edge[end]["lon"], self._lons) for end in "ab"]
+
+        here = F.filter(edges, lambda edge: column.between(F.least(*columns(edge)), F.greatest(*columns(edge))))
+        east = F.filter(edges, lambda edge: F.least(*columns(edge)) > column)
+        chain_starts, chain_ends = F.array_except(east["a"], east["b"]), F.array_except(east["b"], east["a"])
+        return F.concat(here, F.zip_with(chain_starts, chain_ends, lambda a, b: record(a=a, b=b)))
+
     def _step(self, degrees: Column, span: tuple[float, float]) -> Column:
         low, high = span
         step = F.floor((degrees - low) / ((high - low) or 1.0) * self._side)
@@ -86,5 +96,7 @@ class ZoneIndex:
 def _ring_edges(zones: DataFrame) -> DataFrame:
     ring = F.col("boundary")
     proper = (F.size(ring) >= 3) & F.forall(ring, lambda c: is_finite(c["lat"]) & is_finite(c["lon"]))
-    edges = F.transform(ring, lambda corner, i: record(a=corner, b=F.get(ring, (i + 1) % F.size(ring))))
-    return zones.where(proper).select("zone_id", F.explode(edges).alias("edge"))
+    # Corners are numbered so that a repeated point is not taken for the same corner.
+    numbered = F.transform(ring, lambda corner, number: corner.withField("number", number))
+    edges = F.transform(ring, lambda corner, number: record(a=corner, b=F.get(ring, (number + 1) % F.size(ring))))
+    return zones.where(proper).withColumn("boundary", numbered).select("zone_id", F.explode(edges).alias("edge"))

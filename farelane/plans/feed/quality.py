@@ -62,7 +62,8 @@ def track_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every gap, overlap and jump between two consecutive segments of a taxi."""
     gap_seconds = seconds_between("previous.end_ts", "start_ts")
     left_at, resumed_at = point("previous.end_"), point("start_")
-    kind = F.when(gap_seconds > 0, "gap").when(gap_seconds < 0, "overlap").when(~same_point(left_at, resumed_at), "jump")
+    has_jumped = ~same_point(left_at, resumed_at)
+    kind = F.when(gap_seconds > 0, "gap").when(gap_seconds < 0, "overlap").when(has_jumped, "jump")
     needed = ["segment_id", "end_ts", "end_lat", "end_lon"]
     return with_previous(load_segments(spark, data_dir), track_order(), needed, kind.isNotNull()).select(
         "segment_id",

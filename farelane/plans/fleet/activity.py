@@ -99,7 +99,8 @@ def fleet_position_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every taxi's interpolated position at each fifth minute that one of its segments covers."""
     ticks = split_at_periods(_steady_segments(spark, data_dir), TICK_SECONDS).withColumnRenamed("period_start", "tick")
     position = point_between(point("start_"), point("end_"), seconds_between("start_ts", "tick") / F.col("seconds"))
-    sighting = F.struct(*track_order().by, record(lat=position.lat, lon=position.lon, is_full=F.col("is_full")).alias("state"))
+    state = record(lat=position.lat, lon=position.lon, is_full=F.col("is_full"))
+    sighting = F.struct(*track_order().by, state.alias("state"))
     return (
         ticks.where(F.col("tick") >= F.col("start_ts"))
         .groupBy("taxi_id", "tick")

@@ -41,7 +41,9 @@ def trip_duration_model(spark: SparkSession, data_dir: str, held_out_from: date
     return predicted.select("line_id", hours, "predicted_hours")
 
 
-def airport_destination_model(spark: SparkSession, data_dir: str, held_out_from: date = TRIPS_HELD_OUT_FROM) -> DataFrame:
+def airport_destination_model(
+    spark: SparkSession, data_dir: str, held_out_from: date = TRIPS_HELD_OUT_FROM
+) -> DataFrame:
     """Whether each later paid trip went to the airport, and how likely that was at its start."""
     paid = load_filed_trips(spark, data_dir).where(is_paid())
     trips = paid.select("line_id", at_airport(point("end_")).alias("to_airport"), "start_ts", "start_lat", "start_lon")
@@ -49,7 +51,9 @@ def airport_destination_model(spark: SparkSession, data_dir: str, held_out_from:
     return scored.select("line_id", "to_airport", "probability")
 
 
-def occupancy_status_model(spark: SparkSession, data_dir: str, held_out_from: date = SEGMENTS_HELD_OUT_FROM) -> DataFrame:
+def occupancy_status_model(
+    spark: SparkSession, data_dir: str, held_out_from: date = SEGMENTS_HELD_OUT_FROM
+) -> DataFrame:
     """How likely the meter was running, for later steady segments and for all with an unclear status."""
     status = F.col("end_status")
     steady = load_segments(spark, data_dir).where(is_steady())
@@ -83,7 +87,8 @@ def distance_mixture_model(spark: SparkSession, data_dir: str) -> DataFrame:
         mixture = fit_mixture(values, [math.log(km) for km in RIDE_BANDS_KM])
         kinds = sorted(zip(*(column.tolist() for column in mixture)), key=lambda kind: kind[1])
     rows = [(number, *kind, rides) for number, kind in enumerate(kinds, start=1)]
-    return spark.createDataFrame(rows, "component_no int, weight double, mean_log_km double, sd_log_km double, rides bigint")
+    schema = "component_no int, weight double, mean_log_km double, sd_log_km double, rides bigint"
+    return spark.createDataFrame(rows, schema)
 
 
 def _starts_before(day: date) -> Column:

@@ -42,8 +42,9 @@ def airport_filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     stages = [record(stage_no=1, stage="read", remaining=before, removed=0, revenue=None)]
     for number, (stage, condition) in enumerate(filters.items(), start=2):
         kept &= condition
-        remaining, revenue = F.count_if(kept), sum_if(kept, fare())
-        stages.append(record(stage_no=number, stage=stage, remaining=remaining, removed=before - remaining, revenue=revenue))
+        remaining = F.count_if(kept)
+        figures = {"remaining": remaining, "removed": before - remaining, "revenue": sum_if(kept, fare())}
+        stages.append(record(stage_no=number, stage=stage, **figures))
         before = remaining
     lines = split_trips(load_table(spark, data_dir, "trip_lines"))
     return lines.agg(F.array(*stages).alias("stages")).select(F.inline("stages"))
@@ -52,7 +53,8 @@ def airport_filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def airport_share_by_week_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each hour of the week, the fleet's revenue and the share that airport trips have in it."""
     paid = load_filed_trips(spark, data_dir).where(is_paid())
-    hours = revenue_with_airport_part(paid, utc_week_day("start_ts").alias("week_day"), utc_hour("start_ts").alias("start_hour"))
+    week_hour = utc_week_day("start_ts").alias("week_day"), utc_hour("start_ts").alias("start_hour")
+    hours = revenue_with_airport_part(paid, *week_hour)
     return hours.withColumn("airport_share", F.col("airport_revenue") / F.col("revenue"))
 
 

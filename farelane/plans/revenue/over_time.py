@@ -32,8 +32,13 @@ def airport_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         taxi_days.withColumns(periods)
         .rollup(*periods)
-        .agg(F.sum("trips").alias("trips"), F.count_distinct("taxi_id").alias("taxis"), F.sum("revenue").alias("revenue"))
-        .select(grain.alias("grain"), F.coalesce(*finest_first, F.lit("all")).alias("period"), "trips", "taxis", "revenue")
+        .agg(
+            F.sum("trips").alias("trips"),
+            F.count_distinct("taxi_id").alias("taxis"),
+            F.sum("revenue").alias("revenue"),
+        )
+        .withColumns({"grain": grain, "period": F.coalesce(*finest_first, F.lit("all"))})
+        .select("grain", "period", "trips", "taxis", "revenue")
     )
 
 

@@ -65,8 +65,11 @@ def daily_revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_airport_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip file's airport revenue, estimated from a stored random tenth of its valid lines."""
-    trips = split_trips(load_table(spark, data_dir, "trip_lines")).where(is_valid_trip())
-    drawn = stratified_sample(trips, ["file_name"], "line_id", SAMPLE_SHARE)
+
+    def valid(lines: DataFrame) -> DataFrame:
+        return split_trips(lines).where(is_valid_trip())
+
+    drawn = stratified_sample(load_table(spark, data_dir, "trip_lines"), ["file_name"], "line_id", SAMPLE_SHARE, valid)
     sample = write_table(drawn, scratch_folder(spark, "sample"))
     population, size = F.max("stratum_rows"), F.count("*")
     return sample.groupBy("file_name").agg(

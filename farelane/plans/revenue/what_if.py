@@ -62,16 +62,12 @@ def status_rule_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and airport revenue when a segment is full by its end status, its start, either or both."""
     at_start, at_end = status_is_full("start_status"), status_is_full("end_status")
     is_full_by = {"end": at_end, "start": at_start, "either": at_start | at_end, "both": at_start & at_end}
-    rules_met = F.array(*(F.when(is_full, name) for name, is_full in is_full_by.items()))
-    segments = (
-        load_segments(spark, data_dir)
-        .withColumn("status_rule", F.explode(rules_met))
-        .withColumn("is_full", F.isnotnull("status_rule"))
-    )
-    trips = chain_trips(segments.where("is_full"), keys=["status_rule", *TRIP_KEYS])
-
-    def scenario(name: str) -> Column:
-        applies = F.col("status_rule") == name
+    verdicts = F.posexplode(F.array(*is_full_by.values())).alias("rule_no", "is_full")
+    segments = load_segments(spark, data_dir).drop("is_full").select("*", verdicts)
+    trips = chain_trips(segments.where("is_full"), keys=[*TRIP_KEYS, "rule_no"])
+
+    def scenario(number: int, name: str) -> Column:
+        applies = F.col("rule_no") == number
         return record(
             status_rule=name,
             full_segments=F.zeroifnull(F.sum(F.when(applies, F.col("segments")))),
@@ -80,7 +76,7 @@ def status_rule_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
             revenue=sum_if(applies & is_airport_trip(), fare()),
         )
 
-    return _one_row_each(trips, [scenario(name) for name in is_full_by])
+    return _one_row_each(trips, [scenario(number, name) for number, name in enumerate(is_full_by)])
 
 
 def tariff_repricing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,16 +6,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelane.functions.fields import all_present, parse_number
+from farelane.functions.fields import NUMBER_BETWEEN_SPACES
 from farelane.functions.geometry import straight_km
-from farelane.sources.text import Layout, read_lines, split_fields
+from farelane.sources.text import Layout, is_valid, read_lines, split_fields
 
 # The taxi id and the two times are not read and may hold anything.
 RIDE_LAYOUT: Layout = {
-    "start_lat": (2, parse_number),
-    "start_lon": (3, parse_number),
-    "end_lat": (5, parse_number),
-    "end_lon": (6, parse_number),
+    "start_lat": (2, NUMBER_BETWEEN_SPACES),
+    "start_lon": (3, NUMBER_BETWEEN_SPACES),
+    "end_lat": (5, NUMBER_BETWEEN_SPACES),
+    "end_lon": (6, NUMBER_BETWEEN_SPACES),
 }
 
 
@@ -26,7 +26,7 @@ def split_rides(lines: DataFrame) -> DataFrame:
 
 def is_valid_ride() -> Column:
     """All four coordinates of the line could be read."""
-    return all_present(*RIDE_LAYOUT)
+    return is_valid(RIDE_LAYOUT)
 
 
 def parse_rides(lines: DataFrame, strict: bool = False) -> DataFrame:

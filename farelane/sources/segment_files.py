@@ -6,31 +6,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelane.functions.fields import (
-    all_present,
-    parse_id,
-    parse_number,
-    parse_quoted_status,
-    parse_time,
-    unquote,
-)
-from farelane.sources.text import Layout, read_lines, split_fields
-
-
-def _parse_quoted_time(text: Column) -> Column:
-    return parse_time(unquote(text))
-
+from farelane.functions.fields import ID, NUMBER, QUOTED_STATUS, QUOTED_TIME, Field, all_present
+from farelane.sources.text import Layout, is_valid, read_lines, split_fields
 
 # The start status, in position 4, is not read: a segment is full or empty by its end status.
 SEGMENT_LAYOUT: Layout = {
-    "taxi_id": (0, parse_id),
-    "start_ts": (1, _parse_quoted_time),
-    "start_lat": (2, parse_number),
-    "start_lon": (3, parse_number),
-    "end_ts": (5, _parse_quoted_time),
-    "end_lat": (6, parse_number),
-    "end_lon": (7, parse_number),
-    "is_full": (8, parse_quoted_status),
+    "taxi_id": (0, ID),
+    "start_ts": (1, QUOTED_TIME),
+    "start_lat": (2, NUMBER),
+    "start_lon": (3, NUMBER),
+    "end_ts": (5, QUOTED_TIME),
+    "end_lat": (6, NUMBER),
+    "end_lon": (7, NUMBER),
+    "is_full": (8, QUOTED_STATUS),
 }
 
 SEGMENT_SCHEMA = (
@@ -42,20 +30,25 @@ SEGMENT_SCHEMA = (
 def parse_segments(lines: DataFrame) -> DataFrame:
     """The valid lines, with their fields as typed columns in place of ``raw_line``."""
     parsed = split_fields(lines, ",", SEGMENT_LAYOUT)
-    return parsed.where(all_present(*SEGMENT_LAYOUT)).drop("raw_line")
+    return parsed.where(is_valid(SEGMENT_LAYOUT)).drop("raw_line")
 
 
 def reject_segments(lines: DataFrame) -> DataFrame:
     """The lines that ``parse_segments`` drops, each with the first ``reason`` that applies."""
+    texts = F.split("raw_line", ",", 9)
+
+    def has_bad(kind: Field) -> Column:
+        return ~all_present(*(field.parse(texts[place]) for place, field in SEGMENT_LAYOUT.values() if field is kind))
+
     reason = (
         F.when(F.btrim("raw_line", F.lit(" \t")) == "", "blank")
-        .when(F.size(F.split("raw_line", ",", 9)) < 9, "too_few_fields")
-        .when(~all_present("taxi_id"), "bad_id")
-        .when(~all_present("start_ts", "end_ts"), "bad_time")
-        .when(~all_present("start_lat", "start_lon", "end_lat", "end_lon"), "bad_number")
+        .when(F.size(texts) < 9, "too_few_fields")
+        .when(has_bad(ID), "bad_id")
+        .when(has_bad(QUOTED_TIME), "bad_time")
+        .when(has_bad(NUMBER), "bad_number")
         .otherwise("bad_status")
     )
-    invalid = split_fields(lines, ",", SEGMENT_LAYOUT).where(~all_present(*SEGMENT_LAYOUT))
+    invalid = split_fields(lines, ",", SEGMENT_LAYOUT).where(~is_valid(SEGMENT_LAYOUT))
     return invalid.select(*lines.columns, reason.alias("reason"))
 
 

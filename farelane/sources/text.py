@@ -1,12 +1,16 @@
 """Text files as DataFrames of ``raw_line`` and ``file_name``, and the splitting of such lines."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A line format: for each column, the position of its field (from 0) and the function that reads it.
-Layout = Mapping[str, tuple[int, Callable[[Column], Column]]]
+from farelane.functions.fields import Field
+
+# A line format: for each column, the position of its field (from 0) and the field's kind.
+Layout = Mapping[str, tuple[int, Field]]
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -20,25 +24,54 @@ def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_fields(lines: DataFrame, separator: str, layout: Layout) -> DataFrame:
-    """Add the columns of a layout to lines. Missing and unreadable fields are null."""
-    needed = max(position for position, _ in layout.values()) + 1
-    split = lines.withColumn("_fields", F.split("raw_line", separator, needed + 1))
-    parsed = [read(F.get("_fields", position)).alias(name) for name, (position, read) in layout.items()]
-    records = split.select(*lines.columns, F.array(F.struct(*parsed)).alias("_record"))
-    # Filters cannot sink below a generator. Without one, each would parse the line all over again.
-    return records.select(*lines.columns, F.inline_outer("_record"))
+    """Add the columns of a layout to lines. They have a meaning only where ``is_valid`` holds.
+
+    Each of the two steps ends in a generator of one row, below which Catalyst moves only the filters
+    that do not read its output. Otherwise every filter would split and parse the line all over again.
+    This way filters on cheap fields come to rest between the steps, and spare most lines the second.
+    """
+    texts = F.split("raw_line", separator, _width(layout) + 1)
+    split = lines.withColumn("_fields", F.explode_outer(F.array(texts)))
+    cheap, costly = [], []
+    for name, (position, field) in layout.items():
+        (cheap if field.is_cheap else costly).append(field.convert(F.get("_fields", position)).alias(name))
+    record = F.when(F.col("raw_line").rlike(_line_shape(separator, layout)), F.array(F.struct(*costly)))
+    parsed = split.select(*lines.columns, *cheap, F.inline_outer(record))
+    return parsed.select(*lines.columns, *layout)
+
+
+def is_valid(layout: Layout) -> Column:
+    """Every field of a split line could be read. Never null."""
+    return reduce(and_, (field.accepts(F.col(name)) for name, (_, field) in layout.items() if not field.is_cheap))
+
+
+def _width(layout: Layout) -> int:
+    return max(position for position, _ in layout.values()) + 1
+
+
+def _line_shape(separator: str, layout: Layout) -> str:
+    """One match of the whole line costs a fraction of one match per field."""
+    shapes = [f"[^{separator}]*"] * _width(layout)
+    for position, field in layout.values():
+        shapes[position] = field.shape
+    return rf"\A{separator.join(shapes)}(?:{separator}|\z)"
 
 
 def _named_lines(text: DataFrame) -> DataFrame:
     """A large file may come in parts, inside a folder ``file_name=<its name>``."""
-    folder = F.regexp_extract("_metadata.file_path", r"/file_name=([^/]+)/[^/]+$", 1)
+    prefix = "file_name="
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
     name = (
-        F.when(folder == "", _unescape(F.col("_metadata.file_name")))
-        .when(folder == "__HIVE_DEFAULT_PARTITION__", "")
-        .otherwise(_unescape(_unescape(folder)))
+        F.when(~folder.startswith(prefix), _unescape(F.col("_metadata.file_name")))
+        .when(folder == f"{prefix}__HIVE_DEFAULT_PARTITION__", "")
+        .otherwise(_unescape(F.substr(folder, F.lit(len(prefix) + 1)), times=2))
     )
     return text.select(name.alias("file_name"), F.col("value").alias("raw_line"))
 
 
-def _unescape(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+def _unescape(text: Column, times: int = 1) -> Column:
+    """Undo percent-encoding, which Spark applies to paths and once more to partition values."""
+    decoded = text
+    for _ in range(times):
+        decoded = F.url_decode(F.replace(decoded, F.lit("+"), F.lit("%2B")))
+    return F.when(text.contains("%"), decoded).otherwise(text)

@@ -6,23 +6,23 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelane.functions.fields import all_present, parse_flag, parse_id, parse_number, parse_time
+from farelane.functions.fields import FLAG, ID, NUMBER, TIME
 from farelane.functions.geometry import straight_km
 from farelane.functions.times import format_time
-from farelane.sources.text import Layout, read_lines, split_fields
+from farelane.sources.text import Layout, is_valid, read_lines, split_fields
 from farelane.storage.outputs import write_lines
 
 TRIP_LAYOUT: Layout = {
-    "taxi_id": (0, parse_id),
-    "hours": (1, parse_number),
-    "start_lat": (2, parse_number),
-    "start_lon": (3, parse_number),
-    "end_lat": (4, parse_number),
-    "end_lon": (5, parse_number),
-    "is_full": (6, parse_flag),
-    "too_fast": (7, parse_flag),
-    "near_airport": (8, parse_flag),
-    "start_ts": (9, parse_time),
+    "taxi_id": (0, ID),
+    "hours": (1, NUMBER),
+    "start_lat": (2, NUMBER),
+    "start_lon": (3, NUMBER),
+    "end_lat": (4, NUMBER),
+    "end_lon": (5, NUMBER),
+    "is_full": (6, FLAG),
+    "too_fast": (7, FLAG),
+    "near_airport": (8, FLAG),
+    "start_ts": (9, TIME),
 }
 
 
@@ -33,7 +33,7 @@ def split_trips(lines: DataFrame) -> DataFrame:
 
 def is_valid_trip() -> Column:
     """Every field of the line could be read."""
-    return all_present(*TRIP_LAYOUT)
+    return is_valid(TRIP_LAYOUT)
 
 
 def parse_trips(lines: DataFrame) -> DataFrame:

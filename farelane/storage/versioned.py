@@ -40,6 +40,10 @@ class VersionedTable:
         """Whether an update of this name has been published."""
         return batch in self._manifest()["batches"]
 
+    def partitions(self) -> set[str]:
+        """The partitions that hold rows."""
+        return set(self._manifest()["partitions"])
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the given ones."""
         folders = [
@@ -59,7 +63,7 @@ class VersionedTable:
         stored = self.read()
         both = stored.withColumn("_is_new", F.lit(False)).unionByName(rows.withColumn("_is_new", F.lit(True)))
         latest = both.groupBy(key).agg(F.max_by(F.struct(*stored.columns), "_is_new").alias("row"))
-        self.replace(self._manifest()["partitions"], latest.select("row.*"))
+        self.replace(self.partitions(), latest.select("row.*"))
 
     def replace(self, partitions: Collection[str], rows: DataFrame, batch: str | None = None) -> None:
         """Drop the given partitions and add the rows, in one step."""

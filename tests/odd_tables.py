@@ -41,6 +41,9 @@ class Move(NamedTuple):
     end_status: str | None = "M"
     delay: float = 2
 
+    def received(self) -> datetime:
+        return at(self.ends + self.delay)
+
 
 def at(seconds: float) -> datetime:
     return EVENING + timedelta(seconds=seconds)
@@ -55,7 +58,7 @@ def drive(taxi_id: int, *spots: Spot, begins: float = 0) -> list[Move]:
 def feed_rows(moves: Sequence[Move]) -> list[tuple]:
     """Rows of the feed, numbered from 1."""
     return [
-        (number, m.taxi_id, at(m.begins), *m.start, m.start_status, at(m.ends), *m.end, m.end_status, at(m.ends + m.delay))
+        (number, m.taxi_id, at(m.begins), *m.start, m.start_status, at(m.ends), *m.end, m.end_status, m.received())
         for number, m in enumerate(moves, start=1)
     ]
 
@@ -122,7 +125,8 @@ def odd_moves(random: Random) -> list[Move]:
     moves = [move for taxi_id in (0, 0, 0, 0, 1, 2, 3, 4, -5, 2**40) for move in _track(random, taxi_id)]
     moves += [Move(0, 600, STANDS[3], 660, STANDS[3])] * 40
     moves += drive(8, *[AIRPORT, WILD_FIXES[2]] * 3)
-    moves += [Move(9, 0, (89.99, 10.0), 60, (89.995, 20.0), "E"), Move(10, 0, (89.99, 0.0), 30, (89.999, -170.0), "E", "E")]
+    moves += [Move(9, 0, (89.99, 10.0), 60, (89.995, 20.0), "E")]
+    moves += [Move(10, 0, (89.99, 0.0), 30, (89.999, -170.0), "E", "E")]
     moves += [Move(11, -1.7e9, STANDS[1], -1.7e9 + 400, STANDS[2], delay=1.7e9)]
     random.shuffle(moves)
     return moves
@@ -150,7 +154,10 @@ def _near(random: Random, spot: Spot, degrees: float) -> Spot:
 
 
 ODD_IDS = ["+7", "-0", "007", " 7", "7.0", "", "2147483647", "2147483648", "٧"]
-ODD_NUMBERS = [" 37.5\t", "3.75E1", "+.5", "37.", "-0.0", "500", "NULL", "NaN", "Infinity", "1e999", "37.5d", "0x1p3", ".", ""]
+ODD_NUMBERS = [
+    *(" 37.5\t", "3.75E1", "+.5", "37.", "-0.0", "500"),
+    *("NULL", "NaN", "Infinity", "1e999", "37.5d", "0x1p3", ".", "1.2.3", "--1", ""),
+]
 ODD_TIMES = [
     "2024-02-29 00:00:00",
     "2023-02-29 00:00:00",
@@ -160,7 +167,7 @@ ODD_TIMES = [
     "2023-03-01 23:59:60",
     "2023-03-01T08:15:00",
     "2023-03-01 08:15:00 ",
-    "2023-03-01 08:15:00 ",
+    "2023-03-01 08:15:00\u2028",
     "0000-01-01 00:00:00",
 ]
 
@@ -168,19 +175,22 @@ ODD_TIMES = [
 def _segment_lines(random: Random, moves: Sequence[Move]) -> list[tuple]:
     lines = [segment_line(move) for move in moves[::9]]
     lines += [segment_line(move) for taxi_id in (0, 0, 0, 1, 2) for move in _track(random, taxi_id)]
-    lines += ["", " \t", "taxi,start,lat,long,status,end,lat,long,status", GOOD_SEGMENT[:50], GOOD_SEGMENT + ",,x" * 900]
+    lines += ["", " \t", "taxi,start,lat,long,status,end,lat,long,status"]
+    lines += [GOOD_SEGMENT[:50], GOOD_SEGMENT + ",,x" * 900]
     lines += [with_field(GOOD_SEGMENT, 0, text) for text in ODD_IDS]
     lines += [with_field(GOOD_SEGMENT, 6, text) for text in ODD_NUMBERS]
-    lines += [with_field(GOOD_SEGMENT, 1, text) for text in [*ODD_TIMES, "'2023-03-01' '08:15:00'", "1500-01-01 00:00:00"]]
+    times = [*ODD_TIMES, "'2023-03-01' '08:15:00'", "''0'000-01-01 00:00:00", "1500-01-01 00:00:00"]
+    lines += [with_field(GOOD_SEGMENT, 1, text) for text in times]
     lines += [with_field(GOOD_SEGMENT, 8, text) for text in ["'E'", "E", "", "''", "NULL", "'e'", "🚕", "🚕E"]]
     names = ["a.segments", "depot 2+3%.segments", "007", "_b=c"]
     picked = [random.randrange(len(names)) for _ in lines]
-    return [(number, names[file], at(7200 * (file // 2) + 2), line) for number, (file, line) in enumerate(zip(picked, lines))]
+    return [(number, names[file], at(7200 * (file // 2) + 2), lines[number]) for number, file in enumerate(picked)]
 
 
 def _trip_lines(random: Random) -> list[tuple]:
     def line(start_time: datetime, start: Spot) -> str:
-        end = random.choices([_near(random, (37.7, -122.4), 0.03), start, *STANDS, WILD_FIXES[0]], [30, 2, *[2] * 5, 1])[0]
+        in_town = _near(random, (37.7, -122.4), 0.03)
+        end = random.choices([in_town, start, *STANDS, WILD_FIXES[0]], [30, 2, *[2] * 5, 1])[0]
         flags = [str(random.random() < share).lower() for share in (0.9, 0.1, 0.7)]
         hours = random.choice([0, -0.1, 0.2, 0.35, 3, 3.5])
         return ",".join(map(str, [max(0, random.randrange(-6, 14)), hours, *start, *end, *flags, start_time]))

@@ -154,7 +154,8 @@ def test_segment_files_are_loaded_once_even_after_a_stop(spark, tmp_path):
 
     tuesday.write_bytes(gzip.compress(GOOD_SEGMENT.encode()))
     run("load-segments", *paths)
-    assert sorted((row.file_name, str(row.start_date)) for row in read_loaded_segments(spark, str(table)).collect()) == [
+    loaded = read_loaded_segments(spark, str(table)).collect()
+    assert sorted((row.file_name, str(row.start_date)) for row in loaded) == [
         *[("monday 1+1.segments", "2023-03-12")] * 2,
         ("tuesday.segments.gz", "2023-03-12"),
         ("wednesday.segments", "2023-03-15"),

@@ -64,7 +64,8 @@ def test_only_a_capital_e_is_empty(spark):
 
 def test_fares(spark):
     by_path = Rules(measure="path", flag_drop=1, per_km=2)
-    assert_gives(spark, "straight_km double, path_km double", [(10.0, 12.0, 21.15, 25.0)], flags.fare(), flags.fare(by_path))
+    cases = [(10.0, 12.0, 21.15, 25.0)]
+    assert_gives(spark, "straight_km double, path_km double", cases, flags.fare(), flags.fare(by_path))
 
 
 def test_unknown_rules_are_refused():
@@ -88,27 +89,27 @@ def test_the_calendar_is_utc(spark):
 
 
 @pytest.mark.parametrize(
-    ("parse", "readable", "unreadable"),
+    ("field", "readable", "unreadable"),
     [
         (
-            fields.parse_id,
+            fields.ID,
             {"+7": 7, "007": 7, "-2147483648": -(2**31)},
             [" 5", "5\t", "5.0", "", "+", "2147483648", "٧", "5\x00"],
         ),
         (
-            fields.parse_number,
+            fields.NUMBER,
             {" 1.5\t": 1.5, "-.5e1": -5.0, "7.": 7.0, "+1E-400": 0.0},
             ["NULL", "NaN", "-Infinity", "inf", "1e999", "1.5d", "2f", "0x1p3", ".", "1e", "1 2", "", "1\x0b"],
         ),
         (
-            fields.parse_time,
-            {"2024-02-29 23:59:59": datetime(2024, 2, 29, 23, 59, 59), "2023-03-12 02:30:00": datetime(2023, 3, 12, 2, 30)},
+            fields.TIME,
+            {text: datetime.fromisoformat(text) for text in ("2024-02-29 23:59:59", "2023-03-12 02:30:00")},
             ["2023-02-29 00:00:00", "2023-3-1 08:15:00", "2023-03-01 24:00:00", "2023-03-01 08:15:00Z", "2023-03-01"],
         ),
-        (fields.parse_flag, {"TRUE": True, "tRue": True, " true": False, "yes": False, None: False}, []),
-        (fields.parse_quoted_status, {"'E'": False, "'M'": True, "NULL": True, "''": True}, ["E", ""]),
+        (fields.FLAG, {"TRUE": True, "tRue": True, " true": False, "yes": False, "": False}, []),
+        (fields.QUOTED_STATUS, {"'E'": False, "'M'": True, "NULL": True, "''": True}, ["E", ""]),
     ],
 )
-def test_fields(spark, parse, readable, unreadable):
+def test_fields(spark, field, readable, unreadable):
     cases = [*readable.items(), *((text, None) for text in unreadable)]
-    assert_gives(spark, "text string", cases, parse(F.col("text")))
+    assert_gives(spark, "text string", cases, field.parse(F.col("text")))

@@ -71,7 +71,8 @@ def test_crowded_queues_and_oversized_components_link_exactly(spark, tmp_path, l
             start, end = ((37.6 + random.randrange(spots) / 1000, lon) for _ in range(2))
             yield Move(taxi_id, begins, start, begins + 60, end)
 
-    moves = [*tangle(0, -122.1, 25, 110), *tangle(0, -122.2, 3, 50), *tangle(0, -122.3, 90, 60), *tangle(1, -122.1, 9, 30)]
+    tangles = [(0, -122.1, 25, 110), (0, -122.2, 3, 50), (0, -122.3, 90, 60), (1, -122.1, 9, 30)]
+    moves = [move for shape in tangles for move in tangle(*shape)]
     limit_groups(40)
     assert_links_like_brute_force(spark, write_tables(tmp_path, gps_segments=feed_rows(moves)))
 

@@ -21,7 +21,10 @@ def columns(rows):
 
 
 def test_durations_beat_a_straight_line_on_distance(spark, sample_dir):
-    trips = "SELECT line_id, km, hours, start_ts < '2022-11-01' FROM filed_trips WHERE paid AND hours > 0 AND hours <= 3"
+    trips = """
+        SELECT line_id, km, hours, start_ts < '2022-11-01'
+        FROM filed_trips WHERE paid AND hours > 0 AND hours <= 3
+    """
     ids, km, hours, early = columns(ask(sample_dir, trips))
     line = np.polyval(np.polyfit(km[early], hours[early], 1), km[~early])
     scored_ids, filed, predicted = columns(fits.trip_duration_model(spark, sample_dir).collect())
@@ -130,7 +133,8 @@ def test_equal_values_still_give_three_components(spark):
 
 
 def test_too_few_rides_give_no_mixture(spark, tmp_path):
-    assert fits.distance_mixture_model(spark, write_tables(tmp_path, trip_end_lines=[("file", GOOD_RIDE)] * 99)).isEmpty()
+    data_dir = write_tables(tmp_path, trip_end_lines=[("file", GOOD_RIDE)] * 99)
+    assert fits.distance_mixture_model(spark, data_dir).isEmpty()
 
 
 def test_the_forecast_keeps_up_with_weekday_means(spark, sample_dir):

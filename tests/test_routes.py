@@ -68,7 +68,9 @@ def test_routes_too_long_for_one_task_are_simplified_exactly(spark, limit_groups
 
 def test_similar_airport_routes(spark, sample_dir):
     routes = routes_of(sample_dir, "airport_trip")
-    cells = {trip: {(math.floor(100 * lat), math.floor(100 * lon)) for lat, lon in route} for trip, route in routes.items()}
+    cells = {
+        trip: {(math.floor(100 * lat), math.floor(100 * lon)) for lat, lon in route} for trip, route in routes.items()
+    }
     long_enough = {trip: covered for trip, covered in cells.items() if len(covered) >= 5}
     taxis = dict(ask(sample_dir, "SELECT trip_id, taxi_id FROM trips"))
     assert_finds_all_look_alikes(similar_airport_routes(spark, sample_dir), long_enough, taxis)

@@ -1,5 +1,7 @@
 """With the size limits lowered, operators split their groups and still give the same results."""
 
+from random import Random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from farelane.operators.segments import feed_segments
 from farelane.operators.skew import broadcast_if_small
 from farelane.plans.catalog import named_queries
 from tests.comparing import assert_matches_statement
-from tests.odd_tables import AIRPORT, Move, feed_frame
+from tests.odd_tables import AIRPORT, Move, feed_frame, feed_rows, write_tables
 
 
 @pytest.mark.parametrize(
@@ -27,6 +29,19 @@ def test_crowded_groups_give_the_same_result(spark, odd_dir, limit_groups, name,
     assert_matches_statement(named_queries()[name](spark, odd_dir), name, odd_dir)
 
 
+def test_the_nearest_taxi_is_found_in_a_dense_crowd_and_far_from_it(spark, tmp_path):
+    random = Random(6)
+
+    def sighting(statuses, spread):
+        spot = tuple(round(degrees + random.uniform(-spread, spread), 4) for degrees in AIRPORT)
+        return Move(random.choice([0, 0, 1, 2]), -60, AIRPORT, random.choice([0, 60, 120, 121]), spot, *statuses)
+
+    moves = [sighting("EE", spread) for spread in (0, 0.001, 0.001, 0.02) * 400]
+    moves += [sighting("EM", spread) for spread in (0, 0.001, 0.08) * 50]
+    name, data_dir = "nearest_empty_taxi", write_tables(tmp_path, gps_segments=feed_rows(moves))
+    assert_matches_statement(named_queries()[name](spark, data_dir), name, data_dir)
+
+
 def test_slices_stay_small_and_in_order_for_a_hot_taxi_and_for_copies(spark, limit_groups):
     busy = [Move(0, second, AIRPORT, second + 60, AIRPORT) for second in range(0, 7200, 6)]
     copies = [Move(0, 100, AIRPORT, 160, AIRPORT)] * 600

@@ -47,7 +47,11 @@ def test_late_segments_join_and_split_stored_trips(spark, tmp_path, monkeypatch)
 
 def test_the_archive_keeps_the_last_received_version_in_any_order(spark, tmp_path):
     first, second = drive(1, A, B, C)
-    corrections = [(1, at(62), first._replace(end=C)), (2, at(62), first._replace(end=D)), (3, at(100), second._replace(end=D))]
+    corrections = [
+        (1, at(62), first._replace(end=C)),
+        (2, at(62), first._replace(end=D)),
+        (3, at(100), second._replace(end=D)),
+    ]
     rows = [(number, "file", received, segment_line(move)) for number, received, move in corrections]
     archive = SegmentArchive(spark, str(tmp_path))
     archive.merge_lines(frame(spark, rows, SCHEMAS["segment_lines"]))
