@@ -10,11 +10,12 @@ from farelane.sources.report_files import write_dated_fares, write_total
 from farelane.sources.segment_files import read_segments
 from farelane.sources.trip_files import read_trips, write_trips
 from farelane.storage.outputs import require_apart, write_table
-from farelane.storage.scratch import materialize
+from farelane.storage.scratch import materialize, scratch_scope
 
 TRIP_FORMATS = ("text", "parquet")
 
 
+@scratch_scope()
 def reconstruct_trips(
     spark: SparkSession, segments_path: str, trips_path: str, rules: Rules = STANDARD, trip_format: str = "text"
 ) -> None:

@@ -8,7 +8,7 @@ from farelane.functions.flags import fare, is_airport_trip
 from farelane.rules import STANDARD, Rules
 from farelane.sources.trip_files import is_valid_trip, split_trips
 from farelane.storage.outputs import read_table
-from farelane.storage.scratch import materialize
+from farelane.storage.scratch import materialize, scratch_scope
 
 RESULT_SCHEMA = "file_name string, line_count bigint, dropped bigint, trip_count bigint, revenue double"
 
@@ -28,6 +28,7 @@ def revenue_per_file(lines: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     )
 
 
+@scratch_scope()
 def backfill_revenue(
     lines: DataFrame,
     results_path: str,

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from farelane.functions.times import utc_date
 from farelane.operators.skew import broadcast_if_small
 from farelane.sources.segment_files import SEGMENT_SCHEMA, parse_segments
-from farelane.storage.scratch import materialize
-from farelane.storage.versioned import VersionedTable, partition_values
+from farelane.storage.scratch import materialize, scratch_scope
+from farelane.storage.versioned import VersionedTable, in_partitions, partition_values
 
 RECORD_KEY = ("taxi_id", "start_ts", "start_lat", "start_lon")
 _PRECEDENCE = ("received_at", "from_file", "source_id")
@@ -38,19 +38,19 @@ class SegmentArchive:
         origin = F.when(F.col("from_file"), "file").otherwise("feed")
         return self.table.read().select(*RECORD_KEY, *_CONTENT, "received_at", origin.alias("origin"))
 
+    @scratch_scope()
     def _merge(self, rows: DataFrame) -> None:
         """Rewrite only the dates that the new rows fall on."""
-        start_date = utc_date("start_ts").alias("start_date")
-        arrived = materialize(_winners(rows.select(start_date, *RECORD_KEY, *_PRECEDENCE, *_CONTENT)))
-        dates = partition_values(arrived, "start_date") & self.table.partitions()
+        rows = rows.select(utc_date("start_ts").alias("start_date"), *RECORD_KEY, *_PRECEDENCE, *_CONTENT)
+        is_late = in_partitions("start_date", self.table.partitions())
+        late = materialize(rows.where(is_late))
+        dates = partition_values(late, "start_date")
 
-        # Usually few of the new rows are for stored dates, and then the stored rows are not sorted.
-        is_late = F.col("start_date").cast("string").isin(dates)
-        late, stored, key = arrived.where(is_late), self.table.read(dates), list(RECORD_KEY)
+        # Usually few of the new rows are for stored dates, and then the stored rows need no shuffle.
+        stored, key = self.table.read(dates), list(RECORD_KEY)
         contested = broadcast_if_small(late.select(*key))
-        decided = _winners(stored.join(contested, key, "left_semi").unionByName(late))
-        uncontested = stored.join(contested, key, "left_anti").unionByName(arrived.where(~is_late))
-        self.table.replace(dates, uncontested.unionByName(decided))
+        versions = rows.unionByName(stored.join(contested, key, "left_semi"))
+        self.table.replace(dates, _winners(versions), kept=stored.join(contested, key, "left_anti"))
 
 
 def _winners(versions: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from farelane.functions.times import utc_date
 from farelane.operators.skew import lookup_table
 from farelane.operators.trips import PIECE_ORDER, PIECE_SCHEMA, as_pieces, chain_pieces
 from farelane.rules import STANDARD, Rules
+from farelane.storage.scratch import scratch_scope
 from farelane.storage.versioned import VersionedTable, partition_values
 
 
@@ -28,6 +29,7 @@ class TripTable:
         """The current trips."""
         return self.trips.read()
 
+    @scratch_scope()
     def update(self, segments: DataFrame, batch: str) -> None:
         """Take in a named batch of measured segments. A batch that is already in changes nothing."""
         if self.trips.has_batch(batch):
@@ -43,9 +45,8 @@ class TripTable:
 
         pieces = self.segments.read(dates).join(restarts, "taxi_id").where(is_reopened)
         rebuilt = chain_pieces(pieces, self.rules).withColumn("start_date", utc_date("start_ts"))
-        stored = self.trips.read(dates)
-        kept = stored.join(restarts, "taxi_id", "left").where(~is_reopened)
-        self.trips.replace(dates, kept.select(*stored.columns).union(rebuilt.select(*stored.columns)), batch)
+        kept = self.trips.read(dates).join(restarts, "taxi_id", "left").where(~is_reopened)
+        self.trips.replace(dates, rebuilt, batch, kept)
 
     def _restart_points(self, fresh: DataFrame) -> DataFrame:
         """Per taxi in the batch, its ``earliest`` new start and the last stored trip before that."""

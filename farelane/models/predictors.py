@@ -19,7 +19,7 @@ from farelane.functions.flags import at_airport
 from farelane.functions.geometry import point
 from farelane.functions.grid import cell
 from farelane.functions.times import utc_hour, utc_week_day
-from farelane.storage.scratch import materialize
+from farelane.storage.scratch import materialize, scratch_scope
 
 MAX_TRIP_HOURS = 3.0
 _MAX_MODELLED_KM = 200.0
@@ -36,6 +36,7 @@ class Predictor:
     load: Callable[[str], Model]
     prediction: Callable[[], Column]
 
+    @scratch_scope()
     def train(self, rows: DataFrame, path: str) -> None:
         """Fit a model to one or more rows and save it at a new path.
 

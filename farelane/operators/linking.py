@@ -59,7 +59,7 @@ def link_trips(segments: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     fitting, crowded = split_crowded(pieces, TRIP_KEYS)
     trips = _link_queues(fitting, *TRIP_KEYS)
     if crowded is not None:
-        trips = trips.unionByName(materialize_all(_link_crowded(crowded)))
+        trips = trips.unionByName(materialize_all(segments.sparkSession, _link_crowded(crowded)))
 
     needed = F.col("segments") if rules.fast_rule == "all" else F.lit(1)
     return trips.withColumns(

@@ -86,11 +86,11 @@ def nearest_other_taxi(events: DataFrame, others: DataFrame, reach: Reach) -> Da
     if densest <= _FEW_CANDIDATES:
         return _with_nearest(events, others, reach)
     narrowings = math.ceil(math.log(densest / _FEW_CANDIDATES, 8))
-    distinct = materialize(two_taxis(others, SPOT, "segment_id"))
-    return materialize_all(_widening_search(events, distinct, reach, narrowings))
+    return materialize_all(events.sparkSession, _widening_search(events, others, reach, narrowings))
 
 
 def _widening_search(events: DataFrame, others: DataFrame, reach: Reach, narrowings: int) -> Iterator[DataFrame]:
+    others = materialize(two_taxis(others, SPOT, "segment_id"))
     for step in range(narrowings, 0, -1):
         km = reach.km / 4**step
         searched = materialize(_with_nearest(events, others, reach._replace(km=km)))

@@ -1,9 +1,10 @@
-"""The first few rows of each group.
+"""The first few rows of each group, and the most frequent values overall.
 
 Spark applies a small rank limit on the map side too, so even a hot group sends only a few rows from
 each task to the shuffle.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,6 +12,10 @@ from pyspark.sql import functions as F
 
 from farelane.storage.scratch import materialize
 
+# A sketch of this many items errs by less than 0.03% of all rows.
+_TRACKED_ITEMS = 10_000
+_SKETCH_MERGERS = 256
+
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 as ``rank_no``."""
@@ -36,3 +41,20 @@ def two_taxis(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
     """
     per_taxi = rows.groupBy(*keys, "taxi_id").agg(F.min(row_id).alias(row_id))
     return first_rows(per_taxi, keys, [row_id], 2)
+
+
+def frequent_items(rows: DataFrame, item: Column, least_share: float) -> DataFrame:
+    """Each ``item`` whose estimated ``count`` reaches a share of ``all_rows``, in one pass of bounded sketches."""
+    tracked = F.lit(_TRACKED_ITEMS)
+    # Merging in two levels keeps any one task from receiving a sketch from every input split.
+    partial = (
+        rows.withColumn("_merger", F.spark_partition_id() % _SKETCH_MERGERS)
+        .groupBy("_merger")
+        .agg(F.call_function("approx_top_k_accumulate", item, tracked).alias("sketch"), F.count("*").alias("rows"))
+    )
+    # Grouping by a constant gives no row for no input, where a global aggregate of sketches would fail.
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"), F.sum("rows").alias("all_rows")
+    )
+    leaders = F.call_function("approx_top_k_estimate", "sketch", F.lit(math.ceil(2 / least_share)))
+    return merged.select(F.inline(leaders), "all_rows").where(F.col("count") >= least_share * F.col("all_rows"))

@@ -1,7 +1,5 @@
 """How taxis move between areas, and how fast."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,16 +10,14 @@ from farelane.functions.times import MINUTE, utc_hour
 from farelane.operators.pagerank import page_rank
 from farelane.operators.paths import costs_to_goals
 from farelane.operators.quantiles import MEDIAN, exact_quantiles
+from farelane.operators.ranking import frequent_items
 from farelane.sources.tables import load_filed_trips, load_rides, load_segments
 
 FREE_FLOW_QUANTILE = 0.85
 CATCHMENT_SECONDS = 30 * MINUTE
 
-# Flows with half a percent of all rides must be found. A sketch of this many flows errs by less than
-# 0.03% of the rides, so reporting estimates from 0.45% finds them all and nothing below 0.4%.
+# Estimates are off by less than 0.05% of all rides, so this finds every flow from 0.5% and none below 0.4%.
 REPORTED_FLOW_SHARE = 0.0045
-TRACKED_FLOWS = 10_000
-SKETCH_MERGERS = 256
 
 
 def speed_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,21 +66,6 @@ def cell_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cell-to-cell flows with half a percent of all rides or more, from one pass of bounded sketches."""
     flow = F.concat_ws(" ", cell(point("start_")), cell(point("end_")))
-    tracked = F.lit(TRACKED_FLOWS)
-    # Merging in two levels keeps any one task from receiving a sketch from every input split.
-    partial = (
-        load_rides(spark, data_dir)
-        .withColumn("merger", F.spark_partition_id() % SKETCH_MERGERS)
-        .groupBy("merger")
-        .agg(F.call_function("approx_top_k_accumulate", flow, tracked).alias("sketch"), F.count("*").alias("rides"))
-    )
-    merged = partial.agg(
-        F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"), F.sum("rides").alias("all_rides")
-    )
-    leaders = F.call_function("approx_top_k_estimate", "sketch", F.lit(math.ceil(2 / REPORTED_FLOW_SHARE)))
+    frequent = frequent_items(load_rides(spark, data_dir), flow, REPORTED_FLOW_SHARE)
     cells = F.split("item", " ")
-    return (
-        merged.select(F.inline(leaders), "all_rides")
-        .where(F.col("count") >= REPORTED_FLOW_SHARE * F.col("all_rides"))
-        .select(cells[0].alias("from_cell"), cells[1].alias("to_cell"), F.col("count").alias("rides"), "all_rides")
-    )
+    return frequent.select(cells[0], cells[1], "count", "all_rows").toDF("from_cell", "to_cell", "rides", "all_rides")

@@ -7,7 +7,7 @@ from farelane.functions.geometry import great_circle_km, on_globe, point
 from farelane.jobs.distance_report import report_distances
 from farelane.operators.distance import coarsen, drift_between_files
 from farelane.operators.quantiles import exact_quantiles
-from farelane.sources.replay import restore_files
+from farelane.sources.replay import restored_files
 from farelane.sources.report_files import read_histogram
 from farelane.sources.tables import load_rides
 from farelane.storage.scratch import materialize, scratch_folder
@@ -25,7 +25,8 @@ PERCENTILE_ACCURACY = 2000
 def distance_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written histogram of the ride files, with its distances rounded to the millimetre."""
     output = scratch_folder(spark, "histogram")
-    report_distances(spark, restore_files(spark, data_dir, "trip_end_lines"), output)
+    with restored_files(spark, data_dir, "trip_end_lines") as folder:
+        report_distances(spark, folder, output)
     return coarsen(read_histogram(spark, output), decimals=6)
 
 

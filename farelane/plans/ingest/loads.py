@@ -11,7 +11,7 @@ from farelane.jobs.loads import (
     read_loaded_segments,
 )
 from farelane.jobs.segment_archive import SegmentArchive
-from farelane.sources.replay import replay_files, restore_files
+from farelane.sources.replay import replay_files, restored_files
 from farelane.sources.tables import load_segments, load_table
 from farelane.storage.scratch import scratch_folder
 
@@ -33,7 +33,9 @@ def segment_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of trip files as a typed table stored by month."""
-    return load_trip_files(spark, restore_files(spark, data_dir, "trip_lines"), scratch_folder(spark, "trips"))
+    output = scratch_folder(spark, "trips")
+    with restored_files(spark, data_dir, "trip_lines") as folder:
+        return load_trip_files(spark, folder, output)
 
 
 def trip_end_file_check(spark: SparkSession, data_dir: str) -> DataFrame:

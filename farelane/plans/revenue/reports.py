@@ -11,7 +11,7 @@ from farelane.jobs.restatement import publish_daily_revenue
 from farelane.operators.revenue import daily_revenue
 from farelane.operators.sampling import stratified_sample
 from farelane.operators.trips import full_trips
-from farelane.sources.replay import restore_files
+from farelane.sources.replay import restored_files
 from farelane.sources.report_files import read_dated_fares, read_total
 from farelane.sources.tables import load_segments, load_table
 from farelane.sources.trip_files import is_valid_trip, split_trips
@@ -24,8 +24,8 @@ SAMPLE_SHARE = 0.1
 def airport_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole report from raw segment files: one ``total`` row and a ``dated`` row per moving trip."""
     output = scratch_folder(spark, "report")
-    segment_files = restore_files(spark, data_dir, "segment_lines")
-    report_airport_revenue(spark, segment_files, f"{output}/trips", f"{output}/total", f"{output}/dated")
+    with restored_files(spark, data_dir, "segment_lines") as folder:
+        report_airport_revenue(spark, folder, f"{output}/trips", f"{output}/total", f"{output}/dated")
     dated = read_dated_fares(spark, f"{output}/dated").select(
         F.lit("dated").alias("report"), "trip_date", "revenue", F.lit(1).cast("bigint").alias("trip_count")
     )
@@ -38,14 +38,16 @@ def airport_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def airport_total_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue and number of all airport trips in the trip files; no row if there are none."""
     output = scratch_folder(spark, "total")
-    report_total(spark, restore_files(spark, data_dir, "trip_lines"), output)
+    with restored_files(spark, data_dir, "trip_lines") as folder:
+        report_total(spark, folder, output)
     return read_total(spark, output)
 
 
 def airport_revenue_over_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date and fare of each airport trip in the trip files that moved."""
     output = scratch_folder(spark, "dated")
-    report_dated_fares(spark, restore_files(spark, data_dir, "trip_lines"), output)
+    with restored_files(spark, data_dir, "trip_lines") as folder:
+        report_dated_fares(spark, folder, output)
     return read_dated_fares(spark, output)
 
 

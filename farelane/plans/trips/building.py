@@ -11,7 +11,7 @@ from farelane.operators.linking import link_trips
 from farelane.operators.segments import COORDINATES
 from farelane.operators.touching import touching_components
 from farelane.operators.trips import TRIP_KEYS, chain_trips
-from farelane.sources.replay import DELIVERIES, arrival_batch, restore_files
+from farelane.sources.replay import DELIVERIES, arrival_batch, restored_files
 from farelane.sources.tables import load_segments
 from farelane.sources.trip_files import read_trips
 from farelane.storage.scratch import scratch_folder
@@ -24,7 +24,8 @@ _TOTALS = ("segments", "hours", "path_km", "straight_km")
 def trip_reconstruction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full trips that end-point linking makes of the segment files, read back from the trip files."""
     output = scratch_folder(spark, "trips")
-    reconstruct_trips(spark, restore_files(spark, data_dir, "segment_lines"), output)
+    with restored_files(spark, data_dir, "segment_lines") as folder:
+        reconstruct_trips(spark, folder, output)
     return read_trips(spark, output).select("taxi_id", "start_ts", "hours", *COORDINATES, *_FLAGS)
 
 

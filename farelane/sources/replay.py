@@ -5,6 +5,7 @@ archive tables, so that history can be run through exactly the code that handles
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from farelane.sources.tables import load_table
 from farelane.storage import files
-from farelane.storage.scratch import scratch_folder
+from farelane.storage.scratch import scratch_folder, scratch_scope
 
 DELIVERIES = 3
 
@@ -35,12 +36,14 @@ class Replay:
             yield len(numbers) - done
 
 
-def restore_files(spark: SparkSession, data_dir: str, table: str) -> str:
-    """Write a table of archived lines as text files under their own names, and return the folder."""
-    folder = scratch_folder(spark, "files")
-    lines = load_table(spark, data_dir, table).select("file_name", "raw_line")
-    lines.write.mode("append").partitionBy("file_name").text(folder)
-    return folder
+@contextmanager
+def restored_files(spark: SparkSession, data_dir: str, table: str) -> Iterator[str]:
+    """A folder with a table's archived lines as text files under their own names, for one ``with`` block."""
+    with scratch_scope():
+        folder = scratch_folder(spark, "files")
+        lines = load_table(spark, data_dir, table).select("file_name", "raw_line")
+        lines.write.mode("append").partitionBy("file_name").text(folder)
+        yield folder
 
 
 def replay_files(spark: SparkSession, data_dir: str, table: str, deliveries: int = DELIVERIES) -> Replay:

@@ -6,6 +6,7 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from farelane.functions.fields import Field
 
@@ -20,7 +21,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the files that appear below a folder, as a stream."""
-    return _named_lines(spark.readStream.text(folder, recursiveFileLookup=True))
+    return _named_lines(watch_files(spark).text(folder))
+
+
+def watch_files(spark: SparkSession) -> DataStreamReader:
+    """A reader of all new files below a folder. Left alone, Spark skips those dated over a week back."""
+    return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
 
 
 def split_fields(lines: DataFrame, separator: str, layout: Layout) -> DataFrame:

@@ -1,20 +1,22 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 They outlive any executor, so a lost machine costs only its running tasks. Every table gets a new
-folder of its own, which is removed when the application ends.
+folder of its own, which is removed at the end of its ``scratch_scope`` or else of the application.
 """
 
 import tempfile
-import uuid
-from collections.abc import Iterable
-from itertools import chain
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelane.storage import files
+from farelane.storage.files import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_scope_folders: ContextVar[list[TemporaryFolder]] = ContextVar("scope_folders")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only a local session may leave it unset."""
@@ -30,9 +32,25 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty, shared folder."""
-    folder = f"{shared_root(spark)}/farelane-{purpose}-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, folder)
-    return folder
+    folder = TemporaryFolder(spark, shared_root(spark), f"farelane-{purpose}")
+    _scope_folders.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside a block, or a decorated function, as soon as it ends.
+
+    For work that writes its result elsewhere: no DataFrame from inside may be used afterwards.
+    """
+    folders: list[TemporaryFolder] = []
+    token = _scope_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scope_folders.reset(token)
+        for folder in folders:
+            folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -41,14 +59,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     A Parquet table serves better than ``checkpoint()`` here: it is compressed, each reader scans
     only its own columns, and the optimizer learns its true size.
     """
-    return materialize_all([rows])
+    return materialize_all(rows.sparkSession, [rows])
+
 
+def materialize_all(spark: SparkSession, parts: Iterable[DataFrame]) -> DataFrame:
+    """Store one or more DataFrames with equal columns as one table, computing one after the other.
 
-def materialize_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """Store one or more DataFrames with equal columns as one table, computing one after the other."""
-    remaining = iter(parts)
-    first = next(remaining)
-    folder = scratch_folder(first.sparkSession, "table")
-    for part in chain([first], remaining):
-        part.write.mode("append").parquet(folder)
-    return first.sparkSession.read.schema(first.schema).parquet(folder)
+    Scratch tables that a generator makes on the way to its parts are removed at the end.
+    """
+    folder = scratch_folder(spark, "table")
+    with scratch_scope():
+        for part in parts:
+            part.write.mode("append").parquet(folder)
+    return spark.read.schema(part.schema).parquet(folder)

@@ -10,12 +10,11 @@ import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelane.storage import files
-from farelane.storage.outputs import partitioned_writer
 
 
 def partition_values(rows: DataFrame, column: str) -> set[str]:
@@ -23,6 +22,11 @@ def partition_values(rows: DataFrame, column: str) -> set[str]:
     return {value for (value,) in rows.select(column).distinct().select(F.col(column).cast("string")).collect()}
 
 
+def in_partitions(column: str, dates: Collection[str]) -> Column:
+    """The date in a column is one of those that ``partition_values`` gave."""
+    return F.col(column).isin([F.lit(date).cast("date") for date in dates]) if dates else F.lit(False)
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """A table with one writer at a time, optionally partitioned by a date or plain word that is never null.
@@ -65,8 +69,13 @@ class VersionedTable:
         latest = both.groupBy(key).agg(F.max_by(F.struct(*stored.columns), "_is_new").alias("row"))
         self.replace(self.partitions(), latest.select("row.*"))
 
-    def replace(self, partitions: Collection[str], rows: DataFrame, batch: str | None = None) -> None:
-        """Drop the given partitions and add the rows, in one step."""
+    def replace(
+        self, partitions: Collection[str], rows: DataFrame, batch: str | None = None, kept: DataFrame | None = None
+    ) -> None:
+        """Drop the given partitions and add the rows, in one step.
+
+        ``kept`` are stored rows of those partitions that stay. They are copied without a shuffle.
+        """
         manifest = self._manifest()
         if batch in manifest["batches"]:
             return
@@ -75,7 +84,7 @@ class VersionedTable:
         current = {
             value: held for value, held in manifest["partitions"].items() if value not in partitions
         }
-        for value, folder in self._write(rows, f"data/{update}").items():
+        for value, folder in self._write(rows, kept, f"data/{update}").items():
             current.setdefault(value, []).append(folder)
         batches = manifest["batches"] + ([] if batch is None else [batch])
         draft = f"{self.path}/versions/{update}.draft"
@@ -93,13 +102,15 @@ class VersionedTable:
             if folder not in used
         ]
 
-    def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
-        rows = rows.select(*StructType.fromDDL(self.schema).names)
-        if self.partition_by is None:
-            rows.write.parquet(f"{self.path}/{folder}/partition=all")
-        else:
-            labelled = rows.withColumn("partition", F.col(self.partition_by))
-            partitioned_writer(labelled, "partition").parquet(f"{self.path}/{folder}")
+    def _write(self, rows: DataFrame, kept: DataFrame | None, folder: str) -> dict[str, str]:
+        columns = StructType.fromDDL(self.schema).names
+        rows = rows.select(*columns)
+        if self.partition_by:
+            rows = rows.hint("rebalance", self.partition_by)
+        if kept is not None:
+            rows = rows.union(kept.select(*columns))
+        partition = F.col(self.partition_by) if self.partition_by else F.lit("all")
+        rows.withColumn("partition", partition).write.partitionBy("partition").parquet(f"{self.path}/{folder}")
         return self._partition_folders(folder)
 
     def _partition_folders(self, folder: str) -> dict[str, str]:

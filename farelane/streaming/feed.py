@@ -10,13 +10,14 @@ from pyspark.sql.types import StructType
 
 from farelane.functions.flags import ALLOWED_DELAY_SECONDS
 from farelane.sources.tables import SCHEMAS
+from farelane.sources.text import watch_files
 
 END_OF_TIME = "9999-12-31 23:59:59Z"
 
 
 def stream_feed(spark: SparkSession, landing: str) -> DataFrame:
     """The feed rows that appear below a folder."""
-    return spark.readStream.schema(SCHEMAS["gps_segments"]).parquet(landing, recursiveFileLookup=True)
+    return watch_files(spark).schema(SCHEMAS["gps_segments"]).parquet(landing)
 
 
 def with_arrival_watermark(rows: DataFrame, feed: DataFrame, event_time: str) -> DataFrame:

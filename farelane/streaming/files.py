@@ -13,8 +13,8 @@ from farelane.sources.segment_files import SEGMENT_LAYOUT, SEGMENT_SCHEMA, parse
 from farelane.sources.text import stream_lines
 from farelane.sources.trip_files import parse_trips
 from farelane.storage.outputs import partitioned_writer
-from farelane.storage.versioned import VersionedTable, partition_values
-from farelane.streaming.base import StreamJob, cached, upsert_into
+from farelane.storage.versioned import VersionedTable, in_partitions, partition_values
+from farelane.streaming.base import StreamJob, upsert_into
 
 BINS_PER_KM = 10
 
@@ -43,11 +43,13 @@ class SegmentIngest(StreamJob):
         return self.stored("quarantine", "file_name string, raw_line string, reason string")
 
     def _append_unseen(self, segments: DataFrame, _batch_id: int) -> None:
-        with cached(segments):
-            dates = [F.lit(date).cast("date") for date in partition_values(segments, "start_date")]
-            known = self.read().where(F.col("start_date").isin(dates))
+        segments.persist()
+        try:
+            known = self.read().where(in_partitions("start_date", partition_values(segments, "start_date")))
             unseen = segments.distinct().join(known, segments.columns, "left_anti")
             partitioned_writer(unseen, "start_date").mode("append").parquet(f"{self.output}/segments")
+        finally:
+            segments.unpersist()
 
 
 class DailyRevenue(StreamJob):

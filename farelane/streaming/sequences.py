@@ -16,12 +16,12 @@ from farelane.functions.flags import at_airport, fare, is_on_time
 from farelane.functions.geometry import point, straight_km
 from farelane.functions.times import HOUR, utc_date
 from farelane.operators.meter import meter_events, with_next_pickup
-from farelane.operators.ranking import first_rows
 from farelane.operators.segments import feed_segments, is_usable
 from farelane.operators.trips import PIECE_ORDER, PIECE_SCHEMA, as_pieces, chain_pieces
 from farelane.sources.tables import SCHEMAS
+from farelane.storage.scratch import materialize, scratch_scope
 from farelane.storage.versioned import VersionedTable
-from farelane.streaming.base import StreamJob, cached
+from farelane.streaming.base import StreamJob
 from farelane.streaming.feed import settled_before, stream_feed
 
 OPEN = "open"
@@ -54,20 +54,20 @@ class LiveTrips(StreamJob):
         """The segments that came too late to be part of a trip."""
         return self.stored("late", SCHEMAS["gps_segments"])
 
+    @scratch_scope()
     def _advance(self, batch: DataFrame, batch_id: int) -> None:
         waiting = self._table().read([OPEN]).drop("shelf")
         arrived = as_pieces(feed_segments(batch, self.rules).where(F.col("is_full") & is_on_time("start_ts")))
         pieces = waiting.union(arrived.select(*waiting.columns))
         is_settled = (F.col("start_ts") < settled_before(batch)).eqNullSafe(True)
+        trips = materialize(chain_pieces(pieces.where(is_settled), self.rules).select(*waiting.columns))
 
-        trips = chain_pieces(pieces.where(is_settled), self.rules).select(*waiting.columns)
-        with cached(trips):
-            # No gap in time ends a trip, so each taxi's latest stays open until another begins.
-            latest = first_rows(trips, ["taxi_id"], [F.desc(name) for name in PIECE_ORDER], 1)
-            marked = trips.join(latest.select("trip_id", "rank_no"), "trip_id", "left")
-            shelved = marked.withColumn("shelf", _shelf(F.isnull("rank_no"), "start_ts")).drop("rank_no")
-            unsettled = pieces.where(~is_settled).withColumn("shelf", F.lit(OPEN))
-            self._table().replace([OPEN], shelved.unionByName(unsettled), str(batch_id))
+        # No gap in time ends a trip, so each taxi's latest stays open until another begins.
+        latest = trips.groupBy("taxi_id").agg(F.max_by("trip_id", F.struct(*PIECE_ORDER)).alias("latest_id"))
+        marked = trips.join(latest.drop("taxi_id"), F.col("trip_id") == F.col("latest_id"), "left")
+        shelved = marked.withColumn("shelf", _shelf(F.isnull("latest_id"), "start_ts")).drop("latest_id")
+        unsettled = pieces.where(~is_settled).withColumn("shelf", F.lit(OPEN))
+        self._table().replace([OPEN], shelved.unionByName(unsettled), str(batch_id))
 
     def _table(self) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.output}/trips", f"{PIECE_SCHEMA}, shelf string", "shelf")
@@ -90,6 +90,7 @@ class AirportTurnarounds(StreamJob):
             "wait_seconds",
         )
 
+    @scratch_scope()
     def _advance(self, batch: DataFrame, batch_id: int) -> None:
         columns = ["segment_id", "taxi_id", "end_ts", "is_pickup"]
         there = feed_segments(batch, self.rules).where(at_airport(point("end_"), self.rules) & is_on_time("end_ts"))

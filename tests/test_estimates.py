@@ -12,6 +12,7 @@ from farelane.plans.areas.traffic import approx_frequent_flows
 from farelane.plans.distance.distribution import approx_distance_quantiles
 from farelane.plans.revenue.reports import sampled_airport_revenue
 from tests.comparing import ask
+from tests.odd_tables import write_tables
 
 
 @pytest.fixture(params=["odd_dir", "sample_dir"])
@@ -47,6 +48,10 @@ def test_frequent_flows_are_all_found(spark, data_dir):
     assert all(row.all_rides == total and abs(row.rides - flows[row[:2]]) <= 0.001 * total for row in rows)
 
 
+def test_no_rides_give_no_flows(spark, tmp_path):
+    assert approx_frequent_flows(spark, write_tables(tmp_path)).collect() == []
+
+
 def test_sampled_revenue_is_within_five_standard_errors(spark, data_dir):
     truth = """
         SELECT file_name, count(*), sum(if(airport_trip, fare, 0)), sum(if(airport_trip, fare * fare, 0))

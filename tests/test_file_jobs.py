@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import os
 from pathlib import Path
 
 import pytest
@@ -147,7 +148,8 @@ def test_segment_files_are_loaded_once_even_after_a_stop(spark, tmp_path):
 
     # The second file is at first not the archive that its name promises, which stops the run.
     tuesday = write_file(landing / "tuesday.segments.gz", ["cut off"])
-    write_file(landing / "wednesday.segments", [with_field(GOOD_SEGMENT, 1, "2023-03-15 00:00:00")])
+    backdated = write_file(landing / "wednesday.segments", [with_field(GOOD_SEGMENT, 1, "2023-03-15 00:00:00")])
+    os.utime(backdated, (1e9, 1e9))
     with pytest.raises(PySparkException):
         run("load-segments", *paths)
     assert read_loaded_segments(spark, str(table)).count() == 2

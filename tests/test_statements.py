@@ -1,4 +1,6 @@
-"""Every query that SQL can state returns what its statement returns, on tables full of odd rows."""
+"""Every query that SQL can state returns what its statement returns."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -10,22 +12,10 @@ from tests.odd_tables import write_tables
 # This job fails on an invalid line, as it must, so it is checked on the realistic tables only.
 NEEDS_VALID_LINES = "distance_distribution_job"
 
-
-@pytest.mark.parametrize("name", [name for name in stated_queries() if name != NEEDS_VALID_LINES])
-def test_odd_tables(spark, odd_dir, name):
-    assert_matches_statement(named_queries()[name](spark, odd_dir), name, odd_dir)
-
-
-@pytest.mark.parametrize(
-    "name", [NEEDS_VALID_LINES, "airport_daily_revenue", "airport_total_revenue_job", "time_ordered_trips"]
-)
-def test_realistic_tables(spark, sample_dir, name):
-    assert_matches_statement(named_queries()[name](spark, sample_dir), name, sample_dir)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
+QUERIES_BY_TABLES = {
+    "odd": [name for name in stated_queries() if name != NEEDS_VALID_LINES],
+    "realistic": [NEEDS_VALID_LINES, "airport_daily_revenue", "airport_total_revenue_job", "time_ordered_trips"],
+    "empty": [
         "airport_filter_funnel",
         "airport_revenue_rollup",
         "airport_revenue_trend",
@@ -34,7 +24,24 @@ def test_realistic_tables(spark, sample_dir, name):
         "status_rule_revenue",
         "stream_speed_alerts",
     ],
+}
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_dir, sample_dir, tmp_path_factory):
+    """The selected comparisons, run side by side: one alone spends its time planning on a single core."""
+    folders = {"odd": odd_dir, "realistic": sample_dir, "empty": write_tables(tmp_path_factory.mktemp("empty"))}
+
+    def compare(tables, name):
+        assert_matches_statement(named_queries()[name](spark, folders[tables]), name, folders[tables])
+
+    selected = [test.callspec.params for test in request.session.items if test.module is request.module]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {(case["tables"], case["name"]): pool.submit(compare, **case) for case in selected}
+
+
+@pytest.mark.parametrize(
+    ("tables", "name"), [(tables, name) for tables, names in QUERIES_BY_TABLES.items() for name in names]
 )
-def test_empty_tables(spark, tmp_path, name):
-    data_dir = write_tables(tmp_path)
-    assert_matches_statement(named_queries()[name](spark, data_dir), name, data_dir)
+def test_query_matches_its_statement(comparisons, tables, name):
+    comparisons[tables, name].result()
