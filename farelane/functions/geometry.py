@@ -82,6 +82,7 @@ def line_distance(p: Point, a: Point, b: Point) -> Column:
 def stretch_distance(p: Point, a: Point, b: Point) -> Column:
     """Plane distance from ``p`` to the straight stretch from ``a`` to ``b``, which may coincide."""
     north, east = b.lat - a.lat, b.lon - a.lon
-    along = F.try_divide((p.lat - a.lat) * north + (p.lon - a.lon) * east, north**2 + east**2)
+    to_north, to_east = p.lat - a.lat, p.lon - a.lon
+    along = F.try_divide(to_north * north + to_east * east, north**2 + east**2)
     share = F.least(F.greatest(along, F.lit(0.0)), F.lit(1.0))
-    return plane_distance(p, point_between(a, b, share))
+    return F.sqrt((to_north - share * north) ** 2 + (to_east - share * east) ** 2)

@@ -7,7 +7,7 @@ from farelane.functions.times import utc_date
 from farelane.operators.skew import broadcast_if_small
 from farelane.sources.segment_files import SEGMENT_SCHEMA, parse_segments
 from farelane.storage.scratch import materialize, scratch_scope
-from farelane.storage.versioned import VersionedTable, in_partitions, partition_values
+from farelane.storage.versioned import VersionedTable, partition_values
 
 RECORD_KEY = ("taxi_id", "start_ts", "start_lat", "start_lon")
 _PRECEDENCE = ("received_at", "from_file", "source_id")
@@ -42,8 +42,7 @@ class SegmentArchive:
     def _merge(self, rows: DataFrame) -> None:
         """Rewrite only the dates that the new rows fall on."""
         rows = rows.select(utc_date("start_ts").alias("start_date"), *RECORD_KEY, *_PRECEDENCE, *_CONTENT)
-        is_late = in_partitions("start_date", self.table.partitions())
-        late = materialize(rows.where(is_late))
+        late = materialize(rows.where(F.col("start_date").isin(self.table.partitions())))
         dates = partition_values(late, "start_date")
 
         # Usually few of the new rows are for stored dates, and then the stored rows need no shuffle.

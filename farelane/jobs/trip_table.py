@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.functions.times import utc_date
-from farelane.operators.skew import lookup_table
+from farelane.operators.skew import join_stored
 from farelane.operators.trips import PIECE_ORDER, PIECE_SCHEMA, as_pieces, chain_pieces
 from farelane.rules import STANDARD, Rules
-from farelane.storage.scratch import scratch_scope
+from farelane.storage.scratch import materialize, scratch_scope
 from farelane.storage.versioned import VersionedTable, partition_values
 
 
@@ -38,20 +38,25 @@ class TripTable:
         self.segments.append(fresh, batch)
 
         restarts = self._restart_points(fresh)
-        is_reopened = F.isnotnull("earliest") & (F.isnull("restart") | (F.struct(*PIECE_ORDER) >= F.col("restart")))
-        reopened = self.trips.read().join(restarts, "taxi_id").where(is_reopened)
+        taxis = restarts.count()
+
+        def marked(pieces: DataFrame) -> DataFrame:
+            is_past_restart = F.isnull("restart") | (F.struct(*PIECE_ORDER) >= F.col("restart"))
+            joined = join_stored(pieces, restarts, ["taxi_id"], "left", size=taxis)
+            return joined.withColumn("is_reopened", F.isnotnull("earliest") & is_past_restart)
+
         covered = F.explode(F.sequence("start_date", utc_date("last_start_ts"))).alias("date")
-        dates = partition_values(reopened.select(covered).union(fresh.select("start_date")), "date")
+        reopened_dates = marked(self.trips.read()).where("is_reopened").select(covered)
+        dates = partition_values(reopened_dates.union(fresh.select("start_date")), "date")
 
-        pieces = self.segments.read(dates).join(restarts, "taxi_id").where(is_reopened)
-        rebuilt = chain_pieces(pieces, self.rules).withColumn("start_date", utc_date("start_ts"))
-        kept = self.trips.read(dates).join(restarts, "taxi_id", "left").where(~is_reopened)
-        self.trips.replace(dates, rebuilt, batch, kept)
+        rebuilt = chain_pieces(marked(self.segments.read(dates)).where("is_reopened"), self.rules)
+        kept = marked(self.trips.read(dates)).where(~F.col("is_reopened"))
+        self.trips.replace(dates, rebuilt.withColumn("start_date", utc_date("start_ts")), batch, kept)
 
     def _restart_points(self, fresh: DataFrame) -> DataFrame:
-        """Per taxi in the batch, its ``earliest`` new start and the last stored trip before that."""
-        arrivals = lookup_table(fresh.groupBy("taxi_id").agg(F.min("start_ts").alias("earliest")))
-        before = self.trips.read().join(arrivals, "taxi_id").where(F.col("start_ts") < F.col("earliest"))
+        """Per taxi in the batch, its ``earliest`` new start and, as ``restart``, the last stored trip before."""
+        arrivals = materialize(fresh.groupBy("taxi_id").agg(F.min("start_ts").alias("earliest")))
+        before = join_stored(self.trips.read(), arrivals, ["taxi_id"]).where(F.col("start_ts") < F.col("earliest"))
         candidates = before.select("taxi_id", "earliest", F.struct(*PIECE_ORDER).alias("restart"))
         by_taxi = candidates.unionByName(arrivals, allowMissingColumns=True).groupBy("taxi_id", "earliest")
-        return lookup_table(by_taxi.agg(F.max("restart").alias("restart")))
+        return materialize(by_taxi.agg(F.max("restart").alias("restart")))

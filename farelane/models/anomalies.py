@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from farelane.functions.aggregates import record
 from farelane.functions.flags import MAX_STEADY_SECONDS, is_pickup
 from farelane.operators.quantiles import MEDIAN, exact_quantiles
-from farelane.operators.skew import lookup_table
+from farelane.operators.skew import join_figures
 from farelane.operators.trips import full_trips
 from farelane.storage.scratch import materialize
 
@@ -62,7 +62,8 @@ def score_trips(segments: DataFrame) -> DataFrame:
         "reason": F.when(score > 0, strongest["name"]),
         "suspicion": F.when(score >= SUSPICIOUS_SCORE, strongest["suggests"]),
     }
-    return trips.join(lookup_table(norms), "length_class").withColumns(verdict).drop("length_class", "values", "norms")
+    judged = join_figures(trips, norms, ["length_class"]).withColumns(verdict)
+    return judged.drop("length_class", "values", "norms")
 
 
 def _observed_trips(segments: DataFrame) -> DataFrame:

@@ -18,7 +18,8 @@ from farelane.functions.aggregates import record
 from farelane.functions.flags import is_steady
 from farelane.functions.geometry import Point, flat_km, point, point_between
 from farelane.functions.grid import IDS_PER_ROW, and_adjacent, cell_id
-from farelane.operators.skew import lookup_table
+from farelane.operators.skew import broadcast_if_small, join_figures
+from farelane.storage.scratch import materialize
 
 NODES_PER_DEGREE = 500
 TILE_NODES = 12
@@ -37,7 +38,7 @@ def infer_roads(segments: DataFrame) -> DataFrame:
         record(lat=F.avg("end_lat"), lon=F.avg("end_lon")).alias("centre"),
         (F.min("taxi_id") != F.max("taxi_id")).alias("confirmed"),
     )
-    nodes = lookup_table(fixes.where("confirmed").drop("confirmed"))
+    nodes = broadcast_if_small(materialize(fixes.where("confirmed").drop("confirmed")))
 
     start, end = point("start_"), point("end_")
     extent = F.greatest(F.abs(end.lat - start.lat), F.abs(end.lon - start.lon)) * NODES_PER_DEGREE
@@ -57,7 +58,10 @@ def infer_roads(segments: DataFrame) -> DataFrame:
 
 
 def with_road_km(segments: DataFrame, roads: DataFrame) -> DataFrame:
-    """Add ``matched`` and ``road_km``. A segment that cannot be routed keeps its straight distance."""
+    """Add ``direct_km``, ``road_km`` and whether the segment was ``matched`` to the network.
+
+    One that cannot be routed keeps its direct distance, which is 0 for an impossible jump.
+    """
     hops = segments.withColumns({"a": _node(point("start_")), "b": _node(point("end_"))})
     row, column = _tile(F.col("a"))
     asked = hops.where(is_steady()).select("a", "b").distinct().withColumns(dict(zip(_TILE, (row, column))))
@@ -67,9 +71,10 @@ def with_road_km(segments: DataFrame, roads: DataFrame) -> DataFrame:
 
     plausible = F.col("route_km") <= MAX_DETOUR_FACTOR * F.col("km") + MAX_DETOUR_KM
     return (
-        hops.join(lookup_table(routes), ["a", "b"], "left")
+        join_figures(hops, routes, ["a", "b"], "left")
         .withColumn("matched", (is_steady() & plausible).eqNullSafe(True))
-        .withColumn("road_km", F.when(F.col("matched"), F.col("route_km")).otherwise(F.col("km")))
+        .withColumn("direct_km", F.when(F.col("too_fast"), 0.0).otherwise(F.col("km")))
+        .withColumn("road_km", F.when(F.col("matched"), F.col("route_km")).otherwise(F.col("direct_km")))
         .drop("a", "b", "route_km")
     )
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelane.operators.skew import lookup_table, split_crowded
+from farelane.operators.skew import join_figures, join_stored, split_crowded
 from farelane.storage.scratch import materialize
 
 
@@ -24,9 +24,9 @@ def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
     labels = fitting.groupBy("graph").applyInArrow(_label_graph, "node bigint, component bigint")
     if crowded is None:
         return labels
-    leaders = lookup_table(_choose_leaders(crowded, seed))
+    leaders = materialize(_choose_leaders(crowded, seed))
     of_leaders = connected_components(materialize(_contract(crowded, leaders)), seed + 1)
-    followers = leaders.join(of_leaders.withColumnRenamed("node", "leader"), "leader", "left")
+    followers = join_figures(leaders, of_leaders.withColumnRenamed("node", "leader"), ["leader"], "left")
     return labels.union(followers.select("node", F.coalesce("component", "leader")))
 
 
@@ -39,7 +39,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in "ab":
-        led = edges.join(leaders.withColumnRenamed("node", end), end)
+        led = join_stored(edges, leaders.withColumnRenamed("node", end), [end])
         edges = led.withColumn(end, F.col("leader")).drop("leader")
     between = edges.where(F.col("a") != F.col("b"))
     return between.select("graph", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

@@ -7,7 +7,7 @@ from farelane.functions.aggregates import record
 from farelane.functions.geometry import round_km
 from farelane.operators.ordered import Ordering, fold_earlier, sum_of, with_previous
 from farelane.operators.quantiles import log_scale
-from farelane.operators.skew import lookup_table
+from farelane.operators.skew import join_figures
 from farelane.storage.scratch import materialize
 
 
@@ -31,12 +31,11 @@ def drift_between_files(rides: DataFrame, decimals: int = 3) -> DataFrame:
         "file_name", F.col("previous.file_name").alias("previous_file"), "n", F.col("previous.n").alias("previous_n")
     )
     sides = F.array(record(side=F.col("file_name"), is_later=True), record(side=F.col("previous_file"), is_later=False))
-    roles = lookup_table(pairs.select("*", F.inline(sides)))
+    roles = pairs.select("*", F.inline(sides))
 
     count, is_later = F.col("count"), F.col("is_later")
     steps = (
-        counts.withColumnRenamed("file_name", "side")
-        .join(roles, "side")
+        join_figures(counts.withColumnRenamed("file_name", "side"), roles, ["side"])
         .groupBy(*pairs.columns, "km")
         .agg(
             F.sum(F.when(is_later, count).otherwise(0)).alias("later"),

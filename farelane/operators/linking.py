@@ -27,7 +27,7 @@ from farelane.functions.times import HOUR, MICROS_PER_SECOND
 from farelane.operators.components import follow_to_roots
 from farelane.operators.ordered import Ordering, fold_earlier, sum_of
 from farelane.operators.segments import COORDINATES
-from farelane.operators.skew import lookup_table, split_crowded
+from farelane.operators.skew import join_figures, split_crowded
 from farelane.operators.touching import crowded_components, number_points, segment_ends
 from farelane.operators.trips import TRIP_KEYS
 from farelane.rules import STANDARD, Rules
@@ -128,7 +128,7 @@ def _link_block(waiting: DataFrame, block_end: int, limit: int) -> DataFrame:
     heads, later = waiting.where(place < block_end), waiting.where(place >= block_end)
     spot = ["component_id", "lat", "lon", "is_start"]
     sought = segment_ends(heads).withColumn("is_start", ~F.col("is_start")).groupBy(*spot).count()
-    offers = materialize(segment_ends(later).join(lookup_table(sought), spot))
+    offers = materialize(join_figures(segment_ends(later), sought, spot))
     ranked = fold_earlier(offers, Ordering(spot, ["place"], place / limit), ahead=sum_of(F.lit(1)))
     absorbers = ranked.where(F.col("ahead") < F.col("count")).select(*heads.columns).distinct()
     together = heads.unionByName(absorbers)

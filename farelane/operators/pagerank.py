@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelane.operators.skew import broadcast_if_small
+from farelane.operators.skew import join_stored
 from farelane.session import max_group_rows
 from farelane.storage.scratch import materialize
 
@@ -35,8 +35,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11)
     def solve(inflows: pa.Table, links: pa.Table) -> pa.Table:
         return inflows.append_column("score", pa.array(_solve_block(inflows, links, tolerance / 100)))
 
-    leaving = broadcast_if_small(nodes.select(F.col("node").alias("source"), "weight_out"))
-    links = edges.join(leaving, "source").select(
+    leaving = nodes.select(F.col("node").alias("source"), "weight_out")
+    links = join_stored(edges, leaving, ["source"]).select(
         "source", "target", (damping * F.col("weight") / F.col("weight_out")).alias("share")
     )
     is_inner = block_of("source") == block_of("target")
@@ -66,7 +66,7 @@ def _node_weights(edges: DataFrame) -> DataFrame:
 def _inflows(scores: DataFrame, outer: DataFrame) -> DataFrame:
     """What each node gets from the random jump and from other blocks, beside its score so far."""
     jumps = scores.select("node", F.lit(1.0).alias("inflow"), F.col("score").alias("before"))
-    handed = outer.join(scores.select(F.col("node").alias("source"), "score"), "source")
+    handed = join_stored(outer, scores.select(F.col("node").alias("source"), "score"), ["source"])
     flows = jumps.union(handed.select("target", F.col("score") * F.col("share"), F.lit(0.0)))
     return flows.groupBy("node").agg(F.sum("inflow").alias("inflow"), F.sum("before").alias("before"))
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.geometry import Point, is_finite, point, stretch_distance
-from farelane.operators.skew import broadcast_if_small
+from farelane.operators.skew import join_stored
 from farelane.storage.scratch import materialize
 
 _FINEST_CELL_DEG = 1 / 128
@@ -33,8 +33,7 @@ def join_passed_places(segments: DataFrame, places: DataFrame, default_radius_de
     levels = F.array_distinct(F.array(*(F.greatest("_native", F.lit(level)) for level in place_levels or [0])))
     levelled = segments.withColumn("_native", _level(low, high, 1)).withColumn("_level", F.explode(levels))
     return (
-        _cover(levelled, low, high)
-        .join(broadcast_if_small(index, size), _CELL)
+        join_stored(_cover(levelled, low, high), index, _CELL, size=size)
         .where(F.col("_place_native") | (F.col("_level") == F.col("_native")))
         .where(stretch_distance(point(), start, end) <= F.col("radius_deg"))
         .select(*segments.columns, "place_id")

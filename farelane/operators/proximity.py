@@ -15,7 +15,7 @@ from farelane.functions.aggregates import record
 from farelane.functions.geometry import EARTH_RADIUS_KM, flat_km, point, round_km
 from farelane.functions.grid import and_adjacent
 from farelane.operators.ranking import two_taxis
-from farelane.operators.skew import crowded_groups, input_bytes
+from farelane.operators.skew import input_bytes, salted_join
 from farelane.session import max_group_rows
 from farelane.storage.scratch import materialize, materialize_all
 
@@ -46,32 +46,20 @@ def join_nearby(events: DataFrame, others: DataFrame, reach: Reach, same: Sequen
     probes = _in_blocks_around(events, reach)
 
     limit = max_group_rows(events.sparkSession)
-    if input_bytes(others) > limit * _UNMEASURED_BYTES_PER_ROW:
-        # Work grows with the square of a block's size.
-        probes, targets, keys = _deal_out_crowded(probes, targets, keys, chunk_rows=4 * math.isqrt(limit))
+    if input_bytes(others) <= limit * _UNMEASURED_BYTES_PER_ROW:
+        meetings = targets.join(probes, keys)
+    else:
+        # Work grows with the square of a block's size, so chunks are far smaller than other groups.
+        meetings = salted_join(targets, probes, keys, "inner", 4 * math.isqrt(limit), F.xxhash64("other"))
 
     delay = F.unix_micros("other.ts") - F.unix_micros("ts")
     return (
-        probes.join(targets, keys)
-        .where(delay.between(-reach.seconds_before * 10**6, reach.seconds_after * 10**6))
+        meetings.where(delay.between(-reach.seconds_before * 10**6, reach.seconds_after * 10**6))
         .select(*events.columns, "other", flat_km(point(), point("other.")).alias("km"))
         .where(F.col("km") <= reach.km)
     )
 
 
-def _deal_out_crowded(
-    probes: DataFrame, targets: DataFrame, keys: list[str], chunk_rows: int
-) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Salt the join: split a crowded block's targets into chunks, and send its probes to each chunk."""
-    crowded = crowded_groups(targets, keys, chunk_rows)
-    if crowded is None:
-        return probes, targets, keys
-    chunks = F.coalesce(F.ceil(F.col("group_rows") / chunk_rows), F.lit(1))
-    probes = probes.join(crowded, keys, "left").withColumn("_chunk", F.explode(F.sequence(F.lit(0), chunks - 1)))
-    targets = targets.join(crowded, keys, "left").withColumn("_chunk", F.pmod(F.xxhash64("other"), chunks))
-    return probes, targets, [*keys, "_chunk"]
-
-
 def nearest_other_taxi(events: DataFrame, others: DataFrame, reach: Reach) -> DataFrame:
     """Add to each event the ``nearest`` of the others within reach that belongs to another taxi.
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelane.operators.ordered import Ordering, fold_earlier, sum_of
-from farelane.operators.skew import broadcast_if_small
+from farelane.operators.skew import join_stored
 from farelane.session import max_group_rows
 from farelane.storage.scratch import materialize
 
@@ -60,8 +60,9 @@ def exact_quantiles(
     wanted = materialize(located.where(reduce(or_, holds.values())))
     size, fullest = wanted.agg(F.count("*"), F.zeroifnull(F.max("count"))).first()
 
-    wanted = broadcast_if_small(wanted.drop("count"), size)
-    counts = values.select(*bucket, value).join(wanted, bucket).groupBy(*wanted.columns, value).count()
+    wanted = wanted.drop("count")
+    candidates = join_stored(values.select(*bucket, value), wanted, bucket, size=size)
+    counts = candidates.groupBy(*wanted.columns, value).count()
     if fullest <= max_group_rows(rows.sparkSession):
         so_far = F.sum("count").over(Window.partitionBy(*bucket).orderBy(value))
         ranked = counts.withColumn("_inside", so_far - F.col("count"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelane.operators.quantiles import exact_quantiles
-from farelane.operators.skew import lookup_table
+from farelane.operators.skew import join_figures
 from farelane.storage.scratch import materialize
 
 
@@ -26,5 +26,5 @@ def stratified_sample(
     drawn = rows.withColumn("_draw", F.xxhash64(F.lit(seed), row_id))
     draws = materialize(eligible(drawn).select(*strata, "_draw"))
     cutoffs = exact_quantiles(draws, strata, "_draw", {"_cutoff": share}, scale=lambda draw: draw / 2.0**52)
-    joined = drawn.join(lookup_table(cutoffs.withColumnRenamed("n", "stratum_rows")), list(strata))
+    joined = join_figures(drawn, cutoffs.withColumnRenamed("n", "stratum_rows"), strata)
     return eligible(joined.where(F.col("_draw") <= F.col("_cutoff")).drop("_draw", "_cutoff"))

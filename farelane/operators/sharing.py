@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from farelane.functions.aggregates import record
 from farelane.operators.proximity import SPOT, Reach, join_nearby
 from farelane.operators.ranking import first_rows
-from farelane.operators.skew import lookup_table
+from farelane.operators.skew import join_figures
 from farelane.storage.scratch import materialize
 
 
@@ -31,7 +31,7 @@ def sharing_partners(trips: DataFrame, km: float, seconds: int) -> DataFrame:
     answers = own.join(_surroundings(taxi_spots, reach), list(SPOT)).select(
         *SPOT, "taxi_id", (F.col("all_trips") - F.col("own_trips")).alias("partners"), partner.alias("partner")
     )
-    return trips.join(lookup_table(answers), [*SPOT, "taxi_id"], "left").select(
+    return join_figures(trips, answers, [*SPOT, "taxi_id"], "left").select(
         "line_id",
         F.zeroifnull("partners").alias("partners"),
         F.col("partner.line_id").alias("partner_line_id"),

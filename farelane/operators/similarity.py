@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from farelane.functions.aggregates import record
 from farelane.operators.ranking import two_taxis
-from farelane.operators.skew import lookup_table
+from farelane.operators.skew import join_figures, join_stored
 from farelane.storage.scratch import materialize
 
 # MinHash values per bucket. Long signatures gather near copies, short ones looser matches.
@@ -56,7 +56,7 @@ def _exact_matches(seekers: DataFrame, routes: DataFrame, threshold: float) -> D
 
 def _rarest_cells(routes: DataFrame, threshold: float) -> DataFrame:
     uses = routes.select("trip_id", F.explode("cells").alias("cell"))
-    counted = uses.join(lookup_table(uses.groupBy("cell").count()), "cell")
+    counted = join_figures(uses, uses.groupBy("cell").count(), ["cell"])
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "cell")))["cell"]
     may_differ = F.floor(F.count("*") * (1 - threshold) + 1e-9).cast("int")
     return counted.groupBy("trip_id").agg(F.slice(by_rarity, 1, may_differ + 1).alias("rarest"))
@@ -64,11 +64,12 @@ def _rarest_cells(routes: DataFrame, threshold: float) -> DataFrame:
 
 def _best_match(seekers: DataFrame, offers: DataFrame, threshold: float) -> DataFrame:
     others = offers.select("bucket", F.struct("trip_id", "taxi_id", "cells").alias("other"))
+    offered_cells = offers.agg(F.zeroifnull(F.sum(F.size("cells")))).first()[0]
     own_size, other_size = F.size("cells"), F.size("other.cells")
     shared = F.size(F.array_intersect("cells", "other.cells"))
     match = record(similarity=shared / (own_size + other_size - shared), similar_trip_id=F.col("other.trip_id"))
     return (
-        seekers.join(others, "bucket")
+        join_stored(seekers, others, ["bucket"], size=offered_cells)
         .where(F.col("taxi_id") != F.col("other.taxi_id"))
         .where(F.least(own_size, other_size) / F.greatest(own_size, other_size) >= threshold)
         .groupBy("trip_id")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.geometry import point, stretch_distance
-from farelane.operators.skew import lookup_table, split_crowded
+from farelane.operators.skew import join_figures, split_crowded
 from farelane.storage.scratch import materialize
 
 # Distances this close to the greatest count as equal, and the earliest of those points is taken.
@@ -39,12 +39,12 @@ def _split(spans: DataFrame, tolerance_deg: float) -> DataFrame:
     numbered, number = F.struct("point_no", "lat", "lon"), F.col("point_no")
     ends = spans.groupBy(*_SPAN).agg(F.min(numbered).alias("a"), F.max(numbered).alias("b"))
     is_inner = (number > F.col("a.point_no")) & (number < F.col("b.point_no"))
-    measured = spans.join(lookup_table(ends), _SPAN).withColumn(
+    measured = join_figures(spans, ends, _SPAN).withColumn(
         "offset", F.when(is_inner, stretch_distance(point(), point("a."), point("b.")))
     )
     greatest = measured.groupBy(*_SPAN).agg(F.max("offset").alias("greatest"))
     pivots = (
-        measured.join(lookup_table(greatest.where(F.col("greatest") > tolerance_deg)), _SPAN)
+        join_figures(measured, greatest.where(F.col("greatest") > tolerance_deg), _SPAN)
         .where(F.col("offset") >= F.col("greatest") - TIE_DEG)
         .groupBy(*_SPAN)
         .agg(F.min(number).alias("pivot"))
@@ -55,7 +55,7 @@ def _split(spans: DataFrame, tolerance_deg: float) -> DataFrame:
         .when(number > pivot, F.array("pivot"))
         .otherwise(F.array("span"))
     )
-    remaining = measured.join(lookup_table(pivots), _SPAN, "left").where(pivot.isNotNull() | ~is_inner)
+    remaining = join_figures(measured, pivots, _SPAN, "left").where(pivot.isNotNull() | ~is_inner)
     return remaining.select("trip_id", "point_no", "lat", "lon", F.explode(halves).alias("span"))
 
 

@@ -1,4 +1,4 @@
-"""Size checks that keep any one key from landing on a single task.
+"""Size checks and joins that keep any one key from landing on a single task.
 
 Many cars report under the factory-set taxi id, and one cell, file or repeated row can be just as
 heavy. Operators measure their groups first and take a slower, fully distributed way for the few
@@ -7,30 +7,16 @@ that are crowded.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.session import max_broadcast_rows, max_group_rows
 from farelane.storage.scratch import materialize
 
+# Estimating sizes from this many rows of a group at the limit is good to about two percent.
 _ROWS_COUNTED_AT_LIMIT = 2000
 
 
-def broadcast_if_small(table: DataFrame, size: int | None = None) -> DataFrame:
-    """Mark a stored table for broadcast if its size, by default its row count, allows.
-
-    A larger table is joined by shuffle. Because it is stored, both sides then come straight from an
-    exchange, which is what adaptive execution needs to split the partitions of hot keys.
-    """
-    size = table.count() if size is None else size
-    return F.broadcast(table) if size <= max_broadcast_rows(table.sparkSession) else table
-
-
-def lookup_table(rows: DataFrame) -> DataFrame:
-    """Store per-key figures so that they can be joined back to rows whose keys may be hot."""
-    return broadcast_if_small(materialize(rows))
-
-
 def input_bytes(rows: DataFrame) -> int:
     """The size of the files and other sources that a DataFrame reads, known without running it."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
@@ -40,7 +26,7 @@ def input_bytes(rows: DataFrame) -> int:
 def crowded_groups(rows: DataFrame, keys: Sequence[str], limit: int, exact: bool = False) -> DataFrame | None:
     """The keys and ``group_rows`` of the groups above the limit, or None if there are none.
 
-    Unless ``exact``, sizes are estimated to a few percent, which needs next to no shuffle.
+    Sizes only steer how work is divided. Unless ``exact`` they are estimated, which spares a shuffle.
     """
     share = 1.0 if exact else min(1.0, _ROWS_COUNTED_AT_LIMIT / limit)
     counted = rows if share == 1 else rows.sample(share, seed=0)
@@ -50,8 +36,44 @@ def crowded_groups(rows: DataFrame, keys: Sequence[str], limit: int, exact: bool
 
 
 def split_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups that fit one task, and the others (None if there are no others). No key may be null."""
+    """The rows of groups that fit one task, and the others (None if there are none). No key may be null."""
     crowded = crowded_groups(rows, keys, max_group_rows(rows.sparkSession), exact=True)
     if crowded is None:
         return rows, None
     return rows.join(crowded, list(keys), "left_anti"), rows.join(crowded, list(keys), "left_semi")
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if its row count allows; a larger one is joined by shuffle."""
+    return F.broadcast(table) if table.count() <= max_broadcast_rows(table.sparkSession) else table
+
+
+def join_figures(rows: DataFrame, figures: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """``join_stored`` with per-key figures that have yet to be computed."""
+    return join_stored(rows, materialize(figures), keys, how)
+
+
+def join_stored(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", size: int | None = None
+) -> DataFrame:
+    """Inner or left join of rows whose keys may be hot with a stored table that has few rows per key.
+
+    The table is broadcast if its ``size``, by default its row count, allows. If not, hot keys are salted.
+    """
+    if (table.count() if size is None else size) <= max_broadcast_rows(rows.sparkSession):
+        return rows.join(F.broadcast(table), list(keys), how)
+    # Unlike a random salt this one is the same when a task is rerun, and unlike a hash it parts equal rows.
+    return salted_join(rows, table, keys, how, max_group_rows(rows.sparkSession), F.spark_partition_id())
+
+
+def salted_join(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str, chunk_rows: int, salt: Column
+) -> DataFrame:
+    """Split the rows of each crowded key into chunks by ``salt``, and copy that key's others to each."""
+    keys, crowded = list(keys), crowded_groups(rows, keys, chunk_rows)
+    if crowded is None:
+        return rows.join(others, keys, how)
+    chunks = F.coalesce(F.ceil(F.col("group_rows") / chunk_rows), F.lit(1))
+    split = rows.withColumn("_chunk", salt).join(crowded, keys, "left").withColumn("_chunk", F.pmod("_chunk", chunks))
+    copied = others.join(crowded, keys, "left").withColumn("_chunk", F.explode(F.sequence(F.lit(0), chunks - 1)))
+    return split.drop("group_rows").join(copied.drop("group_rows"), [*keys, "_chunk"], how).drop("_chunk")

@@ -17,7 +17,7 @@ from farelane.functions.times import HOUR, MICROS_PER_SECOND
 from farelane.operators.components import connected_components, lowest_connected
 from farelane.operators.ordered import SLICE, Ordering, bounded_slices
 from farelane.operators.segments import COORDINATES
-from farelane.operators.skew import lookup_table, split_crowded
+from farelane.operators.skew import join_figures, split_crowded
 from farelane.operators.trips import TRIP_KEYS
 from farelane.storage.scratch import materialize
 
@@ -49,8 +49,8 @@ def crowded_components(segments: DataFrame) -> DataFrame:
     components = members.groupBy("component").agg(
         F.min("part").alias("component_id"), F.sum("count").alias("component_size")
     )
-    by_part = members.join(lookup_table(components), "component").drop("component", "count")
-    return parts.join(lookup_table(by_part), "part").drop("part")
+    by_part = join_figures(members, components, ["component"]).drop("component", "count")
+    return join_figures(parts, by_part, ["part"]).drop("part")
 
 
 def _shared_junctions(parts: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def _shared_junctions(parts: DataFrame) -> DataFrame:
     is_shared = (F.min("is_start") != F.max("is_start")) & (F.min("part") != F.max("part"))
     junctions = ends.groupBy(*place).agg(F.min("part").alias("b"), is_shared.alias("is_shared")).where("is_shared")
     return (
-        ends.join(lookup_table(junctions), place)
+        join_figures(ends, junctions, place)
         .where(F.col("part") != F.col("b"))
         .select(F.struct(*TRIP_KEYS).alias("graph"), F.col("part").alias("a"), "b")
         .distinct()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from farelane.functions.aggregates import record
 from farelane.functions.geometry import Point, is_finite
-from farelane.operators.skew import broadcast_if_small
+from farelane.operators.skew import join_stored
 from farelane.storage.scratch import materialize
 
 _CELL = ["_row", "_column"]
@@ -32,9 +32,8 @@ class ZoneIndex:
         self._lats, self._lons = lats or (0.0, 1.0), lons or (0.0, 1.0)
         self._side = math.isqrt(corners) + 1
 
-        cells = materialize(self._list_edges(edges))
-        size = cells.agg(F.zeroifnull(F.sum("edge_count"))).first()[0]
-        self._cells = broadcast_if_small(cells.drop("edge_count"), size)
+        self._cells = materialize(self._list_edges(edges))
+        self._listed_edges = self._cells.agg(F.zeroifnull(F.sum("edge_count"))).first()[0]
 
     def locate(self, rows: DataFrame, p: Point, name: str) -> DataFrame:
         """Add the lowest id of the zones that hold each row's point, or null, under the given name."""
@@ -46,9 +45,8 @@ class ZoneIndex:
 
         holding = F.filter("_zones", lambda zone: F.size(F.filter(zone["edges"], crosses)) % 2 == 1)
         placed = rows.withColumns({"_row": self._step(p.lat, self._lats), "_column": self._step(p.lon, self._lons)})
-        return placed.join(self._cells, _CELL, "left").select(
-            *rows.columns, F.array_min(holding["zone_id"]).alias(name)
-        )
+        joined = join_stored(placed, self._cells, _CELL, "left", size=self._listed_edges)
+        return joined.select(*rows.columns, F.array_min(holding["zone_id"]).alias(name))
 
     def _list_edges(self, edges: DataFrame) -> DataFrame:
         """Per cell, the zones that reach into it, each with the edges that decide for a point there."""

@@ -14,7 +14,7 @@ from farelane.operators.quantiles import MEDIAN, exact_quantiles
 from farelane.operators.revenue import trip_totals
 from farelane.operators.similarity import similar_routes
 from farelane.operators.simplification import simplify_routes
-from farelane.operators.skew import lookup_table
+from farelane.operators.skew import join_figures
 from farelane.operators.trips import full_trips, route_points, trip_segments
 from farelane.session import max_group_rows
 from farelane.sources.tables import load_segments
@@ -52,7 +52,7 @@ def trip_detours(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     usual = exact_quantiles(trips, between, "path_km", {"median_path_km": MEDIAN})
     is_detour = (F.col("n") >= MIN_DETOUR_PEERS) & (F.col("path_km") > DETOUR_FACTOR * F.col("median_path_km"))
-    return trips.join(lookup_table(usual), between).select(
+    return join_figures(trips, usual, between).select(
         *columns, F.col("n").alias("peers"), "median_path_km", is_detour.alias("is_detour")
     )
 
@@ -98,9 +98,9 @@ def road_matched_trip_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     segments = load_segments(spark, data_dir)
     routed = with_road_km(segments.where("is_full"), infer_roads(segments))
     counted = routed.withColumn("matched", F.col("matched").cast("int"))
-    trips = full_trips(counted, also={"road_km": F.sum, "matched": F.sum}).where(is_paid())
-    # Snapping the two ends to the network must not make a trip shorter than the straight line.
-    road_km = F.greatest("road_km", "straight_km")
+    trips = full_trips(counted, also=dict.fromkeys(["matched", "direct_km", "road_km"], F.sum)).where(is_paid())
+    # Snapping the fixes to the network must not make a trip shorter than going straight from fix to fix.
+    road_km = F.greatest("road_km", "direct_km")
     return trips.select(
         "trip_id",
         "taxi_id",

@@ -7,10 +7,12 @@ folders of every partition. A job that stops earlier leaves the table as it was.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection
 from dataclasses import dataclass
+from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,11 +24,6 @@ def partition_values(rows: DataFrame, column: str) -> set[str]:
     return {value for (value,) in rows.select(column).distinct().select(F.col(column).cast("string")).collect()}
 
 
-def in_partitions(column: str, dates: Collection[str]) -> Column:
-    """The date in a column is one of those that ``partition_values`` gave."""
-    return F.col(column).isin([F.lit(date).cast("date") for date in dates]) if dates else F.lit(False)
-
-
 @dataclass(frozen=True)
 class VersionedTable:
     """A table with one writer at a time, optionally partitioned by a date or plain word that is never null.
@@ -80,7 +77,7 @@ class VersionedTable:
         if batch in manifest["batches"]:
             return
         version = manifest["version"] + 1
-        update = f"{version:012d}-{uuid.uuid4().hex}"
+        update = f"{version}-{uuid.uuid4().hex[:12]}"
         current = {
             value: held for value, held in manifest["partitions"].items() if value not in partitions
         }
@@ -90,7 +87,11 @@ class VersionedTable:
         draft = f"{self.path}/versions/{update}.draft"
         content = {"version": version, "partitions": current, "batches": batches}
         files.write_text(self.spark, draft, json.dumps(content))
-        files.publish(self.spark, draft, f"{self.path}/versions/{version:012d}.json")
+        files.publish(self.spark, draft, self._manifest_path(version))
+
+    def compact(self, partitions: Collection[str]) -> None:
+        """Rewrite partitions that many small updates have added to, such as a stream's past days."""
+        self.replace(partitions, self.read(partitions))
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the current version does not use, for a retention policy to clear."""
@@ -121,8 +122,16 @@ class VersionedTable:
         }
 
     def _manifest(self) -> dict:
-        names = files.list_names(self.spark, f"{self.path}/versions")
-        published = [name for name in names if name.endswith(".json")]
-        if not published:
+        """The latest manifest. It is found by bisection, since a stream publishes too many to list."""
+
+        def is_unpublished(version: int) -> bool:
+            return not files.exists(self.spark, self._manifest_path(version))
+
+        bound = next(2**power for power in count() if is_unpublished(2**power))
+        latest = bisect_left(range(1, bound), True, key=is_unpublished)
+        if latest == 0:
             return {"version": 0, "partitions": {}, "batches": []}
-        return json.loads(files.read_text(self.spark, f"{self.path}/versions/{published[-1]}"))
+        return json.loads(files.read_text(self.spark, self._manifest_path(latest)))
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.path}/versions/{version}.json"

@@ -2,23 +2,30 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from farelane.functions.times import utc_date
+from farelane.functions.times import HOUR, period_no, utc_date
 from farelane.operators.revenue import DAILY_SCHEMA, daily_revenue
+from farelane.operators.skew import join_figures
 from farelane.sources.ride_files import parse_rides, reject_rides
 from farelane.sources.segment_files import SEGMENT_LAYOUT, SEGMENT_SCHEMA, parse_segments, reject_segments
 from farelane.sources.text import stream_lines
 from farelane.sources.trip_files import parse_trips
+from farelane.storage.files import exists
 from farelane.storage.outputs import partitioned_writer
-from farelane.storage.versioned import VersionedTable, in_partitions, partition_values
+from farelane.storage.scratch import materialize, scratch_scope
+from farelane.storage.versioned import VersionedTable, partition_values
 from farelane.streaming.base import StreamJob, upsert_into
 
 BINS_PER_KM = 10
 
 
+def _start_date() -> Column:
+    return utc_date("start_ts").alias("start_date")
+
+
 class SegmentIngest(StreamJob):
     """Appends the distinct valid lines of segment files to a table by day, and quarantines the rest.
 
@@ -29,7 +36,7 @@ class SegmentIngest(StreamJob):
 
     def writers(self) -> Mapping[str, DataStreamWriter]:
         lines = stream_lines(self.spark, self.landing)
-        segments = parse_segments(lines).select(*SEGMENT_LAYOUT, utc_date("start_ts").alias("start_date"))
+        segments = parse_segments(lines).select(*SEGMENT_LAYOUT, _start_date())
         return {
             "segments": segments.writeStream.foreachBatch(self._append_unseen),
             "quarantine": self.append_to("quarantine", reject_segments(lines)),
@@ -42,14 +49,18 @@ class SegmentIngest(StreamJob):
         """The invalid lines so far."""
         return self.stored("quarantine", "file_name string, raw_line string, reason string")
 
-    def _append_unseen(self, segments: DataFrame, _batch_id: int) -> None:
-        segments.persist()
-        try:
-            known = self.read().where(in_partitions("start_date", partition_values(segments, "start_date")))
-            unseen = segments.distinct().join(known, segments.columns, "left_anti")
-            partitioned_writer(unseen, "start_date").mode("append").parquet(f"{self.output}/segments")
-        finally:
-            segments.unpersist()
+    @scratch_scope()
+    def _append_unseen(self, batch: DataFrame, _batch_id: int) -> None:
+        arrived, table = materialize(batch), f"{self.output}/segments"
+        days = [f"{table}/start_date={date}" for date in partition_values(arrived, "start_date")]
+        stored = self.spark.read.schema(SEGMENT_SCHEMA).parquet(*(day for day in days if exists(self.spark, day)))
+
+        # A late line makes a whole day be read, but only the stored rows of its taxi and hour are shuffled.
+        hour = period_no("start_ts", HOUR).alias("hour")
+        touched = arrived.select("taxi_id", hour).distinct()
+        known = join_figures(stored.select("*", _start_date(), hour), touched, touched.columns)
+        unseen = arrived.distinct().join(known, arrived.columns, "left_anti")
+        partitioned_writer(unseen, "start_date").mode("append").parquet(table)
 
 
 class DailyRevenue(StreamJob):

@@ -103,11 +103,15 @@ def test_a_trip_that_cuts_a_corner_is_priced_along_the_road(spark, tmp_path):
     assert trips[9].road_km == trips[9].straight_km
 
 
-def test_road_matching_keeps_every_paid_trip(spark, odd_dir):
-    trips = road_matched_trip_distance(spark, odd_dir).collect()
-    paid = ask(odd_dir, "SELECT trip_id FROM trips WHERE is_full AND NOT too_fast")
-    assert_same_rows([(trip.trip_id,) for trip in trips], paid)
-    assert all(trip.straight_km <= trip.road_km < math.inf for trip in trips)
+def test_road_matching_keeps_every_paid_trip_and_charges_no_impossible_jump(spark, odd_dir):
+    driven = """
+        SELECT trip_id, sum(km) FILTER (NOT too_fast), count(*)
+        FROM trip_members WHERE is_full GROUP BY trip_id HAVING NOT bool_and(too_fast)
+    """
+    trips = sorted(road_matched_trip_distance(spark, odd_dir).collect())
+    for trip, (trip_id, km, segments) in zip(trips, sorted(ask(odd_dir, driven)), strict=True):
+        assert trip.trip_id == trip_id
+        assert km - 1e-9 <= trip.road_km <= 2 * km + 0.4 * segments
 
 
 def test_planted_anomalies_score_highest_and_are_explained(spark, tmp_path):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from farelane.operators.ordered import SLICE, sliced, track_order
 from farelane.operators.segments import feed_segments
-from farelane.operators.skew import broadcast_if_small
+from farelane.operators.skew import join_stored
 from farelane.plans.catalog import named_queries
 from tests.comparing import assert_matches_statement
 from tests.odd_tables import AIRPORT, Move, feed_frame, feed_rows, write_tables
@@ -53,8 +53,12 @@ def test_slices_stay_small_and_in_order_for_a_hot_taxi_and_for_copies(spark, lim
     assert max(map(slices.count, set(slices))) <= 100
 
 
-def test_only_small_tables_are_marked_for_broadcast(spark, limit_groups):
-    limit_groups(10)
-    small, large = spark.range(10), spark.range(11)
-    assert broadcast_if_small(small).sameSemantics(F.broadcast(small))
-    assert broadcast_if_small(large) is large
+def test_a_table_too_large_to_broadcast_is_joined_with_its_hot_key_spread(spark, limit_groups, use_settings):
+    limit_groups(50)
+    use_settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(-900, 100, numPartitions=20).select(F.greatest("id", F.lit(0)).alias("id"))
+    table = spark.range(51).withColumn("twice", F.col("id") * 2)
+    joined = join_stored(rows, table, ["id"], "left").withColumn("task", F.spark_partition_id()).collect()
+    expected = [(0, 0)] * 900 + [(key, 2 * key if key <= 50 else None) for key in range(100)]
+    assert sorted(row[:2] for row in joined) == expected
+    assert len({row.task for row in joined if row.id == 0}) == 3
