@@ -83,7 +83,8 @@ def _link_queues(pieces: DataFrame, *keys: str) -> DataFrame:
 
 def _link_crowded(pieces: DataFrame) -> Iterator[DataFrame]:
     limit = max_group_rows(pieces.sparkSession)
-    pieces = crowded_components(materialize(pieces.withColumn("segment_id", F.monotonically_increasing_id())))
+    numbered = materialize(pieces.withColumn("segment_id", F.monotonically_increasing_id()))
+    pieces = materialize(crowded_components(numbered))
     size, component = F.col("component_size"), F.col("component_id")
     total, largest = pieces.agg(F.count("*"), F.max(size)).first()
 
@@ -115,24 +116,27 @@ def _link_in_blocks(pieces: DataFrame, largest: int, limit: int) -> Iterator[Dat
 
 
 def _link_block(waiting: DataFrame, block_end: int, limit: int) -> DataFrame:
-    """Work off the heads before ``block_end``, together with the later pieces that might absorb them.
+    """Work off the places before ``block_end``. Returns their trips and the later pieces that may have grown.
 
-    If k heads start at a point, only the first k later pieces that end there can absorb any of them,
-    and likewise with start and end swapped. So a task gets at most three times the block.
+    The block is linked on its own first, since any absorber in it comes before all later ones. If k of
+    the heads that remain start at a point, only the first k later pieces that end there can absorb any
+    of them, and likewise with start and end swapped. So a task gets at most three times the block.
     """
 
     def link(pieces: pa.Table) -> pa.Table:
         return _absorb(pieces.sort_by("place"), int((pieces["place"].to_numpy() < block_end).sum()))
 
+    def linked(pieces: DataFrame) -> DataFrame:
+        return materialize(pieces.groupBy("component_id").applyInArrow(link, pieces.schema))
+
     place = F.col("place")
-    heads, later = waiting.where(place < block_end), waiting.where(place >= block_end)
+    heads, later = linked(waiting.where(place < block_end)), waiting.where(place >= block_end)
     spot = ["component_id", "lat", "lon", "is_start"]
     sought = segment_ends(heads).withColumn("is_start", ~F.col("is_start")).groupBy(*spot).count()
     offers = materialize(join_figures(segment_ends(later), sought, spot))
     ranked = fold_earlier(offers, Ordering(spot, ["place"], place / limit), ahead=sum_of(F.lit(1)))
     absorbers = ranked.where(F.col("ahead") < F.col("count")).select(*heads.columns).distinct()
-    together = heads.unionByName(absorbers)
-    return materialize(together.groupBy("component_id").applyInArrow(link, together.schema))
+    return linked(heads.unionByName(absorbers))
 
 
 def _absorb(queue: pa.Table, heads: int) -> pa.Table:

@@ -25,6 +25,8 @@ _BLOCK = ("_period", "_row", "_column")
 # Up to this many candidates in a block, comparing with all of them beats a further pass.
 _FEW_CANDIDATES = 256
 _KM_DECIMALS = 6
+
+# With the default group limit, inputs of up to 8 MB are joined without looking for crowded blocks.
 _UNMEASURED_BYTES_PER_ROW = 16
 
 
@@ -39,7 +41,7 @@ class Reach(NamedTuple):
 def join_nearby(events: DataFrame, others: DataFrame, reach: Reach, same: Sequence[str] = ()) -> DataFrame:
     """Each event with every ``other`` (a struct) within reach, limits included, and their ``km``.
 
-    Aggregate the result by event straight away: the matches are then never stored or shuffled.
+    Aggregate the result by event straight away, so that the matches themselves are never shuffled.
     """
     keys = [*same, *_BLOCK]
     targets = _in_own_block(others, reach).select(*keys, F.struct(*others.columns).alias("other"))

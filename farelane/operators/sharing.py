@@ -1,63 +1,77 @@
-"""Trips that could have shared a taxi, because they leave together for nearly the same place."""
+"""Trips that could have shared a taxi, because they leave together for nearly the same place.
+
+Trips with the same time and destination are compared as one weighted *spot*, so copies cost nothing.
+Matches between spots go straight into sums and minima of plain numbers and are never stored.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelane.functions.aggregates import record
 from farelane.operators.proximity import SPOT, Reach, join_nearby
 from farelane.operators.ranking import first_rows
 from farelane.operators.skew import join_figures
 from farelane.storage.scratch import materialize
 
+_TAXI_SPOT = [*SPOT, "taxi_id"]
+
 
 def sharing_partners(trips: DataFrame, km: float, seconds: int) -> DataFrame:
     """For each trip, how many trips of other taxis are within reach, and the one closest in time.
 
-    ``trips`` has ``line_id``, ``taxi_id``, the start time ``ts`` and the destination ``lat``, ``lon``.
-    Trips with the same time and destination are compared as one weighted *spot*. The partners of a
-    trip are then all trips around its spot, less those of its own taxi.
+    ``trips`` has ``line_id``, ``taxi_id``, the start time ``ts`` in whole seconds, and the
+    destination's ``lat`` and ``lon``.
     """
     reach = Reach(km, seconds, seconds)
     trips = materialize(trips)
     taxi_spots = materialize(
-        trips.groupBy(*SPOT, "taxi_id").agg(F.count("*").alias("trips"), F.min("line_id").alias("line_id"))
+        trips.groupBy(*_TAXI_SPOT).agg(F.count("*").alias("trips"), F.min("line_id").alias("line_id"))
     )
+    stand_ins = materialize(_stand_ins(taxi_spots))
+
+    # A trip's partners are all trips around its spot, less those of its own taxi.
     own = (
         join_nearby(taxi_spots, taxi_spots, reach, same=["taxi_id"])
-        .groupBy(*SPOT, "taxi_id")
+        .groupBy(*_TAXI_SPOT)
         .agg(F.sum("other.trips").alias("own_trips"))
     )
-    partner = F.when(F.col("taxi_id") == F.col("closest_taxi"), F.col("runner_up")).otherwise(F.col("closest"))
-    answers = own.join(_surroundings(taxi_spots, reach), list(SPOT)).select(
-        *SPOT, "taxi_id", (F.col("all_trips") - F.col("own_trips")).alias("partners"), partner.alias("partner")
-    )
-    return join_figures(trips, answers, [*SPOT, "taxi_id"], "left").select(
-        "line_id",
-        F.zeroifnull("partners").alias("partners"),
-        F.col("partner.line_id").alias("partner_line_id"),
-        "partner.seconds_apart",
-    )
+    counted = materialize(own.join(_surroundings(stand_ins, reach), list(SPOT)))
+    answers = counted.join(_closest_partners(counted, stand_ins, km), _TAXI_SPOT)
+    partners = F.zeroifnull(F.col("all_trips") - F.col("own_trips")).alias("partners")
+    answered = join_figures(trips, answers, _TAXI_SPOT, "left")
+    return answered.select("line_id", partners, "partner_line_id", "seconds_apart")
 
 
-def _surroundings(taxi_spots: DataFrame, reach: Reach) -> DataFrame:
-    """Per spot: ``all_trips`` around it, the ``closest`` in time, and the ``runner_up`` of another taxi."""
-    # A spot is stood in for by its two lowest lines of different taxis; the first carries its weight.
+def _stand_ins(taxi_spots: DataFrame) -> DataFrame:
+    """Each spot's two lowest lines of different taxis. The first carries the number of all its ``trips``."""
     weights = taxi_spots.groupBy(*SPOT).agg(F.sum("trips").alias("trips"), F.lit(1).alias("rank_no"))
-    lowest = first_rows(taxi_spots.drop("trips"), SPOT, ["line_id"], 2)
-    stand_ins = materialize(lowest.join(weights, [*SPOT, "rank_no"], "left"))
-    spots = stand_ins.where(F.col("rank_no") == 1).select(*SPOT)
+    return first_rows(taxi_spots.drop("trips"), SPOT, ["line_id"], 2).join(weights, [*SPOT, "rank_no"], "left")
+
 
+def _surroundings(stand_ins: DataFrame, reach: Reach) -> DataFrame:
+    """Per spot, ``all_trips`` around it and the ``seconds_apart`` to the next of another taxi.
+
+    That time is the same for all trips of a spot: if they are of several taxis, it is 0.
+    """
     apart = F.abs(F.unix_seconds("other.ts") - F.unix_seconds("ts"))
-    candidate = record(seconds_apart=apart, line_id=F.col("other.line_id"))
-    # The spot itself is a candidate, so the closest always starts at the very same time.
-    closest = (
-        join_nearby(spots, stand_ins, Reach(reach.km, 0, 0))
+    to_other_taxi = F.when(F.col("other.taxi_id") != F.col("taxi_id"), apart)
+    return (
+        join_nearby(stand_ins.where(F.col("rank_no") == 1), stand_ins, reach)
         .groupBy(*SPOT)
-        .agg(F.min(candidate).alias("closest"), F.min_by("other.taxi_id", candidate).alias("closest_taxi"))
+        .agg(F.sum("other.trips").alias("all_trips"), F.min(to_other_taxi).alias("seconds_apart"))
+    )
+
+
+def _closest_partners(counted: DataFrame, stand_ins: DataFrame, km: float) -> DataFrame:
+    """The lowest line of another taxi that starts exactly ``seconds_apart`` earlier or later."""
+    moments = [F.timestamp_seconds(F.unix_seconds("ts") + side * F.col("seconds_apart")) for side in (-1, 1)]
+    seekers = (
+        counted.where(F.isnotnull("seconds_apart"))
+        .withColumn("own_ts", F.col("ts"))
+        .withColumn("ts", F.explode(F.array_distinct(F.array(*moments))))
     )
-    rival = F.when(F.col("other.taxi_id") != F.col("closest_taxi"), candidate)
     return (
-        join_nearby(closest, stand_ins, reach)
-        .groupBy(*closest.columns)
-        .agg(F.sum("other.trips").alias("all_trips"), F.min(rival).alias("runner_up"))
+        join_nearby(seekers, stand_ins, Reach(km, 0, 0))
+        .where(F.col("other.taxi_id") != F.col("taxi_id"))
+        .groupBy(F.col("own_ts").alias("ts"), "lat", "lon", "taxi_id")
+        .agg(F.min("other.line_id").alias("partner_line_id"))
     )

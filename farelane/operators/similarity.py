@@ -9,7 +9,6 @@ has a look-alike gets one.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelane.functions.aggregates import record
 from farelane.operators.ranking import two_taxis
 from farelane.operators.skew import join_figures, join_stored
 from farelane.storage.scratch import materialize
@@ -26,7 +25,7 @@ def similar_routes(routes: DataFrame, threshold: float) -> DataFrame:
     routes = materialize(routes.select("trip_id", "taxi_id", F.sort_array("cells").alias("cells")))
     bucketed = routes.withColumn("bucket", F.explode(_minhash_buckets()))
     stand_ins = two_taxis(bucketed, ["bucket"], "trip_id").join(routes.select("trip_id", "cells"), "trip_id")
-    quick = materialize(_best_match(bucketed, materialize(stand_ins), threshold))
+    quick = materialize(_one_match(bucketed, materialize(stand_ins), threshold))
     left_over = routes.join(quick, "trip_id", "left_anti")
     return quick.unionByName(_exact_matches(left_over, routes, threshold))
 
@@ -49,7 +48,7 @@ def _exact_matches(seekers: DataFrame, routes: DataFrame, threshold: float) -> D
     keyed = keyed.withColumn("bucket", F.explode("rarest"))
     # No other taxi has a seeker's very cells, so one of the offers can search for all its copies.
     copies = ["cells", "taxi_id"]
-    found = _best_match(keyed.join(seekers, copies, "left_semi"), keyed, threshold)
+    found = _one_match(keyed.join(seekers, copies, "left_semi"), keyed, threshold)
     shared = found.join(offers, "trip_id").drop("trip_id")
     return seekers.join(shared, copies).select("trip_id", "similar_trip_id", "similarity")
 
@@ -62,18 +61,18 @@ def _rarest_cells(routes: DataFrame, threshold: float) -> DataFrame:
     return counted.groupBy("trip_id").agg(F.slice(by_rarity, 1, may_differ + 1).alias("rarest"))
 
 
-def _best_match(seekers: DataFrame, offers: DataFrame, threshold: float) -> DataFrame:
+def _one_match(seekers: DataFrame, offers: DataFrame, threshold: float) -> DataFrame:
     others = offers.select("bucket", F.struct("trip_id", "taxi_id", "cells").alias("other"))
     offered_cells = offers.agg(F.zeroifnull(F.sum(F.size("cells")))).first()[0]
     own_size, other_size = F.size("cells"), F.size("other.cells")
     shared = F.size(F.array_intersect("cells", "other.cells"))
-    match = record(similarity=shared / (own_size + other_size - shared), similar_trip_id=F.col("other.trip_id"))
+    other_id = F.col("other.trip_id")
     return (
         join_stored(seekers, others, ["bucket"], size=offered_cells)
         .where(F.col("taxi_id") != F.col("other.taxi_id"))
         .where(F.least(own_size, other_size) / F.greatest(own_size, other_size) >= threshold)
+        .withColumn("similarity", shared / (own_size + other_size - shared))
+        .where(F.col("similarity") >= threshold)
         .groupBy("trip_id")
-        .agg(F.max(match).alias("best"))
-        .where(F.col("best.similarity") >= threshold)
-        .select("trip_id", "best.similar_trip_id", "best.similarity")
+        .agg(F.min(other_id).alias("similar_trip_id"), F.min_by("similarity", other_id).alias("similarity"))
     )
