@@ -7,11 +7,12 @@ from dataclasses import fields
 from pyspark.sql import SparkSession
 
 from farelane.jobs import airport_revenue
-from farelane.jobs.distance_report import report_distances
-from farelane.jobs.loads import load_segment_files, load_trip_files
+from farelane.jobs.distance_report import check_ride_files, report_distances
+from farelane.jobs.loads import load_segment_files, load_trip_files, quarantine_segment_lines
 from farelane.plans.catalog import named_queries
 from farelane.rules import CHOICES, Rules
 from farelane.session import build_session
+from farelane.sources.text import read_lines
 from farelane.storage.outputs import require_apart, write_table
 from farelane.streaming.files import DailyRevenue, DistanceHistogram, SegmentIngest
 from farelane.streaming.monitors import AirportTraffic, LatestState, SpeedAlerts
@@ -29,6 +30,18 @@ STREAMS = {
 }
 
 
+def check_rides(spark: SparkSession, rides_path: str, findings_path: str) -> None:
+    """Write a table of the faults of each ride file, and whether the distance job would get through it."""
+    require_apart(spark, rides_path, findings_path)
+    write_table(check_ride_files(read_lines(spark, rides_path)), findings_path)
+
+
+def quarantine_segments(spark: SparkSession, segments_path: str, lines_path: str, counts_path: str) -> None:
+    """Write the invalid lines of segment files, and their counts per file and reason."""
+    require_apart(spark, segments_path, lines_path, counts_path)
+    quarantine_segment_lines(read_lines(spark, segments_path), lines_path, counts_path)
+
+
 def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None) -> None:
     """Run a named query over a folder of tables, and show its first rows or write all as Parquet."""
     query = named_queries()[name]
@@ -75,6 +88,8 @@ def build_parser() -> argparse.ArgumentParser:
         stage.add_argument("--split-dates", action="store_true", help="let a very large date span several files")
 
     command("distance-distribution", report_distances, "rides_path", "histogram_path")
+    command("check-rides", check_rides, "rides_path", "findings_path")
+    command("quarantine-segments", quarantine_segments, "segments_path", "lines_path", "counts_path")
     command("load-segments", load_segment_files, "folder", "table_path", "ledger_path")
     command("load-trips", load_trip_files, "folder", "table_path")
 

@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The mean radius of the Earth.
 EARTH_RADIUS_KM = 6371.009
 
 

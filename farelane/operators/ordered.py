@@ -96,7 +96,7 @@ def _cut_by_range(rows: DataFrame, ordering: Ordering, crowded: DataFrame, limit
 def is_slice_edge(ordering: Ordering) -> Column:
     """The row is the first or the last of its slice."""
     window = ordering.within_slice()
-    return F.lag(SLICE).over(window).isNull() | F.lead(SLICE).over(window).isNull()
+    return (F.row_number().over(window) == 1) | F.lead(SLICE).over(window).isNull()
 
 
 def lane(is_edge: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from farelane.functions.aggregates import record
-from farelane.operators.ordered import SLICE, Ordering, is_slice_edge, lane, sliced
+from farelane.operators.ordered import SLICE, Ordering, bounded_slices, is_slice_edge, lane, sliced
 
 # Tells whether a row goes on from the one before, given a function that reads that one's columns.
 # It may read only this row's ``first`` columns and the previous row's ``last`` columns.
@@ -37,7 +37,7 @@ def concatenated(name: str) -> Column:
 
 def merge_runs(rows: DataFrame, ordering: Ordering, continues: Continues, merges: Merges) -> DataFrame:
     """One row per run, with its keys and its merged columns."""
-    fragments = _joined_fragments(rows, ordering, continues, merges)
+    fragments = _joined_fragments(sliced(rows, ordering), ordering, continues, merges)
     merged = [merge(name).alias(name) for name, merge in merges.items()]
     return fragments.groupBy(*ordering.keys, "_lane", "_run").agg(*merged).drop("_lane", "_run")
 
@@ -53,8 +53,8 @@ def run_members(
     def gathered(name: str) -> Column:
         return F.collect_list(record(place=F.col("_place"), member=F.col(name)))
 
-    rows = rows.withColumn("_members", member)
-    fragments = _joined_fragments(rows, ordering, continues, {**merges, "_members": gathered})
+    slices = bounded_slices(rows.withColumn("_members", member), ordering)
+    fragments = _joined_fragments(slices, ordering, continues, {**merges, "_members": gathered})
     run = Window.partitionBy(*ordering.keys, "_lane", "_run").orderBy("_place")
     whole = run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     earlier = F.zeroifnull(F.sum(F.size("_members")).over(run.rowsBetween(Window.unboundedPreceding, -1)))
@@ -68,11 +68,9 @@ def run_members(
     return described.select("*", F.inline("_members")).select(*ordering.keys, *merges, "member", numbered)
 
 
-def _joined_fragments(
-    rows: DataFrame, ordering: Ordering, continues: Continues, merges: Merges
-) -> DataFrame:
+def _joined_fragments(slices: DataFrame, ordering: Ordering, continues: Continues, merges: Merges) -> DataFrame:
     """One row per run and slice. Those with equal keys, ``_lane`` and ``_run`` form one run."""
-    rows = sliced(rows, ordering).withColumn("_edge", is_slice_edge(ordering))
+    rows = slices.withColumn("_edge", is_slice_edge(ordering))
     fragments = (
         _number_runs(rows, ordering.within_slice(), continues)
         .groupBy(*ordering.keys, SLICE, "_run")

@@ -86,7 +86,7 @@ def similar_airport_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each airport trip, another taxi's airport trip through nearly the same cells, if there is one."""
 
     def united(name: str) -> Column:
-        return F.array_distinct(F.flatten(F.collect_list(name)))
+        return F.array_distinct(F.flatten(F.collect_set(name)))
 
     ends = F.array(cell_id(point("start_")), cell_id(point("end_")))
     trips = full_trips(load_segments(spark, data_dir).withColumn("cells", ends), also={"cells": united})

@@ -13,7 +13,10 @@ class Rules:
     """Where the airport is, which speed is impossible and how a trip is priced.
 
     Attributes:
+        airport_lat, airport_lon: the centre of the airport, in degrees.
         airport_radius_deg: how close counts as at the airport; 1/111 degree is about a kilometre.
+        max_kmh: the highest believable speed.
+        flag_drop, per_km: the price of starting a trip, and of each kilometre.
         fast_rule: a trip is too fast when ``all`` of its segments are, or when ``any`` is.
         near_rule: a segment is near the airport when the infinite ``line`` through its ends comes
             within the radius, or only when the ``stretch`` between its ends does.

@@ -131,6 +131,16 @@ def test_an_invalid_ride_fails_the_distance_job_and_keeps_the_earlier_histogram(
     assert sorted(lines_in(histogram)) == written
 
 
+def test_faulty_files_are_reported_by_name(spark, tmp_path, segment_file):
+    run("check-rides", write_file(tmp_path / "july.trips", [GOOD_RIDE, GOOD_RIDE, ""]), tmp_path / "findings")
+    run("quarantine-segments", segment_file, tmp_path / "lines", tmp_path / "counts")
+    assert rows_of(spark.read.parquet(str(tmp_path / "findings"))) == [("july.trips", 3, 1, 1, 0, 0, 0, False)]
+    assert sorted(rows_of(spark.read.parquet(str(tmp_path / "lines")))) == [
+        ("march.segments", "", "blank"),
+        ("march.segments", "noise", "too_few_fields"),
+    ]
+
+
 def test_an_output_never_replaces_the_input_or_other_files(tmp_path):
     rides = write_file(tmp_path / "rides" / "part-00000", [GOOD_RIDE])
     notes = write_file(tmp_path / "home" / "notes.txt", ["keep me"])

@@ -1,3 +1,5 @@
+"""Column expressions on hand-worked values."""
+
 import math
 from datetime import date, datetime
 
@@ -88,6 +90,7 @@ def test_the_calendar_is_utc(spark):
     assert_gives(spark, "ts timestamp", cases, *(part("ts") for part in parts))
 
 
+# The malformed fields are made up for the test.
 @pytest.mark.parametrize(
     ("field", "readable", "unreadable"),
     [

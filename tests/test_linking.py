@@ -1,3 +1,5 @@
+"""The queue rule against hand-worked tracks and a brute-force queue."""
+
 from collections import defaultdict
 from random import Random
 
@@ -58,6 +60,15 @@ def test_too_fast_rule(spark, make_trips, fast_rule, mixed_is_too_fast):
     assert_same_rows(trips, [(1, False), (2, mixed_is_too_fast), (3, True)])
 
 
+def test_the_two_rules_agree_on_shuffled_tracks_that_never_revisit_a_point(spark):
+    random = Random(7)
+    tracks = [drive(taxi_id, *((37.6 + random.random(), -122.4) for _ in range(200))) for taxi_id in range(5)]
+    moves = [move._replace(end_status=random.choice("EMMM")) for track in tracks for move in track]
+    segments = feed_segments(feed_frame(spark, random.sample(moves, 950))).repartition(7)
+    columns = ["taxi_id", "is_full", "start_ts", "end_ts", *COORDINATES, "segments", "hours", "path_km", "too_fast"]
+    assert_same_rows(link_trips(segments).select(*columns), chain_trips(segments).select(*columns))
+
+
 def test_linked_trips_of_the_feed(spark, odd_dir):
     assert_links_like_brute_force(spark, odd_dir)
 

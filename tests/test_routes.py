@@ -1,3 +1,5 @@
+"""Route simplification, look-alike routes, road matching and anomaly scores."""
+
 import math
 from collections import defaultdict
 from random import Random

@@ -1,4 +1,4 @@
-"""Streams write results while they run, and carry unfinished ones across a stop."""
+"""Streams write results while they run, and carry unfinished ones across a stop. All rows are made up."""
 
 from itertools import count
 

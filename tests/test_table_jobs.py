@@ -1,4 +1,4 @@
-"""Jobs that keep tables: they can be repeated, resumed and fed in any order."""
+"""Jobs that keep tables: they can be repeated, resumed and fed in any order. All rows are made up."""
 
 from datetime import date
 
