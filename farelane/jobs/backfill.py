@@ -1,5 +1,7 @@
 """Airport revenue per file of the trip archive, in a run that can stop and resume."""
 
+from itertools import count, islice
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,8 +9,8 @@ from farelane.functions.aggregates import sum_if
 from farelane.functions.flags import fare, is_airport_trip
 from farelane.rules import STANDARD, Rules
 from farelane.sources.trip_files import is_valid_trip, split_trips
-from farelane.storage.outputs import read_table
 from farelane.storage.scratch import materialize, scratch_scope
+from farelane.storage.versioned import VersionedTable
 
 RESULT_SCHEMA = "file_name string, line_count bigint, dropped bigint, trip_count bigint, revenue double"
 
@@ -41,14 +43,13 @@ def backfill_revenue(
     A file's row is its mark of being finished, so the two cannot disagree. A stop loses at most the
     step under way. ``max_steps`` ends the run early, for example to fit a nightly window.
     """
+    results = VersionedTable(lines.sparkSession, results_path, RESULT_SCHEMA)
     names = materialize(lines.select("file_name").distinct())
-    steps = 0
-    while True:
-        results = read_table(lines.sparkSession, results_path, RESULT_SCHEMA)
-        unfinished = names.join(results, "file_name", "left_anti").orderBy("file_name")
-        step = [] if steps == max_steps else [row.file_name for row in unfinished.take(files_per_step)]
-        if not step:
-            return results
-        revenue = revenue_per_file(lines.where(F.col("file_name").isin(step)), rules)
-        revenue.write.mode("append").parquet(results_path)
-        steps += 1
+    for _ in islice(count(), max_steps):
+        unfinished = names.join(results.read(), "file_name", "left_anti").orderBy("file_name")
+        step = [row.file_name for row in unfinished.take(files_per_step)]
+        if step:
+            results.append(revenue_per_file(lines.where(F.col("file_name").isin(step)), rules))
+        if len(step) < files_per_step:
+            break
+    return results.read()

@@ -38,11 +38,10 @@ class TripTable:
         self.segments.append(fresh, batch)
 
         restarts = self._restart_points(fresh)
-        taxis = restarts.count()
 
         def marked(pieces: DataFrame) -> DataFrame:
             is_past_restart = F.isnull("restart") | (F.struct(*PIECE_ORDER) >= F.col("restart"))
-            joined = join_stored(pieces, restarts, ["taxi_id"], "left", size=taxis)
+            joined = join_stored(pieces, restarts, ["taxi_id"], "left")
             return joined.withColumn("is_reopened", F.isnotnull("earliest") & is_past_restart)
 
         covered = F.explode(F.sequence("start_date", utc_date("last_start_ts"))).alias("date")

@@ -1,10 +1,6 @@
-"""Exact quantiles per group, without sorting or collecting any group.
+"""Quantiles per group, without sorting or collecting any group."""
 
-A first pass counts each group's values in narrow buckets, which tells the bucket that holds each
-wanted rank. A second pass shuffles only the distinct values of those buckets.
-"""
-
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from fractions import Fraction
 from functools import reduce
 from operator import or_
@@ -19,6 +15,9 @@ from farelane.storage.scratch import materialize
 
 MEDIAN = 0.5
 
+_SKETCH_POINTS = 1000
+_SKETCH_PORTIONS = 256
+
 
 def log_scale(value: Column) -> Column:
     """Buckets about 1.5% wide. All doubles together fall in fewer than 100,000 of them."""
@@ -35,6 +34,9 @@ def exact_quantiles(
 ) -> DataFrame:
     """For each group its count ``n`` and, per named share p, the value at ascending rank ceil(p * n).
 
+    A first pass counts each group's values in narrow buckets, which tells the bucket that holds each
+    wanted rank. A second pass shuffles only the distinct values of those buckets.
+
     Args:
         rows: read twice. Rows without a value are ignored.
         keys: never null; wrap a key that can be in a struct.
@@ -80,6 +82,33 @@ def exact_quantiles(
     )
 
 
+def approximate_quantiles(rows: DataFrame, keys: Sequence[str], value: str, shares: Sequence[float]) -> DataFrame:
+    """For each group its count ``n`` and the array ``quantiles``, in one pass and within 0.2% of their ranks.
+
+    A single sketch would be merged by one task from every input split. So each group is sketched in
+    several portions, and evenly spaced values of each, weighted by its size, are then combined.
+    """
+    evenly_spaced = _constants((step + 0.5) / _SKETCH_POINTS for step in range(_SKETCH_POINTS))
+    portions = (
+        rows.withColumn("_portion", F.spark_partition_id() % _SKETCH_PORTIONS)
+        .groupBy(*keys, "_portion")
+        .agg(F.count(value).alias("size"), F.percentile_approx(value, evenly_spaced, _SKETCH_POINTS).alias("points"))
+    )
+    return (
+        portions.select(*keys, "size", F.posexplode("points").alias("step", "point"))
+        .groupBy(*keys)
+        .agg(
+            F.sum(F.when(F.col("step") == 0, F.col("size"))).alias("n"),
+            F.sort_array(F.percentile("point", _constants(shares), F.col("size"))).alias("quantiles"),
+        )
+    )
+
+
+def _constants(numbers: Iterable[float]) -> Column:
+    """An array literal, built in one call to the JVM instead of one per element."""
+    return F.expr(f"array({', '.join(f'{number}D' for number in numbers)})")
+
+
 def _holds_rank(share: float) -> Column:
     """The ``count`` values after the first ``_below`` include the share's rank, in whole numbers."""
     exact = Fraction(str(share))

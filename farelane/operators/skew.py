@@ -43,9 +43,15 @@ def split_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Data
     return rows.join(crowded, list(keys), "left_anti"), rows.join(crowded, list(keys), "left_semi")
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a stored table is within the row limit for broadcasts. Very small files need no count."""
+    limit = max_broadcast_rows(table.sparkSession)
+    return input_bytes(table) <= limit or table.count() <= limit
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a stored table for broadcast if its row count allows; a larger one is joined by shuffle."""
-    return F.broadcast(table) if table.count() <= max_broadcast_rows(table.sparkSession) else table
+    """Mark a stored table for broadcast if it fits; a larger one is joined by shuffle."""
+    return F.broadcast(table) if fits_broadcast(table) else table
 
 
 def join_figures(rows: DataFrame, figures: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -58,9 +64,11 @@ def join_stored(
 ) -> DataFrame:
     """Inner or left join of rows whose keys may be hot with a stored table that has few rows per key.
 
-    The table is broadcast if its ``size``, by default its row count, allows. If not, hot keys are salted.
+    The table is broadcast if it fits, and if not, hot keys are salted. A caller that knows the row count,
+    or whose rows hold arrays, gives the number of rows or elements as ``size``.
     """
-    if (table.count() if size is None else size) <= max_broadcast_rows(rows.sparkSession):
+    fits = fits_broadcast(table) if size is None else size <= max_broadcast_rows(rows.sparkSession)
+    if fits:
         return rows.join(F.broadcast(table), list(keys), how)
     # Unlike a random salt this one is the same when a task is rerun, and unlike a hash it parts equal rows.
     return salted_join(rows, table, keys, how, max_group_rows(rows.sparkSession), F.spark_partition_id())

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from farelane.functions.geometry import great_circle_km, on_globe, point
 from farelane.jobs.distance_report import report_distances
 from farelane.operators.distance import coarsen, drift_between_files
-from farelane.operators.quantiles import exact_quantiles
+from farelane.operators.quantiles import approximate_quantiles, exact_quantiles
 from farelane.sources.replay import restored_files
 from farelane.sources.report_files import read_histogram
 from farelane.sources.tables import load_rides
@@ -18,9 +18,6 @@ QUANTILES = {"p25_km": 0.25, "p50_km": 0.5, "p75_km": 0.75, "p90_km": 0.9, "p99_
 BANDS_FROM_KM = (0, 1, 10, 100, 1000)
 NOTABLE_ERROR_KM = 0.001
 
-# An estimated percentile is off by at most one in this many of the group's rides.
-PERCENTILE_ACCURACY = 2000
-
 
 def distance_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written histogram of the ride files, with its distances rounded to the millimetre."""
@@ -57,22 +54,18 @@ def distance_histogram_binned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quantiles, mean and maximum of ride distance per file, and overall under a null name."""
-    rides = materialize(load_rides(spark, data_dir).select("file_name", "km"))
-    scoped = rides.withColumn("file_name", F.explode(F.array("file_name", F.lit(None))))
-    scopes = scoped.withColumn("scope", F.struct("file_name"))
+    rides = _per_file_and_overall(materialize(load_rides(spark, data_dir).select("file_name", "km")))
+    scopes = rides.withColumn("scope", F.struct("file_name"))
     figures = exact_quantiles(scopes, ["scope"], "km", {**QUANTILES, "max_km": 1}, also={"km": F.sum})
     return figures.select("scope.file_name", "n", (F.col("km") / F.col("n")).alias("mean_km"), *QUANTILES, "max_km")
 
 
 def approx_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every percentile of ride distance per file and overall, estimated in one pass."""
-    shares = [percent / 100 for percent in range(1, 100)]
-    percentiles = F.percentile_approx("km", shares, PERCENTILE_ACCURACY).alias("percentiles")
+    rides, shares = _per_file_and_overall(load_rides(spark, data_dir)), [percent / 100 for percent in range(1, 100)]
     return (
-        load_rides(spark, data_dir)
-        .rollup("file_name")
-        .agg(F.count("*").alias("n"), percentiles)
-        .select("file_name", "n", F.posexplode("percentiles").alias("index", "distance_km"))
+        approximate_quantiles(rides, ["file_name"], "km", shares)
+        .select("file_name", "n", F.posexplode("quantiles").alias("index", "distance_km"))
         .select("file_name", (F.col("index") + 1).alias("percent_no"), "n", "distance_km")
     )
 
@@ -98,3 +91,7 @@ def distance_formula_error(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(F.abs(km - F.col("arc_km")) > NOTABLE_ERROR_KM).alias("off_rides"),
         )
     )
+
+
+def _per_file_and_overall(rides: DataFrame) -> DataFrame:
+    return rides.withColumn("file_name", F.explode(F.array("file_name", F.lit(None))))

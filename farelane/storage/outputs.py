@@ -19,18 +19,12 @@ def require_apart(spark: SparkSession, *paths: str) -> None:
             raise ValueError(f"the paths of a job must not overlap: {outer} and {inner}")
 
 
-def partitioned_writer(rows: DataFrame, partition_by: str | None) -> DataFrameWriter:
-    """A writer that gathers each partition into few files, yet spreads a large one over tasks."""
-    if partition_by is None:
-        return rows.write
-    return rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
-
-
 def _replacing_writer(rows: DataFrame, path: str, partition_by: str | None) -> DataFrameWriter:
     for name in files.list_names(rows.sparkSession, path):
         if not _SPARK_OUTPUT.fullmatch(name):
             raise FileExistsError(f"{path} holds {name!r}, which is not the output of an earlier run")
-    writer = partitioned_writer(rows, partition_by)
+    # Rebalancing gathers each partition into few files, yet spreads a large one over several tasks.
+    writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else rows.write
     return writer.mode("overwrite").option("partitionOverwriteMode", "static")
 
 

@@ -1,8 +1,12 @@
 """A partitioned Parquet table that can be updated without ever being half written.
 
-Overwriting partitions in place destroys the old rows before the new ones are safe. Here an update
-writes its partitions to a new folder and then publishes a small manifest that names the current
-folders of every partition. A job that stops earlier leaves the table as it was.
+Overwriting partitions in place destroys the old rows before the new ones are safe, and appending can
+pick up the leftovers of a killed run. Here each update goes to a new folder, and then publishes a
+small manifest that names the current folders of every partition. A job that stops earlier leaves the
+table as it was.
+
+    <path>/data/update=<version>-<random>/<column>=<value>/part-*.parquet
+    <path>/versions/<version>.json
 """
 
 import json
@@ -42,18 +46,21 @@ class VersionedTable:
         return batch in self._manifest()["batches"]
 
     def partitions(self) -> set[str]:
-        """The partitions that hold rows."""
+        """The partitions that have been written."""
         return set(self._manifest()["partitions"])
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the given ones."""
         folders = [
-            f"{self.path}/{folder}"
+            f"{self._data}/{folder}"
             for value, held in self._manifest()["partitions"].items()
             if partitions is None or value in partitions
             for folder in held
         ]
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        reader = self.spark.read.schema(self.schema)
+        if folders:
+            reader = reader.option("basePath", self._data)
+        return reader.parquet(*folders).select(*self._columns)
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add rows and keep all stored ones."""
@@ -61,9 +68,8 @@ class VersionedTable:
 
     def upsert(self, rows: DataFrame, key: str) -> None:
         """Add rows in place of the stored ones with the same key. Reads them once and rewrites the table."""
-        stored = self.read()
-        both = stored.withColumn("_is_new", F.lit(False)).unionByName(rows.withColumn("_is_new", F.lit(True)))
-        latest = both.groupBy(key).agg(F.max_by(F.struct(*stored.columns), "_is_new").alias("row"))
+        both = self.read().withColumn("_is_new", F.lit(False)).unionByName(rows.withColumn("_is_new", F.lit(True)))
+        latest = both.groupBy(key).agg(F.max_by(F.struct(*self._columns), "_is_new").alias("row"))
         self.replace(self.partitions(), latest.select("row.*"))
 
     def replace(
@@ -77,16 +83,15 @@ class VersionedTable:
         if batch in manifest["batches"]:
             return
         version = manifest["version"] + 1
-        update = f"{version}-{uuid.uuid4().hex[:12]}"
-        current = {
-            value: held for value, held in manifest["partitions"].items() if value not in partitions
-        }
-        for value, folder in self._write(rows, kept, f"data/{update}").items():
+        update = f"update={version}-{uuid.uuid4().hex[:12]}"
+        self._write(rows, kept, update)
+
+        current = {value: held for value, held in manifest["partitions"].items() if value not in partitions}
+        for value, folder in self._folders_of(update).items():
             current.setdefault(value, []).append(folder)
         batches = manifest["batches"] + ([] if batch is None else [batch])
         draft = f"{self.path}/versions/{update}.draft"
-        content = {"version": version, "partitions": current, "batches": batches}
-        files.write_text(self.spark, draft, json.dumps(content))
+        files.write_text(self.spark, draft, json.dumps({"version": version, "partitions": current, "batches": batches}))
         files.publish(self.spark, draft, self._manifest_path(version))
 
     def compact(self, partitions: Collection[str]) -> None:
@@ -94,32 +99,37 @@ class VersionedTable:
         self.replace(partitions, self.read(partitions))
 
     def superseded_folders(self) -> list[str]:
-        """Data folders that the current version does not use, for a retention policy to clear."""
+        """Data folders that the current version does not use, for a retention policy to clear between updates."""
         used = {folder for held in self._manifest()["partitions"].values() for folder in held}
         return [
-            f"{self.path}/{folder}"
-            for update in files.list_names(self.spark, f"{self.path}/data")
-            for folder in self._partition_folders(f"data/{update}").values()
+            f"{self._data}/{folder}"
+            for update in files.list_names(self.spark, self._data)
+            for folder in self._folders_of(update).values()
             if folder not in used
         ]
 
-    def _write(self, rows: DataFrame, kept: DataFrame | None, folder: str) -> dict[str, str]:
-        columns = StructType.fromDDL(self.schema).names
-        rows = rows.select(*columns)
-        if self.partition_by:
-            rows = rows.hint("rebalance", self.partition_by)
+    @property
+    def _data(self) -> str:
+        return f"{self.path}/data"
+
+    @property
+    def _columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
+
+    def _write(self, rows: DataFrame, kept: DataFrame | None, update: str) -> None:
+        layout = [self.partition_by] if self.partition_by else []
+        rows = rows.select(*self._columns)
+        if layout:
+            rows = rows.hint("rebalance", *layout)
         if kept is not None:
-            rows = rows.union(kept.select(*columns))
-        partition = F.col(self.partition_by) if self.partition_by else F.lit("all")
-        rows.withColumn("partition", partition).write.partitionBy("partition").parquet(f"{self.path}/{folder}")
-        return self._partition_folders(folder)
-
-    def _partition_folders(self, folder: str) -> dict[str, str]:
-        return {
-            name.removeprefix("partition="): f"{folder}/{name}"
-            for name in files.list_names(self.spark, f"{self.path}/{folder}")
-            if name.startswith("partition=")
-        }
+            rows = rows.union(kept.select(*self._columns))
+        rows.write.partitionBy(*layout).parquet(f"{self._data}/{update}")
+
+    def _folders_of(self, update: str) -> dict[str, str]:
+        if self.partition_by is None:
+            return {"all": update}
+        prefix, names = f"{self.partition_by}=", files.list_names(self.spark, f"{self._data}/{update}")
+        return {name.removeprefix(prefix): f"{update}/{name}" for name in names if name.startswith(prefix)}
 
     def _manifest(self) -> dict:
         """The latest manifest. It is found by bisection, since a stream publishes too many to list."""

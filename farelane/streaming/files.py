@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -13,8 +13,6 @@ from farelane.sources.ride_files import parse_rides, reject_rides
 from farelane.sources.segment_files import SEGMENT_LAYOUT, SEGMENT_SCHEMA, parse_segments, reject_segments
 from farelane.sources.text import stream_lines
 from farelane.sources.trip_files import parse_trips
-from farelane.storage.files import exists
-from farelane.storage.outputs import partitioned_writer
 from farelane.storage.scratch import materialize, scratch_scope
 from farelane.storage.versioned import VersionedTable, partition_values
 from farelane.streaming.base import StreamJob, upsert_into
@@ -22,10 +20,6 @@ from farelane.streaming.base import StreamJob, upsert_into
 BINS_PER_KM = 10
 
 
-def _start_date() -> Column:
-    return utc_date("start_ts").alias("start_date")
-
-
 class SegmentIngest(StreamJob):
     """Appends the distinct valid lines of segment files to a table by day, and quarantines the rest.
 
@@ -36,31 +30,34 @@ class SegmentIngest(StreamJob):
 
     def writers(self) -> Mapping[str, DataStreamWriter]:
         lines = stream_lines(self.spark, self.landing)
-        segments = parse_segments(lines).select(*SEGMENT_LAYOUT, _start_date())
+        segments = parse_segments(lines).select(*SEGMENT_LAYOUT, utc_date("start_ts").alias("start_date"))
         return {
             "segments": segments.writeStream.foreachBatch(self._append_unseen),
             "quarantine": self.append_to("quarantine", reject_segments(lines)),
         }
 
     def read(self) -> DataFrame:
-        return self.stored("segments", f"{SEGMENT_SCHEMA}, start_date date")
+        return self.table.read()
 
     def quarantine(self) -> DataFrame:
         """The invalid lines so far."""
         return self.stored("quarantine", "file_name string, raw_line string, reason string")
 
+    @property
+    def table(self) -> VersionedTable:
+        """The table that the job keeps."""
+        return VersionedTable(self.spark, f"{self.output}/segments", f"{SEGMENT_SCHEMA}, start_date date", "start_date")
+
     @scratch_scope()
     def _append_unseen(self, batch: DataFrame, _batch_id: int) -> None:
-        arrived, table = materialize(batch), f"{self.output}/segments"
-        days = [f"{table}/start_date={date}" for date in partition_values(arrived, "start_date")]
-        stored = self.spark.read.schema(SEGMENT_SCHEMA).parquet(*(day for day in days if exists(self.spark, day)))
+        arrived = materialize(batch)
+        stored = self.table.read(partition_values(arrived, "start_date"))
 
         # A late line makes a whole day be read, but only the stored rows of its taxi and hour are shuffled.
         hour = period_no("start_ts", HOUR).alias("hour")
         touched = arrived.select("taxi_id", hour).distinct()
-        known = join_figures(stored.select("*", _start_date(), hour), touched, touched.columns)
-        unseen = arrived.distinct().join(known, arrived.columns, "left_anti")
-        partitioned_writer(unseen, "start_date").mode("append").parquet(table)
+        known = join_figures(stored.select("*", hour), touched, touched.columns)
+        self.table.append(arrived.distinct().join(known, arrived.columns, "left_anti"))
 
 
 class DailyRevenue(StreamJob):
@@ -68,12 +65,14 @@ class DailyRevenue(StreamJob):
 
     def writers(self) -> Mapping[str, DataStreamWriter]:
         days = daily_revenue(parse_trips(stream_lines(self.spark, self.landing)), self.rules)
-        return {"days": upsert_into(self._table(), "trip_date", days)}
+        return {"days": upsert_into(self.table, "trip_date", days)}
 
     def read(self) -> DataFrame:
-        return self._table().read()
+        return self.table.read()
 
-    def _table(self) -> VersionedTable:
+    @property
+    def table(self) -> VersionedTable:
+        """The table that the job keeps."""
         return VersionedTable(self.spark, f"{self.output}/days", DAILY_SCHEMA)
 
 
@@ -84,16 +83,18 @@ class DistanceHistogram(StreamJob):
         lines = stream_lines(self.spark, self.landing)
         by_bin = parse_rides(lines).groupBy(F.floor(F.col("km") * BINS_PER_KM).alias("bin_no"))
         return {
-            "bins": upsert_into(self._table(), "bin_no", by_bin.agg(F.count("*").alias("n"))),
+            "bins": upsert_into(self.table, "bin_no", by_bin.agg(F.count("*").alias("n"))),
             "quarantine": self.append_to("quarantine", reject_rides(lines)),
         }
 
     def read(self) -> DataFrame:
-        return self._table().read()
+        return self.table.read()
 
     def quarantine(self) -> DataFrame:
         """The invalid lines so far."""
         return self.stored("quarantine", "file_name string, raw_line string")
 
-    def _table(self) -> VersionedTable:
+    @property
+    def table(self) -> VersionedTable:
+        """The table that the job keeps."""
         return VersionedTable(self.spark, f"{self.output}/bins", "bin_no bigint, n bigint")

@@ -35,12 +35,14 @@ class LatestState(StreamJob):
             .agg(F.max(sighting).alias("latest"), F.count("*").alias("segments"))
             .select("taxi_id", "latest.*", at_airport(point("latest."), self.rules).alias("at_airport"), "segments")
         )
-        return {"taxis": upsert_into(self._table(), "taxi_id", taxis)}
+        return {"taxis": upsert_into(self.table, "taxi_id", taxis)}
 
     def read(self) -> DataFrame:
-        return self._table().read()
+        return self.table.read()
 
-    def _table(self) -> VersionedTable:
+    @property
+    def table(self) -> VersionedTable:
+        """The table that the job keeps."""
         schema = (
             "taxi_id bigint, segment_id bigint, seen_at timestamp, lat double, lon double, "
             "is_full boolean, at_airport boolean, segments bigint"

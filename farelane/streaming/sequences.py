@@ -44,8 +44,8 @@ class LiveTrips(StreamJob):
 
     def read(self) -> DataFrame:
         """The finished trips and, as far as they are known, the open ones. Too fast trips have no fare."""
-        stored = self._table().read()
-        under_way = chain_pieces(self._table().read([OPEN]), self.rules)
+        stored = self.table.read()
+        under_way = chain_pieces(self.table.read([OPEN]), self.rules)
         finished = stored.where(F.col("shelf") != OPEN).drop("shelf").withColumn("straight_km", straight_km())
         trips = finished.union(under_way.select(*finished.columns))
         return trips.withColumn("fare", F.when(~F.col("too_fast"), fare(self.rules)))
@@ -56,7 +56,7 @@ class LiveTrips(StreamJob):
 
     @scratch_scope()
     def _advance(self, batch: DataFrame, batch_id: int) -> None:
-        waiting = self._table().read([OPEN]).drop("shelf")
+        waiting = self.table.read([OPEN]).drop("shelf")
         arrived = as_pieces(feed_segments(batch, self.rules).where(F.col("is_full") & is_on_time("start_ts")))
         pieces = waiting.union(arrived.select(*waiting.columns))
         is_settled = (F.col("start_ts") < settled_before(batch)).eqNullSafe(True)
@@ -67,9 +67,11 @@ class LiveTrips(StreamJob):
         marked = trips.join(latest.drop("taxi_id"), F.col("trip_id") == F.col("latest_id"), "left")
         shelved = marked.withColumn("shelf", _shelf(F.isnull("latest_id"), "start_ts")).drop("latest_id")
         unsettled = pieces.where(~is_settled).withColumn("shelf", F.lit(OPEN))
-        self._table().replace([OPEN], shelved.unionByName(unsettled), str(batch_id))
+        self.table.replace([OPEN], shelved.unionByName(unsettled), str(batch_id))
 
-    def _table(self) -> VersionedTable:
+    @property
+    def table(self) -> VersionedTable:
+        """The table that the job keeps."""
         return VersionedTable(self.spark, f"{self.output}/trips", f"{PIECE_SCHEMA}, shelf string", "shelf")
 
 
@@ -81,7 +83,7 @@ class AirportTurnarounds(StreamJob):
 
     def read(self) -> DataFrame:
         """Every drop-off so far. One that is still open shows its best match up to now."""
-        dropoffs = self._table().read().where(~F.col("is_pickup"))
+        dropoffs = self.table.read().where(~F.col("is_pickup"))
         return dropoffs.select(
             F.col("segment_id").alias("dropoff_id"),
             "taxi_id",
@@ -94,7 +96,7 @@ class AirportTurnarounds(StreamJob):
     def _advance(self, batch: DataFrame, batch_id: int) -> None:
         columns = ["segment_id", "taxi_id", "end_ts", "is_pickup"]
         there = feed_segments(batch, self.rules).where(at_airport(point("end_"), self.rules) & is_on_time("end_ts"))
-        events = self._table().read([OPEN]).select(*columns).union(meter_events(there).select(*columns))
+        events = self.table.read([OPEN]).select(*columns).union(meter_events(there).select(*columns))
         horizon = settled_before(batch)
 
         deadline = F.col("end_ts") + F.make_dt_interval(secs=F.lit(MAX_TURNAROUND_SECONDS))
@@ -105,9 +107,11 @@ class AirportTurnarounds(StreamJob):
         # A settled pickup has decided every drop-off that it could ever match.
         is_spent = (F.col("end_ts") < horizon).eqNullSafe(True)
         pickups = events.where(F.col("is_pickup") & ~is_spent).withColumn("shelf", F.lit(OPEN))
-        self._table().replace([OPEN], dropoffs.unionByName(pickups, allowMissingColumns=True), str(batch_id))
+        self.table.replace([OPEN], dropoffs.unionByName(pickups, allowMissingColumns=True), str(batch_id))
 
-    def _table(self) -> VersionedTable:
+    @property
+    def table(self) -> VersionedTable:
+        """The table that the job keeps."""
         schema = (
             "segment_id bigint, taxi_id bigint, end_ts timestamp, is_pickup boolean, "
             "pickup_id bigint, wait_seconds double, shelf string"

@@ -96,7 +96,7 @@ def test_trips_are_finished_on_the_way_and_open_ones_survive(make_job, deliver,
     first, second, third = drive(1, A, B, C, D, begins=9000)
     deliver(*drive(1, A, B), *drive(1, D, A, begins=600), second, Move(2, 0, A, 60, B, delay=3541))
     crash_after_write(job)
-    assert any("partition=2023-03-11" in path for path in job.read().inputFiles())
+    assert_same_rows(job.table.read(["2023-03-11"]).select("trip_id"), [(1,)])
 
     deliver(first._replace(delay=3540), third._replace(begins=50_000, ends=50_060))
     job.catch_up()
