@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.functions.aggregates import record
+from farelane.functions.flags import is_airport_trip
 from farelane.operators.revenue import airport_trips
 from farelane.operators.runs import concatenated
 from farelane.operators.trips import full_trips
@@ -19,7 +20,7 @@ _FEATURE_SCHEMA = (
 def export_routes(segments: DataFrame, path: str, rules: Rules = STANDARD) -> None:
     """Write one LineString feature per airport trip and line, in one folder per trip date."""
     with_ends = segments.withColumn("route", F.array(_position("end_")))
-    trips = airport_trips(full_trips(with_ends, rules, also={"route": concatenated}), rules)
+    trips = airport_trips(full_trips(with_ends, rules, where=is_airport_trip(), also={"route": concatenated}), rules)
     feature = record(
         type="Feature",
         geometry=record(type="LineString", coordinates=F.concat(F.array(_position("start_")), "route")),

@@ -5,6 +5,7 @@ go on in another, so only those two are brought together per key and joined up.
 """
 
 from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -13,13 +14,30 @@ from farelane.functions.aggregates import record
 from farelane.operators.ordered import SLICE, Ordering, bounded_slices, is_slice_edge, lane, sliced
 
 # Tells whether a row goes on from the one before, given a function that reads that one's columns.
-# It may read only this row's ``first`` columns and the previous row's ``last`` columns.
 Continues = Callable[[Callable[[str], Column]], Column]
 
 # For each column, the aggregate that merges it. Merging merged values must give the same result.
 Merges = Mapping[str, Callable[[str], Column]]
 
 
+class Runs(NamedTuple):
+    """What makes a run, and what is wanted of it.
+
+    Attributes:
+        continues: may read only this row's ``first`` columns and the previous row's ``last`` ones.
+        where: keeps only some runs, by their merged columns. Most others never reach the second shuffle.
+    """
+
+    ordering: Ordering
+    continues: Continues
+    merges: Merges
+    where: Column | None = None
+
+    def is_wanted(self) -> Column:
+        """The run passes ``where``."""
+        return F.lit(True) if self.where is None else self.where
+
+
 def first(name: str) -> Column:
     """Merge by taking the first row's value."""
     return F.min_by(name, "_place")
@@ -35,53 +53,58 @@ def concatenated(name: str) -> Column:
     return F.flatten(F.sort_array(F.collect_list(F.struct("_place", name)))[name])
 
 
-def merge_runs(rows: DataFrame, ordering: Ordering, continues: Continues, merges: Merges) -> DataFrame:
+def merge_runs(rows: DataFrame, runs: Runs) -> DataFrame:
     """One row per run, with its keys and its merged columns."""
-    fragments = _joined_fragments(sliced(rows, ordering), ordering, continues, merges)
-    merged = [merge(name).alias(name) for name, merge in merges.items()]
-    return fragments.groupBy(*ordering.keys, "_lane", "_run").agg(*merged).drop("_lane", "_run")
+    merged = _merged_columns(runs)
+    fragments = _joined_fragments(sliced(rows, runs.ordering), runs, merged)
+    whole_runs = fragments.groupBy(*runs.ordering.keys, "_lane", "_run").agg(*merged)
+    return whole_runs.drop("_lane", "_run").where(runs.is_wanted())
 
 
-def run_members(
-    rows: DataFrame, ordering: Ordering, continues: Continues, merges: Merges, member: Column
-) -> DataFrame:
+def run_members(rows: DataFrame, runs: Runs, member: Column) -> DataFrame:
     """One row per input row: its ``member`` value, its ``member_no`` from 0, and its run's columns.
 
     Members travel in one array per fragment, so no array is longer than a slice however long the run.
     """
+    keys, members = runs.ordering.keys, F.collect_list(record(place=F.col("_place"), member=member))
+    slices = bounded_slices(rows, runs.ordering)
+    fragments = _joined_fragments(slices, runs, [*_merged_columns(runs), members.alias("_members")])
 
-    def gathered(name: str) -> Column:
-        return F.collect_list(record(place=F.col("_place"), member=F.col(name)))
-
-    slices = bounded_slices(rows.withColumn("_members", member), ordering)
-    fragments = _joined_fragments(slices, ordering, continues, {**merges, "_members": gathered})
-    run = Window.partitionBy(*ordering.keys, "_lane", "_run").orderBy("_place")
+    run = Window.partitionBy(*keys, "_lane", "_run").orderBy("_place")
     whole = run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     earlier = F.zeroifnull(F.sum(F.size("_members")).over(run.rowsBetween(Window.unboundedPreceding, -1)))
     described = fragments.select(
-        *ordering.keys,
-        *(merge(name).over(whole).alias(name) for name, merge in merges.items()),
+        *keys,
+        *(merge(name).over(whole).alias(name) for name, merge in runs.merges.items()),
         (earlier - F.array_min("_members.place")).alias("_shift"),
         "_members",
     )
-    numbered = (F.col("place") + F.col("_shift")).alias("member_no")
-    return described.select("*", F.inline("_members")).select(*ordering.keys, *merges, "member", numbered)
+    return (
+        described.where(runs.is_wanted())
+        .select("*", F.inline("_members"))
+        .select(*keys, *runs.merges, "member", (F.col("place") + F.col("_shift")).alias("member_no"))
+    )
+
+
+def _merged_columns(runs: Runs) -> list[Column]:
+    return [merge(name).alias(name) for name, merge in runs.merges.items()]
 
 
-def _joined_fragments(slices: DataFrame, ordering: Ordering, continues: Continues, merges: Merges) -> DataFrame:
+def _joined_fragments(slices: DataFrame, runs: Runs, aggregates: list[Column]) -> DataFrame:
     """One row per run and slice. Those with equal keys, ``_lane`` and ``_run`` form one run."""
-    rows = slices.withColumn("_edge", is_slice_edge(ordering))
+
+    def goes_on_in_next_slice(previous: Callable[[str], Column]) -> Column:
+        return (previous(SLICE) != F.col(SLICE)) & runs.continues(previous)
+
+    keys, rows = runs.ordering.keys, slices.withColumn("_edge", is_slice_edge(runs.ordering))
     fragments = (
-        _number_runs(rows, ordering.within_slice(), continues)
-        .groupBy(*ordering.keys, SLICE, "_run")
-        .agg(F.bool_or("_edge").alias("_edge"), *(merge(name).alias(name) for name, merge in merges.items()))
-        .withColumnRenamed("_run", "_fragment")
-        .withColumn("_lane", lane(F.col("_edge")))
-    )
-    across = Window.partitionBy(*ordering.keys, "_lane").orderBy(SLICE, "_fragment")
-    return _number_runs(
-        fragments, across, lambda previous: (previous(SLICE) != F.col(SLICE)) & continues(previous)
+        _number_runs(rows, runs.ordering.within_slice(), runs.continues)
+        .groupBy(*keys, SLICE, F.col("_run").alias("_fragment"))
+        .agg(lane(F.bool_or("_edge")).alias("_lane"), *aggregates)
+        .where(F.isnull("_lane") | runs.is_wanted())
     )
+    across = Window.partitionBy(*keys, "_lane").orderBy(SLICE, "_fragment")
+    return _number_runs(fragments, across, goes_on_in_next_slice)
 
 
 def _number_runs(rows: DataFrame, window: WindowSpec, continues: Continues) -> DataFrame:

@@ -48,9 +48,9 @@ def _exact_matches(seekers: DataFrame, routes: DataFrame, threshold: float) -> D
     keyed = keyed.withColumn("bucket", F.explode("rarest"))
     # No other taxi has a seeker's very cells, so one of the offers can search for all its copies.
     copies = ["cells", "taxi_id"]
-    found = _one_match(keyed.join(seekers, copies, "left_semi"), keyed, threshold)
+    found = _one_match(keyed.join(seekers.select(*copies).distinct(), copies), keyed, threshold)
     shared = found.join(offers, "trip_id").drop("trip_id")
-    return seekers.join(shared, copies).select("trip_id", "similar_trip_id", "similarity")
+    return join_figures(seekers, shared, copies).select("trip_id", "similar_trip_id", "similarity")
 
 
 def _rarest_cells(routes: DataFrame, threshold: float) -> DataFrame:

@@ -7,7 +7,7 @@ from farelane.functions.flags import is_too_fast
 from farelane.functions.geometry import flat_km, point, same_point
 from farelane.functions.times import HOUR, seconds_between
 from farelane.operators.ordered import track_order, with_previous
-from farelane.operators.runs import first, last, run_members
+from farelane.operators.runs import Runs, first, last, run_members
 from farelane.operators.segments import measure_segments
 from farelane.operators.skew import broadcast_if_small
 from farelane.rules import STANDARD, Rules
@@ -51,11 +51,10 @@ def _spikes(segments: DataFrame, rules: Rules) -> DataFrame:
 
 def _every_other(spikes: DataFrame) -> DataFrame:
     """A segment is merged at most once, so of spikes that overlap the 1st, 3rd and so on are taken."""
-    chained = run_members(
-        spikes,
-        track_order(),
-        lambda previous: previous("second_id") == F.col("first_id"),
-        {"first_id": first, "second_id": last},
-        F.col("merged"),
+    overlapping = Runs(
+        ordering=track_order(),
+        continues=lambda previous: previous("second_id") == F.col("first_id"),
+        merges={"first_id": first, "second_id": last},
     )
+    chained = run_members(spikes, overlapping, F.col("merged"))
     return chained.where(F.col("member_no") % 2 == 0).select("taxi_id", "member.*")

@@ -13,7 +13,7 @@ from farelane.functions.aggregates import record
 from farelane.functions.geometry import Point, point, same_point, straight_km
 from farelane.functions.times import HOUR
 from farelane.operators.ordered import time_order
-from farelane.operators.runs import Merges, first, last, merge_runs, run_members
+from farelane.operators.runs import Merges, Runs, first, last, merge_runs, run_members
 from farelane.rules import STANDARD, Rules
 
 TRIP_KEYS = ("taxi_id", "is_full")
@@ -43,32 +43,42 @@ def as_pieces(segments: DataFrame) -> DataFrame:
 
 
 def chain_pieces(
-    pieces: DataFrame, rules: Rules = STANDARD, keys: Sequence[str] = TRIP_KEYS, also: Merges | None = None
+    pieces: DataFrame,
+    rules: Rules = STANDARD,
+    *,
+    where: Column | None = None,
+    also: Merges | None = None,
+    keys: Sequence[str] = TRIP_KEYS,
 ) -> DataFrame:
-    """Merge each run of touching pieces into one, and add its ``hours`` and ``straight_km``."""
-    merges = {**_piece_merges(rules), **(also or {})}
-    return _with_totals(merge_runs(pieces, time_order(keys, *PIECE_ORDER), _touches, merges))
+    """Merge each run of touching pieces into one, and add its ``hours`` and ``straight_km``.
+
+    Args:
+        where: keeps only some trips, by their flags or other merged columns, and does so early.
+        also: further columns to merge per trip, such as ``{"km": F.max}``.
+        keys: the columns within which pieces can chain.
+    """
+    return _with_totals(merge_runs(pieces, _trip_runs(rules, where, also, keys)))
 
 
 def chain_trips(
-    segments: DataFrame, rules: Rules = STANDARD, keys: Sequence[str] = TRIP_KEYS, also: Merges | None = None
+    segments: DataFrame, rules: Rules = STANDARD, *, where: Column | None = None, also: Merges | None = None
 ) -> DataFrame:
-    """One row per trip, named by its first segment. Gaps in time end no trip.
-
-    ``also`` names further columns of the segments to merge per trip, such as ``{"km": F.max}``.
-    """
-    return chain_pieces(as_pieces(segments), rules, keys, also)
+    """One row per trip of measured segments, named by its first ``segment_id``. Gaps in time end no trip."""
+    return chain_pieces(as_pieces(segments), rules, where=where, also=also)
 
 
-def full_trips(segments: DataFrame, rules: Rules = STANDARD, also: Merges | None = None) -> DataFrame:
+def full_trips(
+    segments: DataFrame, rules: Rules = STANDARD, *, where: Column | None = None, also: Merges | None = None
+) -> DataFrame:
     """The trips with a passenger. Empty segments are dropped at the scan."""
-    return chain_trips(segments.where("is_full"), rules, also=also)
+    return chain_trips(segments.where("is_full"), rules, where=where, also=also)
 
 
-def trip_segments(segments: DataFrame, columns: Sequence[str], rules: Rules = STANDARD) -> DataFrame:
+def trip_segments(
+    segments: DataFrame, columns: Sequence[str], rules: Rules = STANDARD, *, where: Column | None = None
+) -> DataFrame:
     """One row per segment: its trip's columns, ``segment_no`` from 0, and its own in ``segment``."""
-    ordering = time_order(TRIP_KEYS, *PIECE_ORDER)
-    members = run_members(as_pieces(segments), ordering, _touches, _piece_merges(rules), F.struct(*columns))
+    members = run_members(as_pieces(segments), _trip_runs(rules, where, None, TRIP_KEYS), F.struct(*columns))
     return _with_totals(members.withColumnsRenamed({"member": "segment", "member_no": "segment_no"}))
 
 
@@ -85,14 +95,16 @@ def _touches(previous: Callable[[str], Column]) -> Column:
     return same_point(Point(previous("end_lat"), previous("end_lon")), point("start_"))
 
 
-def _piece_merges(rules: Rules) -> Merges:
-    return {
+def _trip_runs(rules: Rules, where: Column | None, also: Merges | None, keys: Sequence[str]) -> Runs:
+    merges = {
         **dict.fromkeys(["trip_id", "start_ts", "first_end_ts", "start_lat", "start_lon"], first),
         **dict.fromkeys(["last_start_ts", "end_ts", "end_lat", "end_lon"], last),
         **dict.fromkeys(["segments", "seconds", "path_km"], F.sum),
         "too_fast": F.bool_and if rules.fast_rule == "all" else F.bool_or,
         "near_airport": F.bool_or,
+        **(also or {}),
     }
+    return Runs(time_order(keys, *PIECE_ORDER), _touches, merges, where)
 
 
 def _with_totals(trips: DataFrame) -> DataFrame:

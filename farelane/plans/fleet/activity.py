@@ -11,7 +11,7 @@ from farelane.functions.geometry import point, point_between
 from farelane.functions.times import DAY, HOUR, MINUTE, period_no, seconds_between, utc_date
 from farelane.operators.intervals import hourly_concurrency, split_at_periods
 from farelane.operators.ordered import track_order
-from farelane.operators.runs import first, last, merge_runs
+from farelane.operators.runs import Runs, first, last, merge_runs
 from farelane.sources.tables import load_segments
 
 SHIFT_BREAK_SECONDS = 2 * HOUR
@@ -92,7 +92,8 @@ def airport_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     reported = {"first_seen": F.min, "last_seen": F.max, "segments": F.sum, "came_full": first, "left_full": last}
     merges = {"there": first, "visit_id": first, "start_ts": first, "end_ts": last, **reported}
-    return merge_runs(segments, track_order(), goes_on, merges).where("there").select("visit_id", "taxi_id", *reported)
+    visits = merge_runs(segments, Runs(track_order(), goes_on, merges, where=F.col("there")))
+    return visits.select("visit_id", "taxi_id", *reported)
 
 
 def fleet_position_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.functions.aggregates import record, sum_if
-from farelane.functions.flags import at_airport, fare, has_moved, is_paid
+from farelane.functions.flags import at_airport, fare, has_moved, is_airport_trip, is_paid
 from farelane.functions.geometry import point
 from farelane.functions.times import month_of, utc_hour, utc_week_day
 from farelane.operators.ranking import leaders_with_share
@@ -18,14 +18,14 @@ TOP_TAXIS = 10
 
 def airport_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airport trips and their revenue per start date, straight from the feed."""
-    return daily_revenue(full_trips(load_segments(spark, data_dir)))
+    return daily_revenue(full_trips(load_segments(spark, data_dir), where=is_airport_trip()))
 
 
 def airport_trip_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every airport trip of the feed with its fare, and whether it leaves, reaches or passes the airport."""
     leaves, arrives = at_airport(point("start_")), at_airport(point("end_"))
     direction = F.when(leaves & arrives, "within").when(leaves, "from").when(arrives, "to").otherwise("passing")
-    trips = airport_trips(full_trips(load_segments(spark, data_dir)))
+    trips = airport_trips(full_trips(load_segments(spark, data_dir), where=is_airport_trip()))
     return trips.select("trip_id", "taxi_id", "start_ts", "straight_km", "fare", direction.alias("direction"))
 
 

@@ -60,9 +60,13 @@ def airport_revenue_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue as first published from on-time segments, beside its restatement from all of them."""
+
+    def figures(segments: DataFrame) -> DataFrame:
+        return daily_revenue(full_trips(segments, where=is_airport_trip()))
+
     segments, published = load_segments(spark, data_dir), scratch_folder(spark, "published")
-    publish_daily_revenue(daily_revenue(full_trips(segments.where(is_on_time("end_ts")))), published)
-    return publish_daily_revenue(daily_revenue(full_trips(segments)), published)
+    publish_daily_revenue(figures(segments.where(is_on_time("end_ts"))), published)
+    return publish_daily_revenue(figures(segments), published)
 
 
 def sampled_airport_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

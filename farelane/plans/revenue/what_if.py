@@ -11,7 +11,7 @@ from farelane.functions.flags import airport, fare, is_airport_trip, is_too_fast
 from farelane.functions.geometry import line_distance, point
 from farelane.operators.revenue import airport_trips
 from farelane.operators.tariffs import reprice_by_month
-from farelane.operators.trips import TRIP_KEYS, chain_trips, full_trips
+from farelane.operators.trips import TRIP_KEYS, as_pieces, chain_pieces, full_trips
 from farelane.rules import FAST_RULES, MEASURES, NEAR_RULES, STANDARD
 from farelane.sources.tables import load_filed_trips, load_segments, load_table
 
@@ -64,7 +64,7 @@ def status_rule_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     is_full_by = {"end": at_end, "start": at_start, "either": at_start | at_end, "both": at_start & at_end}
     verdicts = F.posexplode(F.array(*is_full_by.values())).alias("rule_no", "is_full")
     segments = load_segments(spark, data_dir).drop("is_full").select("*", verdicts)
-    trips = chain_trips(segments.where("is_full"), keys=[*TRIP_KEYS, "rule_no"])
+    trips = chain_pieces(as_pieces(segments.where("is_full")), keys=[*TRIP_KEYS, "rule_no"])
 
     def scenario(number: int, name: str) -> Column:
         applies = F.col("rule_no") == number

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farelane.session import SHUFFLE_PARTITIONS
 from farelane.sources.replay import Replay, replay_feed, replay_files
 from farelane.storage.scratch import scratch_folder
 from farelane.streaming.base import StreamJob
@@ -18,12 +19,12 @@ def stream_segment_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_airport_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily airport revenue after all trip files have arrived."""
-    return _run(DailyRevenue, replay_files(spark, data_dir, "trip_lines"))
+    return _aggregate(DailyRevenue, replay_files(spark, data_dir, "trip_lines"))
 
 
 def stream_distance_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides per 100 metres of distance after all ride files have arrived."""
-    return _run(DistanceHistogram, replay_files(spark, data_dir, "trip_end_lines"))
+    return _aggregate(DistanceHistogram, replay_files(spark, data_dir, "trip_end_lines"))
 
 
 def stream_trip_reconstruction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +35,7 @@ def stream_trip_reconstruction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_taxi_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each taxi's last known position and status at the end of the feed."""
-    return _run(LatestState, replay_feed(spark, data_dir))
+    return _aggregate(LatestState, replay_feed(spark, data_dir))
 
 
 def stream_airport_turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,17 +45,24 @@ def stream_airport_turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_airport_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segments, taxis, pickups and drop-offs at the airport in sliding windows of one hour."""
-    return _run(AirportTraffic, replay_feed(spark, data_dir), close_feed=True)
+    return _aggregate(AirportTraffic, replay_feed(spark, data_dir), close_feed=True)
 
 
 def stream_speed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each burst of impossible speeds in the feed."""
-    return _run(SpeedAlerts, replay_feed(spark, data_dir), close_feed=True)
+    return _aggregate(SpeedAlerts, replay_feed(spark, data_dir), close_feed=True)
 
 
-def _run(kind: type[StreamJob], replay: Replay, close_feed: bool = False) -> DataFrame:
+def _aggregate(kind: type[StreamJob], replay: Replay, close_feed: bool = False) -> DataFrame:
+    """A replay's checkpoint ends with it, so its state needs no more partitions than there are cores now."""
+    spark = replay.spark
+    partitions = min(int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
+    return _run(kind, replay, close_feed, partitions)
+
+
+def _run(kind: type[StreamJob], replay: Replay, close_feed: bool = False, partitions: int | None = None) -> DataFrame:
     """With ``close_feed``, the job is told when the feed ends, so that it writes its open windows too."""
-    job = kind(replay.spark, replay.landing, scratch_folder(replay.spark, "stream"))
+    job = kind(replay.spark, replay.landing, scratch_folder(replay.spark, "stream"), state_partitions=partitions)
     for still_to_come in replay:
         if close_feed and not still_to_come:
             send_heartbeat(replay.spark, replay.landing, END_OF_TIME)

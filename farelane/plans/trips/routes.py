@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.functions.flags import fare, is_airport_trip, is_paid
-from farelane.functions.geometry import point
+from farelane.functions.geometry import point, straight_km
 from farelane.functions.grid import cell, cell_id
 from farelane.jobs.route_export import export_routes, read_routes
 from farelane.models.anomalies import score_trips
@@ -16,13 +16,16 @@ from farelane.operators.similarity import similar_routes
 from farelane.operators.simplification import simplify_routes
 from farelane.operators.skew import join_figures
 from farelane.operators.trips import full_trips, route_points, trip_segments
+from farelane.rules import Rules
 from farelane.session import max_group_rows
 from farelane.sources.tables import load_segments
 from farelane.storage.scratch import materialize, scratch_folder
 
 SIMPLIFICATION_TOLERANCE_DEG = 0.05 / 111
+MIN_JUDGED_KM = 1
 MIN_DETOUR_PEERS = 3
 DETOUR_FACTOR = 1.25
+CORRIDOR_ONE_IN = 100
 MIN_COMPARED_CELLS = 5
 MIN_SIMILARITY = 0.6
 
@@ -45,10 +48,10 @@ def trip_detours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sound trips of a kilometre or more, flagged if they drove much farther than usual between their cells."""
     between = ["from_cell", "to_cell"]
     columns = ["trip_id", "taxi_id", "straight_km", "path_km"]
+    is_judged = ~F.col("too_fast") & (straight_km() >= MIN_JUDGED_KM)
+    judged = full_trips(load_segments(spark, data_dir), Rules(fast_rule="any"), where=is_judged)
     trips = materialize(
-        full_trips(load_segments(spark, data_dir), also={"too_fast": F.bool_or})
-        .where(~F.col("too_fast") & (F.col("straight_km") >= 1))
-        .select(*columns, cell_id(point("start_")).alias("from_cell"), cell_id(point("end_")).alias("to_cell"))
+        judged.select(*columns, cell_id(point("start_")).alias("from_cell"), cell_id(point("end_")).alias("to_cell"))
     )
     usual = exact_quantiles(trips, between, "path_km", {"median_path_km": MEDIAN})
     is_detour = (F.col("n") >= MIN_DETOUR_PEERS) & (F.col("path_km") > DETOUR_FACTOR * F.col("median_path_km"))
@@ -63,8 +66,7 @@ def airport_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
     segments = load_segments(spark, data_dir).where("is_full").withColumns(cells)
     is_first, changes_cell = F.col("segment_no") == 0, F.col("left") != F.col("entered")
     steps = materialize(
-        trip_segments(segments, list(cells))
-        .where(is_airport_trip())
+        trip_segments(segments, list(cells), where=is_airport_trip())
         .select("trip_id", "taxi_id", fare().alias("fare"), "segment_no", "segment.*")
         .where(is_first | changes_cell)
     )
@@ -78,7 +80,7 @@ def airport_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("previous.left", "left", "entered", "trip_id", "taxi_id", "fare")
         .toDF(*corridor, "trip_id", "taxi_id", "fare")
         .transform(trip_totals, corridor)
-        .where(F.col("trips") * 100 >= all_trips)
+        .where(F.col("trips") * CORRIDOR_ONE_IN >= all_trips)
     )
 
 
@@ -89,8 +91,9 @@ def similar_airport_routes(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_distinct(F.flatten(F.collect_set(name)))
 
     ends = F.array(cell_id(point("start_")), cell_id(point("end_")))
-    trips = full_trips(load_segments(spark, data_dir).withColumn("cells", ends), also={"cells": united})
-    return similar_routes(trips.where(is_airport_trip() & (F.size("cells") >= MIN_COMPARED_CELLS)), MIN_SIMILARITY)
+    segments = load_segments(spark, data_dir).withColumn("cells", ends)
+    is_compared = is_airport_trip() & (F.size("cells") >= MIN_COMPARED_CELLS)
+    return similar_routes(full_trips(segments, where=is_compared, also={"cells": united}), MIN_SIMILARITY)
 
 
 def road_matched_trip_distance(spark: SparkSession, data_dir: str) -> DataFrame:

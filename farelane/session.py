@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_GROUP_ROWS = "spark.farelane.maxGroupRows"
 MAX_BROADCAST_ROWS = "spark.farelane.maxBroadcastRows"
 

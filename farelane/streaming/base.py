@@ -3,27 +3,36 @@
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from farelane.rules import STANDARD, Rules
-from farelane.session import session_settings
+from farelane.session import SHUFFLE_PARTITIONS, session_settings
 from farelane.storage.outputs import read_table
 from farelane.storage.versioned import VersionedTable
 
 # Merge session windows before the shuffle, so that a hot taxi sends few rows to its task.
 _STREAM_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
+# A query copies the session's settings as it starts, so jobs take turns at changing them.
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob(ABC):
-    """A job that watches ``landing`` and keeps its results and checkpoints below ``output``."""
+    """A job that watches ``landing`` and keeps its results and checkpoints below ``output``.
+
+    ``state_partitions`` replaces the session's number of shuffle partitions. Spark fixes it for good
+    at an aggregating job's first start, and pays for each partition in every batch.
+    """
 
     spark: SparkSession
     landing: str
     output: str
     rules: Rules = STANDARD
+    state_partitions: int | None = None
 
     @abstractmethod
     def writers(self) -> Mapping[str, DataStreamWriter]:
@@ -35,8 +44,10 @@ class StreamJob(ABC):
 
     def start(self, **trigger: str | bool) -> list[StreamingQuery]:
         """Start or resume the job, with the arguments of ``DataStreamWriter.trigger`` if any."""
-        queries = []
-        with session_settings(self.spark, _STREAM_SETTINGS):
+        settings, queries = dict(_STREAM_SETTINGS), []
+        if self.state_partitions:
+            settings[SHUFFLE_PARTITIONS] = str(self.state_partitions)
+        with _starting, session_settings(self.spark, settings):
             for name, writer in self.writers().items():
                 timed = writer.trigger(**trigger) if trigger else writer
                 queries.append(timed.start(checkpointLocation=f"{self.output}/checkpoints/{name}"))
