@@ -37,6 +37,7 @@ class Field(NamedTuple):
         return F.when(text.rlike(rf"\A{self.shape}\z") & self.accepts(value), value)
 
 
+# The second pattern is the first with room for quotes around every digit.
 _CLOCK = r"(?!0000)\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d"
 _CLOCK_AMONG_QUOTES = _CLOCK.replace("0", "'*0").replace(r"\d", r"'*+\d'*+")
 

@@ -22,8 +22,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11)
     """The ``node``, ``weight_out``, ``weight_in`` and ``score`` of every node. Scores sum to 1.
 
     ``edges`` has one row per ``source`` and ``target``, with a positive ``weight``. A node without
-    outgoing edges hands its score to all nodes equally. That has the same shape as the random jump,
-    so it is left out of the iteration and restored by scaling the scores at the end.
+    outgoing edges hands its score to all nodes equally.
     """
     edges = materialize(edges)
     nodes = materialize(_node_weights(edges))
@@ -36,9 +35,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11)
         return inflows.append_column("score", pa.array(_solve_block(inflows, links, tolerance / 100)))
 
     leaving = nodes.select(F.col("node").alias("source"), "weight_out")
-    links = join_stored(edges, leaving, ["source"]).select(
-        "source", "target", (damping * F.col("weight") / F.col("weight_out")).alias("share")
-    )
+    share = (damping * F.col("weight") / F.col("weight_out")).alias("share")
+    links = join_stored(edges, leaving, ["source"]).select("source", "target", share)
     is_inner = block_of("source") == block_of("target")
     inner = links.where(is_inner).withColumn("block", block_of("source")).groupBy("block")
 
@@ -47,13 +45,13 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11)
         schema = blocked.withColumn("score", F.col("inflow")).schema
         return materialize(blocked.groupBy("block").cogroup(inner).applyInArrow(solve, schema))
 
-    scores = solved(nodes.select("node", F.lit(1.0).alias("inflow"), F.lit(0.0).alias("before")))
+    scores = solved(nodes.withColumn("inflow", F.lit(1.0)))
     if blocks > 1:
-        outer = materialize(links.where(~is_inner))
-        while _relative_change(scores) > tolerance:
-            scores = solved(_inflows(scores, outer))
-    total = scores.agg(F.sum("score")).scalar()
-    return nodes.join(scores.select("node", (F.col("score") / total).alias("score")), "node")
+        outer, change = materialize(links.where(~is_inner)), math.inf
+        while change > tolerance:
+            scores = solved(_inflows(scores, outer, damping))
+            change = scores.agg(F.sum(F.abs(F.col("score") - F.col("before"))) / F.sum("score")).first()[0]
+    return scores.select(*nodes.columns, (F.col("score") / scores.agg(F.sum("score")).scalar()).alias("score"))
 
 
 def _node_weights(edges: DataFrame) -> DataFrame:
@@ -63,16 +61,14 @@ def _node_weights(edges: DataFrame) -> DataFrame:
     return by_node.agg(F.sum("out").alias("weight_out"), F.sum("in").alias("weight_in"))
 
 
-def _inflows(scores: DataFrame, outer: DataFrame) -> DataFrame:
-    """What each node gets from the random jump and from other blocks, beside its score so far."""
-    jumps = scores.select("node", F.lit(1.0).alias("inflow"), F.col("score").alias("before"))
+def _inflows(scores: DataFrame, outer: DataFrame, damping: float) -> DataFrame:
+    """Each node with its score as ``before``, and what it gets from other blocks and from random jumps."""
+    jumping = F.col("score") * F.when(F.col("weight_out") > 0, 1 - damping).otherwise(1.0)
+    per_node = scores.agg(F.avg(jumping)).first()[0]
     handed = join_stored(outer, scores.select(F.col("node").alias("source"), "score"), ["source"])
-    flows = jumps.union(handed.select("target", F.col("score") * F.col("share"), F.lit(0.0)))
-    return flows.groupBy("node").agg(F.sum("inflow").alias("inflow"), F.sum("before").alias("before"))
-
-
-def _relative_change(scores: DataFrame) -> float:
-    return scores.agg(F.sum(F.abs(F.col("score") - F.col("before"))) / F.sum("score")).first()[0]
+    received = handed.groupBy(F.col("target").alias("node")).agg(F.sum(F.col("score") * F.col("share")).alias("flow"))
+    updated = {"before": F.col("score"), "inflow": F.zeroifnull("flow") + per_node}
+    return scores.join(received, "node", "left").withColumns(updated).drop("score", "flow")
 
 
 def _solve_block(inflows: pa.Table, links: pa.Table, tolerance: float) -> np.ndarray:

@@ -23,9 +23,7 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     return ranked.where(F.col("rank_no") <= count)
 
 
-def leaders_with_share(
-    rows: DataFrame, key: str, amount: str, order: Sequence[Column | str], count: int
-) -> DataFrame:
+def leaders_with_share(rows: DataFrame, key: str, amount: str, order: Sequence[Column | str], count: int) -> DataFrame:
     """``first_rows``, each with its ``share`` of the whole group's amount."""
     rows = materialize(rows)
     totals = rows.groupBy(key).agg(F.sum(amount).alias("_total"))

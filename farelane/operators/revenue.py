@@ -26,9 +26,7 @@ def airport_trips(trips: DataFrame, rules: Rules = STANDARD, moved_only: bool =
 
 def total_revenue(trips: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """One row of ``total_revenue`` and ``trip_count``; no row if there is no airport trip."""
-    totals = airport_trips(trips, rules).agg(
-        F.sum("fare").alias("total_revenue"), F.count("*").alias("trip_count")
-    )
+    totals = airport_trips(trips, rules).agg(F.sum("fare").alias("total_revenue"), F.count("*").alias("trip_count"))
     return totals.where(F.col("trip_count") > 0)
 
 

@@ -1,4 +1,4 @@
-"""Named queries. Each takes a session and the folder of the fleet's tables, and returns a DataFrame.
+"""Named queries. Each takes a session and the fleet's ``Tables``, and returns a DataFrame.
 
 A query that runs a job or a stream gives it fresh folders in the shared scratch space and returns
 what was written there. Where plain SQL can state a query's result, that statement lies beside the

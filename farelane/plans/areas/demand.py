@@ -17,7 +17,7 @@ from farelane.operators.segments import COORDINATES
 from farelane.operators.trips import trip_segments
 from farelane.operators.zones import ZoneIndex
 from farelane.rules import STANDARD
-from farelane.sources.tables import load_filed_trips, load_segments, load_table
+from farelane.sources.tables import Tables, load_filed_trips, load_segments, load_table
 from farelane.storage.scratch import materialize, scratch_folder
 
 TOP_CELLS = 10
@@ -27,10 +27,10 @@ MIN_DENSE_TRIPS = 3
 DENSE_ONE_IN = 2000
 
 
-def pickup_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+def pickup_hotspots(spark: SparkSession, tables: Tables) -> DataFrame:
     """The ten cells with the most pickups in each hour of the day, with their drop-offs."""
     counts = (
-        meter_events(load_segments(spark, data_dir))
+        meter_events(load_segments(spark, tables))
         .groupBy(utc_hour("end_ts").alias("day_hour"), cell(point("end_")).alias("cell"))
         .agg(F.count_if("is_pickup").alias("pickups"), F.count_if(~F.col("is_pickup")).alias("dropoffs"))
         .where(F.col("pickups") > 0)
@@ -39,10 +39,10 @@ def pickup_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaders.select("day_hour", "rank_no", "cell", "pickups", "dropoffs", F.col("share").alias("hour_share"))
 
 
-def pickup_density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def pickup_density_clusters(spark: SparkSession, tables: Tables) -> DataFrame:
     """The fine cells in which trips begin most densely, grouped into contiguous clusters."""
     row, column = cell_numbers(point("start_"), FINE)
-    starts = load_filed_trips(spark, data_dir).where(is_paid()).groupBy(row.alias("row"), column.alias("column"))
+    starts = load_filed_trips(spark, tables).where(is_paid()).groupBy(row.alias("row"), column.alias("column"))
     cells = materialize(starts.agg(F.count("*").alias("trips")).withColumn("node", F.monotonically_increasing_id()))
     trips, all_trips = F.col("trips"), cells.agg(F.zeroifnull(F.sum("trips"))).first()[0]
     dense = cells.where((trips >= MIN_DENSE_TRIPS) & (trips * DENSE_ONE_IN >= all_trips))
@@ -60,11 +60,11 @@ def pickup_density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def place_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def place_revenue(spark: SparkSession, tables: Tables) -> DataFrame:
     """For every place, the paid trips that pass it, their distinct taxis and their revenue."""
-    places = load_table(spark, data_dir, "places")
+    places = load_table(spark, tables, "places")
     segments = (
-        trip_segments(load_segments(spark, data_dir).where("is_full"), COORDINATES)
+        trip_segments(load_segments(spark, tables).where("is_full"), COORDINATES)
         .where(is_paid())
         .select("trip_id", "taxi_id", fare().alias("fare"), "segment.*")
     )
@@ -73,17 +73,17 @@ def place_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.join(totals, "place_id", "left").select("place_id", "place_name", *figures)
 
 
-def zone_flow_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_flow_revenue(spark: SparkSession, tables: Tables) -> DataFrame:
     """Paid trips and revenue from each district to each, with the airport trips among them."""
-    zones = ZoneIndex(load_table(spark, data_dir, "city_zones"))
-    trips = load_filed_trips(spark, data_dir).where(is_paid())
+    zones = ZoneIndex(load_table(spark, tables, "city_zones"))
+    trips = load_filed_trips(spark, tables).where(is_paid())
     trips = zones.locate(trips, point("start_"), "from_zone_id")
     trips = zones.locate(trips, point("end_"), "to_zone_id")
     return revenue_with_airport_part(trips, "from_zone_id", "to_zone_id")
 
 
-def approx_distinct_taxis(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_taxis(spark: SparkSession, tables: Tables) -> DataFrame:
     """About how many different taxis start paid trips in each cell, per month and over all months."""
-    paid = load_filed_trips(spark, data_dir).where(is_paid())
+    paid = load_filed_trips(spark, tables).where(is_paid())
     summaries = store_taxi_summaries(paid, scratch_folder(spark, "summaries"))
     return estimate_taxis(summaries, F.col("month")).union(estimate_taxis(summaries, F.lit("all")))

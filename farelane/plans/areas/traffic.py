@@ -11,7 +11,7 @@ from farelane.operators.pagerank import page_rank
 from farelane.operators.paths import costs_to_goals
 from farelane.operators.quantiles import MEDIAN, exact_quantiles
 from farelane.operators.ranking import frequent_items
-from farelane.sources.tables import load_filed_trips, load_rides, load_segments
+from farelane.sources.tables import Tables, load_filed_trips, load_rides, load_segments
 
 FREE_FLOW_QUANTILE = 0.85
 CATCHMENT_SECONDS = 30 * MINUTE
@@ -20,11 +20,11 @@ CATCHMENT_SECONDS = 30 * MINUTE
 REPORTED_FLOW_SHARE = 0.0045
 
 
-def speed_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def speed_map(spark: SparkSession, tables: Tables) -> DataFrame:
     """Mean and median speed of full taxis per cell and hour of the day, beside the cell's free-flow speed."""
     all_day = -1
     samples = (
-        load_segments(spark, data_dir)
+        load_segments(spark, tables)
         .where(is_steady() & F.col("is_full"))
         .withColumn("cell", cell(point("start_")))
         .withColumn("start_hour", F.explode(F.array(utc_hour("start_ts"), F.lit(all_day))))
@@ -43,19 +43,19 @@ def speed_map(spark: SparkSession, data_dir: str) -> DataFrame:
     ).where(~is_all_day)
 
 
-def airport_travel_time_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def airport_travel_time_map(spark: SparkSession, tables: Tables) -> DataFrame:
     """The fine cells from which the moves that taxis have made reach the airport within half an hour."""
     ends = {"source": cell(point("start_"), FINE), "target": cell(point("end_"), FINE)}
-    moves = load_segments(spark, data_dir).where(is_steady()).withColumns(ends)
+    moves = load_segments(spark, tables).where(is_steady()).withColumns(ends)
     links = exact_quantiles(moves.where(F.col("source") != F.col("target")), list(ends), "seconds", {"cost": MEDIAN})
     goals = moves.where(at_airport(point("end_"))).select(F.col("target").alias("node"))
     return costs_to_goals(links, goals, CATCHMENT_SECONDS).toDF("fine_cell", "travel_seconds")
 
 
-def cell_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def cell_flow_rank(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each cell's PageRank in the network of paid trips: where passengers carry taxis in the long run."""
     flows = (
-        load_filed_trips(spark, data_dir)
+        load_filed_trips(spark, tables)
         .where(is_paid())
         .groupBy(cell(point("start_")).alias("source"), cell(point("end_")).alias("target"))
         .agg(F.count("*").alias("weight"))
@@ -63,9 +63,9 @@ def cell_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_rank(flows).toDF("cell", "trips_out", "trips_in", "score")
 
 
-def approx_frequent_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_frequent_flows(spark: SparkSession, tables: Tables) -> DataFrame:
     """The cell-to-cell flows with half a percent of all rides or more, from one pass of bounded sketches."""
     flow = F.concat_ws(" ", cell(point("start_")), cell(point("end_")))
-    frequent = frequent_items(load_rides(spark, data_dir), flow, REPORTED_FLOW_SHARE)
+    frequent = frequent_items(load_rides(spark, tables), flow, REPORTED_FLOW_SHARE)
     cells = F.split("item", " ")
     return frequent.select(cells[0], cells[1], "count", "all_rows").toDF("from_cell", "to_cell", "rides", "all_rides")

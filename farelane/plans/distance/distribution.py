@@ -9,7 +9,7 @@ from farelane.operators.distance import coarsen, drift_between_files
 from farelane.operators.quantiles import approximate_quantiles, exact_quantiles
 from farelane.sources.replay import restored_files
 from farelane.sources.report_files import read_histogram
-from farelane.sources.tables import load_rides
+from farelane.sources.tables import Tables, load_rides
 from farelane.storage.scratch import materialize, scratch_folder
 
 BINS_PER_KM = 2
@@ -19,18 +19,18 @@ BANDS_FROM_KM = (0, 1, 10, 100, 1000)
 NOTABLE_ERROR_KM = 0.001
 
 
-def distance_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def distance_distribution_job(spark: SparkSession, tables: Tables) -> DataFrame:
     """The written histogram of the ride files, with its distances rounded to the millimetre."""
     output = scratch_folder(spark, "histogram")
-    with restored_files(spark, data_dir, "trip_end_lines") as folder:
+    with restored_files(spark, tables, "trip_end_lines") as folder:
         report_distances(spark, folder, output)
     return coarsen(read_histogram(spark, output), decimals=6)
 
 
-def distance_histogram_binned(spark: SparkSession, data_dir: str) -> DataFrame:
+def distance_histogram_binned(spark: SparkSession, tables: Tables) -> DataFrame:
     """Rides per half kilometre with cumulative shares. Empty bins are listed; the last is open-ended."""
     bin_no = F.least(F.floor(F.col("km") * BINS_PER_KM), F.lit(LAST_BIN)).cast("int")
-    counts = load_rides(spark, data_dir).groupBy(bin_no.alias("bin_no")).count()
+    counts = load_rides(spark, tables).groupBy(bin_no.alias("bin_no")).count()
 
     def rides_up_to(last: Column | int) -> Column:
         included = F.filter("bins", lambda entry: entry["bin_no"] <= last)
@@ -52,17 +52,17 @@ def distance_histogram_binned(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def distance_quantiles(spark: SparkSession, tables: Tables) -> DataFrame:
     """Exact quantiles, mean and maximum of ride distance per file, and overall under a null name."""
-    rides = _per_file_and_overall(materialize(load_rides(spark, data_dir).select("file_name", "km")))
+    rides = _per_file_and_overall(materialize(load_rides(spark, tables).select("file_name", "km")))
     scopes = rides.withColumn("scope", F.struct("file_name"))
     figures = exact_quantiles(scopes, ["scope"], "km", {**QUANTILES, "max_km": 1}, also={"km": F.sum})
     return figures.select("scope.file_name", "n", (F.col("km") / F.col("n")).alias("mean_km"), *QUANTILES, "max_km")
 
 
-def approx_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distance_quantiles(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every percentile of ride distance per file and overall, estimated in one pass."""
-    rides, shares = _per_file_and_overall(load_rides(spark, data_dir)), [percent / 100 for percent in range(1, 100)]
+    rides, shares = _per_file_and_overall(load_rides(spark, tables)), [percent / 100 for percent in range(1, 100)]
     return (
         approximate_quantiles(rides, ["file_name"], "km", shares)
         .select("file_name", "n", F.posexplode("quantiles").alias("index", "distance_km"))
@@ -70,17 +70,17 @@ def approx_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def distance_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def distance_distribution_drift(spark: SparkSession, tables: Tables) -> DataFrame:
     """How far the distribution of distances moves from each monthly file to the next."""
-    return drift_between_files(load_rides(spark, data_dir))
+    return drift_between_files(load_rides(spark, tables))
 
 
-def distance_formula_error(spark: SparkSession, data_dir: str) -> DataFrame:
+def distance_formula_error(spark: SparkSession, tables: Tables) -> DataFrame:
     """The flat distance on which fares rest, against the great-circle distance, by length of ride."""
     start, end, km = point("start_"), point("end_"), F.col("km")
     band = F.greatest(*(F.when(km >= edge, edge) for edge in BANDS_FROM_KM))
     return (
-        load_rides(spark, data_dir)
+        load_rides(spark, tables)
         .where(on_globe(start) & on_globe(end))
         .withColumn("arc_km", great_circle_km(start, end))
         .groupBy(band.alias("band_from_km"))

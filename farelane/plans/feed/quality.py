@@ -11,18 +11,18 @@ from farelane.operators.quantiles import MEDIAN, exact_quantiles
 from farelane.operators.segments import is_usable, measure_segments
 from farelane.operators.spikes import repair_spikes
 from farelane.rules import STANDARD
-from farelane.sources.tables import load_segments, load_table
+from farelane.sources.tables import Tables, load_segments, load_table
 from farelane.storage.outputs import write_table
 from farelane.storage.scratch import scratch_folder
 
 
-def segment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_metrics(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every segment's distance, duration and speed, and whether it is full, too fast or near the airport."""
     measures = ["km", "hours", "speed_kmh", "is_full", "too_fast", "near_airport"]
-    return load_segments(spark, data_dir).select("segment_id", "taxi_id", *measures)
+    return load_segments(spark, tables).select("segment_id", "taxi_id", *measures)
 
 
-def feed_quality_by_taxi(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_quality_by_taxi(spark: SparkSession, tables: Tables) -> DataFrame:
     """The number of each kind of fault per taxi, to find units that need repair."""
     status = F.col("end_status")
     faults = {
@@ -32,7 +32,7 @@ def feed_quality_by_taxi(spark: SparkSession, data_dir: str) -> DataFrame:
         "stationary": same_point(point("start_"), point("end_")),
         "odd_status": status.isNull() | ~status.isin("E", "M"),
     }
-    feed = measure_segments(load_table(spark, data_dir, "gps_segments")).withColumn("usable", is_usable())
+    feed = measure_segments(load_table(spark, tables, "gps_segments")).withColumn("usable", is_usable())
     return feed.groupBy("taxi_id").agg(
         F.count("*").alias("row_count"),
         F.count_if(~F.col("usable")).alias("unusable"),
@@ -40,9 +40,9 @@ def feed_quality_by_taxi(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def feed_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_arrival_delay(spark: SparkSession, tables: Tables) -> DataFrame:
     """Per day, how many seconds segments take to arrive, and how many are overtaken by a later one."""
-    segments = load_segments(spark, data_dir).withColumns(
+    segments = load_segments(spark, tables).withColumns(
         {"end_date": utc_date("end_ts"), "delay": seconds_between("end_ts", "received_at")}
     )
     shares = {"median_delay": MEDIAN, "p99_delay": 0.99, "max_delay": 1}
@@ -58,14 +58,14 @@ def feed_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return delays.join(disorder, "end_date")
 
 
-def track_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def track_breaks(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every gap, overlap and jump between two consecutive segments of a taxi."""
     gap_seconds = seconds_between("previous.end_ts", "start_ts")
     left_at, resumed_at = point("previous.end_"), point("start_")
     has_jumped = ~same_point(left_at, resumed_at)
     kind = F.when(gap_seconds > 0, "gap").when(gap_seconds < 0, "overlap").when(has_jumped, "jump")
     needed = ["segment_id", "end_ts", "end_lat", "end_lon"]
-    return with_previous(load_segments(spark, data_dir), track_order(), needed, kind.isNotNull()).select(
+    return with_previous(load_segments(spark, tables), track_order(), needed, kind.isNotNull()).select(
         "segment_id",
         F.col("previous.segment_id").alias("previous_id"),
         "taxi_id",
@@ -75,12 +75,12 @@ def track_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def shared_taxi_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_taxi_ids(spark: SparkSession, tables: Tables) -> DataFrame:
     """The ids that report from places farther apart than one car can go in a minute, and when they do."""
     south_west = Point(F.min("start_lat"), F.min("start_lon"))
     north_east = Point(F.max("start_lat"), F.max("start_lon"))
     minutes = (
-        load_segments(spark, data_dir)
+        load_segments(spark, tables)
         .where(is_steady())
         .groupBy("taxi_id", period_start("start_ts", MINUTE).alias("minute"))
         .agg(flat_km(south_west, north_east).alias("spread_km"))
@@ -95,7 +95,7 @@ def shared_taxi_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return taxis.where(F.col("conflict_minutes") > 0)
 
 
-def gps_spike_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def gps_spike_repair(spark: SparkSession, tables: Tables) -> DataFrame:
     """The stored segments after the two impossible ones around each wild fix have been merged."""
-    repaired = write_table(repair_spikes(load_segments(spark, data_dir)), scratch_folder(spark, "repaired"))
+    repaired = write_table(repair_spikes(load_segments(spark, tables)), scratch_folder(spark, "repaired"))
     return repaired.select("segment_id", "taxi_id", "start_ts", "end_ts", "km", "is_full", "repaired")

@@ -12,19 +12,19 @@ from farelane.functions.times import DAY, HOUR, MINUTE, period_no, seconds_betwe
 from farelane.operators.intervals import hourly_concurrency, split_at_periods
 from farelane.operators.ordered import track_order
 from farelane.operators.runs import Runs, first, last, merge_runs
-from farelane.sources.tables import load_segments
+from farelane.sources.tables import Tables, load_segments
 
 SHIFT_BREAK_SECONDS = 2 * HOUR
 VISIT_BREAK_SECONDS = 30 * MINUTE
 TICK_SECONDS = 5 * MINUTE
 
 
-def taxi_daily_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+def taxi_daily_utilisation(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each taxi's full and empty hours and kilometres per day. A segment across midnight is divided."""
     seconds = seconds_between("part_start", "part_end")
     hours, km, is_full = seconds / HOUR, F.col("km") * (seconds / F.col("seconds")), F.col("is_full")
     days = (
-        split_at_periods(_steady_segments(spark, data_dir), DAY)
+        split_at_periods(_steady_segments(spark, tables), DAY)
         .groupBy("taxi_id", utc_date("period_start").alias("work_date"))
         .agg(
             sum_if(is_full, hours).alias("full_hours"),
@@ -36,7 +36,7 @@ def taxi_daily_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.withColumn("occupancy", F.col("full_hours") / (F.col("full_hours") + F.col("empty_hours")))
 
 
-def taxi_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+def taxi_shifts(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each taxi's working shifts, which a pause of more than two hours separates.
 
     Segments that start in one clock hour cannot be that far apart. They are summed before the
@@ -49,7 +49,7 @@ def taxi_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
         "full_km": sum_if(F.col("is_full"), F.col("km")),
     }
     hours = (
-        _steady_segments(spark, data_dir)
+        _steady_segments(spark, tables)
         .groupBy("taxi_id", period_no("start_ts", HOUR))
         .agg(
             F.min("start_ts").alias("start_ts"),
@@ -72,14 +72,14 @@ def taxi_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def airport_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+def airport_visits(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each stay of a taxi at the airport, and whether it came and left with a passenger."""
 
     def goes_on(previous: Callable[[str], Column]) -> Column:
         pause = seconds_between(previous("end_ts"), "start_ts")
         return (previous("there") == F.col("there")) & (pause <= VISIT_BREAK_SECONDS)
 
-    segments = _steady_segments(spark, data_dir).withColumns(
+    segments = _steady_segments(spark, tables).withColumns(
         {
             "there": at_airport(point("end_")),
             "visit_id": F.col("segment_id"),
@@ -96,9 +96,9 @@ def airport_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.select("visit_id", "taxi_id", *reported)
 
 
-def fleet_position_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_position_snapshots(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every taxi's interpolated position at each fifth minute that one of its segments covers."""
-    ticks = split_at_periods(_steady_segments(spark, data_dir), TICK_SECONDS).withColumnRenamed("period_start", "tick")
+    ticks = split_at_periods(_steady_segments(spark, tables), TICK_SECONDS).withColumnRenamed("period_start", "tick")
     position = point_between(point("start_"), point("end_"), seconds_between("start_ts", "tick") / F.col("seconds"))
     state = record(lat=position.lat, lon=position.lon, is_full=F.col("is_full"))
     sighting = F.struct(*track_order().by, state.alias("state"))
@@ -110,11 +110,11 @@ def fleet_position_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fleet_peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_peak_occupancy(spark: SparkSession, tables: Tables) -> DataFrame:
     """For each hour, the most taxis that carry passengers at one instant, when that is, and the mean."""
-    hours = hourly_concurrency(_steady_segments(spark, data_dir).where("is_full"), "taxi_id")
+    hours = hourly_concurrency(_steady_segments(spark, tables).where("is_full"), "taxi_id")
     return hours.withColumnsRenamed({"peak": "peak_taxis", "mean": "mean_taxis"})
 
 
-def _steady_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_segments(spark, data_dir).where(is_steady())
+def _steady_segments(spark: SparkSession, tables: Tables) -> DataFrame:
+    return load_segments(spark, tables).where(is_steady())

@@ -12,7 +12,7 @@ from farelane.operators.meter import meter_events, with_next_pickup
 from farelane.operators.proximity import Reach, nearest_other_taxi
 from farelane.operators.quantiles import MEDIAN, exact_quantiles
 from farelane.operators.sharing import sharing_partners
-from farelane.sources.tables import load_filed_trips, load_segments
+from farelane.sources.tables import Tables, load_filed_trips, load_segments
 from farelane.storage.scratch import materialize
 
 NEXT_FARE_SECONDS = 4 * HOUR
@@ -21,9 +21,9 @@ SHARING_KM = 2.0
 SHARING_SECONDS = 15 * MINUTE
 
 
-def time_to_next_fare(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_to_next_fare(spark: SparkSession, tables: Tables) -> DataFrame:
     """By drop-off cell, how many taxis are hired again within four hours, how soon and how far away."""
-    events = meter_events(load_segments(spark, data_dir))
+    events = meter_events(load_segments(spark, tables))
     dropoffs = materialize(
         with_next_pickup(events, NEXT_FARE_SECONDS, "end_lat", "end_lon").select(
             cell(point("end_")).alias("cell"), "wait_seconds", flat_km(point("end_"), point("pickup.end_")).alias("km")
@@ -40,9 +40,9 @@ def time_to_next_fare(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.join(medians, "cell", "left")
 
 
-def nearest_empty_taxi(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_empty_taxi(spark: SparkSession, tables: Tables) -> DataFrame:
     """For every pickup, the closest other taxi seen empty within 3 km in the two minutes before it."""
-    segments = load_segments(spark, data_dir)
+    segments = load_segments(spark, tables)
     sighting = ["segment_id", "taxi_id", *_at_end_point("end_ts")]
     pickups, free = segments.where(is_pickup()).select(*sighting), segments.where(~F.col("is_full")).select(*sighting)
     return nearest_other_taxi(pickups, free, FREE_TAXI_REACH).select(
@@ -54,10 +54,10 @@ def nearest_empty_taxi(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def shareable_airport_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def shareable_airport_trips(spark: SparkSession, tables: Tables) -> DataFrame:
     """For each trip from the airport, the other taxis' trips that left within 15 minutes for within 2 km."""
     leaves = is_paid() & at_airport(point("start_")) & ~at_airport(point("end_"))
-    trips = load_filed_trips(spark, data_dir).where(leaves).select("line_id", "taxi_id", *_at_end_point("start_ts"))
+    trips = load_filed_trips(spark, tables).where(leaves).select("line_id", "taxi_id", *_at_end_point("start_ts"))
     return sharing_partners(trips, SHARING_KM, SHARING_SECONDS)
 
 

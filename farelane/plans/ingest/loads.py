@@ -12,46 +12,46 @@ from farelane.jobs.loads import (
 )
 from farelane.jobs.segment_archive import SegmentArchive
 from farelane.sources.replay import replay_files, restored_files
-from farelane.sources.tables import load_segments, load_table
+from farelane.sources.tables import Tables, load_segments, load_table
 from farelane.storage.scratch import scratch_folder
 
 
-def segment_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_file_load(spark: SparkSession, tables: Tables) -> DataFrame:
     """The typed table of depot segments after two runs, the second of which also finds the loaded files."""
-    replay, output = replay_files(spark, data_dir, "segment_lines", deliveries=2), scratch_folder(spark, "load")
+    replay, output = replay_files(spark, tables, "segment_lines", deliveries=2), scratch_folder(spark, "load")
     for _ in replay:
         load_segment_files(spark, replay.landing, f"{output}/segments", f"{output}/ledger")
     return read_loaded_segments(spark, f"{output}/segments")
 
 
-def segment_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_line_quarantine(spark: SparkSession, tables: Tables) -> DataFrame:
     """The segment lines that the jobs drop, each with its reason."""
-    lines, output = load_table(spark, data_dir, "segment_lines"), scratch_folder(spark, "quarantine")
+    lines, output = load_table(spark, tables, "segment_lines"), scratch_folder(spark, "quarantine")
     rejected = quarantine_segment_lines(lines, f"{output}/lines", f"{output}/counts")
     return rejected.select("line_id", "file_name", "reason", "raw_line")
 
 
-def trip_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_file_load(spark: SparkSession, tables: Tables) -> DataFrame:
     """The archive of trip files as a typed table stored by month."""
     output = scratch_folder(spark, "trips")
-    with restored_files(spark, data_dir, "trip_lines") as folder:
+    with restored_files(spark, tables, "trip_lines") as folder:
         return load_trip_files(spark, folder, output)
 
 
-def trip_end_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_end_file_check(spark: SparkSession, tables: Tables) -> DataFrame:
     """The faults of each ride file, and whether the distance job would get through it."""
-    return check_ride_files(load_table(spark, data_dir, "trip_end_lines"))
+    return check_ride_files(load_table(spark, tables, "trip_end_lines"))
 
 
-def segment_archive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_archive_upsert(spark: SparkSession, tables: Tables) -> DataFrame:
     """The archive of the feed after the depot files, with their repeats and corrections, are merged in."""
     archive = SegmentArchive(spark, scratch_folder(spark, "archive"))
-    archive.merge_feed(load_segments(spark, data_dir))
-    archive.merge_lines(load_table(spark, data_dir, "segment_lines"))
+    archive.merge_feed(load_segments(spark, tables))
+    archive.merge_lines(load_table(spark, tables, "segment_lines"))
     return archive.read()
 
 
-def segment_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_deduplication(spark: SparkSession, tables: Tables) -> DataFrame:
     """The feed without resent rows: the first of each set of copies, and how many there were."""
-    kept = deduplicate_feed(load_table(spark, data_dir, "gps_segments"), scratch_folder(spark, "feed"))
+    kept = deduplicate_feed(load_table(spark, tables, "gps_segments"), scratch_folder(spark, "feed"))
     return kept.select("segment_id", "taxi_id", "received_at", "copies", "last_received_at")

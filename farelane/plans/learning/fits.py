@@ -15,7 +15,7 @@ from farelane.models.predictors import AIRPORT_DESTINATION, MAX_TRIP_HOURS, OCCU
 from farelane.models.stands import place_stands
 from farelane.operators.ordered import track_order, with_previous
 from farelane.operators.segments import COORDINATES
-from farelane.sources.tables import load_filed_trips, load_rides, load_segments
+from farelane.sources.tables import Tables, load_filed_trips, load_rides, load_segments
 from farelane.storage.scratch import materialize, scratch_folder
 
 TRIPS_HELD_OUT_FROM = date(2022, 11, 1)
@@ -32,31 +32,31 @@ RIDE_BANDS_KM = (0.1, 1, 10, 100)
 MIN_MIXTURE_RIDES = 100
 
 
-def trip_duration_model(spark: SparkSession, data_dir: str, held_out_from: date = TRIPS_HELD_OUT_FROM) -> DataFrame:
+def trip_duration_model(spark: SparkSession, tables: Tables, held_out_from: date = TRIPS_HELD_OUT_FROM) -> DataFrame:
     """The filed and the predicted hours of each later paid trip."""
     hours = F.col("hours")
-    trips = load_filed_trips(spark, data_dir).where(is_paid() & (hours > 0) & (hours <= MAX_TRIP_HOURS))
+    trips = load_filed_trips(spark, tables).where(is_paid() & (hours > 0) & (hours <= MAX_TRIP_HOURS))
     trips = trips.select("line_id", hours, "start_ts", "straight_km", *COORDINATES)
     predicted = _hold_out(TRIP_DURATION, trips, _starts_before(held_out_from), "predicted_hours")
     return predicted.select("line_id", hours, "predicted_hours")
 
 
 def airport_destination_model(
-    spark: SparkSession, data_dir: str, held_out_from: date = TRIPS_HELD_OUT_FROM
+    spark: SparkSession, tables: Tables, held_out_from: date = TRIPS_HELD_OUT_FROM
 ) -> DataFrame:
     """Whether each later paid trip went to the airport, and how likely that was at its start."""
-    paid = load_filed_trips(spark, data_dir).where(is_paid())
+    paid = load_filed_trips(spark, tables).where(is_paid())
     trips = paid.select("line_id", at_airport(point("end_")).alias("to_airport"), "start_ts", "start_lat", "start_lon")
     scored = _hold_out(AIRPORT_DESTINATION, trips, _starts_before(held_out_from), "probability")
     return scored.select("line_id", "to_airport", "probability")
 
 
 def occupancy_status_model(
-    spark: SparkSession, data_dir: str, held_out_from: date = SEGMENTS_HELD_OUT_FROM
+    spark: SparkSession, tables: Tables, held_out_from: date = SEGMENTS_HELD_OUT_FROM
 ) -> DataFrame:
     """How likely the meter was running, for later steady segments and for all with an unclear status."""
     status = F.col("end_status")
-    steady = load_segments(spark, data_dir).where(is_steady())
+    steady = load_segments(spark, tables).where(is_steady())
     segments = with_previous(steady, track_order(), ["speed_kmh"]).select(
         "segment_id",
         F.when(status.isin("M", "E"), status == "M").alias("metered"),
@@ -70,17 +70,17 @@ def occupancy_status_model(
     return _hold_out(OCCUPANCY, segments, is_training, "probability").select("segment_id", "metered", "probability")
 
 
-def taxi_stand_placement(spark: SparkSession, data_dir: str) -> DataFrame:
+def taxi_stand_placement(spark: SparkSession, tables: Tables) -> DataFrame:
     """Twenty stands close to where paid trips begin, in kilometres east and north of the airport."""
     start = point("start_")
     x, y = KM_PER_DEGREE_EAST * (start.lon - airport().lon), KM_PER_DEGREE_NORTH * (start.lat - airport().lat)
-    trips = load_filed_trips(spark, data_dir).where(is_paid() & (F.hypot(x, y) <= SERVICE_RADIUS_KM))
+    trips = load_filed_trips(spark, tables).where(is_paid() & (F.hypot(x, y) <= SERVICE_RADIUS_KM))
     return place_stands(trips.select(x.alias("x"), y.alias("y"), cell(start).alias("cell")), STANDS)
 
 
-def distance_mixture_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def distance_mixture_model(spark: SparkSession, tables: Tables) -> DataFrame:
     """Ride distances as three kinds of ride, each normally distributed on a logarithmic scale."""
-    usable = load_rides(spark, data_dir).where(F.col("km").between(RIDE_BANDS_KM[0], RIDE_BANDS_KM[-1]))
+    usable = load_rides(spark, tables).where(F.col("km").between(RIDE_BANDS_KM[0], RIDE_BANDS_KM[-1]))
     values = materialize(usable.select(F.log("km").alias("x")))
     rides, kinds = values.count(), []
     if rides >= MIN_MIXTURE_RIDES:

@@ -10,26 +10,26 @@ from farelane.functions.times import month_of, utc_hour, utc_week_day
 from farelane.operators.ranking import leaders_with_share
 from farelane.operators.revenue import airport_trips, daily_revenue, revenue_with_airport_part
 from farelane.operators.trips import full_trips
-from farelane.sources.tables import load_filed_trips, load_segments, load_table
+from farelane.sources.tables import Tables, load_filed_trips, load_segments, load_table
 from farelane.sources.trip_files import is_valid_trip, split_trips
 
 TOP_TAXIS = 10
 
 
-def airport_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def airport_daily_revenue(spark: SparkSession, tables: Tables) -> DataFrame:
     """Airport trips and their revenue per start date, straight from the feed."""
-    return daily_revenue(full_trips(load_segments(spark, data_dir), where=is_airport_trip()))
+    return daily_revenue(full_trips(load_segments(spark, tables), where=is_airport_trip()))
 
 
-def airport_trip_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+def airport_trip_fares(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every airport trip of the feed with its fare, and whether it leaves, reaches or passes the airport."""
     leaves, arrives = at_airport(point("start_")), at_airport(point("end_"))
     direction = F.when(leaves & arrives, "within").when(leaves, "from").when(arrives, "to").otherwise("passing")
-    trips = airport_trips(full_trips(load_segments(spark, data_dir), where=is_airport_trip()))
+    trips = airport_trips(full_trips(load_segments(spark, tables), where=is_airport_trip()))
     return trips.select("trip_id", "taxi_id", "start_ts", "straight_km", "fare", direction.alias("direction"))
 
 
-def airport_filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def airport_filter_funnel(spark: SparkSession, tables: Tables) -> DataFrame:
     """How many trip lines, worth how much, remain after each filter on the way to the dated fares."""
     filters = {
         "valid": is_valid_trip(),
@@ -46,22 +46,22 @@ def airport_filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         figures = {"remaining": remaining, "removed": before - remaining, "revenue": sum_if(kept, fare())}
         stages.append(record(stage_no=number, stage=stage, **figures))
         before = remaining
-    lines = split_trips(load_table(spark, data_dir, "trip_lines"))
+    lines = split_trips(load_table(spark, tables, "trip_lines"))
     return lines.agg(F.array(*stages).alias("stages")).select(F.inline("stages"))
 
 
-def airport_share_by_week_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def airport_share_by_week_hour(spark: SparkSession, tables: Tables) -> DataFrame:
     """For each hour of the week, the fleet's revenue and the share that airport trips have in it."""
-    paid = load_filed_trips(spark, data_dir).where(is_paid())
+    paid = load_filed_trips(spark, tables).where(is_paid())
     week_hour = utc_week_day("start_ts").alias("week_day"), utc_hour("start_ts").alias("start_hour")
     hours = revenue_with_airport_part(paid, *week_hour)
     return hours.withColumn("airport_share", F.col("airport_revenue") / F.col("revenue"))
 
 
-def top_airport_taxis(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_airport_taxis(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each month's ten taxis with the most airport revenue, and their shares of the month."""
     earnings = (
-        airport_trips(load_filed_trips(spark, data_dir), moved_only=True)
+        airport_trips(load_filed_trips(spark, tables), moved_only=True)
         .groupBy(month_of("trip_date").alias("trip_month"), "taxi_id")
         .agg(F.count("*").alias("trips"), F.sum("fare").alias("revenue"))
     )

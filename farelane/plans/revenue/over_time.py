@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from farelane.functions.times import month_of
 from farelane.operators.revenue import airport_trips, daily_revenue, fill_calendar
-from farelane.sources.tables import load_filed_trips
+from farelane.sources.tables import Tables, load_filed_trips
 from farelane.storage.scratch import materialize
 
 HISTORY_WEEKS = 8
@@ -15,10 +15,10 @@ FORECAST_START = date(2023, 1, 1)
 FORECAST_DAYS = 28
 
 
-def airport_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def airport_revenue_rollup(spark: SparkSession, tables: Tables) -> DataFrame:
     """Airport trips, distinct taxis and revenue by day, by month, by year and overall."""
     taxi_days = (
-        airport_trips(load_filed_trips(spark, data_dir), moved_only=True)
+        airport_trips(load_filed_trips(spark, tables), moved_only=True)
         .groupBy("trip_date", "taxi_id")
         .agg(F.count("*").alias("trips"), F.sum("fare").alias("revenue"))
     )
@@ -42,9 +42,9 @@ def airport_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def airport_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def airport_revenue_trend(spark: SparkSession, tables: Tables) -> DataFrame:
     """A gapless daily series with its seven-day average, the month to date and the week before."""
-    series = _daily_series(spark, data_dir)
+    series = _daily_series(spark, tables)
     week_ahead = F.explode(F.sequence("trip_date", F.date_add("trip_date", 6))).alias("trip_date")
     weekly = series.select(week_ahead, "revenue").groupBy("trip_date").agg(F.avg("revenue").alias("avg_7d"))
     month = Window.partitionBy(F.trunc("trip_date", "month")).orderBy("trip_date")
@@ -53,13 +53,13 @@ def airport_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def unusual_revenue_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def unusual_revenue_days(spark: SparkSession, tables: Tables) -> DataFrame:
     """Days that earn over twice, or under half, the median of the same weekday in the last eight weeks."""
     revenue, usual = F.col("revenue"), F.col("usual_revenue")
     history = F.collect_list(revenue).over(_same_week_day().rowsBetween(-HISTORY_WEEKS, -1))
     kind = F.when(revenue > 2 * usual, "high").when(revenue < usual / 2, "low")
     return (
-        _daily_series(spark, data_dir)
+        _daily_series(spark, tables)
         .withColumn("history", F.sort_array(history))
         .where(F.size("history") == HISTORY_WEEKS)
         .withColumn("usual_revenue", F.get("history", HISTORY_WEEKS // 2 - 1))
@@ -68,14 +68,14 @@ def unusual_revenue_days(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def airport_revenue_forecast(spark: SparkSession, data_dir: str, start: date = FORECAST_START) -> DataFrame:
+def airport_revenue_forecast(spark: SparkSession, tables: Tables, start: date = FORECAST_START) -> DataFrame:
     """Four weeks of daily airport revenue as forecast on the eve of ``start``, beside what was earned.
 
     A day is forecast by the mean of its weekday over the last eight weeks without the best and the
     worst of them, so that one fair or outage does not carry into the future.
     """
     first, last = start - timedelta(weeks=HISTORY_WEEKS), start + timedelta(days=FORECAST_DAYS - 1)
-    days = fill_calendar(materialize(daily_revenue(load_filed_trips(spark, data_dir))), first, last)
+    days = fill_calendar(materialize(daily_revenue(load_filed_trips(spark, tables))), first, last)
     is_past = F.col("trip_date") < F.lit(start)
     history = F.collect_list(F.when(is_past, F.col("revenue"))).over(Window.partitionBy(F.weekday("trip_date")))
     ordinary = F.slice(F.sort_array(history), 2, HISTORY_WEEKS - 2)
@@ -87,8 +87,8 @@ def airport_revenue_forecast(spark: SparkSession, data_dir: str, start: date = F
     )
 
 
-def _daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fill_calendar(materialize(daily_revenue(load_filed_trips(spark, data_dir))))
+def _daily_series(spark: SparkSession, tables: Tables) -> DataFrame:
+    return fill_calendar(materialize(daily_revenue(load_filed_trips(spark, tables))))
 
 
 def _same_week_day() -> WindowSpec:

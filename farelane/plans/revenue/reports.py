@@ -13,7 +13,7 @@ from farelane.operators.sampling import stratified_sample
 from farelane.operators.trips import full_trips
 from farelane.sources.replay import restored_files
 from farelane.sources.report_files import read_dated_fares, read_total
-from farelane.sources.tables import load_segments, load_table
+from farelane.sources.tables import Tables, load_segments, load_table
 from farelane.sources.trip_files import is_valid_trip, split_trips
 from farelane.storage.outputs import write_table
 from farelane.storage.scratch import scratch_folder
@@ -21,10 +21,10 @@ from farelane.storage.scratch import scratch_folder
 SAMPLE_SHARE = 0.1
 
 
-def airport_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def airport_revenue_report(spark: SparkSession, tables: Tables) -> DataFrame:
     """The whole report from raw segment files: one ``total`` row and a ``dated`` row per moving trip."""
     output = scratch_folder(spark, "report")
-    with restored_files(spark, data_dir, "segment_lines") as folder:
+    with restored_files(spark, tables, "segment_lines") as folder:
         report_airport_revenue(spark, folder, f"{output}/trips", f"{output}/total", f"{output}/dated")
     dated = read_dated_fares(spark, f"{output}/dated").select(
         F.lit("dated").alias("report"), "trip_date", "revenue", F.lit(1).cast("bigint").alias("trip_count")
@@ -35,47 +35,47 @@ def airport_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return dated.unionByName(total, allowMissingColumns=True)
 
 
-def airport_total_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def airport_total_revenue_job(spark: SparkSession, tables: Tables) -> DataFrame:
     """The revenue and number of all airport trips in the trip files; no row if there are none."""
     output = scratch_folder(spark, "total")
-    with restored_files(spark, data_dir, "trip_lines") as folder:
+    with restored_files(spark, tables, "trip_lines") as folder:
         report_total(spark, folder, output)
     return read_total(spark, output)
 
 
-def airport_revenue_over_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def airport_revenue_over_time_job(spark: SparkSession, tables: Tables) -> DataFrame:
     """The date and fare of each airport trip in the trip files that moved."""
     output = scratch_folder(spark, "dated")
-    with restored_files(spark, data_dir, "trip_lines") as folder:
+    with restored_files(spark, tables, "trip_lines") as folder:
         report_dated_fares(spark, folder, output)
     return read_dated_fares(spark, output)
 
 
-def airport_revenue_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def airport_revenue_backfill(spark: SparkSession, tables: Tables) -> DataFrame:
     """Airport revenue per trip file, from a trial run over a few files and a run that resumes it."""
-    lines, results = load_table(spark, data_dir, "trip_lines"), scratch_folder(spark, "backfill")
+    lines, results = load_table(spark, tables, "trip_lines"), scratch_folder(spark, "backfill")
     backfill_revenue(lines, results, files_per_step=4, max_steps=1)
     return backfill_revenue(lines, results)
 
 
-def daily_revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_revenue_restatement(spark: SparkSession, tables: Tables) -> DataFrame:
     """Daily revenue as first published from on-time segments, beside its restatement from all of them."""
 
     def figures(segments: DataFrame) -> DataFrame:
         return daily_revenue(full_trips(segments, where=is_airport_trip()))
 
-    segments, published = load_segments(spark, data_dir), scratch_folder(spark, "published")
+    segments, published = load_segments(spark, tables), scratch_folder(spark, "published")
     publish_daily_revenue(figures(segments.where(is_on_time("end_ts"))), published)
     return publish_daily_revenue(figures(segments), published)
 
 
-def sampled_airport_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def sampled_airport_revenue(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each trip file's airport revenue, estimated from a stored random tenth of its valid lines."""
 
     def valid(lines: DataFrame) -> DataFrame:
         return split_trips(lines).where(is_valid_trip())
 
-    drawn = stratified_sample(load_table(spark, data_dir, "trip_lines"), ["file_name"], "line_id", SAMPLE_SHARE, valid)
+    drawn = stratified_sample(load_table(spark, tables, "trip_lines"), ["file_name"], "line_id", SAMPLE_SHARE, valid)
     sample = write_table(drawn, scratch_folder(spark, "sample"))
     population, size = F.max("stratum_rows"), F.count("*")
     return sample.groupBy("file_name").agg(

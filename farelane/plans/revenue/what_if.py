@@ -13,18 +13,18 @@ from farelane.operators.revenue import airport_trips
 from farelane.operators.tariffs import reprice_by_month
 from farelane.operators.trips import TRIP_KEYS, as_pieces, chain_pieces, full_trips
 from farelane.rules import FAST_RULES, MEASURES, NEAR_RULES, STANDARD
-from farelane.sources.tables import load_filed_trips, load_segments, load_table
+from farelane.sources.tables import Tables, load_filed_trips, load_segments, load_table
 
 RADII_M = (500, 1000, 2000, 4000)
 SPEED_LIMITS_KMH = (80, 120, 200, 300)
 METRES_PER_DEGREE = 111_000
 
 
-def airport_rule_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def airport_rule_sensitivity(spark: SparkSession, tables: Tables) -> DataFrame:
     """Total airport revenue under every choice of too-fast rule, nearness rule and priced distance."""
     on_stretch = passes_airport(point("start_"), point("end_"), replace(STANDARD, near_rule="stretch"))
     variants = {"ever_too_fast": F.col("too_fast"), "near_on_stretch": on_stretch}
-    segments = load_segments(spark, data_dir).withColumns(variants)
+    segments = load_segments(spark, tables).withColumns(variants)
     trips = full_trips(segments, also=dict.fromkeys(variants, F.bool_or))
 
     too_fast = {"all": F.col("too_fast"), "any": F.col("ever_too_fast")}
@@ -41,11 +41,11 @@ def airport_rule_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return _one_row_each(trips, scenarios)
 
 
-def airport_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def airport_threshold_sweep(spark: SparkSession, tables: Tables) -> DataFrame:
     """Total airport revenue over a grid of airport radii and speed limits."""
     speeding = {f"over_{kmh}": is_too_fast(F.col("km"), F.col("hours"), kmh) for kmh in SPEED_LIMITS_KMH}
     closest = line_distance(airport(), point("start_"), point("end_"))
-    segments = load_segments(spark, data_dir).withColumns({**speeding, "closest": closest})
+    segments = load_segments(spark, tables).withColumns({**speeding, "closest": closest})
     trips = full_trips(segments, also={**dict.fromkeys(speeding, F.bool_and), "closest": F.min})
     scenarios = [
         record(
@@ -58,12 +58,12 @@ def airport_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return _one_row_each(trips, scenarios)
 
 
-def status_rule_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_rule_revenue(spark: SparkSession, tables: Tables) -> DataFrame:
     """Trips and airport revenue when a segment is full by its end status, its start, either or both."""
     at_start, at_end = status_is_full("start_status"), status_is_full("end_status")
     is_full_by = {"end": at_end, "start": at_start, "either": at_start | at_end, "both": at_start & at_end}
     verdicts = F.posexplode(F.array(*is_full_by.values())).alias("rule_no", "is_full")
-    segments = load_segments(spark, data_dir).drop("is_full").select("*", verdicts)
+    segments = load_segments(spark, tables).drop("is_full").select("*", verdicts)
     trips = chain_pieces(as_pieces(segments.where("is_full")), keys=[*TRIP_KEYS, "rule_no"])
 
     def scenario(number: int, name: str) -> Column:
@@ -79,10 +79,10 @@ def status_rule_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return _one_row_each(trips, [scenario(number, name) for number, name in enumerate(is_full_by)])
 
 
-def tariff_repricing(spark: SparkSession, data_dir: str) -> DataFrame:
+def tariff_repricing(spark: SparkSession, tables: Tables) -> DataFrame:
     """The archive's airport trips per month, priced by each plan's version in force on the trip's date."""
-    trips = airport_trips(load_filed_trips(spark, data_dir))
-    return reprice_by_month(trips, load_table(spark, data_dir, "tariffs"))
+    trips = airport_trips(load_filed_trips(spark, tables))
+    return reprice_by_month(trips, load_table(spark, tables, "tariffs"))
 
 
 def _totals(counts: Column, price: Column) -> dict[str, Column]:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelane.session import SHUFFLE_PARTITIONS
 from farelane.sources.replay import Replay, replay_feed, replay_files
+from farelane.sources.tables import Tables
 from farelane.storage.scratch import scratch_folder
 from farelane.streaming.base import StreamJob
 from farelane.streaming.feed import END_OF_TIME, send_heartbeat
@@ -12,45 +13,45 @@ from farelane.streaming.monitors import AirportTraffic, LatestState, SpeedAlerts
 from farelane.streaming.sequences import AirportTurnarounds, LiveTrips
 
 
-def stream_segment_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_segment_ingest(spark: SparkSession, tables: Tables) -> DataFrame:
     """The table of distinct valid segments after all segment files have arrived."""
-    return _run(SegmentIngest, replay_files(spark, data_dir, "segment_lines")).drop("start_date")
+    return _run(SegmentIngest, replay_files(spark, tables, "segment_lines")).drop("start_date")
 
 
-def stream_airport_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_airport_daily_revenue(spark: SparkSession, tables: Tables) -> DataFrame:
     """Daily airport revenue after all trip files have arrived."""
-    return _aggregate(DailyRevenue, replay_files(spark, data_dir, "trip_lines"))
+    return _aggregate(DailyRevenue, replay_files(spark, tables, "trip_lines"))
 
 
-def stream_distance_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_distance_histogram(spark: SparkSession, tables: Tables) -> DataFrame:
     """Rides per 100 metres of distance after all ride files have arrived."""
-    return _aggregate(DistanceHistogram, replay_files(spark, data_dir, "trip_end_lines"))
+    return _aggregate(DistanceHistogram, replay_files(spark, tables, "trip_end_lines"))
 
 
-def stream_trip_reconstruction(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trip_reconstruction(spark: SparkSession, tables: Tables) -> DataFrame:
     """The priced full trips that are assembled from the segments which arrive in time."""
-    trips = _run(LiveTrips, replay_feed(spark, data_dir))
+    trips = _run(LiveTrips, replay_feed(spark, tables))
     return trips.select("trip_id", "taxi_id", "start_ts", "end_ts", "segments", "too_fast", "near_airport", "fare")
 
 
-def stream_taxi_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_taxi_latest_state(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each taxi's last known position and status at the end of the feed."""
-    return _aggregate(LatestState, replay_feed(spark, data_dir))
+    return _aggregate(LatestState, replay_feed(spark, tables))
 
 
-def stream_airport_turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_airport_turnarounds(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every drop-off at the airport, with the wait until the taxi's next pickup there."""
-    return _run(AirportTurnarounds, replay_feed(spark, data_dir))
+    return _run(AirportTurnarounds, replay_feed(spark, tables))
 
 
-def stream_airport_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_airport_traffic(spark: SparkSession, tables: Tables) -> DataFrame:
     """Segments, taxis, pickups and drop-offs at the airport in sliding windows of one hour."""
-    return _aggregate(AirportTraffic, replay_feed(spark, data_dir), close_feed=True)
+    return _aggregate(AirportTraffic, replay_feed(spark, tables), close_feed=True)
 
 
-def stream_speed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_speed_alerts(spark: SparkSession, tables: Tables) -> DataFrame:
     """One alert for each burst of impossible speeds in the feed."""
-    return _aggregate(SpeedAlerts, replay_feed(spark, data_dir), close_feed=True)
+    return _aggregate(SpeedAlerts, replay_feed(spark, tables), close_feed=True)
 
 
 def _aggregate(kind: type[StreamJob], replay: Replay, close_feed: bool = False) -> DataFrame:

@@ -12,7 +12,7 @@ from farelane.operators.segments import COORDINATES
 from farelane.operators.touching import touching_components
 from farelane.operators.trips import TRIP_KEYS, chain_trips
 from farelane.sources.replay import DELIVERIES, arrival_batch, restored_files
-from farelane.sources.tables import load_segments
+from farelane.sources.tables import Tables, load_segments
 from farelane.sources.trip_files import read_trips
 from farelane.storage.scratch import scratch_folder
 
@@ -21,27 +21,27 @@ _ENDS = ("start_ts", "start_lat", "start_lon", "end_ts", "end_lat", "end_lon")
 _TOTALS = ("segments", "hours", "path_km", "straight_km")
 
 
-def trip_reconstruction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_reconstruction_job(spark: SparkSession, tables: Tables) -> DataFrame:
     """The full trips that end-point linking makes of the segment files, read back from the trip files."""
     output = scratch_folder(spark, "trips")
-    with restored_files(spark, data_dir, "segment_lines") as folder:
+    with restored_files(spark, tables, "segment_lines") as folder:
         reconstruct_trips(spark, folder, output)
     return read_trips(spark, output).select("taxi_id", "start_ts", "hours", *COORDINATES, *_FLAGS)
 
 
-def time_ordered_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_ordered_trips(spark: SparkSession, tables: Tables) -> DataFrame:
     """The feed's full and empty trips, chained in time order."""
-    return chain_trips(load_segments(spark, data_dir)).select("trip_id", *TRIP_KEYS, *_ENDS, *_TOTALS, *_FLAGS)
+    return chain_trips(load_segments(spark, tables)).select("trip_id", *TRIP_KEYS, *_ENDS, *_TOTALS, *_FLAGS)
 
 
-def endpoint_linked_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def endpoint_linked_trips(spark: SparkSession, tables: Tables) -> DataFrame:
     """The feed's full and empty trips, linked by end points, with the path driven and the end time."""
-    return link_trips(load_segments(spark, data_dir)).select(*TRIP_KEYS, *_ENDS, *_TOTALS, *_FLAGS)
+    return link_trips(load_segments(spark, tables)).select(*TRIP_KEYS, *_ENDS, *_TOTALS, *_FLAGS)
 
 
-def linking_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def linking_rule_comparison(spark: SparkSession, tables: Tables) -> DataFrame:
     """Per taxi and status, the trips and airport revenue that each of the two ways finds."""
-    segments = load_segments(spark, data_dir)
+    segments = load_segments(spark, tables)
 
     def tally(trips: DataFrame, way: str) -> DataFrame:
         return trips.groupBy(*TRIP_KEYS).agg(
@@ -55,14 +55,14 @@ def linking_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select(*TRIP_KEYS, "segments", "ordered_trips", "linked_trips", "ordered_revenue", "linked_revenue")
 
 
-def endpoint_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def endpoint_components(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each segment's group of segments that shared end points connect, which no trip can leave."""
-    return touching_components(load_segments(spark, data_dir))
+    return touching_components(load_segments(spark, tables))
 
 
-def trip_table_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_table_incremental_update(spark: SparkSession, tables: Tables) -> DataFrame:
     """The stored trip table after the feed has been taken in batch by batch, oldest arrivals first."""
-    segments, table = load_segments(spark, data_dir), TripTable(spark, scratch_folder(spark, "trips"))
+    segments, table = load_segments(spark, tables), TripTable(spark, scratch_folder(spark, "trips"))
     batch = arrival_batch(segments, DELIVERIES)
     for number in range(DELIVERIES):
         table.update(segments.where(batch == number), f"batch-{number}")

@@ -18,7 +18,7 @@ from farelane.operators.skew import join_figures
 from farelane.operators.trips import full_trips, route_points, trip_segments
 from farelane.rules import Rules
 from farelane.session import max_group_rows
-from farelane.sources.tables import load_segments
+from farelane.sources.tables import Tables, load_segments
 from farelane.storage.scratch import materialize, scratch_folder
 
 SIMPLIFICATION_TOLERANCE_DEG = 0.05 / 111
@@ -30,26 +30,26 @@ MIN_COMPARED_CELLS = 5
 MIN_SIMILARITY = 0.6
 
 
-def trip_route_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_route_export(spark: SparkSession, tables: Tables) -> DataFrame:
     """The route of every airport trip, read back from its GeoJSON export."""
     output = scratch_folder(spark, "routes")
-    export_routes(load_segments(spark, data_dir), output)
+    export_routes(load_segments(spark, tables), output)
     return read_routes(spark, output)
 
 
-def trip_route_simplification(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_route_simplification(spark: SparkSession, tables: Tables) -> DataFrame:
     """The points that give each full trip's route its shape, to about fifty metres."""
-    points = route_points(load_segments(spark, data_dir).where("is_full"))
+    points = route_points(load_segments(spark, tables).where("is_full"))
     kept = simplify_routes(points, SIMPLIFICATION_TOLERANCE_DEG)
     return kept.withColumn("point_no", F.col("point_no").cast("int"))
 
 
-def trip_detours(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_detours(spark: SparkSession, tables: Tables) -> DataFrame:
     """Sound trips of a kilometre or more, flagged if they drove much farther than usual between their cells."""
     between = ["from_cell", "to_cell"]
     columns = ["trip_id", "taxi_id", "straight_km", "path_km"]
     is_judged = ~F.col("too_fast") & (straight_km() >= MIN_JUDGED_KM)
-    judged = full_trips(load_segments(spark, data_dir), Rules(fast_rule="any"), where=is_judged)
+    judged = full_trips(load_segments(spark, tables), Rules(fast_rule="any"), where=is_judged)
     trips = materialize(
         judged.select(*columns, cell_id(point("start_")).alias("from_cell"), cell_id(point("end_")).alias("to_cell"))
     )
@@ -60,10 +60,10 @@ def trip_detours(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def airport_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
+def airport_corridors(spark: SparkSession, tables: Tables) -> DataFrame:
     """The sequences of three cells that at least one in a hundred airport trips drive through."""
     cells = {"left": cell(point("start_")), "entered": cell(point("end_"))}
-    segments = load_segments(spark, data_dir).where("is_full").withColumns(cells)
+    segments = load_segments(spark, tables).where("is_full").withColumns(cells)
     is_first, changes_cell = F.col("segment_no") == 0, F.col("left") != F.col("entered")
     steps = materialize(
         trip_segments(segments, list(cells), where=is_airport_trip())
@@ -84,21 +84,21 @@ def airport_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def similar_airport_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_airport_routes(spark: SparkSession, tables: Tables) -> DataFrame:
     """For each airport trip, another taxi's airport trip through nearly the same cells, if there is one."""
 
     def united(name: str) -> Column:
         return F.array_distinct(F.flatten(F.collect_set(name)))
 
     ends = F.array(cell_id(point("start_")), cell_id(point("end_")))
-    segments = load_segments(spark, data_dir).withColumn("cells", ends)
+    segments = load_segments(spark, tables).withColumn("cells", ends)
     is_compared = is_airport_trip() & (F.size("cells") >= MIN_COMPARED_CELLS)
     return similar_routes(full_trips(segments, where=is_compared, also={"cells": united}), MIN_SIMILARITY)
 
 
-def road_matched_trip_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+def road_matched_trip_distance(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each paid trip's length and fare along the roads that the fleet's tracks reveal."""
-    segments = load_segments(spark, data_dir)
+    segments = load_segments(spark, tables)
     routed = with_road_km(segments.where("is_full"), infer_roads(segments))
     counted = routed.withColumn("matched", F.col("matched").cast("int"))
     trips = full_trips(counted, also=dict.fromkeys(["matched", "direct_km", "road_km"], F.sum)).where(is_paid())
@@ -116,6 +116,6 @@ def road_matched_trip_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def anomalous_trip_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomalous_trip_scores(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every full trip, scored by how unusual its route, speed and meter pattern are."""
-    return score_trips(load_segments(spark, data_dir))
+    return score_trips(load_segments(spark, tables))

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelane.sources.tables import load_table
+from farelane.sources.tables import Tables, load_table
 from farelane.storage import files
 from farelane.storage.scratch import scratch_folder, scratch_scope
 
@@ -37,28 +37,28 @@ class Replay:
 
 
 @contextmanager
-def restored_files(spark: SparkSession, data_dir: str, table: str) -> Iterator[str]:
+def restored_files(spark: SparkSession, tables: Tables, name: str) -> Iterator[str]:
     """A folder with a table's archived lines as text files under their own names, for one ``with`` block."""
     with scratch_scope():
         folder = scratch_folder(spark, "files")
-        lines = load_table(spark, data_dir, table).select("file_name", "raw_line")
+        lines = load_table(spark, tables, name).select("file_name", "raw_line")
         lines.write.mode("append").partitionBy("file_name").text(folder)
         yield folder
 
 
-def replay_files(spark: SparkSession, data_dir: str, table: str, deliveries: int = DELIVERIES) -> Replay:
+def replay_files(spark: SparkSession, tables: Tables, name: str, deliveries: int = DELIVERIES) -> Replay:
     """Deliver a table of archived lines as text files, a share of the files at a time."""
     replay = _new_replay(spark)
     delivery = F.pmod(F.xxhash64("file_name"), F.lit(deliveries)).alias("delivery")
-    lines = load_table(spark, data_dir, table).select(delivery, "file_name", "raw_line")
+    lines = load_table(spark, tables, name).select(delivery, "file_name", "raw_line")
     lines.write.mode("append").partitionBy("delivery", "file_name").text(replay.prepared)
     return replay
 
 
-def replay_feed(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> Replay:
+def replay_feed(spark: SparkSession, tables: Tables, deliveries: int = DELIVERIES) -> Replay:
     """Deliver the archived feed as Parquet files, in the order in which it was received."""
     replay = _new_replay(spark)
-    feed = load_table(spark, data_dir, "gps_segments")
+    feed = load_table(spark, tables, "gps_segments")
     numbered = feed.withColumn("delivery", arrival_batch(feed, deliveries))
     numbered.write.mode("append").partitionBy("delivery").parquet(replay.prepared)
     return replay

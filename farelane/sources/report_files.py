@@ -15,9 +15,7 @@ def read_total(spark: SparkSession, path: str) -> DataFrame:
     """The ``total_revenue`` and ``trip_count`` that ``write_total`` wrote."""
     lines = F.split("value", "\n")
     report = spark.read.text(path, wholetext=True).where(F.col("value") != "")
-    return report.select(
-        lines[0].cast("double").alias("total_revenue"), lines[1].cast("bigint").alias("trip_count")
-    )
+    return report.select(lines[0].cast("double").alias("total_revenue"), lines[1].cast("bigint").alias("trip_count"))
 
 
 def write_dated_fares(fares: DataFrame, path: str, split_dates: bool = False) -> None:

@@ -1,11 +1,17 @@
-"""The fleet's Parquet tables, which lie side by side in one data folder as ``<name>.parquet``."""
+"""The fleet's tables."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from farelane.operators.segments import feed_segments
 from farelane.sources.ride_files import parse_rides
 from farelane.sources.trip_files import parse_trips
 
+# A folder in which the tables lie side by side as <name>.parquet, or DataFrames under those names.
+Tables = str | Mapping[str, DataFrame]
+
 SCHEMAS = {
     "gps_segments": (
         "segment_id bigint, taxi_id bigint, "
@@ -24,21 +30,23 @@ SCHEMAS = {
 }
 
 
-def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def load_table(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
     """One table as it is stored."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    if isinstance(tables, Mapping):
+        return tables[name].to(StructType.fromDDL(SCHEMAS[name]))
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{tables}/{name}.parquet")
 
 
-def load_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_segments(spark: SparkSession, tables: Tables) -> DataFrame:
     """The usable rows of the live feed, with their distances, durations and flags."""
-    return feed_segments(load_table(spark, data_dir, "gps_segments"))
+    return feed_segments(load_table(spark, tables, "gps_segments"))
 
 
-def load_filed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_filed_trips(spark: SparkSession, tables: Tables) -> DataFrame:
     """The valid lines of the trip archive, with the flags that they state."""
-    return parse_trips(load_table(spark, data_dir, "trip_lines"))
+    return parse_trips(load_table(spark, tables, "trip_lines"))
 
 
-def load_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_rides(spark: SparkSession, tables: Tables) -> DataFrame:
     """The valid lines of the ride extracts, with their distances."""
-    return parse_rides(load_table(spark, data_dir, "trip_end_lines"))
+    return parse_rides(load_table(spark, tables, "trip_end_lines"))

@@ -48,7 +48,5 @@ def read_trips(spark: SparkSession, path: str) -> DataFrame:
 
 def write_trips(trips: DataFrame, path: str) -> None:
     """Write trip files that ``read_trips`` reads back to the same values."""
-    fields = [
-        format_time(name) if name == "start_ts" else F.col(name).cast("string") for name in TRIP_LAYOUT
-    ]
+    fields = [format_time(name) if name == "start_ts" else F.col(name).cast("string") for name in TRIP_LAYOUT]
     write_lines(trips, F.concat_ws(",", *fields), path)

@@ -153,7 +153,7 @@ def test_an_output_never_replaces_the_input_or_other_files(tmp_path):
 
 def test_segment_files_are_loaded_once_even_after_a_stop(spark, tmp_path):
     paths = landing, table, ledger = [tmp_path / name for name in ("landing", "table", "ledger")]
-    write_file(landing / "monday 1+1.segments", [GOOD_SEGMENT, GOOD_SEGMENT, "noise"])
+    write_file(landing / "monday 1+1%.segments", [GOOD_SEGMENT, GOOD_SEGMENT, "noise"])
     run("load-segments", *paths)
 
     # The second file is at first not the archive that its name promises, which stops the run.
@@ -168,7 +168,7 @@ def test_segment_files_are_loaded_once_even_after_a_stop(spark, tmp_path):
     run("load-segments", *paths)
     loaded = read_loaded_segments(spark, str(table)).collect()
     assert sorted((row.file_name, str(row.start_date)) for row in loaded) == [
-        *[("monday 1+1.segments", "2023-03-12")] * 2,
+        *[("monday 1+1%.segments", "2023-03-12")] * 2,
         ("tuesday.segments.gz", "2023-03-12"),
         ("wednesday.segments", "2023-03-15"),
     ]

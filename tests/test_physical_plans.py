@@ -5,14 +5,15 @@ import re
 import pytest
 
 from farelane.plans.catalog import named_queries
+from farelane.sources.tables import load_table
 
 
 @pytest.fixture
 def plan_of(spark, odd_dir, capsys, use_settings):
     use_settings({"spark.sql.maxMetadataStringLength": "2000"})
 
-    def explain(name):
-        named_queries()[name](spark, odd_dir).explain()
+    def explain(name, tables=odd_dir):
+        named_queries()[name](spark, tables).explain()
         return capsys.readouterr().out
 
     return explain
@@ -27,6 +28,11 @@ def test_trips_are_chained_in_slices_from_a_pruned_and_filtered_scan(plan_of):
     assert "received_at" not in scan and "start_status" not in scan
 
 
+def test_a_callers_own_filter_reaches_the_scan(spark, odd_dir, plan_of):
+    one_taxi = load_table(spark, odd_dir, "gps_segments").where("taxi_id = 3")
+    assert "EqualTo(taxi_id,3)" in plan_of("taxi_shifts", {"gps_segments": one_taxi})
+
+
 def test_lines_are_split_once_and_filtered_by_their_flags_before_they_are_parsed(plan_of):
     plan = plan_of("airport_share_by_week_hour")
     assert plan.count("split(") == 1
