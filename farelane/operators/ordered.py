@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from farelane.functions.aggregates import record
 from farelane.functions.times import epoch_hours
-from farelane.operators.skew import crowded_groups, input_bytes
+from farelane.operators.skew import counting_share, crowded_groups, input_bytes
 from farelane.session import max_group_rows
 from farelane.storage.scratch import materialize
 
@@ -64,21 +64,23 @@ def bounded_slices(rows: DataFrame, ordering: Ordering) -> DataFrame:
     A crowded slice is first cut into equal steps of position, which moves no data. Only rows that
     stay crowded, such as countless copies of one segment, are range partitioned.
     """
-    limit = max_group_rows(rows.sparkSession)
-    rows = rows.withColumn(SLICE, F.floor(ordering.position))
-    for cut in (_cut_evenly, _cut_by_range):
-        crowded = crowded_groups(rows, [*ordering.keys, SLICE], limit)
-        if crowded is None:
-            break
-        rows = cut(rows, ordering, crowded, limit)
-    return rows
+    group, limit = [*ordering.keys, SLICE], max_group_rows(rows.sparkSession)
+    rows = rows.withColumns({"_position": ordering.position, SLICE: F.floor(ordering.position)})
+    share = counting_share(limit)
+    counted = materialize(rows.sample(share, seed=0).select(*group, "_position"))
 
+    if (crowded := crowded_groups(counted, group, limit, share)) is not None:
+        rows, counted = (_cut_evenly(each, group, crowded, limit) for each in (rows, counted))
+        if (crowded := crowded_groups(counted, group, limit, share)) is not None:
+            rows = _cut_by_range(rows, ordering, crowded, limit)
+    return rows.drop("_position")
 
-def _cut_evenly(rows: DataFrame, ordering: Ordering, crowded: DataFrame, limit: int) -> DataFrame:
+
+def _cut_evenly(rows: DataFrame, group: list[str], crowded: DataFrame, limit: int) -> DataFrame:
     # Steps aim at a quarter of the limit, which leaves room for busy moments.
     steps = F.ceil(4 * F.col("group_rows") / limit)
-    step = F.zeroifnull(F.floor((ordering.position - F.col(SLICE)) * steps))
-    sized = rows.join(crowded, [*ordering.keys, SLICE], "left")
+    step = F.zeroifnull(F.floor((F.col("_position") - F.col(SLICE)) * steps))
+    sized = rows.join(crowded, group, "left")
     return sized.withColumn(SLICE, record(whole=F.col(SLICE), part=step)).drop("group_rows")
 
 

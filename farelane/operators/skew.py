@@ -23,21 +23,24 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(sources.apply(number).computeStats().sizeInBytes() for number in range(sources.size()))
 
 
-def crowded_groups(rows: DataFrame, keys: Sequence[str], limit: int, exact: bool = False) -> DataFrame | None:
-    """The keys and ``group_rows`` of the groups above the limit, or None if there are none.
+def counting_share(limit: int) -> float:
+    """The share of rows that is enough to tell which groups exceed a limit.
 
-    Sizes only steer how work is divided. Unless ``exact`` they are estimated, which spares a shuffle.
+    Such estimates only steer how work is divided; no result depends on them.
     """
-    share = 1.0 if exact else min(1.0, _ROWS_COUNTED_AT_LIMIT / limit)
-    counted = rows if share == 1 else rows.sample(share, seed=0)
-    sizes = counted.groupBy(*keys).agg(F.ceil(F.count("*") / share).alias("group_rows"))
+    return min(1.0, _ROWS_COUNTED_AT_LIMIT / limit)
+
+
+def crowded_groups(rows: DataFrame, keys: Sequence[str], limit: int, share: float = 1.0) -> DataFrame | None:
+    """The keys and ``group_rows`` of the groups above the limit, or None, from the given share of all rows."""
+    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / share).alias("group_rows"))
     crowded = materialize(sizes.where(F.col("group_rows") > limit))
     return None if crowded.isEmpty() else broadcast_if_small(crowded)
 
 
 def split_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups that fit one task, and the others (None if there are none). No key may be null."""
-    crowded = crowded_groups(rows, keys, max_group_rows(rows.sparkSession), exact=True)
+    crowded = crowded_groups(rows, keys, max_group_rows(rows.sparkSession))
     if crowded is None:
         return rows, None
     return rows.join(crowded, list(keys), "left_anti"), rows.join(crowded, list(keys), "left_semi")
@@ -78,7 +81,8 @@ def salted_join(
     rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str, chunk_rows: int, salt: Column
 ) -> DataFrame:
     """Split the rows of each crowded key into chunks by ``salt``, and copy that key's others to each."""
-    keys, crowded = list(keys), crowded_groups(rows, keys, chunk_rows)
+    keys, share = list(keys), counting_share(chunk_rows)
+    crowded = crowded_groups(rows.sample(share, seed=0), keys, chunk_rows, share)
     if crowded is None:
         return rows.join(others, keys, how)
     chunks = F.coalesce(F.ceil(F.col("group_rows") / chunk_rows), F.lit(1))
