@@ -43,12 +43,14 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
     assert len(actual) == len(expected)
 
 
-def assert_matches_statement(result: DataFrame, name: str, data_dir: str) -> None:
+def assert_matches_statement(result: DataFrame, name: str, data_dir: str, may_be_empty: bool = False) -> None:
     """A result has the columns and the rows of the named SQL statement."""
     with connect(data_dir) as connection:
         expected = connection.sql(statement(name))
         assert result.columns == expected.columns
-        assert_same_rows(result, expected.fetchall())
+        rows = expected.fetchall()
+    assert rows or may_be_empty, "the tables give this query nothing to find"
+    assert_same_rows(result, rows)
 
 
 def _sort_key(row: Sequence) -> tuple:

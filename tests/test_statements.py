@@ -33,7 +33,8 @@ def comparisons(request, spark, odd_dir, sample_dir, tmp_path_factory):
     folders = {"odd": odd_dir, "realistic": sample_dir, "empty": write_tables(tmp_path_factory.mktemp("empty"))}
 
     def compare(tables, name):
-        assert_matches_statement(named_queries()[name](spark, folders[tables]), name, folders[tables])
+        result = named_queries()[name](spark, folders[tables])
+        assert_matches_statement(result, name, folders[tables], may_be_empty=tables == "empty")
 
     selected = [test.callspec.params for test in request.session.items if test.module is request.module]
     with ThreadPoolExecutor(max_workers=6) as pool:

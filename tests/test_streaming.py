@@ -11,7 +11,7 @@ from farelane.sources.tables import SCHEMAS
 from farelane.storage.versioned import VersionedTable
 from farelane.streaming.feed import END_OF_TIME, send_heartbeat
 from farelane.streaming.files import DistanceHistogram, SegmentIngest
-from farelane.streaming.monitors import SpeedAlerts
+from farelane.streaming.monitors import LatestState, SpeedAlerts
 from farelane.streaming.sequences import AirportTurnarounds, LiveTrips
 from tests.comparing import assert_same_rows
 from tests.odd_tables import (
@@ -49,7 +49,8 @@ def deliver(landing):
 
     def land(*moves):
         rows = [(next(ids), *row[1:]) for row in feed_rows(moves)]
-        pq.write_table(arrow_table(rows, SCHEMAS["gps_segments"]), landing / f"{rows[0][0]}.parquet")
+        pq.write_table(arrow_table(rows, SCHEMAS["gps_segments"]), landing / "_incoming")
+        (landing / "_incoming").rename(landing / f"{rows[0][0]}.parquet")
 
     return land
 
@@ -91,6 +92,18 @@ def test_a_repeated_batch_is_not_counted_twice(landing, make_job, crash_after_wr
     assert_same_rows(job.quarantine(), [("july", "noise")])
 
 
+def test_a_running_job_takes_each_delivery_and_keeps_the_newer_position(make_job, deliver):
+    job = make_job(LatestState)
+    (query,) = job.start(processingTime="100 milliseconds")
+    try:
+        for seen, move in enumerate([Move(1, 60, B, 120, C), Move(1, 0, A, 60, B, delay=500)], start=1):
+            deliver(move)
+            query.processAllAvailable()
+            assert_same_rows(job.read(), [(1, 1, at(120), *C, True, False, seen)])
+    finally:
+        query.stop()
+
+
 def test_trips_are_finished_on_the_way_and_open_ones_survive(make_job, deliver, crash_after_write):
     job = make_job(LiveTrips)
     first, second, third = drive(1, A, B, C, D, begins=9000)
