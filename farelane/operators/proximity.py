@@ -5,7 +5,7 @@ the search range, so an event meets only those in the blocks around it.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -19,8 +19,7 @@ from farelane.operators.skew import input_bytes, salted_join
 from farelane.session import max_group_rows
 from farelane.storage.scratch import materialize, materialize_all
 
-SPOT = ("ts", "lat", "lon")
-_BLOCK = ("_period", "_row", "_column")
+BLOCK = ["_period", "_row", "_column"]
 
 # Up to this many candidates in a block, comparing with all of them beats a further pass.
 _FEW_CANDIDATES = 256
@@ -38,21 +37,20 @@ class Reach(NamedTuple):
     seconds_after: int
 
 
-def join_nearby(events: DataFrame, others: DataFrame, reach: Reach, same: Sequence[str] = ()) -> DataFrame:
+def join_nearby(events: DataFrame, others: DataFrame, reach: Reach) -> DataFrame:
     """Each event with every ``other`` (a struct) within reach, limits included, and their ``km``.
 
     Aggregate the result by event straight away, so that the matches themselves are never shuffled.
     """
-    keys = [*same, *_BLOCK]
-    targets = _in_own_block(others, reach).select(*keys, F.struct(*others.columns).alias("other"))
-    probes = _in_blocks_around(events, reach)
+    targets = in_own_block(others, reach).select(*BLOCK, F.struct(*others.columns).alias("other"))
+    probes = in_blocks_around(events, reach)
 
     limit = max_group_rows(events.sparkSession)
     if input_bytes(others) <= limit * _UNMEASURED_BYTES_PER_ROW:
-        meetings = targets.join(probes, keys)
+        meetings = targets.join(probes, BLOCK)
     else:
         # Work grows with the square of a block's size, so chunks are far smaller than other groups.
-        meetings = salted_join(targets, probes, keys, "inner", 4 * math.isqrt(limit), F.xxhash64("other"))
+        meetings = salted_join(targets, probes, BLOCK, "inner", 4 * math.isqrt(limit), F.xxhash64("other"))
 
     delay = F.unix_micros("other.ts") - F.unix_micros("ts")
     return (
@@ -71,7 +69,7 @@ def nearest_other_taxi(events: DataFrame, others: DataFrame, reach: Reach) -> Da
     Where taxis are dense, the search starts in a small circle and widens only for the events that
     have found nobody, so the work per event stays small however large the fleet is.
     """
-    sizes = _in_own_block(others, reach).groupBy(*_BLOCK).count()
+    sizes = in_own_block(others, reach).groupBy(*BLOCK).count()
     densest = sizes.agg(F.zeroifnull(F.max("count"))).first()[0]
     if densest <= _FEW_CANDIDATES:
         return _with_nearest(events, others, reach)
@@ -80,7 +78,7 @@ def nearest_other_taxi(events: DataFrame, others: DataFrame, reach: Reach) -> Da
 
 
 def _widening_search(events: DataFrame, others: DataFrame, reach: Reach, narrowings: int) -> Iterator[DataFrame]:
-    others = materialize(two_taxis(others, SPOT, "segment_id"))
+    others = materialize(two_taxis(others, ["ts", "lat", "lon"], "segment_id"))
     for step in range(narrowings, 0, -1):
         km = reach.km / 4**step
         searched = materialize(_with_nearest(events, others, reach._replace(km=km)))
@@ -102,12 +100,14 @@ def _with_nearest(events: DataFrame, others: DataFrame, reach: Reach) -> DataFra
     return events.join(matches.groupBy("segment_id").agg(F.min(candidate).alias("nearest")), "segment_id", "left")
 
 
-def _in_own_block(events: DataFrame, reach: Reach) -> DataFrame:
+def in_own_block(events: DataFrame, reach: Reach) -> DataFrame:
+    """Add the ``BLOCK`` columns of the block that holds each event."""
     rows = events.withColumns({"_period": _period(reach, 0), "_row": _row(reach)})
     return rows.withColumn("_column", _column(reach))
 
 
-def _in_blocks_around(events: DataFrame, reach: Reach) -> DataFrame:
+def in_blocks_around(events: DataFrame, reach: Reach) -> DataFrame:
+    """Each event once for every ``BLOCK`` that can hold others within its reach."""
     periods = F.sequence(_period(reach, -reach.seconds_before), _period(reach, reach.seconds_after))
     return (
         events.withColumn("_row", and_adjacent(_row(reach)))

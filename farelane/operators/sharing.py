@@ -1,77 +1,187 @@
 """Trips that could have shared a taxi, because they leave together for nearly the same place.
 
-Trips with the same time and destination are compared as one weighted *spot*, so copies cost nothing.
-Matches between spots go straight into sums and minima of plain numbers and are never stored.
+Time and space are cut into blocks, and a trip is compared one by one only with blocks that hold few
+trips. In a crowded block its partners are counted without being listed: the block is halved again and
+again, and each part that lies wholly within reach is settled by binary search on time. Only the parts
+on the rim of the circle are opened.
 """
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from farelane.operators.proximity import SPOT, Reach, join_nearby
-from farelane.operators.ranking import first_rows
-from farelane.operators.skew import join_figures
+from farelane.functions.geometry import EARTH_RADIUS_KM
+from farelane.operators.proximity import BLOCK, Reach, in_blocks_around, in_own_block, join_nearby
+from farelane.operators.skew import crowded_groups, join_stored
+from farelane.session import max_group_rows
 from farelane.storage.scratch import materialize
 
-_TAXI_SPOT = [*SPOT, "taxi_id"]
+_FEW_TRIPS = 128
+_LEAF_TRIPS = 32
+_ROUNDING_KM = 1e-9
+_NONE = np.iinfo(np.int64).max
+_FINDINGS = "line_id bigint, partners bigint, seconds_apart bigint, partner_line_id bigint"
 
 
 def sharing_partners(trips: DataFrame, km: float, seconds: int) -> DataFrame:
     """For each trip, how many trips of other taxis are within reach, and the one closest in time.
 
     ``trips`` has ``line_id``, ``taxi_id``, the start time ``ts`` in whole seconds, and the
-    destination's ``lat`` and ``lon``.
+    destination's ``lat`` and ``lon``. Ties go to the lowest line id.
     """
-    reach = Reach(km, seconds, seconds)
+    alike = ["taxi_id", "ts", "lat", "lon"]
     trips = materialize(trips)
-    taxi_spots = materialize(
-        trips.groupBy(*_TAXI_SPOT).agg(F.count("*").alias("trips"), F.min("line_id").alias("line_id"))
+    sets = trips.groupBy(*alike).agg(F.min("line_id").alias("line_id"), F.count("*").alias("copies"))
+    distinct = materialize(sets.withColumn("time", F.unix_seconds("ts")))
+
+    closest = F.min(F.struct("seconds_apart", "partner_line_id")).alias("closest")
+    findings = _findings(distinct, Reach(km, seconds, seconds))
+    found = findings.groupBy("line_id").agg(F.sum("partners").alias("partners"), closest)
+    return join_figures(trips, distinct.join(found, "line_id").drop("line_id"), alike, "left").select(
+        "line_id", F.zeroifnull("partners").alias("partners"), "closest.partner_line_id", "closest.seconds_apart"
     )
-    stand_ins = materialize(_stand_ins(taxi_spots))
 
-    # A trip's partners are all trips around its spot, less those of its own taxi.
-    own = (
-        join_nearby(taxi_spots, taxi_spots, reach, same=["taxi_id"])
-        .groupBy(*_TAXI_SPOT)
-        .agg(F.sum("other.trips").alias("own_trips"))
+
+def _findings(trips: DataFrame, reach: Reach) -> DataFrame:
+    """Rows that each give a number of a trip's partners and the closest of them."""
+    offers = in_own_block(trips, reach)
+    crowded = crowded_groups(offers, BLOCK, _FEW_TRIPS)
+    if crowded is None:
+        return _compare(trips, trips, reach)
+    sparse = offers.join(crowded, BLOCK, "left_anti").select(*trips.columns)
+    return _compare(trips, sparse, reach).unionByName(_search_crowded(trips, crowded, reach))
+
+
+def _compare(trips: DataFrame, offers: DataFrame, reach: Reach) -> DataFrame:
+    matches = join_nearby(trips, offers, reach).where(F.col("taxi_id") != F.col("other.taxi_id"))
+    return matches.select(
+        "line_id",
+        F.col("other.copies").alias("partners"),
+        F.abs(F.col("other.time") - F.col("time")).alias("seconds_apart"),
+        F.col("other.line_id").alias("partner_line_id"),
     )
-    counted = materialize(own.join(_surroundings(stand_ins, reach), list(SPOT)))
-    answers = counted.join(_closest_partners(counted, stand_ins, km), _TAXI_SPOT)
-    partners = F.zeroifnull(F.col("all_trips") - F.col("own_trips")).alias("partners")
-    answered = join_figures(trips, answers, _TAXI_SPOT, "left")
-    return answered.select("line_id", partners, "partner_line_id", "seconds_apart")
 
 
-def _stand_ins(taxi_spots: DataFrame) -> DataFrame:
-    """Each spot's two lowest lines of different taxis. The first carries the number of all its ``trips``."""
-    weights = taxi_spots.groupBy(*SPOT).agg(F.sum("trips").alias("trips"), F.lit(1).alias("rank_no"))
-    return first_rows(taxi_spots.drop("trips"), SPOT, ["line_id"], 2).join(weights, [*SPOT, "rank_no"], "left")
+def _search_crowded(trips: DataFrame, crowded: DataFrame, reach: Reach) -> DataFrame:
+    """A block's own trips (offers) and those around it (seekers) are cut into chunks that meet in tiles."""
+    seekers, offers = in_blocks_around(trips, reach), in_own_block(trips, reach)
+    chunk_rows = max_group_rows(trips.sparkSession) / 4
+    sizes = {"seeker_chunks": F.count("*"), "offer_chunks": F.max("group_rows")}
+    blocks = seekers.join(crowded, BLOCK).groupBy(*BLOCK)
+    chunks = materialize(blocks.agg(*(F.ceil(size / chunk_rows).alias(name) for name, size in sizes.items())))
 
+    def tiles(side: DataFrame, own: str, other: str) -> GroupedData:
+        # Spark cogroups two views of one table only if their columns have been named anew.
+        return (
+            join_stored(side, chunks, BLOCK)
+            .withColumn(own, F.pmod(F.xxhash64("line_id"), own))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .select(F.array(*BLOCK, *sizes), *_Trips._fields)
+            .toDF("tile", *_Trips._fields)
+            .groupBy("tile")
+        )
 
-def _surroundings(stand_ins: DataFrame, reach: Reach) -> DataFrame:
-    """Per spot, ``all_trips`` around it and the ``seconds_apart`` to the next of another taxi.
+    def search(seeking: pa.Table, offered: pa.Table) -> pa.Table:
+        return _search_tile(seeking, offered, reach)
 
-    That time is the same for all trips of a spot: if they are of several taxis, it is 0.
-    """
-    apart = F.abs(F.unix_seconds("other.ts") - F.unix_seconds("ts"))
-    to_other_taxi = F.when(F.col("other.taxi_id") != F.col("taxi_id"), apart)
-    return (
-        join_nearby(stand_ins.where(F.col("rank_no") == 1), stand_ins, reach)
-        .groupBy(*SPOT)
-        .agg(F.sum("other.trips").alias("all_trips"), F.min(to_other_taxi).alias("seconds_apart"))
-    )
+    seeker_tiles, offer_tiles = tiles(seekers, *sizes), tiles(offers, *reversed(sizes))
+    return seeker_tiles.cogroup(offer_tiles).applyInArrow(search, _FINDINGS)
 
 
-def _closest_partners(counted: DataFrame, stand_ins: DataFrame, km: float) -> DataFrame:
-    """The lowest line of another taxi that starts exactly ``seconds_apart`` earlier or later."""
-    moments = [F.timestamp_seconds(F.unix_seconds("ts") + side * F.col("seconds_apart")) for side in (-1, 1)]
-    seekers = (
-        counted.where(F.isnotnull("seconds_apart"))
-        .withColumn("own_ts", F.col("ts"))
-        .withColumn("ts", F.explode(F.array_distinct(F.array(*moments))))
-    )
-    return (
-        join_nearby(seekers, stand_ins, Reach(km, 0, 0))
-        .where(F.col("other.taxi_id") != F.col("taxi_id"))
-        .groupBy(F.col("own_ts").alias("ts"), "lat", "lon", "taxi_id")
-        .agg(F.min("other.line_id").alias("partner_line_id"))
-    )
+class _Trips(NamedTuple):
+    """Inside a task: trips as one array per column."""
+
+    line_id: np.ndarray
+    taxi_id: np.ndarray
+    time: np.ndarray
+    lat: np.ndarray
+    lon: np.ndarray
+    copies: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> "_Trips":
+        """The trips at the given indexes."""
+        return _Trips(*(column[chosen] for column in self))
+
+
+def _search_tile(seeking: pa.Table, offered: pa.Table, reach: Reach) -> pa.Table:
+    """Inside a task: the findings of the seekers that have a partner among the offers."""
+    both = _Trips(*(np.concatenate([seeking[name], offered[name]]) for name in _Trips._fields))
+    trips = both._replace(taxi_id=np.unique(both.taxi_id, return_inverse=True)[1])
+    partners = np.zeros(len(seeking), dtype=np.int64)
+    best_apart, best_line = np.full((2, len(seeking)), _NONE)
+
+    def note(who: np.ndarray, counts: np.ndarray, *candidates: _Trips) -> None:
+        partners[who] += counts
+        for candidate in candidates:
+            apart, line = _seconds_apart(trips.take(who), candidate, reach), candidate.line_id
+            better = (counts > 0) & np.where(apart == best_apart[who], line < best_line[who], apart < best_apart[who])
+            best_apart[who[better]], best_line[who[better]] = apart[better], line[better]
+
+    def search(who: np.ndarray, offers: _Trips) -> None:
+        nearest, farthest = _km_to_box(trips.lat[who], trips.lon[who], offers)
+        reaches_all = farthest < reach.km - _ROUNDING_KM
+        sure, unsure = who[reaches_all], who[~reaches_all & (nearest <= reach.km + _ROUNDING_KM)]
+        if len(sure):
+            note(sure, *_partners_by_time(trips.take(sure), offers, reach))
+        if len(unsure) and len(offers.time) <= _LEAF_TRIPS:
+            note(unsure, *_partners_one_by_one(trips.take(unsure[:, None]), offers, reach))
+        elif len(unsure):
+            for half in np.array_split(np.argsort(max(offers.lat, offers.lon, key=np.ptp)), 2):
+                search(unsure, offers.take(half))
+
+    if len(offered):
+        search(np.arange(len(seeking)), trips.take(len(seeking) + np.arange(len(offered))))
+    found = {"partners": partners, "seconds_apart": best_apart, "partner_line_id": best_line}
+    return pa.table({"line_id": seeking["line_id"], **found}).filter(pa.array(partners > 0))
+
+
+def _km_to_box(lat: np.ndarray, lon: np.ndarray, offers: _Trips) -> list[np.ndarray]:
+    """A lower and an upper bound on the distance from each point to any of the offers."""
+    half_height, half_width = np.ptp(offers.lat) / 2, np.ptp(offers.lon) / 2
+    middle_lat, middle_lon = offers.lat.min() + half_height, offers.lon.min() + half_width
+    north, east, cosine = np.abs([lat - middle_lat, lon - middle_lon, np.cos(np.radians(lat + middle_lat) / 2)])
+    ranges = [(north, half_height), (east, half_width), (cosine, np.radians(half_height) / 2)]
+    return [_km(*(np.maximum(middle + side * slack, 0) for middle, slack in ranges)) for side in (-1, 1)]
+
+
+def _km(north: np.ndarray, east: np.ndarray, cosine: np.ndarray) -> np.ndarray:
+    return EARTH_RADIUS_KM * np.radians(np.sqrt(north**2 + (cosine * east) ** 2))
+
+
+def _seconds_apart(seekers: _Trips, offers: _Trips, reach: Reach) -> np.ndarray:
+    """``_NONE`` where time or taxi rule a partner out."""
+    apart = np.abs(seekers.time - offers.time)
+    return np.where((apart <= reach.seconds_after) & (seekers.taxi_id != offers.taxi_id), apart, _NONE)
+
+
+def _partners_one_by_one(seekers: _Trips, offers: _Trips, reach: Reach) -> tuple[np.ndarray, _Trips]:
+    """For a column of seekers and a few offers: the number of partners, and the closest if there is any."""
+    offers = offers.take(np.argsort(offers.line_id))
+    km = _km(seekers.lat - offers.lat, seekers.lon - offers.lon, np.cos(np.radians(seekers.lat + offers.lat) / 2))
+    apart = np.where(km <= reach.km, _seconds_apart(seekers, offers, reach), _NONE)
+    return (apart != _NONE) @ offers.copies, offers.take(apart.argmin(axis=1))
+
+
+def _partners_by_time(seekers: _Trips, offers: _Trips, reach: Reach) -> tuple[np.ndarray, _Trips, _Trips]:
+    """For offers that are all near enough: the number of partners, and the closest offer after and before."""
+
+    def in_time(times: np.ndarray, around: np.ndarray) -> np.ndarray:
+        order = np.argsort(times)
+        low, high = times[order].searchsorted([around - reach.seconds_before, around + reach.seconds_after + 1])
+        trips_before = np.append(0, np.cumsum(offers.copies[order]))
+        return trips_before[high] - trips_before[low]
+
+    def closest(direction: int) -> _Trips:
+        ordered = offers.take(np.lexsort((offers.line_id, direction * offers.time)))
+        last = len(ordered.time) - 1
+        first = np.minimum((direction * ordered.time).searchsorted(direction * seekers.time), last)
+        taxi_changes = np.flatnonzero(np.diff(ordered.taxi_id)) + 1
+        next_taxi = np.append(taxi_changes, last)[taxi_changes.searchsorted(first, "right")]
+        return ordered.take(np.where(ordered.taxi_id[first] == seekers.taxi_id, next_taxi, first))
+
+    # Moving each taxi to an era of its own makes the same search count the trips of the seeker's taxi.
+    own = in_time(offers.time + (offers.taxi_id << 40), seekers.time + (seekers.taxi_id << 40))
+    return in_time(offers.time, seekers.time) - own, closest(1), closest(-1)

@@ -10,7 +10,7 @@ from farelane.operators.segments import feed_segments
 from farelane.operators.skew import join_stored
 from farelane.plans.catalog import named_queries
 from tests.comparing import assert_matches_statement
-from tests.odd_tables import AIRPORT, Move, feed_frame, feed_rows, write_tables
+from tests.odd_tables import AIRPORT, Move, at, feed_frame, feed_rows, write_tables
 
 
 @pytest.mark.parametrize(
@@ -21,7 +21,7 @@ from tests.odd_tables import AIRPORT, Move, feed_frame, feed_rows, write_tables
         ("track_breaks", 20),
         ("feed_arrival_delay", 20),
         ("endpoint_components", 100),
-        ("shareable_airport_trips", 4),
+        ("nearest_empty_taxi", 4),
     ],
 )
 def test_crowded_groups_give_the_same_result(spark, odd_dir, limit_groups, name, limit):
@@ -42,6 +42,20 @@ def test_the_nearest_taxi_is_found_in_a_dense_crowd_and_far_from_it(spark, tmp_p
     assert_matches_statement(named_queries()[name](spark, data_dir), name, data_dir)
 
 
+def test_partners_in_crowded_blocks_are_counted_exactly(spark, tmp_path, limit_groups):
+    random = Random(8)
+
+    def line(spread):
+        lat, lon = (round(random.gauss(degrees, spread), 3) for degrees in (37.78, -122.41))
+        taxi_id, start_time = max(0, random.randrange(-30, 15)), at(random.randrange(0, 2700, random.choice([1, 300])))
+        return f"{taxi_id},0.3,{AIRPORT[0]},{AIRPORT[1]},{lat},{lon},true,false,true,{start_time}"
+
+    lines = [(number, "file", line(spread)) for number, spread in enumerate((0, 0.008, 0.008, 0.03) * 900)]
+    name, data_dir = "shareable_airport_trips", write_tables(tmp_path, trip_lines=lines)
+    limit_groups(1200)
+    assert_matches_statement(named_queries()[name](spark, data_dir), name, data_dir)
+
+
 def test_slices_stay_small_and_in_order_for_a_hot_taxi_and_for_copies(spark, limit_groups):
     busy = [Move(0, second, AIRPORT, second + 60, AIRPORT) for second in range(0, 7200, 6)]
     copies = [Move(0, 100, AIRPORT, 160, AIRPORT)] * 600
