@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from farelane.functions.geometry import EARTH_RADIUS_KM
 from farelane.operators.proximity import BLOCK, Reach, in_blocks_around, in_own_block, join_nearby
-from farelane.operators.skew import crowded_groups, join_stored
+from farelane.operators.skew import crowded_groups, join_figures, join_stored
 from farelane.session import max_group_rows
 from farelane.storage.scratch import materialize
 
