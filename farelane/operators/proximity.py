@@ -1,7 +1,7 @@
 """Joins between events that are close in both time and space.
 
-Events have the columns ``ts``, ``lat`` and ``lon``. Time and space are cut into blocks as large as
-the search range, so an event meets only those in the blocks around it.
+Events have the columns ``taxi_id``, ``ts``, ``lat`` and ``lon``. Time and space are cut into blocks as
+large as the search range, so an event meets only those in the blocks around it.
 """
 
 import math
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from farelane.functions.aggregates import record
 from farelane.functions.geometry import EARTH_RADIUS_KM, flat_km, point, round_km
 from farelane.functions.grid import and_adjacent
+from farelane.functions.times import MICROS_PER_SECOND
 from farelane.operators.ranking import two_taxis
 from farelane.operators.skew import input_bytes, salted_join
 from farelane.session import max_group_rows
@@ -37,24 +38,31 @@ class Reach(NamedTuple):
     seconds_after: int
 
 
-def join_nearby(events: DataFrame, others: DataFrame, reach: Reach) -> DataFrame:
-    """Each event with every ``other`` (a struct) within reach, limits included, and their ``km``.
+def join_nearby(events: DataFrame, others: DataFrame, reach: Reach, busiest_id: int | None = None) -> DataFrame:
+    """Each event with every ``other`` (a struct) of another ``taxi_id`` within reach, and their ``km``.
 
     Aggregate the result by event straight away, so that the matches themselves are never shuffled.
+    The events of ``busiest_id`` are kept from meeting that id's others at all.
     """
+    keys, probes = BLOCK, in_blocks_around(events, reach)
     targets = in_own_block(others, reach).select(*BLOCK, F.struct(*others.columns).alias("other"))
-    probes = in_blocks_around(events, reach)
+    if busiest_id is not None:
+        keys = [*BLOCK, "_of_busiest"]
+        sides = F.array_distinct(F.array(F.lit(False), F.col("taxi_id") != busiest_id))
+        probes = probes.withColumn("_of_busiest", F.explode(sides))
+        targets = targets.withColumn("_of_busiest", F.col("other.taxi_id") == busiest_id)
 
     limit = max_group_rows(events.sparkSession)
     if input_bytes(others) <= limit * _UNMEASURED_BYTES_PER_ROW:
-        meetings = targets.join(probes, BLOCK)
+        meetings = targets.join(probes, keys)
     else:
         # Work grows with the square of a block's size, so chunks are far smaller than other groups.
-        meetings = salted_join(targets, probes, BLOCK, "inner", 4 * math.isqrt(limit), F.xxhash64("other"))
+        meetings = salted_join(targets, probes, keys, "inner", 4 * math.isqrt(limit), F.xxhash64("other"))
 
     delay = F.unix_micros("other.ts") - F.unix_micros("ts")
     return (
-        meetings.where(delay.between(-reach.seconds_before * 10**6, reach.seconds_after * 10**6))
+        meetings.where(F.col("taxi_id") != F.col("other.taxi_id"))
+        .where(delay.between(-reach.seconds_before * MICROS_PER_SECOND, reach.seconds_after * MICROS_PER_SECOND))
         .select(*events.columns, "other", flat_km(point(), point("other.")).alias("km"))
         .where(F.col("km") <= reach.km)
     )
@@ -69,34 +77,37 @@ def nearest_other_taxi(events: DataFrame, others: DataFrame, reach: Reach) -> Da
     Where taxis are dense, the search starts in a small circle and widens only for the events that
     have found nobody, so the work per event stays small however large the fleet is.
     """
-    sizes = in_own_block(others, reach).groupBy(*BLOCK).count()
-    densest = sizes.agg(F.zeroifnull(F.max("count"))).first()[0]
+    per_taxi = in_own_block(others, reach).groupBy(*BLOCK, "taxi_id").count()
+    blocks = per_taxi.groupBy(*BLOCK).agg(F.sum("count").alias("size"), F.max_by("taxi_id", "count").alias("taxi_id"))
+    densest, busiest_id = blocks.agg(F.zeroifnull(F.max("size")), F.max_by("taxi_id", "size")).first()
     if densest <= _FEW_CANDIDATES:
-        return _with_nearest(events, others, reach)
+        return _with_nearest(events, others, reach, None)
     narrowings = math.ceil(math.log(densest / _FEW_CANDIDATES, 8))
-    return materialize_all(events.sparkSession, _widening_search(events, others, reach, narrowings))
+    return materialize_all(events.sparkSession, _widening_search(events, others, reach, narrowings, busiest_id))
 
 
-def _widening_search(events: DataFrame, others: DataFrame, reach: Reach, narrowings: int) -> Iterator[DataFrame]:
+def _widening_search(
+    events: DataFrame, others: DataFrame, reach: Reach, narrowings: int, busiest_id: int
+) -> Iterator[DataFrame]:
     others = materialize(two_taxis(others, ["ts", "lat", "lon"], "segment_id"))
     for step in range(narrowings, 0, -1):
         km = reach.km / 4**step
-        searched = materialize(_with_nearest(events, others, reach._replace(km=km)))
+        searched = materialize(_with_nearest(events, others, reach._replace(km=km), busiest_id))
         # A find on the very rim could tie with one just outside, so it is searched for again.
         settled = (F.col("nearest.km") < km - 2 * 10**-_KM_DECIMALS).eqNullSafe(True)
         yield searched.where(settled)
         events = searched.where(~settled).drop("nearest")
-    yield _with_nearest(events, others, reach)
+    yield _with_nearest(events, others, reach, busiest_id)
 
 
-def _with_nearest(events: DataFrame, others: DataFrame, reach: Reach) -> DataFrame:
+def _with_nearest(events: DataFrame, others: DataFrame, reach: Reach, busiest_id: int | None) -> DataFrame:
     candidate = record(
         rank=round_km(F.col("km"), _KM_DECIMALS),
         segment_id=F.col("other.segment_id"),
         taxi_id=F.col("other.taxi_id"),
         km=F.col("km"),
     )
-    matches = join_nearby(events, others, reach).where(F.col("taxi_id") != F.col("other.taxi_id"))
+    matches = join_nearby(events, others, reach, busiest_id)
     return events.join(matches.groupBy("segment_id").agg(F.min(candidate).alias("nearest")), "segment_id", "left")
 
 

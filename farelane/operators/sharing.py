@@ -56,8 +56,7 @@ def _findings(trips: DataFrame, reach: Reach) -> DataFrame:
 
 
 def _compare(trips: DataFrame, offers: DataFrame, reach: Reach) -> DataFrame:
-    matches = join_nearby(trips, offers, reach).where(F.col("taxi_id") != F.col("other.taxi_id"))
-    return matches.select(
+    return join_nearby(trips, offers, reach).select(
         "line_id",
         F.col("other.copies").alias("partners"),
         F.abs(F.col("other.time") - F.col("time")).alias("seconds_apart"),
