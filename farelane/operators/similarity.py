@@ -2,8 +2,8 @@
 
 Popular routes have countless look-alikes, and one is enough. So each trip first tries only the two
 stand-ins of its MinHash buckets. The few trips left over are unusual, which makes an exact search
-by their rarest cells cheap (prefix filtering: Chaudhuri, Ganti and Kaushik, 2006). Every trip that
-has a look-alike gets one.
+by their rarest cells affordable (prefix filtering: Chaudhuri, Ganti and Kaushik, 2006). Every trip
+that has a look-alike gets one.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,9 @@ from farelane.operators.skew import join_figures, join_stored
 from farelane.storage.scratch import materialize
 
 # MinHash values per bucket. Long signatures gather near copies, short ones looser matches.
-_SIGNATURE_LENGTHS = (8, 4, 4, 2, 2)
+_SIGNATURE_LENGTHS = (6, 4, 4, 3, 3)
+
+_ROUTE = ["trip_id", "taxi_id", "cells", "bitmap"]
 
 
 def similar_routes(routes: DataFrame, threshold: float) -> DataFrame:
@@ -22,12 +24,18 @@ def similar_routes(routes: DataFrame, threshold: float) -> DataFrame:
 
     ``routes`` has ``trip_id``, ``taxi_id`` and ``cells``, an array without repeats.
     """
-    routes = materialize(routes.select("trip_id", "taxi_id", F.sort_array("cells").alias("cells")))
-    bucketed = routes.withColumn("bucket", F.explode(_minhash_buckets()))
-    stand_ins = two_taxis(bucketed, ["bucket"], "trip_id").join(routes.select("trip_id", "cells"), "trip_id")
+    routes = routes.withColumns({"cells": F.sort_array("cells"), "bitmap": _bitmap()})
+    routes = materialize(routes.select(*_ROUTE, _minhash_buckets().alias("buckets")))
+    bucketed = routes.select(*_ROUTE, F.explode("buckets").alias("bucket"))
+    stand_ins = two_taxis(bucketed, ["bucket"], "trip_id").join(routes.drop("taxi_id", "buckets"), "trip_id")
     quick = materialize(_one_match(bucketed, materialize(stand_ins), threshold))
-    left_over = routes.join(quick, "trip_id", "left_anti")
-    return quick.unionByName(_exact_matches(left_over, routes, threshold))
+
+    # No other taxi has a left-over trip's very cells, so one of the offers can seek for all its copies.
+    left_over, copies = routes.join(quick, "trip_id", "left_anti"), ["cells", "taxi_id"]
+    offers = materialize(two_taxis(routes, ["cells", "bitmap"], "trip_id"))
+    found = _exact_matches(offers, offers.join(left_over.select(*copies).distinct(), copies), threshold)
+    by_copies = found.join(offers.select("trip_id", *copies), "trip_id").drop("trip_id")
+    return quick.union(join_figures(left_over, by_copies, copies).select(*quick.columns))
 
 
 def _minhash_buckets() -> Column:
@@ -35,22 +43,21 @@ def _minhash_buckets() -> Column:
         return F.array_min(F.transform("cells", lambda cell: F.xxhash64(F.lit(band * 100 + row), cell)))
 
     signatures = [
-        F.xxhash64(*(least_hash(band, row) for row in range(length)))
-        for band, length in enumerate(_SIGNATURE_LENGTHS)
+        F.xxhash64(*(least_hash(band, row) for row in range(length))) for band, length in enumerate(_SIGNATURE_LENGTHS)
     ]
     return F.array(F.xxhash64("cells"), *signatures)
 
 
-def _exact_matches(seekers: DataFrame, routes: DataFrame, threshold: float) -> DataFrame:
+def _bitmap() -> Column:
+    """Each cell flips one of 64 bits, so two routes differ in at least as many cells as their bitmaps in bits."""
+    return F.expr("aggregate(cells, 0L, (bits, cell) -> bits ^ shiftleft(1L, hash(cell)))")
+
+
+def _exact_matches(offers: DataFrame, seekers: DataFrame, threshold: float) -> DataFrame:
     """Two similar sets must share one of their rarest cells, so only those cells are joined on."""
-    offers = materialize(two_taxis(routes, ["cells"], "trip_id"))
     keyed = materialize(offers.join(_rarest_cells(offers, threshold), "trip_id"))
-    keyed = keyed.withColumn("bucket", F.explode("rarest"))
-    # No other taxi has a seeker's very cells, so one of the offers can search for all its copies.
-    copies = ["cells", "taxi_id"]
-    found = _one_match(keyed.join(seekers.select(*copies).distinct(), copies), keyed, threshold)
-    shared = found.join(offers, "trip_id").drop("trip_id")
-    return join_figures(seekers, shared, copies).select("trip_id", "similar_trip_id", "similarity")
+    keyed = keyed.select(*_ROUTE, F.explode("rarest").alias("bucket"))
+    return _one_match(keyed.join(seekers, "trip_id", "left_semi"), keyed, threshold)
 
 
 def _rarest_cells(routes: DataFrame, threshold: float) -> DataFrame:
@@ -62,17 +69,20 @@ def _rarest_cells(routes: DataFrame, threshold: float) -> DataFrame:
 
 
 def _one_match(seekers: DataFrame, offers: DataFrame, threshold: float) -> DataFrame:
-    others = offers.select("bucket", F.struct("trip_id", "taxi_id", "cells").alias("other"))
+    """For each seeker, the lowest similar trip of another taxi among the offers in its buckets."""
+    others = offers.select("bucket", *(F.col(name).alias(f"other_{name}") for name in _ROUTE))
     offered_cells = offers.agg(F.zeroifnull(F.sum(F.size("cells")))).first()[0]
-    own_size, other_size = F.size("cells"), F.size("other.cells")
-    shared = F.size(F.array_intersect("cells", "other.cells"))
-    other_id = F.col("other.trip_id")
+
+    both = F.size("cells") + F.size("other_cells")
+    differing = F.bit_count(F.col("bitmap").bitwiseXOR(F.col("other_bitmap")))
+    is_worth_comparing = (both - differing) / (both + differing) >= threshold
+    shared = F.size(F.array_intersect("cells", "other_cells"))
     return (
         join_stored(seekers, others, ["bucket"], size=offered_cells)
-        .where(F.col("taxi_id") != F.col("other.taxi_id"))
-        .where(F.least(own_size, other_size) / F.greatest(own_size, other_size) >= threshold)
-        .withColumn("similarity", shared / (own_size + other_size - shared))
-        .where(F.col("similarity") >= threshold)
+        .where((F.col("taxi_id") != F.col("other_taxi_id")) & is_worth_comparing)
+        .withColumn("similarity", shared / (both - shared))
+        .withColumn("match", F.when(F.col("similarity") >= threshold, F.col("other_trip_id")))
         .groupBy("trip_id")
-        .agg(F.min(other_id).alias("similar_trip_id"), F.min_by("similarity", other_id).alias("similarity"))
+        .agg(F.min("match").alias("similar_trip_id"), F.min_by("similarity", "match").alias("similarity"))
+        .where(F.isnotnull("similar_trip_id"))
     )
