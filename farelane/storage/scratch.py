@@ -1,21 +1,29 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 They outlive any executor, so a lost machine costs only its running tasks. Every table gets a new
-folder of its own, which is removed at the end of its ``scratch_scope`` or else of the application.
+folder of its own, which is removed by ``release``, at the end of its ``scratch_scope``, or else at the
+end of the application.
 """
 
 import tempfile
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farelane.session import session_settings
 from farelane.storage.files import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Once a table is stored, nothing will read the shuffle files that led to it.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _scope_folders: ContextVar[list[TemporaryFolder]] = ContextVar("scope_folders")
+_table_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -26,15 +34,18 @@ def shared_root(spark: SparkSession) -> str:
         return root
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="farelane-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty, shared folder."""
+    return _new_folder(spark, purpose).path
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
     folder = TemporaryFolder(spark, shared_root(spark), f"farelane-{purpose}")
     _scope_folders.get([]).append(folder)
-    return folder.path
+    return folder
 
 
 @contextmanager
@@ -67,8 +78,24 @@ def materialize_all(spark: SparkSession, parts: Iterable[DataFrame]) -> DataFram
 
     Scratch tables that a generator makes on the way to its parts are removed at the end.
     """
-    folder = scratch_folder(spark, "table")
+    folder = _new_folder(spark, "table")
     with scratch_scope():
         for part in parts:
-            part.write.mode("append").parquet(folder)
-    return spark.read.schema(part.schema).parquet(folder)
+            with session_settings(part.sparkSession, _FREE_SHUFFLE_FILES):
+                part.write.mode("append").parquet(folder.path)
+    table = spark.read.schema(part.schema).parquet(folder.path)
+    _table_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned. Nothing that reads them may be run afterwards."""
+    for table in tables:
+        _table_folders.pop(table).remove()
+
+
+def supersede(rows: DataFrame, *earlier: DataFrame) -> DataFrame:
+    """``materialize`` rows, and then ``release`` the tables that they were computed from."""
+    table = materialize(rows)
+    release(*earlier)
+    return table
