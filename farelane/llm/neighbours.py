@@ -1,0 +1,187 @@
+"""Nearest neighbours by inner product, through a permutation index (Amato and Savino, 2008).
+
+A vector is represented by its nearest pivots in order, and is posted in the inverted file of each. A
+query reads the files of its own nearest pivots, ranks what it finds by Spearman's footrule distance
+between the two orders, and reranks the best by their exact inner product.
+
+The index is cut into shards by hash, so that no pivot or repeated vector can crowd a task. Queries meet
+the shards in blocks, and only each query's best rows per shard are shuffled on.
+"""
+
+import math
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from farelane.llm.batches import Ragged, joined, per_slice, share
+from farelane.llm.sampling import bounded_sample
+from farelane.storage.scratch import materialize, scratch_scope, supersede
+
+_QUERIES_PER_BLOCK = 8192
+# However small the share, this many times k rows of a shard are reranked.
+_LEAST_RERANKED = 4
+_MATCHES = "query_id bigint, query_hash bigint, vec_id bigint, score double, depth double"
+
+
+class Pivots(NamedTuple):
+    """The mean of the vectors, unit directions away from it, and how many of them describe a vector."""
+
+    centre: np.ndarray
+    directions: np.ndarray
+    prefix: int
+
+
+class PermutationIndex(NamedTuple):
+    """The pivots, and a stored table of ``shard``, ``vec_id``, ``vector`` and its ``nearest`` pivots."""
+
+    pivots: Pivots
+    entries: DataFrame
+    shards: int
+
+
+def build_index(vectors: DataFrame, pivots: int = 2048, prefix: int = 128, shard_rows: int = 8192) -> PermutationIndex:
+    """Index every row of ``vec_id`` and ``embedding``. The pivots are a sample of at most ``pivots`` vectors.
+
+    Rows without an id, and vectors that are null, zero, or hold a null or non-finite number, take no part.
+    Rows equal in id and vector count once, a short vector counts as padded with zeros, and other columns
+    are ignored. An index of no rows finds nothing.
+    """
+    rows = materialize(_usable(vectors))
+    count, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
+    sample = _matrix(bounded_sample(rows.select("vector"), pivots).toArrow()["vector"], width or 1)
+    centre = sample.sum(axis=0) / max(len(sample), 1)
+    lengths = np.linalg.norm(sample - centre, axis=1, keepdims=True)
+    directions = (sample - centre) / np.where(lengths > 0, lengths, 1)
+    chosen = Pivots(centre, directions, min(prefix, math.ceil(len(sample) / 4)))
+
+    shards = max(math.ceil(count / shard_rows), 1)
+    placed = {"shard": _part(shards), "nearest": _nearest_pivots(rows, chosen, chosen.centre)}
+    return PermutationIndex(chosen, supersede(rows.withColumns(placed), rows), shards)
+
+
+def search(index: PermutationIndex, queries: DataFrame, k: int, rerank_share: float | None = None) -> DataFrame:
+    """The ``k`` nearest rows found for each query: ``query_id``, ``rank`` from 1, ``vec_id`` and exact ``score``.
+
+    ``queries`` has the columns, and follows the rules, of ``build_index``. A query never finds its own id,
+    ties go to the lower id, and different vectors under one id each get their own list. Of every shard the
+    best ``rerank_share`` by footrule is reranked; by default ``tune_rerank_share`` measures how much is needed.
+    """
+    rerank_share = tune_rerank_share(index, queries, k) if rerank_share is None else rerank_share
+    return _top_matches(index, _usable(queries), k, rerank_share).drop("query_hash", "depth")
+
+
+@scratch_scope()
+def tune_rerank_share(
+    index: PermutationIndex, queries: DataFrame, k: int, recall: float = 0.97, probes: int = 100
+) -> float:
+    """The least share to rerank that reaches ``recall``, measured by brute force for at most ``probes`` queries."""
+    exact = _top_matches(index, bounded_sample(_usable(queries), probes), k, 1.0)
+    depths = exact.select("depth").toArrow()["depth"].to_numpy()
+    return float(np.quantile(depths, recall, method="higher")) if len(depths) else 1.0
+
+
+def _usable(vectors: DataFrame) -> DataFrame:
+    rows = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>").alias("vector"))
+    is_finite = F.forall("vector", lambda value: F.abs(value) < float("inf"))
+    return rows.where(F.isnotnull("vec_id") & is_finite & F.exists("vector", lambda value: value != 0)).distinct()
+
+
+def _part(parts: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id", "vector"), F.lit(parts)).cast("int")
+
+
+def _every_part(parts: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+
+
+def _nearest_pivots(rows: DataFrame, pivots: Pivots, origin: np.ndarray | float) -> Column:
+    directions, prefix = share(rows.sparkSession, pivots.directions), pivots.prefix
+
+    def nearest_pivots(vectors: pa.Array) -> pa.Array:
+        remoteness = (origin - _matrix(vectors, directions.value.shape[1])) @ directions.value.T
+        nearest = np.argpartition(remoteness, prefix - 1, axis=1)[:, :prefix]
+        ordered = np.take_along_axis(nearest, np.take_along_axis(remoteness, nearest, 1).argsort(axis=1), 1)
+        return Ragged(ordered.astype(np.uint16).ravel(), np.arange(len(vectors) + 1) * prefix).to_binaries()
+
+    return per_slice(nearest_pivots, "binary")(F.col("vector"))
+
+
+def _top_matches(index: PermutationIndex, queries: DataFrame, k: int, rerank_share: float) -> DataFrame:
+    # Moving all indexed vectors by their mean changes no query's order, as long as queries are not moved.
+    queries = materialize(queries.withColumn("nearest", _nearest_pivots(queries, index.pivots, 0.0)))
+    blocks = max(math.ceil(queries.count() / _QUERIES_PER_BLOCK), 1)
+    asked = queries.withColumns({"block": _part(blocks), "query_hash": F.xxhash64("vector")})
+    asked = asked.withColumn("shard", _every_part(index.shards)).groupBy("shard", "block")
+    offered = index.entries.withColumn("block", _every_part(blocks)).groupBy("shard", "block")
+    centre, pivot_count = index.pivots.centre, len(index.pivots.directions)
+
+    def search_shard(block: pa.Table, entries: pa.Table) -> pa.Table:
+        shard = _Shard(entries, centre, pivot_count)
+        vectors, nearest = _matrix(block["vector"], len(centre)), block["nearest"].to_pylist()
+        found = [
+            shard.search(own_id, vector, np.frombuffer(order, np.uint16), k, rerank_share)
+            for own_id, vector, order in zip(block["vec_id"].to_pylist(), vectors, nearest)
+        ]
+        askers = block.take(np.repeat(np.arange(len(found)), [len(matches) for matches in found]))
+        matches = np.concatenate([np.empty(0, _Shard.MATCH), *found])
+        results = {name: np.ascontiguousarray(matches[name]) for name in matches.dtype.names}
+        return pa.table({"query_id": askers["vec_id"], "query_hash": askers["query_hash"], **results})
+
+    best_first = Window.partitionBy("query_id", "query_hash").orderBy(F.desc("score"), "vec_id")
+    matches = asked.cogroup(offered).applyInArrow(search_shard, _MATCHES)
+    ranked = matches.select("query_id", F.row_number().over(best_first).alias("rank"), *matches.columns[1:])
+    return ranked.where(F.col("rank") <= k)
+
+
+class _Shard:
+    """Inside a task: one shard's vectors and its inverted files, one per pivot."""
+
+    # A match's depth is the share of the shard that has to be reranked to reach it.
+    MATCH = np.dtype([("vec_id", np.int64), ("score", float), ("depth", float)])
+
+    def __init__(self, entries: pa.Table, centre: np.ndarray, pivot_count: int) -> None:
+        entries = entries.sort_by("vec_id")
+        self._ids, self._vectors = entries["vec_id"].to_numpy(), _matrix(entries["vector"], len(centre))
+        self._lengths = np.linalg.norm(self._vectors - centre, axis=1)
+        nearest = joined(entries["nearest"], np.uint16)
+        postings = np.argsort(nearest, kind="stable")
+        rows, places = np.divmod(postings, max(len(nearest) // max(len(entries), 1), 1))
+        file_ends = np.searchsorted(nearest[postings], np.arange(1, pivot_count))
+        self._rows, self._places = np.split(rows, file_ends), np.split(places.astype(np.int16), file_ends)
+
+    def search(self, own_id: int, query: np.ndarray, nearest: np.ndarray, k: int, rerank_share: float) -> np.ndarray:
+        others = np.flatnonzero(self._ids != own_id)
+        if not len(others):
+            return np.empty(0, self.MATCH)
+        promise = self._promise(nearest)[others]
+        skipped = max(len(others) - max(math.ceil(rerank_share * len(others)), _LEAST_RERANKED * k), 0)
+        # All rows that tie at the cut are reranked, so that among copies the lowest ids are found.
+        is_reranked = ~(promise < np.partition(promise, skipped)[skipped])
+        rows, promise = others[is_reranked], promise[is_reranked]
+        scores = np.einsum("rd,d->r", self._vectors[rows], query)
+        best = np.argsort(-scores, kind="stable")[:k]
+        depths = (1 + (promise > promise[best, None]).sum(axis=1)) / len(others)
+        return np.rec.fromarrays([self._ids[rows[best]], scores[best], depths], dtype=self.MATCH)
+
+    def _promise(self, nearest: np.ndarray) -> np.ndarray:
+        """How much nearer than average each row is by footrule, which tells its direction, times its length.
+
+        With absent pivots placed just after the prefix, two orders without a common pivot are p(p + 1)
+        apart, and each common pivot takes off twice the smaller of its two distances from that place.
+        """
+        prefix, files = len(nearest), nearest.tolist()
+        rows = [self._rows[pivot] for pivot in files]
+        own_places = np.repeat(np.arange(prefix, dtype=np.int16), [len(each) for each in rows])
+        later_places = np.maximum(np.concatenate([self._places[pivot] for pivot in files]), own_places)
+        footrule = prefix * (prefix + 1) - 2 * np.bincount(np.concatenate(rows), prefix - later_places, len(self._ids))
+        return (footrule.mean() - footrule) * self._lengths
+
+
+def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """Lists as rows of the given width, cut or padded with zeros."""
+    fitted = pc.list_slice(vectors, 0, width, return_fixed_size_list=True)
+    return pc.list_flatten(fitted).fill_null(0.0).to_numpy().reshape(len(vectors), width)
