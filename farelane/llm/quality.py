@@ -32,7 +32,9 @@ _PRIOR_COUNT = 60
 _WORD_COUNT = 6
 
 # A vector is a tiny part of an average, so it needs far longer steps than the softmax layer does.
+# In a text of few features it is not, and the step that the whole average takes is therefore bounded.
 _VECTOR_RATE = 300.0
+_AVERAGE_RATE = 30.0
 _OUTPUT_RATE = 0.01
 _SETTLED_ERROR = 1e-3
 
@@ -53,7 +55,7 @@ def train_quality_model(
     labels: DataFrame,
     max_rows: int = 4000,
     max_bytes: int = 32 << 20,
-    steps: int = 24_000,
+    steps: int = 16_000,
     seed: int = 0,
 ) -> QualityModel:
     """Fit a model by stochastic gradient descent on a bounded sample of labelled documents.
@@ -157,7 +159,8 @@ def _descend(
         if error[labels[example]] < _SETTLED_ERROR:
             continue
         error *= 1 - step / len(order)
-        vectors[buckets] = own + np.outer(shares, _VECTOR_RATE * (error @ output))
-        output += _OUTPUT_RATE * np.outer(error, average)
+        rate = _VECTOR_RATE / (1 + _VECTOR_RATE * (shares @ shares) / _AVERAGE_RATE)
+        vectors[buckets] = own + np.outer(shares, rate * (error @ output))
+        output += _OUTPUT_RATE / (1 + average @ average) * np.outer(error, average)
         bias += _OUTPUT_RATE * error
     return QualityModel(vectors, output, bias)

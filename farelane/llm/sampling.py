@@ -12,5 +12,5 @@ def bounded_sample(rows: DataFrame, max_rows: int) -> DataFrame:
     A count comes first, so that only about twice as many rows leave their tasks, however many tasks there are.
     """
     draw = unit_draw(*rows.columns)
-    share = (2 * max_rows + 20) / max(rows.count(), 1)
+    share = (2 * max_rows + 20) / max(rows.agg(F.approx_count_distinct(draw)).first()[0], 1)
     return rows.where(draw < share).distinct().orderBy(draw, *rows.columns).limit(max_rows)
