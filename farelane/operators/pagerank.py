@@ -1,21 +1,18 @@
-"""Weighted PageRank by block Jacobi iteration.
+"""Weighted PageRank by Jacobi iteration, as joins and sums that run until the scores stand still.
 
-Nodes are dealt into as few blocks as the group limit allows. In each pass Spark sums what flows
-between blocks, and each task solves its own block exactly. Flows inside a block, among them the
-self-loops that slow plain power iteration most, therefore cost no passes at all.
+A node's flow to itself, which slows plain power iteration most, is solved in closed form. Several steps
+are taken between two stored results, and the random jumps are then scaled to the scores reached.
 """
 
 import math
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelane.operators.skew import join_stored
-from farelane.session import max_group_rows
-from farelane.storage.scratch import materialize
+from farelane.storage.scratch import materialize, supersede
+
+_STEPS_PER_PASS = 5
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
@@ -25,58 +22,39 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11)
     outgoing edges hands its score to all nodes equally.
     """
     edges = materialize(edges)
-    nodes = materialize(_node_weights(edges))
-    blocks = max(1, math.ceil(edges.count() / max_group_rows(edges.sparkSession)))
-
-    def block_of(node: str) -> Column:
-        return F.pmod(F.xxhash64(node), F.lit(blocks))
-
-    def solve(inflows: pa.Table, links: pa.Table) -> pa.Table:
-        return inflows.append_column("score", pa.array(_solve_block(inflows, links, tolerance / 100)))
-
-    leaving = nodes.select(F.col("node").alias("source"), "weight_out")
-    share = (damping * F.col("weight") / F.col("weight_out")).alias("share")
-    links = join_stored(edges, leaving, ["source"]).select("source", "target", share)
-    is_inner = block_of("source") == block_of("target")
-    inner = links.where(is_inner).withColumn("block", block_of("source")).groupBy("block")
-
-    def solved(inflows: DataFrame) -> DataFrame:
-        blocked = inflows.withColumn("block", block_of("node"))
-        schema = blocked.withColumn("score", F.col("inflow")).schema
-        return materialize(blocked.groupBy("block").cogroup(inner).applyInArrow(solve, schema))
-
-    scores = solved(nodes.withColumn("inflow", F.lit(1.0)))
-    if blocks > 1:
-        outer, change = materialize(links.where(~is_inner)), math.inf
-        while change > tolerance:
-            scores = solved(_inflows(scores, outer, damping))
-            change = scores.agg(F.sum(F.abs(F.col("score") - F.col("before"))) / F.sum("score")).first()[0]
-    return scores.select(*nodes.columns, (F.col("score") / scores.agg(F.sum("score")).scalar()).alias("score"))
-
-
-def _node_weights(edges: DataFrame) -> DataFrame:
+    nodes = materialize(_describe_nodes(edges, damping))
+    links = supersede(_links(edges, nodes, damping), edges)
+
+    scores = materialize(nodes.withColumns({"score": F.col("gain"), "before": F.lit(math.inf)}))
+    change = F.sum(F.abs(F.col("score") - F.col("before"))) / F.sum("score")
+    jump = F.avg(F.col("score") * F.when(F.col("weight_out") > 0, 1 - damping).otherwise(1.0))
+    while True:
+        changed, jumped, total = scores.agg(F.zeroifnull(change), jump, F.sum("score")).first()
+        if changed <= tolerance:
+            shares = scores.select("node", "weight_out", "weight_in", (F.col("score") / F.lit(total)).alias("score"))
+            return supersede(shares, scores, links, nodes)
+        jumps, current = nodes.select("node", F.col("gain") * jumped), scores
+        for _ in range(_STEPS_PER_PASS):
+            handed = links.join(current.select(F.col("node").alias("source"), "score"), "source")
+            flows = handed.select("target", F.col("score") * F.col("share")).union(jumps).toDF("node", "flow")
+            current = flows.groupBy("node").agg(F.sum("flow").alias("score"))
+        scores = supersede(scores.withColumn("before", F.col("score")).drop("score").join(current, "node"), scores)
+
+
+def _describe_nodes(edges: DataFrame, damping: float) -> DataFrame:
+    """Each node's weights, and the ``gain`` by which its loop multiplies all that reaches it from elsewhere."""
     none = F.lit(0).cast(edges.schema["weight"].dataType)
-    ends = edges.select("source", "weight", none).union(edges.select("target", none, "weight"))
-    by_node = ends.toDF("node", "out", "in").groupBy("node")
-    return by_node.agg(F.sum("out").alias("weight_out"), F.sum("in").alias("weight_in"))
-
-
-def _inflows(scores: DataFrame, outer: DataFrame, damping: float) -> DataFrame:
-    """Each node with its score as ``before``, and what it gets from other blocks and from random jumps."""
-    jumping = F.col("score") * F.when(F.col("weight_out") > 0, 1 - damping).otherwise(1.0)
-    per_node = scores.agg(F.avg(jumping)).first()[0]
-    handed = join_stored(outer, scores.select(F.col("node").alias("source"), "score"), ["source"])
-    received = handed.groupBy(F.col("target").alias("node")).agg(F.sum(F.col("score") * F.col("share")).alias("flow"))
-    updated = {"before": F.col("score"), "inflow": F.zeroifnull("flow") + per_node}
-    return scores.join(received, "node", "left").withColumns(updated).drop("score", "flow")
-
-
-def _solve_block(inflows: pa.Table, links: pa.Table, tolerance: float) -> np.ndarray:
-    """Inside a task: the scores at which a block is in balance with the given inflows."""
-    sources, targets = (pc.index_in(links[end], inflows["node"]).to_numpy() for end in ("source", "target"))
-    base, shares = inflows["inflow"].to_numpy(), links["share"].to_numpy()
-    scores, pending = base.copy(), base
-    while pending.sum() > tolerance * scores.sum():
-        pending = np.bincount(targets, weights=pending[sources] * shares, minlength=len(base))
-        scores += pending
-    return scores
+    loop = F.when(F.col("source") == F.col("target"), F.col("weight"))
+    ends = edges.select("source", "weight", none, loop).union(edges.select("target", none, "weight", none))
+    gain = 1 / (1 - damping * F.zeroifnull(F.try_divide(F.sum("loop"), F.sum("out"))))
+    by_node = ends.toDF("node", "out", "in", "loop").groupBy("node")
+    return by_node.agg(F.sum("out").alias("weight_out"), F.sum("in").alias("weight_in"), gain.alias("gain"))
+
+
+def _links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The edges between different nodes, with the ``share`` of the source's score that ends up in the target's."""
+    links = edges.where(F.col("source") != F.col("target"))
+    for end, figure in (("source", "weight_out"), ("target", "gain")):
+        links = join_stored(links, nodes.select(F.col("node").alias(end), figure), [end])
+    share = damping * F.col("weight") / F.col("weight_out") * F.col("gain")
+    return links.select("source", "target", share.alias("share"))

@@ -1,8 +1,8 @@
 """Least costs from every node of a directed graph to the nearest of several goals.
 
-Links are cut into blocks of bounded size by the order of their targets, which for map cells gives
-strips of land. Each pass settles the paths inside every block that has news, so the number of
-passes is the number of strips that a path crosses, not the number of its links.
+Links are cut into blocks by the order of their targets, which for map cells gives strips of land. Every
+core gets a block, and no block exceeds the group limit. Each pass settles the paths inside the blocks that
+have news, until there is none. So the number of passes is that of the strips a path crosses, not of its links.
 """
 
 import math
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelane.session import max_group_rows
-from farelane.storage.scratch import materialize
+from farelane.storage.scratch import materialize, release, supersede
 
 
 def costs_to_goals(links: DataFrame, goals: DataFrame, max_cost: float) -> DataFrame:
@@ -23,33 +23,25 @@ def costs_to_goals(links: DataFrame, goals: DataFrame, max_cost: float) -> DataF
     ``links`` has ``source``, ``target`` and a ``cost`` of at least 0. ``goals`` has ``node``.
     """
     links = materialize(links.where(F.col("cost") <= max_cost).select("source", "target", "cost"))
-    blocks = max(1, math.ceil(links.count() / max_group_rows(links.sparkSession)))
-    strips = materialize(
-        links.repartitionByRange(blocks, "target", "source").withColumn("block", F.spark_partition_id())
-    )
+    spark = links.sparkSession
+    blocks = max(spark.sparkContext.defaultParallelism, math.ceil(links.count() / max_group_rows(spark)))
+    ranges = links.repartitionByRange(blocks, "target", "source")
+    strips = supersede(ranges.withColumn("block", F.spark_partition_id()), links)
     entrances = strips.select("block", "target").distinct().toDF("block", "node")
 
     def relax(seeds: pa.Table, inside: pa.Table) -> pa.Table:
         return _relax_block(seeds, inside, max_cost)
 
-    news = known = materialize(goals.select("node", F.lit(0.0).alias("cost")).distinct())
-    while True:
+    unknown = F.lit(None).cast("double")
+    costs = materialize(goals.select("node", F.lit(0.0).alias("cost"), unknown.alias("before")).distinct())
+    while not (news := costs.where(~F.col("cost").eqNullSafe(F.col("before"))).drop("before")).isEmpty():
         seeds = news.join(entrances, "node")
-        active = strips.join(seeds, "block", "left_semi")
-        offers = seeds.groupBy("block").cogroup(active.groupBy("block")).applyInArrow(relax, known.schema)
-        merged = (
-            known.withColumn("before", F.col("cost"))
-            .unionByName(offers, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.min("cost").alias("cost"), F.min("before").alias("before"))
-        )
-        if blocks == 1:
-            return merged.drop("before")
-        merged = materialize(merged)
-        known = merged.drop("before")
-        news = merged.where(~F.col("cost").eqNullSafe(F.col("before"))).drop("before")
-        if news.isEmpty():
-            return known
+        active = strips.join(seeds.select("block").distinct(), "block")
+        offers = seeds.groupBy("block").cogroup(active.groupBy("block")).applyInArrow(relax, news.schema)
+        both = costs.withColumn("before", F.col("cost")).union(offers.withColumn("before", unknown))
+        costs = supersede(both.groupBy("node").agg(F.min("cost").alias("cost"), F.min("before").alias("before")), costs)
+    release(strips)
+    return costs.drop("before")
 
 
 def _relax_block(seeds: pa.Table, links: pa.Table, max_cost: float) -> pa.Table:
