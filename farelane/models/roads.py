@@ -1,12 +1,11 @@
-"""A road network inferred from the fleet's own tracks, and distances along it.
+"""A road network inferred from the fleet's own fixes.
 
-Fixes are a minute apart, so the straight line between two of them cuts corners. The fleet as a whole
-has seen those corners: a small cell in which several taxis have had a fix is a *node* of the network,
-placed at the mean of its fixes, and two neighbouring nodes are linked if a taxi drove from one to the
-other. Each segment is then routed along the shortest way between the nodes at its ends.
+Fixes are a minute apart, so the straight line between two of them cuts corners and says nothing about
+where roads are. The fixes themselves do: together they trace every street. A small cell with fixes is a
+*node*, placed at their mean. Two nearby nodes are linked unless a third lies nearer to both (the relative
+neighbourhood graph), so links follow a trace round its corners and bridge its gaps, but cross no block.
 
-Routing runs per map tile, with the links of the eight tiles around it. A task's work is therefore
-bounded by area, however many taxis drive there.
+Links are found per map tile. A task's work is therefore bounded by area, however many taxis drive there.
 """
 
 import numpy as np
@@ -14,97 +13,73 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelane.functions.aggregates import record
 from farelane.functions.flags import is_steady
-from farelane.functions.geometry import Point, flat_km, point, point_between
-from farelane.functions.grid import IDS_PER_ROW, and_adjacent, cell_id
-from farelane.operators.skew import broadcast_if_small, join_figures
-from farelane.storage.scratch import materialize
+from farelane.functions.geometry import EARTH_RADIUS_KM, Point, point
+from farelane.functions.grid import IDS_PER_ROW, cell_id
+from farelane.operators.touching import segment_ends
 
-NODES_PER_DEGREE = 500
-TILE_NODES = 12
+NODES_PER_DEGREE = 2000
+TILE_NODES = 64
+TILE = ["tile_row", "tile_column"]
 
-# A route this much longer than the straight line means that a road is missing, not that it was taken.
-MAX_DETOUR_FACTOR = 2.0
-MAX_DETOUR_KM = 0.4
+# The longest link, in cells.
+_LINK_REACH = 5
+# A cell with so many times fewer fixes than one next to it holds GPS scatter. No route passes through it.
+_SCATTER_RATIO = 8
 
-_TILE = ["tile_row", "tile_column"]
+_LINKS = "a bigint, a_lat double, a_lon double, b bigint, b_lat double, b_lon double, km double"
 
 
 def infer_roads(segments: DataFrame) -> DataFrame:
-    """The two-way links of the network: nodes ``a`` and ``b`` and their distance ``km``."""
-    steady = segments.where(is_steady())
-    fixes = steady.groupBy(_node(point("end_")).alias("node")).agg(
-        record(lat=F.avg("end_lat"), lon=F.avg("end_lon")).alias("centre"),
-        (F.min("taxi_id") != F.max("taxi_id")).alias("confirmed"),
-    )
-    nodes = broadcast_if_small(materialize(fixes.where("confirmed").drop("confirmed")))
-
-    start, end = point("start_"), point("end_")
-    extent = F.greatest(F.abs(end.lat - start.lat), F.abs(end.lon - start.lon)) * NODES_PER_DEGREE
-    steps = (
-        steady.where(extent <= TILE_NODES)
-        .withColumn("steps", F.floor(extent) + 1)
-        .withColumn("step", F.explode(F.sequence(F.lit(1), "steps")))
-    )
-    here, there = (_node(point_between(start, end, (F.col("step") - back) / F.col("steps"))) for back in (1, 0))
-    driven = steps.select(F.least(here, there).alias("a"), F.greatest(here, there).alias("b")).distinct()
-    return (
-        driven.join(nodes.toDF("a", "from"), "a")
-        .join(nodes.toDF("b", "to"), "b")
-        .select("a", "b", flat_km(point("from."), point("to.")).alias("km"))
-        .where(F.col("km") > 0)
-    )
-
-
-def with_road_km(segments: DataFrame, roads: DataFrame) -> DataFrame:
-    """Add ``direct_km``, ``road_km`` and whether the segment was ``matched`` to the network.
-
-    One that cannot be routed keeps its direct distance, which is 0 for an impossible jump.
-    """
-    hops = segments.withColumns({"a": _node(point("start_")), "b": _node(point("end_"))})
-    row, column = _tile(F.col("a"))
-    asked = hops.where(is_steady()).select("a", "b").distinct().withColumns(dict(zip(_TILE, (row, column))))
-    around = roads.withColumn(_TILE[0], and_adjacent(row)).withColumn(_TILE[1], and_adjacent(column))
-    tiles = asked.groupBy(*_TILE).cogroup(around.groupBy(*_TILE))
-    routes = tiles.applyInArrow(_route_tile, "a bigint, b bigint, route_km double")
-
-    plausible = F.col("route_km") <= MAX_DETOUR_FACTOR * F.col("km") + MAX_DETOUR_KM
-    return (
-        join_figures(hops, routes, ["a", "b"], "left")
-        .withColumn("matched", (is_steady() & plausible).eqNullSafe(True))
-        .withColumn("direct_km", F.when(F.col("too_fast"), 0.0).otherwise(F.col("km")))
-        .withColumn("road_km", F.when(F.col("matched"), F.col("route_km")).otherwise(F.col("direct_km")))
-        .drop("a", "b", "route_km")
-    )
-
-
-def _node(p: Point) -> Column:
-    return cell_id(p, NODES_PER_DEGREE)
-
+    """The two-way links that all steady segments' fixes reveal: nodes ``a`` and ``b``, their points, and ``km``."""
+    fixes = segment_ends(segments.where(is_steady())).groupBy(node_of(point()).alias("node"))
+    nodes = fixes.agg(F.avg("lat").alias("lat"), F.avg("lon").alias("lon"), F.count("*").alias("fixes"))
+    for name, number in zip(TILE, row_and_column(F.col("node"))):
+        first, last = (F.floor((number + side * (_LINK_REACH + 1)) / TILE_NODES) for side in (-1, 1))
+        nodes = nodes.withColumn(name, F.explode(F.sequence(first, last)))
+    return nodes.groupBy(*TILE).applyInArrow(_link_tile, _LINKS)
 
-def _tile(node: Column) -> tuple[Column, Column]:
-    return F.floor(node / (IDS_PER_ROW * TILE_NODES)), F.floor(node % IDS_PER_ROW / TILE_NODES)
 
+def node_of(p: Point) -> Column:
+    """The node that a fix belongs to."""
+    return cell_id(p, NODES_PER_DEGREE)
 
-def _route_tile(hops: pa.Table, links: pa.Table) -> pa.Table:
-    """Inside a task: the shortest distance of every hop, from all of the tile's origins at once."""
-    ends = np.concatenate([hops["a"], hops["b"], links["a"], links["b"]])
-    nodes, numbers = np.unique(ends, return_inverse=True)
-    hop_from, hop_to, link_a, link_b = np.split(numbers, np.cumsum([len(hops), len(hops), len(links)]))
-    origins, hop_origin = np.unique(hop_from, return_inverse=True)
-    reached = np.full((len(nodes), len(origins)), np.inf)
-    reached[origins, np.arange(len(origins))] = 0
-
-    # No two links of one compass direction share a head, so each direction is one array update.
-    tails, heads = np.concatenate([link_a, link_b]), np.concatenate([link_b, link_a])
-    lengths, turns = np.tile(links["km"].to_numpy(), 2)[:, None], nodes[heads] - nodes[tails]
-    directions = [np.flatnonzero(turns == turn) for turn in np.unique(turns)]
-    before = None
-    while not np.array_equal(before, reached):
-        before = reached.copy()
-        for way in directions:
-            reached[heads[way]] = np.minimum(reached[heads[way]], reached[tails[way]] + lengths[way])
 
-    distances = reached[hop_to, hop_origin]
-    return hops.select(["a", "b"]).append_column("route_km", pa.array(distances)).filter(np.isfinite(distances))
+def row_and_column(node: Column) -> tuple[Column, Column]:
+    """A node's cell, counted from the south pole and the date line."""
+    return F.floor(node / IDS_PER_ROW), node % IDS_PER_ROW
+
+
+def _link_tile(tile: tuple, nodes: pa.Table) -> pa.Table:
+    """Inside a task: the links of a tile's own nodes, which come with a margin of the nodes around them."""
+    nodes = nodes.sort_by("node")
+    ids, lats, lons, fixes = (nodes[name].to_numpy() for name in ("node", "lat", "lon", "fixes"))
+    rows, columns = np.divmod(ids, IDS_PER_ROW)
+    own = np.flatnonzero((rows // TILE_NODES == tile[0].as_py()) & (columns // TILE_NODES == tile[1].as_py()))
+    is_road = _SCATTER_RATIO * fixes >= fixes[_nodes_around(ids, 1)].max(axis=1)
+
+    def km(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        east = np.cos(np.radians((lats[a] + lats[b]) / 2)) * (lons[b] - lons[a])
+        return EARTH_RADIUS_KM * np.radians(np.hypot(lats[b] - lats[a], east))
+
+    around = _nodes_around(ids, _LINK_REACH)[own]
+    away = np.where(is_road[around] & (around != own[:, None]), km(own[:, None], around), np.inf)
+    starts, ways = np.nonzero(np.isfinite(away) & is_road[own, None] & (around > own[:, None]))
+    via_third = np.maximum(away[starts], km(around[starts], around[starts, ways, None])).min(axis=1)
+    is_direct = via_third >= away[starts, ways]
+    scattered = np.flatnonzero(~is_road[own] & np.isfinite(away).any(axis=1))
+
+    starts = np.concatenate([starts[is_direct], scattered])
+    ways = np.concatenate([ways[is_direct], away[scattered].argmin(axis=1)])
+    links = {"km": away[starts, ways]}
+    for end, chosen in (("a", own[starts]), ("b", around[starts, ways])):
+        links |= {end: ids[chosen], f"{end}_lat": lats[chosen], f"{end}_lon": lons[chosen]}
+    return pa.table(links)
+
+
+def _nodes_around(ids: np.ndarray, reach: int) -> np.ndarray:
+    """For each of the sorted nodes, the place of the node in every cell around it, or its own where there is none."""
+    steps = np.arange(-reach, reach + 1)
+    wanted = ids[:, None] + (steps[:, None] * IDS_PER_ROW + steps).ravel()
+    places = np.searchsorted(ids, wanted).clip(max=len(ids) - 1)
+    return np.where(ids[places] == wanted, places, np.arange(len(ids))[:, None])

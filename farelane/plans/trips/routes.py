@@ -4,17 +4,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.functions.flags import fare, is_airport_trip, is_paid
-from farelane.functions.geometry import point, straight_km
+from farelane.functions.geometry import Point, flat_km, point, straight_km
 from farelane.functions.grid import cell, cell_id
 from farelane.jobs.route_export import export_routes, read_routes
 from farelane.models.anomalies import score_trips
-from farelane.models.roads import infer_roads, with_road_km
+from farelane.models.roads import infer_roads
+from farelane.models.routing import with_road_km
 from farelane.operators.ordered import Ordering, with_previous
 from farelane.operators.quantiles import MEDIAN, exact_quantiles
 from farelane.operators.revenue import trip_totals
 from farelane.operators.similarity import similar_routes
 from farelane.operators.simplification import simplify_routes
 from farelane.operators.skew import join_figures
+from farelane.operators.spikes import repair_spikes
 from farelane.operators.trips import full_trips, route_points, trip_segments
 from farelane.rules import Rules
 from farelane.session import max_group_rows
@@ -97,13 +99,23 @@ def similar_airport_routes(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def road_matched_trip_distance(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Each paid trip's length and fare along the roads that the fleet's tracks reveal."""
+    """Each paid trip's length and fare along the roads that the fleet's tracks reveal.
+
+    A single wild fix is bridged, and the bridge is routed. Of the impossible jumps that remain in a trip,
+    only what they add up to is counted, so one that is undone later costs nothing.
+    """
     segments = load_segments(spark, tables)
-    routed = with_road_km(segments.where("is_full"), infer_roads(segments))
-    counted = routed.withColumn("matched", F.col("matched").cast("int"))
-    trips = full_trips(counted, also=dict.fromkeys(["matched", "direct_km", "road_km"], F.sum)).where(is_paid())
-    # Snapping the fixes to the network must not make a trip shorter than going straight from fix to fix.
-    road_km = F.greatest("road_km", "direct_km")
+    routed = with_road_km(repair_spikes(segments).where("is_full"), infer_roads(segments))
+    start, end, is_jump = point("start_"), point("end_"), F.col("too_fast").cast("int")
+    parts = {
+        "matched": F.col("matched").cast("int"),
+        "road_km": F.col("road_km") * (1 - is_jump),
+        "jumped_north": (end.lat - start.lat) * is_jump,
+        "jumped_east": (end.lon - start.lon) * is_jump,
+    }
+    trips = full_trips(routed.withColumns(parts), also=dict.fromkeys(parts, F.sum)).where(is_paid())
+    landing = Point(start.lat + F.col("jumped_north"), start.lon + F.col("jumped_east"))
+    road_km = F.col("road_km") + flat_km(start, landing)
     return trips.select(
         "trip_id",
         "taxi_id",
