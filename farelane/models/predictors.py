@@ -16,13 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.flags import at_airport
-from farelane.functions.geometry import point
+from farelane.functions.geometry import is_finite, point
 from farelane.functions.grid import cell
 from farelane.functions.times import utc_hour, utc_week_day
 from farelane.storage.scratch import materialize, scratch_scope
 
 MAX_TRIP_HOURS = 3.0
-_MAX_MODELLED_KM = 200.0
 
 
 @dataclass(frozen=True)
@@ -76,11 +75,11 @@ def _classifier(regularisation: float) -> LogisticRegression:
 
 def _duration_features() -> Mapping[str, Column]:
     start, end = point("start_"), point("end_")
-    log_km = F.log(F.least("straight_km", F.lit(_MAX_MODELLED_KM)) + 0.2)
+    log_km = F.when(is_finite(F.col("straight_km")), F.log(F.col("straight_km") + 0.2))
     # On a street grid, a diagonal trip is longer than a straight one between equally distant ends.
     bearing = F.nanvl(F.atan2(F.abs(end.lat - start.lat), F.abs(end.lon - start.lon)), F.lit(0.0))
     return {
-        "log_km": F.rint(log_km * 16) / 16,
+        "log_km": F.zeroifnull(F.rint(log_km * 16) / 16),
         "length": _category(F.floor(log_km * 3)),
         "bearing": _category(F.floor(bearing * 5)),
         "hour": _category(utc_hour("start_ts")),
