@@ -31,8 +31,12 @@ def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node follows whichever of itself and its neighbours has the lowest hash."""
-    a, b = (F.struct(F.xxhash64(end, F.lit(seed)).alias("draw"), F.col(end).alias("id")) for end in "ab")
+    """Each node follows whichever of itself and its neighbours has the lowest draw.
+
+    In the first round the draw is the node itself, so a star around its lowest node is settled at once.
+    """
+    draws = {end: F.xxhash64(end, F.lit(seed)) if seed else F.col(end) for end in "ab"}
+    a, b = (F.struct(draw.alias("draw"), F.col(end).alias("id")) for end, draw in draws.items())
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("offer"))
     return offers.groupBy("node").agg(F.min_by("offer.id", "offer.draw").alias("leader"))
 

@@ -10,38 +10,26 @@ more than a bounded number of pieces, and the result is exact at any size:
 
 1. A queue that fits is one task's work.
 2. A crowded queue is split into components of touching segments, which cannot affect each other.
-3. A component that is still too large is worked off block by block.
+3. A component that is still too large is shrunk and, if need be, worked off in blocks (``long_queues``).
 """
 
 import math
 from collections.abc import Iterator
-from heapq import heappop, heappush
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.geometry import straight_km
-from farelane.functions.times import HOUR, MICROS_PER_SECOND
-from farelane.operators.components import follow_to_roots
-from farelane.operators.ordered import Ordering, fold_earlier, sum_of
-from farelane.operators.segments import COORDINATES
-from farelane.operators.skew import join_figures, split_crowded
-from farelane.operators.touching import crowded_components, number_points, segment_ends
+from farelane.functions.times import HOUR
+from farelane.operators.long_queues import link_long_queues
+from farelane.operators.queue_rule import PIECE_COLUMNS, QUEUE_ORDER, absorb
+from farelane.operators.skew import split_crowded
+from farelane.operators.touching import crowded_components
 from farelane.operators.trips import TRIP_KEYS
 from farelane.rules import STANDARD, Rules
 from farelane.session import max_group_rows
-from farelane.storage.scratch import materialize, materialize_all
-
-# Times pass through Python as plain microseconds, which no time zone can touch.
-QUEUE_ORDER = ("start_micros", "end_micros", *COORDINATES)
-
-# How a trip gets its columns from its pieces. All others stay those of the absorbing piece.
-_FROM_FIRST = ("start_micros", "start_lat", "start_lon")
-_FROM_LAST = ("end_micros", "end_lat", "end_lon")
-_SUMMED = ("seconds", "path_km", "segments", "fast_segments", "near_segments")
-_PIECE_COLUMNS = (*TRIP_KEYS, *_FROM_FIRST, *_FROM_LAST, *_SUMMED)
+from farelane.storage.scratch import materialize_all
 
 
 def link_trips(segments: DataFrame, rules: Rules = STANDARD) -> DataFrame:
@@ -55,7 +43,7 @@ def link_trips(segments: DataFrame, rules: Rules = STANDARD) -> DataFrame:
             "fast_segments": F.col("too_fast").cast("bigint"),
             "near_segments": F.col("near_airport").cast("bigint"),
         }
-    ).select(*_PIECE_COLUMNS)
+    ).select(*PIECE_COLUMNS)
     fitting, crowded = split_crowded(pieces, TRIP_KEYS)
     trips = _link_queues(fitting, *TRIP_KEYS)
     if crowded is not None:
@@ -76,15 +64,14 @@ def link_trips(segments: DataFrame, rules: Rules = STANDARD) -> DataFrame:
 
 def _link_queues(pieces: DataFrame, *keys: str) -> DataFrame:
     def link(queue: pa.Table) -> pa.Table:
-        return _absorb(queue.sort_by([(name, "ascending") for name in QUEUE_ORDER]), queue.num_rows)
+        return absorb(queue.sort_by([(name, "ascending") for name in QUEUE_ORDER]), queue.num_rows)
 
-    return pieces.groupBy(*keys).applyInArrow(link, pieces.schema).select(*_PIECE_COLUMNS)
+    return pieces.groupBy(*keys).applyInArrow(link, pieces.schema).select(*PIECE_COLUMNS)
 
 
 def _link_crowded(pieces: DataFrame) -> Iterator[DataFrame]:
     limit = max_group_rows(pieces.sparkSession)
-    numbered = materialize(pieces.withColumn("segment_id", F.monotonically_increasing_id()))
-    pieces = materialize(crowded_components(numbered))
+    pieces = crowded_components(pieces)
     size, component = F.col("component_size"), F.col("component_id")
     total, largest = pieces.agg(F.count("*"), F.max(size)).first()
 
@@ -92,102 +79,6 @@ def _link_crowded(pieces: DataFrame) -> Iterator[DataFrame]:
     bundle_rows = limit / 16
     shared = -1 - F.pmod(F.xxhash64(component), F.lit(math.ceil(total / bundle_rows)))
     bundled = pieces.withColumn("bundle", F.when(size > bundle_rows, component).otherwise(shared))
-    yield _link_queues(bundled.where(size <= limit).select(*_PIECE_COLUMNS, "bundle"), *TRIP_KEYS, "bundle")
+    yield _link_queues(bundled.where(size <= limit).select(*PIECE_COLUMNS, "bundle"), *TRIP_KEYS, "bundle")
     if largest > limit:
-        yield from _link_in_blocks(pieces.where(size > limit), largest, limit)
-
-
-def _link_in_blocks(pieces: DataFrame, largest: int, limit: int) -> Iterator[DataFrame]:
-    """Yield the trips that are finished in each block of ``limit`` places, of all components at once."""
-    hours = F.col("start_micros") / (HOUR * MICROS_PER_SECOND)
-    ordering = Ordering(["component_id"], [*QUEUE_ORDER, "segment_id"], hours)
-    placed = fold_earlier(pieces, ordering, place=sum_of(F.lit(1)))
-    identity = ["component_id", "place"]
-    queue = materialize(placed.select(*identity, *_PIECE_COLUMNS))
-    place = F.col("place")
-
-    grown = queue.limit(0)
-    for block_start in range(0, largest, limit):
-        untouched = queue.where(place >= block_start).join(grown, identity, "left_anti")
-        worked = _link_block(untouched.unionByName(grown), block_start + limit, limit)
-        yield worked.where(place < block_start + limit).select(*_PIECE_COLUMNS)
-        changed = grown.join(worked, identity, "left_anti").unionByName(worked)
-        grown = materialize(changed.where((place >= block_start + limit) & (F.col("segments") > 1)))
-
-
-def _link_block(waiting: DataFrame, block_end: int, limit: int) -> DataFrame:
-    """Work off the places before ``block_end``. Returns their trips and the later pieces that may have grown.
-
-    The block is linked on its own first, since any absorber in it comes before all later ones. If k of
-    the heads that remain start at a point, only the first k later pieces that end there can absorb any
-    of them, and likewise with start and end swapped. So a task gets at most three times the block.
-    """
-
-    def link(pieces: pa.Table) -> pa.Table:
-        return _absorb(pieces.sort_by("place"), int((pieces["place"].to_numpy() < block_end).sum()))
-
-    def linked(pieces: DataFrame) -> DataFrame:
-        return materialize(pieces.groupBy("component_id").applyInArrow(link, pieces.schema))
-
-    place = F.col("place")
-    heads, later = linked(waiting.where(place < block_end)), waiting.where(place >= block_end)
-    spot = ["component_id", "lat", "lon", "is_start"]
-    sought = segment_ends(heads).withColumn("is_start", ~F.col("is_start")).groupBy(*spot).count()
-    offers = materialize(join_figures(segment_ends(later), sought, spot))
-    ranked = fold_earlier(offers, Ordering(spot, ["place"], place / limit), ahead=sum_of(F.lit(1)))
-    absorbers = ranked.where(F.col("ahead") < F.col("count")).select(*heads.columns).distinct()
-    return linked(heads.unionByName(absorbers))
-
-
-def _absorb(queue: pa.Table, heads: int) -> pa.Table:
-    """Inside a task: the pieces that are left once the first ``heads`` have had their turn."""
-    absorbers, firsts, lasts = _choose_absorbers(*number_points(queue), heads)
-    owners = follow_to_roots(absorbers)
-    left = np.unique(owners)
-
-    def merged(name: str) -> pa.Array | pa.ChunkedArray:
-        if name in _SUMMED:
-            return pa.array(np.bincount(owners, weights=queue[name])[left]).cast(queue[name].type)
-        source = firsts[left] if name in _FROM_FIRST else lasts[left] if name in _FROM_LAST else left
-        return queue[name].take(source)
-
-    return pa.table({name: merged(name) for name in queue.column_names})
-
-
-class _OpenEnds:
-    """One side, start or end, of every piece in a queue, indexed by the point at which it lies."""
-
-    def __init__(self, points: np.ndarray, point_count: int) -> None:
-        self.points = points.tolist()
-        self.sources = list(range(len(points)))
-        self._places_at: list[list[int]] = [[] for _ in range(point_count)]
-        for place, spot in enumerate(self.points):
-            self._places_at[spot].append(place)
-
-    def first_behind(self, head: int, spot: int) -> int:
-        """The first place behind the head whose piece has this side at the spot, or the queue's length."""
-        heap = self._places_at[spot]
-        while heap and (heap[0] <= head or self.points[heap[0]] != spot):
-            heappop(heap)
-        return heap[0] if heap else len(self.points)
-
-    def hand_over(self, head: int, place: int) -> None:
-        """Make the head's side that of the piece which absorbs it."""
-        self.points[place], self.sources[place] = self.points[head], self.sources[head]
-        heappush(self._places_at[self.points[head]], place)
-
-
-def _choose_absorbers(
-    start_points: np.ndarray, end_points: np.ndarray, point_count: int, heads: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each place: which absorbs it (itself if none), and which gave it its start and its end."""
-    starts, ends = _OpenEnds(start_points, point_count), _OpenEnds(end_points, point_count)
-    absorbers = list(range(len(start_points)))
-    for head in range(heads):
-        leading = ends.first_behind(head, starts.points[head])
-        trailing = starts.first_behind(head, ends.points[head])
-        place, side = (leading, ends) if leading <= trailing else (trailing, starts)
-        if place < len(absorbers):
-            side.hand_over(head, place)
-            absorbers[head] = place
-    return np.array(absorbers), np.array(starts.sources), np.array(ends.sources)
+        yield from link_long_queues(pieces.where(size > limit).drop("component_size"), limit)

@@ -26,7 +26,7 @@ def touching_components(segments: DataFrame) -> DataFrame:
     """Each segment's ``component_id``, the lowest id in its component, and ``component_size``."""
     start = F.unix_micros("start_ts").alias("start_micros")
     fitting, crowded = split_crowded(segments.select("segment_id", *TRIP_KEYS, start, *COORDINATES), TRIP_KEYS)
-    labelled = _label_groups(fitting.drop("start_micros"), TRIP_KEYS)
+    labelled = _label_groups(fitting.drop("start_micros"), TRIP_KEYS).drop("rows_back")
     if crowded is not None:
         labelled = labelled.unionByName(crowded_components(crowded).drop("start_micros"))
     return labelled.select("segment_id", "taxi_id", "component_id", "component_size")
@@ -37,10 +37,18 @@ def crowded_components(segments: DataFrame) -> DataFrame:
 
     Most segments touch their neighbours in time, so slices by ``start_micros`` are labelled on their
     own first. Only the junctions that these *parts* share are left for the distributed search.
+    The segments are stored once. If they have no ``segment_id``, they get one as that happens.
     """
+    has_ids = "segment_id" in segments.columns
+    if not has_ids:
+        segments = segments.withColumn("segment_id", F.monotonically_increasing_id())
     hours = F.col("start_micros") / (HOUR * MICROS_PER_SECOND)
     slices = bounded_slices(segments, Ordering(TRIP_KEYS, ["start_micros", "segment_id"], hours))
     labelled = _label_groups(slices, [*TRIP_KEYS, SLICE])
+    if not has_ids:
+        # Numbers given before a shuffle only break ties: a rerun task could give them out differently.
+        labelled = labelled.withColumn("segment_id", F.monotonically_increasing_id())
+        labelled = labelled.withColumn("component_id", F.col("segment_id") - F.col("rows_back"))
     parts = materialize(labelled.select(*segments.columns, F.col("component_id").alias("part")))
 
     labels = connected_components(materialize(_shared_junctions(parts))).withColumnRenamed("node", "part")
@@ -67,7 +75,7 @@ def _shared_junctions(parts: DataFrame) -> DataFrame:
 
 
 def _label_groups(segments: DataFrame, keys: Sequence[str]) -> DataFrame:
-    schema = f"{segments.schema.toDDL()}, component_id bigint, component_size bigint"
+    schema = f"{segments.schema.toDDL()}, component_id bigint, component_size bigint, rows_back bigint"
     return segments.groupBy(*keys).applyInArrow(_label_track, schema)
 
 
@@ -87,7 +95,10 @@ def number_points(segments: pa.Table) -> tuple[np.ndarray, np.ndarray, int]:
 
 
 def _label_track(segments: pa.Table) -> pa.Table:
-    """Inside a task: label segments of one taxi and status. Nodes are the segments by id, then the points."""
+    """Inside a task: label segments of one taxi and status. Nodes are the segments by id, then the points.
+
+    The first segment of a component comes ``rows_back`` rows before each of its members.
+    """
     segments = segments.sort_by("segment_id")
     count = segments.num_rows
     starts, ends, points = number_points(segments)
@@ -95,4 +106,5 @@ def _label_track(segments: pa.Table) -> pa.Table:
     at_junction = np.isin(visited, starts) & np.isin(visited, ends)
     lowest = lowest_connected(count + points, owners[at_junction], count + visited[at_junction])[:count]
     labelled = segments.append_column("component_id", segments["segment_id"].take(lowest))
-    return labelled.append_column("component_size", pa.array(np.bincount(lowest)[lowest]))
+    labelled = labelled.append_column("component_size", pa.array(np.bincount(lowest)[lowest]))
+    return labelled.append_column("rows_back", pa.array(np.arange(count) - lowest))

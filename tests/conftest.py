@@ -1,4 +1,5 @@
 import os
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack
 from pathlib import Path
@@ -35,6 +36,8 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic tables, large enough to train and judge the models."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -55,3 +58,19 @@ def use_settings(spark: SparkSession) -> Iterator[Callable[[Mapping[str, str]],
 def limit_groups(use_settings: Callable[[Mapping[str, str]], None]) -> Callable[[int], None]:
     """Lower the size limits, so that small groups take the way of crowded ones."""
     return lambda rows: use_settings({MAX_GROUP_ROWS: str(rows), MAX_BROADCAST_ROWS: str(rows)})
+
+
+@pytest.fixture
+def jobs_of(spark: SparkSession) -> Callable[[Callable[[], object]], list[int]]:
+    """Run some work, and return the ids of the Spark jobs that it started."""
+
+    def run(work: Callable[[], object]) -> list[int]:
+        group, context = uuid.uuid4().hex, spark.sparkContext
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            work()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        return context.statusTracker().getJobIdsForGroup(group)
+
+    return run

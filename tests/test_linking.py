@@ -88,6 +88,36 @@ def test_crowded_queues_and_oversized_components_link_exactly(spark, tmp_path, l
     assert_links_like_brute_force(spark, write_tables(tmp_path, gps_segments=feed_rows(moves)))
 
 
+def test_standing_cars_and_repeated_rows_link_exactly(spark, tmp_path, limit_groups):
+    def stand(taxi_id, spot, begins, moves):
+        return [Move(taxi_id, begins + step, spot, begins + 2 * step + 1, spot) for step in range(moves)]
+
+    moves = stand(0, A, 0, 130) + drive(1, A, A) * 130 + drive(2, A, B) * 130 + drive(2, B, A, C, A, begins=60)
+    for taxi_id, arriving, leaving in ((3, 1, 0), (4, 3, 0), (5, 0, 2), (6, 3, 1)):
+        moves += [Move(taxi_id, -car, B, 50, A) for car in range(arriving)] + drive(taxi_id, A, C) * leaving
+        moves += stand(taxi_id, A, 100, 70) + stand(taxi_id, B, 140, 1) + drive(taxi_id, A, A, begins=200) * 41
+        moves += drive(taxi_id, A, D, begins=900)
+    limit_groups(50)
+    assert_links_like_brute_force(spark, write_tables(tmp_path, gps_segments=feed_rows(moves)))
+
+
+def test_more_open_pieces_than_a_block_link_exactly(spark, tmp_path, limit_groups):
+    moves = [Move(0, step, A, step + 60, B) for step in range(45)]
+    moves += [Move(0, 99, B, 200 + step, C) for step in range(15)]
+    limit_groups(30)
+    assert_links_like_brute_force(spark, write_tables(tmp_path, gps_segments=feed_rows(moves)))
+
+
+def test_a_standing_car_and_a_repeated_row_cost_no_more_jobs_as_they_grow(spark, limit_groups, jobs_of):
+    def link(rows):
+        moves = [*drive(0, B, *[A] * rows, C), *drive(1, A, B) * rows, *drive(1, B, C, begins=60)]
+        assert link_trips(feed_segments(feed_frame(spark, moves))).count() == 1 + rows
+
+    limit_groups(300)
+    # Adaptive execution alone makes the number vary by a few.
+    assert len(jobs_of(lambda: link(4800))) <= len(jobs_of(lambda: link(600))) + 8
+
+
 def test_trip_reconstruction_job(spark, odd_dir):
     trips = brute_force.linked_trips(ask(odd_dir, LEGS + "filed_segments WHERE is_full"))
     expected = [(trip.taxi_id, trip.legs[0].start_ts, trip.hours(), *trip.ends(), *trip.flags()) for trip in trips]
