@@ -1,86 +1,126 @@
 """For each trip, one trip of another taxi that covers nearly the same cells.
 
 Popular routes have countless look-alikes, and one is enough. So each trip first tries only the two
-stand-ins of its MinHash buckets. The few trips left over are unusual, which makes an exact search
-by their rarest cells affordable (prefix filtering: Chaudhuri, Ganti and Kaushik, 2006). Every trip
-that has a look-alike gets one.
+stand-ins of a few MinHash buckets. The trips left over are compared with everything in their buckets of
+many more bands. The more routes there are, the longer the signatures of those bands, so buckets stay
+small and none is cut short. There are enough bands to find a pair right at the threshold 99 times in 100.
 """
 
+import math
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.operators.ranking import two_taxis
-from farelane.operators.skew import join_figures, join_stored
-from farelane.storage.scratch import materialize
+from farelane.operators.skew import join_figures, join_stored, salted_join
+from farelane.session import max_group_rows
+from farelane.storage.scratch import materialize, materialize_all
 
-# MinHash values per bucket. Long signatures gather near copies, short ones looser matches.
-_SIGNATURE_LENGTHS = (6, 4, 4, 3, 3)
+MISS_CHANCE = 0.01
 
-_ROUTE = ["trip_id", "taxi_id", "cells", "bitmap"]
+# MinHash values per bucket in the first try. Long signatures gather near copies, short ones looser matches.
+_FIRST_LENGTHS = (6, 4, 4, 3, 3)
+# The lengths among which the second try chooses, and on how many bands it measures each.
+_LENGTHS = (2, 3, 4, 5, 6, 7, 8, 10, 12)
+_TRIAL_BANDS = 4
 
 
 def similar_routes(routes: DataFrame, threshold: float) -> DataFrame:
-    """``trip_id``, ``similar_trip_id`` and their Jaccard ``similarity``, which reaches the threshold.
+    """``trip_id``, ``similar_trip_id`` and their exact Jaccard ``similarity``, which reaches the threshold.
 
-    ``routes`` has ``trip_id``, ``taxi_id`` and ``cells``, an array without repeats.
+    ``routes`` has ``trip_id``, ``taxi_id`` and ``cells``, an array of one or more bigints without repeats.
     """
-    routes = routes.withColumns({"cells": F.sort_array("cells"), "bitmap": _bitmap()})
-    routes = materialize(routes.select(*_ROUTE, _minhash_buckets().alias("buckets")))
-    bucketed = routes.select(*_ROUTE, F.explode("buckets").alias("bucket"))
-    stand_ins = two_taxis(bucketed, ["bucket"], "trip_id").join(routes.drop("taxi_id", "buckets"), "trip_id")
-    quick = materialize(_one_match(bucketed, materialize(stand_ins), threshold))
 
-    # No other taxi has a left-over trip's very cells, so one of the offers can seek for all its copies.
-    left_over, copies = routes.join(quick, "trip_id", "left_anti"), ["cells", "taxi_id"]
-    offers = materialize(two_taxis(routes, ["cells", "bitmap"], "trip_id"))
-    found = _exact_matches(offers, offers.join(left_over.select(*copies).distinct(), copies), threshold)
-    by_copies = found.join(offers.select("trip_id", *copies), "trip_id").drop("trip_id")
-    return quick.union(join_figures(left_over, by_copies, copies).select(*quick.columns))
+    def search() -> Iterator[DataFrame]:
+        stored = materialize(routes.select("trip_id", "taxi_id", F.sort_array("cells").alias("cells")))
+        buckets = F.array_append(_minhash_buckets(_FIRST_LENGTHS, seed=0), F.xxhash64("cells"))
+        bucketed = stored.withColumn("bucket", F.explode(buckets))
+        stand_ins = materialize(two_taxis(bucketed, ["bucket"], "trip_id").join(stored.drop("taxi_id"), "trip_id"))
+        quick = materialize(_one_match(_join_routes(bucketed, _as_others(stand_ins), "bucket"), threshold))
+
+        # No other taxi has a left-over trip's very cells, so one of the offers can seek for all its copies.
+        left_over, copies = stored.join(quick, "trip_id", "left_anti"), ["cells", "taxi_id"]
+        seeking = left_over.select(*copies, F.lit(True).alias("seeks")).distinct()
+        offers = materialize(two_taxis(stored, ["cells"], "trip_id").join(seeking, copies, "left"))
+        pairs = _join_routes(candidate_pairs(offers, threshold).where("may_match"), offers, "trip_id")
+        found = _one_match(_join_routes(pairs, _as_others(offers), "other_trip_id"), threshold)
+        by_copies = found.join(offers.select("trip_id", *copies), "trip_id").drop("trip_id")
+        yield quick.union(join_figures(left_over, by_copies, copies).select(*quick.columns))
+
+    return materialize_all(routes.sparkSession, search())
 
 
-def _minhash_buckets() -> Column:
-    def least_hash(band: int, row: int) -> Column:
-        return F.array_min(F.transform("cells", lambda cell: F.xxhash64(F.lit(band * 100 + row), cell)))
+def candidate_pairs(offers: DataFrame, threshold: float) -> DataFrame:
+    """``trip_id`` and ``other_trip_id`` each time that a route which ``seeks`` meets another in a bucket.
 
-    signatures = [
-        F.xxhash64(*(least_hash(band, row) for row in range(length))) for band, length in enumerate(_SIGNATURE_LENGTHS)
-    ]
-    return F.array(F.xxhash64("cells"), *signatures)
+    ``may_match`` is false where 64-bit summaries of the two already rule that out.
+    """
+    length = _cheapest_length(offers, threshold)
+    # Each cell flips one of 64 bits, so two routes differ in at least as many cells as their bitmaps in bits.
+    bitmap = F.expr("aggregate(cells, 0L, (bits, cell) -> bits ^ shiftleft(1L, hash(cell)))")
+    buckets = _minhash_buckets([length] * _bands(length, threshold), seed=1)
+    described = offers.withColumns({"size": F.size("cells"), "bitmap": bitmap, "bucket": buckets})
+    stored = materialize(described.select("trip_id", "seeks", "size", "bitmap", "bucket"))
+    summaries = stored.withColumn("bucket", F.explode("bucket"))
+
+    # Work grows with the product of a bucket's two sides, so chunks are far smaller than other groups.
+    chunk_rows = 4 * math.isqrt(max_group_rows(offers.sparkSession))
+    seekers, others = summaries.where("seeks"), _as_others(summaries)
+    meetings = salted_join(seekers, others, ["bucket"], "inner", chunk_rows, F.xxhash64("trip_id"))
+    both = F.col("size") + F.col("other_size")
+    differing = F.bit_count(F.col("bitmap").bitwiseXOR(F.col("other_bitmap")))
+    may_match = ((both - differing) / (both + differing) >= threshold).alias("may_match")
+    return meetings.where(F.col("trip_id") != F.col("other_trip_id")).select("trip_id", "other_trip_id", may_match)
 
 
-def _bitmap() -> Column:
-    """Each cell flips one of 64 bits, so two routes differ in at least as many cells as their bitmaps in bits."""
-    return F.expr("aggregate(cells, 0L, (bits, cell) -> bits ^ shiftleft(1L, hash(cell)))")
+def _bands(length: int, threshold: float) -> int:
+    return math.ceil(-math.log(MISS_CHANCE) / threshold**length)
 
 
-def _exact_matches(offers: DataFrame, seekers: DataFrame, threshold: float) -> DataFrame:
-    """Two similar sets must share one of their rarest cells, so only those cells are joined on."""
-    keyed = materialize(offers.join(_rarest_cells(offers, threshold), "trip_id"))
-    keyed = keyed.select(*_ROUTE, F.explode("rarest").alias("bucket"))
-    return _one_match(keyed.join(seekers, "trip_id", "left_semi"), keyed, threshold)
+def _cheapest_length(offers: DataFrame, threshold: float) -> int:
+    """The signature length for which the rows and the pairs of all its bands together are fewest."""
+    trials = offers.select("seeks", F.posexplode(_minhash_buckets(_LENGTHS * _TRIAL_BANDS, seed=2)))
+    buckets = trials.groupBy("pos", "col").agg(F.count("*").alias("rows"), F.count_if("seeks").alias("seekers"))
+    work = F.sum(F.col("rows") + F.col("seekers").cast("double") * (F.col("rows") - 1))
+    measured = dict(buckets.groupBy(F.col("pos") % len(_LENGTHS)).agg(work).collect())
+    return min(_LENGTHS, key=lambda length: measured.get(_LENGTHS.index(length), 0) * _bands(length, threshold))
 
 
-def _rarest_cells(routes: DataFrame, threshold: float) -> DataFrame:
-    uses = routes.select("trip_id", F.explode("cells").alias("cell"))
-    counted = join_figures(uses, uses.groupBy("cell").count(), ["cell"])
-    by_rarity = F.sort_array(F.collect_list(F.struct("count", "cell")))["cell"]
-    may_differ = F.floor(F.count("*") * (1 - threshold) + 1e-9).cast("int")
-    return counted.groupBy("trip_id").agg(F.slice(by_rarity, 1, may_differ + 1).alias("rarest"))
+def _minhash_buckets(lengths: Sequence[int], seed: int) -> Column:
+    """One bucket for each length, named by so many minimum hashes of the route's cells."""
 
+    @F.arrow_udf("array<bigint>")
+    def buckets(routes: pa.Array) -> pa.Array:
+        cells, offsets = routes.flatten().to_numpy().view(np.uint64), routes.offsets.to_numpy()
+        random, names = np.random.default_rng(seed), np.zeros((len(routes), len(lengths)), np.uint64)
+        for band, length in enumerate(lengths):
+            for factor in random.integers(2**64, size=length, dtype=np.uint64) | np.uint64(1):
+                names[:, band] += np.minimum.reduceat(cells * factor, offsets[:-1] - offsets[0])
+        bounds = np.arange(len(routes) + 1, dtype=np.int32) * len(lengths)
+        return pa.ListArray.from_arrays(bounds, names.view(np.int64).ravel())
 
-def _one_match(seekers: DataFrame, offers: DataFrame, threshold: float) -> DataFrame:
-    """For each seeker, the lowest similar trip of another taxi among the offers in its buckets."""
-    others = offers.select("bucket", *(F.col(name).alias(f"other_{name}") for name in _ROUTE))
-    offered_cells = offers.agg(F.zeroifnull(F.sum(F.size("cells")))).first()[0]
+    return buckets(F.transform("cells", lambda cell: F.xxhash64(cell)))
 
-    both = F.size("cells") + F.size("other_cells")
-    differing = F.bit_count(F.col("bitmap").bitwiseXOR(F.col("other_bitmap")))
-    is_worth_comparing = (both - differing) / (both + differing) >= threshold
+
+def _as_others(routes: DataFrame) -> DataFrame:
+    return routes.toDF(*(name if name == "bucket" else f"other_{name}" for name in routes.columns))
+
+
+def _join_routes(rows: DataFrame, routes: DataFrame, key: str) -> DataFrame:
+    """Join a stored table of routes, whose size for a broadcast is its number of cells."""
+    cells = next(name for name in routes.columns if name.endswith("cells"))
+    return join_stored(rows, routes, [key], size=routes.agg(F.zeroifnull(F.sum(F.size(cells)))).first()[0])
+
+
+def _one_match(pairs: DataFrame, threshold: float) -> DataFrame:
+    """For each trip, the lowest similar trip of another taxi among those that it is paired with."""
     shared = F.size(F.array_intersect("cells", "other_cells"))
     return (
-        join_stored(seekers, others, ["bucket"], size=offered_cells)
-        .where((F.col("taxi_id") != F.col("other_taxi_id")) & is_worth_comparing)
-        .withColumn("similarity", shared / (both - shared))
+        pairs.where(F.col("taxi_id") != F.col("other_taxi_id"))
+        .withColumn("similarity", shared / (F.size("cells") + F.size("other_cells") - shared))
         .withColumn("match", F.when(F.col("similarity") >= threshold, F.col("other_trip_id")))
         .groupBy("trip_id")
         .agg(F.min("match").alias("similar_trip_id"), F.min_by("similarity", "match").alias("similarity"))

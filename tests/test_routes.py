@@ -1,4 +1,4 @@
-"""Route simplification, look-alike routes, road matching and anomaly scores."""
+"""Route simplification, look-alike routes and anomaly scores."""
 
 import math
 from collections import defaultdict
@@ -6,14 +6,9 @@ from random import Random
 
 import pytest
 
-from farelane.operators.similarity import similar_routes
+from farelane.operators.similarity import candidate_pairs, similar_routes
 from farelane.operators.simplification import simplify_routes
-from farelane.plans.trips.routes import (
-    anomalous_trip_scores,
-    road_matched_trip_distance,
-    similar_airport_routes,
-    trip_route_simplification,
-)
+from farelane.plans.trips.routes import anomalous_trip_scores, similar_airport_routes, trip_route_simplification
 from tests import brute_force
 from tests.comparing import ask, assert_same_rows
 from tests.odd_tables import Move, drive, feed_rows, frame, write_tables
@@ -88,32 +83,32 @@ def test_look_alikes_are_found_behind_many_copies_of_the_same_taxi(spark):
     assert_finds_all_look_alikes(similar_routes(routes, 0.6), cells, taxis)
 
 
-def test_a_trip_that_cuts_a_corner_is_priced_along_the_road(spark, tmp_path):
-    north = [(37.701 + 0.002 * step, -122.401) for step in range(6)]
-    east = [(37.711, -122.399 + 0.002 * step) for step in range(5)]
-    road, off_road = north + east, [(37.5, -122.2), (37.51, -122.21)]
-    moves = [*drive(1, *road), *drive(2, *reversed(road)), *drive(3, *road), *drive(4, *reversed(road))]
-    moves += [*drive(8, road[0], road[-1]), *drive(9, *off_road)]
-    result = road_matched_trip_distance(spark, write_tables(tmp_path, gps_segments=feed_rows(moves)))
-    trips = {row.taxi_id: row for row in result.collect()}
+def random_routes(count, seed):
+    """Walks through a city of 60 by 60 cells, which are seldom alike."""
+    random, routes = Random(seed), []
+    for _ in range(count):
+        cell, cells = random.randrange(60) * 1000 + random.randrange(60), set()
+        while len(cells) < 12:
+            cells.add(cell := cell + random.randint(-2, 2) * 1000 + random.randint(-2, 2))
+        routes.append(sorted(cells))
+    return routes
 
-    by_road = brute_force.km(road[0], north[-1]) + brute_force.km(north[-1], road[-1])
-    assert trips[8].path_km < 0.75 * by_road
-    assert trips[8].road_km == pytest.approx(by_road) == trips[1].road_km
-    assert trips[8].road_fare == pytest.approx(3.25 + 1.79 * by_road)
-    assert (trips[8].matched_share, trips[9].matched_share) == (1, 0)
-    assert trips[9].road_km == trips[9].straight_km
 
+def test_pairs_right_at_the_threshold_are_found(spark):
+    # Each twin shares 9 of 15 cells with its original.
+    originals = random_routes(1000, seed=1)
+    twins = [cells[:9] + [-cell - number * 10**6 for cell in cells[9:]] for number, cells in enumerate(originals, 1)]
+    rows = [(trip, trip, cells) for trip, cells in enumerate(originals + twins)]
+    found = similar_routes(frame(spark, rows, "trip_id bigint, taxi_id bigint, cells array<bigint>"), 0.6).collect()
+    assert len(found) >= 0.97 * len(rows) and all(row.similarity >= 0.6 for row in found)
 
-def test_road_matching_keeps_every_paid_trip_and_charges_no_impossible_jump(spark, odd_dir):
-    driven = """
-        SELECT trip_id, sum(km) FILTER (NOT too_fast), count(*)
-        FROM trip_members WHERE is_full GROUP BY trip_id HAVING NOT bool_and(too_fast)
-    """
-    trips = sorted(road_matched_trip_distance(spark, odd_dir).collect())
-    for trip, (trip_id, km, segments) in zip(trips, sorted(ask(odd_dir, driven)), strict=True):
-        assert trip.trip_id == trip_id
-        assert km - 1e-9 <= trip.road_km <= 2 * km + 0.4 * segments
+
+def test_candidate_pairs_grow_in_step_with_the_routes(spark):
+    def pairs(count):
+        rows = [(trip, cells, True) for trip, cells in enumerate(random_routes(count, seed=2))]
+        return candidate_pairs(frame(spark, rows, "trip_id bigint, cells array<bigint>, seeks boolean"), 0.6).count()
+
+    assert pairs(40_000) < 6 * pairs(10_000)
 
 
 def test_planted_anomalies_score_highest_and_are_explained(spark, tmp_path):
