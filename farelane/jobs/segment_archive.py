@@ -42,7 +42,8 @@ class SegmentArchive:
     def _merge(self, rows: DataFrame) -> None:
         """Rewrite only the dates that the new rows fall on."""
         rows = rows.select(utc_date("start_ts").alias("start_date"), *RECORD_KEY, *_PRECEDENCE, *_CONTENT)
-        late = materialize(rows.where(F.col("start_date").isin(self.table.partitions())))
+        on_stored_dates = rows.where(F.col("start_date").isin(self.table.partitions()))
+        late = materialize(on_stored_dates.select("start_date", *RECORD_KEY).distinct())
         dates = partition_values(late, "start_date")
 
         # Usually few of the new rows are for stored dates, and then the stored rows need no shuffle.

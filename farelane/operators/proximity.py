@@ -16,7 +16,7 @@ from farelane.functions.geometry import EARTH_RADIUS_KM, flat_km, point, round_k
 from farelane.functions.grid import and_adjacent
 from farelane.functions.times import MICROS_PER_SECOND
 from farelane.operators.ranking import two_taxis
-from farelane.operators.skew import input_bytes, salted_join
+from farelane.operators.skew import input_bytes, join_stored, salted_join
 from farelane.session import max_group_rows
 from farelane.storage.scratch import materialize, materialize_all
 
@@ -24,6 +24,8 @@ BLOCK = ["_period", "_row", "_column"]
 
 # Up to this many candidates in a block, comparing with all of them beats a further pass.
 _FEW_CANDIDATES = 256
+# One car reports far less often than this in the minutes of a block.
+_CROWD_ROWS = 32
 _KM_DECIMALS = 6
 
 # With the default group limit, inputs of up to 8 MB are joined without looking for crowded blocks.
@@ -38,19 +40,16 @@ class Reach(NamedTuple):
     seconds_after: int
 
 
-def join_nearby(events: DataFrame, others: DataFrame, reach: Reach, busiest_id: int | None = None) -> DataFrame:
+def join_nearby(events: DataFrame, others: DataFrame, reach: Reach, has_crowds: bool = False) -> DataFrame:
     """Each event with every ``other`` (a struct) of another ``taxi_id`` within reach, and their ``km``.
 
     Aggregate the result by event straight away, so that the matches themselves are never shuffled.
-    The events of ``busiest_id`` are kept from meeting that id's others at all.
+    With ``has_crowds``, every id that is dense in a block is kept from meeting itself there at all.
     """
     keys, probes = BLOCK, in_blocks_around(events, reach)
     targets = in_own_block(others, reach).select(*BLOCK, F.struct(*others.columns).alias("other"))
-    if busiest_id is not None:
-        keys = [*BLOCK, "_of_busiest"]
-        sides = F.array_distinct(F.array(F.lit(False), F.col("taxi_id") != busiest_id))
-        probes = probes.withColumn("_of_busiest", F.explode(sides))
-        targets = targets.withColumn("_of_busiest", F.col("other.taxi_id") == busiest_id)
+    if has_crowds:
+        keys, (probes, targets) = [*BLOCK, "_crowd"], part_crowds(probes, targets)
 
     limit = max_group_rows(events.sparkSession)
     if input_bytes(others) <= limit * _UNMEASURED_BYTES_PER_ROW:
@@ -68,6 +67,20 @@ def join_nearby(events: DataFrame, others: DataFrame, reach: Reach, busiest_id:
     )
 
 
+def part_crowds(probes: DataFrame, targets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add a ``_crowd`` to join on. An id with many targets in a block is one crowd, and all the rest another.
+
+    A probe is repeated for every crowd of its block but its own.
+    """
+    owned = targets.withColumn("_owner", F.col("other.taxi_id"))
+    crowds = materialize(owned.groupBy(*BLOCK, "_owner").count().where(F.col("count") > _CROWD_ROWS))
+    own_crowd, the_rest = F.col("_owner").cast("string"), F.lit("")
+    sized = join_stored(owned, crowds, [*BLOCK, "_owner"], "left")
+    parted = sized.select(*targets.columns, F.when(F.isnull("count"), the_rest).otherwise(own_crowd).alias("_crowd"))
+    visiting = join_stored(probes, crowds, BLOCK).where(F.col("taxi_id") != F.col("_owner"))
+    return probes.withColumn("_crowd", the_rest).union(visiting.select(*probes.columns, own_crowd)), parted
+
+
 def nearest_other_taxi(events: DataFrame, others: DataFrame, reach: Reach) -> DataFrame:
     """Add to each event the ``nearest`` of the others within reach that belongs to another taxi.
 
@@ -77,37 +90,33 @@ def nearest_other_taxi(events: DataFrame, others: DataFrame, reach: Reach) -> Da
     Where taxis are dense, the search starts in a small circle and widens only for the events that
     have found nobody, so the work per event stays small however large the fleet is.
     """
-    per_taxi = in_own_block(others, reach).groupBy(*BLOCK, "taxi_id").count()
-    blocks = per_taxi.groupBy(*BLOCK).agg(F.sum("count").alias("size"), F.max_by("taxi_id", "count").alias("taxi_id"))
-    densest, busiest_id = blocks.agg(F.zeroifnull(F.max("size")), F.max_by("taxi_id", "size")).first()
+    (densest,) = in_own_block(others, reach).groupBy(*BLOCK).count().agg(F.zeroifnull(F.max("count"))).first()
     if densest <= _FEW_CANDIDATES:
-        return _with_nearest(events, others, reach, None)
+        return _with_nearest(events, others, reach, has_crowds=False)
     narrowings = math.ceil(math.log(densest / _FEW_CANDIDATES, 8))
-    return materialize_all(events.sparkSession, _widening_search(events, others, reach, narrowings, busiest_id))
+    return materialize_all(events.sparkSession, _widening_search(events, others, reach, narrowings))
 
 
-def _widening_search(
-    events: DataFrame, others: DataFrame, reach: Reach, narrowings: int, busiest_id: int
-) -> Iterator[DataFrame]:
+def _widening_search(events: DataFrame, others: DataFrame, reach: Reach, narrowings: int) -> Iterator[DataFrame]:
     others = materialize(two_taxis(others, ["ts", "lat", "lon"], "segment_id"))
     for step in range(narrowings, 0, -1):
         km = reach.km / 4**step
-        searched = materialize(_with_nearest(events, others, reach._replace(km=km), busiest_id))
+        searched = materialize(_with_nearest(events, others, reach._replace(km=km), has_crowds=True))
         # A find on the very rim could tie with one just outside, so it is searched for again.
         settled = (F.col("nearest.km") < km - 2 * 10**-_KM_DECIMALS).eqNullSafe(True)
         yield searched.where(settled)
         events = searched.where(~settled).drop("nearest")
-    yield _with_nearest(events, others, reach, busiest_id)
+    yield _with_nearest(events, others, reach, has_crowds=True)
 
 
-def _with_nearest(events: DataFrame, others: DataFrame, reach: Reach, busiest_id: int | None) -> DataFrame:
+def _with_nearest(events: DataFrame, others: DataFrame, reach: Reach, has_crowds: bool) -> DataFrame:
     candidate = record(
         rank=round_km(F.col("km"), _KM_DECIMALS),
         segment_id=F.col("other.segment_id"),
         taxi_id=F.col("other.taxi_id"),
         km=F.col("km"),
     )
-    matches = join_nearby(events, others, reach, busiest_id)
+    matches = join_nearby(events, others, reach, has_crowds)
     return events.join(matches.groupBy("segment_id").agg(F.min(candidate).alias("nearest")), "segment_id", "left")
 
 

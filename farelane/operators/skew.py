@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.session import max_broadcast_rows, max_group_rows
-from farelane.storage.scratch import materialize
+from farelane.storage.scratch import materialize, release
 
 # Estimating sizes from this many rows of a group at the limit is good to about two percent.
 _ROWS_COUNTED_AT_LIMIT = 2000
@@ -35,7 +35,10 @@ def crowded_groups(rows: DataFrame, keys: Sequence[str], limit: int, share: floa
     """The keys and ``group_rows`` of the groups above the limit, or None, from the given share of all rows."""
     sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / share).alias("group_rows"))
     crowded = materialize(sizes.where(F.col("group_rows") > limit))
-    return None if crowded.isEmpty() else broadcast_if_small(crowded)
+    if crowded.isEmpty():
+        release(crowded)
+        return None
+    return broadcast_if_small(crowded)
 
 
 def split_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
@@ -47,9 +50,8 @@ def split_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Data
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a stored table is within the row limit for broadcasts. Very small files need no count."""
-    limit = max_broadcast_rows(table.sparkSession)
-    return input_bytes(table) <= limit or table.count() <= limit
+    """Whether a stored table is within the row limit for broadcasts. Its bytes cannot tell: equal rows take none."""
+    return table.count() <= max_broadcast_rows(table.sparkSession)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from farelane.operators.ordered import SLICE, sliced, track_order
+from farelane.operators.proximity import BLOCK, Reach, in_own_block, part_crowds
 from farelane.operators.segments import feed_segments
-from farelane.operators.skew import join_stored
+from farelane.operators.skew import fits_broadcast, input_bytes, join_stored
 from farelane.plans.catalog import named_queries
+from farelane.storage.scratch import materialize
 from tests.comparing import assert_matches_statement
-from tests.odd_tables import AIRPORT, Move, at, feed_frame, feed_rows, write_tables
+from tests.odd_tables import AIRPORT, Move, at, feed_frame, feed_rows, frame, write_tables
 
 
 @pytest.mark.parametrize(
@@ -42,6 +44,16 @@ def test_the_nearest_taxi_is_found_in_a_dense_crowd_and_far_from_it(spark, tmp_p
     assert_matches_statement(named_queries()[name](spark, data_dir), name, data_dir)
 
 
+def test_no_dense_id_meets_itself(spark):
+    rows = [(taxi_id, at(step / 10), *AIRPORT) for taxi_id, count in enumerate((300, 200, 3)) for step in range(count)]
+    events, reach = frame(spark, rows, "taxi_id bigint, ts timestamp, lat double, lon double"), Reach(3.0, 120, 0)
+    targets = in_own_block(events, reach).select(*BLOCK, F.struct(*events.columns).alias("other"))
+    probes, targets = part_crowds(in_own_block(events, reach), targets)
+    meetings = probes.join(targets, [*BLOCK, "_crowd"]).groupBy("taxi_id", "other.taxi_id").count()
+    expected = [(0, 1, 60_000), (0, 2, 900), (1, 0, 60_000), (1, 2, 600), (2, 0, 900), (2, 1, 600), (2, 2, 9)]
+    assert sorted(map(tuple, meetings.collect())) == expected
+
+
 def test_partners_in_crowded_blocks_are_counted_exactly(spark, tmp_path, limit_groups):
     random = Random(8)
 
@@ -76,3 +88,8 @@ def test_a_table_too_large_to_broadcast_is_joined_with_its_hot_key_spread(spark,
     expected = [(0, 0)] * 900 + [(key, 2 * key if key <= 50 else None) for key in range(100)]
     assert sorted(row[:2] for row in joined) == expected
     assert len({row.task for row in joined if row.id == 0}) == 3
+
+
+def test_millions_of_equal_rows_in_a_tiny_file_are_not_broadcast(spark):
+    table = materialize(spark.range(5_000_000).select(F.lit(7).alias("id")))
+    assert input_bytes(table) < 100_000 and not fits_broadcast(table)
