@@ -34,7 +34,7 @@ def revenue_per_file(lines: DataFrame, rules: Rules = STANDARD) -> DataFrame:
 def backfill_revenue(
     lines: DataFrame,
     results_path: str,
-    files_per_step: int = 1000,
+    files_per_step: int = 4,
     max_steps: int | None = None,
     rules: Rules = STANDARD,
 ) -> DataFrame:

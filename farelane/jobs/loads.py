@@ -5,20 +5,23 @@ from pyspark.sql import functions as F
 
 from farelane.functions.times import utc_date, utc_month
 from farelane.sources.segment_files import SEGMENT_SCHEMA, parse_segments, reject_segments
-from farelane.sources.text import stream_lines
+from farelane.sources.text import BATCH_BYTES, stream_lines
 from farelane.sources.trip_files import read_trips
 from farelane.storage.outputs import read_table, require_apart, write_table
 
 
-def load_segment_files(spark: SparkSession, folder: str, table_path: str, ledger_path: str) -> None:
+def load_segment_files(
+    spark: SparkSession, folder: str, table_path: str, ledger_path: str, batch_bytes: int = BATCH_BYTES
+) -> None:
     """Append the segment files that no earlier run has loaded to a table stored by day.
 
     The run is a stream that stops when it has caught up. Its checkpoint at ``ledger_path`` records
     the loaded files, and the table's log hides the rows of a run that did not finish.
     """
     require_apart(spark, folder, table_path, ledger_path)
-    segments = parse_segments(stream_lines(spark, folder)).withColumn("start_date", utc_date("start_ts"))
-    writer = segments.writeStream.partitionBy("start_date").trigger(availableNow=True)
+    segments = parse_segments(stream_lines(spark, folder, batch_bytes)).withColumn("start_date", utc_date("start_ts"))
+    # Without rebalancing, every task would leave a small file in each day that its late lines touch.
+    writer = segments.hint("rebalance", "start_date").writeStream.partitionBy("start_date").trigger(availableNow=True)
     writer.start(table_path, format="parquet", checkpointLocation=ledger_path).awaitTermination()
 
 

@@ -1,5 +1,7 @@
 """A stored table of full trips that is kept current as batches of segments arrive."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from farelane.functions.times import utc_date
 from farelane.operators.skew import join_stored
 from farelane.operators.trips import PIECE_ORDER, PIECE_SCHEMA, as_pieces, chain_pieces
 from farelane.rules import STANDARD, Rules
+from farelane.storage.keyed import FLEET_BUCKETS, KeyedTable
 from farelane.storage.scratch import materialize, scratch_scope
 from farelane.storage.versioned import VersionedTable, partition_values
 
@@ -15,8 +18,8 @@ class TripTable:
     """The full trips of all segments so far, however late and disordered the segments came.
 
     Segments and trips are both stored by start date. A batch can change a taxi's trips only from the
-    last one that began before its earliest new segment, so only those are chained anew, and only the
-    dates that they cover are read from the segments and rewritten in the trips.
+    last one that began before its earliest new segment, so only those are chained anew. A small table
+    of the dates on which each taxi drove tells where they lie, and no other dates are read or rewritten.
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: Rules = STANDARD) -> None:
@@ -24,6 +27,7 @@ class TripTable:
         schema = f"{PIECE_SCHEMA}, start_date date"
         self.segments = VersionedTable(spark, f"{path}/segments", schema, "start_date")
         self.trips = VersionedTable(spark, f"{path}/trips", f"{schema}, straight_km double", "start_date")
+        self.taxis = KeyedTable(spark, f"{path}/taxis", "taxi_id bigint, dates array<date>", "taxi_id", FLEET_BUCKETS)
 
     def read(self) -> DataFrame:
         """The current trips."""
@@ -35,27 +39,46 @@ class TripTable:
         if self.trips.has_batch(batch):
             return
         fresh = as_pieces(segments.where("is_full")).withColumn("start_date", utc_date("start_ts"))
+        arrivals = self._note_dates(fresh)
         self.segments.append(fresh, batch)
-
-        restarts = self._restart_points(fresh)
+        restarts = self._restart_points(arrivals)
 
         def marked(pieces: DataFrame) -> DataFrame:
             is_past_restart = F.isnull("restart") | (F.struct(*PIECE_ORDER) >= F.col("restart"))
-            joined = join_stored(pieces, restarts, ["taxi_id"], "left")
+            joined = join_stored(pieces, restarts.select("taxi_id", "earliest", "restart"), ["taxi_id"], "left")
             return joined.withColumn("is_reopened", F.isnotnull("earliest") & is_past_restart)
 
-        covered = F.explode(F.sequence("start_date", utc_date("last_start_ts"))).alias("date")
-        reopened_dates = marked(self.trips.read()).where("is_reopened").select(covered)
-        dates = partition_values(reopened_dates.union(fresh.select("start_date")), "date")
+        since = utc_date(F.coalesce("restart.start_ts", "earliest"))
+        reopened_dates = restarts.select(F.explode(F.filter("dates", lambda date: date >= since)).alias("date"))
+        dates = partition_values(reopened_dates, "date")
 
         rebuilt = chain_pieces(marked(self.segments.read(dates)).where("is_reopened"), self.rules)
         kept = marked(self.trips.read(dates)).where(~F.col("is_reopened"))
         self.trips.replace(dates, rebuilt.withColumn("start_date", utc_date("start_ts")), batch, kept)
 
-    def _restart_points(self, fresh: DataFrame) -> DataFrame:
-        """Per taxi in the batch, its ``earliest`` new start and, as ``restart``, the last stored trip before."""
-        arrivals = materialize(fresh.groupBy("taxi_id").agg(F.min("start_ts").alias("earliest")))
-        before = join_stored(self.trips.read(), arrivals, ["taxi_id"]).where(F.col("start_ts") < F.col("earliest"))
-        candidates = before.select("taxi_id", "earliest", F.struct(*PIECE_ORDER).alias("restart"))
-        by_taxi = candidates.unionByName(arrivals, allowMissingColumns=True).groupBy("taxi_id", "earliest")
-        return materialize(by_taxi.agg(F.max("restart").alias("restart")))
+    def _note_dates(self, fresh: DataFrame) -> DataFrame:
+        """Per taxi in the batch, its ``earliest`` new start and all its ``dates``, which are stored as well."""
+        per_taxi = [F.min("start_ts").alias("earliest"), F.collect_set("start_date").alias("new")]
+        new = materialize(fresh.groupBy("taxi_id").agg(*per_taxi))
+        dates = F.sort_array(F.array_union("new", F.coalesce("dates", "new")), asc=False)
+        arrivals = new.join(self.taxis.look_up(new), "taxi_id", "left").withColumn("dates", dates)
+        arrivals = materialize(arrivals.drop("new"))
+        self.taxis.upsert(arrivals.drop("earliest"))
+        return arrivals
+
+    def _restart_points(self, arrivals: DataFrame) -> DataFrame:
+        """Add each taxi's last stored trip before its earliest new start, as ``restart``.
+
+        That is nearly always on the same date or on the taxi's date before. If not, the search goes further back.
+        """
+        past = F.filter("dates", lambda date: date <= utc_date("earliest"))
+        searched, seeking = set(), arrivals
+        for depth in (2 * 4**widenings for widenings in count()):
+            searched |= partition_values(seeking.select(F.explode(F.slice(past, 1, depth)).alias("date")), "date")
+            trips = join_stored(self.trips.read(searched), arrivals.drop("dates"), ["taxi_id"])
+            before = trips.where(F.col("start_ts") < F.col("earliest")).groupBy("taxi_id")
+            latest = before.agg(F.max(F.struct(*PIECE_ORDER)).alias("restart"))
+            restarts = materialize(arrivals.join(latest, "taxi_id", "left"))
+            is_certain = (F.size(past) <= depth) | (utc_date("restart.start_ts") >= F.get(past, depth - 1))
+            if (seeking := restarts.where(~is_certain.eqNullSafe(True))).isEmpty():
+                return restarts

@@ -54,7 +54,7 @@ def airport_revenue_over_time_job(spark: SparkSession, tables: Tables) -> DataFr
 def airport_revenue_backfill(spark: SparkSession, tables: Tables) -> DataFrame:
     """Airport revenue per trip file, from a trial run over a few files and a run that resumes it."""
     lines, results = load_table(spark, tables, "trip_lines"), scratch_folder(spark, "backfill")
-    backfill_revenue(lines, results, files_per_step=4, max_steps=1)
+    backfill_revenue(lines, results, max_steps=1)
     return backfill_revenue(lines, results)
 
 

@@ -13,15 +13,18 @@ from farelane.functions.fields import Field
 # A line format: for each column, the position of its field (from 0) and the field's kind.
 Layout = Mapping[str, tuple[int, Field]]
 
+# About two thousand input splits: enough to fill a large cluster, and little to redo after a stop.
+BATCH_BYTES = 256 << 30
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a file, of all files that match a pattern, or of all files below a folder."""
     return _named_lines(spark.read.text(path, recursiveFileLookup=True))
 
 
-def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the files that appear below a folder, as a stream."""
-    return _named_lines(watch_files(spark).text(folder))
+def stream_lines(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The lines of the files that appear below a folder, as a stream. A batch takes at least one whole file."""
+    return _named_lines(watch_files(spark).option("maxBytesPerTrigger", batch_bytes).text(folder))
 
 
 def watch_files(spark: SparkSession) -> DataStreamReader:

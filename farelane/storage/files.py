@@ -31,14 +31,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-class TemporaryFolder:
-    """A newly made folder with a random name. Unless removed earlier, it goes when the application ends."""
+class NewFolder:
+    """A folder that this run makes under a random name. Only such folders are ever removed."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
-        self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
         self._system, self._location = _locate(spark, self.path)
         self._system.mkdirs(self._location)
-        self._system.deleteOnExit(self._location)
 
     def remove(self) -> None:
         """Remove this folder and what was written to it."""
@@ -46,6 +46,14 @@ class TemporaryFolder:
         self._system.cancelDeleteOnExit(self._location)
 
 
+class TemporaryFolder(NewFolder):
+    """A new folder that, unless removed earlier, goes when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, parent, prefix)
+        self._system.deleteOnExit(self._location)
+
+
 def publish(spark: SparkSession, draft: str, target: str) -> None:
     """Give a finished file or folder its final name, which must be free."""
     system, location = _locate(spark, target)

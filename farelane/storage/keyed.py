@@ -1,0 +1,48 @@
+"""A table with one row per key, in which an update costs only what its keys touch."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from farelane.storage.scratch import materialize, scratch_scope
+from farelane.storage.versioned import VersionedTable, partition_values
+
+# The number of buckets of a table with one row per taxi.
+FLEET_BUCKETS = 32
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """Rows stored in buckets by the hash of their key. A table must keep its number of buckets for life."""
+
+    spark: SparkSession
+    path: str
+    schema: str
+    key: str
+    buckets: int = 1
+
+    @property
+    def stored(self) -> VersionedTable:
+        """The table underneath, with one partition per bucket."""
+        return VersionedTable(self.spark, self.path, f"{self.schema}, bucket int", "bucket")
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self.stored.read().drop("bucket")
+
+    def look_up(self, rows: DataFrame) -> DataFrame:
+        """The current rows under the keys of a stored table. Only their buckets are read."""
+        buckets = partition_values(self._with_bucket(rows), "bucket")
+        return self.stored.read(buckets).drop("bucket").join(rows, self.key, "left_semi")
+
+    @scratch_scope()
+    def upsert(self, rows: DataFrame) -> None:
+        """Add rows in place of the stored ones with the same keys. Only their buckets are read and rewritten."""
+        changed = materialize(self._with_bucket(rows))
+        if buckets := partition_values(changed, "bucket"):
+            others = self.stored.read(buckets).join(changed, self.key, "left_anti")
+            self.stored.replace(buckets, changed.unionByName(others))
+
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", F.pmod(F.hash(self.key), F.lit(self.buckets)))

@@ -5,16 +5,18 @@ pick up the leftovers of a killed run. Here each update goes to a new folder, an
 small manifest that names the current folders of every partition. A job that stops earlier leaves the
 table as it was.
 
-    <path>/data/update=<version>-<random>/<column>=<value>/part-*.parquet
+    <path>/data/update=<version>-<times merged>-<random>/<column>=<value>/part-*.parquet
     <path>/versions/<version>.json
+    <path>/batches/<name>.done
 """
 
 import json
-import uuid
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import dataclass
 from itertools import count
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +24,17 @@ from pyspark.sql.types import StructType
 
 from farelane.storage import files
 
+# So many folders of a partition that were merged equally often are merged into one.
+MERGED_FOLDERS = 8
+# Readers get so many versions to finish before this run removes a superseded folder that it wrote.
+RETAINED_VERSIONS = 10
+
+# Per table, the update folders that this run wrote, each with the last version that used it.
+_own_updates: dict[str, dict[files.NewFolder, int]] = defaultdict(dict)
+
 
 def partition_values(rows: DataFrame, column: str) -> set[str]:
-    """The distinct dates in a column, as they are written in folder names."""
+    """The distinct dates or buckets in a column, as they are written in folder names."""
     return {value for (value,) in rows.select(column).distinct().select(F.col(column).cast("string")).collect()}
 
 
@@ -43,7 +53,7 @@ class VersionedTable:
 
     def has_batch(self, batch: str) -> bool:
         """Whether an update of this name has been published."""
-        return batch in self._manifest()["batches"]
+        return batch == self._manifest()["batch"] or files.exists(self.spark, self._batch_mark(batch))
 
     def partitions(self) -> set[str]:
         """The partitions that have been written."""
@@ -51,27 +61,13 @@ class VersionedTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the given ones."""
-        folders = [
-            f"{self._data}/{folder}"
-            for value, held in self._manifest()["partitions"].items()
-            if partitions is None or value in partitions
-            for folder in held
-        ]
-        reader = self.spark.read.schema(self.schema)
-        if folders:
-            reader = reader.option("basePath", self._data)
-        return reader.parquet(*folders).select(*self._columns)
+        chosen = self._manifest()["partitions"].items()
+        return self._scan([f for value, held in chosen if partitions is None or value in partitions for f in held])
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add rows and keep all stored ones."""
         self.replace((), rows, batch)
 
-    def upsert(self, rows: DataFrame, key: str) -> None:
-        """Add rows in place of the stored ones with the same key. Reads them once and rewrites the table."""
-        both = self.read().withColumn("_is_new", F.lit(False)).unionByName(rows.withColumn("_is_new", F.lit(True)))
-        latest = both.groupBy(key).agg(F.max_by(F.struct(*self._columns), "_is_new").alias("row"))
-        self.replace(self.partitions(), latest.select("row.*"))
-
     def replace(
         self, partitions: Collection[str], rows: DataFrame, batch: str | None = None, kept: DataFrame | None = None
     ) -> None:
@@ -79,27 +75,18 @@ class VersionedTable:
 
         ``kept`` are stored rows of those partitions that stay. They are copied without a shuffle.
         """
-        manifest = self._manifest()
-        if batch in manifest["batches"]:
+        if batch is not None and self.has_batch(batch):
             return
-        version = manifest["version"] + 1
-        update = f"update={version}-{uuid.uuid4().hex[:12]}"
-        self._write(rows, kept, update)
-
-        current = {value: held for value, held in manifest["partitions"].items() if value not in partitions}
-        for value, folder in self._folders_of(update).items():
-            current.setdefault(value, []).append(folder)
-        batches = manifest["batches"] + ([] if batch is None else [batch])
-        draft = f"{self.path}/versions/{update}.draft"
-        files.write_text(self.spark, draft, json.dumps({"version": version, "partitions": current, "batches": batches}))
-        files.publish(self.spark, draft, self._manifest_path(version))
-
-    def compact(self, partitions: Collection[str]) -> None:
-        """Rewrite partitions that many small updates have added to, such as a stream's past days."""
-        self.replace(partitions, self.read(partitions))
+        stored = self._manifest()["partitions"]
+        stored = self._publish({folder for value in partitions for folder in stored.get(value, [])}, rows, kept, batch)
+        for merges in count():
+            alike = [[folder for folder in held if folder.split("-")[1] == str(merges)] for held in stored.values()]
+            if not (small := {folder for held in alike if len(held) >= MERGED_FOLDERS for folder in held}):
+                return
+            stored = self._publish(small, self._scan(small), None, None, merges + 1)
 
     def superseded_folders(self) -> list[str]:
-        """Data folders that the current version does not use, for a retention policy to clear between updates."""
+        """Data folders that the current version does not use, for a retention policy to clear between runs."""
         used = {folder for held in self._manifest()["partitions"].values() for folder in held}
         return [
             f"{self._data}/{folder}"
@@ -116,14 +103,45 @@ class VersionedTable:
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
-    def _write(self, rows: DataFrame, kept: DataFrame | None, update: str) -> None:
+    def _scan(self, folders: Collection[str]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).options(**({"basePath": self._data} if folders else {}))
+        return reader.parquet(*(f"{self._data}/{folder}" for folder in folders)).select(*self._columns)
+
+    def _publish(
+        self, dropped: set[str], rows: DataFrame, kept: DataFrame | None, batch: str | None, merges: int = 0
+    ) -> dict[str, list[str]]:
+        """Make a version without the dropped folders and with the rows, and return its partitions' folders."""
+        manifest = self._manifest()
+        version = manifest["version"] + 1
+        update = files.NewFolder(self.spark, self._data, f"update={version}-{merges}")
+        self._write(rows, kept, update.path)
+
+        current = {value: sorted(set(held) - dropped) for value, held in manifest["partitions"].items()}
+        for value, folder in self._folders_of(update.name).items():
+            current.setdefault(value, []).append(folder)
+        current = {value: held for value, held in current.items() if held}
+        # A manifest names only its own batch, so the one before gets a mark of its own first.
+        if manifest["batch"] is not None and not files.exists(self.spark, mark := self._batch_mark(manifest["batch"])):
+            files.write_text(self.spark, mark, "")
+        draft = f"{self.path}/versions/{update.name}.draft"
+        files.write_text(self.spark, draft, json.dumps({"version": version, "partitions": current, "batch": batch}))
+        files.publish(self.spark, draft, self._manifest_path(version))
+
+        own, used = _own_updates[self.path], {folder.split("/")[0] for held in current.values() for folder in held}
+        own |= {folder: version for folder in own if folder.name in used} | {update: version}
+        for folder in [folder for folder, last_used in own.items() if version - last_used > RETAINED_VERSIONS]:
+            folder.remove()
+            del own[folder]
+        return current
+
+    def _write(self, rows: DataFrame, kept: DataFrame | None, folder: str) -> None:
         layout = [self.partition_by] if self.partition_by else []
         rows = rows.select(*self._columns)
         if layout:
             rows = rows.hint("rebalance", *layout)
         if kept is not None:
             rows = rows.union(kept.select(*self._columns))
-        rows.write.partitionBy(*layout).parquet(f"{self._data}/{update}")
+        rows.write.mode("append").partitionBy(*layout).parquet(folder)
 
     def _folders_of(self, update: str) -> dict[str, str]:
         if self.partition_by is None:
@@ -140,8 +158,11 @@ class VersionedTable:
         bound = next(2**power for power in count() if is_unpublished(2**power))
         latest = bisect_left(range(1, bound), True, key=is_unpublished)
         if latest == 0:
-            return {"version": 0, "partitions": {}, "batches": []}
+            return {"version": 0, "partitions": {}, "batch": None}
         return json.loads(files.read_text(self.spark, self._manifest_path(latest)))
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/versions/{version}.json"
+
+    def _batch_mark(self, batch: str) -> str:
+        return f"{self.path}/batches/{quote(batch, safe='')}.done"

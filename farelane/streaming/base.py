@@ -10,8 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from farelane.rules import STANDARD, Rules
 from farelane.session import SHUFFLE_PARTITIONS, session_settings
+from farelane.sources.text import BATCH_BYTES, stream_lines
+from farelane.storage.keyed import KeyedTable
 from farelane.storage.outputs import read_table
-from farelane.storage.versioned import VersionedTable
 
 # Merge session windows before the shuffle, so that a hot taxi sends few rows to its task.
 _STREAM_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
@@ -26,6 +27,9 @@ class StreamJob(ABC):
 
     ``state_partitions`` replaces the session's number of shuffle partitions. Spark fixes it for good
     at an aggregating job's first start, and pays for each partition in every batch.
+
+    A job over text files works off a backlog in batches of about ``batch_bytes``. A job over the feed takes
+    all that has landed at once, since file times need not follow the order of arrival.
     """
 
     spark: SparkSession
@@ -33,6 +37,7 @@ class StreamJob(ABC):
     output: str
     rules: Rules = STANDARD
     state_partitions: int | None = None
+    batch_bytes: int = BATCH_BYTES
 
     @abstractmethod
     def writers(self) -> Mapping[str, DataStreamWriter]:
@@ -63,6 +68,10 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
 
+    def lines(self) -> DataFrame:
+        """The stream of lines in the landing folder's text files."""
+        return stream_lines(self.spark, self.landing, self.batch_bytes)
+
     def append_to(self, name: str, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends each row exactly once to the Parquet table of that name."""
         return rows.writeStream.format("parquet").option("path", f"{self.output}/{name}")
@@ -72,9 +81,9 @@ class StreamJob(ABC):
         return read_table(self.spark, f"{self.output}/{name}", schema)
 
 
-def upsert_into(table: VersionedTable, key: str, aggregates: DataFrame) -> DataStreamWriter:
+def upsert_into(table: KeyedTable, aggregates: DataFrame) -> DataStreamWriter:
     """A writer that keeps a table equal to a streaming aggregation.
 
     Each batch brings the new totals of the keys that changed, so repeating one does no harm.
     """
-    return aggregates.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed, key))
+    return aggregates.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))

@@ -11,8 +11,8 @@ from farelane.operators.revenue import DAILY_SCHEMA, daily_revenue
 from farelane.operators.skew import join_figures
 from farelane.sources.ride_files import parse_rides, reject_rides
 from farelane.sources.segment_files import SEGMENT_LAYOUT, SEGMENT_SCHEMA, parse_segments, reject_segments
-from farelane.sources.text import stream_lines
 from farelane.sources.trip_files import parse_trips
+from farelane.storage.keyed import KeyedTable
 from farelane.storage.scratch import materialize, scratch_scope
 from farelane.storage.versioned import VersionedTable, partition_values
 from farelane.streaming.base import StreamJob, upsert_into
@@ -29,7 +29,7 @@ class SegmentIngest(StreamJob):
     """
 
     def writers(self) -> Mapping[str, DataStreamWriter]:
-        lines = stream_lines(self.spark, self.landing)
+        lines = self.lines()
         segments = parse_segments(lines).select(*SEGMENT_LAYOUT, utc_date("start_ts").alias("start_date"))
         return {
             "segments": segments.writeStream.foreachBatch(self._append_unseen),
@@ -64,26 +64,26 @@ class DailyRevenue(StreamJob):
     """Keeps the airport revenue of each start date current as trip files arrive."""
 
     def writers(self) -> Mapping[str, DataStreamWriter]:
-        days = daily_revenue(parse_trips(stream_lines(self.spark, self.landing)), self.rules)
-        return {"days": upsert_into(self.table, "trip_date", days)}
+        days = daily_revenue(parse_trips(self.lines()), self.rules)
+        return {"days": upsert_into(self.table, days)}
 
     def read(self) -> DataFrame:
         return self.table.read()
 
     @property
-    def table(self) -> VersionedTable:
+    def table(self) -> KeyedTable:
         """The table that the job keeps."""
-        return VersionedTable(self.spark, f"{self.output}/days", DAILY_SCHEMA)
+        return KeyedTable(self.spark, f"{self.output}/days", DAILY_SCHEMA, "trip_date")
 
 
 class DistanceHistogram(StreamJob):
     """Keeps the number of rides per 100 metres of distance current, and quarantines invalid lines."""
 
     def writers(self) -> Mapping[str, DataStreamWriter]:
-        lines = stream_lines(self.spark, self.landing)
+        lines = self.lines()
         by_bin = parse_rides(lines).groupBy(F.floor(F.col("km") * BINS_PER_KM).alias("bin_no"))
         return {
-            "bins": upsert_into(self.table, "bin_no", by_bin.agg(F.count("*").alias("n"))),
+            "bins": upsert_into(self.table, by_bin.agg(F.count("*").alias("n"))),
             "quarantine": self.append_to("quarantine", reject_rides(lines)),
         }
 
@@ -95,6 +95,6 @@ class DistanceHistogram(StreamJob):
         return self.stored("quarantine", "file_name string, raw_line string")
 
     @property
-    def table(self) -> VersionedTable:
+    def table(self) -> KeyedTable:
         """The table that the job keeps."""
-        return VersionedTable(self.spark, f"{self.output}/bins", "bin_no bigint, n bigint")
+        return KeyedTable(self.spark, f"{self.output}/bins", "bin_no bigint, n bigint", "bin_no")

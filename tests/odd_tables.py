@@ -2,10 +2,12 @@
 
 import math
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
 from random import Random
 from typing import NamedTuple
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -95,6 +97,18 @@ def write_file(path: Path, lines: Sequence[str]) -> Path:
     return path
 
 
+@contextmanager
+def unreadable(*uris: str) -> Iterator[None]:
+    """Fill stored files with zeros for a ``with`` block, so that any job which reads them fails."""
+    contents = {path: path.read_bytes() for path in (Path(urlparse(uri).path) for uri in uris)}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
 def write_tables(folder: Path, **rows: Sequence[Sequence]) -> str:
     """Write a data folder. Tables that are not given are empty."""
     for table, schema in SCHEMAS.items():

@@ -1,6 +1,8 @@
 """Streams write results while they run, and carry unfinished ones across a stop. All rows are made up."""
 
+from datetime import date
 from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,8 +12,8 @@ from farelane.cli import main
 from farelane.sources.tables import SCHEMAS
 from farelane.storage.versioned import VersionedTable
 from farelane.streaming.feed import END_OF_TIME, send_heartbeat
-from farelane.streaming.files import DistanceHistogram, SegmentIngest
-from farelane.streaming.monitors import LatestState, SpeedAlerts
+from farelane.streaming.files import DailyRevenue, DistanceHistogram, SegmentIngest
+from farelane.streaming.monitors import AirportTraffic, LatestState, SpeedAlerts
 from farelane.streaming.sequences import AirportTurnarounds, LiveTrips
 from tests.comparing import assert_same_rows
 from tests.odd_tables import (
@@ -26,6 +28,7 @@ from tests.odd_tables import (
     with_field,
     write_file,
 )
+from tests.worked.town import fares, trip_line
 
 A, B, C, D = [(37.7 + step / 100, -122.4) for step in range(4)]
 FAR = (38.9, -121.5)
@@ -92,6 +95,43 @@ def test_a_repeated_batch_is_not_counted_twice(landing, make_job, crash_after_wr
     assert_same_rows(job.quarantine(), [("july", "noise")])
 
 
+def test_daily_revenue_survives_a_crash_and_a_late_trip_changes_an_old_date(landing, make_job, crash_after_write):
+    job = make_job(DailyRevenue)
+    write_file(landing / "march", [trip_line("2022-03-31 23:59:59", 1), trip_line(steps=0), "noise"])
+    crash_after_write(job)
+    write_file(landing / "april", [trip_line("2022-03-31 08:00:00", 2), *[trip_line("2022-04-01 00:00:00", 3)] * 2])
+    job.catch_up()
+    assert_same_rows(job.read(), [(date(2022, 3, 31), 2, fares(1, 2)), (date(2022, 4, 1), 2, fares(3, 3))])
+
+
+def test_airport_traffic_survives_the_loss_of_its_last_commit(spark, make_job, deliver):
+    def stop(taxi_id, seconds, statuses, delay=2):
+        return Move(taxi_id, seconds - 60, A, seconds, AIRPORT, *statuses, delay)
+
+    job = make_job(AirportTraffic)
+    deliver(stop(1, 0, "ME"), stop(1, 899, "EM"), Move(3, 4440, A, 4500, B, delay=0))
+    job.catch_up()
+    # A job that dies between writing a batch and recording it has no commit for that batch.
+    commits = Path(job.output, "checkpoints", "windows", "commits")
+    last = max(commits.glob("[0-9]*"), key=lambda path: int(path.name))
+    for path in commits.glob(f"*{last.name}*"):
+        path.unlink()
+    deliver(stop(2, 900, "EE", delay=3600), stop(4, 899, "EM", delay=3601))
+    send_heartbeat(spark, job.landing, END_OF_TIME)
+    job.catch_up()
+    all_three = [(at(start), 3, 2, 1, 1) for start in (-1800, -900, 0)]
+    assert_same_rows(job.read(), [(at(-2700), 2, 1, 1, 1), *all_three, (at(900), 1, 1, 0, 0)])
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, landing, tmp_path):
+    for name in "abc":
+        write_file(landing / name, [trip_line()])
+    job = DailyRevenue(spark, str(landing), str(tmp_path / "output"), batch_bytes=100)
+    job.catch_up()
+    assert len(list(Path(job.output, "checkpoints", "days", "commits").glob("[0-9]*"))) == 3
+    assert_same_rows(job.read(), [(date(2022, 3, 13), 3, fares(1, 1, 1))])
+
+
 def test_a_running_job_takes_each_delivery_and_keeps_the_newer_position(make_job, deliver):
     job = make_job(LatestState)
     (query,) = job.start(processingTime="100 milliseconds")

@@ -13,7 +13,18 @@ from farelane.operators.revenue import DAILY_SCHEMA
 from farelane.operators.segments import feed_segments
 from farelane.sources.tables import SCHEMAS
 from tests.comparing import assert_same_rows
-from tests.odd_tables import GOOD_SEGMENT, GOOD_TRIP, Move, at, drive, feed_frame, frame, segment_line, with_field
+from tests.odd_tables import (
+    GOOD_SEGMENT,
+    GOOD_TRIP,
+    Move,
+    at,
+    drive,
+    feed_frame,
+    frame,
+    segment_line,
+    unreadable,
+    with_field,
+)
 
 A, B, C, D = [(37.7 + step / 100, -122.4) for step in range(4)]
 DAY = 86_400
@@ -45,6 +56,19 @@ def test_late_segments_join_and_split_stored_trips(spark, tmp_path, monkeypatch)
     assert table.trips.read(["2023-03-06"]).inputFiles() == untouched != []
 
 
+def test_an_update_reads_only_the_dates_that_it_can_reach(spark, tmp_path):
+    history = [move for day in range(4) for move in drive(1, A, B, begins=day * DAY)] + drive(2, A, B)
+    over_four_days = [Move(3, day * DAY, A, day * DAY + 60, A) for day in range(4, 8)]
+    segments = feed_segments(feed_frame(spark, [*history, *over_four_days, *drive(1, B, C, begins=9 * DAY)]))
+    table = TripTable(spark, str(tmp_path))
+    table.update(segments.where("segment_id <= 8"), "history")
+
+    old_dates = ["2023-03-11", "2023-03-12", "2023-03-13"]
+    with unreadable(*table.trips.read(old_dates).inputFiles(), *table.segments.read(old_dates).inputFiles()):
+        table.update(segments.where("segment_id > 8"), "today")
+    assert_same_rows(table.read().select("trip_id", "segments"), [(1, 1), (2, 1), (3, 1), (4, 2), (5, 1), (6, 4)])
+
+
 def test_the_archive_keeps_the_last_received_version_in_any_order(spark, tmp_path):
     first, second = drive(1, A, B, C)
     corrections = [
