@@ -1,6 +1,7 @@
 """The command line. Run ``python -m farelane --help``, or give ``farelane/__main__.py`` to ``spark-submit``."""
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
@@ -12,7 +13,7 @@ from farelane.jobs.loads import load_segment_files, load_trip_files, quarantine_
 from farelane.plans.catalog import named_queries
 from farelane.rules import CHOICES, Rules
 from farelane.session import build_session
-from farelane.sources.text import read_lines
+from farelane.sources.text import BATCH_BYTES, read_lines
 from farelane.storage.outputs import require_apart, write_table
 from farelane.streaming.files import DailyRevenue, DistanceHistogram, SegmentIngest
 from farelane.streaming.monitors import AirportTraffic, LatestState, SpeedAlerts
@@ -52,10 +53,12 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None)
         write_table(query(spark, data_dir), output)
 
 
-def run_stream(spark: SparkSession, name: str, landing: str, output: str, every: str | None, rules: Rules) -> None:
+def run_stream(
+    spark: SparkSession, name: str, landing: str, output: str, every: str | None, batch_bytes: int, rules: Rules
+) -> None:
     """Run a streaming job over a landing folder, until it has caught up or at a fixed interval."""
     require_apart(spark, landing, output)
-    job = STREAMS[name](spark, landing, output, rules)
+    job = STREAMS[name](spark, landing, output, rules, batch_bytes=batch_bytes)
     if every is None:
         job.catch_up()
     else:
@@ -85,12 +88,17 @@ def build_parser() -> argparse.ArgumentParser:
         stage.add_argument("--trip-format", choices=airport_revenue.TRIP_FORMATS, default="text")
         _add_rules(stage)
     for stage in (report, dated):
-        stage.add_argument("--split-dates", action="store_true", help="let a very large date span several files")
+        stage.add_argument(
+            "--split-dates",
+            action=argparse.BooleanOptionalAction,
+            default=stage is report,
+            help="let a date span several files (default: %(default)s)",
+        )
 
     command("distance-distribution", report_distances, "rides_path", "histogram_path")
     command("check-rides", check_rides, "rides_path", "findings_path")
     command("quarantine-segments", quarantine_segments, "segments_path", "lines_path", "counts_path")
-    command("load-segments", load_segment_files, "folder", "table_path", "ledger_path")
+    load = command("load-segments", load_segment_files, "folder", "table_path", "ledger_path")
     command("load-trips", load_trip_files, "folder", "table_path")
 
     query = command("query", run_query)
@@ -104,6 +112,8 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("output")
     stream.add_argument("--every", metavar="INTERVAL", help='keep running, such as every "1 minute"')
     _add_rules(stream)
+    for reader in (load, stream):
+        reader.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="most bytes of text files in a batch")
     return parser
 
 
@@ -118,6 +128,8 @@ def _add_rules(parser: argparse.ArgumentParser) -> None:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A failed job raises, which ends the process with a failure status."""
     arguments = vars(build_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("farelane").setLevel(logging.INFO)
     job = arguments.pop("job")
     if chosen := {rule.name: arguments.pop(rule.name) for rule in fields(Rules) if rule.name in arguments}:
         arguments["rules"] = Rules(**chosen)

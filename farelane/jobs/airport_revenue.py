@@ -1,5 +1,7 @@
 """The airport revenue report: segment files to trips, and trips to total and dated revenue."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from farelane.operators.linking import link_trips
@@ -14,6 +16,8 @@ from farelane.storage.scratch import materialize, scratch_scope
 
 TRIP_FORMATS = ("text", "parquet")
 
+_log = logging.getLogger(__name__)
+
 
 @scratch_scope()
 def reconstruct_trips(
@@ -29,6 +33,7 @@ def reconstruct_trips(
         write_trips(trips, trips_path)
     else:
         write_table(trips, trips_path)
+    _log.info("Wrote the full trips to %s", trips_path)
 
 
 def report_total(
@@ -37,6 +42,7 @@ def report_total(
     """Write the revenue and the number of the airport trips in a file or folder."""
     require_apart(spark, trips_path, total_path)
     write_total(total_revenue(_stored_trips(spark, trips_path, rules, trip_format), rules), total_path)
+    _log.info("Wrote the total airport revenue to %s", total_path)
 
 
 def report_dated_fares(
@@ -51,6 +57,7 @@ def report_dated_fares(
     require_apart(spark, trips_path, dated_path)
     fares = dated_fares(_stored_trips(spark, trips_path, rules, trip_format), rules)
     write_dated_fares(fares, dated_path, split_dates)
+    _log.info("Wrote the dated fares to %s", dated_path)
 
 
 def report_airport_revenue(
@@ -61,9 +68,12 @@ def report_airport_revenue(
     dated_path: str,
     rules: Rules = STANDARD,
     trip_format: str = "text",
-    split_dates: bool = False,
+    split_dates: bool = True,
 ) -> None:
-    """Write the trips in segment files once, and from them the total and the dated airport revenue."""
+    """Write the trips in segment files once, and from them the total and the dated airport revenue.
+
+    Segment files cover few dates, so by default a date may span several files; else one task would write it.
+    """
     require_apart(spark, segments_path, trips_path, total_path, dated_path)
     reconstruct_trips(spark, segments_path, trips_path, rules, trip_format)
     report_total(spark, trips_path, total_path, rules, trip_format)

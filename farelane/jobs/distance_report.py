@@ -8,16 +8,18 @@ from farelane.operators.distance import distance_distribution
 from farelane.sources.report_files import write_histogram
 from farelane.sources.ride_files import is_valid_ride, read_rides, split_rides
 from farelane.storage.outputs import require_apart
+from farelane.storage.scratch import materialize, scratch_scope
 
 
+@scratch_scope()
 def report_distances(spark: SparkSession, rides_path: str, histogram_path: str) -> None:
     """Count the rides in a file or folder per exact distance.
 
-    An invalid line fails the job. Adaptive execution reads all lines before it touches the output,
-    so a failed run leaves the earlier histogram in place.
+    An invalid line fails the job. The histogram is complete before the output is touched, so a failed
+    run leaves the earlier one in place and makes no new folder.
     """
     require_apart(spark, rides_path, histogram_path)
-    write_histogram(distance_distribution(read_rides(spark, rides_path)), histogram_path)
+    write_histogram(materialize(distance_distribution(read_rides(spark, rides_path))), histogram_path)
 
 
 def check_ride_files(lines: DataFrame) -> DataFrame:

@@ -22,10 +22,10 @@ def write_dated_fares(fares: DataFrame, path: str, split_dates: bool = False) ->
     """Write ``date<TAB>fare`` lines, sorted by date within each file.
 
     By default each date lies in one file, so one task streams out all of that date's lines. With
-    ``split_dates`` an oversized date is spread over several tasks and files instead.
+    ``split_dates`` nothing is shuffled, and a date lies in the files of all the tasks that hold some of it.
     """
     fares = fares.select("trip_date", "revenue")
-    spread = fares.hint("rebalance", "trip_date") if split_dates else fares.repartition("trip_date")
+    spread = fares if split_dates else fares.repartition("trip_date")
     _write_fields(spread.sortWithinPartitions("trip_date"), "\t", path)
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 
 from farelane.storage import files
 
-# What Spark itself leaves in an output folder: part files, markers, checksums and partitions.
-_SPARK_OUTPUT = re.compile(r"\.?(part-.*|_SUCCESS(\.crc)?|_temporary|spark-staging-.*)|\w+=.*")
+# What Spark itself leaves in an output folder: part files, markers and checksums.
+_SPARK_OUTPUT = re.compile(r"\.?(part-.*|_SUCCESS(\.crc)?|_temporary|spark-staging-.*)")
 
 
 def require_apart(spark: SparkSession, *paths: str) -> None:
@@ -19,10 +19,17 @@ def require_apart(spark: SparkSession, *paths: str) -> None:
             raise ValueError(f"the paths of a job must not overlap: {outer} and {inner}")
 
 
-def _replacing_writer(rows: DataFrame, path: str, partition_by: str | None) -> DataFrameWriter:
-    for name in files.list_names(rows.sparkSession, path):
-        if not _SPARK_OUTPUT.fullmatch(name):
+def _require_earlier_output(spark: SparkSession, path: str, partition_by: str | None = None) -> None:
+    """Refuse a folder that holds anything but Spark's own files, directly or in partitions by the given column."""
+    for name in files.list_names(spark, path):
+        if partition_by and name.startswith(f"{partition_by}="):
+            _require_earlier_output(spark, f"{path}/{name}")
+        elif not _SPARK_OUTPUT.fullmatch(name):
             raise FileExistsError(f"{path} holds {name!r}, which is not the output of an earlier run")
+
+
+def _replacing_writer(rows: DataFrame, path: str, partition_by: str | None) -> DataFrameWriter:
+    _require_earlier_output(rows.sparkSession, path, partition_by)
     # Rebalancing gathers each partition into few files, yet spreads a large one over several tasks.
     writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else rows.write
     return writer.mode("overwrite").option("partitionOverwriteMode", "static")

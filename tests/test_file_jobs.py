@@ -109,13 +109,26 @@ def test_each_date_lies_in_one_sorted_file(tmp_path, use_settings):
     assert (sum(map(len, dates)), sum(len(set(file)) for file in dates)) == (120, 30)
 
 
+def test_the_report_spreads_a_large_date_over_several_sorted_files(tmp_path, use_settings, caplog):
+    use_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    moves = [drive(taxi_id, AIRPORT, RAMP, begins=86_400 * (taxi_id % 10 == 0))[0] for taxi_id in range(100)]
+    outputs = [tmp_path / name for name in ("trips", "total", "dated")]
+    run("airport-revenue", write_file(tmp_path / "segments", list(map(segment_line, moves))), *outputs)
+    dates = [[line[:10] for line in file] for file in files_in(tmp_path / "dated")]
+    assert sum("2023-03-11" in file for file in dates) > 1 and all(file == sorted(file) for file in dates)
+    assert sum(map(len, dates)) == 100
+    assert [message.split()[-1] for message in caplog.messages] == list(map(str, outputs))
+
+
 def test_trip_lines_read_back_exactly(spark, odd_dir, tmp_path):
     trips = load_filed_trips(spark, odd_dir).select(*TRIP_LAYOUT)
     write_trips(trips, str(tmp_path))
     assert sorted(rows_of(read_trips(spark, str(tmp_path)).select(*TRIP_LAYOUT))) == sorted(rows_of(trips))
 
 
-def test_an_invalid_ride_fails_the_distance_job_and_keeps_the_earlier_histogram(tmp_path):
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_an_invalid_ride_fails_the_distance_job_and_keeps_the_earlier_histogram(tmp_path, use_settings, adaptive):
+    use_settings({"spark.sql.adaptive.enabled": adaptive})
     rides, histogram = tmp_path / "rides", tmp_path / "histogram"
     write_file(rides / "july.trips", [GOOD_RIDE, "NULL  1 2 x 1 2 keyed in"])
     (rides / "august.trips.gz").write_bytes(gzip.compress(b"7 0 37.62 -122.38 0 37.7 -122.4\r\n"))
@@ -126,9 +139,10 @@ def test_an_invalid_ride_fails_the_distance_job_and_keeps_the_earlier_histogram(
     )
 
     write_file(rides / "september.trips", [GOOD_RIDE, ""])
-    with pytest.raises(PySparkException, match="invalid ride line in september.trips"):
-        run("distance-distribution", rides, histogram)
-    assert sorted(lines_in(histogram)) == written
+    for output in (histogram, tmp_path / "new"):
+        with pytest.raises(PySparkException, match="invalid ride line in september.trips"):
+            run("distance-distribution", rides, output)
+    assert sorted(lines_in(histogram)) == written and not (tmp_path / "new").exists()
 
 
 def test_faulty_files_are_reported_by_name(spark, tmp_path, segment_file):
@@ -151,6 +165,28 @@ def test_an_output_never_replaces_the_input_or_other_files(tmp_path):
     assert rides.exists() and notes.exists()
 
 
+@pytest.mark.parametrize(
+    ("job", "foreign"),
+    [
+        ("check-rides", "year=2020/part-00000"),
+        ("load-trips", "year=2020/part-00000"),
+        ("load-trips", "trip_month=2020-01/notes.txt"),
+    ],
+)
+def test_a_folder_with_foreign_partitions_is_refused(tmp_path, job, foreign):
+    kept = write_file(tmp_path / "table" / foreign, ["keep me"])
+    with pytest.raises(FileExistsError):
+        run(job, write_file(tmp_path / "lines", [GOOD_TRIP]), tmp_path / "table")
+    assert kept.exists()
+
+
+def test_a_load_writes_one_file_for_a_small_day(tmp_path):
+    for name in "abcd":
+        write_file(tmp_path / "landing" / name, [GOOD_SEGMENT])
+    run("load-segments", tmp_path / "landing", tmp_path / "table", tmp_path / "ledger")
+    assert len(list((tmp_path / "table").rglob("part-*"))) == 1
+
+
 def test_segment_files_are_loaded_once_even_after_a_stop(spark, tmp_path):
     paths = landing, table, ledger = [tmp_path / name for name in ("landing", "table", "ledger")]
     write_file(landing / "monday 1+1%.segments", [GOOD_SEGMENT, GOOD_SEGMENT, "noise"])
