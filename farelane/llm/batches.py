@@ -47,7 +47,7 @@ class Ragged(NamedTuple):
 
 
 def per_slice(function: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column], Column]:
-    """A column function that passes strings or lists, none of them null, to ``function`` slice by slice."""
+    """A column function that passes strings, lists or structs of them, none null, to ``function`` slice by slice."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
@@ -108,6 +108,8 @@ class _WithCode:
 
 
 def _offsets(values: pa.Array) -> np.ndarray:
-    is_wide = pa.types.is_large_string(values.type) or pa.types.is_large_list(values.type)
+    if pa.types.is_struct(values.type):
+        return sum(map(_offsets, values.flatten()))
+    is_wide = values.type in (pa.large_string(), pa.large_binary()) or pa.types.is_large_list(values.type)
     stored = np.frombuffer(values.buffers()[1], np.int64 if is_wide else np.int32, values.offset + len(values) + 1)
     return stored[values.offset :].astype(np.int64)

@@ -5,15 +5,16 @@ dictionary. The smallest hashes of the phrase set are its signature, and two sig
 Jaccard similarity of the sets (Raff and Nicholas, "Lempel-Ziv Jaccard Distance", 2017).
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.llm.batches import Ragged, per_slice
 from farelane.llm.columns import text_or_empty
-from farelane.llm.hashing import sorted_distinct
+from farelane.llm.hashing import mix, sorted_distinct
 
 SIGNATURE_HASHES = 128
 
@@ -28,22 +29,30 @@ def fingerprint_documents(documents: DataFrame, hashes: int = SIGNATURE_HASHES)
     each other, so repeats stay and no rows give no rows. Columns of these two names are replaced.
     """
     signed = documents.withColumn("signature", signature("text", hashes))
-    return signed.withColumn("fingerprint", as_fingerprint("signature"))
+    return signed.withColumn("fingerprint", as_fingerprint(F.col("signature")))
 
 
 def signature(text: Column | str, hashes: int = SIGNATURE_HASHES) -> Column:
-    """The smallest 32-bit hashes of a text's phrases in ascending order; all, if it has fewer phrases."""
+    """The smallest 31-bit hashes of a text's phrases in ascending order; all, if it has fewer phrases."""
+    return signatures([text], hashes)[0]
+
+
+def signatures(texts: Sequence[Column | str], hashes: int = SIGNATURE_HASHES) -> Column:
+    """An array of the ``signature`` of each of several texts. A text that recurs in nearby rows is parsed once."""
+    width = len(texts)
 
-    def phrase_signatures(texts: pa.Array) -> pa.Array:
-        return Ragged.of_rows([_smallest_hashes(text, hashes) for text in texts.to_pylist()], np.int32).to_lists()
+    def phrase_signatures(rows: pa.Array) -> pa.Array:
+        values = [text for row in zip(*(column.to_pylist() for column in rows.flatten())) for text in row]
+        parsed = {text: _smallest_hashes(text, hashes) for text in set(values)}
+        lists = Ragged.of_rows([parsed[text] for text in values], np.int32).to_lists()
+        return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * width, lists)
 
-    return per_slice(phrase_signatures, "array<int>")(text_or_empty(text))
+    return per_slice(phrase_signatures, "array<array<int>>")(F.struct(*map(text_or_empty, texts)))
 
 
-def as_fingerprint(hashes: Column | str) -> Column:
-    """A signature as text, with eight hexadecimal digits for each hash."""
-    digits = F.transform(hashes, lambda value: F.lpad(F.hex(value.cast("bigint") + (1 << 31)), 8, "0"))
-    return F.lower(F.array_join(digits, ""))
+def as_fingerprint(hashes: Column) -> Column:
+    """A signature as text: its hashes with hyphens between them."""
+    return F.array_join(hashes.cast("array<string>"), "-")
 
 
 def likeness(first: Column | str, second: Column | str, hashes: int = SIGNATURE_HASHES) -> Column:
@@ -54,21 +63,25 @@ def likeness(first: Column | str, second: Column | str, hashes: int = SIGNATURE_
     return F.coalesce(F.try_divide(F.size(shared), compared), F.lit(1.0))
 
 
-def phrases(text: str) -> set[str]:
-    """The dictionary that parsing a text builds."""
-    known, phrase = set(), ""
+def phrases(text: str) -> list[str]:
+    """The dictionary that parsing a text builds, in the order in which its phrases follow each other."""
+    known, phrase = {}, ""
     for character in text:
         phrase += character
         if phrase not in known:
-            known.add(phrase)
+            known[phrase] = None
             phrase = ""
-    return known
+    return list(known)
 
 
 def _smallest_hashes(text: str, hashes: int) -> np.ndarray:
     smallest = np.empty(0, np.int32)
-    for start in range(0, len(text), DICTIONARY_CHARS):
-        known = phrases(text[start : start + DICTIONARY_CHARS])
-        hashed = np.fromiter(map(xxhash.xxh32_intdigest, map(str.encode, known)), np.uint32, len(known))
-        smallest = sorted_distinct(np.concatenate([smallest, hashed.view(np.int32)]))[:hashes]
+    for offset in range(0, len(text), DICTIONARY_CHARS):
+        lengths = np.fromiter(map(len, phrases(text[offset : offset + DICTIONARY_CHARS])), np.int64)
+        starts = np.cumsum(lengths) - lengths
+        codes = np.frombuffer(text[offset : offset + lengths.sum()].encode("utf-32-le"), "<u4")
+        # A phrase's hash is the sum of those of its characters, each taken together with its place in the phrase.
+        placed = (np.arange(len(codes)) - np.repeat(starts, lengths)) << 32 | codes
+        hashed = np.add.reduceat(mix(placed.view(np.uint64)), starts) >> np.uint64(33)
+        smallest = sorted_distinct(np.concatenate([smallest, hashed.astype(np.int32)]))[:hashes]
     return smallest

@@ -16,15 +16,15 @@ def likenesses(spark, pairs, hashes):
 
 
 def test_each_phrase_is_the_shortest_new_continuation():
-    assert phrases("abababab") == {"a", "b", "ab", "aba"}
-    assert phrases("") == set()
+    assert phrases("abababab") == ["a", "b", "ab", "aba"]
+    assert phrases("") == []
 
 
 def test_likeness_estimates_the_jaccard_similarity_of_the_phrase_sets(spark):
     random = Random(1)
     text, other = prose(random, 600), prose(random, 600)
     pairs = [(text, text[:cut] + other[cut:]) for cut in (0, 1000, 2000, 3000)] + [(text, prose(random, 600, "ru"))]
-    exact = [len(phrases(a) & phrases(b)) / len(phrases(a) | phrases(b)) for a, b in pairs]
+    exact = [len({*phrases(a)} & {*phrases(b)}) / len({*phrases(a), *phrases(b)}) for a, b in pairs]
     assert likenesses(spark, pairs, hashes=5000) == exact
     assert likenesses(spark, pairs, hashes=128) == pytest.approx(exact, abs=0.12)
 
