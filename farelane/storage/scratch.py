@@ -6,9 +6,10 @@ end of the application.
 """
 
 import tempfile
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from pathlib import Path
 from weakref import WeakKeyDictionary
 
@@ -99,3 +100,17 @@ def supersede(rows: DataFrame, *earlier: DataFrame) -> DataFrame:
     table = materialize(rows)
     release(*earlier)
     return table
+
+
+def storing_result(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function ``materialize`` its result, and then remove the scratch folders that it made on the way."""
+
+    @wraps(function)
+    def stored(*arguments: object, **options: object) -> DataFrame:
+        outer_folders = _scope_folders.get([])
+        with scratch_scope():
+            table = materialize(function(*arguments, **options))
+            outer_folders.append(_scope_folders.get().pop())
+        return table
+
+    return stored
