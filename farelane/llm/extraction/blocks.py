@@ -18,10 +18,12 @@ _INLINE = frozenset(
     "abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q rp rt ruby s samp "
     "small source span strike strong sub sup time tt u var wbr".split()
 )
-# Elements without content, elements whose content is not read as text, and those that the next of their kind closes.
+# Elements without content, and elements whose content is not read as text.
 _VOID = frozenset("area base br col embed hr input link meta param track".split())
 _UNREAD = frozenset("audio canvas datalist iframe noscript object select svg template video".split())
-_SELF_ENDING = frozenset("dd dt li option td th tr".split())
+# The open elements, beside a paragraph, that a start tag ends.
+_CELLS, _TERMS = ("td", "th"), ("dd", "dt")
+_ENDED_BY = {"li": ("li",), "dd": _TERMS, "dt": _TERMS, "td": _CELLS, "th": _CELLS, "tr": (*_CELLS, "tr")}
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that structure running text. Their blocks count towards the container around them.
 _PROSE = _HEADINGS | frozenset("blockquote caption dd dl dt figcaption figure li ol p pre ul".split())
@@ -54,7 +56,11 @@ _DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element and what it inherits. ``zone`` is 3 inside <article>, 2 inside <main>, and 1 if named like them."""
+    """An element, what it inherits, and what it holds.
+
+    ``zone`` is 3 inside <article>, 2 inside <main>, and 1 inside an element that is named like them. ``words``
+    counts those outside links, in the blocks from ``start`` to before ``end``.
+    """
 
     tag: str
     parent: "Element | None" = None
@@ -65,6 +71,8 @@ class Element:
     is_unread: bool = False
     holds_title: bool = False
     words: int = 0
+    start: int = 0
+    end: int = 0
 
 
 class Block(NamedTuple):
@@ -91,33 +99,79 @@ def split_blocks(page: str) -> list[Block]:
     return reader.finish()
 
 
-def block_features(blocks: list[Block]) -> np.ndarray:
-    """One row for each block of a page.
+class Features(NamedTuple):
+    """What the tree sees of a block.
 
-    The columns are the words and link density of the block, of the one before and of the one after; whether
-    it is in furniture, in a header, in a heading, in the title, in a paragraph, or in other prose; its zone
-    and how far that is below the page's best; its container's words against the largest container's; and
-    whether that container holds the title.
+    Its container is the element that holds it and its fellow paragraphs. The largest container has the most
+    words outside furniture, and the section is the element that holds the title and what follows it.
     """
+
+    words: int
+    link_density: float
+    previous_words: int
+    previous_link_density: float
+    next_words: int
+    next_link_density: float
+    in_furniture: bool
+    in_header: bool
+    is_heading: bool
+    is_paragraph: bool
+    is_prose: bool
+    zone: int
+    zones_below_best: int
+    container_against_largest: float
+    blocks_after_title: int
+    under_title: bool
+    beside_title: bool
+    beside_largest: bool
+    section_against_largest: float
+
+
+def block_features(blocks: list[Block]) -> np.ndarray:
+    """One row of ``Features`` for each block of a page."""
     page_words = sum(block.words - block.link_words for block in blocks)
     in_furniture = [_is_furniture(block.element.furniture, page_words) for block in blocks]
-    containers, best_zone = Counter(), 0
-    for block, is_furniture in zip(blocks, in_furniture):
-        if not is_furniture:
-            containers[block.element.container] += block.words - block.link_words
-            best_zone = max(best_zone, block.element.zone)
-    largest = max([1, *containers.values()])
+    content = [block.element for block, is_furniture in zip(blocks, in_furniture) if not is_furniture]
+    containers = Counter()
+    for block in blocks:
+        containers[block.element.container] += block.words - block.link_words
+    largest = max((element.container for element in content), key=containers.get, default=Element(""))
+    most_words = max(containers[largest], 1)
+    best_zone = max((element.zone for element in content), default=0)
+    title, section = _title_and_section(content, largest, best_zone)
 
     shallow = [(0, 0.0), *((block.words, block.link_words / block.words) for block in blocks), (0, 0.0)]
     rows = [
-        (
-            *own, *before, *after,
-            is_furniture, at.in_header, at.tag in _HEADINGS, at.tag == "h1", at.tag == "p", at.tag in _PROSE,
-            at.zone, best_zone - at.zone, containers[at.container] / largest, at.container.holds_title,
+        Features(
+            *shallow[number + 1],
+            *shallow[number],
+            *shallow[number + 2],
+            in_furniture=in_furniture[number],
+            in_header=element.in_header,
+            is_heading=element.tag in _HEADINGS,
+            is_paragraph=element.tag == "p",
+            is_prose=element.tag in _PROSE,
+            zone=element.zone,
+            zones_below_best=best_zone - element.zone,
+            container_against_largest=min(containers[element.container] / most_words, 1),
+            blocks_after_title=max(-1, min(number - title.start, 2)),
+            under_title=section.start <= number < section.end,
+            beside_title=element.container is title.container,
+            beside_largest=element.container.parent is largest.parent,
+            section_against_largest=min(section.words / most_words, 1),
         )
-        for (*_, at), is_furniture, before, own, after in zip(blocks, in_furniture, shallow, shallow[1:], shallow[2:])
+        for number, (*_, element) in enumerate(blocks)
     ]
-    return np.array(rows, np.float32).reshape(len(blocks), 16)
+    return np.array(rows, np.float32).reshape(len(blocks), len(Features._fields))
+
+
+def _title_and_section(content: list[Element], largest: Element, best_zone: int) -> tuple[Element, Element]:
+    """The likeliest title, and the smallest element that goes on after it. Or else twice the largest container."""
+    titles = [element for element in content if element.tag == "h1" and element.start < largest.end]
+    title = section = max(titles, key=lambda element: (element.zone == best_zone, element.start), default=largest)
+    while titles and section.parent is not None and (section.in_header or section.end == title.end):
+        section = section.parent
+    return title, section
 
 
 def _is_furniture(marked: Element | None, page_words: int) -> bool:
@@ -150,11 +204,11 @@ class _Reader:
             return
         if tag not in _UNREAD and not self._open[-1].is_unread:
             self._end_block()
-            current = self._open[-1].tag
-            if current == "p" and tag not in _VOID or current == tag and tag in _SELF_ENDING:
+            while tag not in _VOID and self._open[-1].tag in ("p", *_ENDED_BY.get(tag, ())):
                 self._close()
         if tag not in _VOID and not attributes.endswith("/"):
             self._open.append(_element(tag, attributes, self._open[-1]))
+            self._open[-1].start = len(self._blocks)
             self._open_tags[tag] += 1
 
     def end(self, tag: str) -> None:
@@ -170,10 +224,12 @@ class _Reader:
         self._end_block()
         while len(self._open) > 1:
             self._close()
+        self._open[0].end = len(self._blocks)
         return self._blocks
 
     def _close(self) -> Element:
         closed = self._open.pop()
+        closed.end = len(self._blocks)
         self._open_tags[closed.tag] -= 1
         closed.parent.words += closed.words
         closed.parent.holds_title |= closed.holds_title

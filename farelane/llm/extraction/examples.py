@@ -22,7 +22,7 @@ _MARKS = {
 }
 
 
-def example_pages(count: int = 600, seed: int = 0) -> list[tuple[str, str]]:
+def example_pages(count: int = 1500, seed: int = 0) -> list[tuple[str, str]]:
     """Pairs of html and main text, the same on every call."""
     chance = random.Random(seed)
     return [_PageWriter(chance).page() for _ in range(count)]
@@ -32,11 +32,14 @@ class _PageWriter:
     def __init__(self, chance: random.Random) -> None:
         self._chance = chance
         self._style = chance.choice(["elements", "elements", "classes", "classes", "unmarked"])
+        self._paragraph_form = chance.choice(["<p>{}</p>"] * 6 + ["<div>{}</div>", "<div><p>{}</p></div>"])
         self._numbers = itertools.count()
         self._main: list[str] = []
         self._in_article = False
 
     def page(self) -> tuple[str, str]:
+        if self._chance.random() < 0.04:
+            return self._paragraph(), self._main[0]
         above = self._some(0.6, self._advert, self._header, self._menu, self._advert) + self._some(0.2, self._sidebar)
         middle = self._article() + self._some(0.4, self._comments)
         if self._style == "elements" and self._chance.random() < 0.4:
@@ -48,18 +51,25 @@ class _PageWriter:
 
     def _article(self) -> str:
         self._in_article = True
-        parts = [self._some(0.85, self._title)]
+        title, parts = self._some(0.85, self._title), []
         for _ in range(self._chance.choice([1, 1, 2, 3, 5, 9])):
             parts.append(self._paragraph())
             parts.append(self._some(0.07, self._subheading, self._list, self._table, self._quote, self._links))
             if self._style != "unmarked":
-                parts.append(self._some(0.04, self._advert, self._sidebar, self._form, self._footer))
+                parts.append(self._some(0.05, self._advert, self._advert, self._sidebar, self._form, self._footer))
         self._in_article = False
-        return self._part("article", "".join(parts))
+        body, arrangement = "".join(parts), self._chance.random()
+        if arrangement > 0.85:
+            return title + body
+        if arrangement < 0.15:
+            return f"<div>{title}{self._part('article', body)}</div>"
+        return self._part("article", f"{title}<div>{body}</div>" if arrangement < 0.35 else title + body)
 
     def _title(self) -> str:
-        title = self._kept("h1", 1, 12)
-        return f"<header>{title}</header>" if self._style == "elements" and self._chance.random() < 0.3 else title
+        title = self._kept("h1", 1, 20)
+        if self._style == "elements" and self._chance.random() < 0.3:
+            return f"<header>{title}{self._some(0.6, lambda: self._remark(2, 10))}</header>"
+        return f"<div>{title}{self._kept('h2', 3, 15)}</div>" if self._chance.random() < 0.1 else title
 
     def _paragraph(self) -> str:
         words = self._words(*self._chance.choice([(1, 4), (5, 20), (20, 60), (20, 60), (60, 250)])).split()
@@ -67,8 +77,7 @@ class _PageWriter:
         if len(words) > 2 and self._chance.random() < 0.3:
             linked = self._chance.randint(1, min(6, len(words) - 1))
             words[:linked] = [f"<a href=/>{' '.join(words[:linked])}</a>"]
-        tag = "div" if self._chance.random() < 0.1 else "p"
-        return f"<{tag}>{' '.join(words)}</{tag}>"
+        return self._paragraph_form.format(" ".join(words))
 
     def _subheading(self) -> str:
         return f"<section>{self._kept('h2', 1, 8)}{self._paragraph()}</section>"
@@ -121,7 +130,8 @@ class _PageWriter:
             return f"<div>{content}</div>"
         if self._style == "elements" and element:
             return f"<{element}>{content}</{element}>"
-        return f"<div class={self._chance.choice(classes)}>{content}</div>"
+        tag = "p" if "<p" not in content and name == "advert" and self._chance.random() < 0.5 else "div"
+        return f"<{tag} class={self._chance.choice(classes)}>{content}</{tag}>"
 
     def _kept(self, tag: str, fewest: int, most: int) -> str:
         self._main.append(self._words(fewest, most))

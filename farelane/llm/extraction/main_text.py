@@ -14,8 +14,8 @@ from farelane.llm.extraction.examples import example_pages
 from farelane.llm.sampling import bounded_sample
 from farelane.llm.trees import Tree, fit_tree
 
-_TREE_DEPTH = 10
-_LEAF_BLOCKS = 4
+_TREE_DEPTH = 12
+_LEAF_BLOCKS = 6
 
 
 def train_block_tree(labelled: DataFrame, max_pages: int = 2000) -> Tree:
