@@ -6,21 +6,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.llm.columns import spare_name, text_or_empty
+from farelane.llm.jaccard.components import lowest_reachable
 from farelane.llm.jaccard.groups import build_groups, find_links
 from farelane.llm.jaccard.sets import shingle_sets
-from farelane.storage.scratch import materialize, materialize_all, release, supersede
+from farelane.llm.jaccard.stars import find_stars
+from farelane.storage.scratch import materialize, materialize_all, supersede
 
 # What a row costs in a block beside its text, so that blocks of tiny texts stay small too.
 _ROW_BYTES = 100
 
 
-def similarity_classes(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """For every row of ``doc_id`` and ``text``: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+def similarity_classes(
+    documents: DataFrame, shingle_words: int = 5, percent: int = 80, count_links: bool = False
+) -> DataFrame:
+    """For every row of ``doc_id`` and ``text``: ``doc_id``, ``n_shingles`` and ``component_id``.
 
     A document's set is its distinct runs of ``shingle_words`` words, or all its words as one if it has fewer,
     with A-Z in lower case. Two documents link if their intersection is at least ``percent`` of their union.
     No link is missed; shingles are compared by 64-bit hashes. ``component_id`` is the lowest id that links
-    reach, and ``n_links`` counts the rows that a row links with directly.
+    reach. ``count_links`` adds ``n_links``, the rows that a row links with directly. That takes comparing near
+    copies pair by pair, in blocks, which is work in the square of their number; exact copies cost nothing.
 
     A text that is null or has no word links with nothing. Repeated rows link with each other and each stay;
     sharing an id links nothing. A null id is never a ``component_id``, which is null if its class has no
@@ -28,14 +33,11 @@ def similarity_classes(documents: DataFrame, shingle_words: int = 5, percent: in
     """
 
     def classify() -> Iterator[DataFrame]:
-        members, texts = _classify_texts(documents, shingle_words, percent)
+        rows, texts = _classify_texts(documents, shingle_words, percent, count_links)
         has_words = F.col("n_shingles") > 0
-        yield members.join(texts, "digest").select(
-            "doc_id",
-            "n_shingles",
-            F.when(has_words, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
-            F.when(has_words, F.col("n_links")).otherwise(0).alias("n_links"),
-        )
+        component_id = F.when(has_words, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
+        n_links = F.when(has_words, F.col("n_links")).otherwise(0).alias("n_links")
+        yield rows.join(texts, "digest").select("doc_id", "n_shingles", component_id, *[n_links] * count_links)
 
     return materialize_all(documents.sparkSession, classify())
 
@@ -47,9 +49,9 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent:
     """
 
     def choose() -> Iterator[DataFrame]:
-        members, texts = _classify_texts(documents, shingle_words, percent)
+        rows, texts = _classify_texts(documents, shingle_words, percent, count_links=False)
         leaders = texts.where(F.col("is_leader") & (F.col("n_shingles") > 0)).select("first_id", "digest")
-        wordless = members.join(texts.where(F.col("n_shingles") == 0), "digest").select("doc_id", "digest")
+        wordless = rows.join(texts.where(F.col("n_shingles") == 0), "digest").select("doc_id", "digest")
         yield wordless.distinct().union(leaders)
 
     key = spare_name(documents, "key")
@@ -62,21 +64,21 @@ def _digest() -> Column:
     return F.unhex(F.md5(text_or_empty("text"))).alias("digest")
 
 
-def _classify_texts(documents: DataFrame, shingle_words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+def _classify_texts(
+    documents: DataFrame, shingle_words: int, percent: int, count_links: bool
+) -> tuple[DataFrame, DataFrame]:
     """The ``doc_id`` and ``digest`` of every row, and the figures of every distinct text."""
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("a shingle needs a word, and percent must be above 0 and at most 100")
-    rows = documents.select(F.col("doc_id").cast("bigint"), _digest(), text_or_empty("text").alias("text"))
-    members = materialize(rows.select("doc_id", "digest", (F.octet_length("text") + _ROW_BYTES).alias("bytes")))
-    total_bytes = members.agg(F.sum("bytes")).first()[0] or 0
-    sets = materialize(shingle_sets(rows, total_bytes, shingle_words, percent))
-    groups = materialize(build_groups(sets))
-    links = supersede(find_links(groups, percent), groups)
+    whole = documents.select(F.col("doc_id").cast("bigint"), _digest(), text_or_empty("text").alias("text"))
+    rows = materialize(whole.select("doc_id", "digest", (F.octet_length("text") + _ROW_BYTES).alias("bytes")))
+    (total_bytes,) = rows.agg(F.zeroifnull(F.sum("bytes"))).first()
+    sets = materialize(shingle_sets(whole, total_bytes, shingle_words, percent))
+    links = _link_texts(sets.where(F.isnotnull("family")).drop("digest", "first_id"), percent, count_links)
 
-    edges = links.where(F.col("node") != F.col("root")).select(F.col("root").alias("a"), F.col("node").alias("b"))
     degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
-    nodes = sets.select("node", F.struct(F.isnull("first_id").alias("no_id"), "first_id", "digest").alias("claim"))
-    linked = materialize(_components(edges).join(degrees, "node").join(nodes, "node"))
+    claims = sets.select("node", F.struct(F.isnull("first_id").alias("no_id"), "first_id", "digest").alias("claim"))
+    linked = materialize(lowest_reachable(links).join(degrees, "node").join(claims, "node"))
     leaders = materialize(linked.groupBy("component").agg(F.min("claim").alias("leader")))
     texts = sets.join(linked.join(leaders, "component"), "node", "left").select(
         "digest",
@@ -86,25 +88,11 @@ def _classify_texts(documents: DataFrame, shingle_words: int, percent: int) -> t
         (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links"),
         F.equal_null("claim", "leader").alias("is_leader"),
     )
-    return members, texts
-
+    return rows, texts
 
-def _components(edges: DataFrame) -> DataFrame:
-    """The lowest node, as ``component``, that edges from ``a`` up to ``b`` connect each ``node`` with.
 
-    Every node follows its lowest neighbour, and the graph of those followed is solved in the same way.
-    Nodes are numbered by hash, so even a long chain shrinks by a large share in each round.
-    """
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), "a")
-    followed = materialize(offers.groupBy("node").agg(F.min("a").alias("component")))
-    for end in "ab":
-        edges = edges.join(followed.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("component", end)
-    apart = edges.where(F.col("a") != F.col("b"))
-    remaining = materialize(apart.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    if remaining.isEmpty():
-        release(remaining)
-        return followed
-    above = _components(remaining)
-    onward = followed.join(above.toDF("component", "lowest"), "component", "left")
-    labels = onward.select("node", F.coalesce("lowest", "component").alias("component"))
-    return supersede(labels, followed, remaining, above)
+def _link_texts(members: DataFrame, percent: int, count_links: bool) -> DataFrame:
+    stars = None if count_links else find_stars(members, percent)
+    groups = materialize(build_groups(members, stars))
+    links = supersede(find_links(groups, percent), groups)
+    return links if stars is None else links.unionByName(stars.toDF("node", "root"), allowMissingColumns=True)

@@ -11,19 +11,23 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.llm.batches import Ragged, joined
 from farelane.llm.hashing import sorted_distinct
 from farelane.operators.components import lowest_connected
-from farelane.operators.skew import join_figures
+from farelane.operators.skew import join_figures, salted_join
+from farelane.storage.scratch import materialize
 
 GROUP_TEXTS = 512
 GROUP_SHINGLES = 1 << 19
 
+_PAIRS_PER_TASK = 256
 _CELLS_AT_ONCE = 1 << 22
-_GROUPS = "id bigint, texts int, smallest bigint, largest bigint, probes array<bigint>, packed array<binary>"
+_GROUPS = (
+    "id bigint, star bigint, texts int, smallest bigint, largest bigint, probes array<bigint>, packed array<binary>"
+)
 _LINKS = ["node", "root", "links"]
 
 
@@ -48,21 +52,28 @@ class _Group(NamedTuple):
         return Ragged(numbers[self.places], np.append(0, np.cumsum(self.held)))
 
 
-def build_groups(sets: DataFrame) -> DataFrame:
-    """One row per group, from a stored table of ``shingle_sets``. A large family is split into several."""
-    members = sets.where(F.isnotnull("family")).drop("digest", "first_id")
-    load = F.greatest(F.count("*") / GROUP_TEXTS, F.sum("n_shingles") / GROUP_SHINGLES)
-    crowded = members.groupBy("family").agg(F.ceil(load).alias("parts")).where(F.col("parts") > 1)
+def build_groups(members: DataFrame, stars: DataFrame | None = None) -> DataFrame:
+    """One row per group, from stored ``shingle_sets`` that have a family.
+
+    A large family is split into several groups. Texts in one of the ``stars`` share groups only with each other.
+    """
+    crowded = members.groupBy("family").agg(groups_needed()).where(F.col("parts") > 1)
     part = F.pmod(F.xxhash64("node"), F.coalesce("parts", F.lit(1)))
     split = join_figures(members, crowded, ["family"], "left").withColumn("part", part)
-    return split.groupBy("family", "part").applyInArrow(_pack_group, _GROUPS)
+    split = split.withColumn("star", F.lit(None).cast("bigint")) if stars is None else split.join(stars, "node", "left")
+    return split.groupBy("family", "star", "part").applyInArrow(_pack_group, _GROUPS)
+
+
+def groups_needed() -> Column:
+    """An aggregate of the ``parts`` into which a family has to be split."""
+    return F.ceil(F.greatest(F.count("*") / GROUP_TEXTS, F.sum("n_shingles") / GROUP_SHINGLES)).alias("parts")
 
 
 def find_links(groups: DataFrame, percent: int) -> DataFrame:
     """The links between texts, without listing them: rows of ``node``, ``root`` and ``links``.
 
     For each pair of opened groups, a linked text gets one row with the lowest node that it reaches in the
-    pair and the number of documents that it links with there.
+    pair and the number of documents that it links with there. Links inside a star are not looked for.
     """
 
     def open_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,10 +84,23 @@ def find_links(groups: DataFrame, percent: int) -> DataFrame:
             ]
             yield pa.record_batch(list(np.concatenate([np.empty((3, 0), np.int64), *found], axis=1)), _LINKS)
 
-    first, second = (groups.select(F.col("id").alias(f"{end}_id"), F.col("packed").alias(end)) for end in "ab")
-    between = _candidate_pairs(groups, percent).join(first, "a_id").join(second, "b_id").select("a", "b")
-    within = groups.where(F.col("texts") > 1).select("packed", F.lit(None))
-    return between.union(within).mapInArrow(open_groups, ", ".join(f"{name} bigint" for name in _LINKS))
+    pairs = materialize(candidate_pairs(groups, percent))
+    for end in "ab":
+        contents = groups.select(F.col("id").alias(f"{end}_id"), F.col("packed").alias(end))
+        pairs = salted_join(pairs, contents, [f"{end}_id"], "inner", _PAIRS_PER_TASK, F.xxhash64("a_id", "b_id"))
+    within = groups.where((F.col("texts") > 1) & F.isnull("star")).select("packed", F.lit(None))
+    return pairs.select("a", "b").union(within).mapInArrow(open_groups, ", ".join(f"{n} bigint" for n in _LINKS))
+
+
+def candidate_pairs(groups: DataFrame, percent: int) -> DataFrame:
+    """The groups that meet in a probe's row of the matrix, are not of one star, and whose sizes allow a link."""
+    side = F.coalesce("star", "id")
+    matrix = groups.select(F.explode("probes"), side, "id", "smallest", "largest")
+    a, b = (matrix.toDF("probe", *(f"{end}_{name}" for name in ("side", "id", "smallest", "largest"))) for end in "ab")
+    # Meeting each other side once comes first, so the groups of a star never meet each other.
+    met = a.join(b.select("probe", "b_side").distinct(), "probe").where(F.col("a_side") < F.col("b_side"))
+    fits = [100 * F.col(f"{one}_largest") >= percent * F.col(f"{other}_smallest") for one, other in ("ab", "ba")]
+    return met.join(b, ["probe", "b_side"]).where(fits[0] & fits[1]).select("a_id", "b_id").distinct()
 
 
 def _pack_group(members: pa.Table) -> pa.Table:
@@ -86,6 +110,7 @@ def _pack_group(members: pa.Table) -> pa.Table:
     group = _Group(union, nodes, sizes, copies, held, places.astype(np.int32))
     return pa.table({
         "id": [nodes.min()],
+        "star": members["star"][:1],
         "texts": pa.array([len(nodes)], pa.int32()),
         "smallest": [sizes.min()],
         "largest": [sizes.max()],
@@ -94,14 +119,6 @@ def _pack_group(members: pa.Table) -> pa.Table:
     })
 
 
-def _candidate_pairs(groups: DataFrame, percent: int) -> DataFrame:
-    """The groups that meet in a probe's row of the matrix, and whose members' sizes allow a link."""
-    matrix = groups.select(F.explode("probes").alias("probe"), "id", "smallest", "largest")
-    a, b = (matrix.toDF("probe", f"{end}_id", f"{end}_smallest", f"{end}_largest") for end in "ab")
-    sizes_fit = (100 * a.a_largest >= percent * b.b_smallest) & (100 * b.b_largest >= percent * a.a_smallest)
-    return a.join(b, "probe").where((a.a_id < b.b_id) & sizes_fit).select("a_id", "b_id").distinct()
-
-
 def _links(queries: _Group, group: _Group, percent: int) -> np.ndarray:
     """The columns of ``find_links`` for the members of one group as queries against another, or against itself."""
     common, *places = np.intersect1d(queries.union, group.union, assume_unique=True, return_indices=True)

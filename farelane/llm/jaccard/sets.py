@@ -25,7 +25,7 @@ _BLOCKS_PER_BUCKET = 2
 _TEXTS = "digest binary, text string, first_id bigint, copies bigint"
 _SETS = (
     "node bigint, digest binary, first_id bigint, copies bigint, n_shingles bigint, "
-    "family bigint, shared binary, probes binary"
+    "family bigint, typicality bigint, shared binary, probes binary"
 )
 
 
@@ -34,7 +34,8 @@ def shingle_sets(texts: DataFrame, total_bytes: int, shingle_words: int, percent
 
     ``node`` numbers the texts, and ``first_id`` and ``copies`` sum up the rows that have each. A text that
     may have links also gets its ``shared`` shingles and its ``probes``, both as packed 64-bit hashes, and a
-    ``family``: a minimum hash that similar texts are likely to agree on. Other texts have no family.
+    ``family``: a minimum hash that similar texts are likely to agree on. Its ``typicality`` is high if it
+    has all that its likes have and little else. Other texts have no family.
     """
     blocks = max(math.ceil(total_bytes / BLOCK_BYTES), texts.sparkSession.sparkContext.defaultParallelism)
     buckets = math.ceil(blocks / _BLOCKS_PER_BUCKET)
@@ -57,12 +58,13 @@ def shingle_sets(texts: DataFrame, total_bytes: int, shingle_words: int, percent
         rarities = joined(replies.sort_by("bucket")["levels"], np.uint8)
         levels = Ragged(rarities[np.unique(shingles.values, return_inverse=True)[1]], shingles.bounds)
         reduced = (_reduce(shingles.row(text), levels.row(text), percent) for text in range(len(distinct)))
-        families, shared, probes = zip(*reduced)
+        families, typicalities, shared, probes = zip(*reduced)
         return pa.table({
             "node": (key[0].as_py() << 32) + np.arange(len(distinct)),
             **{name: distinct[name] for name in ("digest", "first_id", "copies")},
             "n_shingles": np.diff(shingles.bounds),
             "family": pa.array(families, pa.int64()),
+            "typicality": pa.array(typicalities, pa.int64()),
             "shared": pa.array(shared, pa.binary()),
             "probes": pa.array(probes, pa.binary()),
         })
@@ -123,14 +125,16 @@ def _answer(questions: pa.Table) -> pa.Table:
     return questions.select(["bucket", "block"]).append_column("levels", Ragged(levels[tags], bounds).to_binaries())
 
 
-def _reduce(shingles: np.ndarray, levels: np.ndarray, percent: int) -> tuple[int | None, bytes | None, bytes | None]:
-    """A text's family, shared shingles and probes, or nulls if it cannot have a link."""
+def _reduce(shingles: np.ndarray, levels: np.ndarray, percent: int) -> tuple:
+    """A text's family, typicality, shared shingles and probes, or nulls if it cannot have a link."""
     is_shared = levels > 0
     shared, levels = shingles[is_shared].view(np.int64), levels[is_shared]
     spare = len(shared) - math.ceil(percent * len(shingles) / 100)
     if spare < 0 or not len(shared):
-        return None, None, None
+        return None, None, None, None
     rarest_first = np.argsort(levels, kind="stable")
+    usual_level = levels[rarest_first[len(shared) // 2]]
     # Frequent shingles are kept from naming the family, or unrelated texts with one common line would share it.
-    family = shared[levels <= levels[rarest_first[len(shared) // 2]]].min()
-    return int(family), shared.tobytes(), shared[rarest_first[: spare + 1]].tobytes()
+    family = shared[levels <= usual_level].min()
+    typicality = 2 * np.count_nonzero(levels >= usual_level - 1) - len(shingles)
+    return int(family), int(typicality), shared.tobytes(), shared[rarest_first[: spare + 1]].tobytes()

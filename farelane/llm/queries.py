@@ -28,7 +28,8 @@ BOILERPLATE_DOCUMENTS = 10
 
 # What two of the queries return, in DuckDB's dialect, for checking them on small tables.
 BOILERPLATE_LINES_SQL = Path(__file__).with_name("boilerplate_lines.sql").read_text()
-NEAR_DUPLICATE_CLASSES_SQL = Path(__file__).with_name("near_duplicate_classes.sql").read_text()
+CLASSES_WITH_LINKS_SQL = Path(__file__).with_name("near_duplicate_classes.sql").read_text()
+NEAR_DUPLICATE_CLASSES_SQL = f"SELECT doc_id, n_shingles, component_id FROM ({CLASSES_WITH_LINKS_SQL})"
 
 
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,7 +85,7 @@ def boilerplate_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's class and number of links, where documents link that share 85% of their 4-word shingles."""
+    """Every document's class, where documents link that share 85% of their 4-word shingles."""
     return similarity_classes(load_table(spark, folder, "documents"), shingle_words=4, percent=85)
 
 

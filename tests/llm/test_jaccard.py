@@ -6,7 +6,7 @@ import pytest
 
 from farelane.llm.jaccard import groups, sets
 from farelane.llm.jaccard.classes import drop_near_duplicates, similarity_classes
-from farelane.llm.queries import NEAR_DUPLICATE_CLASSES_SQL, near_duplicate_classes
+from farelane.llm.queries import CLASSES_WITH_LINKS_SQL, NEAR_DUPLICATE_CLASSES_SQL, near_duplicate_classes
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, ask_corpus, in_order, prose, rows_frame, texts_frame, with_decoys, write_corpus
 
@@ -25,17 +25,18 @@ def edited(random, text, edits, vocabulary):
 def test_the_threshold_is_met_exactly(spark):
     # Of the 20 shingles of the first text of each pair, the second has 17 and 16.
     texts = [numbers(0, 23), numbers(0, 20), numbers(100, 123), numbers(100, 119)]
-    classes = similarity_classes(texts_frame(spark, texts), shingle_words=4, percent=85)
+    classes = similarity_classes(texts_frame(spark, texts), shingle_words=4, percent=85, count_links=True)
     assert_same_rows(classes, [(0, 20, 0, 1), (1, 17, 0, 1), (2, 20, 2, 0), (3, 16, 3, 0)])
 
 
 def test_odd_rows(spark):
-    rows = [(1, None), (2, ""), (3, " \n"), (4, "A b"), (5, "a\tB "), (6, "b a"), (7, "É"), (8, "é"), (9, "a b a b a b a")]
-    rows += [(10, "twice"), (10, "twice"), (10, "other"), (None, "twice"), (None, "alone")]
+    rows = [(1, None), (2, ""), (3, " \n"), (4, "A b"), (5, "a\tB "), (6, "b a"), (7, "É"), (8, "é")]
+    rows += [(9, "a b a b a b a"), (10, "twice"), (10, "twice"), (10, "other"), (None, "twice"), (None, "alone")]
     documents = with_decoys(rows_frame(spark, rows), "digest", "key", "component_id")
     expected = [(1, 0, 1, 0), (2, 0, 2, 0), (3, 0, 3, 0), (4, 1, 4, 1), (5, 1, 4, 1), (6, 1, 6, 0), (7, 1, 7, 0)]
-    expected += [(8, 1, 8, 0), (9, 2, 9, 0), *[(10, 1, 10, 2)] * 2, (10, 1, 10, 0), (None, 1, 10, 2), (None, 1, None, 0)]
-    assert_same_rows(similarity_classes(documents), expected)
+    expected += [(8, 1, 8, 0), (9, 2, 9, 0), *[(10, 1, 10, 2)] * 2, (10, 1, 10, 0)]
+    expected += [(None, 1, 10, 2), (None, 1, None, 0)]
+    assert_same_rows(similarity_classes(documents, count_links=True), expected)
 
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns
@@ -56,7 +57,7 @@ def test_a_long_chain_is_one_class_of_which_the_lowest_id_stays(spark):
 
 def test_very_long_texts_are_compared_whole(spark):
     texts = [numbers(0, 300_000), numbers(9, 300_009), numbers(0, 200_000) + " " + numbers(500_000, 600_000)]
-    expected = [(0, 299_996, 0, 1), (1, 299_996, 0, 1), (2, 299_996, 2, 0)]
+    expected = [(0, 299_996, 0), (1, 299_996, 0), (2, 299_996, 2)]
     assert_same_rows(similarity_classes(texts_frame(spark, texts)), expected)
 
 
@@ -71,6 +72,24 @@ def test_large_families_over_many_groups_and_blocks_equal_sql(spark, tmp_path, m
     random.shuffle(texts)
     folder = write_corpus(spark, tmp_path, documents=[(*row, None, None, None) for row in enumerate(texts)])
     assert_same_rows(near_duplicate_classes(spark, folder), ask_corpus(folder, NEAR_DUPLICATE_CLASSES_SQL))
+    counted = similarity_classes(texts_frame(spark, texts), shingle_words=4, percent=85, count_links=True)
+    assert_same_rows(counted, ask_corpus(folder, CLASSES_WITH_LINKS_SQL))
+
+
+def test_the_groups_of_a_huge_family_of_near_copies_are_not_all_paired(spark, monkeypatch):
+    monkeypatch.setattr(groups, "GROUP_TEXTS", 10)
+    candidate_pairs, pair_counts = groups.candidate_pairs, []
+
+    def counted_pairs(*arguments):
+        pair_counts.append(candidate_pairs(*arguments).count())
+        return candidate_pairs(*arguments)
+
+    monkeypatch.setattr(groups, "candidate_pairs", counted_pairs)
+    random, original = Random(3), numbers(0, 200)
+    texts = [edited(random, original, 2, 10**9) for _ in range(3000)]
+    assert {row.component_id for row in similarity_classes(texts_frame(spark, [*texts, original])).collect()} == {0}
+    # 300 groups make 44,850 pairs.
+    assert sum(pair_counts) < 2000
 
 
 def test_the_sample_equals_sql(spark, sample_dir):
