@@ -1,7 +1,5 @@
 """Classes of documents that links of high Jaccard similarity connect, and removing all but one of each."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,12 +8,13 @@ from farelane.llm.jaccard.components import lowest_reachable
 from farelane.llm.jaccard.groups import build_groups, find_links
 from farelane.llm.jaccard.sets import shingle_sets
 from farelane.llm.jaccard.stars import find_stars
-from farelane.storage.scratch import materialize, materialize_all, supersede
+from farelane.storage.scratch import materialize, storing_result, supersede
 
 # What a row costs in a block beside its text, so that blocks of tiny texts stay small too.
 _ROW_BYTES = 100
 
 
+@storing_result
 def similarity_classes(
     documents: DataFrame, shingle_words: int = 5, percent: int = 80, count_links: bool = False
 ) -> DataFrame:
@@ -31,15 +30,15 @@ def similarity_classes(
     sharing an id links nothing. A null id is never a ``component_id``, which is null if its class has no
     other. Other columns are ignored, and no rows give no rows.
     """
-
-    def classify() -> Iterator[DataFrame]:
-        rows, texts = _classify_texts(documents, shingle_words, percent, count_links)
-        has_words = F.col("n_shingles") > 0
-        component_id = F.when(has_words, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
-        n_links = F.when(has_words, F.col("n_links")).otherwise(0).alias("n_links")
-        yield rows.join(texts, "digest").select("doc_id", "n_shingles", component_id, *[n_links] * count_links)
-
-    return materialize_all(documents.sparkSession, classify())
+    rows, texts = _classify_texts(documents, shingle_words, percent, count_links)
+    has_words = F.col("n_shingles") > 0
+    classes = rows.join(texts, "digest").select(
+        "doc_id",
+        "n_shingles",
+        F.when(has_words, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
+        F.when(has_words, F.col("n_links")).otherwise(0).alias("n_links"),
+    )
+    return classes if count_links else classes.drop("n_links")
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -47,19 +46,20 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent:
 
     Documents without words all stay, but of rows equal in id and text only one ever does.
     """
-
-    def choose() -> Iterator[DataFrame]:
-        rows, texts = _classify_texts(documents, shingle_words, percent, count_links=False)
-        leaders = texts.where(F.col("is_leader") & (F.col("n_shingles") > 0)).select("first_id", "digest")
-        wordless = rows.join(texts.where(F.col("n_shingles") == 0), "digest").select("doc_id", "digest")
-        yield wordless.distinct().union(leaders)
-
     key = spare_name(documents, "key")
-    keepers = materialize_all(documents.sparkSession, choose()).select(F.struct("doc_id", "digest").alias(key))
+    keepers = _keepers(documents, shingle_words, percent).select(F.struct("doc_id", "digest").alias(key))
     keyed = documents.withColumn(key, F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), _digest()))
     return keyed.dropDuplicates([key]).join(keepers, key, "left_semi").drop(key)
 
 
+@storing_result
+def _keepers(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    rows, texts = _classify_texts(documents, shingle_words, percent, count_links=False)
+    leaders = texts.where(F.col("is_leader") & (F.col("n_shingles") > 0)).select("first_id", "digest")
+    wordless = rows.join(texts.where(F.col("n_shingles") == 0), "digest").select("doc_id", "digest")
+    return wordless.distinct().union(leaders)
+
+
 def _digest() -> Column:
     return F.unhex(F.md5(text_or_empty("text"))).alias("digest")
 

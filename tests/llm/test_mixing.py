@@ -45,7 +45,8 @@ def test_excess_is_reshared_until_no_source_is_above_its_cap():
 
 @pytest.mark.parametrize("count", [1, 2, 3, 16, 17, 1000])
 def test_every_key_permutes_all_indexes(count):
-    orders = [permute(np.arange(count), np.full(count, count), np.full(count, key, np.uint64)).tolist() for key in (1, 2)]
+    keys = [np.full(count, key, np.uint64) for key in (1, 2)]
+    orders = [permute(np.arange(count), np.full(count, count), key).tolist() for key in keys]
     assert sorted(orders[0]) == sorted(orders[1]) == list(range(count))
     assert count < 16 or orders[0] != orders[1]
 
@@ -106,7 +107,7 @@ def test_a_much_repeated_row_counts_each_time(spark, limit_groups):
 
 def test_odd_rows(spark):
     # In order of code points with null last, the sources weigh 1, 2, 3 and 1.
-    rows = [(1, "a " * 600_000, "Z"), (2, None, "a"), (3, " \n", "a"), (None, "b\tc", "é"), (4, "d", None), (4, "d", None)]
+    rows = [(1, "a " * 600_000, "Z"), (2, None, "a"), (3, " \n", "a"), (None, "b\tc", "é")] + [(4, "d", None)] * 2
     documents = with_decoys(frame(spark, rows, DOCUMENTS), "key", "size", "row")
     mixed = mix_sources(documents, rotating_weights)
     expected = [(1, 600_000, 600_000, 599_992.0, 599_992), (2, 0, 0, 0.0, 0), (3, 0, 0, 0.0, 0), (None, 2, 2, 6.0, 6)]

@@ -64,8 +64,8 @@ def test_among_many_copies_the_lowest_ids_are_found(spark):
 
 
 def test_odd_rows(spark):
-    unusable = [(5, None), (6, []), (7, [0.0, 0.0]), (8, [1.0, None]), (9, [math.nan]), (10, [-math.inf]), (None, [1.0])]
-    rows = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [3.0]), (3, [-1.0, 0.0, 4.0]), *unusable]
+    unusable = [(5, None), (6, []), (7, [0.0, 0.0]), (8, [1.0, None]), (9, [math.nan]), (10, [-math.inf])]
+    rows = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [3.0]), (3, [-1.0, 0.0, 4.0]), (None, [1.0]), *unusable]
     table = with_decoys(vectors_frame(spark, rows), "vector", "shard", "score")
     expected = [(1, 1, 2, 3.0), (1, 2, 3, -1.0), (2, 1, 1, 3.0), (2, 2, 3, -3.0), (3, 1, 1, -1.0), (3, 2, 2, -3.0)]
     assert_same_rows(search(build_index(table), table, 20), expected)

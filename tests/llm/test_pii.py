@@ -92,8 +92,8 @@ def test_a_model_learns_the_callers_own_labels(spark):
 
 
 def test_odd_and_very_long_texts(spark, model):
-    hostile = ["a" * 500_000 + " @", "7" * 500_000, "1." * 50 + "9" * 9000 + ".1.1.1", "@" * 100_000, "+1" + " " * 99_999]
-    texts = [*ODD_TEXTS, hostile[0], hostile[1], *hostile[3:]]
+    hostile = ["a" * 500_000 + " @", "7" * 500_000, "9" * 9000 + ".1.1.1", "@" * 100_000, "+1" + " " * 99_999]
+    texts = [*ODD_TEXTS, *hostile]
     assert redacted(spark, texts, model) == [text or "" for text in texts]
     assert redacted(spark, [" x ".join([*hostile, "jo@example.org"])], model)[0].endswith(" x [EMAIL]")
 

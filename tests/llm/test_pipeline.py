@@ -15,6 +15,7 @@ from tests.comparing import assert_same_rows
 from tests.llm.corpus import prose, with_decoys, write_corpus
 
 CLEAN, JUNK, COPIES = range(60), range(100, 120), range(200, 210)
+DECOYS = ("score", "n_lines", "row", "key", "token_ids")
 NOTICE = "thering edon the whouly"
 
 
@@ -26,7 +27,8 @@ def folder(spark, tmp_path_factory):
     texts |= {doc_id: prose(random, 120).upper().replace(" ", "!! ") for doc_id in JUNK}
     texts |= {doc_id: "ou " * (doc_id % 3) + texts[doc_id - 200] for doc_id in COPIES}
     rows = [(doc_id, text, "en", "b" if doc_id % 4 == 0 else "a", len(text)) for doc_id, text in texts.items()]
-    rows += [rows[0], (300, None, None, None, None), (301, "", "en", "a", 0), (None, prose(random, 120), None, "b", None)]
+    rows += [rows[0], (300, None, None, None, None), (301, "", "en", "a", 0)]
+    rows += [(None, prose(random, 120), None, "b", None)]
     labels = [(doc_id, int(doc_id in CLEAN)) for doc_id in [*CLEAN[::2], *JUNK[::2]]]
     return write_corpus(spark, tmp_path_factory.mktemp("corpus"), documents=rows, labels=labels)
 
@@ -34,7 +36,7 @@ def folder(spark, tmp_path_factory):
 @pytest.fixture(scope="module")
 def results(spark, folder):
     """The input, with extra columns named like those that the operators add, and each stage's result."""
-    tables = [with_decoys(load_table(spark, folder, "documents"), "score", "n_lines", "row", "key", "token_ids")]
+    tables = [with_decoys(load_table(spark, folder, "documents"), *DECOYS)]
     for _, stage in STAGES:
         tables.append(materialize(stage(spark, tables[-1], folder)))
     return tables
@@ -47,7 +49,7 @@ def ids(table):
 def test_stages_keep_the_columns_and_their_values(results):
     for table in results[1:-1]:
         assert table.dtypes == results[0].dtypes
-        assert_same_rows(table.select("score", "n_lines", "row", "key").distinct(), [("score", "n_lines", "row", "key")])
+        assert_same_rows(table.select(*DECOYS).distinct(), [DECOYS])
 
 
 def test_junk_goes_and_nothing_else(results):

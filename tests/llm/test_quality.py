@@ -90,4 +90,5 @@ def test_held_out_accuracy_on_the_sample(spark, sample_dir):
     rows = quality_scores(spark, sample_dir).collect()
     assert all(row.predicted == (row.score >= 0.3) for row in rows)
     for label, least in ((1, 0.98), (0, 0.8)):
-        assert np.mean([row.predicted == label for row in rows if row.held_out and labels.get(row.doc_id) == label]) >= least
+        judged = [row.predicted for row in rows if row.held_out and labels.get(row.doc_id) == label]
+        assert np.mean(np.equal(judged, label)) >= least
