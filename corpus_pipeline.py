@@ -16,7 +16,7 @@ from farelane.llm.mixing.mix import mix_sources
 from farelane.llm.quality import score_quality, train_quality_model
 from farelane.llm.queries import BOILERPLATE_DOCUMENTS, LEAST_QUALITY, TOKENIZER, rotating_weights, round_trip_figures
 from farelane.llm.tables import load_table
-from farelane.storage.scratch import supersede
+from farelane.storage.scratch import release, storing_result
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,7 +74,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The last stage's result for the folder's ``documents``. Each stage reads the stored result of the one before."""
     docs, stored = load_table(spark, sf_dir, "documents"), []
     for _, stage in STAGES:
-        docs = supersede(stage(spark, docs, sf_dir), *stored)
+        docs = storing_result(stage)(spark, docs, sf_dir)
+        release(*stored)
         stored = [docs]
     return docs
 
