@@ -135,5 +135,7 @@ def _pieces(packed: DataFrame, slots: DataFrame, block_words: int) -> DataFrame:
     block_start = F.col("block") * block_words
     first, stop = F.greatest(offset, block_start), F.least(end, block_start + F.col("filled"))
     stretch = {"place": first - block_start, "start": first - offset, "length": stop - first}
-    pieces = spread.join(slots, ["stream", "block"]).withColumns(stretch).where(F.col("length") > 0)
+    # The optimizer takes the slots to be as few as the rounds that they come from, and would broadcast them.
+    filled = spread.join(slots.hint("merge"), ["stream", "block"])
+    pieces = filled.withColumns(stretch).where(F.col("length") > 0)
     return pieces.select("shard", "slot", "source", "row", "key", "size", *stretch)
