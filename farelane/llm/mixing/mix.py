@@ -13,10 +13,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelane.llm.columns import WORD_PATTERN, document_key, spare_name, text_or_empty, unit_draw
+from farelane.llm.columns import WORD_PATTERN, document_key, text_or_empty, unit_draw
 from farelane.llm.mixing.slots import draw_slots
 from farelane.llm.mixing.targets import capped_targets
 from farelane.operators.ordered import Ordering, fold_earlier, sum_of
+from farelane.operators.skew import salted_join
+from farelane.session import max_group_rows
 from farelane.storage.scratch import materialize, supersede
 
 # A weight for each source, or a rule that gives them for all sources in order of code points, null last.
@@ -54,16 +56,16 @@ class Mix(NamedTuple):
         texts = self.documents.select(_key().alias("key"), text_or_empty("text").alias("text")).dropDuplicates(["key"])
         split = texts.select("key", F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0).alias("words"))
         stretch = F.slice("words", (F.col("start") + 1).cast("int"), F.col("length").cast("int"))
-        cut = self.pieces.join(split, "key").withColumn("words", stretch)
+        cut = _join_contents(self.pieces, split).withColumn("words", stretch)
         in_order = F.sort_array(F.collect_list(F.struct("place", "words")))
         return cut.groupBy("shard", "slot", "source").agg(F.flatten(in_order["words"]).alias("words"))
 
     def whole_documents(self) -> DataFrame:
         """The mix rounded to whole rows, with all their columns: one each time that its middle word is taken."""
         middle = F.floor(F.col("size") / 2) - F.col("start")
-        key = spare_name(self.documents, "key")
-        draws = self.pieces.where((middle >= 0) & (middle < F.col("length"))).select(F.col("key").alias(key))
-        return self.documents.withColumn(key, _key()).dropDuplicates([key]).join(draws, key).drop(key)
+        draws = self.pieces.where((middle >= 0) & (middle < F.col("length")))
+        rows = self.documents.select(_key().alias("key"), F.struct("*").alias("document")).dropDuplicates(["key"])
+        return _join_contents(draws, rows).select("document.*")
 
 
 def mix_sources(
@@ -104,6 +106,11 @@ def mix_sources(
     return Mix(documents, packed, _pieces(packed, slots, block_words))
 
 
+def _join_contents(pieces: DataFrame, contents: DataFrame) -> DataFrame:
+    """Join one row per key, spreading the pieces of a much-repeated document over many tasks."""
+    return salted_join(pieces, contents, ["key"], "inner", max_group_rows(pieces.sparkSession), F.xxhash64("row"))
+
+
 def _source() -> Column:
     return F.col("source").cast("string")
 
