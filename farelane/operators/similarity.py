@@ -2,8 +2,9 @@
 
 Popular routes have countless look-alikes, and one is enough. So each trip first tries only the two
 stand-ins of a few MinHash buckets. The trips left over are compared with everything in their buckets of
-many more bands. The more routes there are, the longer the signatures of those bands, so buckets stay
-small and none is cut short. There are enough bands to find a pair right at the threshold 99 times in 100.
+many more bands. The more routes there are, the longer the signatures of those bands, so a trip meets
+about as many others at any size, and no bucket is cut short. There are always enough bands to find a pair
+right at the threshold 99 times in 100.
 """
 
 import math
@@ -20,12 +21,15 @@ from farelane.session import max_group_rows
 from farelane.storage.scratch import materialize, storing_result
 
 MISS_CHANCE = 0.01
+PAIRS_PER_ROUTE = 16
 
 # MinHash values per bucket in the first try. Long signatures gather near copies, short ones looser matches.
 _FIRST_LENGTHS = (6, 4, 4, 3, 3)
 # The lengths among which the second try chooses, and on how many bands it measures each.
 _LENGTHS = (2, 3, 4, 5, 6, 7, 8, 10, 12)
 _TRIAL_BANDS = 4
+# Longer signatures need more bands. They are not worth over this many times the least work in rows and pairs.
+_MOST_EXTRA_WORK = 4
 
 
 @storing_result
@@ -55,10 +59,9 @@ def candidate_pairs(offers: DataFrame, threshold: float) -> DataFrame:
 
     ``may_match`` is false where 64-bit summaries of the two already rule that out.
     """
-    length = _cheapest_length(offers, threshold)
     # Each cell flips one of 64 bits, so two routes differ in at least as many cells as their bitmaps in bits.
     bitmap = F.expr("aggregate(cells, 0L, (bits, cell) -> bits ^ shiftleft(1L, hash(cell)))")
-    buckets = _minhash_buckets([length] * _bands(length, threshold), seed=1)
+    buckets = _minhash_buckets(_band_lengths(offers, threshold), seed=1)
     described = offers.withColumns({"size": F.size("cells"), "bitmap": bitmap, "bucket": buckets})
     stored = materialize(described.select("trip_id", "seeks", "size", "bitmap", "bucket"))
     summaries = stored.withColumn("bucket", F.explode("bucket"))
@@ -73,17 +76,24 @@ def candidate_pairs(offers: DataFrame, threshold: float) -> DataFrame:
     return meetings.where(F.col("trip_id") != F.col("other_trip_id")).select("trip_id", "other_trip_id", may_match)
 
 
-def _bands(length: int, threshold: float) -> int:
-    return math.ceil(-math.log(MISS_CHANCE) / threshold**length)
-
-
-def _cheapest_length(offers: DataFrame, threshold: float) -> int:
-    """The signature length for which the rows and the pairs of all its bands together are fewest."""
+def _band_lengths(offers: DataFrame, threshold: float) -> list[int]:
+    """Each band's signature length: a mix of two neighbouring ones that gives ``PAIRS_PER_ROUTE`` in all."""
     trials = offers.select("seeks", F.posexplode(_minhash_buckets(_LENGTHS * _TRIAL_BANDS, seed=2)))
     buckets = trials.groupBy("pos", "col").agg(F.count("*").alias("rows"), F.count_if("seeks").alias("seekers"))
-    work = F.sum(F.col("rows") + F.col("seekers").cast("double") * (F.col("rows") - 1))
-    measured = dict(buckets.groupBy(F.col("pos") % len(_LENGTHS)).agg(work).collect())
-    return min(_LENGTHS, key=lambda length: measured.get(_LENGTHS.index(length), 0) * _bands(length, threshold))
+    met = F.sum(F.col("seekers").cast("double") * (F.col("rows") - 1)) / F.sum("rows")
+    met_in_band = dict(buckets.groupBy(F.lit(list(_LENGTHS))[F.col("pos") % len(_LENGTHS)]).agg(met).collect())
+
+    bands = {length: -math.log(MISS_CHANCE) / threshold**length for length in _LENGTHS}
+    pairs = {length: bands[length] * met_in_band.get(length, 0) for length in _LENGTHS}
+    most_work = _MOST_EXTRA_WORK * min(bands[length] + pairs[length] for length in _LENGTHS)
+    usable = [length for length in _LENGTHS if bands[length] <= most_work]
+    longer = next((length for length in usable if pairs[length] <= PAIRS_PER_ROUTE), usable[-1])
+    shares = {longer: 1.0}
+    if longer != usable[0] and pairs[longer] < PAIRS_PER_ROUTE:
+        shorter = usable[usable.index(longer) - 1]
+        share = (PAIRS_PER_ROUTE - pairs[longer]) / (pairs[shorter] - pairs[longer])
+        shares = {shorter: share, longer: 1 - share}
+    return [length for length, share in shares.items() for _ in range(math.ceil(share * bands[length]))]
 
 
 def _minhash_buckets(lengths: Sequence[int], seed: int) -> Column:
