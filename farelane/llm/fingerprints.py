@@ -38,13 +38,20 @@ def signature(text: Column | str, hashes: int = SIGNATURE_HASHES) -> Column:
 
 
 def signatures(texts: Sequence[Column | str], hashes: int = SIGNATURE_HASHES) -> Column:
-    """An array of the ``signature`` of each of several texts. A text that recurs in nearby rows is parsed once."""
-    width = len(texts)
+    """An array of the ``signature`` of each of several texts.
+
+    A text that recurs in nearby rows is parsed once, and so is the beginning that versions of a text share.
+    """
+    width, recent = len(texts), {}
 
     def phrase_signatures(rows: pa.Array) -> pa.Array:
         values = [text for row in zip(*(column.to_pylist() for column in rows.flatten())) for text in row]
-        parsed = {text: _smallest_hashes(text, hashes) for text in set(values)}
-        lists = Ragged.of_rows([parsed[text] for text in values], np.int32).to_lists()
+        parser = PhraseParser()
+        # In sorted order, texts that begin alike follow each other.
+        signed = {text: recent[text] if text in recent else parser.sign(text, hashes) for text in sorted(set(values))}
+        recent.clear()
+        recent.update(signed)
+        lists = Ragged.of_rows([signed[text] for text in values], np.int32).to_lists()
         return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * width, lists)
 
     return per_slice(phrase_signatures, "array<array<int>>")(F.struct(*map(text_or_empty, texts)))
@@ -63,25 +70,44 @@ def likeness(first: Column | str, second: Column | str, hashes: int = SIGNATURE_
     return F.coalesce(F.try_divide(F.size(shared), compared), F.lit(1.0))
 
 
-def phrases(text: str) -> list[str]:
-    """The dictionary that parsing a text builds, in the order in which its phrases follow each other."""
-    known, phrase = {}, ""
-    for character in text:
-        phrase += character
-        if phrase not in known:
-            known[phrase] = None
-            phrase = ""
-    return list(known)
-
-
-def _smallest_hashes(text: str, hashes: int) -> np.ndarray:
-    smallest = np.empty(0, np.int32)
-    for offset in range(0, len(text), DICTIONARY_CHARS):
-        lengths = np.fromiter(map(len, phrases(text[offset : offset + DICTIONARY_CHARS])), np.int64)
-        starts = np.cumsum(lengths) - lengths
-        codes = np.frombuffer(text[offset : offset + lengths.sum()].encode("utf-32-le"), "<u4")
-        # A phrase's hash is the sum of those of its characters, each taken together with its place in the phrase.
-        placed = (np.arange(len(codes)) - np.repeat(starts, lengths)) << 32 | codes
-        hashed = np.add.reduceat(mix(placed.view(np.uint64)), starts) >> np.uint64(33)
-        smallest = sorted_distinct(np.concatenate([smallest, hashed.astype(np.int32)]))[:hashes]
-    return smallest
+class PhraseParser:
+    """Parses one text after another, resuming the last parse as far as the two texts agree."""
+
+    def __init__(self) -> None:
+        self._phrases: list[str] = []
+        self._codes, self._bounds, self._hashes = np.empty(0, np.uint32), np.zeros(1, np.int64), np.empty(0, np.int32)
+
+    def sign(self, text: str, hashes: int) -> np.ndarray:
+        """The signature of a whole text."""
+        smallest = np.empty(0, np.int32)
+        for start in range(0, len(text), DICTIONARY_CHARS):
+            self.parse(text[start : start + DICTIONARY_CHARS])
+            smallest = sorted_distinct(np.concatenate([smallest, self._hashes]))[:hashes].copy()
+        return smallest
+
+    def parse(self, text: str) -> list[str]:
+        """The dictionary that a text builds, in the order in which its phrases follow each other."""
+        codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
+        agreeing = np.append(codes[: len(self._codes)] == self._codes[: len(codes)], False).argmin()
+        kept = int(np.searchsorted(self._bounds, agreeing, "right")) - 1
+
+        known, phrase = dict.fromkeys(self._phrases[:kept]), ""
+        for character in text[self._bounds[kept] :]:
+            phrase += character
+            if phrase not in known:
+                known[phrase] = None
+                phrase = ""
+        self._phrases, self._codes = list(known), codes
+
+        lengths = np.fromiter(map(len, self._phrases[kept:]), np.int64, len(known) - kept)
+        self._bounds = np.concatenate([self._bounds[: kept + 1], self._bounds[kept] + np.cumsum(lengths)])
+        added = _phrase_hashes(codes[self._bounds[kept] : self._bounds[-1]], lengths)
+        self._hashes = np.concatenate([self._hashes[:kept], added])
+        return self._phrases
+
+
+def _phrase_hashes(codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A phrase's hash is the sum of those of its characters, each taken together with its place in the phrase."""
+    starts = np.cumsum(lengths) - lengths
+    placed = (np.arange(len(codes)) - np.repeat(starts, lengths)) << 32 | codes
+    return (np.add.reduceat(mix(placed.view(np.uint64)), starts) >> np.uint64(33)).astype(np.int32)

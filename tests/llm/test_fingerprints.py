@@ -4,11 +4,15 @@ from random import Random
 
 import pytest
 
-from farelane.llm.fingerprints import DICTIONARY_CHARS, fingerprint_documents, likeness, phrases, signature
+from farelane.llm.fingerprints import DICTIONARY_CHARS, PhraseParser, fingerprint_documents, likeness, signature
 from tests.llm.corpus import ODD_TEXTS, in_order, prose, texts_frame, with_decoys
 from tests.odd_tables import frame
 
 
+def phrases(text):
+    return PhraseParser().parse(text)
+
+
 def likenesses(spark, pairs, hashes):
     table = frame(spark, [(number, *pair) for number, pair in enumerate(pairs)], "doc_id bigint, a string, b string")
     signed = table.withColumns({side: signature(side, hashes) for side in "ab"})
@@ -20,6 +24,13 @@ def test_each_phrase_is_the_shortest_new_continuation():
     assert phrases("") == []
 
 
+def test_a_resumed_parse_equals_a_fresh_one():
+    random, parser, text = Random(0), PhraseParser(), ""
+    for _ in range(2000):
+        text = text[: random.randint(0, len(text))] + "".join(random.choices("ab😀", k=random.randint(0, 30)))
+        assert parser.sign(text, 1000).tolist() == PhraseParser().sign(text, 1000).tolist()
+
+
 def test_likeness_estimates_the_jaccard_similarity_of_the_phrase_sets(spark):
     random = Random(1)
     text, other = prose(random, 600), prose(random, 600)
