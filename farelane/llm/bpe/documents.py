@@ -1,35 +1,42 @@
 """Encoding and decoding tables of documents. Neither needs a shuffle."""
 
-import hashlib
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelane.llm.batches import Ragged, per_slice, share
-from farelane.llm.bpe.decoder import StreamDecoder, rendering
+from farelane.llm.bpe.decoder import Rendering, StreamDecoder, rendering
 from farelane.llm.bpe.encoder import StreamEncoder
 from farelane.llm.bpe.vocabulary import Vocabulary
-from farelane.llm.columns import text_or_empty
+from farelane.llm.columns import text_or_empty, with_fields
 
 _CHUNK_TOKENS = 1 << 14
 _NO_TOKEN = -1
 
 
-def encode_documents(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Every row, with the tokens of its whole ``text`` added or replaced as ``token_ids``.
+def encode_documents(documents: DataFrame, vocabulary: Vocabulary, and_decode: bool = False) -> DataFrame:
+    """Every row, with the tokens of its whole ``text`` as ``token_ids`` and, packed for loaders, as ``token_bytes``.
+
+    Packed tokens are little-endian unsigned 32-bit integers. ``and_decode`` also adds what ``decode_documents``
+    would, without the memory of a second Python worker for each task. Columns of these names are replaced.
 
     No tokens are added, cut off or padded; a special token's string in the text becomes that token. A null
     or empty text has no tokens. Rows do not affect each other, so repeats stay and no rows give no rows.
     """
-    encoder = share(documents.sparkSession, StreamEncoder(vocabulary))
+    shared = share(documents.sparkSession, (StreamEncoder(vocabulary), rendering(vocabulary)))
 
     def encode(texts: pa.Array) -> pa.Array:
-        rows = [np.frombuffer(b"".join(encoder.value.encode(text)), "<i4") for text in texts.to_pylist()]
-        return Ragged.of_rows(rows, np.int32).to_lists()
+        encoder, rules = shared.value
+        rows = [np.frombuffer(b"".join(encoder.encode(text)), "<i4") for text in texts.to_pylist()]
+        tokens = Ragged.of_rows(rows, np.int32)
+        results = {"token_ids": tokens.to_lists(), "token_bytes": tokens.to_binaries()}
+        if and_decode:
+            results["decoded"] = _decode(rows, rules)
+        return pa.StructArray.from_arrays(list(results.values()), list(results))
 
-    return documents.withColumn("token_ids", per_slice(encode, "array<int>")(text_or_empty("text")))
+    fields = "token_ids array<int>, token_bytes binary" + (", decoded string" if and_decode else "")
+    return with_fields(documents, per_slice(encode, fields)(text_or_empty("text")))
 
 
 def decode_documents(documents: DataFrame, vocabulary: Vocabulary, readable: bool = False) -> DataFrame:
@@ -40,28 +47,16 @@ def decode_documents(documents: DataFrame, vocabulary: Vocabulary, readable: boo
     rules = share(documents.sparkSession, rendering(vocabulary, readable))
 
     def decode(lists: pa.Array) -> pa.Array:
-        decoder, texts = StreamDecoder(rules.value), []
-        for tokens in _rows(lists):
-            chunks = (tokens[start : start + _CHUNK_TOKENS].tolist() for start in range(0, len(tokens), _CHUNK_TOKENS))
-            texts.append("".join([*map(decoder.feed, chunks), decoder.finish()]))
-        return pa.array(texts, pa.string())
-
-    return documents.withColumn("decoded", per_slice(decode, "string")(_or_empty("token_ids")))
-
-
-def token_digest(token_ids: Column | str) -> Column:
-    """The SHA-256, in lower-case hexadecimal, of a list of ids as little-endian unsigned 32-bit integers."""
-
-    def digest(lists: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(tokens.astype("<u4")).hexdigest() for tokens in _rows(lists)], pa.string())
-
-    return per_slice(digest, "string")(_or_empty(token_ids))
-
+        tokens, bounds = lists.flatten().fill_null(_NO_TOKEN).to_numpy(), lists.offsets.to_numpy()
+        return _decode(np.split(tokens, bounds[1:-1] - bounds[0]), rules.value)
 
-def _or_empty(token_ids: Column | str) -> Column:
-    return F.coalesce(token_ids, F.array().cast("array<int>"))
+    token_ids = F.coalesce("token_ids", F.array().cast("array<int>"))
+    return documents.withColumn("decoded", per_slice(decode, "string")(token_ids))
 
 
-def _rows(lists: pa.Array) -> list[np.ndarray]:
-    bounds = lists.offsets.to_numpy()
-    return np.split(lists.flatten().fill_null(_NO_TOKEN).to_numpy(), bounds[1:-1] - bounds[0])
+def _decode(rows: list[np.ndarray], rules: Rendering) -> pa.Array:
+    decoder, texts = StreamDecoder(rules), []
+    for tokens in rows:
+        chunks = (tokens[start : start + _CHUNK_TOKENS].tolist() for start in range(0, len(tokens), _CHUNK_TOKENS))
+        texts.append("".join([*map(decoder.feed, chunks), decoder.finish()]))
+    return pa.array(texts, pa.string())

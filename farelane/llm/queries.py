@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelane.llm.bpe.documents import decode_documents, encode_documents, token_digest
+from farelane.llm.bpe.documents import encode_documents
 from farelane.llm.bpe.vocabulary import Vocabulary, tokenizer_file
 from farelane.llm.extraction.main_text import extract_main_text
 from farelane.llm.jaccard.classes import similarity_classes
@@ -41,7 +41,7 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of tokens, and digests of the tokens and of the text that they decode to."""
     vocabulary = Vocabulary(tokenizer_file(TOKENIZER))
-    coded = decode_documents(encode_documents(load_table(spark, folder, "documents"), vocabulary), vocabulary)
+    coded = encode_documents(load_table(spark, folder, "documents"), vocabulary, and_decode=True)
     return coded.select("doc_id", *round_trip_figures())
 
 
@@ -103,7 +103,7 @@ def round_trip_figures() -> list[Column]:
     """``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` of documents that were encoded and decoded."""
     return [
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        token_digest("token_ids").alias("ids_sha256"),
+        F.sha2("token_bytes", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     ]
 

@@ -98,7 +98,7 @@ def test_the_decoder_holds_back_an_unfinished_character():
 
 def test_round_trip_of_odd_and_very_long_texts(spark):
     vocabulary, texts = Vocabulary(tokenizer_file(BYTES)), [*ODD_TEXTS, prose(Random(3), 80_000, "ru"), "ab" * 20_000]
-    documents = with_decoys(texts_frame(spark, texts), "token_ids", "decoded")
+    documents = with_decoys(texts_frame(spark, texts), "token_ids", "token_bytes", "decoded")
     coded = decode_documents(encode_documents(documents, vocabulary), vocabulary)
     assert coded.columns == documents.columns
     assert in_order(coded, "decoded") == [text or "" for text in texts]
