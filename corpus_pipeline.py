@@ -8,7 +8,7 @@ shared checkpoint folder, so a lost executor never sets the pipeline back by mor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelane.llm.bpe.documents import decode_documents, encode_documents
+from farelane.llm.bpe.documents import encode_documents
 from farelane.llm.bpe.vocabulary import Vocabulary, tokenizer_file
 from farelane.llm.jaccard.classes import drop_near_duplicates
 from farelane.llm.lines import drop_repeated_lines
@@ -25,7 +25,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     A null text is scored as an empty one, repeated rows share one fate, and without labels all rows stay.
     """
     model = train_quality_model(docs, load_table(spark, sf_dir, "labels"))
-    return score_quality(_wrapped(docs), model).where(F.col("score") >= LEAST_QUALITY).select("row.*")
+    return _unwrapped(score_quality(_wrapped(docs), model).where(F.col("score") >= LEAST_QUALITY))
 
 
 def remove_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,8 +34,7 @@ def remove_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str)
     All rows stay, even those with nothing left. A null text becomes empty, and repeated rows count once.
     """
     cleaned = drop_repeated_lines(_wrapped(docs), BOILERPLATE_DOCUMENTS, keep_first=False)
-    row = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("bigint"))
-    return cleaned.select(row.alias("row")).select("row.*")
+    return _unwrapped(cleaned).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,8 +55,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's ``token_ids``, with their number and digests of them and of their decoding. A null text has none."""
-    vocabulary = Vocabulary(tokenizer_file(TOKENIZER))
-    coded = decode_documents(encode_documents(docs, vocabulary), vocabulary)
+    coded = encode_documents(docs, Vocabulary(tokenizer_file(TOKENIZER)), and_decode=True)
     return coded.select("doc_id", "lang", "source", "token_ids", *round_trip_figures())
 
 
@@ -81,5 +79,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
-    """The id and text beside the whole ``row``, where no column that an operator adds can replace one of its own."""
-    return docs.select("doc_id", "text", F.struct("*").alias("row"))
+    """The id and text beside the rest of the ``row``, where no column that an operator adds can replace any of it."""
+    return docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
+
+
+def _unwrapped(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
