@@ -4,8 +4,6 @@ import math
 from collections import defaultdict
 from random import Random
 
-import pytest
-
 from farelane.operators.similarity import candidate_pairs, similar_routes
 from farelane.operators.simplification import simplify_routes
 from farelane.plans.trips.routes import anomalous_trip_scores, similar_airport_routes, trip_route_simplification
