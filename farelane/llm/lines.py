@@ -65,6 +65,7 @@ def apply_bitmaps(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:
     # A hash join streams the texts past the small bitmaps instead of sorting them.
     judged = keyed.join(verdicts.hint("shuffle_hash"), key).withColumn(lines, F.split("text", "\n"))
     runs = F.transform(F.col(verdict)["keep_runs"], lambda run: F.slice(lines, run["start"] + 1, run["length"]))
+    # With a second use of the lines, the optimizer cannot move the splitting into the loop over runs.
     kept = F.when(F.col(verdict)["n_dropped"] == F.size(lines), "").otherwise(F.array_join(F.flatten(runs), "\n"))
     results = {"text": kept, "n_lines": F.col(verdict)["n_lines"], "n_dropped": F.col(verdict)["n_dropped"]}
     return judged.withColumns(results).drop(key, verdict, lines)
