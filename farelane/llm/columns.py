@@ -31,7 +31,8 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
 
 def document_key(*content: Column | str) -> Column:
     """A join key of ``doc_id`` and content. It is never null, and parts different documents that share an id."""
-    return F.struct(F.col("doc_id"), F.xxhash64(*content).alias("content"))
+    # This is the type that it has when read back from a table. Joining two types would cost one more shuffle.
+    return F.struct("doc_id", F.xxhash64(*content)).cast("struct<doc_id: bigint, content: bigint>")
 
 
 def unit_draw(*values: Column | str) -> Column:
