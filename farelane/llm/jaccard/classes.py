@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelane.llm.columns import spare_name, text_or_empty
+from farelane.llm.columns import WORD_PATTERN, spare_name, text_or_empty
 from farelane.llm.jaccard.components import lowest_reachable
 from farelane.llm.jaccard.groups import build_groups, find_links
 from farelane.llm.jaccard.sets import shingle_sets
@@ -46,18 +46,17 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent:
 
     Documents without words all stay, but of rows equal in id and text only one ever does.
     """
-    key = spare_name(documents, "key")
-    keepers = _keepers(documents, shingle_words, percent).select(F.struct("doc_id", "digest").alias(key))
+    key, is_leader = spare_name(documents, "key"), spare_name(documents, "is_leader")
+    leaders = _leaders(documents, shingle_words, percent).select(F.struct("*").alias(key), F.lit(True).alias(is_leader))
     keyed = documents.withColumn(key, F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), _digest()))
-    return keyed.dropDuplicates([key]).join(keepers, key, "left_semi").drop(key)
+    judged = keyed.dropDuplicates([key]).join(leaders, key, "left")
+    return judged.where(F.col(is_leader) | ~text_or_empty("text").rlike(WORD_PATTERN)).drop(key, is_leader)
 
 
 @storing_result
-def _keepers(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    rows, texts = _classify_texts(documents, shingle_words, percent, count_links=False)
-    leaders = texts.where(F.col("is_leader") & (F.col("n_shingles") > 0)).select("first_id", "digest")
-    wordless = rows.join(texts.where(F.col("n_shingles") == 0), "digest").select("doc_id", "digest")
-    return wordless.distinct().union(leaders)
+def _leaders(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    _, texts = _classify_texts(documents, shingle_words, percent, count_links=False)
+    return texts.where("is_leader").select(F.col("first_id").alias("doc_id"), "digest")
 
 
 def _digest() -> Column:
