@@ -125,6 +125,9 @@ class Features(NamedTuple):
     beside_title: bool
     beside_largest: bool
     section_against_largest: float
+    container_blocks: int
+    has_title: bool
+    outside_running_text: bool
 
 
 def block_features(blocks: list[Block]) -> np.ndarray:
@@ -139,6 +142,7 @@ def block_features(blocks: list[Block]) -> np.ndarray:
     most_words = max(containers[largest], 1)
     best_zone = max((element.zone for element in content), default=0)
     title, section = _title_and_section(content, largest, best_zone)
+    runs_in_largest = title.container is largest and largest.end - largest.start > 1
 
     shallow = [(0, 0.0), *((block.words, block.link_words / block.words) for block in blocks), (0, 0.0)]
     rows = [
@@ -159,6 +163,9 @@ def block_features(blocks: list[Block]) -> np.ndarray:
             beside_title=element.container is title.container,
             beside_largest=element.container.parent is largest.parent,
             section_against_largest=min(section.words / most_words, 1),
+            container_blocks=element.container.end - element.container.start,
+            has_title=title.tag == "h1",
+            outside_running_text=runs_in_largest and element.container is not largest,
         )
         for number, (*_, element) in enumerate(blocks)
     ]

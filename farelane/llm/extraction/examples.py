@@ -22,7 +22,7 @@ _MARKS = {
 }
 
 
-def example_pages(count: int = 1500, seed: int = 0) -> list[tuple[str, str]]:
+def example_pages(count: int = 2500, seed: int = 0) -> list[tuple[str, str]]:
     """Pairs of html and main text, the same on every call."""
     chance = random.Random(seed)
     return [_PageWriter(chance).page() for _ in range(count)]
