@@ -67,7 +67,7 @@ def join_figures(rows: DataFrame, figures: DataFrame, keys: Sequence[str], how:
 def join_stored(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", size: int | None = None
 ) -> DataFrame:
-    """Inner or left join of rows whose keys may be hot with a stored table that has few rows per key.
+    """Inner, left or anti join of rows whose keys may be hot with a stored table that has few rows per key.
 
     The table is broadcast if it fits, and if not, hot keys are salted. A caller that knows the row count,
     or whose rows hold arrays, gives the number of rows or elements as ``size``.

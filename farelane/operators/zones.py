@@ -1,4 +1,4 @@
-"""Point-in-polygon lookup of city zones.
+"""Looking up the city zone of a point, and cutting stretches at the borders of zones.
 
 A point is inside a ring when a ray to the east crosses it an odd number of times. The zones are
 indexed on a grid whose cells list only the edges that such a ray could meet, so a point costs one
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.aggregates import record
-from farelane.functions.geometry import Point, is_finite
+from farelane.functions.geometry import Point, is_finite, point, point_between
 from farelane.operators.skew import join_stored
 from farelane.storage.scratch import materialize
 
@@ -37,16 +37,36 @@ class ZoneIndex:
 
     def locate(self, rows: DataFrame, p: Point, name: str) -> DataFrame:
         """Add the lowest id of the zones that hold each row's point, or null, under the given name."""
+        return self._with_zones(rows, p).select(*rows.columns, _lowest_holding(p).alias(name))
 
-        def crosses(edge: Column) -> Column:
-            a, b = edge["a"], edge["b"]
-            crossing = a["lon"] + F.try_divide((p.lat - a["lat"]) * (b["lon"] - a["lon"]), b["lat"] - a["lat"])
-            return ((a["lat"] > p.lat) != (b["lat"] > p.lat)) & (crossing > p.lon)
+    def divide(self, rows: DataFrame, a: Point, b: Point, name: str) -> DataFrame:
+        """Cut each row's straight stretch from ``a`` to ``b`` into pieces that cross no border, one row for each.
 
-        holding = F.filter("_zones", lambda zone: F.size(F.filter(zone["edges"], crosses)) % 2 == 1)
+        A piece has its ``share`` of the stretch, and under the given name its zone as ``locate`` finds it. A stretch
+        of no length is one piece. The first cuts are at the grid's lines, after which one cell has all the edges
+        that a piece can meet, and the pieces of a row never have to be brought together.
+        """
+        whole = rows.withColumn("_piece", record(low=F.lit(0.0), high=F.lit(1.0)))
+        middle = point_between(a, b, (F.col("_piece.low") + F.col("_piece.high")) / 2)
+        lines = F.concat(self._lines_passed(a.lat, b.lat, self._lats), self._lines_passed(a.lon, b.lon, self._lons))
+        borders = F.transform(F.flatten("_zones.edges"), lambda edge: _meeting_share(a, b, edge))
+        pieces = _cut(self._with_zones(_cut(whole, lines), middle), F.coalesce(borders, F.array()))
+        return pieces.withColumns({"_lat": middle.lat, "_lon": middle.lon}).select(
+            *rows.columns,
+            _lowest_holding(point("_")).alias(name),
+            (F.col("_piece.high") - F.col("_piece.low")).alias("share"),
+        )
+
+    def _with_zones(self, rows: DataFrame, p: Point) -> DataFrame:
         placed = rows.withColumns({"_row": self._step(p.lat, self._lats), "_column": self._step(p.lon, self._lons)})
-        joined = join_stored(placed, self._cells, _CELL, "left", size=self._listed_edges)
-        return joined.select(*rows.columns, F.array_min(holding["zone_id"]).alias(name))
+        return join_stored(placed, self._cells, _CELL, "left", size=self._listed_edges)
+
+    def _lines_passed(self, start: Column, end: Column, span: tuple[float, float]) -> Column:
+        """The shares of the way from one coordinate to another at which the grid's lines lie."""
+        low, high = span
+        width = ((high - low) or 1.0) / self._side
+        steps = F.sequence(self._step(start, span), self._step(end, span))
+        return F.transform(steps, lambda step: F.try_divide(low + step * width - start, end - start))
 
     def _list_edges(self, edges: DataFrame) -> DataFrame:
         """Per cell, the zones that reach into it, each with the edges that decide for a point there."""
@@ -91,6 +111,33 @@ class ZoneIndex:
         return F.least(F.greatest(step, F.lit(-1)), F.lit(self._side))
 
 
+def _lowest_holding(p: Point) -> Column:
+    def crosses(edge: Column) -> Column:
+        a, b = edge["a"], edge["b"]
+        crossing = a["lon"] + F.try_divide((p.lat - a["lat"]) * (b["lon"] - a["lon"]), b["lat"] - a["lat"])
+        return ((a["lat"] > p.lat) != (b["lat"] > p.lat)) & (crossing > p.lon)
+
+    holding = F.filter("_zones", lambda zone: F.size(F.filter(zone["edges"], crosses)) % 2 == 1)
+    return F.array_min(holding["zone_id"])
+
+
+def _meeting_share(a: Point, b: Point, edge: Column) -> Column:
+    """Where an edge meets the line from ``a`` to ``b``, as a share of the way; null if it does not, or lies along it."""
+    north, east = b.lat - a.lat, b.lon - a.lon
+    c, d = (Point(edge[end]["lat"] - a.lat, edge[end]["lon"] - a.lon) for end in "ab")
+    # Both edges at a corner find it on the same side of the line, so no stretch slips through between them.
+    side_c, side_d = (east * corner.lat - north * corner.lon for corner in (c, d))
+    return F.when(side_c * side_d <= 0, F.try_divide(c.lon * d.lat - c.lat * d.lon, side_d - side_c))
+
+
+def _cut(rows: DataFrame, shares: Column) -> DataFrame:
+    """Split each row's ``_piece`` at those of the shares that lie inside it."""
+    low, high = F.col("_piece.low"), F.col("_piece.high")
+    inside = F.sort_array(F.array_distinct(F.filter(shares, lambda share: (share > low) & (share < high))))
+    parts = F.arrays_zip(F.concat(F.array(low), "_cuts").alias("low"), F.concat("_cuts", F.array(high)).alias("high"))
+    return rows.withColumn("_cuts", inside).withColumn("_piece", F.explode(parts)).drop("_cuts")
+
+
 def _ring_edges(zones: DataFrame) -> DataFrame:
     ring = F.col("boundary")
     proper = (F.size(ring) >= 3) & F.forall(ring, lambda c: is_finite(c["lat"]) & is_finite(c["lon"]))
