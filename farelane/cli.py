@@ -10,10 +10,13 @@ from pyspark.sql import SparkSession
 from farelane.jobs import airport_revenue
 from farelane.jobs.distance_report import check_ride_files, report_distances
 from farelane.jobs.loads import load_segment_files, load_trip_files, quarantine_segment_lines
+from farelane.jobs.open_data import MIN_TAXIS, publish_trips
+from farelane.jobs.track_table import store_tracks
 from farelane.plans.catalog import named_queries
 from farelane.rules import CHOICES, Rules
 from farelane.session import build_session
 from farelane.sources.text import BATCH_BYTES, read_lines
+from farelane.sources.trip_files import read_trips
 from farelane.storage.outputs import require_apart, write_table
 from farelane.streaming.files import DailyRevenue, DistanceHistogram, SegmentIngest
 from farelane.streaming.monitors import AirportTraffic, LatestState, SpeedAlerts
@@ -43,6 +46,18 @@ def quarantine_segments(spark: SparkSession, segments_path: str, lines_path: str
     quarantine_segment_lines(read_lines(spark, segments_path), lines_path, counts_path)
 
 
+def untangle_feed(spark: SparkSession, feed_path: str, tracks_path: str, rules: Rules) -> None:
+    """Write the steady segments of a Parquet feed with their tracks, which tell apart the cars of one id."""
+    require_apart(spark, feed_path, tracks_path)
+    store_tracks(spark.read.parquet(feed_path), tracks_path, rules)
+
+
+def release_trips(spark: SparkSession, trips_path: str, release_path: str, counts_path: str, min_taxis: int) -> None:
+    """Write trip files as open data, and the numbers of trips released and withheld."""
+    require_apart(spark, trips_path, release_path, counts_path)
+    publish_trips(read_trips(spark, trips_path), release_path, counts_path, min_taxis)
+
+
 def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None) -> None:
     """Run a named query over a folder of tables, and show its first rows or write all as Parquet."""
     query = named_queries()[name]
@@ -100,6 +115,9 @@ def build_parser() -> argparse.ArgumentParser:
     command("quarantine-segments", quarantine_segments, "segments_path", "lines_path", "counts_path")
     load = command("load-segments", load_segment_files, "folder", "table_path", "ledger_path")
     command("load-trips", load_trip_files, "folder", "table_path")
+    _add_rules(command("separate-tracks", untangle_feed, "feed_path", "tracks_path"))
+    release = command("release-trips", release_trips, "trips_path", "release_path", "counts_path")
+    release.add_argument("--min-taxis", type=int, default=MIN_TAXIS, help="fewest in a group (default: %(default)s)")
 
     query = command("query", run_query)
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")

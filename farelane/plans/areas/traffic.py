@@ -7,11 +7,14 @@ from farelane.functions.flags import at_airport, is_paid, is_steady
 from farelane.functions.geometry import point
 from farelane.functions.grid import FINE, cell
 from farelane.functions.times import MINUTE, utc_hour
+from farelane.jobs.open_data import publish_trips
 from farelane.operators.pagerank import page_rank
 from farelane.operators.paths import costs_to_goals
 from farelane.operators.quantiles import MEDIAN, exact_quantiles
 from farelane.operators.ranking import frequent_items
-from farelane.sources.tables import Tables, load_filed_trips, load_rides, load_segments
+from farelane.operators.zones import ZoneIndex
+from farelane.sources.tables import Tables, load_filed_trips, load_rides, load_segments, load_table
+from farelane.storage.scratch import scratch_folder
 
 FREE_FLOW_QUANTILE = 0.85
 CATCHMENT_SECONDS = 30 * MINUTE
@@ -69,3 +72,28 @@ def approx_frequent_flows(spark: SparkSession, tables: Tables) -> DataFrame:
     frequent = frequent_items(load_rides(spark, tables), flow, REPORTED_FLOW_SHARE)
     cells = F.split("item", " ")
     return frequent.select(cells[0], cells[1], "count", "all_rows").toDF("from_cell", "to_cell", "rides", "all_rides")
+
+
+def zone_driving_totals(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Full and empty kilometres and hours driven in each district, and under a null id outside all of them."""
+    zones = load_table(spark, tables, "city_zones")
+    steady = load_segments(spark, tables).where(is_steady())
+    pieces = ZoneIndex(zones).divide(steady, point("start_"), point("end_"), "zone_id")
+    amounts = {
+        f"{status}_{measure}": F.when(F.col("is_full") == (status == "full"), F.col(measure) * F.col("share"))
+        for measure in ("km", "hours")
+        for status in ("full", "empty")
+    }
+    every_zone = zones.select("zone_id").union(spark.range(1).select(F.lit(None)))
+    return (
+        pieces.withColumns(amounts)
+        .unionByName(every_zone, allowMissingColumns=True)
+        .groupBy("zone_id")
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in amounts))
+    )
+
+
+def trip_open_data_release(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Paid trips from cell to cell as published: by day, month or year, whichever first covers five taxis."""
+    output = scratch_folder(spark, "open-data")
+    return publish_trips(load_filed_trips(spark, tables), f"{output}/release", f"{output}/counts")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from farelane.functions.flags import is_steady
 from farelane.functions.geometry import Point, flat_km, point, same_point
 from farelane.functions.times import HOUR, MINUTE, period_start, seconds_between, utc_date
+from farelane.jobs.track_table import store_tracks
 from farelane.operators.ordered import fold_earlier, greatest_of, time_order, track_order, with_previous
 from farelane.operators.quantiles import MEDIAN, exact_quantiles
 from farelane.operators.segments import is_usable, measure_segments
@@ -95,6 +96,12 @@ def shared_taxi_ids(spark: SparkSession, tables: Tables) -> DataFrame:
     return taxis.where(F.col("conflict_minutes") > 0)
 
 
+def shared_id_track_separation(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Each steady segment's track, a chain of moves that one car could have driven, from the stored table."""
+    tracks = store_tracks(load_table(spark, tables, "gps_segments"), scratch_folder(spark, "tracks"))
+    return tracks.select("segment_id", "taxi_id", "track_id")
+
+
 def gps_spike_repair(spark: SparkSession, tables: Tables) -> DataFrame:
     """The stored segments after the two impossible ones around each wild fix have been merged."""
     repaired = write_table(repair_spikes(load_segments(spark, tables)), scratch_folder(spark, "repaired"))

@@ -1,9 +1,10 @@
 """Slow, obvious versions of the algorithms that SQL cannot state."""
 
 import math
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Hashable, Iterable, Mapping, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from typing import NamedTuple
 
 import numpy as np
@@ -75,6 +76,34 @@ def linked_trips(segments: Iterable[Sequence]) -> list[Trip]:
     return trips
 
 
+def greedy_matching(pairs: Iterable[tuple]) -> dict[int, int]:
+    """The partner of each first node, for pairs that end in their two nodes and take their turn in ascending order."""
+    partners, used = {}, set()
+    for *_, a, b in sorted(pairs):
+        if a not in partners and b not in used:
+            partners[a] = b
+            used.add(b)
+    return partners
+
+
+def tracks(segments: Sequence[tuple]) -> list[tuple[int, int, int]]:
+    """The id, taxi and track of steady segments given as id, taxi, start time and point, end time and point."""
+    names = {segment[1:]: segment[0] for segment in sorted(segments, reverse=True)}
+    moves, pairs = sorted(names), []
+    starts = [move[:2] for move in moves]
+    for move in moves:
+        taxi_id, _, _, end_ts, end = move
+        latest = end_ts + timedelta(seconds=600)
+        for other in moves[bisect_left(starts, (taxi_id, end_ts)) : bisect_right(starts, (taxi_id, latest))]:
+            seconds, way = (other[1] - end_ts).total_seconds(), km(end, other[2])
+            if way / (seconds / 3600) <= 200 if seconds else way == 0:
+                pairs.append((seconds, round(way, 6), names[move], names[other]))
+    before, track_of = {b: a for a, b in greedy_matching(pairs).items()}, {}
+    for name in map(names.get, moves):
+        track_of[name] = track_of[before[name]] if name in before else name
+    return [(*segment[:2], track_of[names[segment[1:]]]) for segment in segments]
+
+
 def douglas_peucker(route: Sequence[Spot], tolerance: float, low: int, high: int) -> set[int]:
     """The numbers of the kept points from ``low`` to ``high``."""
 

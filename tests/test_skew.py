@@ -24,6 +24,8 @@ from tests.odd_tables import AIRPORT, Move, at, feed_frame, feed_rows, frame, wr
         ("feed_arrival_delay", 20),
         ("endpoint_components", 100),
         ("nearest_empty_taxi", 4),
+        ("trip_open_data_release", 2),
+        ("zone_driving_totals", 20),
     ],
 )
 def test_crowded_groups_give_the_same_result(spark, odd_dir, limit_groups, name, limit):

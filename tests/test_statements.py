@@ -23,6 +23,8 @@ QUERIES_BY_TABLES = {
         "distance_quantiles",
         "status_rule_revenue",
         "stream_speed_alerts",
+        "trip_open_data_release",
+        "zone_driving_totals",
     ],
 }
 

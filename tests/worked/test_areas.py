@@ -100,3 +100,29 @@ def test_trip_detours(spark):
             (8, 4, STEP_KM, 4 * STEP_KM, 1, 4 * STEP_KM, False),
         ],
     )
+
+
+def test_zone_driving_totals(spark):
+    def ring(*corners):
+        return [(north(steps)[0], north(0)[1] + east / 100) for steps, east in corners]
+
+    # The road runs through both arms of zone 2, and zone 1 covers half of the northern one.
+    horseshoe = ring((1, -1), (1, 2), (5, 2), (5, -1), (3, -1), (3, 1), (2, 1), (2, -1))
+    rings = {1: ring((4, -1), (6, -1), (6, 1), (4, 1)), 2: horseshoe, 3: ring((0, 5), (1, 5), (1, 6)), 4: None}
+    zones = table(spark, "city_zones", [(zone_id, None, corners) for zone_id, corners in rings.items()])
+    moves = [
+        Move(1, 0, north(0), 480, north(8)),
+        *[Move(2, 0, north(5.5), 120, north(3.5), "M", "E")] * 2,
+        Move(3, 0, north(1.5), 180, north(1.5), "E", "E"),
+        Move(4, 0, north(0), 60, north(8)),
+    ]
+    assert_same_rows(
+        traffic.zone_driving_totals(spark, feed(spark, *moves) | zones),
+        [
+            (1, 2 * STEP_KM, 3 * STEP_KM, 2 / 60, 3 / 60),
+            (2, 2 * STEP_KM, STEP_KM, 2 / 60, 4 / 60),
+            (3, 0.0, 0.0, 0.0, 0.0),
+            (4, 0.0, 0.0, 0.0, 0.0),
+            (None, 4 * STEP_KM, 0.0, 4 / 60, 0.0),
+        ],
+    )
