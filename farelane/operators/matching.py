@@ -2,16 +2,19 @@
 
 A pair that ranks first for both of its ends is taken whatever happens elsewhere (Preis, "Linear time
 1/2-approximation algorithm for maximum weighted matching in general graphs", 1999). A large graph loses all
-such pairs and their rivals at once, round after round, until a task can go through what is left of it.
+such pairs and their rivals at once, pass after pass, until a task can go through what is left of it. Where all
+nodes want the same partners there are few such pairs, so each pass also settles a task's worth of the best ones.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelane.operators.skew import split_crowded
+from farelane.operators.skew import counting_share, split_crowded
+from farelane.session import max_group_rows
 from farelane.storage.scratch import materialize, materialize_all, supersede
 
 _LINK = ["graph", "a", "b"]
@@ -24,11 +27,24 @@ def greedy_matching(pairs: DataFrame, costs: Sequence[str]) -> DataFrame:
     bigints that name nodes of two separate sides, and ``graph`` is a bigint that all pairs of a node share.
     """
     order = [*costs, "a", "b"]
-    return materialize_all(pairs.sparkSession, _rounds(pairs.select("graph", *order), order))
+    return materialize_all(pairs.sparkSession, _passes(pairs.select("graph", *order), order))
 
 
-def _rounds(pairs: DataFrame, order: list[str]) -> Iterator[DataFrame]:
-    def take_in_turn(graph: pa.Table) -> pa.Table:
+def _passes(pairs: DataFrame, order: list[str]) -> Iterator[DataFrame]:
+    pairs = materialize(pairs)
+    while True:
+        fitting, crowded = split_crowded(pairs, ["graph"])
+        yield _take_in_turn(fitting, order)
+        if crowded is None:
+            return
+        mutual = _first_choices(crowded, "a", order).intersect(_first_choices(crowded, "b", order))
+        certain = materialize(mutual.union(_take_in_turn(_leading(crowded, order), order)).distinct())
+        yield certain
+        pairs = supersede(crowded.join(certain, "a", "left_anti").join(certain, "b", "left_anti"), pairs, certain)
+
+
+def _take_in_turn(pairs: DataFrame, order: list[str]) -> DataFrame:
+    def take(graph: pa.Table) -> pa.Table:
         ranked = graph.sort_by([(name, "ascending") for name in order]).select(_LINK)
         used_a, used_b, taken = set(), set(), []
         for row, (a, b) in enumerate(zip(ranked["a"].to_numpy().tolist(), ranked["b"].to_numpy().tolist())):
@@ -38,16 +54,16 @@ def _rounds(pairs: DataFrame, order: list[str]) -> Iterator[DataFrame]:
                 taken.append(row)
         return ranked.take(taken)
 
-    pairs = materialize(pairs)
-    while True:
-        fitting, crowded = split_crowded(pairs, ["graph"])
-        yield fitting.groupBy("graph").applyInArrow(take_in_turn, "graph bigint, a bigint, b bigint")
-        if crowded is None:
-            return
-        certain = materialize(_first_choices(crowded, "a", order).intersect(_first_choices(crowded, "b", order)))
-        yield certain
-        pairs = supersede(crowded.join(certain, "a", "left_anti").join(certain, "b", "left_anti"), pairs, certain)
+    return pairs.groupBy("graph").applyInArrow(take, "graph bigint, a bigint, b bigint")
 
 
 def _first_choices(pairs: DataFrame, side: str, order: list[str]) -> DataFrame:
     return pairs.groupBy(side).agg(F.min(F.struct(*order, "graph")).alias("pair")).select("pair.*").select(*_LINK)
+
+
+def _leading(pairs: DataFrame, order: list[str]) -> DataFrame:
+    """The pairs whose turn comes first, about half as many as a task may hold. The sample only places the cut."""
+    limit, rank = max_group_rows(pairs.sparkSession), F.struct(*order)
+    share = counting_share(limit)
+    sampled = pairs.sample(share, seed=0).orderBy(*order).limit(math.ceil(share * limit / 2))
+    return pairs.where(rank <= sampled.select(F.max(rank)).scalar())

@@ -122,7 +122,7 @@ def _lowest_holding(p: Point) -> Column:
 
 
 def _meeting_share(a: Point, b: Point, edge: Column) -> Column:
-    """Where an edge meets the line from ``a`` to ``b``, as a share of the way; null if it does not, or lies along it."""
+    """Where an edge meets the line from ``a`` to ``b``, as a share of the way; null if not in a single point."""
     north, east = b.lat - a.lat, b.lon - a.lon
     c, d = (Point(edge[end]["lat"] - a.lat, edge[end]["lon"] - a.lon) for end in "ab")
     # Both edges at a corner find it on the same side of the line, so no stretch slips through between them.
