@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.llm.columns import WORD_PATTERN, spare_name, text_or_empty
-from farelane.llm.jaccard.components import lowest_reachable
+from farelane.llm.jaccard.components import join_spread, lowest_reachable
 from farelane.llm.jaccard.groups import build_groups, find_links
 from farelane.llm.jaccard.sets import shingle_sets
 from farelane.llm.jaccard.stars import find_stars
@@ -32,7 +32,7 @@ def similarity_classes(
     """
     rows, texts = _classify_texts(documents, shingle_words, percent, count_links)
     has_words = F.col("n_shingles") > 0
-    classes = rows.join(texts, "digest").select(
+    classes = join_spread(rows, texts, "digest").select(
         "doc_id",
         "n_shingles",
         F.when(has_words, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
@@ -79,7 +79,7 @@ def _classify_texts(
     claims = sets.select("node", F.struct(F.isnull("first_id").alias("no_id"), "first_id", "digest").alias("claim"))
     linked = materialize(lowest_reachable(links).join(degrees, "node").join(claims, "node"))
     leaders = materialize(linked.groupBy("component").agg(F.min("claim").alias("leader")))
-    texts = sets.join(linked.join(leaders, "component"), "node", "left").select(
+    texts = sets.join(join_spread(linked, leaders, "component"), "node", "left").select(
         "digest",
         "first_id",
         "n_shingles",

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelane.operators.skew import salted_join
+from farelane.session import max_group_rows
 from farelane.storage.scratch import materialize, release, supersede
 
 
@@ -15,13 +17,19 @@ def lowest_reachable(links: DataFrame) -> DataFrame:
     links = links.select("node", "root").where(F.col("node") != F.col("root"))
     offers = links.select(F.explode(F.array("node", "root")).alias("node"), F.least("node", "root").alias("offer"))
     followed = materialize(offers.groupBy("node").agg(F.min("offer").alias("component")))
-    for end in ("node", "root"):
-        links = links.join(followed.toDF(end, "component"), end).drop(end).withColumnRenamed("component", end)
+    # One root can stand for a whole family, while a node has only one row for each group that it meets.
+    rooted = join_spread(links, followed.toDF("root", "leader"), "root")
+    links = rooted.join(followed, "node").select("component", "leader").toDF("node", "root")
     remaining = materialize(links.where(F.col("node") != F.col("root")).distinct())
     if remaining.isEmpty():
         release(remaining)
         return followed
     above = lowest_reachable(remaining)
-    onward = followed.join(above.toDF("component", "lowest"), "component", "left")
+    onward = join_spread(followed, above.toDF("component", "lowest"), "component", "left")
     labels = onward.select("node", F.coalesce("lowest", "component").alias("component"))
     return supersede(labels, followed, remaining, above)
+
+
+def join_spread(members: DataFrame, groups: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join stored members with the one row of their group, spreading a huge group over many tasks."""
+    return salted_join(members, groups, [key], how, max_group_rows(members.sparkSession), F.spark_partition_id())

@@ -55,6 +55,15 @@ def test_a_long_chain_is_one_class_of_which_the_lowest_id_stays(spark):
     assert in_order(drop_near_duplicates(documents), "doc_id") == [5]
 
 
+def test_crowded_copies_and_classes_are_split_without_changing_the_result(spark, limit_groups):
+    limit_groups(4)
+    chain = [numbers(8 * link, 8 * link + 100) for link in range(12)]
+    near_copies = [f"{numbers(0, 99)} x{ending}" for ending in range(20)]
+    documents = texts_frame(spark, [*chain, *near_copies, *["the same"] * 20, "alone"]).repartition(3)
+    expected = [(doc_id, 96, 0) for doc_id in range(32)] + [(doc_id, 1, 32) for doc_id in range(32, 52)]
+    assert_same_rows(similarity_classes(documents), [*expected, (52, 1, 52)])
+
+
 def test_very_long_texts_are_compared_whole(spark):
     texts = [numbers(0, 300_000), numbers(9, 300_009), numbers(0, 200_000) + " " + numbers(500_000, 600_000)]
     expected = [(0, 299_996, 0), (1, 299_996, 0), (2, 299_996, 2)]
