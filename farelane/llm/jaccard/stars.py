@@ -26,12 +26,14 @@ def find_stars(members: DataFrame, percent: int) -> DataFrame | None:
     centres = materialize(members.join(crowded, "node"))
     merged = lowest_reachable(materialize(find_links(materialize(build_groups(centres)), percent)))
     named = centres.join(merged, "node", "left").withColumn("star", F.coalesce("component", "node"))
-    hubs = materialize(named.select("family", F.struct("star", "n_shingles", "shared").alias("centre")))
+    hubs = materialize(named.select("family", F.struct("node", "star", "n_shingles", "shared").alias("centre")))
 
     (shingles,) = centres.agg(F.sum("n_shingles")).first()
     compared = join_stored(members, hubs, ["family"], size=shingles).withColumn("overlap", _overlap())
     union = F.col("n_shingles") + F.col("centre.n_shingles") - F.col("overlap")
-    return materialize(compared.where(100 * F.col("overlap") >= percent * union).select("node", "centre.star"))
+    # The overlap leaves out unique shingles, so by it alone a centre could miss the star that bears its name.
+    is_in_star = (F.col("node") == F.col("centre.node")) | (100 * F.col("overlap") >= percent * union)
+    return materialize(compared.where(is_in_star).select("node", "centre.star"))
 
 
 def _overlap() -> Column:

@@ -101,5 +101,16 @@ def test_the_groups_of_a_huge_family_of_near_copies_are_not_all_paired(spark, mo
     assert sum(pair_counts) < 2000
 
 
+def test_a_centre_with_a_unique_tail_keeps_its_link_to_another_centre(spark, monkeypatch):
+    monkeypatch.setattr(groups, "GROUP_SHINGLES", 50)
+    # Of a text's 100 shingles, the next text has 86, the one after it 4 others, and 10 are unique.
+    # Hashes decide whether the first two are of different families, so there are many such triples.
+    bounds = [(0, 103), (0, 89), (96, 150)]
+    texts = [numbers(1000 * triple + start, 1000 * triple + stop) for triple in range(200) for start, stop in bounds]
+    documents, expected = texts_frame(spark, texts), [doc_id - (doc_id % 3 == 1) for doc_id in range(len(texts))]
+    assert in_order(similarity_classes(documents, shingle_words=4, percent=85), "component_id") == expected
+    assert in_order(drop_near_duplicates(documents, shingle_words=4, percent=85), "doc_id") == sorted(set(expected))
+
+
 def test_the_sample_equals_sql(spark, sample_dir):
     assert_same_rows(near_duplicate_classes(spark, sample_dir), ask_corpus(sample_dir, NEAR_DUPLICATE_CLASSES_SQL))
