@@ -4,6 +4,7 @@ Every search takes time in proportion to the text, also on long runs of digits o
 """
 
 import re
+from collections import deque
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -56,19 +57,23 @@ def certain_spans(text: str) -> list[Span]:
     return spans
 
 
-def proposed_spans(text: str) -> Iterator[Span]:
-    """Everything that loosely resembles personal data. Most numbers are proposed in several overlapping ways."""
+def proposed_spans(text: str) -> Iterator[tuple[Span, re.Match]]:
+    """Everything that loosely resembles personal data, each with the whole run of text in which it was found.
+
+    Along a run of space-separated numbers, every window of up to ``_MOST_PARTS`` parts is tried.
+    """
     if _HAS_AT.search(text):
-        yield from (Span("email", *found.span()) for found in _LOOSE_EMAIL.finditer(text))
+        yield from ((Span("email", *run.span()), run) for run in _LOOSE_EMAIL.finditer(text))
     if ":" in text:
-        yield from (Span("ip", *found.span()) for found in _COLON_GROUPS.finditer(text) if digits_of(found.group()))
+        yield from ((Span("ip", *run.span()), run) for run in _COLON_GROUPS.finditer(text) if digits_of(run.group()))
     for run in _NUMBER_RUN.finditer(text):
-        parts = [part.span() for part in _RUN_PART.finditer(text, *run.span())]
-        leading = [(run.start(), end) for _, end in parts[:_MOST_PARTS]]
-        trailing = [(start, run.end()) for start, _ in parts[-_MOST_PARTS:]]
-        for start, end in dict.fromkeys([*leading, *trailing, *parts]):
-            digits = len(digits_of(text[start:end]))
-            yield from (Span(kind, start, end) for kind, lengths in _DIGITS.items() if digits in lengths)
+        starts = deque(maxlen=_MOST_PARTS)
+        for part in _RUN_PART.finditer(text, *run.span()):
+            starts.append(part.start())
+            end = part.end()
+            for start in starts:
+                digits = len(digits_of(text[start:end]))
+                yield from ((Span(kind, start, end), run) for kind, lengths in _DIGITS.items() if digits in lengths)
 
 
 def digits_of(text: str) -> str:

@@ -31,6 +31,7 @@ _HARMLESS = [
     "978-#-##-######-#", "978##########", "1#########", "1############", "HH:HH:HH:HH:HH:HH", "# # # # # # # #",
     "## ## ## ## ## ## ##", "### ### ### ### ###", "N####-####", "$N######", "N######.## €", "H" * 40, "W#########W",
     "W@2x.png", "W@#.##.#", "W @W.W", "N @ #.##", "W[#::N]", "N##.N##.9##.###", "N######", "N#######",
+    *(" ".join([cell] * count) for cell in ("##", "19##", "20##", "####") for count in (11, 16)),
 ]
 
 
@@ -41,7 +42,9 @@ def example_texts(count: int = 6000, seed: int = 0) -> list[tuple[str, list[Span
 
 
 def _example(chance: random.Random) -> tuple[str, list[Span]]:
-    case = chance.choices(["telling", "plain", "checked", "harmless"], [7, 5, 1, 7])[0]
+    case = chance.choices(["telling", "plain", "checked", "harmless", "listed"], [7, 5, 1, 7, 3])[0]
+    if case == "listed":
+        return _list_example(chance)
     announced = chance.choices(["own", "none", "other"], [2, 3, 1])[0]
     tail = chance.choice(["", "", ".", ",", "!", ")"])
     if case == "telling":
@@ -52,9 +55,7 @@ def _example(chance: random.Random) -> tuple[str, list[Span]]:
         value = _fill(chance, chance.choice(_PLAIN[kind]))
         is_personal = announced == "own" or is_card(value)
     elif case == "checked":
-        kind, value, is_personal, form = "card", "", True, chance.choice(_CHECKED)
-        while not is_card(value):
-            value = _fill(chance, form)
+        kind, value, is_personal = "card", _valid_card(chance, chance.choice(_CHECKED)), True
         tail = _fill(chance, chance.choice(["", " 0N/2#", " ###", " N###########"]))
     else:
         kind, value, is_personal = None, _fill(chance, chance.choice(_HARMLESS)), False
@@ -67,6 +68,29 @@ def _example(chance: random.Random) -> tuple[str, list[Span]]:
     return text, [Span(kind, len(lead), len(lead) + len(value))] if is_personal else []
 
 
+def _list_example(chance: random.Random) -> tuple[str, list[Span]]:
+    """Cards or phone numbers that only a space parts from each other, and from other numbers around them."""
+    kind, is_announced = chance.choice(["card", "phone"]), chance.choice([True, False])
+    other, most = chance.choice(["N", "N#", "N##", "N####"]), chance.choice([0, 0, 4])
+    # A plain phone number has no check digit, so it takes a cue and a run of its own to tell where it begins.
+    plain = _PLAIN[kind] if kind == "card" or (is_announced and not most) else []
+    forms = chance.choice([[chance.choice(_TELLING[kind] + plain)]] * 3 + [_TELLING[kind]])
+    text, spans = _fill(chance, "W " * chance.randint(0, 6)), []
+    text += f"{chance.choice(CUE_WORDS[kind])}: " * is_announced + _fill(chance, f"{other} " * chance.randint(0, most))
+    for form in chance.choices(forms, k=chance.randint(1, 6)):
+        value = _valid_card(chance, form) if kind == "card" else _fill(chance, form)
+        spans.append(Span(kind, len(text), len(text) + len(value)))
+        text += f"{value} "
+    return text + _fill(chance, f"{other} " * chance.randint(0, most) + "W " * chance.randint(0, 6)), spans
+
+
+def _valid_card(chance: random.Random, form: str) -> str:
+    value = ""
+    while not is_card(value):
+        value = _fill(chance, form)
+    return value
+
+
 def _fill(chance: random.Random, form: str) -> str:
     alphabets = {"#": string.digits, "N": "23456789", "H": "0123456789abcdef", "W": string.ascii_lowercase}
     signs = "".join(sign * chance.randint(3, 8) if sign == "W" else sign for sign in form)

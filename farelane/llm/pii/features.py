@@ -21,16 +21,25 @@ OTHER_CUE_WORDS = (
 
 _CUES = {word: kind for kind, words in CUE_WORDS.items() for word in words} | dict.fromkeys(OTHER_CUE_WORDS, "other")
 _WORD, _GROUP = re.compile(r"[^\W_]+"), re.compile(r"[0-9]+")
+_SHAPE = str.maketrans("123456789", "0" * 9)
+_RUN_BEFORE, _RUN_AFTER = re.compile(r"[0-9]\)? \Z"), re.compile(r" \(?[0-9]")
 _DATE = re.compile(r"\b(?:(?:19|20)\d\d[./-][01]?\d[./-][0-3]?\d|[0-3]?\d[./-][0-3]?\d[./-](?:19|20)\d\d)\b")
 _YEARS = re.compile(r"\(?(?:1\d|20)\d\d(?:\D+(?:1\d|20)\d\d)+")
 _MAIL_DOMAIN = re.compile(r".*\W(?!png$|jpe?g$|gif$|svg$|js$|css$)[^\W\d]{2,}", re.IGNORECASE | re.DOTALL)
 
 
-def span_features(text: str, span: Span) -> list[float]:
-    """Numbers that describe one span. Only ``_CONTEXT_CHARS`` on either side are read."""
+def span_features(text: str, span: Span, run: re.Match) -> list[float]:
+    """Numbers that describe one span. Only ``_CONTEXT_CHARS`` on either side, and before its run, are read."""
     value = text[span.start : span.end]
-    before, after = text[max(span.start - _CONTEXT_CHARS, 0) : span.start], text[span.end : span.end + _CONTEXT_CHARS]
-    return [*_format_features(span.kind, value), *_context_features(span.kind, before, after)]
+    before, lead = (text[max(start - _CONTEXT_CHARS, 0) : start] for start in (span.start, run.start()))
+    after = text[span.end : span.end + _CONTEXT_CHARS]
+    return [
+        *_format_features(span.kind, value),
+        *_context_features(span.kind, lead, before, after),
+        *_list_features(span.kind, value, before, after),
+        # Whether items as long as this one would fill the run up to its start, and up to its end.
+        *(rest % (len(value) + 1) == 0 for rest in (span.start - run.start(), run.end() - span.end)),
+    ]
 
 
 def _format_features(kind: str, value: str) -> list[float]:
@@ -64,8 +73,8 @@ def _is_well_formed(kind: str, value: str) -> bool:
     return kind == "card" and is_card(value)
 
 
-def _context_features(kind: str, before: str, after: str) -> list[float]:
-    cues = [_CUES.get(word) for word in reversed(_WORD.findall(before.lower()))]
+def _context_features(kind: str, lead: str, before: str, after: str) -> list[float]:
+    cues = [_CUES.get(word) for word in reversed(_WORD.findall(lead.lower()))]
     own, other = (cues.index(cue) if cue in cues else _CONTEXT_CHARS for cue in (kind, "other"))
     return [
         own,
@@ -75,3 +84,19 @@ def _context_features(kind: str, before: str, after: str) -> list[float]:
         before[-1:] == "#" or any(sign in before[-2:] + after[:2] for sign in "$€£"),
         any(character.isdigit() for character in before[-3:] + after[:3]),
     ]
+
+
+def _list_features(kind: str, value: str, before: str, after: str) -> list[float]:
+    """What tells an item of a list from a window across two items: each side ends the run or has a like item."""
+    sides = [
+        (_RUN_BEFORE.search(before[-3:]), before[-len(value) - 1 : -1]),
+        (_RUN_AFTER.match(after), after[1 : len(value) + 1]),
+    ]
+    neighbours = [neighbour for goes_on, neighbour in sides if goes_on]
+    alike = [neighbour for neighbour in neighbours if neighbour.translate(_SHAPE) == value.translate(_SHAPE)]
+    return [
+        *(goes_on is not None for goes_on, _ in sides),
+        len(neighbours) - len(alike),
+        len(neighbours) - sum(neighbour[0] == value[0] for neighbour in alike),
+        len(neighbours) - sum(_is_well_formed(kind, neighbour) for neighbour in alike),
+    ]

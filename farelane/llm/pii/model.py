@@ -57,8 +57,8 @@ def _fit(texts: list[LabelledText], precision: float) -> PiiModel:
 
 
 def _candidates(texts: list[LabelledText]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    proposals = [(text, span, span in truth) for text, truth in texts for span in proposed_spans(text)]
-    rows = [(span_features(text, span), is_personal, span.kind) for text, span, is_personal in proposals]
+    proposals = [(text, span, run, span in truth) for text, truth in texts for span, run in proposed_spans(text)]
+    rows = [(span_features(text, span, run), is_personal, span.kind) for text, span, run, is_personal in proposals]
     if not rows:
         raise ValueError("the labelled texts hold too few numbers and addresses to learn from")
     features, labels, kinds = zip(*rows)

@@ -52,10 +52,10 @@ def redact_personal_data(documents: DataFrame, model: PiiModel | None = None) ->
 
 
 def _accepted_spans(texts: dict[int, str], model: PiiModel) -> Iterator[tuple[int, Span, float]]:
-    proposals = ((row, span) for row, text in texts.items() for span in proposed_spans(text))
+    proposals = ((row, span, run) for row, text in texts.items() for span, run in proposed_spans(text))
     while some := list(islice(proposals, _SPANS_AT_ONCE)):
-        chances = model.chances(np.array([span_features(texts[row], span) for row, span in some], float))
-        for (row, span), chance in zip(some, chances.tolist()):
+        chances = model.chances(np.array([span_features(texts[row], span, run) for row, span, run in some], float))
+        for (row, span, _), chance in zip(some, chances.tolist()):
             if chance >= model.thresholds[span.kind]:
                 yield row, span, chance
 

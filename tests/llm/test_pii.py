@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from farelane.llm.pii.candidates import KINDS, certain_spans
+from farelane.llm.pii.candidates import KINDS, certain_spans, proposed_spans
 from farelane.llm.pii.examples import example_texts
 from farelane.llm.pii.model import default_pii_model, train_pii_model
 from farelane.llm.pii.redaction import redact_personal_data
@@ -65,6 +65,25 @@ def test_format_and_context_decide(spark, model):
     assert redacted(spark, [*cases, *clean], model) == [*cases.values(), *clean]
 
 
+def test_numbers_are_proposed_anywhere_in_a_long_run():
+    # The numbers are made up for the test.
+    padding = "12 " * 1000
+    for kind, number in [("card", "4012 8888 8888 1881"), ("phone", "0033 1 99 00 12 34")]:
+        assert (kind, len(padding), len(padding + number)) in dict(proposed_spans(f"{padding}{number} {padding}"))
+
+
+def test_every_card_and_phone_of_a_spaced_list_is_redacted(spark, model):
+    # The numbers are made up for the test.
+    cards = ["4111 1111 1111 1111", "4012 8888 8888 1881", "5555 5555 5555 4444", "6011 0009 9013 9424"]
+    lists = [("[CARD]", cards[:3]), ("[CARD]", cards * 25)]
+    for form in ("(415) 555-01{}", "020 7946 00{}", "01 99 71 12 {}"):
+        lists.append(("[PHONE]", [form.format(ending) for ending in range(10, 40)]))
+    cases = {" ".join(numbers): " ".join([tag] * len(numbers)) for tag, numbers in lists}
+    cases[f"1 2 3 4 5 6 7 {cards[1]} 1 2 3 4 5 6 7"] = "1 2 3 4 5 6 7 [CARD] 1 2 3 4 5 6 7"
+    clean = [" ".join(map(str, numbers)) for numbers in (range(1, 200), range(1900, 2030))]
+    assert redacted(spark, [*cases, *clean], model) == [*cases.values(), *clean]
+
+
 def test_certain_spans_stay_even_where_they_overlap(spark, model):
     (row,) = redact_personal_data(texts_frame(spark, ["jo@10.0.0.1 x"]), model).collect()
     assert [tuple(span) for span in row.spans] == [("email", 0, 11, 1, True), ("ip", 3, 11, 1, True)]
