@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from farelane.llm.bpe.documents import encode_documents
 from farelane.llm.bpe.vocabulary import Vocabulary, tokenizer_file
+from farelane.llm.codes.quantizer import encode_vectors, train_codebooks
+from farelane.llm.columns import text_or_empty
 from farelane.llm.extraction.main_text import extract_main_text
 from farelane.llm.jaccard.classes import similarity_classes
 from farelane.llm.language import identify_languages, train_language_model
@@ -21,8 +23,15 @@ from farelane.llm.pii.candidates import KINDS
 from farelane.llm.pii.redaction import redact_personal_data
 from farelane.llm.quality import score_quality, train_quality_model
 from farelane.llm.tables import load_table
+from farelane.llm.token_counts import count_tokens, load_counter
+from farelane.llm.vectors import is_finite_vector, of_width, on_grid
+from farelane.llm.whitening.embeddings import fit_whitening, identity_error, whiten
+from farelane.operators.skew import join_figures
+from farelane.storage.scratch import materialize, scratch_folder
 
 TOKENIZER = "word_bpe_49k.json"
+COUNTING_TOKENIZER = "byte_bpe_50k.json"
+TOKEN_LIMIT = 512
 LEAST_QUALITY = 0.3
 BOILERPLATE_DOCUMENTS = 10
 
@@ -94,6 +103,58 @@ def source_mix_usage(spark: SparkSession, folder: str) -> DataFrame:
     return mix_sources(load_table(spark, folder, "documents"), rotating_weights).usage()
 
 
+def whitened_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every finite vector, in steps of 1/64 and a million steps from zero, along each of the 32 leading components.
+
+    ``n`` is the number of fitted vectors. ``deviation`` is the exact squared distance from their mean in steps of
+    1/n, or null beyond 64 bits. Directions without variance are no components and give no rows. A vector of an unusual
+    length, or too large for the grid, is not fitted; its rows have a null ``deviation`` and ``whitened``.
+    """
+    vectors = _finite_embeddings(spark, folder).withColumn("embedding", on_grid("embedding", 64, 1_000_000))
+    model = fit_whitening(vectors, components=32)
+    deviation = _deviation(vectors, of_width("embedding", model.width), model.moments.count)
+    rows = materialize(whiten(vectors, model).select("vec_id", deviation.alias("deviation"), "whitened"))
+    shares = F.lit(model.explained.tolist()).cast("array<double>")
+    return rows.select("*", F.posexplode(shares).alias("place", "explained")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.moments.count).cast("bigint").alias("n"),
+        "deviation",
+        F.get("whitened", "place").alias("whitened"),
+        "explained",
+        F.lit(identity_error(rows, model)).alias("identity_error"),
+    )
+
+
+def document_token_counts(spark: SparkSession, folder: str, cache: str | None = None) -> DataFrame:
+    """Every document's bytes and tokens, and whether it has over 512. Without a ``cache`` folder, a new one is used."""
+    n_bytes = F.octet_length(text_or_empty("text")).cast("bigint").alias("n_bytes")
+    documents = load_table(spark, folder, "documents").select("doc_id", "text", n_bytes)
+    counter = load_counter(tokenizer_file(COUNTING_TOKENIZER))
+    counted = count_tokens(documents, counter, cache or scratch_folder(spark, "token-counts"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every finite vector's code of 16 parts with 64 entries each, its error, and the error of all under its label.
+
+    Null labels count as one. ``label_error`` is null if one of its errors is, or if it exceeds 64 bits.
+    """
+    vectors = _finite_embeddings(spark, folder)
+    codebooks = train_codebooks(vectors, parts=16, entries=64, rounds=2, scale=256)
+    # Inside a struct a null label equals another.
+    label = F.struct("label").alias("label")
+    coded = materialize(encode_vectors(vectors, codebooks).select("vec_id", label, "code", "error"))
+    total = F.when(F.count("error") == F.count("*"), F.try_sum("error")).alias("label_error")
+    return join_figures(coded, coded.groupBy("label").agg(total), ["label"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256()).alias("codebooks_sha256"),
+    )
+
+
 def rotating_weights(sources: Sequence[str | None]) -> list[int]:
     """The weights 1, 2, 3, 1, 2, 3 and so on."""
     return [1 + number % 3 for number in range(len(sources))]
@@ -113,6 +174,19 @@ def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
+def _finite_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    return load_table(spark, folder, "embeddings").where(is_finite_vector("embedding"))
+
+
+def _deviation(vectors: DataFrame, vector: Column, count: int) -> Column:
+    """The sum of the squares of ``count`` times a vector minus the sum of all vectors."""
+    cells = vectors.select(F.posexplode(vector).alias("dimension", "value"))
+    sums = cells.groupBy("dimension").agg(F.sum(F.col("value").cast("decimal(38, 0)")).try_cast("bigint")).collect()
+    totals = F.lit([total for _, total in sorted(sums)]).cast("array<bigint>")
+    gaps = F.zip_with(vector, totals, lambda value, total: F.try_subtract(F.try_multiply(value, F.lit(count)), total))
+    return F.aggregate(gaps, F.lit(0).cast("bigint"), lambda so_far, gap: F.try_add(so_far, F.try_multiply(gap, gap)))
+
+
 def _count_of(spans: Column, kind: str) -> Column:
     return F.size(F.filter(spans, lambda span: span["kind"] == kind)).cast("bigint")
 

@@ -1,5 +1,6 @@
 """Small corpora for tests. All their prose is made up from random syllables."""
 
+import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 from random import Random
@@ -18,6 +19,7 @@ SYLLABLES = {
     "ru": "ст но ов ра ен то ый ка ли ж".split(),
 }
 ODD_TEXTS = [None, "", " ", "\n\n", "a", "İΣ ß ǅ é é", "中文 😀\x00\x1c\xa0x", "\t\r\x0b\x0c", "12 ... !?"]
+BROKEN_VECTORS = [None, [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
 
 
 def prose(random: Random, words: int, lang: str = "en") -> str:
@@ -32,6 +34,10 @@ def rows_frame(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]
     return frame(spark, list(rows), "doc_id bigint, text string")
 
 
+def vectors_frame(spark: SparkSession, rows: Iterable[tuple[int | None, Sequence[float | None] | None]]) -> DataFrame:
+    return frame(spark, list(rows), "vec_id bigint, embedding array<double>")
+
+
 def with_decoys(rows: DataFrame, *names: str) -> DataFrame:
     """Add columns of the given names, and one whose name needs quoting, each holding its own name."""
     return rows.withColumns({name: F.lit(name) for name in (*names, "odd.name")})

@@ -97,6 +97,9 @@ def empty_folder(spark, tmp_path_factory):
         queries.boilerplate_lines,
         queries.near_duplicate_classes,
         queries.source_mix_usage,
+        queries.whitened_components,
+        queries.document_token_counts,
+        queries.embedding_codes,
         run,
     ],
 )
