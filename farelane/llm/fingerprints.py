@@ -5,7 +5,9 @@ dictionary. The smallest hashes of the phrase set are its signature, and two sig
 Jaccard similarity of the sets (Raff and Nicholas, "Lempel-Ziv Jaccard Distance", 2017).
 """
 
-from collections.abc import Sequence
+from array import array
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -13,25 +15,44 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.llm.batches import Ragged, per_slice
-from farelane.llm.columns import text_or_empty
+from farelane.llm.columns import spare_name, text_or_empty
 from farelane.llm.hashing import mix, sorted_distinct
 
 SIGNATURE_HASHES = 128
 
-# As in a compressor, the dictionary starts afresh after so many characters, which bounds its memory.
-DICTIONARY_CHARS = 1 << 22
+# The phrases of a text up to this length are kept as strings, which is fastest. Those of a longer one are kept in
+# a trie, which takes a fifth of the memory. Either way a text has one dictionary, and the same signature.
+STRING_DICTIONARY_CHARS = 1 << 21
+
+_PHRASES_AT_ONCE = 1 << 15
+_CODE_POINT_BITS = 21
 
 
 def fingerprint_documents(documents: DataFrame, hashes: int = SIGNATURE_HASHES) -> DataFrame:
     """Every row, with the ``signature`` of its whole text and that as a ``fingerprint`` string.
 
-    Equal texts have equal fingerprints, and a null or empty text has the empty one. Rows do not affect
-    each other, so repeats stay and no rows give no rows. Columns of these two names are replaced.
+    Equal texts have equal fingerprints, a null or empty text has the empty one, and a very long text is parsed to
+    its end with one dictionary. Rows do not affect each other, so repeats stay and no rows give no rows. Columns
+    of these two names are replaced.
     """
     signed = documents.withColumn("signature", signature("text", hashes))
     return signed.withColumn("fingerprint", as_fingerprint(F.col("signature")))
 
 
+def compare_texts(rows: DataFrame, others: Sequence[str], hashes: int = SIGNATURE_HASHES) -> DataFrame:
+    """Every row, with the ``fingerprint`` of its ``text`` and its likeness to the texts in other columns.
+
+    Each of those adds ``<name>_fingerprint`` and ``near_<name>``. Odd rows fare as in ``fingerprint_documents``.
+    """
+    held = spare_name(rows, "signatures")
+    own = F.col(held)[0]
+    added = {"fingerprint": as_fingerprint(own)}
+    for number, name in enumerate(others, start=1):
+        other = F.col(held)[number]
+        added |= {f"{name}_fingerprint": as_fingerprint(other), f"near_{name}": likeness(own, other, hashes)}
+    return rows.withColumn(held, signatures(["text", *others], hashes)).withColumns(added).drop(held)
+
+
 def signature(text: Column | str, hashes: int = SIGNATURE_HASHES) -> Column:
     """The smallest 31-bit hashes of a text's phrases in ascending order; all, if it has fewer phrases."""
     return signatures([text], hashes)[0]
@@ -79,15 +100,14 @@ class PhraseParser:
 
     def sign(self, text: str, hashes: int) -> np.ndarray:
         """The signature of a whole text."""
-        smallest = np.empty(0, np.int32)
-        for start in range(0, len(text), DICTIONARY_CHARS):
-            self.parse(text[start : start + DICTIONARY_CHARS])
-            smallest = sorted_distinct(np.concatenate([smallest, self._hashes]))[:hashes].copy()
-        return smallest
+        if len(text) > STRING_DICTIONARY_CHARS:
+            return _sign_through_trie(text, hashes)
+        self.parse(text)
+        return sorted_distinct(self._hashes)[:hashes].copy()
 
     def parse(self, text: str) -> list[str]:
         """The dictionary that a text builds, in the order in which its phrases follow each other."""
-        codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
+        codes = _code_points(text)
         agreeing = np.append(codes[: len(self._codes)] == self._codes[: len(codes)], False).argmin()
         kept = int(np.searchsorted(self._bounds, agreeing, "right")) - 1
 
@@ -106,6 +126,60 @@ class PhraseParser:
         return self._phrases
 
 
+class PhraseTrie:
+    """A dictionary of about 20 bytes a phrase, however long the phrase is.
+
+    Phrases are numbered from 1. Each is stored as one key, made of the number of the phrase that it extends and of
+    its last character. A hash table with linear probing holds the numbers; keys are compared, so none is mistaken.
+    """
+
+    def __init__(self) -> None:
+        self._keys, self._slots = array("q", [-1]), array("I", [0])
+
+    @property
+    def nbytes(self) -> int:
+        """The memory in use."""
+        return sum(len(values) * values.itemsize for values in (self._keys, self._slots))
+
+    def parse(self, text: str) -> Iterator[int]:
+        """Add the phrases of a text, and yield where each ends."""
+        keys, phrase = self._keys, 0
+        for end, code in enumerate(map(ord, text), start=1):
+            key = phrase << _CODE_POINT_BITS | code
+            slot = self._slot_of(key)
+            if not (phrase := self._slots[slot]):
+                self._slots[slot] = len(keys)
+                keys.append(key)
+                if 2 * len(keys) > len(self._slots):
+                    self._grow()
+                yield end
+
+    def _slot_of(self, key: int) -> int:
+        """The slot that holds a key's phrase, or else the free one in which it belongs."""
+        keys, slots = self._keys, self._slots
+        slot = (key * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF) * len(slots) >> 64
+        while slots[slot] and keys[slots[slot]] != key:
+            slot -= 1
+        return slot
+
+    def _grow(self) -> None:
+        self._slots = array("I", [0]) * (4 * len(self._keys))
+        for phrase in range(1, len(self._keys)):
+            self._slots[self._slot_of(self._keys[phrase])] = phrase
+
+
+def _sign_through_trie(text: str, hashes: int) -> np.ndarray:
+    smallest, start, phrase_ends = np.empty(0, np.int32), 0, PhraseTrie().parse(text)
+    while ends := list(islice(phrase_ends, _PHRASES_AT_ONCE)):
+        added = _phrase_hashes(_code_points(text[start : ends[-1]]), np.diff(ends, prepend=start))
+        smallest, start = sorted_distinct(np.concatenate([smallest, added]))[:hashes].copy(), ends[-1]
+    return smallest
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
 def _phrase_hashes(codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A phrase's hash is the sum of those of its characters, each taken together with its place in the phrase."""
     starts = np.cumsum(lengths) - lengths

@@ -6,6 +6,7 @@ vectors, a language is the bundle of its texts, and the language at the smallest
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,8 @@ UNDETERMINED = "und"
 DIMENSIONS = 2048
 
 _TRIGRAMS_AT_ONCE = 512
+# A trigram is named by one number, whose three digits to this base are its letters' code points.
+_CODE_POINTS = 0x110000
 
 
 class LanguageModel(NamedTuple):
@@ -54,8 +57,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Every row, with the ``lang_pred`` of its whole ``text`` and the cosine to it as ``score`` (0 to 1).
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model has learned
-    no language. A tie goes to the first name. Rows do not affect each other, so repeats stay and no rows
-    give no rows. Columns of these two names are replaced.
+    no language. A tie goes to the first name. A very long text is judged exactly as a short one is. Rows do
+    not affect each other, so repeats stay and no rows give no rows. Columns of these two names are replaced.
     """
     shared = share(documents.sparkSession, model)
 
@@ -90,20 +93,25 @@ def _bundle_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 
 def _bundle(texts: pa.Array, members: np.ndarray) -> np.ndarray:
     """One bundle for each row of ``members``, which marks the texts that go into it."""
-    bundles = np.zeros((len(members), DIMENSIONS))
-    for part in text_parts(texts):
-        alphabet, trigrams, counts = _count_trigrams(code_points(part))
-        # The root keeps a few frequent words from drowning the rest. Whole weights keep every sum exact.
-        weights = members.astype(np.float32) @ np.rint(np.sqrt(counts, dtype=np.float32))
-        letters = _letter_vectors(alphabet)
-        rotated = [np.roll(letters, turns, axis=1) for turns in (2, 1, 0)]
-        for start in range(0, len(trigrams), _TRIGRAMS_AT_ONCE):
-            some = slice(start, start + _TRIGRAMS_AT_ONCE)
-            first, second, third = (vectors[codes] for vectors, codes in zip(rotated, trigrams[some].T))
-            is_negative = np.unpackbits(first ^ second ^ third, axis=1)
-            bundles -= 2 * (weights[:, some] @ is_negative.astype(np.float32))
-        bundles += weights.sum(axis=1, keepdims=True)
-    return bundles
+    trigrams, counts = reduce(_add_counts, (_count_trigrams(code_points(part)) for part in text_parts(texts)))
+    # The root keeps a few frequent words from drowning the rest. Whole weights keep every sum exact.
+    weights = members.astype(np.float32) @ np.rint(np.sqrt(counts, dtype=np.float32))
+    alphabet, indexes = np.unique(np.unravel_index(trigrams, [_CODE_POINTS] * 3), return_inverse=True)
+    letters, spellings = _letter_vectors(alphabet), indexes.reshape(3, len(trigrams))
+    rotated = [np.roll(letters, turns, axis=1) for turns in (2, 1, 0)]
+    negatives = np.zeros((len(members), DIMENSIONS))
+    for start in range(0, len(trigrams), _TRIGRAMS_AT_ONCE):
+        some = slice(start, start + _TRIGRAMS_AT_ONCE)
+        first, second, third = (vectors[codes] for vectors, codes in zip(rotated, spellings[:, some]))
+        negatives += weights[:, some] @ np.unpackbits(first ^ second ^ third, axis=1).astype(np.float32)
+    return weights.sum(axis=1, keepdims=True, dtype=float) - 2 * negatives
+
+
+def _add_counts(*parts: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The trigrams and counts of one long text, from those of its parts. No trigram spans a cut between words."""
+    trigrams, counts = map(np.hstack, zip(*parts))
+    distinct, places = np.unique(trigrams, return_inverse=True)
+    return distinct, np.bincount(places, counts[0], len(distinct))[None]
 
 
 def _letter_vectors(alphabet: np.ndarray) -> np.ndarray:
@@ -112,26 +120,23 @@ def _letter_vectors(alphabet: np.ndarray) -> np.ndarray:
     return mix((alphabet[:, None] * words + np.arange(words)).astype(np.uint64)).astype("<u8").view(np.uint8)
 
 
-def _count_trigrams(texts: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The lower-case letters in use, the trigrams as rows of indexes into those, and their counts per text.
+def _count_trigrams(texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
+    """The trigrams in use, in lower case, and their counts per text.
 
     Every letter is the middle of one trigram. Letter 0 stands for anything else, and for the ends of a text.
     """
     in_use = np.flatnonzero(np.bincount(texts.values, minlength=1))
-    folded = [ord(character.lower()[0]) if character.isalpha() else 0 for character in map(chr, in_use)]
-    alphabet, indexes = np.unique([0, *folded], return_inverse=True)
-    index_of = np.zeros(in_use.max(initial=0) + 1, np.int64)
-    index_of[in_use] = indexes[1:]
+    folded = np.zeros(in_use.max(initial=0) + 1, np.int64)
+    folded[in_use] = [ord(character.lower()[0]) if character.isalpha() else 0 for character in map(chr, in_use)]
 
-    middle = index_of[texts.values]
+    middle = folded[texts.values]
     before, after = np.concatenate([[0], middle]), np.concatenate([middle, [0]])
     before[texts.bounds] = after[texts.bounds] = 0
-    size, is_letter = len(alphabet), middle > 0
-    coded = pa.array(((before[:-1] * size + middle) * size + after[1:])[is_letter]).dictionary_encode()
-    trigrams = np.column_stack(np.unravel_index(coded.dictionary.to_numpy(), (size, size, size)))
-    shape = (len(texts.bounds) - 1, len(trigrams))
+    is_letter = middle > 0
+    coded = pa.array(((before[:-1] * _CODE_POINTS + middle) * _CODE_POINTS + after[1:])[is_letter]).dictionary_encode()
+    shape = (len(texts.bounds) - 1, len(coded.dictionary))
     cells = texts.owners()[is_letter] * shape[1] + coded.indices.to_numpy()
-    return alphabet, trigrams, np.bincount(cells, minlength=shape[0] * shape[1]).reshape(shape)
+    return coded.dictionary.to_numpy(), np.bincount(cells, minlength=shape[0] * shape[1]).reshape(shape)
 
 
 def _unit_rows(vectors: np.ndarray) -> np.ndarray:

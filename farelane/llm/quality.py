@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelane.llm.batches import code_points, per_slice, share, text_parts
+from farelane.llm.batches import Ragged, code_points, per_slice, share, text_parts
 from farelane.llm.columns import text_or_empty, unit_draw
 from farelane.llm.hashing import mix, word_hashes
 from farelane.llm.sampling import bounded_sample
@@ -76,7 +76,8 @@ def train_quality_model(
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """Every row, with the chance that its whole ``text`` has label 1 added or replaced as ``score``.
 
-    A null text scores as the empty one. Equal texts score the same, repeats stay, and no rows give no rows.
+    A null text scores as the empty one, and every feature of a very long one counts. Equal texts score the
+    same, repeats stay, and no rows give no rows.
     """
     # The softmax of an average needs only each vector's pull towards label 1, which is all that tasks get.
     pulls = model.vectors @ (model.output[1] - model.output[0])
@@ -111,30 +112,40 @@ def _labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int, max
 
 def _features(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """For each kind of feature: how often it counts, its buckets, and where those of each text start and end."""
-    for part in text_parts(texts):
-        words, bounds = word_hashes(part)
-        yield _WORD_COUNT, (words >> np.uint64(64 - BUCKET_BITS)).astype(np.intp), *_gram_ranges(bounds, 1)
+    for (words, bounds), carried in _overlapping(map(word_hashes, text_parts(texts)), 1):
         # Hashing the difference gives all stutters one bucket, so what is learned holds for unseen words too.
-        pairs = mix(words[1:] - words[:-1])
-        yield _WORD_COUNT, (pairs >> np.uint64(64 - BUCKET_BITS)).astype(np.intp), *_gram_ranges(bounds, 2)
+        for length, grams in enumerate([words, mix(words[1:] - words[:-1])], start=1):
+            buckets = (grams >> np.uint64(64 - BUCKET_BITS)).astype(np.intp)
+            yield _WORD_COUNT, buckets, *_gram_ranges(bounds, length, carried)
 
-        characters, bounds = code_points(part)
+    for (characters, bounds), carried in _overlapping(map(code_points, text_parts(texts)), max(CHARACTER_GRAMS) - 1):
         grams = np.ones(len(characters) + 1, np.uint32)
         for length in range(1, max(CHARACTER_GRAMS) + 1):
             grams = (grams[:-1] ^ characters[length - 1 :]) * np.uint32(0x9E3779B1)
             if length in CHARACTER_GRAMS:
-                yield 1, (grams >> np.uint32(32 - BUCKET_BITS)).astype(np.intp), *_gram_ranges(bounds, length)
+                yield 1, (grams >> np.uint32(32 - BUCKET_BITS)).astype(np.intp), *_gram_ranges(bounds, length, carried)
 
 
-def _gram_ranges(bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where the n-grams that lie wholly inside each text start and end."""
+def _overlapping(parts: Iterator[Ragged], overlap: int) -> Iterator[tuple[Ragged, int]]:
+    """Each part of a long text behind the last values of those before it, and how many were carried over."""
+    values = next(parts)
+    yield values, 0
+    for part in parts:
+        carried = values.values[-overlap:]
+        values = Ragged.of_rows([np.concatenate([carried, part.values])], carried.dtype)
+        yield values, len(carried)
+
+
+def _gram_ranges(bounds: np.ndarray, length: int, carried: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the n-grams start and end that lie wholly inside each text, but not among the values carried over."""
     ends = np.maximum(bounds[1:] - length + 1, 0)
-    return np.minimum(bounds[:-1], ends), ends
+    return np.minimum(np.maximum(bounds[:-1], carried - length + 1), ends), ends
 
 
 def _shares(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of a single text, and the share that each has in its average."""
-    kinds = [(_PRIOR_COUNT, [_PRIOR_BUCKET]), *(kind[:2] for kind in _features(text))]
+    kinds = [(times, buckets[start:end]) for times, buckets, (start,), (end,) in _features(text)]
+    kinds.append((_PRIOR_COUNT, [_PRIOR_BUCKET]))
     buckets, places = np.unique(np.concatenate([found for _, found in kinds]), return_inverse=True)
     counts = np.bincount(places, np.concatenate([np.full(len(found), times) for times, found in kinds]))
     return buckets.astype(np.int32), (counts / counts.sum()).astype(np.float32)

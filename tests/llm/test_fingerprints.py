@@ -4,15 +4,21 @@ from random import Random
 
 import pytest
 
-from farelane.llm.fingerprints import DICTIONARY_CHARS, PhraseParser, fingerprint_documents, likeness, signature
+from farelane.llm import fingerprints
+from farelane.llm.fingerprints import (
+    PhraseParser,
+    PhraseTrie,
+    compare_texts,
+    fingerprint_documents,
+    likeness,
+    signature,
+)
+from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, in_order, prose, texts_frame, with_decoys
+from tests.llm.plain import phrases
 from tests.odd_tables import frame
 
 
-def phrases(text):
-    return PhraseParser().parse(text)
-
-
 def likenesses(spark, pairs, hashes):
     table = frame(spark, [(number, *pair) for number, pair in enumerate(pairs)], "doc_id bigint, a string, b string")
     signed = table.withColumns({side: signature(side, hashes) for side in "ab"})
@@ -20,8 +26,32 @@ def likenesses(spark, pairs, hashes):
 
 
 def test_each_phrase_is_the_shortest_new_continuation():
-    assert phrases("abababab") == ["a", "b", "ab", "aba"]
-    assert phrases("") == []
+    assert PhraseParser().parse("abababab") == phrases("abababab") == ["a", "b", "ab", "aba"]
+    assert PhraseParser().parse("") == []
+
+
+@pytest.mark.parametrize("string_chars", [0, 10**6])
+def test_fingerprints_and_likenesses_equal_a_plain_parse_with_either_dictionary(spark, monkeypatch, string_chars):
+    monkeypatch.setattr(fingerprints, "STRING_DICTIONARY_CHARS", string_chars)
+    monkeypatch.setattr(fingerprints, "_PHRASES_AT_ONCE", 50)
+    random = Random(3)
+    texts = [*ODD_TEXTS, "\U0010ffff\x00" * 50, *(prose(random, words) for words in (5, 40, 40, 900, 3000))]
+    rows = [(number, *pair) for number, pair in enumerate(zip(texts, texts[1:]))]
+    table = with_decoys(frame(spark, rows, "doc_id bigint, text string, other string"), "signatures", "near_other")
+    expected = [(plain.fingerprint(a), plain.fingerprint(b), plain.likeness(a, b), "signatures") for _, a, b in rows]
+    compared = compare_texts(table, ["other"])
+    assert in_order(compared, "fingerprint", "other_fingerprint", "near_other", "signatures") == expected
+
+
+def test_five_million_characters_are_parsed_with_one_dictionary():
+    text = prose(Random(4), 20_000) * 40
+    assert len(text) > 5_000_000
+    assert PhraseParser().sign(text, 128).tolist() == plain.signature(text)
+
+
+def test_the_trie_takes_at_most_24_bytes_a_phrase():
+    trie = PhraseTrie()
+    assert all(trie.nbytes <= 24 * known for known, _ in enumerate(trie.parse(prose(Random(5), 5000)), start=2))
 
 
 def test_a_resumed_parse_equals_a_fresh_one():
@@ -45,7 +75,7 @@ def test_likeness_of_empty_texts(spark):
 
 
 def test_the_end_of_a_very_long_text_counts(spark):
-    beginning = "a" * DICTIONARY_CHARS
+    beginning = "a" * (1 << 22)
     (near,) = likenesses(spark, [(beginning, beginning + prose(Random(2), 5000))], hashes=128)
     assert 0.1 < near < 0.6
 

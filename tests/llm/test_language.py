@@ -6,9 +6,12 @@ from random import Random
 import numpy as np
 import pytest
 
+from farelane.llm import batches
 from farelane.llm.language import identify_languages, train_language_model
 from farelane.llm.queries import document_languages
-from tests.llm.corpus import SYLLABLES, ask_corpus, in_order, prose, texts_frame, with_decoys
+from tests.comparing import assert_same_rows
+from tests.llm import plain
+from tests.llm.corpus import ODD_TEXTS, SYLLABLES, ask_corpus, in_order, prose, texts_frame, with_decoys, write_corpus
 from tests.odd_tables import frame
 
 KNOWN = "text string, lang string"
@@ -56,6 +59,20 @@ def test_all_of_a_very_long_text_counts(spark, model):
     assert lang == "de"
 
 
+@pytest.mark.parametrize("slice_bytes", [7, 300, 1 << 30])
+def test_the_query_equals_a_plain_version_however_texts_are_cut(spark, tmp_path, monkeypatch, slice_bytes):
+    monkeypatch.setattr(batches, "SLICE_BYTES", slice_bytes)
+    random = Random(4)
+    rows = [(prose(random, 25, lang), lang) for lang in list(SYLLABLES) * 4] + [(text, "en") for text in ODD_TEXTS]
+    rows += [(f"{prose(random, 500, 'de')} {prose(random, 450, 'en')}", None), ("1 2 3 4 5 6 7 8 9 ab 1 2 3 4", "fr")]
+    documents = [(doc_id, *row, None, None) for doc_id, row in enumerate(rows)]
+    is_held_out = [zlib.crc32(str(doc_id).encode()) % 3 == 1 for doc_id in range(len(rows))]
+    taught = [row for row, held_out in zip(rows, is_held_out) if not held_out]
+    found = plain.languages(taught, [text for text, _ in rows])
+    expected = [(doc_id, is_held_out[doc_id], *verdict) for doc_id, verdict in enumerate(found)]
+    assert_same_rows(document_languages(spark, write_corpus(spark, tmp_path, documents=documents)), expected)
+
+
 def test_texts_without_letters_are_undetermined(spark, model):
     assert identified(spark, [None, "", " \n", "12 ... !? 😀"], model) == [("und", 0)] * 4
 

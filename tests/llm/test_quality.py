@@ -6,8 +6,10 @@ from random import Random
 import numpy as np
 import pytest
 
+from farelane.llm import batches
 from farelane.llm.quality import score_quality, train_quality_model
 from farelane.llm.queries import quality_scores
+from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, ask_corpus, in_order, prose, texts_frame, with_decoys, write_corpus
 from tests.odd_tables import frame
 
@@ -45,6 +47,23 @@ def test_all_of_a_very_long_text_counts(spark, model):
     assert scores[0] > 0.9 > 0.1 > scores[1]
 
 
+def test_the_query_equals_a_plain_average_and_softmax_however_texts_are_cut(spark, tmp_path, monkeypatch):
+    texts, labels = labelled_texts(12, seed=5)
+    texts += [*ODD_TEXTS, "a b c d   e\n\n\n f", texts[0] + texts[1]]
+    documents = [(doc_id, text, None, None, None) for doc_id, text in enumerate(texts)]
+    folder = write_corpus(spark, tmp_path, documents=documents, labels=list(enumerate(labels)))
+    whole = in_order(quality_scores(spark, folder), "held_out", "score", "predicted")
+
+    taught = [(doc_id, label) for doc_id, label in enumerate(labels) if zlib.crc32(str(doc_id).encode()) % 5]
+    model = train_quality_model(texts_frame(spark, texts), frame(spark, taught, LABELS))
+    scores = [plain.quality_score(text, *model) for text in texts]
+    assert [score for _, score, _ in whole] == pytest.approx(scores, abs=1e-4)
+    assert [predicted for *_, predicted in whole] == [score >= 0.3 for score in scores]
+
+    monkeypatch.setattr(batches, "SLICE_BYTES", 1)
+    assert in_order(quality_scores(spark, folder), "held_out", "score", "predicted") == whole
+
+
 def test_odd_rows(spark, model):
     documents = with_decoys(texts_frame(spark, ODD_TEXTS * 2), "score", "quality")
     scores = in_order(score_quality(documents, model), "score")
