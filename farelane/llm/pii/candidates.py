@@ -30,16 +30,16 @@ _CARD = re.compile(r"[0-9]+(?:[ -][0-9]+)*")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 _AT, _DOT = r" ?@ ?| ?[\[({<]at[\])}>] ?", r"\.| ?[\[({<]dot[\])}>] ?"
-_LOOSE_EMAIL = re.compile(rf"(?<![\w.%+-])[\w.%+-]{{1,64}}(?:{_AT})[\w-]+(?:(?:{_DOT})[\w-]+)+", re.IGNORECASE)
+_LOOSE_EMAIL = re.compile(rf"(?<![\w.%+-])[\w.%+-]+(?:{_AT})[\w-]+(?:(?:{_DOT})[\w-]+)+", re.IGNORECASE)
 _HAS_AT = re.compile(r"[@\[({<]")
 _COLON_GROUPS = re.compile(r"(?<![\w:])[0-9A-Fa-f]{0,4}(?::[0-9A-Fa-f]{0,4}){2,7}(?![\w:])")
 _NUMBER_RUN = re.compile(r"\(?\+?[0-9]+(?:(?:[ ./-]| ?\(|\)[ -]?)[0-9]+)*")
 _RUN_PART = re.compile(r"[^ ]+")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 
-# How many digits a number of each kind can have, and into how many parts spaces cut it at most.
+# How many digits a number of each kind can have.
 _DIGITS = {"card": range(13, 20), "phone": range(7, 16)}
-_MOST_PARTS = 6
+_MOST_DIGITS = max(lengths[-1] for lengths in _DIGITS.values())
 
 
 def certain_spans(text: str) -> list[Span]:
@@ -60,20 +60,22 @@ def certain_spans(text: str) -> list[Span]:
 def proposed_spans(text: str) -> Iterator[tuple[Span, re.Match]]:
     """Everything that loosely resembles personal data, each with the whole run of text in which it was found.
 
-    Along a run of space-separated numbers, every window of up to ``_MOST_PARTS`` parts is tried.
+    Along a run of space-separated numbers, every window that has the digits for a kind is tried, in however many parts.
     """
     if _HAS_AT.search(text):
         yield from ((Span("email", *run.span()), run) for run in _LOOSE_EMAIL.finditer(text))
     if ":" in text:
         yield from ((Span("ip", *run.span()), run) for run in _COLON_GROUPS.finditer(text) if digits_of(run.group()))
     for run in _NUMBER_RUN.finditer(text):
-        starts = deque(maxlen=_MOST_PARTS)
+        starts, digits = deque(), 0
         for part in _RUN_PART.finditer(text, *run.span()):
-            starts.append(part.start())
-            end = part.end()
-            for start in starts:
-                digits = len(digits_of(text[start:end]))
-                yield from ((Span(kind, start, end), run) for kind, lengths in _DIGITS.items() if digits in lengths)
+            starts.append((part.start(), digits))
+            digits += len(digits_of(part.group()))
+            while starts and digits - starts[0][1] > _MOST_DIGITS:
+                starts.popleft()
+            for start, earlier in starts:
+                kinds = (kind for kind, lengths in _DIGITS.items() if digits - earlier in lengths)
+                yield from ((Span(kind, start, part.end()), run) for kind in kinds)
 
 
 def digits_of(text: str) -> str:

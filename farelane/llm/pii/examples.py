@@ -24,6 +24,11 @@ _PLAIN = {
 }
 # Formats of card numbers that are told by their check digit.
 _CHECKED = ["N###############", "4### #### #### ####", "5###.####.####.####"]
+# The digits of numbers that people group as they like. These too need a word to announce them.
+_UNGROUPED = {
+    "card": ["4###############", "5###############", "N###############", "37#############"],
+    "phone": ["N#######", "N########", "0N########", "0N#########", "00N#N########", "00N#N#########"],
+}
 # Dates, times, amounts, versions, codes, lists and file names, which are never personal data.
 _HARMLESS = [
     "20##-0N-1#", "1#.0N.19##", "0N/2#/20##", "20##-1#-2# 1#:3#:4#", "1#:2#:3#", "19##-20##", "19## 19## 20##",
@@ -42,10 +47,10 @@ def example_texts(count: int = 6000, seed: int = 0) -> list[tuple[str, list[Span
 
 
 def _example(chance: random.Random) -> tuple[str, list[Span]]:
-    case = chance.choices(["telling", "plain", "checked", "harmless", "listed"], [7, 5, 1, 7, 3])[0]
+    case = chance.choices(["telling", "plain", "checked", "harmless", "listed", "regrouped"], [7, 5, 1, 7, 3, 3])[0]
     if case == "listed":
         return _list_example(chance)
-    announced = chance.choices(["own", "none", "other"], [2, 3, 1])[0]
+    announced = chance.choices(["own", "none", "other"], [8 if case == "regrouped" else 2, 3, 1])[0]
     tail = chance.choice(["", "", ".", ",", "!", ")"])
     if case == "telling":
         kind = chance.choice(["email", "ip", "card", "phone", "phone", "phone"])
@@ -57,6 +62,13 @@ def _example(chance: random.Random) -> tuple[str, list[Span]]:
     elif case == "checked":
         kind, value, is_personal = "card", _valid_card(chance, chance.choice(_CHECKED)), True
         tail = _fill(chance, chance.choice(["", " 0N/2#", " ###", " N###########"]))
+    elif case == "regrouped":
+        kind = chance.choice(list(_UNGROUPED))
+        form = chance.choice(_UNGROUPED[kind])
+        value = _regrouped(chance, _valid_card(chance, form) if kind == "card" else _fill(chance, form))
+        is_personal = announced == "own"
+        if kind == "card":
+            tail = _fill(chance, chance.choice([tail, " 1# 2#", " 0N 2# ###", " ###"]))
     else:
         kind, value, is_personal = None, _fill(chance, chance.choice(_HARMLESS)), False
 
@@ -84,6 +96,15 @@ def _list_example(chance: random.Random) -> tuple[str, list[Span]]:
     return text + _fill(chance, f"{other} " * chance.randint(0, most) + "W " * chance.randint(0, 6)), spans
 
 
+def _regrouped(chance: random.Random, digits: str) -> str:
+    sizes, groups = chance.choice([[1], [2], [2], [3], [1, 2, 2], [2, 3, 4]]), []
+    while digits:
+        size = chance.choice(sizes)
+        groups.append(digits[:size])
+        digits = digits[size:]
+    return " ".join(groups)
+
+
 def _valid_card(chance: random.Random, form: str) -> str:
     value = ""
     while not is_card(value):

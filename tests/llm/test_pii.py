@@ -3,6 +3,7 @@
 import hashlib
 import re
 from random import Random
+from statistics import mean
 
 import pytest
 
@@ -84,6 +85,62 @@ def test_every_card_and_phone_of_a_spaced_list_is_redacted(spark, model):
     assert redacted(spark, [*cases, *clean], model) == [*cases.values(), *clean]
 
 
+def test_numbers_in_many_parts_and_long_addresses_are_redacted(spark, model):
+    cases = {
+        "phone: 00 33 1 99 00 12 34": "phone: [PHONE]",
+        "card 41 11 11 11 11 11 11 11 12 25": "card [CARD] 12 25",
+        "call 0 2 0 7 9 4 6 0 0 1 8 today": "call [PHONE] today",
+        f"to {'jo.' * 100}e [at] example [dot] org": "to [EMAIL]",
+    }
+    assert redacted(spark, cases, model) == list(cases.values())
+
+
+def test_every_window_with_enough_digits_is_proposed():
+    random = Random(3)
+    for _ in range(50):
+        text = " ".join("7" * random.choice([1, 1, 1, 2, 4, 25]) for _ in range(40))
+        parts = [part.span() for part in re.finditer("7+", text)]
+        windows = [(start, end, text[start:end].count("7")) for start, _ in parts for _, end in parts]
+        expected = {("card", *window) for *window, digits in windows if 13 <= digits <= 19}
+        expected |= {("phone", *window) for *window, digits in windows if 7 <= digits <= 15}
+        assert set(dict(proposed_spans(text))) == expected
+
+
+def test_formats_and_sentences_that_no_labelled_text_has(spark, model):
+    def filled(sentences):
+        texts = [re.sub("#", lambda _: str(random.randrange(10)), sentence) for sentence in sentences * 20]
+        return zip(texts, redacted(spark, texts, model))
+
+    random = Random(4)
+    personal = [
+        "You can call the desk on 011-44-20-7946-0### after noon.",
+        "Her mobile is 07700 9## ### these days.",
+        "Tel. (02) 5550 ####, weekdays only.",
+        "Reach me at (212)555-01## tonight.",
+        "Telefon 089 / 99998 - ### bitte.",
+        "Mi teléfono es 9# ### ## ## por la tarde.",
+        "Fax 03-5555-01## for a copy.",
+        "The visa ending there was 4### #### #### #### ### in full.",
+        "Charge the card 3056 ###### #### instead.",
+        "Write to jo##<at>example<dot>org about it.",
+    ]
+    harmless = [
+        "The scores were 1#-2#, 2#-1# and 1#-1# that night.",
+        "It weighs 12 ### ### tonnes in all.",
+        "See pages 12##-13## of the second volume.",
+        "The patent is EP 2 ### ### B1 as granted.",
+        "It lies at 48.85#### 2.29#### on the map.",
+        "Kernel 5.15.0-10##.1# fixed it.",
+        "The paper is at 10.1000/18####.2#### online.",
+        "The law 2016/6## applied from 25/05/2018 on.",
+        "Trains leave at 06.1# 07.2# 08.3# daily.",
+        "The parcel 1Z 999 AA1 01 #### #### arrived.",
+    ]
+    recall = mean(not re.search("[0-9]", result) for _, result in filled(personal))
+    left_alone = mean(text == result for text, result in filled(harmless))
+    assert recall >= 0.8 and left_alone >= 0.9
+
+
 def test_certain_spans_stay_even_where_they_overlap(spark, model):
     (row,) = redact_personal_data(texts_frame(spark, ["jo@10.0.0.1 x"]), model).collect()
     assert [tuple(span) for span in row.spans] == [("email", 0, 11, 1, True), ("ip", 3, 11, 1, True)]
