@@ -1,17 +1,23 @@
 """Classes of documents that links of high Jaccard similarity connect, and removing all but one of each."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.llm.columns import WORD_PATTERN, spare_name, text_or_empty
 from farelane.llm.jaccard.components import join_spread, lowest_reachable
+from farelane.llm.jaccard.forms import split_forms
 from farelane.llm.jaccard.groups import build_groups, find_links
 from farelane.llm.jaccard.sets import shingle_sets
 from farelane.llm.jaccard.stars import find_stars
-from farelane.storage.scratch import materialize, storing_result, supersede
+from farelane.operators.skew import join_stored
+from farelane.storage.scratch import materialize, materialize_all, storing_result
 
 # What a row costs in a block beside its text, so that blocks of tiny texts stay small too.
 _ROW_BYTES = 100
+# A family that is still crowded after so many splits is compared group by group.
+_MOST_SPLITS = 5
 
 
 @storing_result
@@ -28,7 +34,7 @@ def similarity_classes(
 
     A text that is null or has no word links with nothing. Repeated rows link with each other and each stay;
     sharing an id links nothing. A null id is never a ``component_id``, which is null if its class has no
-    other. Other columns are ignored, and no rows give no rows.
+    other. A very long text is compared whole. Other columns are ignored, and no rows give no rows.
     """
     rows, texts = _classify_texts(documents, shingle_words, percent, count_links)
     has_words = F.col("n_shingles") > 0
@@ -73,7 +79,8 @@ def _classify_texts(
     rows = materialize(whole.select("doc_id", "digest", (F.octet_length("text") + _ROW_BYTES).alias("bytes")))
     (total_bytes,) = rows.agg(F.zeroifnull(F.sum("bytes"))).first()
     sets = materialize(shingle_sets(whole, total_bytes, shingle_words, percent))
-    links = _link_texts(sets.where(F.isnotnull("family")).drop("digest", "first_id"), percent, count_links)
+    linkable = sets.where(F.isnotnull("family")).drop("digest", "first_id")
+    links = materialize_all(documents.sparkSession, _link_texts(linkable, percent, count_links))
 
     degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
     claims = sets.select("node", F.struct(F.isnull("first_id").alias("no_id"), "first_id", "digest").alias("claim"))
@@ -90,8 +97,30 @@ def _classify_texts(
     return rows, texts
 
 
-def _link_texts(members: DataFrame, percent: int, count_links: bool) -> DataFrame:
-    stars = None if count_links else find_stars(members, percent)
-    groups = materialize(build_groups(members, stars))
-    links = supersede(find_links(groups, percent), groups)
-    return links if stars is None else links.unionByName(stars.toDF("node", "root"), allowMissingColumns=True)
+def _link_texts(texts: DataFrame, percent: int, count_links: bool) -> Iterator[DataFrame]:
+    """Rows as ``find_links`` gives them. Unless links are counted, some are left out or found twice."""
+    texts = members = texts.withColumns({"scope": F.lit(0).cast("bigint"), "side": F.lit(None).cast("bigint")})
+    if count_links:
+        yield find_links(materialize(build_groups(members)), percent)
+        return
+    for splits_left in range(_MOST_SPLITS, -1, -1):
+        if (stars := find_stars(members, percent)) is not None:
+            yield stars.select("node", F.col("side").alias("root"), F.lit(None).cast("bigint").alias("links"))
+            members = _with_sides(members, stars, ["node"])
+        groups = materialize(build_groups(members))
+        if not splits_left or (fitted := split_forms(members, groups, percent)) is None:
+            yield find_links(groups, percent)
+            return
+
+        # The texts of a form meet all others here, and each other in their new families.
+        split = materialize(fitted.select("family").distinct())
+        regrouped = build_groups(_with_sides(join_stored(members, split, ["family"]), fitted, ["family", "node"]))
+        unchanged = join_stored(groups, split, ["family"], "left_anti")
+        yield find_links(materialize(regrouped).unionByName(unchanged), percent)
+        joining = fitted.select("node", F.explode("families").alias("family"))
+        members = materialize(texts.drop("family").join(joining, "node").withColumn("scope", F.col("family")))
+
+
+def _with_sides(members: DataFrame, sides: DataFrame, keys: list[str]) -> DataFrame:
+    marked = members.join(sides.select(*keys, F.col("side").alias("new_side")), keys, "left")
+    return marked.withColumn("side", F.coalesce("side", "new_side")).drop("new_side")

@@ -1,12 +1,12 @@
 """The token-group matrix (Li, Yu and Koudas, "LES3", 2021), with shingles as tokens.
 
 Similar texts are partitioned into groups of bounded size, and each group is stored with the union of its
-members' shingles. A text's overlap with that union bounds its overlap with every member, so a group is
-opened only for the texts whose bound is high enough. How texts are grouped affects the work, never the
-result.
+members' shingles. A text's overlap with that union bounds its overlap with every member. So the union alone
+is sent to the texts that might match, and only those whose bound is high enough travel to the group and open
+it. How texts are grouped affects the work, never the result.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -24,14 +24,15 @@ GROUP_TEXTS = 512
 GROUP_SHINGLES = 1 << 19
 
 _PAIRS_PER_TASK = 256
-_CELLS_AT_ONCE = 1 << 22
+_COLUMNS_AT_ONCE = 1 << 13
 _GROUPS = (
-    "id bigint, star bigint, texts int, smallest bigint, largest bigint, probes array<bigint>, packed array<binary>"
+    "id bigint, family bigint, side bigint, texts int, fullness double, shingles bigint, smallest bigint, "
+    "largest bigint, probes array<bigint>, keys array<bigint>, packed array<binary>"
 )
 _LINKS = ["node", "root", "links"]
 
 
-class _Group(NamedTuple):
+class Group(NamedTuple):
     """A union of shingles, and the members: for each its ``held`` many ``places`` in the union, end to end."""
 
     union: np.ndarray
@@ -42,8 +43,17 @@ class _Group(NamedTuple):
     places: np.ndarray
 
     @staticmethod
-    def unpack(packed: list[bytes]) -> "_Group":
-        return _Group(*(np.frombuffer(part, np.int64) for part in packed[:-1]), np.frombuffer(packed[-1], np.int32))
+    def of(members: pa.Table) -> "Group":
+        """The group of the given rows of ``shingle_sets``."""
+        union, places = np.unique(joined(members["shared"], np.int64), return_inverse=True)
+        figures = (members[name].to_numpy() for name in ("node", "n_shingles", "copies"))
+        held = np.array([len(shared) // union.itemsize for shared in members["shared"].to_pylist()], np.int64)
+        return Group(union, *figures, held, places.astype(np.int32))
+
+    @staticmethod
+    def unpack(packed: list[bytes]) -> "Group":
+        """The group that a row of ``build_groups`` holds."""
+        return Group(*_unpack(packed, np.int32))
 
     def columns(self, chosen: np.ndarray) -> Ragged:
         """For each member's shingles, their numbers among the chosen places of the union, or -1."""
@@ -51,17 +61,37 @@ class _Group(NamedTuple):
         numbers[chosen] = np.arange(len(chosen))
         return Ragged(numbers[self.places], np.append(0, np.cumsum(self.held)))
 
+    def marks(self, chosen: np.ndarray) -> Iterator[np.ndarray]:
+        """Which member has which of the chosen places of the union, some thousand places at a time."""
+        columns = self.columns(chosen)
+        owners = columns.owners()
+        for start in range(0, len(chosen), _COLUMNS_AT_ONCE):
+            cells = np.zeros((len(self.nodes), min(_COLUMNS_AT_ONCE, len(chosen) - start)), bool)
+            is_inside = (columns.values >= start) & (columns.values < start + _COLUMNS_AT_ONCE)
+            cells[owners[is_inside], columns.values[is_inside] - start] = True
+            yield cells
+
+
+class _Visitors(NamedTuple):
+    """The texts that qualify for a group: some ``places`` of its union, and for each text one bit a place."""
+
+    nodes: np.ndarray
+    sizes: np.ndarray
+    copies: np.ndarray
+    places: np.ndarray
+    bits: np.ndarray
+
 
-def build_groups(members: DataFrame, stars: DataFrame | None = None) -> DataFrame:
-    """One row per group, from stored ``shingle_sets`` that have a family.
+def build_groups(members: DataFrame) -> DataFrame:
+    """One row per group, from ``shingle_sets`` that have a ``family``, a ``scope`` and a ``side``.
 
-    A large family is split into several groups. Texts in one of the ``stars`` share groups only with each other.
+    A large family is dealt into several groups. Texts are compared within their scope only. Those with the same side,
+    which may be null, are not to be compared at all, and share groups only with each other.
     """
     crowded = members.groupBy("family").agg(groups_needed()).where(F.col("parts") > 1)
     part = F.pmod(F.xxhash64("node"), F.coalesce("parts", F.lit(1)))
-    split = join_figures(members, crowded, ["family"], "left").withColumn("part", part)
-    split = split.withColumn("star", F.lit(None).cast("bigint")) if stars is None else split.join(stars, "node", "left")
-    return split.groupBy("family", "star", "part").applyInArrow(_pack_group, _GROUPS)
+    split = join_figures(members, crowded, ["family"], "left").withColumn("id", F.xxhash64("family", "side", part))
+    return split.groupBy("id").applyInArrow(_pack_group, _GROUPS)
 
 
 def groups_needed() -> Column:
@@ -70,86 +100,129 @@ def groups_needed() -> Column:
 
 
 def find_links(groups: DataFrame, percent: int) -> DataFrame:
-    """The links between texts, without listing them: rows of ``node``, ``root`` and ``links``.
+    """The links between the texts of stored groups, without listing them: rows of ``node``, ``root`` and ``links``.
 
-    For each pair of opened groups, a linked text gets one row with the lowest node that it reaches in the
-    pair and the number of documents that it links with there. Links inside a star are not looked for.
+    Each time a group is opened, a linked text gets one row with the lowest node that it reaches there and the
+    number of documents that it links with there.
     """
+    pairs, within = materialize(candidate_pairs(groups, percent)), links_within(groups, percent)
+    return within if pairs.isEmpty() else within.union(links_between(pairs, groups, groups, percent))
+
+
+def candidate_pairs(groups: DataFrame, percent: int) -> DataFrame:
+    """The groups of which one has a key of the other as a probe, if their sides and sizes allow a link.
+
+    ``b_id`` is the one with the smaller union.
+    """
+
+    def matrix(shingles: str, end: str) -> DataFrame:
+        group = F.struct("shingles", "id", "smallest", "largest").alias(end)
+        return groups.select(F.explode(shingles).alias("probe"), F.coalesce("side", "id").alias(f"{end}_side"), group)
+
+    a, b = matrix("probes", "a"), matrix("keys", "b")
+    # Meeting each other side once comes first, so the groups of one side never meet each other.
+    sides = b.select("probe", "b_side").distinct()
+    met = salted_join(a, sides, ["probe"], "inner", _PAIRS_PER_TASK, F.col("a.id")).where("a_side != b_side")
+    pairs = salted_join(b, met, ["probe", "b_side"], "inner", _PAIRS_PER_TASK, F.col("b.id"))
+    fits = [100 * F.col(f"{one}.largest") >= percent * F.col(f"{other}.smallest") for one, other in ("ab", "ba")]
+    ends = F.greatest("a", "b")["id"].alias("a_id"), F.least("a", "b")["id"].alias("b_id")
+    return pairs.where(fits[0] & fits[1]).select(*ends).distinct()
+
 
+def links_within(groups: DataFrame, percent: int) -> DataFrame:
+    """``find_links`` inside each group that has no side."""
+
+    def links(packed: list[bytes]) -> np.ndarray:
+        group = Group.unpack(packed)
+        return _links(_visitors(group, group.union, group.sizes.min(), percent), group, percent)
+
+    return _gathered(groups.where((F.col("texts") > 1) & F.isnull("side")).select("packed"), links)
+
+
+def links_between(pairs: DataFrame, askers: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """``find_links`` for each pair of ``a_id``, a group among the askers, and ``b_id``, one of the groups."""
+
+    def qualifying(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b_id, packed, union, smallest in _rows(batches):
+            if visitors := _visitors(Group.unpack(packed), np.frombuffer(union, np.int64), smallest, percent):
+                yield pa.record_batch({"b_id": [b_id], "visitors": [[part.tobytes() for part in visitors]]})
+
+    def links(visitors: list[bytes], packed: list[bytes]) -> np.ndarray:
+        return _links(_Visitors(*_unpack(visitors, np.uint8)), Group.unpack(packed), percent)
+
+    def with_group(rows: DataFrame, key: str, table: DataFrame, *columns: Column | str) -> DataFrame:
+        # A group is shuffled once for many rows. Broadcasting would leave all work to the few tasks that read these.
+        contents = table.select(F.col("id").alias(key), *columns).hint("merge")
+        return salted_join(rows.hint("merge"), contents, [key], "inner", _PAIRS_PER_TASK, F.xxhash64(*rows.columns))
+
+    offers = with_group(pairs, "b_id", groups, F.col("packed")[0].alias("union"), "smallest")
+    asked = with_group(offers, "a_id", askers, "packed").select("b_id", "packed", "union", "smallest")
+    visits = materialize(asked.mapInArrow(qualifying, "b_id bigint, visitors array<binary>"))
+    return _gathered(with_group(visits, "b_id", groups, "packed").select("visitors", "packed"), links)
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
+    return ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns))
+
+
+def _gathered(rows: DataFrame, links: Callable[..., np.ndarray]) -> DataFrame:
     def open_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [
-                _links(_Group.unpack(first.as_py()), _Group.unpack(second.as_py() or first.as_py()), percent)
-                for first, second in zip(*batch.columns)
-            ]
-            yield pa.record_batch(list(np.concatenate([np.empty((3, 0), np.int64), *found], axis=1)), _LINKS)
+            found = [links(*row) for row in _rows([batch])]
+            yield pa.record_batch(list(np.hstack([np.empty((3, 0), np.int64), *found])), _LINKS)
 
-    pairs = materialize(candidate_pairs(groups, percent))
-    for end in "ab":
-        contents = groups.select(F.col("id").alias(f"{end}_id"), F.col("packed").alias(end))
-        pairs = salted_join(pairs, contents, [f"{end}_id"], "inner", _PAIRS_PER_TASK, F.xxhash64("a_id", "b_id"))
-    within = groups.where((F.col("texts") > 1) & F.isnull("star")).select("packed", F.lit(None))
-    return pairs.select("a", "b").union(within).mapInArrow(open_groups, ", ".join(f"{n} bigint" for n in _LINKS))
+    return rows.mapInArrow(open_groups, ", ".join(f"{name} bigint" for name in _LINKS))
 
 
-def candidate_pairs(groups: DataFrame, percent: int) -> DataFrame:
-    """The groups that meet in a probe's row of the matrix, are not of one star, and whose sizes allow a link."""
-    side = F.coalesce("star", "id")
-    matrix = groups.select(F.explode("probes"), side, "id", "smallest", "largest")
-    a, b = (matrix.toDF("probe", *(f"{end}_{name}" for name in ("side", "id", "smallest", "largest"))) for end in "ab")
-    # Meeting each other side once comes first, so the groups of a star never meet each other.
-    met = a.join(b.select("probe", "b_side").distinct(), "probe").where(F.col("a_side") < F.col("b_side"))
-    fits = [100 * F.col(f"{one}_largest") >= percent * F.col(f"{other}_smallest") for one, other in ("ab", "ba")]
-    return met.join(b, ["probe", "b_side"]).where(fits[0] & fits[1]).select("a_id", "b_id").distinct()
+def _unpack(packed: list[bytes], last_type: type) -> list[np.ndarray]:
+    return [*(np.frombuffer(part, np.int64) for part in packed[:-1]), np.frombuffer(packed[-1], last_type)]
 
 
 def _pack_group(members: pa.Table) -> pa.Table:
-    union, places = np.unique(joined(members["shared"], np.int64), return_inverse=True)
-    nodes, sizes, copies = (members[name].to_numpy() for name in ("node", "n_shingles", "copies"))
-    held = np.array([len(shared) // union.itemsize for shared in members["shared"].to_pylist()], np.int64)
-    group = _Group(union, nodes, sizes, copies, held, places.astype(np.int32))
+    group, scope = Group.of(members), members["scope"][0].as_py()
     return pa.table({
-        "id": [nodes.min()],
-        "star": members["star"][:1],
-        "texts": pa.array([len(nodes)], pa.int32()),
-        "smallest": [sizes.min()],
-        "largest": [sizes.max()],
-        "probes": [sorted_distinct(joined(members["probes"], np.int64))],
+        **{name: members[name][:1] for name in ("id", "family", "side")},
+        "texts": pa.array([len(members)], pa.int32()),
+        "fullness": [max(len(members) / GROUP_TEXTS, group.sizes.sum() / GROUP_SHINGLES)],
+        "shingles": [len(group.union)],
+        "smallest": [group.sizes.min()],
+        "largest": [group.sizes.max()],
+        # This gives every scope its own rows of the matrix.
+        **{name: [sorted_distinct(joined(members[name], np.int64)) ^ scope] for name in ("probes", "keys")},
         "packed": [[part.tobytes() for part in group]],
     })
 
 
-def _links(queries: _Group, group: _Group, percent: int) -> np.ndarray:
-    """The columns of ``find_links`` for the members of one group as queries against another, or against itself."""
-    common, *places = np.intersect1d(queries.union, group.union, assume_unique=True, return_indices=True)
-    asked = queries.columns(places[0])
+def _visitors(askers: Group, union: np.ndarray, smallest: int, percent: int) -> _Visitors | None:
+    """The askers whose overlap with a group's union allows a link with one of its members; None if there are none."""
+    places = np.searchsorted(askers.union, union).clip(max=len(askers.union) - 1)
+    common = np.flatnonzero(askers.union[places] == union)
+    if 100 * len(common) < percent * max(askers.sizes.min(), smallest):
+        return None
+    asked = askers.columns(places[common])
     bounds = np.add.reduceat(asked.values >= 0, asked.bounds[:-1], dtype=np.int64)
-    least_unions = queries.sizes + np.maximum(group.sizes.min() - bounds, 0)
-    qualifying = np.flatnonzero(100 * bounds >= percent * least_unions)
-    if not len(qualifying):
-        return np.empty((3, 0), np.int64)
+    chosen = np.flatnonzero(100 * bounds >= percent * (askers.sizes + np.maximum(smallest - bounds, 0)))
+    if not len(chosen):
+        return None
+    bits = np.hstack([np.packbits(cells[chosen], axis=1) for cells in askers.marks(places[common])])
+    return _Visitors(askers.nodes[chosen], askers.sizes[chosen], askers.copies[chosen], common, bits)
 
-    offered, overlaps = group.columns(places[1]), np.zeros((len(qualifying), len(group.nodes)), np.int64)
-    width = _CELLS_AT_ONCE // max(len(queries.nodes), len(group.nodes))
-    for start in range(0, len(common), width):
-        stop = min(start + width, len(common))
-        overlaps += (_dense(asked, start, stop)[qualifying] @ _dense(offered, start, stop).T).astype(np.int64)
-    askers = queries.nodes[qualifying]
-    unions = queries.sizes[qualifying, None] + group.sizes - overlaps
-    is_linked = (100 * overlaps >= percent * unions) & (askers[:, None] != group.nodes)
-
-    nodes, numbers = np.unique(np.concatenate([askers, group.nodes]), return_inverse=True)
-    asker_numbers, member_numbers = np.split(numbers, [len(askers)])
+
+def _links(visitors: _Visitors | None, group: Group, percent: int) -> np.ndarray:
+    """The columns of ``find_links`` for one opened group. The visitors may be its own members."""
+    if visitors is None:
+        return np.empty((3, 0), np.int64)
+    bits, overlaps = visitors.bits.reshape(len(visitors.nodes), -1), 0
+    for offered in group.marks(visitors.places):
+        asked, bits = np.unpackbits(bits, axis=1, count=offered.shape[1]), bits[:, _COLUMNS_AT_ONCE // 8 :]
+        overlaps += (asked.astype(np.float32) @ offered.astype(np.float32).T).astype(np.int64)
+    is_linked = (100 + percent) * overlaps >= percent * visitors.sizes[:, None] + percent * group.sizes
+    rows, columns = np.nonzero(is_linked & (visitors.nodes[:, None] != group.nodes))
+
+    nodes, numbers = np.unique(np.concatenate([visitors.nodes, group.nodes]), return_inverse=True)
+    visitor_numbers, member_numbers = np.split(numbers, [len(visitors.nodes)])
     links = np.zeros(len(nodes), np.int64)
-    links[member_numbers] = queries.copies[qualifying] @ is_linked
-    links[asker_numbers] = is_linked @ group.copies
-    rows, columns = np.nonzero(is_linked)
-    roots = nodes[lowest_connected(len(nodes), asker_numbers[rows], member_numbers[columns])]
+    links[member_numbers] = np.bincount(columns, visitors.copies[rows], len(group.nodes))
+    links[visitor_numbers] = np.bincount(rows, group.copies[columns], len(visitors.nodes))
+    roots = nodes[lowest_connected(len(nodes), visitor_numbers[rows], member_numbers[columns])]
     return np.stack([nodes, roots, links])[:, links > 0]
-
-
-def _dense(columns: Ragged, start: int, stop: int) -> np.ndarray:
-    is_inside = (columns.values >= start) & (columns.values < stop)
-    cells = np.zeros((len(columns.bounds) - 1, stop - start), np.float32)
-    cells[columns.owners()[is_inside], columns.values[is_inside] - start] = 1
-    return cells

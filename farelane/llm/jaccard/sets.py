@@ -6,6 +6,7 @@ sent once per block, and counted like any other.
 
 A text that lacks the required share of its own shingles in all other texts together has no link. Of any
 other text, a partner must hold one of the rarest few shingles, its *probes*, and hold it as a probe too.
+For the smaller of the two it is even among the rarer half or so of those, its *keys*.
 """
 
 import math
@@ -22,10 +23,16 @@ from farelane.llm.hashing import mix, sorted_distinct, word_hashes
 BLOCK_BYTES = 4 << 20
 
 _BLOCKS_PER_BUCKET = 2
+# Every block sends a row to every bucket. Beyond so many blocks they grow with the root of the corpus, up to so many
+# times their size, so that the number of rows grows only as the corpus does.
+_SMALL_BLOCKS = 512
+_MOST_GROWTH = 8
+# The numbers of texts that one byte can stand for: all up to 74, and then twelve for each doubling.
+_COUNTS = np.maximum(np.arange(256), 2 ** (np.arange(256) / 12)).astype(np.int64)
 _TEXTS = "digest binary, text string, first_id bigint, copies bigint"
 _SETS = (
     "node bigint, digest binary, first_id bigint, copies bigint, n_shingles bigint, "
-    "family bigint, typicality bigint, shared binary, probes binary"
+    "family bigint, typicality bigint, shared binary, probes binary, keys binary"
 )
 
 
@@ -33,11 +40,11 @@ def shingle_sets(texts: DataFrame, total_bytes: int, shingle_words: int, percent
     """One row per distinct text, from rows of ``doc_id``, ``digest`` and ``text``.
 
     ``node`` numbers the texts, and ``first_id`` and ``copies`` sum up the rows that have each. A text that
-    may have links also gets its ``shared`` shingles and its ``probes``, both as packed 64-bit hashes, and a
+    may have links also gets its ``shared`` shingles, ``probes`` and ``keys`` as packed 64-bit hashes, and a
     ``family``: a minimum hash that similar texts are likely to agree on. Its ``typicality`` is high if it
     has all that its likes have and little else. Other texts have no family.
     """
-    blocks = max(math.ceil(total_bytes / BLOCK_BYTES), texts.sparkSession.sparkContext.defaultParallelism)
+    blocks = max(count_blocks(total_bytes), texts.sparkSession.sparkContext.defaultParallelism)
     buckets = math.ceil(blocks / _BLOCKS_PER_BUCKET)
 
     def ask(key: tuple, block: pa.Table) -> pa.Table:
@@ -49,7 +56,7 @@ def shingle_sets(texts: DataFrame, total_bytes: int, shingle_words: int, percent
             "bucket": addresses.astype(np.int64),
             "block": pa.repeat(key[0], len(addresses)),
             "tags": Ragged(hashes.astype(np.uint32), bounds).to_binaries(),
-            "counts": Ragged(counts.clip(max=255).astype(np.uint8), bounds).to_binaries(),
+            "counts": Ragged(np.searchsorted(_COUNTS[:-1], counts).astype(np.uint8), bounds).to_binaries(),
         })
 
     def describe(key: tuple, block: pa.Table, replies: pa.Table) -> pa.Table:
@@ -58,7 +65,7 @@ def shingle_sets(texts: DataFrame, total_bytes: int, shingle_words: int, percent
         rarities = joined(replies.sort_by("bucket")["levels"], np.uint8)
         levels = Ragged(rarities[np.unique(shingles.values, return_inverse=True)[1]], shingles.bounds)
         reduced = (_reduce(shingles.row(text), levels.row(text), percent) for text in range(len(distinct)))
-        families, typicalities, shared, probes = zip(*reduced)
+        families, typicalities, shared, probes, keys = zip(*reduced)
         return pa.table({
             "node": (key[0].as_py() << 32) + np.arange(len(distinct)),
             **{name: distinct[name] for name in ("digest", "first_id", "copies")},
@@ -67,6 +74,7 @@ def shingle_sets(texts: DataFrame, total_bytes: int, shingle_words: int, percent
             "typicality": pa.array(typicalities, pa.int64()),
             "shared": pa.array(shared, pa.binary()),
             "probes": pa.array(probes, pa.binary()),
+            "keys": pa.array(keys, pa.binary()),
         })
 
     rows = texts.select("digest", "text", F.col("doc_id").alias("first_id"), F.lit(1).cast("bigint").alias("copies"))
@@ -78,6 +86,12 @@ def shingle_sets(texts: DataFrame, total_bytes: int, shingle_words: int, percent
     return by_block.cogroup(replies.groupBy("block")).applyInArrow(describe, _SETS)
 
 
+def count_blocks(total_bytes: int) -> int:
+    """Into how many blocks a corpus is dealt."""
+    small_blocks = total_bytes / BLOCK_BYTES
+    return math.ceil(small_blocks / min(max(math.sqrt(small_blocks / _SMALL_BLOCKS), 1), _MOST_GROWTH))
+
+
 def _merge_copies_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield from _merge_copies(pa.table(batch)).to_batches(max_chunksize=1000)
@@ -120,21 +134,23 @@ def _lower_case(texts: Ragged) -> Ragged:
 def _answer(questions: pa.Table) -> pa.Table:
     """Each asked shingle's level: the logarithm of its number of texts, which is 0 only if no other text has it."""
     _, tags = np.unique(joined(questions["tags"], np.uint32), return_inverse=True)
-    levels = np.ceil(np.log2(np.bincount(tags, joined(questions["counts"], np.uint8)))).astype(np.uint8)
+    levels = np.ceil(np.log2(np.bincount(tags, _COUNTS[joined(questions["counts"], np.uint8)]))).astype(np.uint8)
     bounds = np.cumsum([0, *map(len, questions["counts"].to_pylist())])
     return questions.select(["bucket", "block"]).append_column("levels", Ragged(levels[tags], bounds).to_binaries())
 
 
 def _reduce(shingles: np.ndarray, levels: np.ndarray, percent: int) -> tuple:
-    """A text's family, typicality, shared shingles and probes, or nulls if it cannot have a link."""
+    """A text's family, typicality, shared shingles, probes and keys, or nulls if it cannot have a link."""
     is_shared = levels > 0
     shared, levels = shingles[is_shared].view(np.int64), levels[is_shared]
     spare = len(shared) - math.ceil(percent * len(shingles) / 100)
     if spare < 0 or not len(shared):
-        return None, None, None, None
+        return None, None, None, None, None
     rarest_first = np.argsort(levels, kind="stable")
     usual_level = levels[rarest_first[len(shared) // 2]]
     # Frequent shingles are kept from naming the family, or unrelated texts with one common line would share it.
     family = shared[levels <= usual_level].min()
     typicality = 2 * np.count_nonzero(levels >= usual_level - 1) - len(shingles)
-    return int(family), int(typicality), shared.tobytes(), shared[rarest_first[: spare + 1]].tobytes()
+    probes = shared[rarest_first[: spare + 1]]
+    keys = probes[: max(len(shared) - math.ceil(2 * percent * len(shingles) / (100 + percent)) + 1, 0)]
+    return int(family), int(typicality), shared.tobytes(), probes.tobytes(), keys.tobytes()

@@ -1,44 +1,41 @@
-"""A shortcut for very large families of near copies, where only classes are wanted and not numbers of links.
+"""Very large families of near copies, where only classes are wanted and not numbers of links.
 
-Each family that needs several groups has a most typical member, its centre. Every member is compared
-with that one text, and the centres with each other. Texts that this connects form a *star*. They are in
-one class whatever else holds, so they need not be compared with each other, only with texts outside.
+The groups of such a family are first opened for their own members. The text with the most links is its centre,
+and gets a group to itself that all the others ask. What this connects with a centre is a *star*. Its texts are in
+one class whatever else holds, so they need not be compared with each other again, only with texts outside.
 """
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelane.llm.batches import per_slice
 from farelane.llm.jaccard.components import lowest_reachable
-from farelane.llm.jaccard.groups import build_groups, find_links, groups_needed
-from farelane.operators.skew import join_stored
-from farelane.storage.scratch import materialize
+from farelane.llm.jaccard.groups import build_groups, candidate_pairs, groups_needed, links_between, links_within
+from farelane.operators.skew import join_figures, join_stored
+from farelane.storage.scratch import materialize, storing_result
+
+# Pairing this many groups in full costs less than looking for a star.
+_FEW_GROUPS = 3
 
 
 def find_stars(members: DataFrame, percent: int) -> DataFrame | None:
-    """The ``node`` and ``star`` of every text in a star, which is named by one of its nodes; None without any."""
-    families = members.groupBy("family").agg(F.max_by("node", "typicality").alias("node"), groups_needed())
-    crowded = materialize(families.where(F.col("parts") > 1).select("node"))
-    if crowded.isEmpty():
-        return None
-    centres = materialize(members.join(crowded, "node"))
-    merged = lowest_reachable(materialize(find_links(materialize(build_groups(centres)), percent)))
-    named = centres.join(merged, "node", "left").withColumn("star", F.coalesce("component", "node"))
-    hubs = materialize(named.select("family", F.struct("node", "star", "n_shingles", "shared").alias("centre")))
-
-    (shingles,) = centres.agg(F.sum("n_shingles")).first()
-    compared = join_stored(members, hubs, ["family"], size=shingles).withColumn("overlap", _overlap())
-    union = F.col("n_shingles") + F.col("centre.n_shingles") - F.col("overlap")
-    # The overlap leaves out unique shingles, so by it alone a centre could miss the star that bears its name.
-    is_in_star = (F.col("node") == F.col("centre.node")) | (100 * F.col("overlap") >= percent * union)
-    return materialize(compared.where(is_in_star).select("node", "centre.star"))
-
-
-def _overlap() -> Column:
-    def overlaps(pairs: pa.Array) -> pa.Array:
-        sides = ([np.frombuffer(shared, np.int64) for shared in side.to_pylist()] for side in pairs.flatten())
-        return pa.array([len(np.intersect1d(a, b, assume_unique=True)) for a, b in zip(*sides)], pa.int64())
-
-    return per_slice(overlaps, "bigint")(F.struct("shared", F.col("centre.shared").alias("of_centre")))
+    """The ``node`` of every text in a star, and as ``side`` the star's lowest; None without a large family."""
+    families = members.groupBy("family").agg(groups_needed())
+    large = materialize(families.where(F.col("parts") > _FEW_GROUPS).select("family"))
+    return None if large.isEmpty() else _stars(join_stored(members, large, ["family"]), percent)
+
+
+@storing_result
+def _stars(members: DataFrame, percent: int) -> DataFrame:
+    members = members.withColumn("copies", F.lit(1).cast("bigint"))
+    groups = materialize(build_groups(members))
+    within = materialize(links_within(groups, percent))
+    standing = members.join(within.groupBy("node").agg(F.max("links").alias("links")), "node", "left")
+    centre = F.max_by("node", F.struct("links", "typicality", "node")).alias("node")
+    centres = materialize(standing.groupBy("family").agg(centre))
+
+    hubs = materialize(build_groups(members.join(centres, ["family", "node"]).withColumn("side", F.col("node"))))
+    spokes = join_stored(groups.selectExpr("family", "id AS a_id"), hubs.selectExpr("family", "id AS b_id"), ["family"])
+    pairs = materialize(spokes.drop("family").union(candidate_pairs(hubs, percent)))
+    classes = lowest_reachable(within.union(materialize(links_between(pairs, groups.union(hubs), hubs, percent))))
+    of_centres = classes.join(centres, "node").select("component").distinct()
+    return join_figures(classes, of_centres, ["component"]).select("node", F.col("component").alias("side"))
