@@ -18,7 +18,8 @@ from farelane.llm.jaccard.classes import similarity_classes
 from farelane.llm.language import identify_languages, train_language_model
 from farelane.llm.lines import drop_repeated_lines
 from farelane.llm.mixing.mix import mix_sources
-from farelane.llm.neighbours import build_index, search
+from farelane.llm.neighbours.index import build_index
+from farelane.llm.neighbours.search import search
 from farelane.llm.pii.candidates import KINDS
 from farelane.llm.pii.redaction import redact_personal_data
 from farelane.llm.quality import score_quality, train_quality_model

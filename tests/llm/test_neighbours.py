@@ -5,23 +5,24 @@ import math
 import numpy as np
 import pytest
 
-from farelane.llm import neighbours
-from farelane.llm.neighbours import build_index, search, tune_rerank_share
+from farelane.llm.neighbours import index as indexing
+from farelane.llm.neighbours import search as searching
+from farelane.llm.neighbours.effort import Effort, measure_effort
+from farelane.llm.neighbours.files import InvertedFile
+from farelane.llm.neighbours.index import MAX_PIVOTS, build_index, usable_vectors
+from farelane.llm.neighbours.search import route_queries, search
 from farelane.llm.queries import nearest_embeddings
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm.corpus import ask_corpus, with_decoys
-from tests.odd_tables import frame
+from tests.llm.corpus import ask_corpus, vectors_frame, with_decoys
 
-
-def vectors_frame(spark, rows):
-    return frame(spark, list(rows), "vec_id bigint, embedding array<double>")
+EVERYTHING = Effort(MAX_PIVOTS, 1.0)
 
 
 def brute_force(vectors, query_ids, k):
     found = []
     for query_id in query_ids:
         scores = (vectors * vectors[query_id]).sum(axis=1)
-        nearest = [row for row in np.argsort(-scores, kind="stable").tolist() if row != query_id][:k]
+        nearest = [row for row in np.argsort(-scores, kind="stable")[: k + 1].tolist() if row != query_id][:k]
         found += [(query_id, rank, row, float(scores[row])) for rank, row in enumerate(nearest, 1)]
     return found
 
@@ -32,6 +33,17 @@ def recall(result, expected):
     return len({(row[0], row[2]) for row in found} & {(row[0], row[2]) for row in expected}) / len(expected)
 
 
+def stored_files(tier):
+    pivots = len(tier.directions)
+    return [(row.file % pivots, InvertedFile.unpack(row.packed, tier.width)) for row in tier.files.collect()]
+
+
+def postings_read(tier, queries, k, effort):
+    """How many postings of each band a query reads on average."""
+    files = route_queries(tier, queries, k, effort.files).select("file").toArrow()["file"].to_numpy()
+    return np.bincount(files // len(tier.directions), tier.sizes.ravel()[files], len(tier.sizes)) / queries.count()
+
+
 @pytest.mark.parametrize("shape", ["even", "uneven lengths", "clusters off the origin"])
 def test_recall_while_reranking_a_small_share(spark, shape):
     random = np.random.default_rng(1)
@@ -41,41 +53,88 @@ def test_recall_while_reranking_a_small_share(spark, shape):
     elif shape == "clusters off the origin":
         vectors += 3 + 2 * random.normal(size=(20, 24))[random.integers(20, size=4000)]
     table = vectors_frame(spark, enumerate(vectors.tolist()))
-    index, queries = build_index(table, shard_rows=2000), table.where("vec_id % 20 = 0")
-    share = tune_rerank_share(index, queries, k=10)
-    assert index.entries.count() == 4000 and share < 0.25
-    assert recall(search(index, queries, 10, share), brute_force(vectors, range(0, 4000, 20), 10)) >= 0.9
-
-
-def test_reranking_everything_is_exact_over_several_shards_and_blocks(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "_QUERIES_PER_BLOCK", 25)
+    (tier,), queries = build_index(table), table.where("vec_id % 20 = 0")
+    effort = measure_effort(tier, usable_vectors(queries), k=11, recall=0.96, probes=100)
+    assert tier.sizes.sum() == 4 * 4000
+    assert effort.share @ postings_read(tier, usable_vectors(queries), 11, effort) < 0.25 * 4000
+    assert recall(search([tier], queries, 10, effort=effort), brute_force(vectors, range(0, 4000, 20), 10)) >= 0.9
+
+
+def test_among_clusters_a_query_reads_a_small_share_that_falls_as_the_table_grows(spark):
+    random, shares = np.random.default_rng(4), []
+    for count in (2000, 18_000):
+        vectors = np.repeat(random.normal(size=(count // 40, 32)), 40, axis=0) + 0.3 * random.normal(size=(count, 32))
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        table = vectors_frame(spark, enumerate(vectors.tolist()))
+        (tier,), queries = build_index(table), table.where("vec_id % 20 = 0")
+        effort = measure_effort(tier, usable_vectors(queries), k=11, recall=0.96)
+        shares.append(postings_read(tier, usable_vectors(queries), 11, effort).sum() / count)
+    assert recall(search([tier], queries, 10, effort=effort), brute_force(vectors, range(0, count, 20), 10)) >= 0.9
+    assert shares[1] < shares[0] < 0.07
+
+
+def test_every_vector_is_in_the_files_of_its_nearest_pivots_and_ranked_by_footrule(spark):
+    vectors = np.random.default_rng(5).normal(size=(100, 5))
+    (tier,) = build_index(vectors_frame(spark, enumerate(vectors.tolist())), prefix=6, postings=2)
+    order, homes = np.arange(20)[::-1][:12], {}
+    for pivot, file in stored_files(tier):
+        assert np.array_equal(file.vectors, vectors[file.ids])
+        places = np.array([[[*order, each].index(each) for each in nearest] for nearest in file.nearest])
+        assert file.footrules(order[None], 20).tolist() == [np.abs(places - np.arange(6)).sum(axis=1).tolist()]
+        for vec_id, nearest in zip(file.ids.tolist(), file.nearest.tolist()):
+            homes.setdefault(vec_id, set(nearest[:2])).remove(pivot)
+    assert homes == {vec_id: set() for vec_id in range(100)}
+
+
+def test_reranking_everything_is_exact_over_several_parts_and_blocks(spark, monkeypatch):
+    monkeypatch.setattr(indexing, "PART_CELLS", 64 * 8)
+    monkeypatch.setattr(searching, "BLOCK_CELLS", 1000)
     vectors = np.random.default_rng(2).integers(1, 4, size=(90, 3)).astype(float)
     table = vectors_frame(spark, enumerate(vectors.tolist()))
-    assert_same_rows(search(build_index(table, shard_rows=20), table, 3, 1.0), brute_force(vectors, range(90), 3))
+    assert_same_rows(search(build_index(table), table, 3, effort=EVERYTHING), brute_force(vectors, range(90), 3))
 
 
-def test_among_many_copies_the_lowest_ids_are_found(spark):
+def test_among_many_copies_the_lowest_ids_are_found_and_no_file_is_crowded(spark, monkeypatch, limit_groups):
+    monkeypatch.setattr(indexing, "PART_CELLS", 64 * 100)
+    limit_groups(50)
     vectors = np.random.default_rng(3).normal(size=(900, 8))
     vectors[::3] = 5
     table = vectors_frame(spark, enumerate(vectors.tolist()))
-    index = build_index(table, shard_rows=300)
-    assert max(row["count"] for row in index.entries.groupBy("shard").count().collect()) < 360
-    assert_same_rows(search(index, table.where("vec_id in (0, 600)"), 5), brute_force(vectors, [0, 600], 5))
+    (tier,) = build_index(table)
+    assert tier.sizes.max() >= 300 and max(len(file.ids) for _, file in stored_files(tier)) < 120
+    assert_same_rows(search([tier], table.where("vec_id % 3 = 0"), 5), brute_force(vectors, range(0, 900, 3), 5))
+
+
+def test_the_least_effort_still_fills_every_list(spark):
+    table = vectors_frame(spark, enumerate(np.random.default_rng(6).normal(size=(60, 4)).tolist()))
+    assert search(build_index(table), table, 30, effort=Effort(1, 0.0)).count() == 60 * 30
+
+
+def test_very_long_vectors_are_scored_whole_and_widen_no_other(spark):
+    random, lengths = np.random.default_rng(7), [100_000, 70_000, *[8] * 18]
+    vectors = np.array([np.pad(random.normal(size=length), (0, 100_000 - length)) for length in lengths])
+    table = vectors_frame(spark, [(row, vectors[row, :length].tolist()) for row, length in enumerate(lengths)])
+    index = build_index(table)
+    assert [tier.directions.shape for tier in index] == [(9, 8), (2, 100_000)]
+    assert_same_rows(search(index, table, 20), brute_force(vectors, range(20), 20))
 
 
 def test_odd_rows(spark):
     unusable = [(5, None), (6, []), (7, [0.0, 0.0]), (8, [1.0, None]), (9, [math.nan]), (10, [-math.inf])]
     rows = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [3.0]), (3, [-1.0, 0.0, 4.0]), (None, [1.0]), *unusable]
-    table = with_decoys(vectors_frame(spark, rows), "vector", "shard", "score")
+    table = with_decoys(vectors_frame(spark, rows), "vector", "pivot", "query", "score")
     expected = [(1, 1, 2, 3.0), (1, 2, 3, -1.0), (2, 1, 1, 3.0), (2, 2, 3, -3.0), (3, 1, 1, -1.0), (3, 2, 2, -3.0)]
     assert_same_rows(search(build_index(table), table, 20), expected)
 
 
 def test_no_queries_no_index_and_no_other_row(spark):
     one = vectors_frame(spark, [(0, [1.0])])
-    assert search(build_index(one), one, 20).collect() == []
-    assert search(build_index(one), one.limit(0), 20).collect() == []
+    index = build_index(one)
+    assert search(index, one, 20).collect() == []
+    assert search(index, one.limit(0), 20).collect() == []
     assert search(build_index(one.limit(0)), one, 20).collect() == []
+    with pytest.raises(ValueError, match="posting"):
+        build_index(one, postings=0)
 
 
 def test_recall_and_exact_scores_on_the_sample(spark, sample_dir):
