@@ -22,7 +22,8 @@ from farelane.storage.scratch import release, storing_result
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, trained on those with a quality label, scores below 0.3.
 
-    A null text is scored as an empty one, repeated rows share one fate, and without labels all rows stay.
+    A score of exactly 0.3 stays. A null text is scored as an empty one and a very long one as a whole, repeated
+    rows share one fate, and without labels all rows stay.
     """
     model = train_quality_model(docs, load_table(spark, sf_dir, "labels"))
     return _unwrapped(score_quality(_wrapped(docs), model).where(F.col("score") >= LEAST_QUALITY))
@@ -31,7 +32,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def remove_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every line that ten or more documents have, and bring ``n_chars`` up to date.
 
-    All rows stay, even those with nothing left. A null text becomes empty, and repeated rows count once.
+    All rows stay, even those with nothing left. A null text becomes empty, a very long one is cleaned to its last
+    line, and repeated rows count once.
     """
     cleaned = drop_repeated_lines(_wrapped(docs), BOILERPLATE_DOCUMENTS, keep_first=False)
     return _unwrapped(cleaned).withColumn("n_chars", F.length("text").cast("bigint"))
@@ -40,7 +42,8 @@ def remove_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents connected by sharing 80% of their 5-word shingles, keep the one with the lowest id.
 
-    Documents without words are duplicates of nothing and stay; of repeated rows one stays.
+    Documents without words are duplicates of nothing and stay; of repeated rows one stays. Very long texts are
+    compared whole.
     """
     return drop_near_duplicates(docs, shingle_words=5, percent=80)
 
@@ -49,12 +52,16 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Leave out or repeat whole documents, up to three times, so that sources weigh 1, 2, 3 in turn.
 
     A repeated document keeps its id. A null source is a source of its own, and documents without words go.
+    A very long text counts with all its words and is never cut.
     """
     return mix_sources(docs, rotating_weights).whole_documents()
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row's ``token_ids``, with their number and digests of them and of their decoding. A null text has none."""
+    """Every row's ``token_ids``, with their number and digests of them and of their decoding.
+
+    A null text has no tokens, a very long one is not truncated, and repeated rows each stay.
+    """
     coded = encode_documents(docs, Vocabulary(tokenizer_file(TOKENIZER)), and_decode=True)
     return coded.select("doc_id", "lang", "source", "token_ids", *round_trip_figures())
 

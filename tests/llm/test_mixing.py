@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from fractions import Fraction
 from random import Random
 
 import numpy as np
@@ -13,7 +14,7 @@ from farelane.llm.mixing.slots import draw_slots, permute
 from farelane.llm.mixing.targets import capped_targets
 from farelane.llm.queries import rotating_weights, source_mix_usage
 from tests.comparing import assert_same_rows
-from tests.llm.corpus import ask_corpus, with_decoys
+from tests.llm.corpus import ask_corpus, with_decoys, write_corpus
 from tests.odd_tables import frame
 
 DOCUMENTS = "doc_id bigint, text string, source string"
@@ -43,6 +44,32 @@ def test_excess_is_reshared_until_no_source_is_above_its_cap():
         capped_targets([1], [-1], 1, 1)
 
 
+def test_the_query_equals_a_plain_loop_that_reshares_the_excess(spark, tmp_path):
+    random, sources = Random(7), [None, "é", "b", "B", "", "a", "tiny", "z"]
+    texts = [(" x\t" * random.randint(0, 60), source) for n, source in enumerate(sources) for _ in range(3 ** (n % 5))]
+    texts += [(None, "a"), ("", "wordless")]
+    sizes = Counter()
+    for text, source in texts:
+        sizes[source] += len((text or "").split())
+    weights = {source: 1 + n % 3 for n, source in enumerate(sorted(sizes, key=lambda name: (name is None, name)))}
+    targets, capped = {}, set()
+    while not targets or (above := {source for source in sizes if targets[source] > 3 * sizes[source]}):
+        capped |= above if targets else set()
+        rest = Fraction(sizes.total() - 3 * sum(map(sizes.get, capped)), sum(map(weights.get, sizes.keys() - capped)))
+        targets = {source: 3 * sizes[source] if source in capped else rest * weights[source] for source in sizes}
+    assert 2 < len(capped) < len(sizes)
+
+    documents = [(doc_id, text, None, source, None) for doc_id, (text, source) in enumerate(texts)]
+    usage = source_mix_usage(spark, write_corpus(spark, tmp_path, documents=documents)).orderBy("doc_id").collect()
+    expected = [(len((text or "").split()), sizes[source], float(targets[source])) for text, source in texts]
+    assert [(row.size, row.source_size, row.target) for row in usage] == expected
+    taken = Counter()
+    for row, (_, source) in zip(usage, texts):
+        assert 0 <= row.taken <= 3 * row.size
+        taken[source] += row.taken
+    assert taken == {source: math.floor(target) for source, target in targets.items()}
+
+
 @pytest.mark.parametrize("count", [1, 2, 3, 16, 17, 1000])
 def test_every_key_permutes_all_indexes(count):
     keys = [np.full(count, key, np.uint64) for key in (1, 2)]

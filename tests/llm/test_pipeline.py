@@ -6,6 +6,7 @@ from random import Random
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from corpus_pipeline import STAGES, run
 from farelane.llm import queries
 from farelane.llm.bpe.vocabulary import tokenizer_file
@@ -80,6 +81,31 @@ def test_a_run_tokenizes_every_row_of_the_mix(spark, folder, results):
     assert_same_rows(run(spark, folder), results[5])
 
 
+def test_a_score_right_at_the_limit_stays(spark, folder, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "train_quality_model", lambda *_: None)
+    monkeypatch.setattr(corpus_pipeline, "score_quality", lambda docs, _: docs.withColumn("score", docs.doc_id / 10))
+    documents = load_table(spark, folder, "documents").where("doc_id IN (2, 3, 4)")
+    assert ids(corpus_pipeline.keep_good_documents(spark, documents, folder)) == Counter([3, 4])
+
+
+def test_every_stage_takes_very_long_texts_whole(spark, tmp_path):
+    random = Random(2)
+    opening, middle, other = (prose(random, 50_000) for _ in range(3))
+    # Made up for the test: shouted text as junk. The long texts all open alike and differ only far in.
+    junk = {doc_id: prose(random, 120).upper().replace(" ", "!! ") for doc_id in JUNK}
+    texts = {doc_id: f"{prose(random, 120)}\n{NOTICE}" for doc_id in range(20)} | junk
+    texts |= {50: f"{opening} {middle}\n{NOTICE}", 51: f"{opening} {middle} ou", 52: f"{opening} {other}"}
+    texts[53] = opening + "".join(junk.values()) * 100
+    rows = [(doc_id, text, "en", "a", len(text)) for doc_id, text in texts.items()]
+    labels = [(doc_id, int(doc_id not in junk)) for doc_id in [*range(20), *junk]]
+    result = run(spark, write_corpus(spark, tmp_path, documents=rows, labels=labels)).where("doc_id >= 20")
+
+    library = Tokenizer.from_file(tokenizer_file(queries.TOKENIZER))
+    kept = {50: f"{opening} {middle}", 52: texts[52]}
+    expected = [(doc_id, library.encode(text, add_special_tokens=False).ids) for doc_id, text in kept.items()]
+    assert_same_rows(result.select("doc_id", "token_ids"), expected)
+
+
 @pytest.fixture(scope="module")
 def empty_folder(spark, tmp_path_factory):
     return write_corpus(spark, tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, []))
