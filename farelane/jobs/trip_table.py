@@ -9,7 +9,6 @@ from farelane.functions.times import utc_date
 from farelane.operators.skew import join_stored
 from farelane.operators.trips import PIECE_ORDER, PIECE_SCHEMA, as_pieces, chain_pieces
 from farelane.rules import STANDARD, Rules
-from farelane.storage.keyed import FLEET_BUCKETS, KeyedTable
 from farelane.storage.scratch import materialize, scratch_scope
 from farelane.storage.versioned import VersionedTable, partition_values
 
@@ -27,7 +26,7 @@ class TripTable:
         schema = f"{PIECE_SCHEMA}, start_date date"
         self.segments = VersionedTable(spark, f"{path}/segments", schema, "start_date")
         self.trips = VersionedTable(spark, f"{path}/trips", f"{schema}, straight_km double", "start_date")
-        self.taxis = KeyedTable(spark, f"{path}/taxis", "taxi_id bigint, dates array<date>", "taxi_id", FLEET_BUCKETS)
+        self.taxis = VersionedTable(spark, f"{path}/taxis", "taxi_id bigint, dates array<date>")
 
     def read(self) -> DataFrame:
         """The current trips."""
@@ -59,11 +58,11 @@ class TripTable:
     def _note_dates(self, fresh: DataFrame) -> DataFrame:
         """Per taxi in the batch, its ``earliest`` new start and all its ``dates``, which are stored as well."""
         per_taxi = [F.min("start_ts").alias("earliest"), F.collect_set("start_date").alias("new")]
-        new = materialize(fresh.groupBy("taxi_id").agg(*per_taxi))
+        new = fresh.groupBy("taxi_id").agg(*per_taxi)
         dates = F.sort_array(F.array_union("new", F.coalesce("dates", "new")), asc=False)
-        arrivals = new.join(self.taxis.look_up(new), "taxi_id", "left").withColumn("dates", dates)
+        arrivals = new.join(self.taxis.read(), "taxi_id", "left").withColumn("dates", dates)
         arrivals = materialize(arrivals.drop("new"))
-        self.taxis.upsert(arrivals.drop("earliest"))
+        self.taxis.upsert(arrivals.drop("earliest"), "taxi_id")
         return arrivals
 
     def _restart_points(self, arrivals: DataFrame) -> DataFrame:

@@ -1,21 +1,17 @@
-"""A partitioned Parquet table that can be updated without ever being half written.
+"""A Parquet table whose updates appear all at once or not at all.
 
 Overwriting partitions in place destroys the old rows before the new ones are safe, and appending can
-pick up the leftovers of a killed run. Here each update goes to a new folder, and then publishes a
-small manifest that names the current folders of every partition. A job that stops earlier leaves the
-table as it was.
+pick up the leftovers of a killed run. Here Spark writes each update to a new folder, and one rename then
+publishes a small manifest of the current folders. A job that stops earlier leaves the table as it was.
+Nothing is ever merged or removed.
 
-    <path>/data/update=<version>-<times merged>-<random>/<column>=<value>/part-*.parquet
-    <path>/versions/<version>.json
-    <path>/batches/<name>.done
+    <path>/data/update=<version>-<random>/<column>=<value>/part-*.parquet
+    <path>/versions/<version>-<batch>.json
 """
 
 import json
-from bisect import bisect_left
-from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import dataclass
-from itertools import count
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,18 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelane.storage import files
-
-# So many folders of a partition that were merged equally often are merged into one.
-MERGED_FOLDERS = 8
-# Readers get so many versions to finish before this run removes a superseded folder that it wrote.
-RETAINED_VERSIONS = 10
-
-# Per table, the update folders that this run wrote, each with the last version that used it.
-_own_updates: dict[str, dict[files.NewFolder, int]] = defaultdict(dict)
+from farelane.storage.scratch import materialize, scratch_scope
 
 
 def partition_values(rows: DataFrame, column: str) -> set[str]:
-    """The distinct dates or buckets in a column, as they are written in folder names."""
+    """The distinct dates in a column, as they are written in folder names."""
     return {value for (value,) in rows.select(column).distinct().select(F.col(column).cast("string")).collect()}
 
 
@@ -53,21 +42,29 @@ class VersionedTable:
 
     def has_batch(self, batch: str) -> bool:
         """Whether an update of this name has been published."""
-        return batch == self._manifest()["batch"] or files.exists(self.spark, self._batch_mark(batch))
+        return any(name.partition("-")[2] == f"{quote(batch, safe='')}.json" for name in self._manifests())
 
     def partitions(self) -> set[str]:
         """The partitions that have been written."""
-        return set(self._manifest()["partitions"])
+        return set(self._current()[1].values())
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the given ones."""
-        chosen = self._manifest()["partitions"].items()
-        return self._scan([f for value, held in chosen if partitions is None or value in partitions for f in held])
+        chosen = [folder for folder, value in self._current()[1].items() if partitions is None or value in partitions]
+        reader = self.spark.read.schema(self.schema).options(**({"basePath": self._data} if chosen else {}))
+        return reader.parquet(*(f"{self._data}/{folder}" for folder in chosen)).select(*self._columns)
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add rows and keep all stored ones."""
         self.replace((), rows, batch)
 
+    @scratch_scope()
+    def upsert(self, rows: DataFrame, key: str) -> None:
+        """Put rows in place of the stored ones with the same keys, by a join that rewrites the whole table."""
+        changed = materialize(rows)
+        others = self.read().join(changed, key, "left_anti")
+        self.replace(self.partitions(), changed.unionByName(others).hint("rebalance"))
+
     def replace(
         self, partitions: Collection[str], rows: DataFrame, batch: str | None = None, kept: DataFrame | None = None
     ) -> None:
@@ -77,92 +74,52 @@ class VersionedTable:
         """
         if batch is not None and self.has_batch(batch):
             return
-        stored = self._manifest()["partitions"]
-        stored = self._publish({folder for value in partitions for folder in stored.get(value, [])}, rows, kept, batch)
-        for merges in count():
-            alike = [[folder for folder in held if folder.split("-")[1] == str(merges)] for held in stored.values()]
-            if not (small := {folder for held in alike if len(held) >= MERGED_FOLDERS for folder in held}):
-                return
-            stored = self._publish(small, self._scan(small), None, None, merges + 1)
+        version, folders = self._current()
+        update = files.NewFolder(self.spark, self._data, f"update={version + 1}")
+        staying = {folder: value for folder, value in folders.items() if value not in partitions}
+        draft, label = f"{self._versions}/{update.name}.draft", "" if batch is None else f"-{quote(batch, safe='')}"
+        files.write_text(self.spark, draft, json.dumps(staying | self._write(rows, kept, update)))
+        files.publish(self.spark, draft, f"{self._versions}/{version + 1:010d}{label}.json")
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the current version does not use, for a retention policy to clear between runs."""
-        used = {folder for held in self._manifest()["partitions"].values() for folder in held}
-        return [
-            f"{self._data}/{folder}"
-            for update in files.list_names(self.spark, self._data)
-            for folder in self._folders_of(update).values()
-            if folder not in used
-        ]
+        used, updates = self._current()[1], files.list_names(self.spark, self._data)
+        return [f"{self._data}/{folder}" for name in updates for folder in self._folders_of(name) if folder not in used]
 
     @property
     def _data(self) -> str:
         return f"{self.path}/data"
 
+    @property
+    def _versions(self) -> str:
+        return f"{self.path}/versions"
+
     @property
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
-    def _scan(self, folders: Collection[str]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema).options(**({"basePath": self._data} if folders else {}))
-        return reader.parquet(*(f"{self._data}/{folder}" for folder in folders)).select(*self._columns)
-
-    def _publish(
-        self, dropped: set[str], rows: DataFrame, kept: DataFrame | None, batch: str | None, merges: int = 0
-    ) -> dict[str, list[str]]:
-        """Make a version without the dropped folders and with the rows, and return its partitions' folders."""
-        manifest = self._manifest()
-        version = manifest["version"] + 1
-        update = files.NewFolder(self.spark, self._data, f"update={version}-{merges}")
-        self._write(rows, kept, update.path)
-
-        current = {value: sorted(set(held) - dropped) for value, held in manifest["partitions"].items()}
-        for value, folder in self._folders_of(update.name).items():
-            current.setdefault(value, []).append(folder)
-        current = {value: held for value, held in current.items() if held}
-        # A manifest names only its own batch, so the one before gets a mark of its own first.
-        if manifest["batch"] is not None and not files.exists(self.spark, mark := self._batch_mark(manifest["batch"])):
-            files.write_text(self.spark, mark, "")
-        draft = f"{self.path}/versions/{update.name}.draft"
-        files.write_text(self.spark, draft, json.dumps({"version": version, "partitions": current, "batch": batch}))
-        files.publish(self.spark, draft, self._manifest_path(version))
-
-        own, used = _own_updates[self.path], {folder.split("/")[0] for held in current.values() for folder in held}
-        own |= {folder: version for folder in own if folder.name in used} | {update: version}
-        for folder in [folder for folder, last_used in own.items() if version - last_used > RETAINED_VERSIONS]:
-            folder.remove()
-            del own[folder]
-        return current
-
-    def _write(self, rows: DataFrame, kept: DataFrame | None, folder: str) -> None:
+    def _write(self, rows: DataFrame, kept: DataFrame | None, update: files.NewFolder) -> dict[str, str]:
         layout = [self.partition_by] if self.partition_by else []
         rows = rows.select(*self._columns)
         if layout:
             rows = rows.hint("rebalance", *layout)
         if kept is not None:
             rows = rows.union(kept.select(*self._columns))
-        rows.write.mode("append").partitionBy(*layout).parquet(folder)
+        rows.write.mode("append").partitionBy(*layout).parquet(update.path)
+        return self._folders_of(update.name)
 
     def _folders_of(self, update: str) -> dict[str, str]:
+        """The folders of one update, each with its partition."""
         if self.partition_by is None:
-            return {"all": update}
+            return {update: "all"}
         prefix, names = f"{self.partition_by}=", files.list_names(self.spark, f"{self._data}/{update}")
-        return {name.removeprefix(prefix): f"{update}/{name}" for name in names if name.startswith(prefix)}
-
-    def _manifest(self) -> dict:
-        """The latest manifest. It is found by bisection, since a stream publishes too many to list."""
-
-        def is_unpublished(version: int) -> bool:
-            return not files.exists(self.spark, self._manifest_path(version))
-
-        bound = next(2**power for power in count() if is_unpublished(2**power))
-        latest = bisect_left(range(1, bound), True, key=is_unpublished)
-        if latest == 0:
-            return {"version": 0, "partitions": {}, "batch": None}
-        return json.loads(files.read_text(self.spark, self._manifest_path(latest)))
+        return {f"{update}/{name}": name.removeprefix(prefix) for name in names if name.startswith(prefix)}
 
-    def _manifest_path(self, version: int) -> str:
-        return f"{self.path}/versions/{version}.json"
+    def _manifests(self) -> list[str]:
+        return [name for name in files.list_names(self.spark, self._versions) if name.endswith(".json")]
 
-    def _batch_mark(self, batch: str) -> str:
-        return f"{self.path}/batches/{quote(batch, safe='')}.done"
+    def _current(self) -> tuple[int, dict[str, str]]:
+        """The latest version, and its folders with their partitions."""
+        if not (names := self._manifests()):
+            return 0, {}
+        return int(names[-1][:10]), json.loads(files.read_text(self.spark, f"{self._versions}/{names[-1]}"))

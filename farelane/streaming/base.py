@@ -11,8 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from farelane.rules import STANDARD, Rules
 from farelane.session import SHUFFLE_PARTITIONS, session_settings
 from farelane.sources.text import BATCH_BYTES, stream_lines
-from farelane.storage.keyed import KeyedTable
 from farelane.storage.outputs import read_table
+from farelane.storage.versioned import VersionedTable
 
 # Merge session windows before the shuffle, so that a hot taxi sends few rows to its task.
 _STREAM_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
@@ -81,9 +81,9 @@ class StreamJob(ABC):
         return read_table(self.spark, f"{self.output}/{name}", schema)
 
 
-def upsert_into(table: KeyedTable, aggregates: DataFrame) -> DataStreamWriter:
+def upsert_into(table: VersionedTable, aggregates: DataFrame, key: str) -> DataStreamWriter:
     """A writer that keeps a table equal to a streaming aggregation.
 
     Each batch brings the new totals of the keys that changed, so repeating one does no harm.
     """
-    return aggregates.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
+    return aggregates.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed, key))

@@ -12,7 +12,6 @@ from farelane.operators.skew import join_figures
 from farelane.sources.ride_files import parse_rides, reject_rides
 from farelane.sources.segment_files import SEGMENT_LAYOUT, SEGMENT_SCHEMA, parse_segments, reject_segments
 from farelane.sources.trip_files import parse_trips
-from farelane.storage.keyed import KeyedTable
 from farelane.storage.scratch import materialize, scratch_scope
 from farelane.storage.versioned import VersionedTable, partition_values
 from farelane.streaming.base import StreamJob, upsert_into
@@ -65,15 +64,15 @@ class DailyRevenue(StreamJob):
 
     def writers(self) -> Mapping[str, DataStreamWriter]:
         days = daily_revenue(parse_trips(self.lines()), self.rules)
-        return {"days": upsert_into(self.table, days)}
+        return {"days": upsert_into(self.table, days, "trip_date")}
 
     def read(self) -> DataFrame:
         return self.table.read()
 
     @property
-    def table(self) -> KeyedTable:
+    def table(self) -> VersionedTable:
         """The table that the job keeps."""
-        return KeyedTable(self.spark, f"{self.output}/days", DAILY_SCHEMA, "trip_date")
+        return VersionedTable(self.spark, f"{self.output}/days", DAILY_SCHEMA)
 
 
 class DistanceHistogram(StreamJob):
@@ -83,7 +82,7 @@ class DistanceHistogram(StreamJob):
         lines = self.lines()
         by_bin = parse_rides(lines).groupBy(F.floor(F.col("km") * BINS_PER_KM).alias("bin_no"))
         return {
-            "bins": upsert_into(self.table, by_bin.agg(F.count("*").alias("n"))),
+            "bins": upsert_into(self.table, by_bin.agg(F.count("*").alias("n")), "bin_no"),
             "quarantine": self.append_to("quarantine", reject_rides(lines)),
         }
 
@@ -95,6 +94,6 @@ class DistanceHistogram(StreamJob):
         return self.stored("quarantine", "file_name string, raw_line string")
 
     @property
-    def table(self) -> KeyedTable:
+    def table(self) -> VersionedTable:
         """The table that the job keeps."""
-        return KeyedTable(self.spark, f"{self.output}/bins", "bin_no bigint, n bigint", "bin_no")
+        return VersionedTable(self.spark, f"{self.output}/bins", "bin_no bigint, n bigint")

@@ -10,7 +10,7 @@ from farelane.functions.aggregates import record
 from farelane.functions.flags import at_airport, is_dropoff, is_on_time, is_pickup
 from farelane.functions.geometry import point
 from farelane.operators.segments import feed_segments
-from farelane.storage.keyed import FLEET_BUCKETS, KeyedTable
+from farelane.storage.versioned import VersionedTable
 from farelane.streaming.base import StreamJob, upsert_into
 from farelane.streaming.feed import stream_feed, with_arrival_watermark
 
@@ -35,19 +35,19 @@ class LatestState(StreamJob):
             .agg(F.max(sighting).alias("latest"), F.count("*").alias("segments"))
             .select("taxi_id", "latest.*", at_airport(point("latest."), self.rules).alias("at_airport"), "segments")
         )
-        return {"taxis": upsert_into(self.table, taxis)}
+        return {"taxis": upsert_into(self.table, taxis, "taxi_id")}
 
     def read(self) -> DataFrame:
         return self.table.read()
 
     @property
-    def table(self) -> KeyedTable:
+    def table(self) -> VersionedTable:
         """The table that the job keeps."""
         schema = (
             "taxi_id bigint, segment_id bigint, seen_at timestamp, lat double, lon double, "
             "is_full boolean, at_airport boolean, segments bigint"
         )
-        return KeyedTable(self.spark, f"{self.output}/taxis", schema, "taxi_id", FLEET_BUCKETS)
+        return VersionedTable(self.spark, f"{self.output}/taxis", schema)
 
 
 class AirportTraffic(StreamJob):
