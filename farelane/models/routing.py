@@ -2,6 +2,7 @@
 
 A segment is routed in a map tile that, with the eight around it, holds every believable route. Tiles
 come in sizes that double, and a longer segment takes a larger one. Each pair of nodes is routed once.
+A busy tile is split by the node at which hops begin, and each part gets a copy of the tile's links.
 """
 
 import math
@@ -26,6 +27,8 @@ from farelane.storage.scratch import materialize, supersede
 MAX_DETOUR_FACTOR = 2.0
 MAX_DETOUR_KM = 0.4
 
+HOPS_PER_TASK = 4000
+
 _CELL_KM = math.radians(EARTH_RADIUS_KM / NODES_PER_DEGREE)
 _TURNS = ["first_lat", "first_lon", "last_lat", "last_lon"]
 _ROUTES = ", ".join(["a bigint", "b bigint", *(f"{name} double" for name in ["inner_km", *_TURNS])])
@@ -72,8 +75,11 @@ def _route(asked: DataFrame, roads: DataFrame) -> DataFrame:
     around = roads.withColumn("side", F.explode(F.lit(sides).cast("array<int>")))
     for name, number in zip(TILE, row_and_column(F.col("a"))):
         around = around.withColumn(name, and_adjacent(_tile(number)))
-    needed = around.join(asked.select(*keys).distinct(), keys)
-    return asked.groupBy(*keys).cogroup(needed.groupBy(*keys)).applyInArrow(_route_tile, _ROUTES)
+    tiles = materialize(asked.groupBy(*keys).agg(F.ceil(F.count("*") / HOPS_PER_TASK).alias("parts")))
+    hops = join_stored(asked, tiles, keys).withColumn("part", F.pmod(F.xxhash64("a"), "parts"))
+    links = join_stored(around, tiles, keys).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    hops, links = (side.drop("parts").groupBy(*keys, "part") for side in (hops, links))
+    return hops.cogroup(links).applyInArrow(_route_tile, _ROUTES)
 
 
 def _route_tile(hops: pa.Table, links: pa.Table) -> pa.Table:
