@@ -1,69 +1,166 @@
-"""Greedy one-to-one matching in many independent graphs, any of which may be huge.
-
-A pair that ranks first for both of its ends is taken whatever happens elsewhere (Preis, "Linear time
-1/2-approximation algorithm for maximum weighted matching in general graphs", 1999). A large graph loses all
-such pairs and their rivals at once, pass after pass, until a task can go through what is left of it. Where all
-nodes want the same partners there are few such pairs, so each pass also settles a task's worth of the best ones.
+"""Greedy one-to-one links between loose ends and loose starts, for ids of any size. No pair is ever stored.
+
+1. The loose ends of an id that fit a task are linked there.
+2. A crowded id is linked over ever longer pauses. Each time, the cells of a grid in space and time tie it into
+   *knots* that cannot affect each other. Ends that lie densely are used up while the cells are still small.
+3. In a knot that is still too large, every row finds its first choice, tile by tile. Those that choose each other
+   are linked (Preis, "Linear time 1/2-approximation algorithm for maximum weighted matching", 1999). Where all want
+   the same partners these are few, so one task also links the rows with the best choices. Then the knot is tied anew.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelane.operators.skew import counting_share, split_crowded
+from farelane.functions.geometry import EARTH_RADIUS_KM
+from farelane.functions.times import HOUR, MICROS_PER_SECOND
+from farelane.operators.components import connected_components
+from farelane.operators.partners import Reach, first_choices, link_greedily
+from farelane.operators.skew import counting_share, join_figures, split_crowded
 from farelane.session import max_group_rows
-from farelane.storage.scratch import materialize, materialize_all, supersede
+from farelane.storage.scratch import materialize, materialize_all, storing_result, supersede
+
+# A crowded id is linked over these shares of the longest pause in turn.
+_PAUSE_SHARES = (1 / 120, 1 / 24, 1 / 5, 1)
+# Small knots and cells share a task, in bundles of about this share of its limit.
+_BUNDLE_SHARE = 1 / 16
 
-_LINK = ["graph", "a", "b"]
+_LOOSE = ["graph", "node", "starts", "micros", "lat", "lon"]
 
 
-def greedy_matching(pairs: DataFrame, costs: Sequence[str]) -> DataFrame:
-    """The stored ``graph``, ``a`` and ``b`` of the pairs that are taken when no ``a`` and no ``b`` may be used twice.
+def greedy_links(loose: DataFrame, reach: Reach) -> DataFrame:
+    """The stored ``graph``, end ``a`` and start ``b`` of the links between the rows of a stored table.
 
-    Pairs take their turn in ascending order of the ``costs`` columns, then of ``a`` and of ``b``. Those two are
-    bigints that name nodes of two separate sides, and ``graph`` is a bigint that all pairs of a node share.
+    Each row has a ``graph``, a ``node``, whether that ``starts`` or ends there, and the fix: ``micros``, ``lat`` and
+    ``lon``. An end and a start of one graph that are in reach take their turn by pause, distance to the millimetre
+    and their two nodes, and are linked if both are still free.
     """
-    order = [*costs, "a", "b"]
-    return materialize_all(pairs.sparkSession, _passes(pairs.select("graph", *order), order))
+    return materialize_all(loose.sparkSession, _link_ids(loose.select(*_LOOSE), reach))
+
 
+def _link_ids(loose: DataFrame, reach: Reach) -> Iterator[DataFrame]:
+    fitting, crowded = split_crowded(loose, ["graph"])
+    yield _link_groups(fitting, reach)
+    if crowded is None:
+        return
+    crowded = materialize(crowded)
+    for share in _PAUSE_SHARES:
+        shorter = reach._replace(seconds=round(share * reach.seconds) or reach.seconds)
+        links = materialize_all(loose.sparkSession, _link_knots(crowded, shorter))
+        yield links
+        crowded = supersede(_still_loose(crowded, links), crowded, links)
 
-def _passes(pairs: DataFrame, order: list[str]) -> Iterator[DataFrame]:
-    pairs = materialize(pairs)
+
+def _link_knots(loose: DataFrame, reach: Reach) -> Iterator[DataFrame]:
+    limit, size = max_group_rows(loose.sparkSession), F.col("size")
     while True:
-        fitting, crowded = split_crowded(pairs, ["graph"])
-        yield _take_in_turn(fitting, order)
-        if crowded is None:
+        knotted = _tie_knots(loose, reach)
+        total, largest = knotted.agg(F.count("*"), F.zeroifnull(F.max(size))).first()
+        fitting = knotted.where(size <= limit).withColumn("task", _bundle("knot", total, limit))
+        yield _link_groups(fitting, reach, "task")
+        if largest <= limit:
             return
-        mutual = _first_choices(crowded, "a", order).intersect(_first_choices(crowded, "b", order))
-        certain = materialize(mutual.union(_take_in_turn(_leading(crowded, order), order)).distinct())
+        choosing = _with_first_choices(knotted.where(size > limit).drop("size"), reach)
+        of_leaders = _link_groups(_leading(choosing), reach, "knot")
+        certain = materialize(_mutual_choices(choosing).union(of_leaders).distinct())
         yield certain
-        pairs = supersede(crowded.join(certain, "a", "left_anti").join(certain, "b", "left_anti"), pairs, certain)
+        loose = supersede(_still_loose(choosing, certain), knotted, choosing, certain)
+
+
+def _link_groups(loose: DataFrame, reach: Reach, *keys: str) -> DataFrame:
+    def link(rows: pa.Table) -> pa.Table:
+        fences = rows["fences"][0].as_py() if "fences" in rows.column_names else [None, None]
+        a, b = link_greedily(rows, reach, [fence and tuple(fence.values()) for fence in fences]).T.copy()
+        return pa.table({"graph": pa.repeat(rows["graph"][0], len(a)), "a": a, "b": b})
+
+    return loose.groupBy("graph", *keys).applyInArrow(link, "graph bigint, a bigint, b bigint")
+
+
+def _still_loose(loose: DataFrame, links: DataFrame) -> DataFrame:
+    taken = links.selectExpr("stack(2, a, false, b, true) AS (node, starts)")
+    return loose.join(taken, ["node", "starts"], "left_anti").select(*_LOOSE)
+
 
+def _bundle(key: str, total: int, limit: int) -> Column:
+    """A key of its own for a knot or cell of some ``size``, and a shared one for a small one."""
+    shared = F.pmod(F.xxhash64(key), F.lit(max(math.ceil(total / (_BUNDLE_SHARE * limit)), 1)))
+    return F.when(F.col("size") > _BUNDLE_SHARE * limit, F.col(key)).otherwise(shared)
 
-def _take_in_turn(pairs: DataFrame, order: list[str]) -> DataFrame:
-    def take(graph: pa.Table) -> pa.Table:
-        ranked = graph.sort_by([(name, "ascending") for name in order]).select(_LINK)
-        used_a, used_b, taken = set(), set(), []
-        for row, (a, b) in enumerate(zip(ranked["a"].to_numpy().tolist(), ranked["b"].to_numpy().tolist())):
-            if a not in used_a and b not in used_b:
-                used_a.add(a)
-                used_b.add(b)
-                taken.append(row)
-        return ranked.take(taken)
 
-    return pairs.groupBy("graph").applyInArrow(take, "graph bigint, a bigint, b bigint")
+def _on_grid(loose: DataFrame, reach: Reach) -> DataFrame:
+    """Each start in its own ``cell``, and each end in all the cells that it can reach."""
+    # The margin keeps rounding from hiding a pair right at the speed limit.
+    radius = math.degrees(reach.kmh * reach.seconds / HOUR / EARTH_RADIUS_KM) + 1e-6
+    side, reaching = 2 * radius, (~F.col("starts")).cast("int")
+    # Longitude is shrunk as at the latitude nearest to the pole that a pair in this row can have.
+    east = F.col("lon") * F.cos(F.radians(F.least((F.abs(F.col("row") + 0.5) + 1) * side, F.lit(90.0))))
+    slot = F.floor(F.col("micros") / (reach.seconds * MICROS_PER_SECOND))
 
+    def around(degrees: Column) -> Column:
+        return F.explode(F.sequence(*(F.floor((degrees + way * radius * reaching) / side) for way in (-1, 1))))
 
-def _first_choices(pairs: DataFrame, side: str, order: list[str]) -> DataFrame:
-    return pairs.groupBy(side).agg(F.min(F.struct(*order, "graph")).alias("pair")).select("pair.*").select(*_LINK)
+    placed = (
+        loose.withColumn("slot", F.explode(F.sequence(slot, slot + reaching)))
+        .withColumn("row", around(F.col("lat")))
+        .withColumn("column", around(east))
+    )
+    return placed.select(*loose.columns, F.xxhash64("graph", "slot", "row", "column").alias("cell"))
 
 
-def _leading(pairs: DataFrame, order: list[str]) -> DataFrame:
-    """The pairs whose turn comes first, about half as many as a task may hold. The sample only places the cut."""
-    limit, rank = max_group_rows(pairs.sparkSession), F.struct(*order)
+@storing_result
+def _tie_knots(loose: DataFrame, reach: Reach) -> DataFrame:
+    """The rows that share a cell with one of the other side, with their ``knot`` and its ``size``."""
+    placed = _on_grid(loose, reach)
+    starts = placed.where("starts")
+    meeting = join_figures(placed.where("NOT starts"), starts.select("cell").distinct(), ["cell"])
+    ends = materialize(meeting.groupBy(*_LOOSE).agg(F.min("cell").alias("cell"), F.collect_list("cell").alias("cells")))
+    ties = materialize(ends.select("graph", F.col("cell").alias("a"), F.explode("cells").alias("b")).distinct())
+    knots = connected_components(ties).toDF("cell", "knot")
+    knotted = join_figures(ends.drop("cells").unionByName(starts), knots, ["cell"]).drop("cell")
+    return join_figures(knotted, knotted.groupBy("knot").agg(F.count("*").alias("size")), ["knot"])
+
+
+@storing_result
+def _with_first_choices(loose: DataFrame, reach: Reach) -> DataFrame:
+    """The rows that have a partner in reach, with the best as ``choice``. A crowded cell is cut into tiles."""
+
+    def choose(tile: pa.Table) -> pa.Table:
+        node, starts, *choice = np.ascontiguousarray(first_choices(tile, reach).T)
+        return pa.table([node, starts == 1, *choice], ["node", "starts", "pause", "way", "partner"])
+
+    limit, placed, starts = max_group_rows(loose.sparkSession), _on_grid(loose, reach), F.col("starts")
+    blocks = {name: F.ceil(2 * F.count_if(side) / limit) for name, side in {"down": ~starts, "across": starts}.items()}
+    cells = placed.groupBy("cell").agg(F.count("*").alias("size"), *(count.alias(n) for n, count in blocks.items()))
+    tiles = join_figures(placed, cells.where("down > 0 AND across > 0"), ["cell"])
+    for name, is_own_side in {"down": ~starts, "across": starts}.items():
+        numbers = F.when(is_own_side, F.array(F.pmod(F.xxhash64("node"), name)))
+        tiles = tiles.withColumn(name, F.explode(numbers.otherwise(F.sequence(F.lit(0), F.col(name) - 1))))
+    tasks = tiles.withColumn("task", _bundle("cell", placed.count(), limit)).groupBy("graph", "task", *blocks)
+    choices = tasks.applyInArrow(choose, "node bigint, starts boolean, pause bigint, way bigint, partner bigint")
+    best = choices.groupBy("node", "starts").agg(F.min(F.struct("pause", "way", "partner")).alias("choice"))
+    return loose.join(best, ["node", "starts"])
+
+
+def _mutual_choices(choosing: DataFrame) -> DataFrame:
+    of_ends = choosing.where("NOT starts").selectExpr("graph", "node AS a", "choice.partner AS b")
+    of_starts = choosing.where("starts").selectExpr("graph", "choice.partner AS a", "node AS b")
+    return of_ends.intersect(of_starts)
+
+
+def _leading(choosing: DataFrame) -> DataFrame:
+    """About a task's worth of each knot: on either side the rows with the best choices, up to that side's fence.
+
+    No row can be chosen at less than its own first choice costs. The sample only places the ``fences``.
+    """
+    limit, rank = max_group_rows(choosing.sparkSession), F.struct("choice.pause", "choice.way", "node")
     share = counting_share(limit)
-    sampled = pairs.sample(share, seed=0).orderBy(*order).limit(math.ceil(share * limit / 2))
-    return pairs.where(rank <= sampled.select(F.max(rank)).scalar())
+    place = F.row_number().over(Window.partitionBy("knot", "starts").orderBy("rank"))
+    sampled = choosing.sample(share, seed=0).withColumn("rank", rank).withColumn("place", place)
+    is_fence = F.col("place") == math.ceil(share * limit / 2)
+    fences = F.array(*(F.max(F.when(is_fence & (F.col("starts") == side), F.col("rank"))) for side in (False, True)))
+    fenced = join_figures(choosing, sampled.groupBy("knot").agg(fences.alias("fences")), ["knot"])
+    return fenced.where(~(rank > F.get("fences", F.col("starts").cast("int"))).eqNullSafe(True))

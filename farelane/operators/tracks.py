@@ -1,32 +1,26 @@
 """Tracks: chains of moves that one car could have driven, even where many cars report under one id.
 
 Nearly every move starts at the very time and point at which another ends, and those are paired by rank,
-without a search. Only the loose ends look for partners, over ever longer pauses. Ends that lie densely are
-used up while the pause, and so the distance in reach, is still short, which keeps the candidate pairs few.
+without a search. Only the loose ends that are left look for partners.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelane.functions.flags import is_too_fast
-from farelane.functions.geometry import EARTH_RADIUS_KM, flat_km, point, round_km
+from farelane.functions.geometry import point
 from farelane.functions.grid import FINE, cell_id
-from farelane.functions.times import HOUR, MICROS_PER_SECOND
 from farelane.operators.components import connected_components
-from farelane.operators.matching import greedy_matching
+from farelane.operators.matching import greedy_links
+from farelane.operators.partners import Reach
 from farelane.operators.segments import COORDINATES
 from farelane.operators.skew import join_figures
 from farelane.rules import STANDARD, Rules
-from farelane.storage.scratch import materialize, supersede
+from farelane.storage.scratch import materialize
 
-# The longest pause of each search, in seconds. After the last of them a track is over.
-PAUSES = (5, 25, 120, 600)
+MAX_PAUSE_SECONDS = 600
 
 _MOVE = ["taxi_id", "start_ts", "end_ts", *COORDINATES]
 _FIX = ["graph", "micros", "lat", "lon"]
-_KM_DECIMALS = 6
 
 
 def separate_tracks(segments: DataFrame, rules: Rules = STANDARD) -> DataFrame:
@@ -41,15 +35,13 @@ def separate_tracks(segments: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     moves = materialize(segments.groupBy(*_MOVE).agg(F.min("segment_id").alias("node")))
     joints = materialize(_joints(moves))
     is_closed = F.isnotnull("a") & F.isnotnull("b")
-    links, loose = joints.where(is_closed).select("graph", "a", "b"), materialize(joints.where(~is_closed))
-    for pause in PAUSES:
-        bridges = greedy_matching(_pairs_in_reach(loose, pause, rules.max_kmh), ["pause", "km"])
-        links = links.unionByName(bridges)
-        loose = supersede(loose.join(bridges, "a", "left_anti").join(bridges, "b", "left_anti"), loose)
+    loose = joints.where(~is_closed).withColumns({"node": F.coalesce("a", "b"), "starts": F.isnull("a")})
+    bridges = greedy_links(loose, Reach(MAX_PAUSE_SECONDS, rules.max_kmh))
+    chains = materialize(connected_components(joints.where(is_closed).select(*bridges.columns).union(bridges)))
 
     # A move whose start is still loose opens a track.
-    chains = materialize(connected_components(links))
-    openers = chains.join(loose.select(F.col("b").alias("node")), "node").withColumnRenamed("node", "track_id")
+    opening = loose.where("starts").join(bridges, "b", "left_anti").select("node")
+    openers = chains.join(opening, "node").withColumnRenamed("node", "track_id")
     placed = moves.join(join_figures(chains, openers, ["component"]), "node", "left")
     tracks = placed.select(*_MOVE, F.coalesce("track_id", "node").alias("track_id"))
     return join_figures(segments, tracks, _MOVE).select(*segments.columns, "track_id")
@@ -80,38 +72,3 @@ def _joints(moves: DataFrame) -> DataFrame:
         .agg(F.min(F.when(~starts, node)).alias("a"), F.min(F.when(starts, node)).alias("b"))
         .drop("cell", "turn")
     )
-
-
-def _pairs_in_reach(loose: DataFrame, max_pause: int, max_kmh: float) -> DataFrame:
-    """Each loose end with the loose starts that a car can reach within the pause, found on a grid in space and time."""
-    period = max_pause * MICROS_PER_SECOND
-    # The margin keeps rounding from hiding a pair right at the speed limit.
-    reach = math.degrees(max_kmh * max_pause / HOUR / EARTH_RADIUS_KM) + 1e-6
-    side = 2 * reach
-    # Longitude is shrunk as at the latitude nearest to the pole that a pair in this row can have.
-    east = F.col("lon") * F.cos(F.radians(F.least((F.abs(F.col("row") + 0.5) + 1) * side, F.lit(90.0))))
-    slot = F.floor(F.col("micros") / period)
-
-    def around(degrees: Column) -> Column:
-        return F.explode(F.sequence(F.floor((degrees - reach) / side), F.floor((degrees + reach) / side)))
-
-    ends = (
-        loose.where(F.isnotnull("a"))
-        .drop("b")
-        .withColumn("slot", F.explode(F.array(slot, slot + 1)))
-        .withColumn("row", around(F.col("lat")))
-        .withColumn("column", around(east))
-    )
-    starts = (
-        loose.where(F.isnotnull("b"))
-        .drop("a")
-        .withColumns({"slot": slot, "row": F.floor(F.col("lat") / side)})
-        .withColumn("column", F.floor(east / side))
-        .withColumnsRenamed({name: f"next_{name}" for name in ("micros", "lat", "lon")})
-    )
-    pause, km = (F.col("next_micros") - F.col("micros")) / MICROS_PER_SECOND, flat_km(point(), point("next_"))
-    return (
-        ends.join(starts, ["graph", "slot", "row", "column"])
-        .where(pause.between(0, max_pause) & ~is_too_fast(km, pause / HOUR, max_kmh))
-        .select("graph", "a", "b", pause.alias("pause"), round_km(km, _KM_DECIMALS).alias("km"))
-    )
