@@ -54,6 +54,9 @@ NUMBER_BETWEEN_SPACES = NUMBER._replace(shape=r"[-+.0123456789eE\t]+")
 TIME = Field(_CLOCK, read_time)
 QUOTED_TIME = Field(f"(?:'{_CLOCK}'|{_CLOCK_AMONG_QUOTES})", lambda text: read_time(F.replace(text, F.lit("'"))))
 
+# Seconds since 1970, as one to ten digits.
+EPOCH_SECONDS = Field(r"\d{1,10}", lambda text: F.timestamp_seconds(text.try_cast("bigint")))
+
 # True for "true" in any letter case, and false for anything else.
 FLAG = Field("[^,]*", lambda text: text.rlike(r"(?i)\Atrue\z"), is_cheap=True)
 

@@ -12,6 +12,7 @@ from farelane.functions.times import DAY, HOUR, MINUTE, period_no, seconds_betwe
 from farelane.operators.intervals import hourly_concurrency, split_at_periods
 from farelane.operators.ordered import track_order
 from farelane.operators.runs import Runs, first, last, merge_runs
+from farelane.operators.stops import find_stops
 from farelane.sources.tables import Tables, load_segments
 
 SHIFT_BREAK_SECONDS = 2 * HOUR
@@ -72,6 +73,11 @@ def taxi_shifts(spark: SparkSession, tables: Tables) -> DataFrame:
     )
 
 
+def taxi_stops(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Where and when a taxi stays within 100 metres of one point for five minutes or more."""
+    return find_stops(_steady_segments(spark, tables))
+
+
 def airport_visits(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each stay of a taxi at the airport, and whether it came and left with a passenger."""
 

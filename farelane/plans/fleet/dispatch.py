@@ -11,6 +11,7 @@ from farelane.functions.times import HOUR, MINUTE
 from farelane.operators.meter import meter_events, with_next_pickup
 from farelane.operators.proximity import Reach, nearest_other_taxi
 from farelane.operators.quantiles import MEDIAN, exact_quantiles
+from farelane.operators.schedules import assign_cars
 from farelane.operators.sharing import sharing_partners
 from farelane.sources.tables import Tables, load_filed_trips, load_segments
 from farelane.storage.scratch import materialize
@@ -19,6 +20,7 @@ NEXT_FARE_SECONDS = 4 * HOUR
 FREE_TAXI_REACH = Reach(km=3.0, seconds_before=2 * MINUTE, seconds_after=0)
 SHARING_KM = 2.0
 SHARING_SECONDS = 15 * MINUTE
+EMPTY_KMH = 25.0
 
 
 def time_to_next_fare(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -61,5 +63,10 @@ def shareable_airport_trips(spark: SparkSession, tables: Tables) -> DataFrame:
     return sharing_partners(trips, SHARING_KM, SHARING_SECONDS)
 
 
+def minimum_fleet_plan(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Each date's paid trips divided among the fewest cars that could drive them, at 25 km/h in between."""
+    return assign_cars(load_filed_trips(spark, tables).where(is_paid()), EMPTY_KMH)
+
+
 def _at_end_point(time: str) -> list[Column]:
     return [F.col(time).alias("ts"), F.col("end_lat").alias("lat"), F.col("end_lon").alias("lon")]

@@ -6,15 +6,18 @@ from pyspark.sql import functions as F
 from farelane.functions.aggregates import sum_if
 from farelane.functions.flags import fare, is_airport_trip
 from farelane.jobs.airport_revenue import reconstruct_trips
+from farelane.jobs.trip_history import consolidate_trips
 from farelane.jobs.trip_table import TripTable
 from farelane.operators.linking import link_trips
 from farelane.operators.segments import COORDINATES
 from farelane.operators.touching import touching_components
 from farelane.operators.trips import TRIP_KEYS, chain_trips
+from farelane.plans.ingest.loads import segment_archive_upsert
 from farelane.sources.replay import DELIVERIES, arrival_batch, restored_files
-from farelane.sources.tables import Tables, load_segments
+from farelane.sources.ride_files import parse_timed_rides
+from farelane.sources.tables import Tables, load_filed_trips, load_segments, load_table
 from farelane.sources.trip_files import read_trips
-from farelane.storage.scratch import scratch_folder
+from farelane.storage.scratch import scratch_folder, scratch_scope
 
 _FLAGS = ("too_fast", "near_airport")
 _ENDS = ("start_ts", "start_lat", "start_lon", "end_ts", "end_lat", "end_lon")
@@ -67,3 +70,10 @@ def trip_table_incremental_update(spark: SparkSession, tables: Tables) -> DataFr
     for number in range(DELIVERIES):
         table.update(segments.where(batch == number), f"batch-{number}")
     return table.read().select("trip_id", "taxi_id", "start_ts", "end_ts", "segments", "straight_km", *_FLAGS)
+
+
+def trip_history_consolidation(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Every occupied trip of the feed, the depot files, the trip archive and the ride extracts, once and priced."""
+    output, rides = scratch_folder(spark, "history"), parse_timed_rides(load_table(spark, tables, "trip_end_lines"))
+    with scratch_scope():
+        return consolidate_trips(segment_archive_upsert(spark, tables), load_filed_trips(spark, tables), rides, output)

@@ -6,7 +6,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelane.functions.fields import NUMBER_BETWEEN_SPACES
+from farelane.functions.fields import EPOCH_SECONDS, ID, NUMBER_BETWEEN_SPACES
 from farelane.functions.geometry import straight_km
 from farelane.sources.text import Layout, is_valid, read_lines, split_fields
 
@@ -17,6 +17,12 @@ RIDE_LAYOUT: Layout = {
     "end_lat": (5, NUMBER_BETWEEN_SPACES),
     "end_lon": (6, NUMBER_BETWEEN_SPACES),
 }
+TIMED_RIDE_LAYOUT: Layout = {
+    "taxi_id": (0, ID),
+    "start_ts": (1, EPOCH_SECONDS),
+    "end_ts": (4, EPOCH_SECONDS),
+    **RIDE_LAYOUT,
+}
 
 
 def split_rides(lines: DataFrame) -> DataFrame:
@@ -38,6 +44,11 @@ def parse_rides(lines: DataFrame, strict: bool = False) -> DataFrame:
     return split_rides(lines).where(keep).drop("raw_line")
 
 
+def parse_timed_rides(lines: DataFrame) -> DataFrame:
+    """The rides whose taxi and times can be read as well, with the columns of a segment."""
+    return split_fields(lines, " ", TIMED_RIDE_LAYOUT).where(is_valid(TIMED_RIDE_LAYOUT)).drop("raw_line")
+
+
 def reject_rides(lines: DataFrame) -> DataFrame:
     """The lines that ``parse_rides`` skips."""
     return split_rides(lines).where(~is_valid_ride()).select(*lines.columns)

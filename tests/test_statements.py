@@ -23,6 +23,7 @@ QUERIES_BY_TABLES = {
         "distance_quantiles",
         "status_rule_revenue",
         "stream_speed_alerts",
+        "taxi_stops",
         "trip_open_data_release",
         "zone_driving_totals",
     ],
