@@ -1,9 +1,4 @@
-"""A page as a flat list of text blocks, and the shallow features by which they are classified.
-
-The word counts and link densities of a block and its two neighbours follow Kohlschütter, Fankhauser and
-Nejdl, "Boilerplate Detection using Shallow Text Features", 2010. The other features tell what the markup
-around the block says, if it says anything.
-"""
+"""A page as a flat list of text blocks."""
 
 import html
 import re
@@ -11,33 +6,23 @@ from collections import Counter
 from dataclasses import dataclass
 from typing import NamedTuple
 
-import numpy as np
+from farelane.llm.extraction.marks import Mark, read_tag
 
 # Elements that do not interrupt a line of text.
 _INLINE = frozenset(
-    "abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q rp rt ruby s samp "
-    "small source span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big button cite code data del dfn em font i ins kbd label mark nobr picture q rp rt "
+    "ruby s samp small span strike strong sub sup time tt u var".split()
 )
+_INLINE_VOID = frozenset("img source wbr".split())
 # Elements without content, and elements whose content is not read as text.
 _VOID = frozenset("area base br col embed hr input link meta param track".split())
 _UNREAD = frozenset("audio canvas datalist iframe noscript object select svg template video".split())
 # The open elements, beside a paragraph, that a start tag ends.
 _CELLS, _TERMS = ("td", "th"), ("dd", "dt")
 _ENDED_BY = {"li": ("li",), "dd": _TERMS, "dt": _TERMS, "td": _CELLS, "th": _CELLS, "tr": (*_CELLS, "tr")}
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that structure running text. Their blocks count towards the container around them.
-_PROSE = _HEADINGS | frozenset("blockquote caption dd dl dt figcaption figure li ol p pre ul".split())
-
-# Elements, and words in class, id or role, that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("aside button dialog footer form label menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads adv advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies copyright footer masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo recommended related replies reply share sharing sidebar signup social sponsor sponsored "
-    "subscribe toolbar widget".split()
-)
-# Words in class, id or role that mark the article itself.
-_ARTICLE_WORDS = frozenset("article content entry main post story".split())
+PROSE = HEADINGS | frozenset("blockquote caption dd dl dt figcaption figure li ol p pre ul".split())
 
 # Every branch also accepts the end of the page, so broken markup is never scanned twice.
 _MARKUP = re.compile(
@@ -47,9 +32,7 @@ _MARKUP = re.compile(
       | <[!?][^>]*>?""",
     re.DOTALL | re.IGNORECASE | re.ASCII | re.VERBOSE,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_SELF_CLOSED = re.compile(r"""(?:^|["'\s])/\Z""")
 # Eight digits are already beyond Unicode, and Python refuses to read thousands.
 _DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
@@ -58,19 +41,21 @@ _DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 class Element:
     """An element, what it inherits, and what it holds.
 
-    ``zone`` is 3 inside <article>, 2 inside <main>, and 1 inside an element that is named like them. ``words``
-    counts those outside links, in the blocks from ``start`` to before ``end``.
+    Its ``container`` holds it and its fellow paragraphs, and ``marked`` is the innermost element around it, or
+    itself, that has a ``mark``. ``words`` counts those outside links, in the blocks from ``start`` to before ``end``.
     """
 
     tag: str
     parent: "Element | None" = None
     container: "Element | None" = None
-    furniture: "Element | None" = None
+    marked: "Element | None" = None
+    mark: Mark = Mark.NONE
     zone: int = 0
     in_header: bool = False
     is_unread: bool = False
     holds_title: bool = False
     words: int = 0
+    link_words: int = 0
     start: int = 0
     end: int = 0
 
@@ -85,105 +70,31 @@ class Block(NamedTuple):
 
 
 def split_blocks(page: str) -> list[Block]:
-    """The readable blocks of a page in order, with references decoded and white space squeezed. Any markup will do."""
+    """The readable blocks of a page in order, with references decoded and white space squeezed. Any markup will do.
+
+    An inline element that is hidden or named as furniture is left out of its block, except in a code listing.
+    """
     reader, done = _Reader(), 0
     for markup in _MARKUP.finditer(page):
         reader.text(page[done : markup.start()])
         done = markup.end()
-        if markup["tag"] and (tag := markup["tag"].lower()) not in _INLINE:
+        if markup["tag"] and (tag := markup["tag"].lower()) not in _INLINE_VOID:
+            start, end = (reader.start_inline, reader.end_inline) if tag in _INLINE else (reader.start, reader.end)
             if markup["end"]:
-                reader.end(tag)
+                end(tag)
             else:
-                reader.start(tag, markup["attributes"])
+                start(tag, markup["attributes"])
     reader.text(page[done:])
     return reader.finish()
 
 
-class Features(NamedTuple):
-    """What the tree sees of a block.
-
-    Its container is the element that holds it and its fellow paragraphs. The largest container has the most
-    words outside furniture, and the section is the element that holds the title and what follows it.
-    """
-
-    words: int
-    link_density: float
-    previous_words: int
-    previous_link_density: float
-    next_words: int
-    next_link_density: float
-    in_furniture: bool
-    in_header: bool
-    is_heading: bool
-    is_paragraph: bool
-    is_prose: bool
-    zone: int
-    zones_below_best: int
-    container_against_largest: float
-    blocks_after_title: int
-    under_title: bool
-    beside_title: bool
-    beside_largest: bool
-    section_against_largest: float
-    container_blocks: int
-    has_title: bool
-    outside_running_text: bool
-
-
-def block_features(blocks: list[Block]) -> np.ndarray:
-    """One row of ``Features`` for each block of a page."""
-    page_words = sum(block.words - block.link_words for block in blocks)
-    in_furniture = [_is_furniture(block.element.furniture, page_words) for block in blocks]
-    content = [block.element for block, is_furniture in zip(blocks, in_furniture) if not is_furniture]
-    containers = Counter()
-    for block in blocks:
-        containers[block.element.container] += block.words - block.link_words
-    largest = max((element.container for element in content), key=containers.get, default=Element(""))
-    most_words = max(containers[largest], 1)
-    best_zone = max((element.zone for element in content), default=0)
-    title, section = _title_and_section(content, largest, best_zone)
-    runs_in_largest = title.container is largest and largest.end - largest.start > 1
-
-    shallow = [(0, 0.0), *((block.words, block.link_words / block.words) for block in blocks), (0, 0.0)]
-    rows = [
-        Features(
-            *shallow[number + 1],
-            *shallow[number],
-            *shallow[number + 2],
-            in_furniture=in_furniture[number],
-            in_header=element.in_header,
-            is_heading=element.tag in _HEADINGS,
-            is_paragraph=element.tag == "p",
-            is_prose=element.tag in _PROSE,
-            zone=element.zone,
-            zones_below_best=best_zone - element.zone,
-            container_against_largest=min(containers[element.container] / most_words, 1),
-            blocks_after_title=max(-1, min(number - title.start, 2)),
-            under_title=section.start <= number < section.end,
-            beside_title=element.container is title.container,
-            beside_largest=element.container.parent is largest.parent,
-            section_against_largest=min(section.words / most_words, 1),
-            container_blocks=element.container.end - element.container.start,
-            has_title=title.tag == "h1",
-            outside_running_text=runs_in_largest and element.container is not largest,
-        )
-        for number, (*_, element) in enumerate(blocks)
-    ]
-    return np.array(rows, np.float32).reshape(len(blocks), len(Features._fields))
+@dataclass(slots=True)
+class _Skipped:
+    """An inline element whose text is left out. It ends with its last end tag, or with the element around it."""
 
-
-def _title_and_section(content: list[Element], largest: Element, best_zone: int) -> tuple[Element, Element]:
-    """The likeliest title, and the smallest element that goes on after it. Or else twice the largest container."""
-    titles = [element for element in content if element.tag == "h1" and element.start < largest.end]
-    title = section = max(titles, key=lambda element: (element.zone == best_zone, element.start), default=largest)
-    while titles and section.parent is not None and (section.in_header or section.end == title.end):
-        section = section.parent
-    return title, section
-
-
-def _is_furniture(marked: Element | None, page_words: int) -> bool:
-    """An element that holds the title and most of the text only wraps the page, like a "with-sidebar" layout."""
-    return marked is not None and not (marked.holds_title and 2 * marked.words > page_words)
+    tag: str
+    depth: int
+    unclosed: int = 1
 
 
 class _Reader:
@@ -194,10 +105,11 @@ class _Reader:
         root.container = root
         self._open, self._open_tags = [root], Counter()
         self._link_depth: int | None = None
-        self._blocks, self._pieces, self._link_words = [], [], 0
+        self._skipped: _Skipped | None = None
+        self._blocks, self._pieces, self._link_words, self._in_code = [], [], 0, False
 
     def text(self, piece: str) -> None:
-        if not piece or self._open[-1].is_unread:
+        if not piece or self._open[-1].is_unread or self._skipped:
             return
         if "&" in piece:
             piece = html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", piece))
@@ -205,9 +117,29 @@ class _Reader:
         if self._link_depth is not None:
             self._link_words += len(piece.split())
 
-    def start(self, tag: str, attributes: str) -> None:
-        if tag == "a":
+    def start_inline(self, tag: str, attributes: str) -> None:
+        if self._skipped:
+            self._skipped.unclosed += tag == self._skipped.tag
+            return
+        said, is_listing = read_tag(tag, attributes), self._in_code or self._open_tags["pre"]
+        if (said.is_hidden or said.mark >= Mark.NAMED and not is_listing) and not _SELF_CLOSED.search(attributes):
+            self._skipped = _Skipped(tag, len(self._open))
+        elif tag == "a":
             self._link_depth = len(self._open) if "href" in attributes.lower() else None
+        elif tag == "code":
+            self._in_code = True
+
+    def end_inline(self, tag: str) -> None:
+        if self._skipped and tag == self._skipped.tag:
+            self._skipped.unclosed -= 1
+            self._skipped = self._skipped if self._skipped.unclosed else None
+        elif tag == "a":
+            self._link_depth = None
+        elif tag == "code":
+            self._in_code = False
+
+    def start(self, tag: str, attributes: str) -> None:
+        if self._skipped and tag in _VOID:
             return
         if tag not in _UNREAD and not self._open[-1].is_unread:
             self._end_block()
@@ -219,9 +151,6 @@ class _Reader:
             self._open_tags[tag] += 1
 
     def end(self, tag: str) -> None:
-        if tag == "a":
-            self._link_depth = None
-            return
         if not self._open[-1].is_unread:
             self._end_block()
         while self._open_tags[tag] and self._close().tag != tag:
@@ -239,34 +168,34 @@ class _Reader:
         closed.end = len(self._blocks)
         self._open_tags[closed.tag] -= 1
         closed.parent.words += closed.words
+        closed.parent.link_words += closed.link_words
         closed.parent.holds_title |= closed.holds_title
         if self._link_depth is not None and self._link_depth > len(self._open):
             self._link_depth = None
+        if self._skipped and self._skipped.depth > len(self._open):
+            self._skipped = None
         return closed
 
     def _end_block(self) -> None:
         if words := "".join(self._pieces).split():
             block = Block(" ".join(words), len(words), min(self._link_words, len(words)), self._open[-1])
             block.element.words += block.words - block.link_words
+            block.element.link_words += block.link_words
             self._blocks.append(block)
         self._pieces, self._link_words = [], 0
 
 
 def _element(tag: str, attributes: str, parent: Element) -> Element:
-    values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-    naming = "" if tag in ("html", "body") else " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    names = {word.lower() for word in _NAME_WORD.findall(naming)}
-    zone = 3 if tag == "article" else 2 if tag == "main" else int(not names.isdisjoint(_ARTICLE_WORDS))
-    is_hidden = "hidden" in values or _NOT_SHOWN.search(values.get("style", "")) is not None
+    said = read_tag(tag, attributes)
     element = Element(
         tag,
         parent,
-        zone=max(zone, parent.zone),
-        in_header=parent.in_header or tag == "header" or "header" in names,
-        is_unread=parent.is_unread or tag in _UNREAD or is_hidden,
+        mark=said.mark,
+        zone=max(said.zone, parent.zone),
+        in_header=parent.in_header or said.is_header,
+        is_unread=parent.is_unread or tag in _UNREAD or said.is_hidden,
         holds_title=tag == "h1",
     )
-    element.container = parent.container if tag in _PROSE else element
-    is_marked = tag in _FURNITURE_TAGS or not names.isdisjoint(_FURNITURE_WORDS)
-    element.furniture = element if is_marked else None if tag == "main" else parent.furniture
+    element.container = parent.container if tag in PROSE else element
+    element.marked = element if said.mark else None if tag == "main" else parent.marked
     return element

@@ -1,69 +1,104 @@
 """The labelled table behind the default tree: made-up pages in common layouts, with their main text.
 
-Only counts and markup matter to the tree, so the words are numbered fillers. A page marks its parts by
-HTML5 elements, by class names or not at all, which makes the tree learn from word counts and link
-densities too.
+Only counts and markup matter to the tree, so the words are numbered fillers. A page marks its parts by HTML5
+elements, by plain or vague class names, or not at all, and its article may bear the words of furniture too.
+That makes the tree rest on word counts and link densities wherever the markup is not plain.
 """
 
 import itertools
 import random
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-# For each part of a page, its HTML5 element and its usual class names.
+LAYOUTS = ("stacked", "columns", "table", "magazine", "flat")
+
+# For each part of a page: its HTML5 element, its plain class names, and its vague ones.
 _MARKS = {
-    "menu": ("nav", ["menu", "navbar", "breadcrumbs"]),
-    "header": ("header", ["header", "site-header", "masthead"]),
-    "sidebar": ("aside", ["sidebar", "widget", "related-posts"]),
-    "footer": ("footer", ["footer", "copyright"]),
-    "form": ("form", ["newsletter", "signup"]),
-    "advert": (None, ["ad", "promo", "cookie-notice"]),
-    "comments": (None, ["comments", "replies"]),
-    "article": ("article", ["post", "content", "story-body"]),
+    "menu": ("nav", ["menu", "navbar", "breadcrumbs"], ["nav-primary", "menu-main"]),
+    "header": ("header", ["header", "site-header", "masthead"], ["header-logo"]),
+    "sidebar": ("aside", ["sidebar", "widget"], ["related-posts", "sidebar-first"]),
+    "footer": ("footer", ["footer", "copyright"], ["footer-legal"]),
+    "form": ("form", ["newsletter", "signup"], ["signup-prompt"]),
+    "advert": (None, ["ad", "promo", "cookie-notice"], ["ad-leaderboard", "cookie-law"]),
+    "comments": (None, ["comments", "replies"], ["comment-thread"]),
+    "article": ("article", ["post", "content", "story-body"], ["post", "entry-text"]),
 }
+# Names that articles, and sections of them, have in spite of their words.
+_MISLEADING_CLASSES = ["category-social", "comments-open", "tag-cookies", "has-sidebar", "no-ads"]
+_MISLEADING_IDS = ["related-work", "social-impact", "share-price", "menu-planning"]
 
 
-def example_pages(count: int = 2500, seed: int = 0) -> list[tuple[str, str]]:
-    """Pairs of html and main text, the same on every call."""
+def example_pages(count: int = 2500, seed: int = 0, layouts: Sequence[str] = LAYOUTS) -> list[tuple[str, str]]:
+    """Pairs of html and main text in the given layouts, the same on every call."""
     chance = random.Random(seed)
-    return [_PageWriter(chance).page() for _ in range(count)]
+    return [_PageWriter(chance, chance.choice(layouts)).page() for _ in range(count)]
 
 
 class _PageWriter:
-    def __init__(self, chance: random.Random) -> None:
-        self._chance = chance
-        self._style = chance.choice(["elements", "elements", "classes", "classes", "unmarked"])
+    def __init__(self, chance: random.Random, layout: str) -> None:
+        self._chance, self._layout = chance, layout
+        self._style = chance.choice(["elements", "elements", "classes", "mixed", "mixed", "unmarked", "unmarked"])
         self._paragraph_form = chance.choice(["<p>{}</p>"] * 6 + ["<div>{}</div>", "<div><p>{}</p></div>"])
         self._numbers = itertools.count()
         self._main: list[str] = []
         self._in_article = False
 
     def page(self) -> tuple[str, str]:
-        if self._chance.random() < 0.04:
-            return self._paragraph(), self._main[0]
-        above = self._some(0.6, self._advert, self._header, self._menu, self._advert) + self._some(0.2, self._sidebar)
-        middle = self._article() + self._some(0.4, self._comments)
+        shape = self._chance.random()
+        whole = self._flat if self._layout == "flat" else self._nested
+        body = self._paragraph() if shape < 0.04 else self._article() if shape < 0.3 else whole()
+        return f"<html><body>{body}</body></html>", "\n".join(self._main)
+
+    def _flat(self) -> str:
+        """Nothing but one line after another. Only words and links tell where the running text begins and ends."""
+
+        def lines(*writers: Callable[[], str]) -> str:
+            return "".join(form.format(write()) for write in writers)
+
+        def trimmings() -> str:
+            return self._repeated(0, 2, lambda: lines(self._chance.choice([self._link_line, self._label])))
+
+        form = self._chance.choice(["<p>{}</p>", "<div>{}</div>", "{}<br>"])
+        above = trimmings() + lines(self._link_line)
+        text = self._some(0.5, lambda: self._kept("h1", 2, 12)) + lines(lambda: self._prose(25, 120))
+        briefest = self._chance.choice([4, 40])
+        text += self._repeated(0, 3, lambda: lines(lambda: self._prose(1, briefest), lambda: self._prose(25, 120)))
+        return above + text + lines(self._link_line) + trimmings()
+
+    def _nested(self) -> str:
+        above = self._some(0.6, self._advert, self._header, self._menu, self._advert)
+        middle = self._article() + self._some(self._layout == "magazine", self._teasers)
+        middle += self._some(0.4, self._comments)
         if self._style == "elements" and self._chance.random() < 0.4:
             middle = f"<main>{middle}</main>"
-        below = self._some(0.4, self._sidebar, self._advert, self._form) + self._some(0.8, self._footer)
-        if self._chance.random() < 0.08:
-            above = below = ""
-        return f"<html><body>{above}{middle}{below}</body></html>", "\n".join(self._main)
+        left, below = self._some(0.2, self._sidebar, self._menu), self._some(0.8, self._footer)
+        right = self._some(0.4, self._sidebar, self._advert, self._form)
+        if self._layout == "columns":
+            return f"<div>{above}</div><div><div>{left}</div><div>{middle}</div><div>{right}</div></div>{below}"
+        if self._layout == "table":
+            return f"<table><tr><td>{above}<tr><td>{left}<td>{middle}<td>{right}<tr><td>{below}</table>"
+        return above + left + middle + right + below
 
     def _article(self) -> str:
         self._in_article = True
-        title, parts = self._some(0.85, self._title), []
-        for _ in range(self._chance.choice([1, 1, 2, 3, 5, 9])):
-            parts.append(self._paragraph())
-            parts.append(self._some(0.07, self._subheading, self._list, self._table, self._quote, self._links))
+        title = self._some(0.8, self._title)
+        parts = ["" if title else self._some(0.5, lambda: self._kept("h2", 1, 12))]
+        paragraphs = self._chance.choice([1, 1, 2, 2, 3, 5, 12])
+        # Without a title, it takes a paragraph of some length to make an article.
+        substantial = None if title else self._chance.randrange(paragraphs)
+        for number in range(paragraphs):
+            parts.append(self._paragraph((35, 120)) if number == substantial else self._paragraph())
+            parts.append(self._some(0.07, self._subheading, self._list, self._table, self._quote, self._pointer))
+            parts.append(self._some(0.1, self._section, self._links) + self._some(0.05, self._list))
             if self._style != "unmarked":
-                parts.append(self._some(0.05, self._advert, self._advert, self._sidebar, self._form, self._footer))
-        self._in_article = False
+                parts.append(self._some(0.08, self._advert, self._sidebar) + self._some(0.03, self._form, self._footer))
         body, arrangement = "".join(parts), self._chance.random()
+        self._in_article = False
         if arrangement > 0.85:
             return title + body
-        if arrangement < 0.15:
-            return f"<div>{title}{self._part('article', body)}</div>"
-        return self._part("article", f"{title}<div>{body}</div>" if arrangement < 0.35 else title + body)
+        misleading = self._some(0.3, lambda: self._chance.choice(_MISLEADING_CLASSES))
+        if arrangement < 0.2:
+            return self._chance.choice(["<div>{}</div>", "{}"]).format(title + self._part("article", body, misleading))
+        return self._part("article", f"{title}<div>{body}</div>" if arrangement < 0.4 else title + body, misleading)
 
     def _title(self) -> str:
         title = self._kept("h1", 1, 20)
@@ -71,16 +106,25 @@ class _PageWriter:
             return f"<header>{title}{self._some(0.6, lambda: self._remark(2, 10))}</header>"
         return f"<div>{title}{self._kept('h2', 3, 15)}</div>" if self._chance.random() < 0.1 else title
 
-    def _paragraph(self) -> str:
-        words = self._words(*self._chance.choice([(1, 4), (5, 20), (20, 60), (20, 60), (60, 250)])).split()
+    def _paragraph(self, lengths: tuple[int, int] | None = None) -> str:
+        lengths = lengths or self._chance.choice([(1, 4), (5, 20), (20, 60), (20, 60), (60, 250)])
+        return self._paragraph_form.format(self._prose(*lengths))
+
+    def _prose(self, fewest: int, most: int) -> str:
+        words = self._words(fewest, most).split()
         self._main.append(" ".join(words))
         if len(words) > 2 and self._chance.random() < 0.3:
-            linked = self._chance.randint(1, min(6, len(words) - 1))
+            linked = self._chance.randint(1, min(6, len(words) // 2))
             words[:linked] = [f"<a href=/>{' '.join(words[:linked])}</a>"]
-        return self._paragraph_form.format(" ".join(words))
+        return " ".join(words)
 
     def _subheading(self) -> str:
-        return f"<section>{self._kept('h2', 1, 8)}{self._paragraph()}</section>"
+        return self._chance.choice(["<section>{}</section>", "{}"]).format(self._kept("h2", 1, 8) + self._paragraph())
+
+    def _section(self) -> str:
+        tag, level = self._chance.choice(["section", "div"]), self._chance.choice(["h2"] * 5 + ["h3"])
+        text = self._kept(level, 1, 8) + self._repeated(1, 3, lambda: f"<p>{self._prose(15, 120)}</p>")
+        return f"<{tag} id={self._chance.choice(_MISLEADING_IDS)}>{text}</{tag}>"
 
     def _list(self) -> str:
         return f"<ul>{self._repeated(2, 5, lambda: self._kept('li', 1, 15))}</ul>"
@@ -91,47 +135,70 @@ class _PageWriter:
     def _quote(self) -> str:
         return self._kept("blockquote", 3, 40)
 
+    def _pointer(self) -> str:
+        return f"<p>{self._words(1, 2)} <a href=/>{self._words(7, 14)}</a></p>"
+
     def _header(self) -> str:
         tag = self._chance.choice(["h1", "div", "p"])
-        return self._part("header", f"<{tag}>{self._words(1, 8)}</{tag}>{self._some(0.5, self._menu)}")
+        return self._part("header", f"<{tag}>{self._label()}</{tag}>{self._some(0.7, self._menu)}")
 
     def _menu(self) -> str:
         return self._part("menu", self._links())
 
     def _links(self) -> str:
-        item = self._chance.choice(["<li><a href=/>{}</a></li>", "<a href=/>{}</a> ", "<a href=/>{}</a> | "])
+        if self._chance.random() < 0.5:
+            return f"<div>{self._link_line()}</div>"
         longest = self._chance.choice([2, 8])
-        return f"<div>{self._repeated(2, 7, lambda: item.format(self._words(1, longest)))}</div>"
+        return f"<ul>{self._repeated(3, 9, lambda: f'<li><a href=/>{self._words(1, longest)}</a></li>')}</ul>"
+
+    def _link_line(self) -> str:
+        links = [f"<a href=/>{self._words(1, 4)}</a>" for _ in range(self._chance.randint(2, 7))]
+        return self._chance.choice([" ", " ", " | "]).join(links)
+
+    def _teasers(self) -> str:
+        def teaser() -> str:
+            return f"<div><h3><a href=/>{self._words(3, 10)}</a></h3><p>{self._words(8, 25)}</p></div>"
+
+        return self._part("sidebar", self._repeated(2, 4, teaser))
 
     def _advert(self) -> str:
         return self._part("advert", self._remark(1, 35))
 
     def _sidebar(self) -> str:
-        filling = self._some(0.7, self._links, lambda: self._remark(8, 60))
+        if self._chance.random() < 0.4:
+            return self._part("sidebar", f"<h2>{self._words(1, 4)}</h2>{self._links()}")
+        filling = self._some(0.7, self._links, lambda: self._remark(8, 40))
         return self._part("sidebar", f"<h3>{self._words(1, 4)}</h3>{filling}")
 
     def _form(self) -> str:
         return self._part("form", f"{self._remark(3, 20)}<input><button>{self._words(1, 2)}</button>")
 
     def _comments(self) -> str:
-        posts = self._repeated(1, 4, lambda: f"<div>{self._remark(1, 5)}<p>{self._words(2, 70)}</p></div>")
-        return self._part("comments", f"<h3>{self._words(1, 3)}</h3>{posts}")
+        def post() -> str:
+            author = self._chance.choice(["<a href=/>{}</a> w", "<a href=/>{}</a>", "{}"]).format(self._words(1, 3))
+            return f"<div>{author}<p>{self._words(2, 70)}</p></div>"
+
+        return self._part("comments", f"<h3>{self._words(1, 3)}</h3>{self._repeated(1, 4, post)}")
 
     def _footer(self) -> str:
-        return self._part("footer", self._some(0.4, self._links) + self._remark(2, 40))
+        return self._part("footer", self._some(0.5, self._links) + self._remark(2, 40))
+
+    def _label(self) -> str:
+        return self._words(1, 8)
 
     def _remark(self, fewest: int, most: int) -> str:
-        text = self._words(fewest, most) + self._some(0.3, lambda: f" <a href=/>{self._words(1, 3)}</a>")
+        text = self._words(fewest, most) + self._some(0.4, lambda: f" <a href=/>{self._words(1, 3)}</a>")
         return self._chance.choice([text, f"<p>{text}</p>"])
 
-    def _part(self, name: str, content: str) -> str:
-        element, classes = _MARKS[name]
+    def _part(self, name: str, content: str, also: str = "") -> str:
+        element, plain, vague = _MARKS[name]
         if self._style == "unmarked" or not self._in_article and self._chance.random() < 0.15:
-            return f"<div>{content}</div>"
-        if self._style == "elements" and element:
-            return f"<{element}>{content}</{element}>"
+            return f"<div class='{also}'>{content}</div>"
+        if element and (self._style == "elements" or self._style == "mixed" and self._chance.random() < 0.4):
+            return f"<{element} class='{also}'>{content}</{element}>"
         tag = "p" if "<p" not in content and name == "advert" and self._chance.random() < 0.5 else "div"
-        return f"<{tag} class={self._chance.choice(classes)}>{content}</{tag}>"
+        names = f"{self._chance.choice(vague if self._style == 'mixed' else plain)} {also}"
+        return f"<{tag} class='{names}'>{content}</{tag}>"
 
     def _kept(self, tag: str, fewest: int, most: int) -> str:
         self._main.append(self._words(fewest, most))

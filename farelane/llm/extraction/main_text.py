@@ -1,6 +1,7 @@
 """The main text of web pages: a decision tree says of each text block whether it belongs to the article."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from functools import cache
 from itertools import compress
 
 import numpy as np
@@ -9,13 +10,14 @@ from pyspark.sql import DataFrame
 
 from farelane.llm.batches import per_slice
 from farelane.llm.columns import text_or_empty
-from farelane.llm.extraction.blocks import block_features, split_blocks
+from farelane.llm.extraction.blocks import split_blocks
 from farelane.llm.extraction.examples import example_pages
+from farelane.llm.extraction.features import TRENDS, block_features
 from farelane.llm.sampling import bounded_sample
 from farelane.llm.trees import Tree, fit_tree
 
-_TREE_DEPTH = 12
-_LEAF_BLOCKS = 6
+_TREE_DEPTH = 16
+_LEAF_BLOCKS = 4
 
 
 def train_block_tree(labelled: DataFrame, max_pages: int = 2000) -> Tree:
@@ -29,9 +31,10 @@ def train_block_tree(labelled: DataFrame, max_pages: int = 2000) -> Tree:
     return _fit(bounded_sample(labelled.select("html", "main_text").dropna(), max_pages).collect())
 
 
+@cache
 def default_block_tree() -> Tree:
     """The tree fitted on the built-in table of labelled layouts."""
-    return _fit(example_pages())
+    return _fit(example_pages(), TRENDS)
 
 
 def extract_main_text(pages: DataFrame, tree: Tree | None = None) -> DataFrame:
@@ -52,7 +55,7 @@ def extract_main_text(pages: DataFrame, tree: Tree | None = None) -> DataFrame:
     return pages.withColumn("text", per_slice(main_texts, "string")(text_or_empty("html")))
 
 
-def _fit(pages: Iterable[tuple[str, str]]) -> Tree:
+def _fit(pages: Iterable[tuple[str, str]], trends: Sequence[int] = ()) -> Tree:
     features, labels = [], []
     for source, main_text in pages:
         blocks, main_lines = split_blocks(source), set(main_text.split("\n"))
@@ -60,4 +63,4 @@ def _fit(pages: Iterable[tuple[str, str]]) -> Tree:
         labels += [block.text in main_lines for block in blocks]
     if not labels:
         raise ValueError("the labelled pages have no text to learn from")
-    return fit_tree(np.concatenate(features), np.array(labels), _TREE_DEPTH, _LEAF_BLOCKS)
+    return fit_tree(np.concatenate(features), np.array(labels), _TREE_DEPTH, _LEAF_BLOCKS, trends)

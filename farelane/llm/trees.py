@@ -1,5 +1,6 @@
 """Decision trees and gradient-boosted trees for yes-or-no labels, fitted on small tables of numeric features."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -43,9 +44,12 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
-def fit_tree(features: np.ndarray, labels: np.ndarray, depth: int, leaf_rows: int) -> Tree:
-    """A tree split by Gini impurity, whose leaves hold their share of yes labels."""
-    return _Grower(features, depth, leaf_rows, penalty=0.0).grow(labels.astype(float), np.ones(len(labels)))
+def fit_tree(features: np.ndarray, labels: np.ndarray, depth: int, leaf_rows: int, trends: Sequence[int] = ()) -> Tree:
+    """A tree split by Gini impurity, whose leaves hold their share of yes labels.
+
+    A feature whose trend is 1 may only make a yes likelier as it grows, and one whose trend is -1 only less likely.
+    """
+    return _Grower(features, depth, leaf_rows, 0.0, trends).grow(labels.astype(float), np.ones(len(labels)))
 
 
 def fit_boosted_trees(features: np.ndarray, labels: np.ndarray, trees: int, depth: int, rate: float) -> BoostedTrees:
@@ -63,8 +67,11 @@ def fit_boosted_trees(features: np.ndarray, labels: np.ndarray, trees: int, dept
 class _Grower:
     """Grows trees over one table. A node's value is the sum of its targets over the sum of its weights."""
 
-    def __init__(self, features: np.ndarray, depth: int, leaf_weight: float, penalty: float) -> None:
+    def __init__(
+        self, features: np.ndarray, depth: int, leaf_weight: float, penalty: float, trends: Sequence[int] = ()
+    ) -> None:
         self._depth, self._leaf_weight, self._penalty = depth, leaf_weight, penalty
+        self._trends = np.array(trends or [0])[:, None]
         self._cuts = [_cuts(column) for column in features.T]
         self._bins = np.column_stack([np.searchsorted(cuts, column) for cuts, column in zip(self._cuts, features.T)])
 
@@ -93,6 +100,7 @@ class _Grower:
         gain = self._merit(low_target, low_weight) + self._merit(target - low_target, weight - low_weight)
         gain -= self._merit(target, weight)
         gain[np.minimum(low_weight, weight - low_weight) < self._leaf_weight] = 0
+        gain[self._trends * (target * low_weight - low_target * weight) < 0] = 0
         return divmod(int(gain.argmax()), _BINS) if gain.max() > _LEAST_GAIN else None
 
     def _merit(self, target: np.ndarray, weight: np.ndarray) -> np.ndarray:

@@ -2,13 +2,16 @@
 
 import html
 import re
+from itertools import compress
 from random import Random
 
 import numpy as np
 import pytest
 
-from farelane.llm.extraction.blocks import block_features, split_blocks
+from farelane.llm.extraction import examples
+from farelane.llm.extraction.blocks import split_blocks
 from farelane.llm.extraction.examples import example_pages
+from farelane.llm.extraction.features import Features, block_features
 from farelane.llm.extraction.main_text import default_block_tree, extract_main_text, train_block_tree
 from farelane.llm.queries import page_main_text
 from tests.comparing import assert_same_rows
@@ -34,8 +37,43 @@ LAYOUTS = {
     "one form around all": f"<form><nav>{LINKS}</nav><article>{ARTICLE}</article></form>",
     "unmarked comments": f"<article>{ARTICLE}</article><div><h3>2 replies</h3><div><p>{COMMENT}</p></div></div>",
     "bare": ARTICLE,
+    "a topic like furniture": f'<article class="post category-social">{ARTICLE}</article><div class=ad>{COMMENT}</div>',
 }
 
+# Pages whose marks mislead or are missing, each with the blocks of its main text.
+SITE = "<a href=/>Home</a> | <a href=/>World news</a> | <a href=/>About us</a>"
+TWO = f"<p>{FIRST}</p><p>{SECOND}</p>"
+MISLEADING = {
+    f'<article class="post category-social"><h2>A title</h2>{TWO}</article>': ["A title", FIRST, SECOND],
+    f'<h1>A title</h1><article class="post comments-open">{TWO}</article>': ["A title", FIRST, SECOND],
+    f"""<article><p>{FIRST}</p><section id="related-work"><h2>Related work</h2><p>{COMMENT}</p></section>
+        <div class="related-posts"><h2>Read on</h2>{LINKS}</div><p>{SECOND}</p></article>""": [
+        *(FIRST, "Related work", COMMENT, SECOND)
+    ],
+    f"""<article><h1>A title</h1><p>{FIRST} <span class="advert">BUY <span>IT</span> NOW</span>
+        <span hidden>unseen</span>{SECOND}</p></article>""": ["A title", f"{FIRST} {SECOND}"],
+    f'<nav>{LINKS}</nav><div class="content-sidebar-wrap">{TWO}</div>': [FIRST, SECOND],
+}
+UNMARKED = {
+    f"The Site<br>{SITE}<br>{FIRST}<br>Yes, it is.<br>{SECOND}<br>{SITE}<br>Imprint": [FIRST, "Yes, it is.", SECOND],
+    f"<p>{SITE}<h1>A title</h1>{TWO}<p>{SITE}<p>All rights reserved": ["A title", FIRST, SECOND],
+    f"<article><p>{FIRST}</p>{LINKS}<ul><li>One thing<li>Another</ul></article>": [FIRST, "One thing", "Another"],
+}
+
+
+@pytest.fixture(scope="module")
+def tree():
+    return default_block_tree()
+
+
+def accuracy(tree, pages):
+    right = []
+    for page, main_text in pages:
+        blocks = split_blocks(page)
+        labels = [block.text in main_text.split("\n") for block in blocks]
+        right += list((tree.predict(block_features(blocks)) >= 0.5) == labels)
+    return np.mean(right)
+
 
 def extract(spark, pages, tree=None):
     table = frame(spark, list(enumerate(pages)), "page_id bigint, html string")
@@ -46,6 +84,21 @@ def test_the_article_is_found_in_every_layout(spark):
     assert dict(zip(LAYOUTS, extract(spark, LAYOUTS.values()))) == dict.fromkeys(LAYOUTS, MAIN_TEXT)
 
 
+def test_marks_that_mislead_or_are_missing(spark):
+    pages = MISLEADING | UNMARKED
+    assert [text.split("\n") for text in extract(spark, pages)] == list(pages.values())
+
+
+@pytest.mark.parametrize(("words", "link_density"), [(0, 0), (5, 0), (40, 0), (20, 0.3), (2, 1)])
+def test_word_counts_and_link_densities_decide(tree, words, link_density):
+    assert Features._fields[tree.feature[0]] == "link_density"
+    for page, main_text in UNMARKED.items():
+        blocks = split_blocks(page)
+        features = block_features(blocks)
+        features[:, :6] = [words, link_density] * 3
+        assert [block.text for block in compress(blocks, tree.predict(features) >= 0.5)] != main_text
+
+
 @pytest.mark.parametrize(
     ("page", "blocks"),
     [
@@ -53,6 +106,8 @@ def test_the_article_is_found_in_every_layout(spark):
         ("<P>un<B>brok</B>en &amp;lt; &#233;&#x41;&copy; 1 < 2", ["unbroken &lt; éA© 1 < 2"]),
         ('<script>var end = "</p>";</script><style>p {}</style><!-- <p>no --><title>no</title>yes', ["yes"]),
         ('<p title="a > b">one</div></span><p hidden>no</p><svg><text>no</text></svg>two', ["one", "two"]),
+        ("<p>a<b style='display: none'>no<br>no</b>b <button>Copy</button><a class=ad>never closed<p>c", ["ab", "c"]),
+        ('<p>a <i class="icon-share"/>b<pre>x <span class="hljs-comment"># kept</span></pre>', ["a b", "x # kept"]),
         ("<p>seen<script>never closed<p>unseen", ["seen"]),
         (f"&#{'9' * 5000}; <p class='never closed", ["�"]),
     ],
@@ -66,13 +121,16 @@ def test_a_block_knows_the_words_and_link_density_of_its_neighbours():
     assert features[:, :6].tolist() == [[2, 1, 0, 0, 4, 0.25], [4, 0.25, 2, 1, 1, 0], [1, 0, 4, 0.25, 0, 0]]
 
 
-def test_accuracy_on_held_out_layouts():
-    tree, right = default_block_tree(), []
-    for page, main_text in example_pages(200, seed=1):
-        blocks = split_blocks(page)
-        labels = [block.text in main_text.split("\n") for block in blocks]
-        right += list((tree.predict(block_features(blocks)) >= 0.5) == labels)
-    assert np.mean(right) > 0.97
+def test_accuracy_on_held_out_pages(tree):
+    assert accuracy(tree, example_pages(200, seed=1)) > 0.97
+
+
+@pytest.mark.parametrize("layout", examples.LAYOUTS)
+def test_accuracy_on_a_layout_that_is_held_out_whole(spark, layout):
+    others = example_pages(1500, layouts=[other for other in examples.LAYOUTS if other != layout])
+    tree = train_block_tree(frame(spark, others, "html string, main_text string"))
+    # No other layout is without containers, as the flat one is.
+    assert accuracy(tree, example_pages(200, seed=1, layouts=[layout])) > (0.8 if layout == "flat" else 0.95)
 
 
 def test_a_tree_learns_the_callers_own_labels(spark):
