@@ -43,10 +43,14 @@ class _PageWriter:
         self._in_article = False
 
     def page(self) -> tuple[str, str]:
-        shape = self._chance.random()
-        whole = self._flat if self._layout == "flat" else self._nested
-        body = self._paragraph() if shape < 0.04 else self._article() if shape < 0.3 else whole()
-        return f"<html><body>{body}</body></html>", "\n".join(self._main)
+        shapes = [self._paragraph, self._article, self._flat if self._layout == "flat" else self._nested]
+        (write,) = self._chance.choices([*shapes, self._furniture], [4, 26, 66, 4])
+        return f"<html><body>{write()}</body></html>", "\n".join(self._main)
+
+    def _furniture(self) -> str:
+        """A page without an article."""
+        tags = self._chance.sample(["nav", "aside", "form", "footer"], self._chance.randint(1, 2))
+        return "".join(f"<{tag}>{self._remark(1, 20)}</{tag}>" for tag in tags)
 
     def _flat(self) -> str:
         """Nothing but one line after another. Only words and links tell where the running text begins and ends."""
