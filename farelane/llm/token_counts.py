@@ -27,11 +27,16 @@ from farelane.operators.skew import fits_broadcast, join_stored
 from farelane.storage.outputs import read_table
 from farelane.storage.scratch import materialize, storing_result
 
-# The tokenizers library needs some hundred bytes for each character that it is given at once.
 PIECE_CHARS = 1 << 16
 
+# A worker remembers the counts of so many words, of up to so many characters: about 50 MB.
+_REMEMBERED_WORDS = 1 << 19
+_REMEMBERED_CHARS = 40
+
 _CACHE = "digest binary, n_tokens bigint"
+# Here a word ends where a space or a line feed follows anything but white space, and begins where the last one ended.
 _WORD_END = re.compile(r"(?<=\S)[ \n]")
+_WORD = re.compile(r"\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
 
 
 class JsonCounter:
@@ -51,6 +56,7 @@ class JsonCounter:
         self._tokenizer = tokenizers.Tokenizer.from_buffer(content)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._counts = _Counts(self._tokenizer)
         # The byte-level splitter never joins a word with the white space after it.
         self._stops_at_word_ends = (
             not self.normalises
@@ -67,11 +73,27 @@ class JsonCounter:
         return f"normal:{self._tokenizer.normalizer.normalize_str(text)}"
 
     def count(self, text: str) -> int:
-        """The tokens of a whole text. A long one is encoded in pieces where that cannot change a token."""
+        """The tokens of a whole text, word by word where that cannot change them. That bounds time and memory."""
         # Spark already runs one task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        pieces = _pieces(text) if self._stops_at_word_ends else [text]
-        return sum(len(self._tokenizer.encode_batch_fast([piece], add_special_tokens=False)[0]) for piece in pieces)
+        if not self._stops_at_word_ends:
+            return self._counts[text]
+        return sum(sum(map(self._counts.__getitem__, _WORD.findall(piece))) for piece in _pieces(text))
+
+
+class _Counts(dict):
+    """The number of tokens of any text. Those of recent short ones are remembered."""
+
+    def __init__(self, tokenizer: tokenizers.Tokenizer) -> None:
+        self._tokenizer = tokenizer
+
+    def __missing__(self, text: str) -> int:
+        count = len(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0])
+        if len(self) >= _REMEMBERED_WORDS:
+            self.clear()
+        if len(text) <= _REMEMBERED_CHARS:
+            self[text] = count
+        return count
 
 
 class SentencePieceCounter:
