@@ -13,10 +13,14 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big button cite code data del dfn em font i ins kbd label mark nobr picture q rp rt "
     "ruby s samp small span strike strong sub sup time tt u var".split()
 )
+_FORMULA = frozenset(
+    "math mfrac mi mn mo mover mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder "
+    "munderover semantics".split()
+)
 _INLINE_VOID = frozenset("img source wbr".split())
 # Elements without content, and elements whose content is not read as text.
 _VOID = frozenset("area base br col embed hr input link meta param track".split())
-_UNREAD = frozenset("audio canvas datalist iframe noscript object select svg template video".split())
+_UNREAD = frozenset("annotation audio canvas datalist iframe noscript object select svg template video".split())
 # The open elements, beside a paragraph, that a start tag ends.
 _CELLS, _TERMS = ("td", "th"), ("dd", "dt")
 _ENDED_BY = {"li": ("li",), "dd": _TERMS, "dt": _TERMS, "td": _CELLS, "th": _CELLS, "tr": (*_CELLS, "tr")}
@@ -26,8 +30,8 @@ PROSE = HEADINGS | frozenset("blockquote caption dd dl dt figcaption figure li o
 
 # Every branch also accepts the end of the page, so broken markup is never scanned twice.
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)
-      | <(?P<raw>script|style|textarea|title)(?=[\s/>]).*?(?:</(?P=raw)[^>]*>?|\Z)
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))
+      | <(?P<raw>script|style|textarea|title)(?=[\s/>])(?!(?:[^<>]*["'\s])?/>).*?(?:</(?P=raw)[^>]*>?|\Z)
       | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?
       | <[!?][^>]*>?""",
     re.DOTALL | re.IGNORECASE | re.ASCII | re.VERBOSE,
@@ -79,7 +83,8 @@ def split_blocks(page: str) -> list[Block]:
         reader.text(page[done : markup.start()])
         done = markup.end()
         if markup["tag"] and (tag := markup["tag"].lower()) not in _INLINE_VOID:
-            start, end = (reader.start_inline, reader.end_inline) if tag in _INLINE else (reader.start, reader.end)
+            is_inline = reader.is_inline(tag)
+            start, end = (reader.start_inline, reader.end_inline) if is_inline else (reader.start, reader.end)
             if markup["end"]:
                 end(tag)
             else:
@@ -117,6 +122,12 @@ class _Reader:
         if self._link_depth is not None:
             self._link_words += len(piece.split())
 
+    def is_inline(self, tag: str) -> bool:
+        """An author's own element, such as <x-term> or <o:p>, is inline in running text and a container elsewhere."""
+        if "-" in tag or ":" in tag:
+            return self._open[-1].tag in PROSE and not self._open_tags[tag]
+        return tag in _INLINE or tag in _FORMULA
+
     def start_inline(self, tag: str, attributes: str) -> None:
         if self._skipped:
             self._skipped.unclosed += tag == self._skipped.tag

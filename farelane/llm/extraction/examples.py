@@ -72,6 +72,8 @@ class _PageWriter:
         above = self._some(0.6, self._advert, self._header, self._menu, self._advert)
         middle = self._article() + self._some(self._layout == "magazine", self._teasers)
         middle += self._some(0.4, self._comments)
+        if self._style != "unmarked":
+            above, middle = self._some(0.15, self._long_notice) + above, middle + self._some(0.15, self._long_thread)
         if self._style == "elements" and self._chance.random() < 0.4:
             middle = f"<main>{middle}</main>"
         left, below = self._some(0.2, self._sidebar, self._menu), self._some(0.8, self._footer)
@@ -184,6 +186,17 @@ class _PageWriter:
 
         return self._part("comments", f"<h3>{self._words(1, 3)}</h3>{self._repeated(1, 4, post)}")
 
+    def _long_thread(self) -> str:
+        """Comments that outweigh their article, and that only their name tells from one."""
+        form = self._chance.choice(["<p>{}</p>", "<div><p>{}</p></div>", "<article><p>{}</p></article>", "<li>{}</li>"])
+        heading = self._chance.choice(["", "<h2>{}</h2>", "<h3>{}</h3>"]).format(self._words(1, 3))
+        posts = self._repeated(2, 12, lambda: form.format(self._words(20, 250)))
+        return f"<div id={self._chance.choice(_MARKS['comments'][1])}>{heading}{posts}</div>"
+
+    def _long_notice(self) -> str:
+        text = self._repeated(1, 3, lambda: f"<p>{self._words(30, 150)}</p>")
+        return f"<div id={self._chance.choice(_MARKS['advert'][1])}>{text}</div>"
+
     def _footer(self) -> str:
         return self._part("footer", self._some(0.5, self._links) + self._remark(2, 40))
 

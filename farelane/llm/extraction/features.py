@@ -120,15 +120,17 @@ def _title_and_section(content: list[Element], largest: Element, best_zone: int)
 def _marked_elements(blocks: list[Block]) -> list[Element]:
     """For each block, the most plainly marked element around it, of equals the innermost; or else an empty one.
 
-    One that holds the title and most of the text only wraps the page, like a form around everything.
+    One that holds the title and most of the text only wraps the page, like a form around everything. One that comes
+    after the article's opening does not, however long it is.
     """
     page_words = sum(block.words - block.link_words for block in blocks)
     has_title = any(block.element.tag == "h1" for block in blocks)
+    opening = next((number for number, block in enumerate(blocks) if block.element.zone > 1), len(blocks))
 
     def wraps_page(element: Element) -> bool:
         if has_title or element.mark == Mark.DECLARED:
             return element.holds_title and 2 * element.words > page_words
-        return element.words > _NEARLY_ALL * page_words
+        return element.words > _NEARLY_ALL * page_words and element.start <= opening
 
     plainest = {None: Element("")}
     for block in blocks:

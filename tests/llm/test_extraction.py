@@ -89,6 +89,21 @@ def test_marks_that_mislead_or_are_missing(spark):
     assert [text.split("\n") for text in extract(spark, pages)] == list(pages.values())
 
 
+def test_comments_and_notices_go_however_far_they_outweigh_the_article(spark):
+    articles = {
+        f"<article><h1>A title</h1><p>{FIRST}</p></article>": f"A title\n{FIRST}",
+        f"<article>{TWO}</article>": f"{FIRST}\n{SECOND}",
+        f"<div>{ARTICLE}</div>": MAIN_TEXT,
+    }
+    pages = {
+        f"<div id=cookie-banner><p>{f'{COMMENT} ' * count}</div><nav>{LINKS}</nav>{article}"
+        f"<div class=comments>{f'<div><p>{COMMENT} {COMMENT}</p></div>' * count}</div>": main_text
+        for article, main_text in articles.items()
+        for count in (2, 20, 500)
+    }
+    assert extract(spark, pages) == list(pages.values())
+
+
 @pytest.mark.parametrize(("words", "link_density"), [(0, 0), (5, 0), (40, 0), (20, 0.3), (2, 1)])
 def test_word_counts_and_link_densities_decide(tree, words, link_density):
     assert Features._fields[tree.feature[0]] == "link_density"
@@ -108,6 +123,10 @@ def test_word_counts_and_link_densities_decide(tree, words, link_density):
         ('<p title="a > b">one</div></span><p hidden>no</p><svg><text>no</text></svg>two', ["one", "two"]),
         ("<p>a<b style='display: none'>no<br>no</b>b <button>Copy</button><a class=ad>never closed<p>c", ["ab", "c"]),
         ('<p>a <i class="icon-share"/>b<pre>x <span class="hljs-comment"># kept</span></pre>', ["a b", "x # kept"]),
+        ("<!-->a<!--->b<!-- no --!>c", ["abc"]),
+        ('<svg><title/></svg><script src="a.js"/><p>seen<script src=/js/>no</script>', ["seen"]),
+        ("<p>a <math><mi>x</mi><annotation>no</annotation></math> <x-term>b</x-term><o:p></o:p> c", ["a x b c"]),
+        ("<x-card><p>one</x-card><x-card>two</x-card>three", ["one", "two", "three"]),
         ("<p>seen<script>never closed<p>unseen", ["seen"]),
         (f"&#{'9' * 5000}; <p class='never closed", ["�"]),
     ],
