@@ -4,6 +4,7 @@ Every search takes time in proportion to the text, also on long runs of digits o
 """
 
 import re
+import unicodedata
 from collections import deque
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -20,7 +21,10 @@ class Span(NamedTuple):
 
 
 # No span of any kind is found in a text without one of these.
-TRIGGER = r"[0-9@]|[\[({<](?i:at)[\])}>]"
+TRIGGER = r"[0-9@！-～]|[\[({<](?i:at)[\])}>]"
+
+# Typeset forms of ASCII characters: hyphens, then no-break and fixed-width spaces, and the full-width forms.
+_TYPESET = re.compile(r"[‐-‒  -  　！-～]")
 
 # A match can only begin where the last one ended or where a run of mailbox characters begins.
 _EMAIL_BODY = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
@@ -57,6 +61,15 @@ def certain_spans(text: str) -> list[Span]:
     return spans
 
 
+def plain_form(text: str) -> str:
+    """The text with typeset spaces, hyphens, digits and signs in ASCII. Every character keeps its place."""
+
+    def plain(found: re.Match) -> str:
+        return "-" if unicodedata.category(found.group()) == "Pd" else unicodedata.normalize("NFKC", found.group())
+
+    return text if text.isascii() else _TYPESET.sub(plain, text)
+
+
 def proposed_spans(text: str) -> Iterator[tuple[Span, re.Match]]:
     """Everything that loosely resembles personal data, each with the whole run of text in which it was found.
 

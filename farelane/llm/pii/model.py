@@ -6,7 +6,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from farelane.llm.pii.candidates import KINDS, Span, proposed_spans
+from farelane.llm.pii.candidates import KINDS, Span, plain_form, proposed_spans
 from farelane.llm.pii.examples import example_texts
 from farelane.llm.pii.features import span_features
 from farelane.llm.sampling import bounded_sample
@@ -57,7 +57,8 @@ def _fit(texts: list[LabelledText], precision: float) -> PiiModel:
 
 
 def _candidates(texts: list[LabelledText]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    proposals = [(text, span, run, span in truth) for text, truth in texts for span, run in proposed_spans(text)]
+    plain = [(plain_form(text), truth) for text, truth in texts]
+    proposals = [(text, span, run, span in truth) for text, truth in plain for span, run in proposed_spans(text)]
     rows = [(span_features(text, span, run), is_personal, span.kind) for text, span, run, is_personal in proposals]
     if not rows:
         raise ValueError("the labelled texts hold too few numbers and addresses to learn from")

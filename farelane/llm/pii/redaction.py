@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from farelane.llm.batches import per_slice
 from farelane.llm.columns import text_or_empty, with_fields
-from farelane.llm.pii.candidates import KINDS, TRIGGER, Span, certain_spans, proposed_spans
+from farelane.llm.pii.candidates import KINDS, TRIGGER, Span, certain_spans, plain_form, proposed_spans
 from farelane.llm.pii.features import span_features
 from farelane.llm.pii.model import PiiModel, default_pii_model
 
@@ -27,7 +27,8 @@ def redact_personal_data(documents: DataFrame, model: PiiModel | None = None) ->
     Spans are ordered by kind (email, ip, card, phone) and start, and count code points. Those that are
     ``certain`` by their format always stay. A proposed span is added if its ``chance`` reaches its kind's
     threshold and it overlaps neither a certain span nor a likelier one; of equals the longer, then the
-    earlier wins. In ``redacted`` each stretch of spans is replaced by a tag such as ``[EMAIL]``.
+    earlier wins. In ``redacted`` each stretch of spans is replaced by a tag such as ``[EMAIL]``. Proposals
+    see through no-break spaces and hyphens, and through full-width characters.
 
     A null text counts as empty and has no spans. Rows do not affect each other, so repeats stay and no
     rows give no rows. Columns of these two names are replaced.
@@ -38,7 +39,7 @@ def redact_personal_data(documents: DataFrame, model: PiiModel | None = None) ->
         rows = pc.indices_nonzero(pc.match_substring_regex(texts, TRIGGER))
         suspects = dict(zip(rows.to_pylist(), texts.take(rows).to_pylist()))
         accepted = {row: [] for row in suspects}
-        for row, span, chance in _accepted_spans(suspects, model):
+        for row, span, chance in _accepted_spans({row: plain_form(text) for row, text in suspects.items()}, model):
             accepted[row].append((span, chance))
         results = [([], None)] * len(texts)
         for row, text in suspects.items():

@@ -7,7 +7,7 @@ from statistics import mean
 
 import pytest
 
-from farelane.llm.pii.candidates import KINDS, certain_spans, proposed_spans
+from farelane.llm.pii.candidates import KINDS, certain_spans, plain_form, proposed_spans
 from farelane.llm.pii.examples import example_texts
 from farelane.llm.pii.model import default_pii_model, train_pii_model
 from farelane.llm.pii.redaction import redact_personal_data
@@ -54,6 +54,23 @@ def test_certain_spans_equal_those_of_the_plain_patterns():
     assert kinds == set(KINDS)
 
 
+def test_typeset_numbers_are_judged_like_plain_ones(spark, model):
+    cases = {
+        "😀 card 4111 1111 1111 1111 !": "😀 card [CARD] !",
+        "phone 415‑555‑0132": "phone [PHONE]",
+        "tel +33 1 99 00 12 34": "tel [PHONE]",
+        "phone ４１５－５５５－０１３２": "phone [PHONE]",
+        "write to jo＠example．org": "write to [EMAIL]",
+    }
+    harmless = ["we sold 1 200 000 000 units", "on 2023‑02‑22", "in 1990–1991"]
+    assert redacted(spark, [*cases, *harmless], model) == [*cases.values(), *harmless]
+
+
+def test_the_plain_form_moves_no_character():
+    everything = "".join(map(chr, range(0x11000)))
+    assert all(new == old or new.isascii() for old, new in zip(everything, plain_form(everything), strict=True))
+
+
 def test_format_and_context_decide(spark, model):
     cases = {
         "😀 jo@example.org, 203.0.113.9 and +1 (415) 555-0134.": "😀 [EMAIL], [IP] and [PHONE].",
