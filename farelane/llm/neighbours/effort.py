@@ -16,6 +16,8 @@ from farelane.llm.sampling import bounded_sample
 
 # Of the neighbours that may be missed, this share may lie in unread files and the rest may be ranked too low.
 _MISSED_BY_ROUTING = 0.7
+# The same score may differ by rounding when it is computed again.
+_ROUNDING = 1e-9
 _POSTINGS = ["probe", "vec_id", "file", "score", "depth"]
 
 
@@ -35,7 +37,7 @@ _LEAST_EFFORT = Effort(1, 0.0)
 def measure_effort(tier: Tier, queries: DataFrame, k: int, recall: float, probes: int = 300) -> Effort:
     """An effort that finds ``recall`` of the ``k`` nearest for at most ``probes`` rows of ``vec_id`` and ``vector``.
 
-    Those are broadcast and meet every file where it is stored, so the index is read once and not shuffled.
+    Those are broadcast and meet every file where it is stored, so the index is not shuffled.
     """
     heads = queries.select("vec_id", F.slice("vector", 1, tier.width).alias("vector"))
     sample = bounded_sample(heads, min(probes, math.ceil(PIVOT_CELLS / tier.width))).toArrow()["vector"]
@@ -69,19 +71,16 @@ def _enough(neighbours: np.ndarray, places: np.ndarray, depths: np.ndarray, reca
 
 def _postings_of_neighbours(tier: Tier, probes: np.ndarray, orders: np.ndarray, k: int) -> pa.Table:
     """For each probe in turn, the postings of its true ``k`` nearest, with their depths in their files."""
-    shared, width, pivots = share(tier.files.sparkSession, (probes, orders)), tier.width, len(tier.directions)
+    shared = share(tier.files.sparkSession, (probes, orders, _least_scores(tier, probes, k)[:, None]))
+    width, pivots = tier.width, len(tier.directions)
 
     def leading_postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        probes, orders = shared.value
-        leading = np.full((len(probes), k), -np.inf)
-        for number, packed in (row for batch in batches for row in zip(batch["file"].to_pylist(), batch["packed"])):
-            file = InvertedFile.unpack(packed.as_py(), width)
+        probes, orders, least = shared.value
+        for number, file in _unpacked(batches, width):
             scores = probes @ file.vectors[:, : probes.shape[1]].T
-            # Each vector raises the bar only once, in the file of its nearest pivot.
-            leading = np.sort(np.hstack([leading, scores[:, file.nearest[:, 0] == number % pivots]]))[:, -k:]
-            asking = np.flatnonzero((scores >= leading[:, :1]).any(axis=1))
+            asking = np.flatnonzero((scores >= least).any(axis=1))
             best = np.argsort(-scores[asking], axis=1, kind="stable")[:, :k]
-            askers, places = np.nonzero(scores[asking[:, None], best] >= leading[asking, :1])
+            askers, places = np.nonzero(scores[asking[:, None], best] >= least[asking])
             probe, row = asking[askers], best[askers, places]
             measures = scores[probe, row], file.depths(orders[asking], pivots, k)[askers, row]
             yield pa.record_batch([probe, file.ids[row], np.full(len(row), number), *measures], _POSTINGS)
@@ -91,3 +90,27 @@ def _postings_of_neighbours(tier: Tier, probes: np.ndarray, orders: np.ndarray,
     rank = F.dense_rank().over(Window.partitionBy("probe").orderBy(F.desc("score"), "vec_id"))
     nearest = scored.withColumn("rank", rank).where(F.col("rank") <= k)
     return nearest.toArrow().sort_by([("probe", "ascending"), ("vec_id", "ascending")])
+
+
+def _least_scores(tier: Tier, probes: np.ndarray, k: int) -> np.ndarray:
+    """For each probe, just under its ``k``-th best score. A vector counts once, in the file of its nearest pivot."""
+    shared, width, pivots = share(tier.files.sparkSession, probes), tier.width, len(tier.directions)
+
+    def leading_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        probes = shared.value
+        leading = np.full((len(probes), k), -np.inf)
+        for number, file in _unpacked(batches, width):
+            at_home = file.vectors[file.nearest[:, 0] == number % pivots, : probes.shape[1]]
+            leading = -np.partition(-np.hstack([leading, probes @ at_home.T]), k - 1)[:, :k]
+        yield pa.record_batch({"probe": np.arange(len(probes)).repeat(k), "score": leading.ravel()})
+
+    found = tier.files.mapInArrow(leading_scores, "probe long, score double")
+    place = F.row_number().over(Window.partitionBy("probe").orderBy(F.desc("score")))
+    least = found.withColumn("place", place).where(F.col("place") == k).toArrow().sort_by("probe")["score"].to_numpy()
+    return least * (1 - _ROUNDING * np.sign(least))
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[int, InvertedFile]]:
+    for batch in batches:
+        for number, packed in zip(batch["file"].to_pylist(), batch["packed"]):
+            yield number, InvertedFile.unpack(packed.as_py(), width)

@@ -89,14 +89,10 @@ def narrowed(stored: DataFrame) -> DataFrame:
     return stored.withColumn("vector", single) if stored.where(single != F.col("vector")).isEmpty() else stored
 
 
-def with_parts(rows: DataFrame, cells: Column, limit: int, name: str) -> tuple[DataFrame, DataFrame]:
-    """Deal the rows of each ``file`` by their ``salt`` into numbered parts of about ``limit`` cells.
-
-    Also returns each file's ``parts`` and ``rows``, which are few enough to broadcast.
-    """
+def parts_per_file(rows: DataFrame, cells: Column, limit: int) -> DataFrame:
+    """Each ``file``'s ``rows``, and its ``parts`` of about ``limit`` cells. ``MAX_PIVOTS`` bounds this broadcast."""
     figures = F.least(F.ceil(F.sum(cells) / limit), F.count("*")).alias("parts"), F.count("*").alias("rows")
-    per_file = F.broadcast(materialize(rows.groupBy("file").agg(*figures)))
-    return rows.join(per_file, "file").withColumn(name, F.pmod("salt", "parts")).drop("parts", "rows"), per_file
+    return F.broadcast(materialize(rows.groupBy("file").agg(*figures)))
 
 
 def _build_tier(rows: DataFrame, count: int, width: int, prefix: int, postings: int) -> Tier:
@@ -121,8 +117,10 @@ def _build_tier(rows: DataFrame, count: int, width: int, prefix: int, postings:
         return file.select(["file", "part"])[:1].append_column("packed", [[InvertedFile.pack(file, centre)]])
 
     entries = materialize(with_fields(rows, per_matrix(describe, width, "nearest binary, homes array<int>")("vector")))
-    posted = entries.withColumn("salt", F.xxhash64("vec_id", "vector")).withColumn("file", F.explode("homes"))
-    dealt, per_file = with_parts(posted.drop("homes"), F.lit(max(width, _NARROW)), PART_CELLS, "part")
+    posted = entries.withColumn("file", F.explode("homes"))
+    per_file = parts_per_file(posted, F.lit(max(width, _NARROW)), PART_CELLS)
+    part = F.pmod(F.xxhash64("vec_id", "vector"), "parts").alias("part")
+    dealt = posted.join(per_file, "file").select("file", part, "vec_id", "vector", "nearest")
     files = dealt.groupBy("file", "part").applyInArrow(pack, "file int, part bigint, packed array<binary>")
     counts = per_file.toArrow()
     sizes = np.bincount(counts["file"], counts["rows"], _BANDS * len(directions)).astype(np.int64).reshape(_BANDS, -1)

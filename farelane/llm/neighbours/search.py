@@ -5,14 +5,14 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelane.llm.batches import Ragged, joined, per_slice, share
 from farelane.llm.columns import with_fields
 from farelane.llm.neighbours.effort import Effort, measure_effort
 from farelane.llm.neighbours.files import QUERY_PREFIX, InvertedFile, nearest_pivots, query_matrices
-from farelane.llm.neighbours.index import Tier, narrowed, usable_vectors, with_parts
+from farelane.llm.neighbours.index import Tier, narrowed, parts_per_file, usable_vectors
 from farelane.operators.skew import salted_join
 from farelane.session import max_group_rows
 from farelane.storage.scratch import materialize, storing_result
@@ -21,7 +21,8 @@ from farelane.storage.scratch import materialize, storing_result
 BLOCK_CELLS = 1 << 20
 
 _MATCH = pa.schema({"query": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-_MATCHES = "query bigint, vec_id bigint, score double"
+# If a query could be null, a join would filter only its own use of the matches, and they would be found twice.
+_MATCHES = "query bigint not null, vec_id bigint, score double"
 
 
 @storing_result
@@ -39,7 +40,8 @@ def search(
     distinct = asking.select("query", "vector").distinct()
     # Copies of a query are searched as one. That takes one neighbour more, in place of which each leaves out itself.
     wanted, aim = k + 1, 1 - (1 - recall) * k / (k + 1)
-    found = [_matches(tier, distinct, wanted, effort or measure_effort(tier, asking, wanted, aim)) for tier in index]
+    efforts = (effort or measure_effort(tier, asking, wanted, aim) for tier in index)
+    found = [find_matches(tier, distinct, wanted, enough) for tier, enough in zip(index, efforts)]
     matches = reduce(DataFrame.union, found) if found else spark.createDataFrame([], _MATCHES)
 
     lists = _best_of(matches, wanted, max((tier.postings for tier in index), default=1))
@@ -51,7 +53,7 @@ def search(
 
 
 def route_queries(tier: Tier, queries: DataFrame, k: int, files: int | np.ndarray) -> DataFrame:
-    """One row for each query ``vector`` and ``file`` that it reads, with its ``order`` of the pivots.
+    """A stored table of each query ``vector``, its ``order`` of the pivots, and the ``files`` to read, nearest first.
 
     A query reads beyond the ``files`` of its first pivots until they are sure to hold ``k`` different vectors.
     """
@@ -72,33 +74,56 @@ def route_queries(tier: Tier, queries: DataFrame, k: int, files: int | np.ndarra
         return pa.StructArray.from_arrays([prefixes.to_binaries(), read.to_lists()], ["order", "files"])
 
     heads = queries.withColumn("vector", F.slice("vector", 1, tier.width))
-    routed = materialize(with_fields(heads, per_slice(routes, "order binary, files array<int>")(F.col("vector"))))
-    return routed.withColumn("file", F.explode("files")).drop("files")
+    return materialize(with_fields(heads, per_slice(routes, "order binary, files array<int>")(F.col("vector"))))
 
 
-def _matches(tier: Tier, queries: DataFrame, k: int, effort: Effort) -> DataFrame:
-    """Each query's ``k`` best in every part of the files that it reads."""
+def find_matches(tier: Tier, queries: DataFrame, k: int, effort: Effort) -> DataFrame:
+    """Rows of ``query``, ``vec_id`` and ``score`` that include each query's ``k`` best in the files that it reads.
+
+    A query scouts its nearest files first. The ``k``-th best score in those is its ``floor``. Nothing below that can
+    make its list, so nothing below that leaves the other files, and the matches grow with the root of their number.
+    """
+    routes = route_queries(tier, queries, k, effort.files)
+    visits = routes.select("vector", F.explode("files").alias("file"))
+    blocks = parts_per_file(visits, F.size("vector") + QUERY_PREFIX, BLOCK_CELLS)
+
+    # Both readings deal the files into the same blocks, so one shuffle of the index serves them.
+    def read(askers: DataFrame, files: Column) -> DataFrame:
+        return _read_files(tier, askers.withColumn("file", F.explode(files)), blocks, k, effort)
+
+    first = F.floor(F.sqrt(F.size("files")) / 2).cast("int")
+    scouted = read(routes.withColumn("floor", F.lit(None).cast("double")), F.slice("files", 1, first))
+    leaders = _best_of(scouted, k, tier.postings)
+    floors = leaders.select("query", F.get("best", k - 1)["score"].alias("floor"))
+    rivals = read(routes.join(floors, "query", "left"), F.slice("files", first + 1, F.size("files")))
+    return leaders.select("query", F.inline("best")).drop("remoteness").union(rivals)
+
+
+def _read_files(tier: Tier, visits: DataFrame, blocks: DataFrame, k: int, effort: Effort) -> DataFrame:
+    """The ``k`` best for each visit in every part of its ``file``, but none below its ``floor``, if it has one."""
     width, pivots, shares = tier.width, len(tier.directions), np.full(len(tier.sizes), effort.share)
 
     def read_file(block: pa.Table, stored: pa.Table) -> pa.Table:
         found = []
         if len(block) and len(stored):
-            file = InvertedFile.unpack(stored["packed"][0].as_py(), width)
+            file, floors = InvertedFile.unpack(stored["packed"][0].as_py(), width), block["floor"].to_numpy()
             names, orders = block["query"].to_numpy(), joined(block["order"], np.uint16).reshape(len(block), -1)
             for rows, matrix in query_matrices(block["vector"], len(file.ids)):
                 ids, scores = file.search(matrix, orders[rows], pivots, k, shares[block["file"][0].as_py() // pivots])
-                found.append(pa.record_batch([names[rows].repeat(ids.shape[1]), ids.ravel(), scores.ravel()], _MATCH))
+                kept = np.nonzero(~(scores < floors[rows, None]))
+                found.append(pa.record_batch([names[rows][kept[0]], ids[kept], scores[kept]], _MATCH))
         return pa.Table.from_batches(found, _MATCH)
 
-    routed = route_queries(tier, queries, k, effort.files).withColumn("salt", F.col("query"))
-    blocks, per_file = with_parts(routed, F.size("vector") + QUERY_PREFIX, BLOCK_CELLS, "block")
     last_parts = F.broadcast(tier.files.groupBy("file").agg(F.max("part").alias("last")))
-    asked = blocks.join(last_parts, "file").withColumn("part", F.explode(F.sequence(F.lit(0), "last")))
-    offered = tier.files.join(per_file, "file").withColumn("block", F.explode(F.expr("sequence(0, parts - 1)")))
+    dealt = visits.join(blocks, "file").withColumn("block", F.pmod("query", "parts"))
+    asked = dealt.join(last_parts, "file").withColumn("part", F.explode(F.sequence(F.lit(0), "last")))
+    offered = tier.files.join(blocks, "file").withColumn("block", F.explode(F.expr("sequence(0, parts - 1)")))
 
     keys = ["file", "part", "block"]
-    asked, offered = asked.select(*keys, "query", "vector", "order"), offered.select(*keys, "packed")
-    return asked.groupBy(*keys).cogroup(offered.groupBy(*keys)).applyInArrow(read_file, _MATCHES)
+    asked, offered = asked.select(*keys, "query", "vector", "order", "floor"), offered.select(*keys, "packed")
+    # Both sides may descend from the stored files. Naming their columns anew keeps them apart.
+    asked, offered = (side.toDF(*side.columns).groupBy(*keys) for side in (asked, offered))
+    return asked.cogroup(offered).applyInArrow(read_file, _MATCHES)
 
 
 def _best_of(matches: DataFrame, k: int, repeats: int) -> DataFrame:

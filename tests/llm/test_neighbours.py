@@ -10,7 +10,7 @@ from farelane.llm.neighbours import search as searching
 from farelane.llm.neighbours.effort import Effort, measure_effort
 from farelane.llm.neighbours.files import InvertedFile
 from farelane.llm.neighbours.index import MAX_PIVOTS, build_index, usable_vectors
-from farelane.llm.neighbours.search import route_queries, search
+from farelane.llm.neighbours.search import find_matches, route_queries, search
 from farelane.llm.queries import nearest_embeddings
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import ask_corpus, vectors_frame, with_decoys
@@ -40,7 +40,7 @@ def stored_files(tier):
 
 def postings_read(tier, queries, k, effort):
     """How many postings of each band a query reads on average."""
-    files = route_queries(tier, queries, k, effort.files).select("file").toArrow()["file"].to_numpy()
+    files = np.concatenate(route_queries(tier, queries, k, effort.files).toArrow()["files"].to_numpy())
     return np.bincount(files // len(tier.directions), tier.sizes.ravel()[files], len(tier.sizes)) / queries.count()
 
 
@@ -105,6 +105,15 @@ def test_among_many_copies_the_lowest_ids_are_found_and_no_file_is_crowded(spark
     assert_same_rows(search([tier], table.where("vec_id % 3 = 0"), 5), brute_force(vectors, range(0, 900, 3), 5))
 
 
+def test_floors_hold_back_most_matches_but_none_of_the_best(spark):
+    vectors = np.random.default_rng(8).normal(size=(3000, 16))
+    table = vectors_frame(spark, enumerate(vectors.tolist()))
+    (tier,), queries = build_index(table), usable_vectors(table.where("vec_id < 50")).toDF("query", "vector")
+    matches = rows_of(find_matches(tier, queries, 11, EVERYTHING))
+    assert {(row[0], row[2]) for row in brute_force(vectors, range(50), 10)} <= {row[:2] for row in matches}
+    assert len(matches) < 50 * 11 * len(tier.directions) / 5
+
+
 def test_the_least_effort_still_fills_every_list(spark):
     table = vectors_frame(spark, enumerate(np.random.default_rng(6).normal(size=(60, 4)).tolist()))
     assert search(build_index(table), table, 30, effort=Effort(1, 0.0)).count() == 60 * 30
