@@ -21,10 +21,10 @@ class Span(NamedTuple):
 
 
 # No span of any kind is found in a text without one of these.
-TRIGGER = r"[0-9@！-～]|[\[({<](?i:at)[\])}>]"
+TRIGGER = "[0-9@\uff01-\uff5e]|" + r"[\[({<](?i:at)[\])}>]"
 
 # Typeset forms of ASCII characters: hyphens, then no-break and fixed-width spaces, and the full-width forms.
-_TYPESET = re.compile(r"[‐-‒  -  　！-～]")
+_TYPESET = re.compile(r"[\u2010-\u2012\u00a0\u2000-\u200a\u202f\u3000\uff01-\uff5e]")
 
 # A match can only begin where the last one ended or where a run of mailbox characters begins.
 _EMAIL_BODY = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"

@@ -56,13 +56,13 @@ def test_certain_spans_equal_those_of_the_plain_patterns():
 
 def test_typeset_numbers_are_judged_like_plain_ones(spark, model):
     cases = {
-        "😀 card 4111 1111 1111 1111 !": "😀 card [CARD] !",
-        "phone 415‑555‑0132": "phone [PHONE]",
-        "tel +33 1 99 00 12 34": "tel [PHONE]",
+        "😀\u00a0card 4111\u00a01111\u00a01111\u00a01111\u202f!": "😀\u00a0card [CARD]\u202f!",
+        "phone 415\u2011555\u20110132": "phone [PHONE]",
+        "tel +33\u202f1\u202f99\u202f00\u202f12\u202f34": "tel [PHONE]",
         "phone ４１５－５５５－０１３２": "phone [PHONE]",
         "write to jo＠example．org": "write to [EMAIL]",
     }
-    harmless = ["we sold 1 200 000 000 units", "on 2023‑02‑22", "in 1990–1991"]
+    harmless = ["we sold 1\u00a0200\u00a0000\u00a0000 units", "on 2023\u201102\u201122", "in 1990–1991"]
     assert redacted(spark, [*cases, *harmless], model) == [*cases.values(), *harmless]
 
 
