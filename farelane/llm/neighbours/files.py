@@ -14,12 +14,32 @@ from farelane.llm.vectors import as_matrix, portions
 # A query is represented by so many pivots. All others count as coming right after them.
 QUERY_PREFIX = 128
 
+MATCH = pa.schema({"query": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+# If a query could be null, a join would filter only its own use of the matches, and they would be found twice.
+MATCHES = "query bigint not null, vec_id bigint, score double"
+
 # However small the share, this many times k postings of a file are reranked.
 _LEAST_RERANKED = 2
 # A vector this many times as long as is usual in its file weighs no more if it is longer still.
 _LONG = 4
 
 
+class Matches(NamedTuple):
+    """The ``ids`` that were found, each with the number of the query that found it and its exact score."""
+
+    askers: np.ndarray
+    ids: np.ndarray
+    scores: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> "Matches":
+        """The matches that an index array or a mask picks."""
+        return Matches(*(column[chosen] for column in self))
+
+    def named(self, names: np.ndarray) -> pa.RecordBatch:
+        """The rows of ``MATCH``, given the name of each query."""
+        return pa.record_batch([names[self.askers], self.ids, self.scores], MATCH)
+
+
 class InvertedFile(NamedTuple):
     """Postings by ascending id: each with its ``nearest`` pivots, its length as a weight up to 1, and its vector."""
 
@@ -84,6 +104,14 @@ class InvertedFile(NamedTuple):
         best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
         return self.ids[np.take_along_axis(chosen, best, 1)], np.take_along_axis(scores, best, 1)
 
+    def answer(self, queries: pa.Table, floors: np.ndarray, pivots: int, k: int, share: float) -> Iterator[Matches]:
+        """What ``search`` finds for rows of ``vector`` and ``order``, but nothing below a row's floor, unless NaN."""
+        orders = joined(queries["order"], np.uint16).reshape(len(queries), -1)
+        for rows, matrix in query_matrices(queries["vector"], len(self.ids)):
+            ids, scores = self.search(matrix, orders[rows], pivots, k, share)
+            kept = np.nonzero(~(scores < floors[rows, None]))
+            yield Matches(rows.start + kept[0], ids[kept], scores[kept])
+
 
 def nearest_pivots(vectors: np.ndarray, directions: np.ndarray, count: int) -> np.ndarray:
     """For each vector, the ``count`` pivots at the smallest angles, nearest first; all, if there are fewer."""

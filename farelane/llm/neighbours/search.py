@@ -8,10 +8,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelane.llm.batches import Ragged, joined, per_slice, share
+from farelane.llm.batches import Ragged, per_slice, share
 from farelane.llm.columns import with_fields
 from farelane.llm.neighbours.effort import Effort, measure_effort
-from farelane.llm.neighbours.files import QUERY_PREFIX, InvertedFile, nearest_pivots, query_matrices
+from farelane.llm.neighbours.files import MATCH, MATCHES, QUERY_PREFIX, InvertedFile, nearest_pivots, query_matrices
+from farelane.llm.neighbours.in_place import fits_every_task, read_in_place
 from farelane.llm.neighbours.index import Tier, narrowed, parts_per_file, usable_vectors
 from farelane.operators.skew import salted_join
 from farelane.session import max_group_rows
@@ -20,10 +21,6 @@ from farelane.storage.scratch import materialize, storing_result
 # The queries for one file are split into blocks of about so many numbers, each of which gets a copy of the file.
 BLOCK_CELLS = 1 << 20
 
-_MATCH = pa.schema({"query": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-# If a query could be null, a join would filter only its own use of the matches, and they would be found twice.
-_MATCHES = "query bigint not null, vec_id bigint, score double"
-
 
 @storing_result
 def search(
@@ -42,7 +39,7 @@ def search(
     wanted, aim = k + 1, 1 - (1 - recall) * k / (k + 1)
     efforts = (effort or measure_effort(tier, asking, wanted, aim) for tier in index)
     found = [find_matches(tier, distinct, wanted, enough) for tier, enough in zip(index, efforts)]
-    matches = reduce(DataFrame.union, found) if found else spark.createDataFrame([], _MATCHES)
+    matches = reduce(DataFrame.union, found) if found else spark.createDataFrame([], MATCHES)
 
     lists = _best_of(matches, wanted, max((tier.postings for tier in index), default=1))
     askers = asking.select("query", F.col("vec_id").alias("query_id"))
@@ -80,10 +77,18 @@ def route_queries(tier: Tier, queries: DataFrame, k: int, files: int | np.ndarra
 def find_matches(tier: Tier, queries: DataFrame, k: int, effort: Effort) -> DataFrame:
     """Rows of ``query``, ``vec_id`` and ``score`` that include each query's ``k`` best in the files that it reads.
 
+    Queries within ``BROADCAST_CELLS`` are sent to the stored files, and more are joined with them. Both find the same.
+    """
+    routes = route_queries(tier, queries, k, effort.files)
+    return (read_in_place if fits_every_task(routes, k) else _read_joined)(tier, routes, k, effort)
+
+
+def _read_joined(tier: Tier, routes: DataFrame, k: int, effort: Effort) -> DataFrame:
+    """The matches of any number of routed queries.
+
     A query scouts its nearest files first. The ``k``-th best score in those is its ``floor``. Nothing below that can
     make its list, so nothing below that leaves the other files, and the matches grow with the root of their number.
     """
-    routes = route_queries(tier, queries, k, effort.files)
     visits = routes.select("vector", F.explode("files").alias("file"))
     blocks = parts_per_file(visits, F.size("vector") + QUERY_PREFIX, BLOCK_CELLS)
 
@@ -104,15 +109,11 @@ def _read_files(tier: Tier, visits: DataFrame, blocks: DataFrame, k: int, effort
     width, pivots, shares = tier.width, len(tier.directions), np.full(len(tier.sizes), effort.share)
 
     def read_file(block: pa.Table, stored: pa.Table) -> pa.Table:
-        found = []
-        if len(block) and len(stored):
-            file, floors = InvertedFile.unpack(stored["packed"][0].as_py(), width), block["floor"].to_numpy()
-            names, orders = block["query"].to_numpy(), joined(block["order"], np.uint16).reshape(len(block), -1)
-            for rows, matrix in query_matrices(block["vector"], len(file.ids)):
-                ids, scores = file.search(matrix, orders[rows], pivots, k, shares[block["file"][0].as_py() // pivots])
-                kept = np.nonzero(~(scores < floors[rows, None]))
-                found.append(pa.record_batch([names[rows][kept[0]], ids[kept], scores[kept]], _MATCH))
-        return pa.Table.from_batches(found, _MATCH)
+        if not len(block) or not len(stored):
+            return MATCH.empty_table()
+        file, band = InvertedFile.unpack(stored["packed"][0].as_py(), width), block["file"][0].as_py() // pivots
+        found, names = file.answer(block, block["floor"].to_numpy(), pivots, k, shares[band]), block["query"].to_numpy()
+        return pa.Table.from_batches([matches.named(names) for matches in found], MATCH)
 
     last_parts = F.broadcast(tier.files.groupBy("file").agg(F.max("part").alias("last")))
     dealt = visits.join(blocks, "file").withColumn("block", F.pmod("query", "parts"))
@@ -123,7 +124,7 @@ def _read_files(tier: Tier, visits: DataFrame, blocks: DataFrame, k: int, effort
     asked, offered = asked.select(*keys, "query", "vector", "order", "floor"), offered.select(*keys, "packed")
     # Both sides may descend from the stored files. Naming their columns anew keeps them apart.
     asked, offered = (side.toDF(*side.columns).groupBy(*keys) for side in (asked, offered))
-    return asked.cogroup(offered).applyInArrow(read_file, _MATCHES)
+    return asked.cogroup(offered).applyInArrow(read_file, MATCHES)
 
 
 def _best_of(matches: DataFrame, k: int, repeats: int) -> DataFrame:

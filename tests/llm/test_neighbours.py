@@ -5,10 +5,11 @@ import math
 import numpy as np
 import pytest
 
+from farelane.llm.neighbours import in_place
 from farelane.llm.neighbours import index as indexing
 from farelane.llm.neighbours import search as searching
 from farelane.llm.neighbours.effort import Effort, measure_effort
-from farelane.llm.neighbours.files import InvertedFile
+from farelane.llm.neighbours.files import InvertedFile, Matches
 from farelane.llm.neighbours.index import MAX_PIVOTS, build_index, usable_vectors
 from farelane.llm.neighbours.search import find_matches, route_queries, search
 from farelane.llm.queries import nearest_embeddings
@@ -18,6 +19,12 @@ from tests.llm.corpus import ask_corpus, vectors_frame, with_decoys
 EVERYTHING = Effort(MAX_PIVOTS, 1.0)
 
 
+@pytest.fixture(params=["in place", "joined"])
+def either_way(request, monkeypatch):
+    if request.param == "joined":
+        monkeypatch.setattr(in_place, "BROADCAST_CELLS", -1)
+
+
 def brute_force(vectors, query_ids, k):
     found = []
     for query_id in query_ids:
@@ -86,7 +93,7 @@ def test_every_vector_is_in_the_files_of_its_nearest_pivots_and_ranked_by_footru
     assert homes == {vec_id: set() for vec_id in range(100)}
 
 
-def test_reranking_everything_is_exact_over_several_parts_and_blocks(spark, monkeypatch):
+def test_reranking_everything_is_exact_over_several_parts_and_blocks(spark, monkeypatch, either_way):
     monkeypatch.setattr(indexing, "PART_CELLS", 64 * 8)
     monkeypatch.setattr(searching, "BLOCK_CELLS", 1000)
     vectors = np.random.default_rng(2).integers(1, 4, size=(90, 3)).astype(float)
@@ -94,7 +101,7 @@ def test_reranking_everything_is_exact_over_several_parts_and_blocks(spark, monk
     assert_same_rows(search(build_index(table), table, 3, effort=EVERYTHING), brute_force(vectors, range(90), 3))
 
 
-def test_among_many_copies_the_lowest_ids_are_found_and_no_file_is_crowded(spark, monkeypatch, limit_groups):
+def test_among_many_copies_the_lowest_ids_are_found_and_no_file_is_crowded(spark, monkeypatch, limit_groups, either_way):
     monkeypatch.setattr(indexing, "PART_CELLS", 64 * 100)
     limit_groups(50)
     vectors = np.random.default_rng(3).normal(size=(900, 8))
@@ -105,7 +112,7 @@ def test_among_many_copies_the_lowest_ids_are_found_and_no_file_is_crowded(spark
     assert_same_rows(search([tier], table.where("vec_id % 3 = 0"), 5), brute_force(vectors, range(0, 900, 3), 5))
 
 
-def test_floors_hold_back_most_matches_but_none_of_the_best(spark):
+def test_floors_hold_back_most_matches_but_none_of_the_best(spark, either_way):
     vectors = np.random.default_rng(8).normal(size=(3000, 16))
     table = vectors_frame(spark, enumerate(vectors.tolist()))
     (tier,), queries = build_index(table), usable_vectors(table.where("vec_id < 50")).toDF("query", "vector")
@@ -114,12 +121,39 @@ def test_floors_hold_back_most_matches_but_none_of_the_best(spark):
     assert len(matches) < 50 * 11 * len(tier.directions) / 5
 
 
-def test_the_least_effort_still_fills_every_list(spark):
+def test_few_queries_find_the_same_without_moving_the_index(spark, monkeypatch, capsys):
+    random = np.random.default_rng(9)
+    vectors = random.normal(size=(2000, 12)) * random.lognormal(size=(2000, 1))
+    table = vectors_frame(spark, enumerate(vectors.tolist()))
+    index, queries, effort = build_index(table), table.where("vec_id % 20 = 0"), Effort(9, 0.2)
+    find_matches(index[0], usable_vectors(queries).toDF("query", "vector"), 6, effort).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan and "PushedFilters: [In(file" in plan
+
+    found = rows_of(search(index, queries, 5, effort=effort))
+    monkeypatch.setattr(in_place, "BROADCAST_CELLS", 100 * 12)
+    monkeypatch.setattr(searching, "read_in_place", None)
+    assert_same_rows(search(index, queries, 5, effort=effort), found)
+
+
+def test_a_task_keeps_the_best_of_all_that_it_was_offered():
+    random, leaders, best = np.random.default_rng(10), in_place.Leaders(queries=7, k=4), {}
+    for _ in range(60):
+        offered = Matches(random.integers(6, size=9), random.integers(-15, 15, 9), random.integers(40, size=9) / 2)
+        for asker, vec_id, score in zip(*offered):
+            best[asker, vec_id] = max(score, best.get((asker, vec_id), 0))
+        leaders.offer(offered.take(~(offered.scores < leaders.floors[offered.askers])))
+    ranked = sorted(((*key, score) for key, score in best.items()), key=lambda match: (-match[2], match[1]))
+    expected = [match for asker in range(7) for match in [each for each in ranked if each[0] == asker][:4]]
+    assert list(zip(*leaders.best())) == expected
+
+
+def test_the_least_effort_still_fills_every_list(spark, either_way):
     table = vectors_frame(spark, enumerate(np.random.default_rng(6).normal(size=(60, 4)).tolist()))
     assert search(build_index(table), table, 30, effort=Effort(1, 0.0)).count() == 60 * 30
 
 
-def test_very_long_vectors_are_scored_whole_and_widen_no_other(spark):
+def test_very_long_vectors_are_scored_whole_and_widen_no_other(spark, either_way):
     random, lengths = np.random.default_rng(7), [100_000, 70_000, *[8] * 18]
     vectors = np.array([np.pad(random.normal(size=length), (0, 100_000 - length)) for length in lengths])
     table = vectors_frame(spark, [(row, vectors[row, :length].tolist()) for row, length in enumerate(lengths)])
@@ -128,7 +162,7 @@ def test_very_long_vectors_are_scored_whole_and_widen_no_other(spark):
     assert_same_rows(search(index, table, 20), brute_force(vectors, range(20), 20))
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, either_way):
     unusable = [(5, None), (6, []), (7, [0.0, 0.0]), (8, [1.0, None]), (9, [math.nan]), (10, [-math.inf])]
     rows = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [3.0]), (3, [-1.0, 0.0, 4.0]), (None, [1.0]), *unusable]
     table = with_decoys(vectors_frame(spark, rows), "vector", "pivot", "query", "score")
@@ -136,7 +170,7 @@ def test_odd_rows(spark):
     assert_same_rows(search(build_index(table), table, 20), expected)
 
 
-def test_no_queries_no_index_and_no_other_row(spark):
+def test_no_queries_no_index_and_no_other_row(spark, either_way):
     one = vectors_frame(spark, [(0, [1.0])])
     index = build_index(one)
     assert search(index, one, 20).collect() == []
