@@ -7,6 +7,7 @@ import re
 import unicodedata
 from collections import deque
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 KINDS = ("email", "ip", "card", "phone")
@@ -21,7 +22,7 @@ class Span(NamedTuple):
 
 
 # No span of any kind is found in a text without one of these.
-TRIGGER = "[0-9@\uff01-\uff5e]|" + r"[\[({<](?i:at)[\])}>]"
+TRIGGER = "[0-9@\uff01-\uff5e]|" + r"[\[({<](?i:at)[\])}>]|[ \[({<](?i:dot)[ \])}>]"
 
 # Typeset forms of ASCII characters: hyphens, then no-break and fixed-width spaces, and the full-width forms.
 _TYPESET = re.compile(r"[\u2010-\u2012\u00a0\u2000-\u200a\u202f\u3000\uff01-\uff5e]")
@@ -34,11 +35,22 @@ _CARD = re.compile(r"[0-9]+(?:[ -][0-9]+)*")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 _AT, _DOT = r" ?@ ?| ?[\[({<]at[\])}>] ?", r"\.| ?[\[({<]dot[\])}>] ?"
-_LOOSE_EMAIL = re.compile(rf"(?<![\w.%+-])[\w.%+-]+(?:{_AT})[\w-]+(?:(?:{_DOT})[\w-]+)+", re.IGNORECASE)
+# A name goes on after an apostrophe between two letters, and after a dot that is spelled out.
+_NAME_START = r"(?<![\w.%+-])(?!(?<=\w['’])\w)(?<!\w dot )(?<!dot[\])}>])(?<!dot[\])}>] )"
+_MAILBOX = rf"{_NAME_START}[\w.%+-]++(?:(?<=\w)['’]\w[\w.%+-]*+)*+"
+_LOOSE_EMAIL = re.compile(rf"{_MAILBOX}(?:{_AT})[\w-]+(?:(?:{_DOT})[\w-]+)+", re.IGNORECASE)
 _HAS_AT = re.compile(r"[@\[({<]")
+# Either side of an at sign is a chain of words, whose dots may be spelled out.
+_SPELLED_DOT = re.compile(r"[ \[({<](?:dot|Dot|DOT)[ \])}>]")
+_JOINT = rf"{_DOT}| dot |['’](?=\w\w)"
+_DOTTED_WORDS = re.compile(rf"(?<![\w%+-])(?!at[ \])}}>])[\w%+-]+(?:(?:{_JOINT})[\w%+-]+)*", re.IGNORECASE)
+_ANY_AT = re.compile(rf"{_AT}| at ", re.IGNORECASE)
+# A dot in brackets keeps an address from becoming a link.
+_MASKED_DOT = re.compile(r"[\[({](?:\.|dot)[\])}]", re.IGNORECASE)
+_DOTTED_NUMBERS = re.compile(rf"[0-9]+(?:(?:\.|{_MASKED_DOT.pattern})[0-9]+)*", re.IGNORECASE)
 _COLON_GROUPS = re.compile(r"(?<![\w:])[0-9A-Fa-f]{0,4}(?::[0-9A-Fa-f]{0,4}){2,7}(?![\w:])")
-_NUMBER_RUN = re.compile(r"\(?\+?[0-9]+(?:(?:[ ./-]| ?\(|\)[ -]?)[0-9]+)*")
-_RUN_PART = re.compile(r"[^ ]+")
+_NUMBER_RUN = re.compile(r"\(?\+?[0-9]+(?:(?:[ ./-]| [/-] | ?\(|\)[ -]?)[0-9]+)*")
+_RUN_PART = re.compile(r"[^ /-][^ ]*")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 
 # How many digits a number of each kind can have.
@@ -77,6 +89,11 @@ def proposed_spans(text: str) -> Iterator[tuple[Span, re.Match]]:
     """
     if _HAS_AT.search(text):
         yield from ((Span("email", *run.span()), run) for run in _LOOSE_EMAIL.finditer(text))
+    if _SPELLED_DOT.search(text):
+        yield from _spelled_addresses(text)
+    if _MASKED_DOT.search(text):
+        masked = (run for run in _DOTTED_NUMBERS.finditer(text) if _MASKED_DOT.search(run.group()))
+        yield from ((Span("ip", *run.span()), run) for run in masked)
     if ":" in text:
         yield from ((Span("ip", *run.span()), run) for run in _COLON_GROUPS.finditer(text) if digits_of(run.group()))
     for run in _NUMBER_RUN.finditer(text):
@@ -91,6 +108,19 @@ def proposed_spans(text: str) -> Iterator[tuple[Span, re.Match]]:
                 yield from ((Span(kind, start, part.end()), run) for kind in kinds)
 
 
+def _spelled_addresses(text: str) -> Iterator[tuple[Span, re.Match]]:
+    """Addresses with the word "dot" on either side of their at sign, each with its mailbox as the run."""
+    for mailbox, domain in pairwise(_DOTTED_WORDS.finditer(text)):
+        start, end = mailbox.start(), domain.end()
+        if _ANY_AT.fullmatch(text, mailbox.end(), domain.start()) and _SPELLED_DOT.search(text, start, end):
+            yield Span("email", start, end), mailbox
+
+
+def domain_labels(address: str) -> list[str]:
+    """The lower-case words between the dots of a proposed address's domain, however the signs are spelled."""
+    return re.split(f"{_DOT}| dot ", _ANY_AT.split(address.lower())[-1])
+
+
 def digits_of(text: str) -> str:
     """The ASCII digits of a text."""
     return _NOT_DIGIT.sub("", text)

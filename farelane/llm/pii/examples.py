@@ -9,12 +9,19 @@ from farelane.llm.pii.features import CUE_WORDS, OTHER_CUE_WORDS
 # In a format, # is any digit, N is 2 to 9, H is a hexadecimal digit and W is a word.
 # These formats are personal data unless a word such as "order" announces them.
 _TELLING = {
-    "email": ["W [at] W [dot] com", "W.W(at)W.org", "W @ W.net", "Wé@W.fr", "W.ñW@Wü.de", "W## {at} W {dot} co.uk"],
-    "ip": ["2HHH:HHH:HHHH:HHHH:HH:HHHH:HHHH:HHH", "2001:db8::HHHH:H", "fe80::HHH:HHHH:HHHH:HHHH"],
+    "email": [
+        "W [at] W [dot] com", "W.W(at)W.org", "W @ W.net", "Wé@W.fr", "W.ñW@Wü.de", "W## {at} W {dot} co.uk",
+        "d'W@W.com", "W at W dot com", "W dot W# at W dot ac dot uk", "W@W dot net",
+    ],
+    "ip": [
+        "2HHH:HHH:HHHH:HHHH:HH:HHHH:HHHH:HHH", "2001:db8::HHHH:H", "fe80::HHH:HHHH:HHHH:HHHH",
+        "1##[.]N#[.]#[.]1##", "N#.1##.N#(.)N", "1#[dot]#[dot]N#[dot]N#",
+    ],
     "card": ["4### #### #### ####", "5###-####-####-####", "37## ###### #####"],
     "phone": [
         "(N##) N##-####", "N##-N##-####", "N##.N##.####", "1-8##-N##-####", "0# ## ## ## ##", "0#.##.##.##.##",
         "0N# #### ####", "0N## N######", "0N##/N######", "(0N#) N### ####", "(+N#) N## ### ###", "00N# N## ### ####",
+        "0N## / N## ## ##", "0N# - N### ####", "N## - N## - ####",
     ],
 }
 # These formats are personal data only if a word such as "phone" announces them.
@@ -36,6 +43,8 @@ _HARMLESS = [
     "978-#-##-######-#", "978##########", "1#########", "1############", "HH:HH:HH:HH:HH:HH", "# # # # # # # #",
     "## ## ## ## ## ## ##", "### ### ### ### ###", "N####-####", "$N######", "N######.## €", "H" * 40, "W#########W",
     "W@2x.png", "W@#.##.#", "W @W.W", "N @ #.##", "W[#::N]", "N##.N##.9##.###", "N######", "N#######",
+    "W at the dot com", "W at a dot W", "W at W dot W", "W dot W at W", "N[.]##", "1#[.]#[.]#", "N##[.]9##[.]#[.]#",
+    "19## - 20##", "N# 000 - N# 000", "N### / N###", "N## - N###", "1#.0N. - 2#.0N.20##",
     *(" ".join([cell] * count) for cell in ("##", "19##", "20##", "####") for count in (11, 16)),
 ]
 

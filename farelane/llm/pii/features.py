@@ -2,8 +2,9 @@
 
 import ipaddress
 import re
+from itertools import pairwise
 
-from farelane.llm.pii.candidates import KINDS, Span, is_card
+from farelane.llm.pii.candidates import KINDS, Span, domain_labels, is_card
 
 _CONTEXT_CHARS = 40
 
@@ -12,13 +13,21 @@ CUE_WORDS = {
     "email": "email mail contact write kontakt courriel correo".split(),
     "ip": "ip ipv6 host client address adresse dirección".split(),
     "card": "card visa mastercard amex credit debit karte kreditkarte carte tarjeta".split(),
-    "phone": "phone tel telephone call mobile cell fax telefon handy téléphone portable teléfono móvil".split(),
+    "phone": [
+        *"phone tel telephone call mobile cell fax telefon handy téléphone portable teléfono móvil".split(),
+        *"dial hotline landline sms telefonnummer rufnummer tél celular".split(),
+        *["my number", "her number", "his number", "reach me", "text me", "meine nummer", "mon numéro", "mi número"],
+    ],
 }
 OTHER_CUE_WORDS = (
     "order invoice ticket tracking serial isbn sku part id ref reference version build release commit total price "
     "population timestamp date page bestellung rechnung commande facture pedido factura"
 ).split()
 
+# Common last labels of a domain, and words that follow "at" in a sentence rather than in an address.
+TOP_DOMAINS = "com org net edu gov info io eu uk de fr es ch nl ca au".split()
+DETERMINERS = "a an the this that each every any some one my your his her its our their".split()
+
 _CUES = {word: kind for kind, words in CUE_WORDS.items() for word in words} | dict.fromkeys(OTHER_CUE_WORDS, "other")
 _WORD, _GROUP = re.compile(r"[^\W_]+"), re.compile(r"[0-9]+")
 _SHAPE = str.maketrans("123456789", "0" * 9)
@@ -59,12 +68,19 @@ def _format_features(kind: str, value: str) -> list[float]:
         _DATE.search(value) is not None or _YEARS.fullmatch(value) is not None,
         value.count("(") - value.count(")"),
         *map(value.count, " -./(+"),
+        value.count(" - ") + value.count(" / "),
     ]
 
 
 def _is_well_formed(kind: str, value: str) -> bool:
     if kind == "email":
+        domain = domain_labels(value)
+        if len(domain) < 2 or (" at " in value.lower() and (domain[0] in DETERMINERS or domain[-1] not in TOP_DOMAINS)):
+            return False
         return _MAIL_DOMAIN.fullmatch(value) is not None and (" @" in value) == ("@ " in value)
+    if kind == "ip" and ":" not in value:
+        groups = _GROUP.findall(value)
+        return len(groups) == 4 and all(len(group) <= 3 and int(group) <= 255 for group in groups)
     if kind == "ip":
         try:
             return int(ipaddress.IPv6Address(value)) >= 1 << 124
@@ -74,7 +90,8 @@ def _is_well_formed(kind: str, value: str) -> bool:
 
 
 def _context_features(kind: str, lead: str, before: str, after: str) -> list[float]:
-    cues = [_CUES.get(word) for word in reversed(_WORD.findall(lead.lower()))]
+    pairs = pairwise(["", *_WORD.findall(lead.lower())])
+    cues = [_CUES.get(f"{earlier} {word}") or _CUES.get(word) for earlier, word in pairs][::-1]
     own, other = (cues.index(cue) if cue in cues else _CONTEXT_CHARS for cue in (kind, "other"))
     return [
         own,

@@ -27,8 +27,9 @@ def redact_personal_data(documents: DataFrame, model: PiiModel | None = None) ->
     Spans are ordered by kind (email, ip, card, phone) and start, and count code points. Those that are
     ``certain`` by their format always stay. A proposed span is added if its ``chance`` reaches its kind's
     threshold and it overlaps neither a certain span nor a likelier one; of equals the longer, then the
-    earlier wins. In ``redacted`` each stretch of spans is replaced by a tag such as ``[EMAIL]``. Proposals
-    see through no-break spaces and hyphens, and through full-width characters.
+    earlier wins. An address is also added around its certain part if that leaves some of it out, as after an accent
+    or an apostrophe. In ``redacted`` each stretch of spans is replaced by a tag such as ``[EMAIL]``. Proposals see
+    through no-break spaces and hyphens, full-width characters, and dots that are bracketed or spelled out.
 
     A null text counts as empty and has no spans. Rows do not affect each other, so repeats stay and no
     rows give no rows. Columns of these two names are replaced.
@@ -64,10 +65,11 @@ def _accepted_spans(texts: dict[int, str], model: PiiModel) -> Iterator[tuple[in
 def _select(text: str, accepted: list[tuple[Span, float]]) -> list[tuple]:
     ranked = sorted(accepted, key=lambda each: (-each[1], each[0].start - each[0].end, each[0].start))
     offers = [(*span, 1.0, True) for span in certain_spans(text)] + [(*span, chance, False) for span, chance in ranked]
-    chosen, covered = [], np.zeros(len(text), bool)
+    chosen, (covered, added) = [], np.zeros((2, len(text)), bool)
     for kind, start, end, chance, is_certain in offers:
-        if is_certain or not covered[start:end].any():
-            covered[start:end] = True
+        completes = kind == "email" and not covered[start:end].all() and not added[start:end].any()
+        if is_certain or completes or not covered[start:end].any():
+            covered[start:end], added[start:end] = True, not is_certain
             chosen.append((kind, start, end, chance, is_certain))
     return sorted(chosen, key=lambda span: (KINDS.index(span[0]), span[1]))
 

@@ -112,6 +112,41 @@ def test_numbers_in_many_parts_and_long_addresses_are_redacted(spark, model):
     assert redacted(spark, cases, model) == list(cases.values())
 
 
+def test_disguised_addresses_are_redacted_and_sentences_like_them_are_not(spark, model):
+    cases = {
+        "ask jane at example dot org today": "ask [EMAIL] today",
+        "Look at Jane DOT Roe AT mail DOT example DOT com.": "Look at [EMAIL].",
+        "jane [dot] roe [at] example [dot] org": "[EMAIL]",
+        "sean dot o'brien@example.org": "[EMAIL]",
+        "seen from 192[.]0[.]2[.]44 and 198.51.100(dot)7.": "seen from [IP] and [IP].",
+        "my number is 4155550132": "my number is [PHONE]",
+        "Telefon 089 / 99998 - 123 bitte": "Telefon [PHONE] bitte",
+    }
+    clean = [
+        "they laughed at the dot com boom",
+        "aim at each dot in turn",
+        "good at polka dot patterns",
+        "a red dot appeared at noon",
+        "release 1[.]2[.]3",
+        "the number 4155550132 is even",
+        "from 1914 - 1918, some 12 000 - 15 000 a year",
+    ]
+    assert redacted(spark, [*cases, *clean], model) == [*cases.values(), *clean]
+
+
+def test_no_part_of_a_name_is_left_beside_a_certain_address(spark, model):
+    texts = ["o'brien@example.org", "josé.garcia@example.org", "jo@mail.exämple.org", "'jo@example.org'"]
+    rows = in_order(redact_personal_data(texts_frame(spark, texts), model), "redacted", "spans")
+    assert [result for result, _ in rows] == ["[EMAIL]"] * 3 + ["'[EMAIL]'"]
+    assert [[span[:3] for span in spans if span.certain] for _, spans in rows] == list(map(plain_spans, texts))
+    assert [len(spans) for _, spans in rows] == [2, 2, 2, 1]
+
+
+def test_long_chains_of_words_and_signs_make_few_proposals():
+    chains = ["a'" * 100_000 + " [", "a dot " * 50_000, "a [dot] " * 50_000, "1[.]" * 50_000, "a at " * 50_000 + "dot "]
+    assert [len(list(proposed_spans(chain))) for chain in chains] == [0, 0, 0, 1, 0]
+
+
 def test_every_window_with_enough_digits_is_proposed():
     random = Random(3)
     for _ in range(50):
