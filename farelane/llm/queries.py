@@ -36,10 +36,11 @@ TOKEN_LIMIT = 512
 LEAST_QUALITY = 0.3
 BOILERPLATE_DOCUMENTS = 10
 
-# What two of the queries return, in DuckDB's dialect, for checking them on small tables.
+# What three of the queries return, in DuckDB's dialect, for checking them on small tables.
 BOILERPLATE_LINES_SQL = Path(__file__).with_name("boilerplate_lines.sql").read_text()
 CLASSES_WITH_LINKS_SQL = Path(__file__).with_name("near_duplicate_classes.sql").read_text()
 NEAR_DUPLICATE_CLASSES_SQL = f"SELECT doc_id, n_shingles, component_id FROM ({CLASSES_WITH_LINKS_SQL})"
+EMBEDDING_CODES_SQL = Path(__file__).with_name("embedding_codes.sql").read_text()
 
 
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:

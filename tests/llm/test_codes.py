@@ -10,7 +10,7 @@ import pytest
 from farelane.llm import vectors as matrices
 from farelane.llm.codes.limbs import exact_product, nearest_rows
 from farelane.llm.codes.quantizer import decode_vectors, encode_vectors, train_codebooks
-from farelane.llm.queries import embedding_codes
+from farelane.llm.queries import EMBEDDING_CODES_SQL, embedding_codes
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import BROKEN_VECTORS, ask_corpus, vectors_frame, with_decoys, write_corpus
 from tests.odd_tables import frame
@@ -111,6 +111,14 @@ def test_no_rows_and_impossible_settings(spark):
         train_codebooks(one, max_width=1)
 
 
+def test_the_sample_and_odd_rows_equal_the_statement(spark, sample_dir, tmp_path):
+    tied = (np.random.default_rng(11).integers(-3, 3, size=(150, 32)) / 200).tolist()
+    vectors = [*BROKEN_VECTORS, *tied, *tied[:20]]
+    rows = [(-vec_id, vector, [None, 1, 2][vec_id % 3]) for vec_id, vector in enumerate(vectors)]
+    for folder in (sample_dir, write_corpus(spark, tmp_path, embeddings=rows)):
+        assert_same_rows(embedding_codes(spark, folder), ask_corpus(folder, EMBEDDING_CODES_SQL))
+
+
 def test_the_sample_equals_the_plain_version(spark, sample_dir):
     embeddings = ask_corpus(sample_dir, "SELECT vec_id, embedding, label FROM embeddings")
     assert_same_rows(embedding_codes(spark, sample_dir), plain_rows(embeddings))
