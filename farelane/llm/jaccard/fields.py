@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 
+from farelane.llm.batches import Ragged
 from farelane.llm.hashing import mix
 from farelane.llm.jaccard.groups import Group
 
@@ -27,6 +28,14 @@ _FILLED_IN = 0.7
 _GAPS_TRIED = 8
 
 
+class Choices(NamedTuple):
+    """The ``shingles`` of each choice, the ``shares`` of the texts that make it, and which two exclude each other."""
+
+    shingles: list[np.ndarray]
+    shares: np.ndarray
+    are_rivals: np.ndarray
+
+
 class Form(NamedTuple):
     """The shingles of all choices, end to end, the ``sizes`` of the choices, and each field's first choice."""
 
@@ -34,14 +43,23 @@ class Form(NamedTuple):
     sizes: np.ndarray
     starts: np.ndarray
 
-    def read(self, group: Group, gap: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each member of a group: its nearest choice in every field, and the fewest sections for its leeway."""
+    @staticmethod
+    def of(fields: list[list[np.ndarray]]) -> "Form":
+        """The form with the given shingles in each choice of each field."""
+        choices = [choice for field in fields for choice in field]
+        return Form(np.concatenate(choices), np.array(list(map(len, choices))), np.cumsum([0, *map(len, fields[:-1])]))
+
+    def held(self, group: Group) -> np.ndarray:
+        """How many shingles each member of a group has of each choice."""
         _, places, known = np.intersect1d(group.union, self.shingles, assume_unique=True, return_indices=True)
         columns, texts, choices = group.columns(places), len(group.nodes), len(self.sizes)
         is_known = columns.values >= 0
         chosen = np.repeat(np.arange(choices), self.sizes)[known][columns.values[is_known]]
-        held = np.bincount(columns.owners()[is_known] * choices + chosen, minlength=texts * choices).reshape(texts, -1)
+        return np.bincount(columns.owners()[is_known] * choices + chosen, minlength=texts * choices).reshape(texts, -1)
 
+    def read(self, group: Group, gap: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each member of a group: its nearest choice in every field, and the fewest sections for its leeway."""
+        held, choices = self.held(group), len(self.sizes)
         offers = (self.sizes - 2 * held) * choices + np.arange(choices)
         excesses, nearest = np.divmod(np.minimum.reduceat(offers, self.starts, axis=1), choices)
         departures, unique = held.sum(axis=1) + excesses.sum(axis=1), group.sizes - group.held
@@ -50,13 +68,25 @@ class Form(NamedTuple):
 
 
 class Split(NamedTuple):
-    """A way to split texts, the share of them that it does not fit, and the pairs that it leaves, as a share of all."""
+    """A way to split texts: by ``sections`` of fields with a ``gap``, or by passages if it has a ``depth``.
+
+    It gives a text so many ``keys`` on average. The ``misfits`` and the ``pairs_left`` are shares of all.
+    """
 
     form: Form
-    gap: int
-    sections: int
+    keys: float
     misfits: float
     pairs_left: float
+    gap: int = 0
+    sections: int = 0
+    depth: int = 0
+
+
+def field_keys(form: Form, group: Group, gap: int, sections: int, percent: int) -> Ragged:
+    """The ``section_keys`` of each member of a group; none for one whose leeway needs more sections."""
+    choices, needed = form.read(group, gap, percent)
+    fits = needed <= sections
+    return Ragged(section_keys(choices[fits], sections).ravel(), np.append(0, np.cumsum(fits * sections)))
 
 
 def section_keys(choices: np.ndarray, sections: int) -> np.ndarray:
@@ -65,17 +95,23 @@ def section_keys(choices: np.ndarray, sections: int) -> np.ndarray:
     return np.column_stack([hashes[:, section::sections].sum(axis=1) for section in range(sections)]).view(np.int64)
 
 
-def possible_splits(taught: Group, held_out: Group, percent: int) -> Iterator[Split]:
+def share_of_pairs(keys: np.ndarray, texts: int) -> float:
+    """The pairs of equal keys, as a share of the pairs of so many texts."""
+    counts = np.unique(keys, return_counts=True)[1]
+    return counts @ (counts - 1) / texts**2
+
+
+def field_splits(taught: Choices, held_out: Group, percent: int) -> Iterator[Split]:
     """Splits by the fields of one sample of texts, each measured on another sample."""
-    fields, texts = _fields(taught), len(held_out.nodes)
+    fields, texts = sorted(_fields(taught), key=_Field.sameness), len(held_out.nodes)
     gaps = [gap for field in fields for gap in field.gaps()]
-    for gap in _quantiles(gaps, np.linspace(0, 1, _GAPS_TRIED)):
-        form = _form([field.spaced(gap) for field in fields if gap <= max(field.gaps())])
+    for gap in distinct_quantiles(gaps, np.linspace(0, 1, _GAPS_TRIED)):
+        form = Form.of([field.spaced(gap) for field in fields if gap <= max(field.gaps())])
         choices, needed = form.read(held_out, gap, percent)
-        for sections in _quantiles(needed[needed <= len(form.starts)], [0.5, 0.9, 0.99, 1]):
+        for sections in distinct_quantiles(needed[needed <= len(form.starts)], [0.5, 0.9, 0.99, 1]):
             fits = needed <= sections
-            counts = np.unique(section_keys(choices[fits], sections), return_counts=True)[1]
-            yield Split(form, gap, sections, 1 - fits.mean(), counts @ (counts - 1) / texts**2)
+            pairs_left = share_of_pairs(section_keys(choices[fits], sections), texts)
+            yield Split(form, sections, 1 - fits.mean(), pairs_left, gap=gap, sections=sections)
 
 
 class _Field(NamedTuple):
@@ -96,12 +132,12 @@ class _Field(NamedTuple):
         return self.choices + [np.empty(0, np.int64)] * (gap <= self.gaps()[0])
 
 
-def _fields(sample: Group) -> list[_Field]:
-    """The fields of a sample, the most telling first."""
+def find_choices(sample: Group) -> Choices:
+    """The sets of shingles that come and go together in a sample of texts, the commonest first."""
     texts, holders = len(sample.nodes), np.bincount(sample.places)
     varying = np.flatnonzero((holders > max(_RAREST * texts, 2)) & (holders <= _COMMONEST * texts))
     if not len(varying):
-        return []
+        return Choices([], np.empty(0), np.empty((0, 0), bool))
     # Shingles of the very same texts get the same sum, and the commoner they are, the lower it is.
     marks = -1 - np.random.default_rng(0).random(texts) / texts
     sums = np.bincount(sample.places, np.repeat(marks, sample.held))[varying]
@@ -114,29 +150,23 @@ def _fields(sample: Group) -> list[_Field]:
     for pattern, is_together in enumerate(both >= _TOGETHER * np.maximum.outer(shares, shares)):
         if leaders[pattern] < 0:
             leaders[np.flatnonzero(is_together & (leaders[: len(shares)] < 0))] = pattern
-    is_leader, leader_of = leaders[: len(shares)] == np.arange(len(shares)), leaders[patterns]
-    fields = [
-        _Field([sample.union[varying[leader_of == leader]] for leader in rivals], shares[rivals])
-        for rivals in _cliques(both <= _APART * np.outer(shares, shares), is_leader)
-    ]
-    return sorted(fields, key=_Field.sameness)
+    kept, leader_of = np.unique(leaders[: len(shares)]), leaders[patterns]
+    are_rivals = both[np.ix_(kept, kept)] <= _APART * np.outer(shares[kept], shares[kept])
+    return Choices([sample.union[varying[leader_of == leader]] for leader in kept], shares[kept], are_rivals)
 
 
-def _cliques(is_joined: np.ndarray, is_free: np.ndarray) -> Iterator[list[int]]:
-    """Deal the free nodes of a graph without loops greedily into sets in which all are joined."""
+def _fields(choices: Choices) -> Iterator[_Field]:
+    """Deal the choices greedily into sets in which all are rivals."""
+    is_free = np.ones(len(choices.shares), bool)
     while is_free.any():
-        clique, fits = [], is_free.copy()
+        rivals, fits = [], is_free.copy()
         while fits.any():
-            clique.append(int(fits.argmax()))
-            fits &= is_joined[clique[-1]]
-        is_free[clique] = False
-        yield clique
-
-
-def _form(fields: list[list[np.ndarray]]) -> Form:
-    choices = [choice for field in fields for choice in field]
-    return Form(np.concatenate(choices), np.array(list(map(len, choices))), np.cumsum([0, *map(len, fields[:-1])]))
+            rivals.append(int(fits.argmax()))
+            fits &= choices.are_rivals[rivals[-1]]
+        is_free[rivals] = False
+        yield _Field([choices.shingles[rival] for rival in rivals], choices.shares[rivals])
 
 
-def _quantiles(values: list[int] | np.ndarray, shares: list[float] | np.ndarray) -> list[int]:
+def distinct_quantiles(values: list[int] | np.ndarray, shares: list[float] | np.ndarray) -> list[int]:
+    """The different values, ascending, that are quantiles at the given shares."""
     return np.unique(np.quantile(values, shares, method="higher")).tolist() if len(values) else []

@@ -2,8 +2,9 @@
 
 In such a crowd no shingle is rare, so every group would meet every other. A bounded sample tells the form's
 fields, and every text joins one new family for each section of them, that of the texts which fill it in alike.
-Linked texts are sure to share one of these. The sample only steers the work: a text that does not fit the form
-stays where it was and is compared with the crowd as before.
+Where texts draw freely on a stock of passages instead, a family is a combination of those. Linked texts are sure
+to share a family either way. The sample only steers the work: a text that does not fit the form stays where it was
+and is compared with the crowd as before.
 """
 
 import math
@@ -16,9 +17,9 @@ from pyspark.sql import functions as F
 
 from farelane.llm.columns import unit_draw
 from farelane.llm.jaccard.components import lowest_reachable
-from farelane.llm.jaccard.fields import Form, Split, possible_splits, section_keys
+from farelane.llm.jaccard.fields import Form, Split, field_keys, field_splits, find_choices
 from farelane.llm.jaccard.groups import Group
-from farelane.llm.vectors import as_lists
+from farelane.llm.jaccard.passages import passage_keys, passage_splits
 from farelane.operators.skew import join_figures, join_stored
 from farelane.storage.scratch import materialize
 
@@ -29,7 +30,8 @@ SAMPLE_SHINGLES = 1 << 21
 _CROWDED_GROUPS = 8
 # New families are bundled to fill about this much of a group.
 _FULLNESS = 0.7
-_FORMS = "crowd bigint, form array<binary>, gap bigint, sections bigint, bundles bigint"
+_SETTINGS = ["gap", "sections", "depth"]
+_FORMS = "crowd bigint, form array<binary>, gap bigint, sections bigint, depth bigint, bundles bigint"
 
 
 def split_forms(members: DataFrame, groups: DataFrame, percent: int) -> DataFrame | None:
@@ -47,11 +49,14 @@ def split_forms(members: DataFrame, groups: DataFrame, percent: int) -> DataFram
 
     def fitting_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (batch.slice(number, 1) for batch in batches for number in range(len(batch))):
-            packed, form, gap, sections = (row[name][0].as_py() for name in ("packed", "form", "gap", "sections"))
-            group = Group.unpack(packed)
-            choices, needed = Form(*(np.frombuffer(part, np.int64) for part in form)).read(group, gap, percent)
-            fitting = np.flatnonzero(needed <= sections)
-            found = {"node": group.nodes[fitting], "keys": as_lists(section_keys(choices[fitting], sections))}
+            packed, form, gap, sections, depth = (row[name][0].as_py() for name in ("packed", "form", *_SETTINGS))
+            form, group = Form(*(np.frombuffer(part, np.int64) for part in form)), Group.unpack(packed)
+            if depth:
+                keys = passage_keys(form, group, depth, percent)
+            else:
+                keys = field_keys(form, group, gap, sections, percent)
+            fitting = np.flatnonzero(np.diff(keys.bounds))
+            found = {"node": group.nodes[fitting], "keys": keys.to_lists().take(fitting)}
             yield pa.record_batch({name: pa.repeat(row[name][0], len(fitting)) for name in carried} | found)
 
     carried = ["family", "crowd", "bundles"]
@@ -88,19 +93,19 @@ def _learn_forms(members: DataFrame, percent: int) -> DataFrame:
         crowd, groups, pairs = (sample[name][0].as_py() for name in ("crowd", "groups", "pairs"))
 
         def bundles(split: Split) -> int:
-            return math.ceil(split.sections * groups / _FULLNESS)
+            return math.ceil(split.keys * groups / _FULLNESS)
 
         def openings(split: Split) -> float:
             return bundles(split) + split.pairs_left * groups**2 / 2 + 2 * split.misfits * pairs
 
         sample, half = sample.sort_by("draw"), len(sample) // 2
-        splits = possible_splits(Group.of(sample[half:]), Group.of(sample[:half]), percent)
+        choices, held_out = find_choices(Group.of(sample[half:])), Group.of(sample[:half])
+        splits = [*field_splits(choices, held_out, percent), *passage_splits(choices, held_out, percent)]
         best = sorted((split for split in splits if openings(split) <= pairs / 2), key=openings)[:1]
         return pa.table({
             "crowd": pa.array([crowd for _ in best], pa.int64()),
             "form": pa.array([[part.tobytes() for part in split.form] for split in best], pa.list_(pa.binary())),
-            "gap": pa.array([split.gap for split in best], pa.int64()),
-            "sections": pa.array([split.sections for split in best], pa.int64()),
+            **{name: pa.array([getattr(split, name) for split in best], pa.int64()) for name in _SETTINGS},
             "bundles": pa.array(map(bundles, best), pa.int64()),
         })
 
