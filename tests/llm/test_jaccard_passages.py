@@ -24,7 +24,8 @@ def test_edited_contracts_are_split_and_keep_every_link(spark, monkeypatch):
     clauses = [" ".join(f"c{clause}w{word}" for word in range(random.randint(15, 40))) for clause in range(40)]
     drafts = [random.sample(clauses, 8) for _ in range(2500)]
     drafts += [draft[1:] for draft in drafts[:150]] + [[*draft, random.choice(clauses)] for draft in drafts[100:250]]
-    drafts += [draft[4:] + draft[:4] for draft in drafts[200:300]] + [clauses, clauses[2:], clauses[:1], clauses[:1] * 2]
+    drafts += [draft[4:] + draft[:4] for draft in drafts[200:300]]
+    drafts += [clauses, clauses[2:], clauses[:1], clauses[:1] * 2]
     texts = [" ".join(draft) for draft in drafts]
     texts += [text.split(" ", random.randint(1, 45))[-1] for text in texts[250:400]]
     expected = all_pairs_classes(texts)

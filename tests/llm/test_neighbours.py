@@ -101,7 +101,9 @@ def test_reranking_everything_is_exact_over_several_parts_and_blocks(spark, monk
     assert_same_rows(search(build_index(table), table, 3, effort=EVERYTHING), brute_force(vectors, range(90), 3))
 
 
-def test_among_many_copies_the_lowest_ids_are_found_and_no_file_is_crowded(spark, monkeypatch, limit_groups, either_way):
+def test_among_many_copies_the_lowest_ids_are_found_and_no_file_is_crowded(
+    spark, monkeypatch, limit_groups, either_way
+):
     monkeypatch.setattr(indexing, "PART_CELLS", 64 * 100)
     limit_groups(50)
     vectors = np.random.default_rng(3).normal(size=(900, 8))
