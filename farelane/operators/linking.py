@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from farelane.functions.geometry import straight_km
 from farelane.functions.times import HOUR
 from farelane.operators.long_queues import link_long_queues
-from farelane.operators.queue_rule import PIECE_COLUMNS, QUEUE_ORDER, absorb
+from farelane.operators.queue_rule import PIECE_COLUMNS, absorb
 from farelane.operators.skew import split_crowded
 from farelane.operators.touching import crowded_components
 from farelane.operators.trips import TRIP_KEYS
@@ -64,7 +64,7 @@ def link_trips(segments: DataFrame, rules: Rules = STANDARD) -> DataFrame:
 
 def _link_queues(pieces: DataFrame, *keys: str) -> DataFrame:
     def link(queue: pa.Table) -> pa.Table:
-        return absorb(queue.sort_by([(name, "ascending") for name in QUEUE_ORDER]), queue.num_rows)
+        return absorb(queue, queue.num_rows)
 
     return pieces.groupBy(*keys).applyInArrow(link, pieces.schema).select(*PIECE_COLUMNS)
 

@@ -36,6 +36,9 @@ _IDENTITY = ["component_id", "place"]
 # The least common multiple of all numbers up to this one already exceeds the rows of any task.
 _MOST_ROTATING = 24
 
+# The shortcuts are exact on any stretch of a queue, so a task need not hold all its pieces at once.
+_STRETCH_ROWS = 50_000
+
 
 def link_long_queues(pieces: DataFrame, limit: int) -> Iterator[DataFrame]:
     """Yield the trips of pieces that have a ``component_id`` and a ``segment_id``, part by part.
@@ -73,16 +76,20 @@ def _shrink(pieces: DataFrame, limit: int) -> DataFrame:
         most_open=F.greatest(F.count_if(moves & is_start), F.count_if(moves & ~is_start)),
     ).withColumn("is_surplus", F.lit(False))
 
-    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if stretch := list(batches):
-            yield from _merge_standing(_mark_surplus(pa.Table.from_batches(stretch))).to_batches()
-
     order = ["component_id", *_ORDER]
     stretches = counted.repartitionByRange(math.ceil(pieces.count() / limit), *order).sortWithinPartitions(*order)
-    shrunk = stretches.mapInArrow(shrink, counted.schema)
+    shrunk = stretches.mapInArrow(_shrink_stretches, counted.schema)
     return shrunk.select("component_id", "segment_id", "is_surplus", *PIECE_COLUMNS)
 
 
+def _shrink_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for first in batches:
+        stretch = [first]
+        while sum(map(len, stretch)) < _STRETCH_ROWS and (batch := next(batches, None)) is not None:
+            stretch.append(batch)
+        yield from _merge_standing(_mark_surplus(pa.Table.from_batches(stretch))).to_batches()
+
+
 def _run_starts(stretch: pa.Table, columns: Sequence[str]) -> np.ndarray:
     """The rows that differ from the row before in their component or in one of the columns."""
     values = [stretch[name].to_numpy() for name in ("component_id", *columns)]
@@ -115,7 +122,7 @@ def _merge_standing(stretch: pa.Table) -> pa.Table:
         length = math.lcm(*range(1, min(most_open[start], _MOST_ROTATING) + 1))
         merged = places[stop - (stop - start - 1) // length * length : stop]
         owners[merged] = stop - 1 - (stop - 1 - merged) % length
-    return merge_pieces(stretch, owners, places, places)
+    return merge_pieces(stretch, places, owners, places, places)
 
 
 def _numbered_queue(pieces: DataFrame, limit: int) -> DataFrame:
@@ -145,6 +152,6 @@ def _take_block(waiting: DataFrame, queue: DataFrame, start: int, limit: int) ->
 
 def _give_turns(pieces: DataFrame, before: int) -> DataFrame:
     def link(queue: pa.Table) -> pa.Table:
-        return absorb(queue.sort_by("place"), int((queue["place"].to_numpy() < before).sum()))
+        return absorb(queue, int((queue["place"].to_numpy() < before).sum()), by=["place"])
 
     return pieces.groupBy("component_id").applyInArrow(link, pieces.schema)

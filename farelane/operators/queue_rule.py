@@ -1,9 +1,10 @@
-"""Inside a task: the queue rule of end-point linking, over a table of pieces in queue order."""
+"""Inside a task: the queue rule of end-point linking, over a table of pieces."""
 
-from heapq import heappop, heappush
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from farelane.operators.components import follow_to_roots
 from farelane.operators.segments import COORDINATES
@@ -19,46 +20,73 @@ SUMMED = ("seconds", "path_km", "segments", "fast_segments", "near_segments")
 PIECE_COLUMNS = (*TRIP_KEYS, "start_micros", "start_lat", "start_lon", "end_micros", "end_lat", "end_lon", *SUMMED)
 
 
-def absorb(queue: pa.Table, heads: int) -> pa.Table:
-    """The pieces that are left once the first ``heads`` have had their turn."""
-    absorbers, firsts, lasts = _choose_absorbers(*number_points(queue), heads)
-    return merge_pieces(queue, follow_to_roots(absorbers), firsts, lasts)
+def absorb(pieces: pa.Table, heads: int, by: Sequence[str] = QUEUE_ORDER) -> pa.Table:
+    """What is left of pieces, queued in ascending order of ``by``, once the first ``heads`` have had their turn."""
+    rows = pc.sort_indices(pieces, [(name, "ascending") for name in by]).to_numpy().astype(np.int32)
+    starts, ends, point_count = number_points(pieces)
+    absorbers, firsts, lasts = _choose_absorbers(starts[rows], ends[rows], point_count, heads)
+    return merge_pieces(pieces, rows, follow_to_roots(absorbers), firsts, lasts)
 
 
-def merge_pieces(queue: pa.Table, owners: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> pa.Table:
-    """One piece for each place that owns some, with the start of its first and the end of its last."""
-    left = np.unique(owners)
+def merge_pieces(
+    pieces: pa.Table, rows: np.ndarray, owners: np.ndarray, firsts: np.ndarray, lasts: np.ndarray
+) -> pa.Table:
+    """One piece for each place that owns some, with the start of its first and the end of its last.
+
+    ``rows`` tells the row of each place, which saves a sorted copy of the table.
+    """
+    left = np.flatnonzero(np.bincount(owners))
 
     def merged(name: str) -> pa.Array | pa.ChunkedArray:
+        column = pieces[name]
         if name in SUMMED:
-            return pa.array(np.bincount(owners, weights=queue[name])[left]).cast(queue[name].type)
+            return pa.array(np.bincount(owners, weights=column.to_numpy()[rows])[left]).cast(column.type)
         source = firsts[left] if name.startswith("start_") else lasts[left] if name.startswith("end_") else left
-        return queue[name].take(source)
+        return column.take(rows[source])
 
-    return pa.table({name: merged(name) for name in queue.column_names})
+    return pa.table({name: merged(name) for name in pieces.column_names})
 
 
 class _OpenEnds:
-    """One side, start or end, of every piece in a queue, indexed by the point at which it lies."""
+    """One side, start or end, of every waiting piece in a queue, indexed by the point at which it lies.
+
+    The places at a point form a skew heap, whose root is ``first_at`` that point. The queue's length stands for
+    no place. All heaps share flat arrays, since a Python list for each point would far outweigh the pieces.
+    """
 
     def __init__(self, points: np.ndarray, point_count: int) -> None:
-        self.points = points.tolist()
-        self.sources = list(range(len(points)))
-        self._places_at: list[list[int]] = [[] for _ in range(point_count)]
-        for place, spot in enumerate(self.points):
-            self._places_at[spot].append(place)
-
-    def first_behind(self, head: int, spot: int) -> int:
-        """The first place behind the head whose piece has this side at the spot, or the queue's length."""
-        heap = self._places_at[spot]
-        while heap and (heap[0] <= head or self.points[heap[0]] != spot):
-            heappop(heap)
-        return heap[0] if heap else len(self.points)
+        self._none = none = len(points)
+        places, by_point = np.arange(none, dtype=np.int32), np.argsort(points, kind="stable")
+        first, left, right = (np.full(size, none, dtype=np.int32) for size in (point_count, none, none))
+        np.minimum.at(first, points, places)
+        has_next = np.diff(points[by_point]) == 0
+        left[by_point[:-1][has_next]] = by_point[1:][has_next]
+        self.points, self.sources, self.first_at = map(memoryview, (points.astype(np.int32), places, first))
+        self._left, self._right = memoryview(left), memoryview(right)
+
+    def withdraw(self, place: int) -> None:
+        """Take a place out of the heap at its point, where it has to be the first."""
+        self.first_at[self.points[place]] = self._meld(self._left[place], self._right[place])
 
     def hand_over(self, head: int, place: int) -> None:
         """Make the head's side that of the piece which absorbs it."""
-        self.points[place], self.sources[place] = self.points[head], self.sources[head]
-        heappush(self._places_at[self.points[head]], place)
+        self.withdraw(place)
+        spot = self.points[head]
+        self.points[place], self.sources[place] = spot, self.sources[head]
+        self._left[place] = self._right[place] = self._none
+        self.first_at[spot] = self._meld(self.first_at[spot], place)
+
+    def _meld(self, a: int, b: int) -> int:
+        """Make one heap of the two with these roots, and return its root."""
+        root, other = (a, b) if a < b else (b, a)
+        parent = root
+        while other != self._none:
+            child = self._right[parent]
+            if other < child:
+                child, other = other, child
+            self._left[parent], self._right[parent] = child, self._left[parent]
+            parent = child
+        return root
 
 
 def _choose_absorbers(
@@ -66,12 +94,13 @@ def _choose_absorbers(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each place: which absorbs it (itself if none), and which gave it its start and its end."""
     starts, ends = _OpenEnds(start_points, point_count), _OpenEnds(end_points, point_count)
-    absorbers = list(range(len(start_points)))
+    absorbers = np.arange(len(start_points), dtype=np.int32)
     for head in range(heads):
-        leading = ends.first_behind(head, starts.points[head])
-        trailing = starts.first_behind(head, ends.points[head])
+        starts.withdraw(head)
+        ends.withdraw(head)
+        leading, trailing = ends.first_at[starts.points[head]], starts.first_at[ends.points[head]]
         place, side = (leading, ends) if leading <= trailing else (trailing, starts)
         if place < len(absorbers):
             side.hand_over(head, place)
             absorbers[head] = place
-    return np.array(absorbers), np.array(starts.sources), np.array(ends.sources)
+    return absorbers, np.asarray(starts.sources), np.asarray(ends.sources)

@@ -88,10 +88,14 @@ def segment_ends(segments: DataFrame) -> DataFrame:
 
 def number_points(segments: pa.Table) -> tuple[np.ndarray, np.ndarray, int]:
     """Inside a task: start and end points as numbers from 0, equal if equal, and how many there are."""
-    lats = np.concatenate([segments["start_lat"], segments["end_lat"]])
-    lons = np.concatenate([segments["start_lon"], segments["end_lon"]])
-    points, numbers = np.unique(lats + 1j * lons, return_inverse=True)
-    return *np.split(numbers, 2), len(points)
+    points = np.empty(2 * segments.num_rows, dtype=complex)
+    for side, half in zip(("start", "end"), np.split(points, 2)):
+        half.real, half.imag = segments[f"{side}_lat"].to_numpy(), segments[f"{side}_lon"].to_numpy()
+    # Sorting in place saves the several copies of all points that np.unique would hold.
+    order, numbers = points.argsort(), np.zeros(len(points), dtype=np.int32)
+    points.sort()
+    numbers[order[1:]] = np.cumsum(points[1:] != points[:-1], dtype=np.int32)
+    return *np.split(numbers, 2), int(numbers.max(initial=-1)) + 1
 
 
 def _label_track(segments: pa.Table) -> pa.Table:
