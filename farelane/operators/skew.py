@@ -54,6 +54,14 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table.count() <= max_broadcast_rows(table.sparkSession)
 
 
+def shuffled(table: DataFrame) -> DataFrame:
+    """Mark a table so that its next join broadcasts neither side.
+
+    Spark judges stored tables by their compressed bytes, and so would pass millions of rows through the driver.
+    """
+    return table.hint("merge")
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a stored table for broadcast if it fits; a larger one is joined by shuffle."""
     return F.broadcast(table) if fits_broadcast(table) else table
@@ -69,25 +77,37 @@ def join_stored(
 ) -> DataFrame:
     """Inner, left or anti join of rows whose keys may be hot with a stored table that has few rows per key.
 
-    The table is broadcast if it fits, and if not, hot keys are salted. A caller that knows the row count,
-    or whose rows hold arrays, gives the number of rows or elements as ``size``.
+    The table is broadcast if it fits. If not, both sides are shuffled and hot keys are salted. A caller that
+    knows the row count, or whose rows hold arrays, gives the number of rows or elements as ``size``.
     """
     fits = fits_broadcast(table) if size is None else size <= max_broadcast_rows(rows.sparkSession)
     if fits:
         return rows.join(F.broadcast(table), list(keys), how)
     # Unlike a random salt this one is the same when a task is rerun, and unlike a hash it parts equal rows.
-    return salted_join(rows, table, keys, how, max_group_rows(rows.sparkSession), F.spark_partition_id())
+    salt = F.spark_partition_id()
+    return salted_join(rows, table, keys, how, max_group_rows(rows.sparkSession), salt, may_broadcast=False)
 
 
 def salted_join(
-    rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str, chunk_rows: int, salt: Column
+    rows: DataFrame,
+    others: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    chunk_rows: int,
+    salt: Column,
+    *,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Split the rows of each crowded key into chunks by ``salt``, and copy that key's others to each."""
+
+    def join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        return left.join(right if may_broadcast else shuffled(right), on, how)
+
     keys, share = list(keys), counting_share(chunk_rows)
     crowded = crowded_groups(rows.sample(share, seed=0), keys, chunk_rows, share)
     if crowded is None:
-        return rows.join(others, keys, how)
+        return join(rows, others, keys)
     chunks = F.coalesce(F.ceil(F.col("group_rows") / chunk_rows), F.lit(1))
     split = rows.withColumn("_chunk", salt).join(crowded, keys, "left").withColumn("_chunk", F.pmod("_chunk", chunks))
     copied = others.join(crowded, keys, "left").withColumn("_chunk", F.explode(F.sequence(F.lit(0), chunks - 1)))
-    return split.drop("group_rows").join(copied.drop("group_rows"), [*keys, "_chunk"], how).drop("_chunk")
+    return join(split.drop("group_rows"), copied.drop("group_rows"), [*keys, "_chunk"]).drop("_chunk")

@@ -17,7 +17,7 @@ from farelane.functions.times import HOUR, MICROS_PER_SECOND
 from farelane.operators.components import connected_components, lowest_connected
 from farelane.operators.ordered import SLICE, Ordering, bounded_slices
 from farelane.operators.segments import COORDINATES
-from farelane.operators.skew import join_figures, split_crowded
+from farelane.operators.skew import join_figures, shuffled, split_crowded
 from farelane.operators.trips import TRIP_KEYS
 from farelane.storage.scratch import materialize
 
@@ -52,7 +52,7 @@ def crowded_components(segments: DataFrame) -> DataFrame:
     parts = materialize(labelled.select(*segments.columns, F.col("component_id").alias("part")))
 
     labels = connected_components(materialize(_shared_junctions(parts))).withColumnRenamed("node", "part")
-    members = parts.groupBy("part").count().join(labels, "part", "left")
+    members = parts.groupBy("part").count().join(shuffled(labels), "part", "left")
     members = materialize(members.withColumn("component", F.coalesce("component", "part")))
     components = members.groupBy("component").agg(
         F.min("part").alias("component_id"), F.sum("count").alias("component_size")
