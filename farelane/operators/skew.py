@@ -64,7 +64,7 @@ def shuffled(table: DataFrame) -> DataFrame:
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a stored table for broadcast if it fits; a larger one is joined by shuffle."""
-    return F.broadcast(table) if fits_broadcast(table) else table
+    return F.broadcast(table) if fits_broadcast(table) else shuffled(table)
 
 
 def join_figures(rows: DataFrame, figures: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

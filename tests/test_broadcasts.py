@@ -5,13 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from farelane.jobs.segment_archive import SegmentArchive
 from farelane.operators.linking import link_trips
 from farelane.operators.segments import feed_segments
 from farelane.operators.skew import join_stored
 from farelane.session import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
 from farelane.storage.scratch import materialize
 from tests.comparing import assert_same_rows
-from tests.odd_tables import drive, feed_frame
+from tests.odd_tables import at, drive, feed_frame, frame
 
 
 @pytest.fixture
@@ -54,3 +55,17 @@ def test_the_points_and_parts_of_a_long_queue_are_not_broadcast(spark, use_setti
     use_settings({MAX_GROUP_ROWS: "50", MAX_BROADCAST_ROWS: "20"})
     assert_same_rows(link_trips(feed_segments(feed_frame(spark, moves))).select("segments"), [(60,)] + [(2,)] * 15)
     assert largest_broadcast() <= 20
+
+
+def test_many_corrections_to_the_archive_are_not_broadcast(spark, tmp_path, use_settings, largest_broadcast):
+    moves = [move for taxi_id in range(40) for move in drive(taxi_id, (37.6, -122.4), (37.7, -122.4))]
+    # Depot lines that are made up for the test, each with another end than the feed has.
+    corrected = f"'{at(0)}',37.6,-122.4,'M','{at(60)}',37.8,-122.4,'M'"
+    lines = [(taxi_id, at(900_000), f"{taxi_id},{corrected}") for taxi_id in range(30)]
+    use_settings({MAX_BROADCAST_ROWS: "20"})
+    archive = SegmentArchive(spark, str(tmp_path))
+    archive.merge_feed(feed_segments(feed_frame(spark, moves)))
+    archive.merge_lines(frame(spark, lines, "line_id bigint, received_at timestamp, raw_line string"))
+    expected = [(taxi_id, 37.8 if taxi_id < 30 else 37.7) for taxi_id in range(40)]
+    assert_same_rows(archive.read().select("taxi_id", "end_lat"), expected)
+    assert largest_broadcast() <= 20
