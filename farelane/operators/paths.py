@@ -3,6 +3,7 @@
 Links are cut into blocks by the order of their targets, which for map cells gives strips of land. Every
 core gets a block, and no block exceeds the group limit. Each pass settles the paths inside the blocks that
 have news, until there is none. So the number of passes is that of the strips a path crosses, not of its links.
+Only the numbers of those blocks are broadcast; links and costs never pass through the driver.
 """
 
 import math
@@ -13,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelane.operators.skew import shuffled
 from farelane.session import max_group_rows
 from farelane.storage.scratch import materialize, release, supersede
 
@@ -27,7 +29,7 @@ def costs_to_goals(links: DataFrame, goals: DataFrame, max_cost: float) -> DataF
     blocks = max(spark.sparkContext.defaultParallelism, math.ceil(links.count() / max_group_rows(spark)))
     ranges = links.repartitionByRange(blocks, "target", "source")
     strips = supersede(ranges.withColumn("block", F.spark_partition_id()), links)
-    entrances = strips.select("block", "target").distinct().toDF("block", "node")
+    entrances = materialize(strips.select("block", "target").distinct().toDF("block", "node"))
 
     def relax(seeds: pa.Table, inside: pa.Table) -> pa.Table:
         return _relax_block(seeds, inside, max_cost)
@@ -35,12 +37,12 @@ def costs_to_goals(links: DataFrame, goals: DataFrame, max_cost: float) -> DataF
     unknown = F.lit(None).cast("double")
     costs = materialize(goals.select("node", F.lit(0.0).alias("cost"), unknown.alias("before")).distinct())
     while not (news := costs.where(~F.col("cost").eqNullSafe(F.col("before"))).drop("before")).isEmpty():
-        seeds = news.join(entrances, "node")
-        active = strips.join(seeds.select("block").distinct(), "block")
+        seeds = news.join(shuffled(entrances), "node")
+        active = strips.join(F.broadcast(seeds.select("block").distinct()), "block", "left_semi")
         offers = seeds.groupBy("block").cogroup(active.groupBy("block")).applyInArrow(relax, news.schema)
         both = costs.withColumn("before", F.col("cost")).union(offers.withColumn("before", unknown))
         costs = supersede(both.groupBy("node").agg(F.min("cost").alias("cost"), F.min("before").alias("before")), costs)
-    release(strips)
+    release(strips, entrances)
     return costs.drop("before")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from farelane.jobs.segment_archive import SegmentArchive
 from farelane.operators.linking import link_trips
+from farelane.operators.paths import costs_to_goals
 from farelane.operators.segments import feed_segments
 from farelane.operators.skew import join_stored
 from farelane.session import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
@@ -69,3 +70,12 @@ def test_many_corrections_to_the_archive_are_not_broadcast(spark, tmp_path, use_
     expected = [(taxi_id, 37.8 if taxi_id < 30 else 37.7) for taxi_id in range(40)]
     assert_same_rows(archive.read().select("taxi_id", "end_lat"), expected)
     assert largest_broadcast() <= 20
+
+
+def test_a_search_for_paths_broadcasts_only_the_numbers_of_its_blocks(spark, largest_broadcast):
+    links = [(node, node // 10, 1.0) for node in range(1, 1000)]
+    costs = costs_to_goals(
+        frame(spark, links, "source long, target long, cost double"), frame(spark, [(0,)], "node long"), max_cost=3
+    )
+    assert_same_rows(costs, [(0, 0.0), *((node, float(len(str(node)))) for node in range(1, 1000))])
+    assert 0 < largest_broadcast() <= spark.sparkContext.defaultParallelism
