Halve the rows that track separation reads

Symptom: shared_id_track_separation read 29.8 million rows to label a feed of 2.0 million.
Evidence: All joints were scanned three times just for the 3% that are loose ends, and every move was joined, stored, counted and joined again on seven columns to hand its track back to its segments, after an extra pass over the feed to look for hot moves.
Fix: Store loose ends and repeated moves in partitions of their own. Segments find their track by id; only repeated moves are looked up by times and points, and their counts tell whether the join needs salting.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1040 -> 960 s, shuffle 7.05 -> 4.87 GB, spill 0.00 -> 0.00 GB, read 5.77 -> 3.08 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 4256 -> 4314 s, shuffle 44.16 -> 40.77 GB, spill 0.65 -> 0.00 GB, read 37.00 -> 22.96 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 573 -> 539 MB; with hot keys, at 1 GB of input CPU 3866 -> 3729 s, shuffle 15.49 -> 13.31 GB, spill 0.00 -> 0.00 GB, read 11.38 -> 8.27 GB, longest task 46 -> 46 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -7,15 +7,17 @@ without a search. Only the loose ends that are left look for partners.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelane.functions.fields import all_present
 from farelane.functions.geometry import point
 from farelane.functions.grid import FINE, cell_id
 from farelane.operators.components import connected_components
 from farelane.operators.matching import greedy_links
 from farelane.operators.partners import Reach
 from farelane.operators.segments import COORDINATES
-from farelane.operators.skew import join_figures
+from farelane.operators.skew import broadcast_if_small, join_figures, join_stored, salted_join, shuffled
 from farelane.rules import STANDARD, Rules
-from farelane.storage.scratch import materialize
+from farelane.session import max_group_rows
+from farelane.storage.scratch import materialize, materialize_by
 
 MAX_PAUSE_SECONDS = 600
 
@@ -32,19 +34,37 @@ def separate_tracks(segments: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     A track is a whole chain of links, or a lone move, and has the name of its earliest move.
     """
     segments = segments.drop("track_id")
-    moves = materialize(segments.groupBy(*_MOVE).agg(F.min("segment_id").alias("node")))
-    joints = materialize(_joints(moves))
-    is_closed = F.isnotnull("a") & F.isnotnull("b")
+    moves = segments.groupBy(*_MOVE).agg(F.min("segment_id").alias("node"), F.count("*").alias("copies"))
+    moves = materialize_by(moves.withColumn("is_repeated", F.col("copies") > 1), "is_repeated")
+    joints = materialize_by(_joints(moves).withColumn("is_closed", all_present("a", "b")), "is_closed")
+    is_closed = F.col("is_closed")
     loose = joints.where(~is_closed).withColumns({"node": F.coalesce("a", "b"), "starts": F.isnull("a")})
     bridges = greedy_links(loose, Reach(MAX_PAUSE_SECONDS, rules.max_kmh))
     chains = materialize(connected_components(joints.where(is_closed).select(*bridges.columns).union(bridges)))
 
     # A move whose start is still loose opens a track.
-    opening = loose.where("starts").join(bridges, "b", "left_anti").select("node")
-    openers = chains.join(opening, "node").withColumnRenamed("node", "track_id")
-    placed = moves.join(join_figures(chains, openers, ["component"]), "node", "left")
-    tracks = placed.select(*_MOVE, F.coalesce("track_id", "node").alias("track_id"))
-    return join_figures(segments, tracks, _MOVE).select(*segments.columns, "track_id")
+    opening = materialize(loose.where("starts").join(bridges, "b", "left_anti").select("node"))
+    openers = chains.join(broadcast_if_small(opening), "node").withColumnRenamed("node", "track_id")
+    return _with_tracks(segments, moves.where("is_repeated"), join_figures(chains, openers, ["component"]))
+
+
+def _with_tracks(segments: DataFrame, repeated: DataFrame, linked: DataFrame) -> DataFrame:
+    """Give each segment the ``track_id`` of its move, which is the move's own name if it is not ``linked``.
+
+    A segment names its own move unless that is ``repeated``, so only those few are looked up by times and points.
+    """
+    repeats, most_copies = repeated.agg(F.count("*"), F.zeroifnull(F.max("copies"))).first()
+    names = repeated.select(*_MOVE, F.col("node").alias("_node"))
+    named = join_stored(segments.where(all_present(*_MOVE)), names, _MOVE, "left", size=repeats)
+    named = named.withColumn("_node", F.coalesce("_node", "segment_id"))
+
+    tracks, limit = linked.select(F.col("node").alias("_node"), "track_id"), max_group_rows(segments.sparkSession)
+    if most_copies <= limit:
+        placed = named.join(shuffled(tracks), "_node", "left")
+    else:
+        salt = F.spark_partition_id()
+        placed = salted_join(materialize(named), tracks, ["_node"], "left", limit, salt, may_broadcast=False)
+    return placed.select(*segments.columns, F.coalesce("track_id", "_node").alias("track_id"))
 
 
 def _joints(moves: DataFrame) -> DataFrame:

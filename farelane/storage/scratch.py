@@ -22,6 +22,8 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 # Once a table is stored, nothing will read the shuffle files that led to it.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# With a file open for each value of a flag, a task need not sort its rows before it writes them.
+_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 
 _scope_folders: ContextVar[list[TemporaryFolder]] = ContextVar("scope_folders")
 _table_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
@@ -89,6 +91,16 @@ def materialize_all(spark: SparkSession, parts: Iterable[DataFrame]) -> DataFram
     return table
 
 
+def materialize_by(rows: DataFrame, flag: str) -> DataFrame:
+    """``materialize`` rows in partitions by a boolean column, so that a filter on it reads only the rows it keeps."""
+    folder = _new_folder(rows.sparkSession, "table")
+    with session_settings(rows.sparkSession, _FREE_SHUFFLE_FILES | _WRITE_UNSORTED):
+        rows.write.mode("append").partitionBy(flag).parquet(folder.path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(folder.path).select(*rows.columns)
+    _table_folders[table] = folder
+    return table
+
+
 def release(*tables: DataFrame) -> None:
     """Remove tables that ``materialize`` returned. Nothing that reads them may be run afterwards."""
     for table in tables:

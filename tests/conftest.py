@@ -74,3 +74,16 @@ def jobs_of(spark: SparkSession) -> Callable[[Callable[[], object]], list[int]]:
         return context.statusTracker().getJobIdsForGroup(group)
 
     return run
+
+
+@pytest.fixture
+def rows_read_by(spark: SparkSession, jobs_of: Callable[..., list[int]]) -> Callable[[Callable[[], object]], int]:
+    """Run some work, and return the number of rows that it read from files."""
+
+    def run(work: Callable[[], object]) -> int:
+        jobs, context = jobs_of(work), spark.sparkContext
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        stages = {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}
+        return sum(context._jsc.sc().statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+    return run
