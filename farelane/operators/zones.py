@@ -3,6 +3,9 @@
 A point is inside a ring when a ray to the east crosses it an odd number of times. The zones are
 indexed on a grid whose cells list only the edges that such a ray could meet, so a point costs one
 equi-join and a handful of edge tests, however many corners the zones have.
+
+Spark interprets the functions that loop over an array, so they are kept for the cells that a border runs through.
+Any other cell lies wholly in one zone or in none, which is settled when the index is built.
 """
 
 import math
@@ -11,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.aggregates import record
+from farelane.functions.fields import all_present
 from farelane.functions.geometry import Point, is_finite, point, point_between
 from farelane.operators.skew import join_stored
 from farelane.storage.scratch import materialize
@@ -37,7 +41,8 @@ class ZoneIndex:
 
     def locate(self, rows: DataFrame, p: Point, name: str) -> DataFrame:
         """Add the lowest id of the zones that hold each row's point, or null, under the given name."""
-        return self._with_zones(rows, p).select(*rows.columns, _lowest_holding(p).alias(name))
+        zone = F.when(is_finite(p.lat) & ~F.isnan(p.lon), _lowest_holding(p))
+        return self._with_zones(rows, p).select(*rows.columns, zone.alias(name))
 
     def divide(self, rows: DataFrame, a: Point, b: Point, name: str) -> DataFrame:
         """Cut each row's straight stretch from ``a`` to ``b`` into pieces that cross no border, one row for each.
@@ -46,30 +51,35 @@ class ZoneIndex:
         of no length is one piece. The first cuts are at the grid's lines, after which one cell has all the edges
         that a piece can meet, and the pieces of a row never have to be brought together.
         """
-        whole = rows.withColumn("_piece", record(low=F.lit(0.0), high=F.lit(1.0)))
-        middle = point_between(a, b, (F.col("_piece.low") + F.col("_piece.high")) / 2)
-        lines = F.concat(self._lines_passed(a.lat, b.lat, self._lats), self._lines_passed(a.lon, b.lon, self._lons))
-        borders = F.transform(F.flatten("_zones.edges"), lambda edge: _meeting_share(a, b, edge))
-        pieces = _cut(self._with_zones(_cut(whole, lines), middle), F.coalesce(borders, F.array()))
+        low, high = F.col("_low"), F.col("_high")
+        pieces = rows.withColumns({"_low": F.lit(0.0), "_high": F.lit(1.0)})
+        pieces = self._cut_at_lines(self._cut_at_lines(pieces, a.lat, b.lat, self._lats), a.lon, b.lon, self._lons)
+        middle, lats = point_between(a, b, (low + high) / 2), [point_between(a, b, end).lat for end in (low, high)]
+        pieces = pieces.withColumns({"_south": F.least(*lats), "_north": F.greatest(*lats)})
+        pieces = _cut_at_borders(self._with_zones(pieces, middle), a, b)
         return pieces.withColumns({"_lat": middle.lat, "_lon": middle.lon}).select(
-            *rows.columns,
-            _lowest_holding(point("_")).alias(name),
-            (F.col("_piece.high") - F.col("_piece.low")).alias("share"),
+            *rows.columns, _lowest_holding(point("_")).alias(name), (high - low).alias("share")
         )
 
     def _with_zones(self, rows: DataFrame, p: Point) -> DataFrame:
         placed = rows.withColumns({"_row": self._step(p.lat, self._lats), "_column": self._step(p.lon, self._lons)})
         return join_stored(placed, self._cells, _CELL, "left", size=self._listed_edges)
 
-    def _lines_passed(self, start: Column, end: Column, span: tuple[float, float]) -> Column:
-        """The shares of the way from one coordinate to another at which the grid's lines lie."""
-        low, high = span
-        width = ((high - low) or 1.0) / self._side
-        steps = F.sequence(self._step(start, span), self._step(end, span))
-        return F.transform(steps, lambda step: F.try_divide(low + step * width - start, end - start))
+    def _cut_at_lines(self, pieces: DataFrame, start: Column, end: Column, span: tuple[float, float]) -> DataFrame:
+        """Split each piece at the grid's lines that lie on its way from one coordinate to another."""
+        low, high, step = F.col("_low"), F.col("_high"), F.col("_step")
+        first, last = (self._step(start + share * (end - start), span) for share in (low, high))
+        width = ((span[1] - span[0]) or 1.0) / self._side
+        lines = [F.try_divide(span[0] + line * width - start, end - start) for line in (step, step + 1)]
+        bounds = {
+            "_low": F.when(step == first, low).otherwise(F.greatest(low, F.least(*lines))),
+            "_high": F.when(step == last, high).otherwise(F.least(high, F.greatest(*lines))),
+        }
+        steps = pieces.withColumn("_step", F.explode(F.sequence(first, last)))
+        return steps.withColumns(bounds).where(low < high).drop("_step")
 
     def _list_edges(self, edges: DataFrame) -> DataFrame:
-        """Per cell, the zones that reach into it, each with the edges that decide for a point there."""
+        """Per cell, the lowest zone that covers it, the borders in it, and their zones with the edges to test."""
         rows = [self._step(F.col(f"edge.{end}.lat"), self._lats) for end in "ab"]
         lons = [F.col(f"edge.{end}.lon") for end in "ab"]
         strips = (
@@ -81,17 +91,25 @@ class ZoneIndex:
                 self._step(F.max(F.greatest(*lons)), self._lons).alias("east"),
             )
         )
-        return (
-            strips.withColumn("_column", F.explode(F.sequence("west", "east")))
-            .withColumn("edges", self._edges_to_test(F.col("edges"), F.col("_column")))
-            .groupBy(*_CELL)
-            .agg(
-                F.collect_list(F.struct("zone_id", "edges")).alias("_zones"),
-                F.sum(F.size("edges")).alias("edge_count"),
-            )
+        cells = strips.withColumn("_column", F.explode(F.sequence("west", "east")))
+        here, shortcuts = self._edges_to_test(F.col("edges"), F.col("_column"))
+        cells = cells.withColumns({"here": here, "shortcuts": shortcuts})
+
+        def spans_row(edge: Column) -> Column:
+            a, b = _ends(edge)
+            is_a_north, is_b_north = (self._step(end.lat, self._lats) > F.col("_row") for end in (a, b))
+            return all_present(a.lat, b.lat) & (is_a_north != is_b_north)
+
+        has_border, is_odd = F.size("here") > 0, F.size(F.filter("shortcuts", spans_row)) % 2 == 1
+        bordered = F.when(has_border, record(zone_id=F.col("zone_id"), edges=F.concat("here", "shortcuts")))
+        return cells.groupBy(*_CELL).agg(
+            F.min(F.when(~has_border & is_odd, F.col("zone_id"))).alias("_covering"),
+            F.array_distinct(F.flatten(F.collect_list(F.transform("here", _northward)))).alias("_borders"),
+            F.collect_list(bordered).alias("_zones"),
+            (1 + F.zeroifnull(F.sum(F.size(bordered["edges"])))).alias("edge_count"),
         )
 
-    def _edges_to_test(self, edges: Column, column: Column) -> Column:
+    def _edges_to_test(self, edges: Column, column: Column) -> tuple[Column, Column]:
         """Of a zone's edges in a row: those in the column, and one shortcut for each chain east of it.
 
         A ray crosses such a chain an odd number of times exactly if it crosses the shortcut.
@@ -103,7 +121,7 @@ class ZoneIndex:
         here = F.filter(edges, lambda edge: column.between(F.least(*columns(edge)), F.greatest(*columns(edge))))
         east = F.filter(edges, lambda edge: F.least(*columns(edge)) > column)
         chain_starts, chain_ends = F.array_except(east["a"], east["b"]), F.array_except(east["b"], east["a"])
-        return F.concat(here, F.zip_with(chain_starts, chain_ends, lambda a, b: record(a=a, b=b)))
+        return F.zip_with(here["a"], here["b"], _plain_edge), F.zip_with(chain_starts, chain_ends, _plain_edge)
 
     def _step(self, degrees: Column, span: tuple[float, float]) -> Column:
         low, high = span
@@ -111,31 +129,50 @@ class ZoneIndex:
         return F.least(F.greatest(step, F.lit(-1)), F.lit(self._side))
 
 
+def _plain_edge(a: Column, b: Column) -> Column:
+    return record(a_lat=a["lat"], a_lon=a["lon"], b_lat=b["lat"], b_lon=b["lon"])
+
+
+def _northward(edge: Column) -> Column:
+    """The edge from its southern end on, so that the zones on its two sides list the same one."""
+    a, b = _ends(edge)
+    is_northward = (a.lat < b.lat) | ((a.lat == b.lat) & (a.lon <= b.lon))
+    return F.when(is_northward, edge).otherwise(record(a_lat=b.lat, a_lon=b.lon, b_lat=a.lat, b_lon=a.lon))
+
+
+def _ends(edge: Column) -> list[Point]:
+    return [Point(edge[f"{end}_lat"], edge[f"{end}_lon"]) for end in "ab"]
+
+
 def _lowest_holding(p: Point) -> Column:
     def crosses(edge: Column) -> Column:
-        a, b = edge["a"], edge["b"]
-        crossing = a["lon"] + F.try_divide((p.lat - a["lat"]) * (b["lon"] - a["lon"]), b["lat"] - a["lat"])
-        return ((a["lat"] > p.lat) != (b["lat"] > p.lat)) & (crossing > p.lon)
+        a, b = _ends(edge)
+        crossing = a.lon + F.try_divide((p.lat - a.lat) * (b.lon - a.lon), b.lat - a.lat)
+        return ((a.lat > p.lat) != (b.lat > p.lat)) & (crossing > p.lon)
 
     holding = F.filter("_zones", lambda zone: F.size(F.filter(zone["edges"], crosses)) % 2 == 1)
-    return F.array_min(holding["zone_id"])
+    return F.least("_covering", F.when(F.size("_zones") > 0, F.array_min(holding["zone_id"])))
 
 
 def _meeting_share(a: Point, b: Point, edge: Column) -> Column:
     """Where an edge meets the line from ``a`` to ``b``, as a share of the way; null if not in a single point."""
     north, east = b.lat - a.lat, b.lon - a.lon
-    c, d = (Point(edge[end]["lat"] - a.lat, edge[end]["lon"] - a.lon) for end in "ab")
+    c, d = (Point(end.lat - a.lat, end.lon - a.lon) for end in _ends(edge))
     # Both edges at a corner find it on the same side of the line, so no stretch slips through between them.
     side_c, side_d = (east * corner.lat - north * corner.lon for corner in (c, d))
     return F.when(side_c * side_d <= 0, F.try_divide(c.lon * d.lat - c.lat * d.lon, side_d - side_c))
 
 
-def _cut(rows: DataFrame, shares: Column) -> DataFrame:
-    """Split each row's ``_piece`` at those of the shares that lie inside it."""
-    low, high = F.col("_piece.low"), F.col("_piece.high")
-    inside = F.sort_array(F.array_distinct(F.filter(shares, lambda share: (share > low) & (share < high))))
-    parts = F.arrays_zip(F.concat(F.array(low), "_cuts").alias("low"), F.concat("_cuts", F.array(high)).alias("high"))
-    return rows.withColumn("_cuts", inside).withColumn("_piece", F.explode(parts)).drop("_cuts")
+def _cut_at_borders(pieces: DataFrame, a: Point, b: Point) -> DataFrame:
+    """Split each piece where it meets one of its cell's ``_borders`` between its own ``_south`` and ``_north``."""
+    low, high, number = F.col("_low"), F.col("_high"), F.col("_number")
+    level = F.filter("_borders", lambda edge: (edge["a_lat"] <= F.col("_north")) & (edge["b_lat"] >= F.col("_south")))
+    shares = F.transform(level, lambda edge: _meeting_share(a, b, edge))
+    inside = F.sort_array(F.filter(shares, lambda share: (share > low) & (share < high)))
+    cut = pieces.withColumn("_cuts", F.when(F.size("_borders") > 0, inside).otherwise(F.array()))
+    parts = cut.withColumn("_number", F.explode(F.sequence(F.lit(0), F.size("_cuts"))))
+    bounds = {"_low": F.coalesce(F.get("_cuts", number - 1), low), "_high": F.coalesce(F.get("_cuts", number), high)}
+    return parts.withColumns(bounds).where(low < high)
 
 
 def _ring_edges(zones: DataFrame) -> DataFrame:
