Read the chains of moves once when separating tracks

Symptom: shared_id_track_separation scanned its whole table of chains twice, once only to find the first move of each track.
Evidence: On 200,426 feed rows it read 1,602,866 rows; that scan read 195,636 of them to keep 1,326.
Fix: Mark the opening moves while the chains are written and store them in a partition of their own.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1040 -> 960 s, shuffle 7.05 -> 4.87 GB, spill 0.00 -> 0.00 GB, read 5.77 -> 3.08 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 4256 -> 4314 s, shuffle 44.16 -> 40.77 GB, spill 0.65 -> 0.00 GB, read 37.00 -> 22.96 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 573 -> 539 MB; with hot keys, at 1 GB of input CPU 3866 -> 3729 s, shuffle 15.49 -> 13.31 GB, spill 0.00 -> 0.00 GB, read 11.38 -> 8.27 GB, longest task 46 -> 46 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -40,11 +40,15 @@ def separate_tracks(segments: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     is_closed = F.col("is_closed")
     loose = joints.where(~is_closed).withColumns({"node": F.coalesce("a", "b"), "starts": F.isnull("a")})
     bridges = greedy_links(loose, Reach(MAX_PAUSE_SECONDS, rules.max_kmh))
-    chains = materialize(connected_components(joints.where(is_closed).select(*bridges.columns).union(bridges)))
-
-    # A move whose start is still loose opens a track.
-    opening = materialize(loose.where("starts").join(bridges, "b", "left_anti").select("node"))
-    openers = chains.join(broadcast_if_small(opening), "node").withColumnRenamed("node", "track_id")
+    chains = connected_components(joints.where(is_closed).select(*bridges.columns).union(bridges))
+
+    # A move whose start is still loose opens a track. Those are stored apart, to be found without reading all chains.
+    opening = materialize(loose.where("starts").join(bridges, "b", "left_anti").groupBy("node").count())
+    chains = chains.join(broadcast_if_small(opening), "node", "left").withColumn("opens", all_present("count"))
+    chains = materialize_by(chains, "opens")
+    # Moves that share a name each open a track.
+    names = F.explode(F.array_repeat("node", F.col("count").cast("int")))
+    openers = chains.where("opens").select("component", names.alias("track_id"))
     return _with_tracks(segments, moves.where("is_repeated"), join_figures(chains, openers, ["component"]))
 
 
