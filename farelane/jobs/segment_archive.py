@@ -40,17 +40,18 @@ class SegmentArchive:
 
     @scratch_scope()
     def _merge(self, rows: DataFrame) -> None:
-        """Rewrite only the dates that the new rows fall on."""
+        """Compute the new rows once. Those of new dates stay as first written; only stored dates are rewritten."""
         rows = rows.select(utc_date("start_ts").alias("start_date"), *RECORD_KEY, *_PRECEDENCE, *_CONTENT)
-        on_stored_dates = rows.where(F.col("start_date").isin(self.table.partitions()))
-        late = materialize(on_stored_dates.select("start_date", *RECORD_KEY).distinct())
+        update = self.table.stage(_winners(rows))
+        on_stored_dates = update.read_staged(self.table.partitions())
+        late = materialize(on_stored_dates.select("start_date", *RECORD_KEY))
         dates = partition_values(late, "start_date")
 
         # Usually few of the new rows are for stored dates, and then the stored rows need no shuffle.
         stored, key = self.table.read(dates), list(RECORD_KEY)
         contested = broadcast_if_small(late.select(*key))
-        versions = rows.unionByName(stored.join(contested, key, "left_semi"))
-        self.table.replace(dates, _winners(versions), kept=stored.join(contested, key, "left_anti"))
+        versions = on_stored_dates.unionByName(stored.join(contested, key, "left_semi"))
+        update.replace(dates, _winners(versions), kept=stored.join(contested, key, "left_anti"))
 
 
 def _winners(versions: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ Nothing is ever merged or removed.
 
 import json
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,6 +81,11 @@ class VersionedTable:
         files.write_text(self.spark, draft, json.dumps(staying | self._write(rows, kept, update)))
         files.publish(self.spark, draft, f"{self._versions}/{version + 1:010d}{label}.json")
 
+    def stage(self, rows: DataFrame) -> "StagedTable":
+        """Write rows without publishing them, so that an update can depend on them without computing them again."""
+        update = files.NewFolder(self.spark, self._data, f"update={self._current()[0] + 1}")
+        return StagedTable(self.spark, self.path, self.schema, self.partition_by, self._write(rows, None, update))
+
     def superseded_folders(self) -> list[str]:
         """Data folders that the current version does not use, for a retention policy to clear between runs."""
         used, updates = self._current()[1], files.list_names(self.spark, self._data)
@@ -123,3 +128,21 @@ class VersionedTable:
         if not (names := self._manifests()):
             return 0, {}
         return int(names[-1][:10]), json.loads(files.read_text(self.spark, f"{self._versions}/{names[-1]}"))
+
+
+@dataclass(frozen=True)
+class StagedTable(VersionedTable):
+    """A table as it would be with its ``staged`` folders, for one update, which publishes those it does not drop."""
+
+    staged: dict[str, str] = field(default_factory=dict)
+
+    def read_staged(self, partitions: Collection[str]) -> DataFrame:
+        """Only the staged rows of the given partitions."""
+        chosen = [f"{self._data}/{folder}" for folder, value in self.staged.items() if value in partitions]
+        if not chosen:
+            return self.read(()).limit(0)
+        return self.spark.read.schema(self.schema).option("basePath", self._data).parquet(*chosen).select(*self._columns)
+
+    def _current(self) -> tuple[int, dict[str, str]]:
+        version, folders = super()._current()
+        return version, folders | self.staged

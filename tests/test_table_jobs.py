@@ -87,6 +87,29 @@ def test_the_archive_keeps_the_last_received_version_in_any_order(spark, tmp_pat
     )
 
 
+def test_a_merge_reads_its_lines_once_and_keeps_one_of_each_record(spark, tmp_path, rows_read_by):
+    # Depot lines that are made up for the test: one corrects a stored date, and the others open a new one twice.
+    stored = Move(1, 0, A, 60, B)
+    moves = [stored._replace(end=D), *(Move(taxi_id, DAY, A, DAY + 60, B) for taxi_id in [*range(500)] * 2)]
+    rows = [(number, "file", at(2 * DAY), segment_line(move)) for number, move in enumerate(moves)]
+    rows += [(2000, "file", at(2 * DAY), None), (2001, "file", at(2 * DAY), "")]
+    frame(spark, rows, SCHEMAS["segment_lines"]).write.parquet(lines := str(tmp_path / "lines"))
+    archive = SegmentArchive(spark, str(tmp_path / "archive"))
+    archive.merge_feed(feed_segments(feed_frame(spark, [stored])))
+    assert 1000 < rows_read_by(lambda: archive.merge_lines(spark.read.parquet(lines))) < 1100
+    expected = [(1, at(0), D[0]), *((taxi_id, at(DAY), B[0]) for taxi_id in range(500))]
+    assert_same_rows(archive.read().select("taxi_id", "start_ts", "end_lat"), expected)
+
+
+def test_staged_rows_appear_only_with_the_update_that_follows(spark, tmp_path):
+    table = SegmentArchive(spark, str(tmp_path)).table
+    row = (1, at(0), *A, at(60), *B, True, at(60), False, 1, at(0).date())
+    update = table.stage(frame(spark, [row], table.schema))
+    assert table.read().isEmpty()
+    update.append(frame(spark, [], table.schema))
+    assert_same_rows(table.read(), [row])
+
+
 def test_only_restated_dates_are_replaced_added_or_removed(spark, tmp_path):
     same, changed, removed, added = (date(2023, 3, day) for day in range(1, 5))
     table = published_revenue(spark, str(tmp_path))
